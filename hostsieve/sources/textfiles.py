@@ -1,0 +1,262 @@
+"""Text files with exact names and exact bytes, read and written in parallel.
+
+Spark's own text source cannot do this: it skips files named like `_house.txt`, drops a leading
+byte-order mark, gives no line numbers, and chooses the names of the files it writes. Here tasks
+open the files themselves, and a large file is shared among many tasks in both directions.
+"""
+
+import shutil
+from collections.abc import Iterator, Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from hostsieve.scale.scratch import materialize
+from hostsieve.session import parallelism
+from hostsieve.sources.paths import Folder, unique_name
+
+SPLIT_BYTES = 16 << 20
+LARGE_FILE_BYTES = 256 << 20
+
+_TASK_BYTES = 128 << 20
+_COPY_BYTES = 1 << 20
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def read_lines(
+    spark: SparkSession, folder: Folder, sizes: dict[str, int], split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """`file_name`, `line_no` and `line` of the listed files. Only LF ends a line."""
+    splits = _splits(spark, sizes, split_bytes)
+    if max(sizes.values(), default=0) > split_bytes:
+        in_file = Window.partitionBy("file_name").orderBy("start")
+        n_before = F.sum("n_line_feeds").over(in_file) - F.col("n_line_feeds")
+        counted = _with_line_feeds(splits, folder).withColumn("n_before", n_before)
+        splits = _spread(counted, sizes)
+    else:
+        splits = splits.withColumn("n_before", F.lit(0))
+    lines = splits.mapInArrow(
+        partial(_read_splits, folder), "file_name STRING, line_no BIGINT, line BINARY"
+    )
+    return lines.withColumn("line", F.make_valid_utf8(F.col("line").cast("string")))
+
+
+def measure_files(
+    spark: SparkSession, folder: Folder, sizes: dict[str, int], split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """`file_name`, `n_bytes` and `n_line_feeds` of the listed files, empty ones included."""
+    return (
+        _with_line_feeds(_splits(spark, sizes, split_bytes), folder)
+        .groupBy("file_name")
+        .agg(F.max("end").alias("n_bytes"), F.sum("n_line_feeds").alias("n_line_feeds"))
+    )
+
+
+def write_files(
+    folder: Folder,
+    files: DataFrame,
+    rows: DataFrame,
+    order: Sequence[str],
+    text: Column,
+    separator: str = "",
+    large_file_bytes: int = LARGE_FILE_BYTES,
+) -> None:
+    """Write one UTF-8 file per row of `files`, which has `file_name`, `head` and `tail`.
+
+    Between head and tail comes the non-null `text` of the `rows` with that `file_name`, in `order`
+    and joined by `separator`. Rows are sorted across the cluster and written as segments, from
+    which each file is put together out of sight and then moved into place. Readers never see half
+    a file, and other files in the folder are not touched.
+    """
+    n_tasks = parallelism(rows.sparkSession)
+    with folder.staging() as staging:
+        segments = (
+            rows.repartitionByRange("file_name", *order)
+            .sortWithinPartitions("file_name", *order)
+            .select("file_name", F.spark_partition_id(), F.concat(F.lit(separator), text))
+            .mapInArrow(
+                partial(_write_segments, staging),
+                "file_name STRING, part BIGINT, name STRING, n_bytes BIGINT",
+            )
+        )
+        # A file has at most one segment per task.
+        by_file = segments.groupBy("file_name").agg(
+            F.sort_array(F.collect_list(F.struct("part", "name", "n_bytes"))).alias("segments")
+        )
+        assemble = partial(_assemble, folder, staging, len(separator.encode()), large_file_bytes)
+        gaps = materialize(
+            files.repartition(n_tasks, "file_name")
+            .join(by_file.hint("merge"), "file_name", "left")
+            .mapInArrow(
+                assemble, "file_name STRING, draft STRING, name STRING, skip BIGINT, offset BIGINT"
+            )
+        )
+        if not gaps.isEmpty():
+            _for_each(gaps.repartition(n_tasks, "name"), partial(_fill_gap, staging))
+            drafts = gaps.select("file_name", "draft").distinct()
+            _for_each(drafts, partial(_release, folder, staging))
+
+
+def _splits(spark: SparkSession, sizes: dict[str, int], split_bytes: int) -> DataFrame:
+    names, lengths = pa.array(list(sizes), pa.string()), pa.array(sizes.values(), pa.int64())
+    last_byte = F.greatest(F.col("n_bytes") - 1, F.lit(0))
+    splits = (
+        spark.createDataFrame(pa.table({"file_name": names, "n_bytes": lengths}))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), last_byte, F.lit(split_bytes))))
+        .select("file_name", "start", F.least(F.col("start") + split_bytes, "n_bytes").alias("end"))
+    )
+    return _spread(splits, sizes)
+
+
+def _spread(splits: DataFrame, sizes: dict[str, int]) -> DataFrame:
+    n_cores = splits.sparkSession.sparkContext.defaultParallelism
+    return splits.repartition(max(n_cores, sum(sizes.values()) // _TASK_BYTES))
+
+
+def _rows_of(batches: Batches) -> Iterator[dict]:
+    for batch in batches:
+        yield from batch.to_pylist()
+
+
+def _for_each(rows: DataFrame, action) -> None:
+    def run(batches: Batches) -> Batches:
+        for row in _rows_of(batches):
+            action(row)
+        yield from ()
+
+    rows.mapInArrow(run, rows.schema).write.format("noop").mode("append").save()
+
+
+def _with_line_feeds(splits: DataFrame, folder: Folder) -> DataFrame:
+    def count_in(split: dict) -> int:
+        with folder.open(split["file_name"]) as file:
+            return file.read_at(split["end"] - split["start"], split["start"]).count(b"\n")
+
+    def count(batches: Batches) -> Batches:
+        for batch in batches:
+            counts = pa.array(map(count_in, batch.to_pylist()), pa.int64())
+            yield batch.append_column("n_line_feeds", counts)
+
+    return splits.mapInArrow(
+        count, "file_name STRING, start BIGINT, end BIGINT, n_line_feeds BIGINT"
+    )
+
+
+def _read_splits(folder: Folder, splits: Batches) -> Batches:
+    pending, n_bytes = [], 0
+    for split in _rows_of(splits):
+        with folder.open(split["file_name"]) as file:
+            text = _text_of_split(file, split["start"], split["end"])
+        if text is not None:
+            first_line_no = split["n_before"] + (2 if split["start"] else 1)
+            pending.append((split["file_name"], first_line_no, text))
+            n_bytes += len(text)
+        if n_bytes >= _COPY_BYTES:
+            yield _as_lines(*zip(*pending))
+            pending, n_bytes = [], 0
+    if pending:
+        yield _as_lines(*zip(*pending))
+
+
+def _text_of_split(file: pa.NativeFile, start: int, end: int) -> bytes | None:
+    """The lines that follow an LF of the range, and the file's first line if the range has it."""
+    file.seek(start)
+    text = file.read(end - start) if start else b"\n" + file.read(end)
+    if b"\n" not in text:
+        return None
+    pieces = [text[text.index(b"\n") :]]
+    while more := file.read(1 << 16):
+        rest_of_line, line_feed, _ = more.partition(b"\n")
+        pieces.append(rest_of_line)
+        if line_feed:
+            return b"".join(pieces)[1:]
+    to_end_of_file = b"".join(pieces).removesuffix(b"\n")
+    return to_end_of_file[1:] if to_end_of_file else None
+
+
+def _as_lines(file_names: tuple, first_line_nos: tuple, texts: tuple) -> pa.RecordBatch:
+    lines = pc.split_pattern(pa.array(texts, pa.binary()), b"\n")
+    owner = pc.list_parent_indices(lines).to_numpy()
+    shift = np.array(first_line_nos) - lines.offsets.to_numpy()[:-1]
+    return pa.record_batch(
+        {
+            "file_name": pa.array(file_names).take(owner),
+            "line_no": np.arange(len(owner)) + shift[owner],
+            "line": lines.flatten(),
+        }
+    )
+
+
+def _write_segments(staging: Folder, batches: Batches) -> Batches:
+    segments, output = [], None
+    for batch in batches:
+        file_names, parts, texts = batch.columns
+        runs = pc.run_end_encode(file_names)
+        grouped = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], texts)
+        joined = pc.binary_join(grouped, pa.scalar("", texts.type))
+        for file_name, text in zip(runs.values.to_pylist(), joined):
+            if not segments or segments[-1]["file_name"] != file_name:
+                if output:
+                    output.close()
+                name = unique_name()
+                output = staging.create(name)
+                segments.append(
+                    {"file_name": file_name, "part": parts[0].as_py(), "name": name, "n_bytes": 0}
+                )
+            segments[-1]["n_bytes"] += output.write(text.as_buffer())
+    if output:
+        output.close()
+        yield pa.RecordBatch.from_pylist(segments)
+
+
+def _assemble(
+    folder: Folder, staging: Folder, separator_bytes: int, large_file_bytes: int, files: Batches
+) -> Batches:
+    """Finish the small files. Of each large one, write head and tail and report the gaps left.
+
+    Gaps need a mounted file system; on other stores the segments are streamed in one by one.
+    """
+    can_seek = staging.filesystem.type_name == "local"
+    for file in _rows_of(files):
+        segments, draft, gaps = file["segments"] or [], unique_name(), []
+        leave_gaps = can_seek and sum(s["n_bytes"] for s in segments) > large_file_bytes
+        with open(staging.path(draft), "wb") if leave_gaps else staging.create(draft) as output:
+            output.write(file["head"].encode())
+            for place, segment in enumerate(segments):
+                piece = {"name": segment["name"], "skip": 0 if place else separator_bytes}
+                if leave_gaps:
+                    gaps.append(
+                        {"file_name": file["file_name"], "draft": draft, **piece}
+                        | {"offset": output.tell()}
+                    )
+                    output.seek(output.tell() + segment["n_bytes"] - piece["skip"])
+                else:
+                    _copy_segment(staging, piece, output)
+            output.write(file["tail"].encode())
+        if gaps:
+            yield pa.RecordBatch.from_pylist(gaps)
+        else:
+            folder.take(staging.path(draft), file["file_name"])
+
+
+def _copy_segment(staging: Folder, piece: dict, output) -> None:
+    with staging.open(piece["name"]) as segment:
+        segment.seek(piece["skip"])
+        shutil.copyfileobj(segment, output, min(segment.size() + 1, _COPY_BYTES))
+
+
+def _fill_gap(staging: Folder, gap: dict) -> None:
+    with open(staging.path(gap["draft"]), "r+b") as output:
+        output.seek(gap["offset"])
+        _copy_segment(staging, gap, output)
+
+
+def _release(folder: Folder, staging: Folder, file: dict) -> None:
+    # An earlier attempt of this task may already have moved the draft.
+    if staging.sizes_of([file["draft"]]):
+        folder.take(staging.path(file["draft"]), file["file_name"])
