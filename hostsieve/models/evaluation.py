@@ -1,0 +1,20 @@
+"""What every model returns, and how data is held out from training."""
+
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+HOLD_OUT_ONE_IN = 5
+
+
+class Evaluated(NamedTuple):
+    """A model's output and a small report on it."""
+
+    predictions: DataFrame
+    report: DataFrame
+
+
+def is_held_out(key: Column) -> Column:
+    """A stable split: rows with the same text as key always fall on the same side."""
+    return F.crc32(key.cast("string").cast("binary")) % HOLD_OUT_ONE_IN == 0
