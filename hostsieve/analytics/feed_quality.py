@@ -1,6 +1,6 @@
 """What is wrong with downloaded feeds, for their maintainers and for the operator."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostsieve.functions.feeds import converted_domains, syntax_style
@@ -11,7 +11,7 @@ from hostsieve.operators import feeds
 def repeated_domains(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Domains that stand on several lines of an accepted feed, with the first and last of them."""
     return (
-        feeds.domain_lines(feeds.gate(lines, verdicts))
+        feeds.accepted_lines(lines, verdicts)
         .groupBy("list_name", "domain")
         .agg(
             F.count_distinct("line_no").alias("n_lines"),
@@ -27,15 +27,14 @@ def syntax_profile(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     A small share means typos; a share near 1 means that the feed has switched format.
     """
-    n_content_lines = F.col("n_invalid") + F.col("n_domain_lines")
+    style = F.when(F.col("kind") == "invalid", syntax_style(F.col("remainder")))
+    n_content_lines = F.sum("n_lines").over(Window.partitionBy("list_name"))
     return (
-        _rejected_lines(lines, verdicts)
-        .where(F.col("kind") == "invalid")
-        .groupBy("list_name", syntax_style(F.col("remainder")).alias("style"))
+        _rejected_content(lines, verdicts)
+        .groupBy("list_name", style.alias("style"))
         .agg(F.count_distinct("line_no").alias("n_lines"), F.min("line_no").alias("first_line_no"))
-        .join(verdicts.select("list_name", n_content_lines.alias("n_content")), "list_name")
-        .withColumn("share", F.col("n_lines") / F.col("n_content"))
-        .drop("n_content")
+        .withColumn("share", F.col("n_lines") / n_content_lines)
+        .where(F.col("style").isNotNull())
     )
 
 
@@ -46,11 +45,7 @@ def salvage(lines: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, DataFrame
     """
     is_invalid = F.col("kind") == "invalid"
     found = F.when(is_invalid, converted_domains(F.col("remainder"))).otherwise(F.array("domain"))
-    content = (
-        _rejected_lines(lines, verdicts)
-        .where(F.col("kind").isin("domain", "invalid"))
-        .withColumn("domains", once(found))
-    )
+    content = _rejected_content(lines, verdicts).withColumn("domains", once(found))
     domains = (
         content.select("list_name", F.explode("domains").alias("domain"), "kind")
         .groupBy("list_name", "domain")
@@ -60,5 +55,6 @@ def salvage(lines: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, DataFrame
     return domains, unusable.distinct()
 
 
-def _rejected_lines(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
-    return feeds.classify_lines(feeds.gate(lines, verdicts, "invalid_syntax"))
+def _rejected_content(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
+    classified = feeds.classify_lines(feeds.gate(lines, verdicts, "invalid_syntax"))
+    return classified.where(F.col("kind").isin("domain", "invalid"))

@@ -110,7 +110,7 @@ def _before_and_after(entries: DataFrame, lines: DataFrame, verdicts: DataFrame)
     old = entries.join(accepted, "list_name", "left").select(
         "list_name", "domain", F.lit(True).alias("before"), F.col("verdict").isNull().alias("after")
     )
-    new = feeds.domain_lines(feeds.gate(lines, verdicts))
+    new = feeds.accepted_lines(lines, verdicts)
     return old.union(new.select("list_name", "domain", F.lit(False), F.lit(True)))
 
 

@@ -37,10 +37,14 @@ def parse(text: Column, schema: str) -> Column:
 
 
 def quoted(text: Column) -> Column:
-    """The text as a JSON string; null stays null. Text without special characters is cheap."""
-    escaped = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
-    plain = F.concat(F.lit('"'), text, F.lit('"'))
-    return F.when(text.rlike(r'["\\\x00-\x1f]'), escaped).otherwise(plain)
+    """The text as a JSON string; null stays null."""
+    return F.nullif(F.btrim(F.to_json(F.array(text)), F.lit("[]")), F.lit("null"))
+
+
+def quoted_name(name: Column) -> Column:
+    """The same as `quoted`, and faster for text that seldom needs escaping."""
+    plain = F.concat(F.lit('"'), name, F.lit('"'))
+    return F.when(name.rlike(r'["\\\x00-\x1f]'), quoted(name)).otherwise(plain)
 
 
 def member(name: str, value: Column) -> Column:

@@ -1,11 +1,13 @@
-"""What every model returns, and how data is held out from training."""
+"""What the models share: their result type, their features and how data is held out."""
 
 from typing import NamedTuple
 
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOLD_OUT_ONE_IN = 5
+N_FEATURES = 1 << 16
 
 
 class Evaluated(NamedTuple):
@@ -18,3 +20,9 @@ class Evaluated(NamedTuple):
 def is_held_out(key: Column) -> Column:
     """A stable split: rows with the same text as key always fall on the same side."""
     return F.crc32(key.cast("string").cast("binary")) % HOLD_OUT_ONE_IN == 0
+
+
+def hashed(rows: DataFrame, tokens: str) -> DataFrame:
+    """Add `features`: which tokens a row has. Hashing keeps a model's size fixed as data grows."""
+    hashing = HashingTF(inputCol=tokens, outputCol="features", numFeatures=N_FEATURES, binary=True)
+    return hashing.transform(rows)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostsieve.analytics.reliability import finished_runs
-from hostsieve.models.evaluation import Evaluated
+from hostsieve.models.common import Evaluated
 from hostsieve.scale.joins import lookup_join
 from hostsieve.scale.ordering import with_recent
 from hostsieve.scale.scratch import materialize

@@ -1,14 +1,13 @@
 """Models of what domain names look like."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostsieve.functions.hosts import fold, label_count, site
-from hostsieve.models.evaluation import Evaluated, is_held_out
+from hostsieve.models.common import Evaluated, hashed, is_held_out
 from hostsieve.operators import matching
 from hostsieve.scale.joins import lookup_join
 from hostsieve.scale.scratch import materialize
@@ -16,8 +15,6 @@ from hostsieve.session import parallelism
 
 CATEGORIES = ["ads", "tracking", "malware", "phishing"]
 
-# Features are hashed, so a model has the same size however many names it learns from.
-N_FEATURES = 1 << 16
 GRAM_LENGTH = 4
 
 _START_MARK, _END_MARK = "start", "end"
@@ -48,12 +45,12 @@ def categorize_domains(entries: DataFrame) -> Evaluated:
         .withColumn("in_training", target.isNotNull() & ~is_held_out(site(F.col("domain"))))
     )
     scored = _classify(domains, name_tokens(F.col("domain")), ~F.col("in_training"))
-    likeliest = F.array_position("chances", F.array_max("chances")) - 1
+    by_chance = F.arrays_zip(F.map_values("chances"), F.map_keys("chances").alias("class"))
     predictions = materialize(
         scored.select(
             "domain",
             F.get(categories, target.cast("int")).alias("label"),
-            F.get(categories, likeliest.cast("int")).alias("predicted"),
+            F.get(categories, F.array_max(by_chance)["class"]).alias("predicted"),
         )
     )
     by_label = (
@@ -101,7 +98,7 @@ def score_hosts(traffic: DataFrame, entries: DataFrame) -> Evaluated:
             "host",
             F.col("target").cast("boolean").alias("blocked"),
             (~F.col("in_training")).alias("held_out"),
-            F.coalesce(F.get("chances", 1), F.lit(0.0)).alias("score"),
+            F.coalesce(F.col("chances")[1], F.lit(0.0)).alias("score"),
         )
     )
     held_out = predictions.where("held_out").withColumn("label", F.col("blocked").cast("double"))
@@ -149,15 +146,18 @@ def _token(name: str, value: Column) -> Column:
 
 
 def _classify(examples: DataFrame, tokens: Column, wanted: Column) -> DataFrame:
-    """Learn `target` from the rows `in_training`; give the wanted rows the `chances` per class."""
+    """Learn `target` from the rows `in_training`; give wanted rows a map of `chances` per class.
+
+    Naive Bayes learns in a single pass, and on these features it is as accurate as logistic
+    regression after many.
+    """
+    targets = examples.where("in_training").select("target").distinct()
+    classes = sorted(row.target for row in targets.collect())
+    if len(classes) < 2:
+        certain = F.create_map(F.lit(min(classes, default=0)), F.lit(1.0))
+        return examples.where(wanted).withColumn("chances", certain)
     spread = examples.repartition(parallelism(examples.sparkSession), examples.columns[0])
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=N_FEATURES, binary=True)
-    features = hashing.transform(spread.withColumn("tokens", tokens))
-    if examples.where("in_training").isEmpty():
-        return examples.where(wanted).withColumn("chances", F.lit([1.0]))
-    model = LogisticRegression(labelCol="target", maxIter=20, regParam=0.3).fit(
-        features.where("in_training")
-    )
-    return model.transform(features.where(wanted)).withColumn(
-        "chances", vector_to_array(F.col("probability"))
-    )
+    features = hashed(spread.withColumn("tokens", tokens), "tokens")
+    model = NaiveBayes(labelCol="target").fit(features.where("in_training"))
+    chances = F.map_from_arrays(F.lit(classes), vector_to_array(F.col("probability")))
+    return model.transform(features.where(wanted)).withColumn("chances", chances)

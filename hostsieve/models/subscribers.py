@@ -1,18 +1,15 @@
 """Learn from which lists subscribers take together."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hostsieve.models.evaluation import Evaluated, is_held_out
+from hostsieve.models.common import Evaluated, hashed, is_held_out
 from hostsieve.operators import requests
 from hostsieve.scale.joins import lookup_join
 from hostsieve.scale.scratch import materialize
 from hostsieve.settings import MAX_LISTS
 
-# List names are hashed, so cluster centres have the same size however many lists there are.
-N_FEATURES = 1 << 15
 SEED = 7
 
 
@@ -102,12 +99,10 @@ def segment_subscribers(
     if clients.isEmpty():
         segmented = clients.withColumn("segment", F.lit(1))
     else:
-        hashing = HashingTF(inputCol="lists", outputCol="features", numFeatures=N_FEATURES, binary=True)
-        vectors = hashing.transform(clients)
+        vectors = hashed(clients, "lists")
         model = KMeans(k=n_segments, seed=SEED, maxIter=10).fit(vectors)
-        segmented = materialize(
-            model.transform(vectors).select("client_id", "lists", (F.col("prediction") + 1).alias("segment"))
-        )
+        segment = (F.col("prediction") + 1).alias("segment")
+        segmented = materialize(model.transform(vectors).select("client_id", "lists", segment))
     sizes = segmented.groupBy("segment").agg(F.count("*").alias("n_clients"))
     takers = segmented.select("segment", F.explode("lists").alias("list_name"))
     profiles = lookup_join(takers.groupBy("segment", "list_name").count(), sizes, "segment").select(

@@ -2,7 +2,8 @@
 
 Someone who tampers with a feed wants to block sites that people use. An addition's reach is the
 number of clients that contact or have allowed a name under it. Ordinary additions mostly reach
-nobody, and seldom more than a few.
+nobody, and seldom more than a few. Popular trackers reach many, but other feeds have them too, so
+a domain that another feed listed first counts as vouched for and has no reach.
 """
 
 import math
@@ -37,10 +38,14 @@ def screen_versions(
     """
     accepted = materialize(accepted)
     runs = versions.succession(accepted)
-    added = versions.changes(versions.holdings(accepted), runs).where("added")
-    reached = lookup_join(
-        added.withColumn("zone", fold(F.col("domain"))), _reach(traffic, allowlist), "zone", "left"
-    )
+    held = versions.holdings(accepted)
+    added = versions.changes(held, runs).where("added").join(runs, VERSION)
+    pioneers = held.groupBy("domain").agg(F.min(F.struct("run_ts", "list_name")).alias("first"))
+    first = F.col("first")
+    vouched = (first["run_ts"] < F.col("run_ts")) & (first["list_name"] != F.col("list_name"))
+    zone = F.when(~vouched, fold(F.col("domain")))
+    added = lookup_join(added, pioneers, "domain").withColumn("zone", zone)
+    reached = lookup_join(added, _reach(traffic, allowlist), "zone", "left")
     additions = reached.groupBy(*VERSION).agg(
         F.count("*").alias("n_added"),
         F.count("reach").alias("n_in_use"),

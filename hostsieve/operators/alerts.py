@@ -37,23 +37,27 @@ def action(raises: Column, is_open: Column) -> Column:
     return F.when(raises & is_open, "suppress").when(raises, "open").when(is_open, "close")
 
 
-def body(kind: Column, url: Column, http_status: Column, samples: Column) -> Column:
-    """The text of a new alert about `list_name`. Whatever is unknown is left out."""
+def body(notify: str | None = None) -> Column:
+    """The text of a new alert, which may mention someone to `notify`.
+
+    It is made from `list_name`, `kind`, `url`, `http_status` and `samples`; nulls are left out.
+    """
 
     def line(label: str, value: Column) -> Column:
         return F.concat(F.lit(label), value.cast("string"))
 
-    is_fetch = kind == "fetch"
+    is_fetch = F.col("kind") == "fetch"
     problem = F.when(is_fetch, " could not be downloaded.").otherwise(" is not a plain domain list.")
-    evidence = F.when(is_fetch, line("HTTP status: ", http_status)).otherwise(
-        line("First invalid lines:\n", F.array_join(samples, "\n"))
+    evidence = F.when(is_fetch, line("HTTP status: ", F.col("http_status"))).otherwise(
+        line("First invalid lines:\n", F.array_join("samples", "\n"))
     )
     return F.concat_ws(
         "\n",
         F.concat(F.lit("The feed of "), "list_name", problem),
-        line("URL: ", url),
+        line("URL: ", F.col("url")),
         evidence,
         F.lit("Its last good version, if there is one, stays published."),
+        line("For the attention of ", F.lit(notify)),
     )
 
 
@@ -74,18 +78,21 @@ def decide(verdicts: DataFrame, issues: DataFrame) -> DataFrame:
 
 
 def describe(
-    actions: DataFrame, registry: DataFrame, fetches: DataFrame, samples: DataFrame
+    actions: DataFrame,
+    registry: DataFrame,
+    fetches: DataFrame,
+    samples: DataFrame,
+    notify: str | None = None,
 ) -> DataFrame:
     """Add the `body` of each alert that the actions open."""
     examples = samples.groupBy("list_name").agg(
         F.sort_array(F.collect_list(F.struct("rank", "sample")))["sample"].alias("samples")
     )
-    text = body(F.col("kind"), F.col("url"), F.col("http_status"), F.col("samples"))
     return (
         actions.join(current_sources(registry, "url"), "list_name", "left")
         .join(fetches.select("list_name", "http_status"), "list_name", "left")
         .join(examples, "list_name", "left")
-        .select(*actions.columns, F.when(F.col("action") == "open", text).alias("body"))
+        .select(*actions.columns, F.when(F.col("action") == "open", body(notify)).alias("body"))
     )
 
 

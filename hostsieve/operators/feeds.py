@@ -34,40 +34,18 @@ def distinct_domains(lines: DataFrame) -> DataFrame:
 
 
 def verdicts(registry: DataFrame, fetches: DataFrame, lines: DataFrame) -> DataFrame:
-    """The `verdict` on each source and the line counts behind it.
+    """`pos`, `list_name` and `verdict` of each source, found without shuffling any line.
 
     The registry leads, so a source without a download or without lines still gets a verdict.
     Of entries that share a name only the last counts; entries without a name stay apart.
     """
-    name = F.col("list_name")
-    sources = registry.groupBy(name, F.when(name.isNull(), F.col("pos"))).agg(
-        F.max("pos").alias("pos")
-    )
-    counts = (
-        classify_lines(lines)
-        .select("list_name", "line_no", "kind")
-        .distinct()
-        .groupBy("list_name")
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.count_if(F.col("kind") == "invalid").alias("n_invalid"),
-            F.count_if(F.col("kind") == "domain").alias("n_domain_lines"),
-        )
-    )
-    totals = ["n_lines", "n_invalid", "n_domain_lines"]
-    verdict = feeds.verdict(
-        name,
-        F.col("http_status"),
-        is_empty=F.col("n_lines") == 0,
-        any_invalid=F.col("n_invalid") > 0,
-        any_domain=F.col("n_domain_lines") > 0,
-    )
-    return (
-        sources.join(fetches.select("list_name", "http_status"), "list_name", "left")
-        .join(counts, "list_name", "left")
-        .fillna(0, totals)
-        .select("pos", "list_name", verdict.alias("verdict"), *totals)
-    )
+    return _assess(registry, fetches, classify_lines(lines)).select("pos", "list_name", "verdict")
+
+
+def verdicts_with_counts(registry: DataFrame, fetches: DataFrame, lines: DataFrame) -> DataFrame:
+    """Like `verdicts`, with `n_lines`, `n_invalid` and `n_domain_lines`; copies count once."""
+    kinds = classify_lines(lines).select("list_name", "line_no", "kind").distinct()
+    return _assess(registry, fetches, kinds)
 
 
 def gate(rows: DataFrame, verdicts: DataFrame, verdict: str = "ok") -> DataFrame:
@@ -76,9 +54,15 @@ def gate(rows: DataFrame, verdicts: DataFrame, verdict: str = "ok") -> DataFrame
     return rows.join(chosen, "list_name", "left_semi")
 
 
+def accepted_lines(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The `domain_lines` of accepted feeds. These are known to be valid and are not checked again."""
+    domain = once(feeds.remainder(F.col("line"))).alias("domain")
+    return gate(lines, verdicts).select("list_name", "line_no", domain).where(F.col("domain") != "")
+
+
 def accepted_entries(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """What the run publishes: the distinct domains of each accepted feed."""
-    return distinct_domains(gate(lines, verdicts))
+    """What the run publishes: `list_name` and `domain` of accepted feeds, repeats included."""
+    return accepted_lines(lines, verdicts).drop("line_no")
 
 
 def refreshed(previous: DataFrame, fresh: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -95,3 +79,29 @@ def invalid_samples(lines: DataFrame, verdicts: DataFrame, count: int = SAMPLE_L
     )
     sample = defang(F.replace("line", F.lit("\r")))
     return first.select("list_name", "rank", "line_no", sample.alias("sample"))
+
+
+def _assess(registry: DataFrame, fetches: DataFrame, classified: DataFrame) -> DataFrame:
+    name = F.col("list_name")
+    sources = registry.groupBy(name, F.when(name.isNull(), F.col("pos"))).agg(
+        F.max("pos").alias("pos")
+    )
+    counts = classified.groupBy("list_name").agg(
+        F.count("*").alias("n_lines"),
+        F.count_if(F.col("kind") == "invalid").alias("n_invalid"),
+        F.count_if(F.col("kind") == "domain").alias("n_domain_lines"),
+    )
+    totals = ["n_lines", "n_invalid", "n_domain_lines"]
+    verdict = feeds.verdict(
+        name,
+        F.col("http_status"),
+        is_empty=F.col("n_lines") == 0,
+        any_invalid=F.col("n_invalid") > 0,
+        any_domain=F.col("n_domain_lines") > 0,
+    )
+    return (
+        sources.join(fetches.select("list_name", "http_status"), "list_name", "left")
+        .join(counts, "list_name", "left")
+        .fillna(0, totals)
+        .select("pos", "list_name", verdict.alias("verdict"), *totals)
+    )

@@ -61,9 +61,9 @@ def later_than(runs: DataFrame, marks: DataFrame) -> DataFrame:
 
 
 def entries_of(versions: DataFrame, chosen: DataFrame) -> DataFrame:
-    """`list_name` and `domain` of the chosen versions, at most one version per list."""
+    """`list_name` and `domain` of the chosen versions, once per copy of a version."""
     picked = versions.join(chosen.select(*VERSION), VERSION, "left_semi")
-    return holdings(picked).select("list_name", "domain").distinct()
+    return holdings(picked).select("list_name", "domain")
 
 
 def succession(versions: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from hostsieve.sources.config import read_registry
 from hostsieve.sources.store import ListStore
 
 IMPORT_LABEL = "import"
-REJECTED_FEEDS = "run_id BIGINT, pos BIGINT, list_name STRING, verdict STRING, n_invalid BIGINT"
+REJECTED_FEEDS = "run_id BIGINT, pos BIGINT, list_name STRING, verdict STRING"
 
 
 @dataclass(frozen=True)
@@ -47,6 +47,7 @@ class Run:
     downloads: Downloads
     run_at: datetime
     run_id: int
+    notify: str | None = None
 
     @property
     def label(self) -> str:
@@ -66,14 +67,14 @@ class Run:
         return accepted.withColumn("run_id", F.lit(self.run_id))
 
     def entries(self) -> DataFrame:
-        """The entries of the accepted lists."""
+        """The entries of the accepted lists, which may repeat."""
         return feeds.accepted_entries(self.downloads.lines, self.verdicts)
 
     def alert_actions(self, issues: DataFrame) -> DataFrame:
         """What the run does in a tracker with these issues, with the text of each new alert."""
         samples = feeds.invalid_samples(self.downloads.lines, self.verdicts)
         actions = alerts.decide(self.verdicts, issues)
-        return alerts.describe(actions, self.registry, self.downloads.fetches, samples)
+        return alerts.describe(actions, self.registry, self.downloads.fetches, samples, self.notify)
 
 
 def refresh_folder(
@@ -102,7 +103,7 @@ def refresh_folder(
 
 def import_lines(store: ListStore, lines: DataFrame) -> None:
     """Start a store from the lines of published files. Only the first import has an effect."""
-    store.publish(published.manifest(lines), published.entries(lines), IMPORT_LABEL)
+    store.publish(published.manifest(lines), published.entry_lines(lines), IMPORT_LABEL)
 
 
 def import_folder(store: ListStore, list_folder: str) -> None:

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostsieve.errors import SelectionRejected
-from hostsieve.operators import merge, presets, published, requests
+from hostsieve.operators import merge, presets, requests
 from hostsieve.plans.refresh import Run, refresh_store
 from hostsieve.scale.scratch import materialize
-from hostsieve.session import configure
+from hostsieve.session import configure, one_row
 from hostsieve.settings import Publisher
 from hostsieve.sources.config import read_registry
-from hostsieve.sources.list_files import read_list_files
+from hostsieve.sources.list_files import read_selected_entries
 from hostsieve.sources.paths import split_path
 from hostsieve.sources.rulesets import write_rulesets
 from hostsieve.sources.store import ListStore
@@ -18,9 +18,7 @@ from hostsieve.sources.store import ListStore
 
 def check_selection(spark: SparkSession, selection: str) -> list[str]:
     """The names in a selection like `a,b`. Raises `SelectionRejected` as a request would fail."""
-    asked = spark.range(1, numPartitions=1).select(
-        requests.split_selection(F.lit(selection)).alias("lists")
-    )
+    asked = one_row(spark, requests.split_selection(F.lit(selection)).alias("lists"))
     names, outcome = asked.select("lists", requests.screen(F.lit("GET"), F.col("lists"))).first()
     if outcome.error:
         raise SelectionRejected(*outcome)
@@ -42,13 +40,13 @@ def build_ruleset(
     """
     names = check_selection(configure(spark), selection)
     registry = read_registry(spark, registry_file)
-    entries = published.entry_lines(read_list_files(spark, list_folder, names))
+    entries = read_selected_entries(spark, list_folder, names)
     folder, name = split_path(output_file)
     document = F.lit(name).alias("file_name")
-    asked = spark.range(1, numPartitions=1).select(document, F.lit(names).alias("lists"))
+    asked = one_row(spark, document, F.lit(names).alias("lists"))
     write_rulesets(
         merge.ruleset_headers(asked, merge.select_lists(registry, names), publisher),
-        entries.select("domain").distinct().select(document, "domain"),
+        entries.select(document, "domain"),
         folder,
     )
 

@@ -63,7 +63,7 @@ def merge_all_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one sorted master list of every published domain, and read it back line by line."""
     data = Dataset(spark, data_dir)
     path = data.output("master.txt")
-    list_files.write_domain_file(data.entries.select("domain").distinct(), path)
+    list_files.write_domain_file(data.entries, path)
     return list_files.read_domain_file(spark, path)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hostsieve.models import failures, names, subscribers, tampering
-from hostsieve.models.evaluation import Evaluated
+from hostsieve.models.common import Evaluated
 from hostsieve.queries import views
 from hostsieve.queries.dataset import Dataset
 

@@ -38,7 +38,7 @@ SELECT DISTINCT list_name, domain FROM lines WHERE kind = 'domain'"""
 def feed_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for every registered source whether its download may be published."""
     data = Dataset(spark, data_dir)
-    return feeds.verdicts(data.registry, data.fetches, data.raw_lines)
+    return feeds.verdicts_with_counts(data.registry, data.fetches, data.raw_lines)
 
 
 FEED_VERDICT_SQL = f"""WITH {views.VERDICTS}
@@ -48,7 +48,7 @@ SELECT pos, list_name, verdict, n_lines, n_invalid, n_domain_lines FROM verdicts
 def feed_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let through the domain lines of accepted feeds, and not one line of any other feed."""
     data = Dataset(spark, data_dir)
-    return feeds.domain_lines(feeds.gate(data.raw_lines, data.verdicts).distinct())
+    return feeds.accepted_lines(data.raw_lines, data.verdicts).distinct()
 
 
 FEED_GATE_SQL = f"""WITH {views.VERDICTS}

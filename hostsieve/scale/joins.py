@@ -10,6 +10,7 @@ BROADCAST_BYTES = 32 << 20
 TILE_ROWS = 1024
 
 _ROW_OVERHEAD_BYTES = 32
+_MOST_PARTITIONS = 1 << 24
 
 
 def lookup_join(
@@ -17,12 +18,12 @@ def lookup_join(
 ) -> DataFrame:
     """Join rows with hot keys to a side that has few rows per key.
 
-    Adaptive execution splits a hot partition only if both sides come straight from a shuffle,
-    which a side that was just aggregated by the key does not. Rebalancing gives it a shuffle of
-    its own. Spark then knows its real size, broadcasts it if it is small, and otherwise spreads
-    each hot key of `facts` over many tasks.
+    Spark broadcasts `lookup` if it is small, and otherwise spreads each hot key of `facts` over
+    many tasks. It does the latter only if both sides come straight from a shuffle, which a side
+    that was just aggregated by the key does not. Coalescing to more partitions than there can be
+    moves no data, but makes Spark forget that partitioning and give the side its own shuffle.
     """
-    return facts.join(lookup.hint("rebalance"), on, how)
+    return facts.join(lookup.coalesce(_MOST_PARTITIONS), on, how)
 
 
 def fan_out_join(

@@ -1,12 +1,14 @@
 """Spark settings that the jobs count on."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 DEFAULTS = {
     # Split a hot join partition even if the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Lists compress well and cost more to parse than to read, so small files are worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
     # Streams drop nothing for lateness, so their state has to be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -39,5 +41,11 @@ def is_local(spark: SparkSession) -> bool:
 
 def parallelism(spark: SparkSession) -> int:
     """Number of tasks for a step whose cost is far above the size of its input."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    n_partitions = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(n_partitions, spark.sparkContext.defaultParallelism)
+
+
+def one_row(spark: SparkSession, *columns: Column) -> DataFrame:
+    """A single row of constant columns, which Spark evaluates without starting a job."""
+    return spark.sql("VALUES (0)").select(*columns)

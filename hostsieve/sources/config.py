@@ -5,18 +5,17 @@ from pyspark.sql import functions as F
 
 from hostsieve.errors import ConfigEmpty, ConfigMalformed, ConfigMissing
 from hostsieve.operators import config
-from hostsieve.scale.scratch import materialize
 from hostsieve.sources.paths import hadoop_path
 
 
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
     """The sources in a registry file, in order. Raises a `ConfigError` if it is unusable."""
-    return materialize(config.registry_entries(_read_checked(spark, path)))
+    return config.registry_entries(_read_checked(spark, path))
 
 
 def read_presets(spark: SparkSession, path: str) -> DataFrame:
     """The presets in a file, numbered in order. Raises a `ConfigError` if it is unusable."""
-    return materialize(config.preset_entries(_read_checked(spark, path)))
+    return config.preset_entries(_read_checked(spark, path))
 
 
 def _read_checked(spark: SparkSession, path: str) -> DataFrame:

@@ -7,7 +7,7 @@ Bodies are streamed to their files, so no feed has to fit in memory or in a row.
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from http.client import HTTPException, IncompleteRead
 from typing import BinaryIO
@@ -20,9 +20,10 @@ from hostsieve.functions.text import is_legal_name
 from hostsieve.operators.registry import current_sources
 from hostsieve.session import parallelism
 from hostsieve.settings import DOWNLOAD_SECONDS
-from hostsieve.sources import textfiles
+from hostsieve.sources import text_reader
 from hostsieve.sources.commits import AppendTable
 from hostsieve.sources.paths import Folder, unique_name
+from hostsieve.sources.tasks import Batches
 
 FEED_SUFFIX = ".txt"
 ERROR_SUFFIX = ".error"
@@ -114,7 +115,7 @@ def download_feeds(
             folder.take(staging.path(draft), source["list_name"] + suffix)
             return {**source, "http_status": status, "n_bytes": n_bytes}
 
-        def download_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def download_all(batches: Batches) -> Batches:
             with ThreadPoolExecutor(_DOWNLOADS_PER_TASK) as pool:
                 for batch in batches:
                     results = list(pool.map(download, batch.to_pylist()))
@@ -128,7 +129,7 @@ def download_feeds(
 def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
     """`list_name`, `line_no` and `line` of every feed in a folder, CRs and all."""
     folder = Folder.at(spark, path)
-    lines = textfiles.read_lines(spark, folder, folder.sizes(FEED_SUFFIX))
+    lines = text_reader.read_lines(spark, folder, folder.sizes(FEED_SUFFIX))
     return lines.select(_list_name(), "line_no", "line")
 
 
@@ -143,7 +144,7 @@ def take_stock(registry: DataFrame, path: str) -> DataFrame:
     """Compare a folder of feeds with the registry, telling empty files from absent ones."""
     spark = registry.sparkSession
     folder = Folder.at(spark, path)
-    files = textfiles.measure_files(spark, folder, folder.sizes(FEED_SUFFIX))
+    files = text_reader.measure_files(spark, folder, folder.sizes(FEED_SUFFIX))
     registered = registry.select("list_name", F.lit(True).alias("registered")).distinct()
     size = F.col("n_bytes")
     state = F.when(size.isNull(), "absent").when(size == 0, "empty").otherwise("present")

@@ -1,11 +1,14 @@
 """The published folder: one `NAME_preprocessed_sorted.txt` per list."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostsieve.errors import ListsMissing
 from hostsieve.operators import published
-from hostsieve.sources import textfiles
+from hostsieve.session import one_row
+from hostsieve.sources import text_reader, text_writer
 from hostsieve.sources.paths import Folder, split_path
 
 SUFFIX = "_preprocessed_sorted.txt"
@@ -16,48 +19,55 @@ def file_name(list_name: Column) -> Column:
     return F.concat(F.url_encode(list_name), F.lit(SUFFIX)).alias("file_name")
 
 
-def read_list_files(spark: SparkSession, path: str, names: list[str] | None = None) -> DataFrame:
-    """`list_name`, `line_no` and `line` of all list files, or of those with the given legal names.
+def read_list_files(spark: SparkSession, path: str) -> DataFrame:
+    """`list_name`, `line_no` and the exact `line` of every list file in a folder."""
+    folder = Folder.at(spark, path)
+    lines = text_reader.read_lines(spark, folder, folder.sizes(SUFFIX))
+    return lines.select(_list_name(), "line_no", "line")
+
+
+def read_selected_entries(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+    """`list_name` and `domain` of the entry lines of the lists with the given legal names.
 
-    Raises `ListsMissing`, before anything is read, if any named list has no file.
+    Only their files are touched. Raises `ListsMissing`, before reading, if any of them has none.
     """
     folder = Folder.at(spark, path)
-    if names is None:
-        sizes = folder.sizes(SUFFIX)
-    else:
-        sizes = folder.sizes_of([name + SUFFIX for name in names])
-        if missing := [name for name in names if name + SUFFIX not in sizes]:
-            raise ListsMissing(missing)
-    stem = F.left(F.col("file_name"), F.length("file_name") - len(SUFFIX))
-    list_name = F.coalesce(F.when(F.col("file_name").contains("%"), F.try_url_decode(stem)), stem)
-    return textfiles.read_lines(spark, folder, sizes).select(
-        list_name.alias("list_name"), "line_no", "line"
-    )
+    sizes = folder.sizes_of([name + SUFFIX for name in names])
+    if missing := [name for name in names if name + SUFFIX not in sizes]:
+        raise ListsMissing(missing)
+    hidden = {name: size for name, size in sizes.items() if name.startswith("_")}
+    scans = [text_reader.read_lines(spark, folder, hidden).drop("line_no")] if hidden else []
+    if visible := [f"{path}/{name}" for name in sizes if name not in hidden]:
+        text = spark.read.text(visible, lineSep="\n")
+        scans.append(text.select("_metadata.file_name", F.col("value").alias("line")))
+    return published.entry_lines(reduce(DataFrame.union, scans).select(_list_name(), "line"))
 
 
 def write_list_files(manifest: DataFrame, entries: DataFrame, path: str) -> None:
     """Write one file per manifest row: its provenance header, then its sorted distinct entries."""
     name = file_name(F.col("list_name"))
-    textfiles.write_files(
+    text_writer.write_files(
         Folder.at(entries.sparkSession, path),
-        manifest.select(name, published.header_text().alias("head"), F.lit("").alias("tail")),
+        manifest.select(name, published.header_text().alias("head")),
         entries.select(name, "domain"),
         ["domain"],
-        F.concat("domain", F.lit("\n")),
+        F.col("domain"),
+        text_writer.Layout(distinct=True),
     )
 
 
 def write_domain_file(domains: DataFrame, path: str) -> None:
-    """Write distinct domains to one file, sorted, one per line and without a header."""
+    """Write the distinct domains to one file, sorted, one per line and without a header."""
     spark = domains.sparkSession
     folder, name = split_path(path)
     named = F.lit(name).alias("file_name")
-    textfiles.write_files(
+    text_writer.write_files(
         Folder.at(spark, folder),
-        spark.range(1).select(named, F.lit("").alias("head"), F.lit("").alias("tail")),
+        one_row(spark, named),
         domains.select(named, "domain"),
         ["domain"],
-        F.concat("domain", F.lit("\n")),
+        F.col("domain"),
+        text_writer.Layout(distinct=True),
     )
 
 
@@ -65,5 +75,11 @@ def read_domain_file(spark: SparkSession, path: str) -> DataFrame:
     """`pos` and `domain` of a file written by `write_domain_file`."""
     parent, name = split_path(path)
     folder = Folder.at(spark, parent)
-    lines = textfiles.read_lines(spark, folder, folder.sizes_of([name]))
+    lines = text_reader.read_lines(spark, folder, folder.sizes_of([name]))
     return lines.select(F.col("line_no").alias("pos"), F.col("line").alias("domain"))
+
+
+def _list_name() -> Column:
+    name = F.col("file_name")
+    stem = F.left(name, F.length(name) - len(SUFFIX))
+    return F.coalesce(F.when(name.contains("%"), F.try_url_decode(stem)), stem).alias("list_name")

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostsieve.functions.jsontext import member, parse, quoted
+from hostsieve.functions.jsontext import member, parse, quoted, quoted_name
 from hostsieve.operators.merge import RULE_ACTION, RULE_PROCESS
 from hostsieve.scale.scratch import materialize
-from hostsieve.sources import textfiles
+from hostsieve.sources import text_reader, text_writer
 from hostsieve.sources.paths import Folder
 
 _RULES_START = '  "rules": ['
@@ -21,18 +21,14 @@ def write_rulesets(headers: DataFrame, domains: DataFrame, path: str) -> None:
     Both tables have `file_name`; `headers` also has the columns of `merge.ruleset_headers`.
     A header without domains gives a valid document with no rules.
     """
-    rule = F.concat(
-        F.lit(f'{_RULE_START}"{RULE_ACTION}", "process": "{RULE_PROCESS}", "remote-domains": '),
-        quoted(F.col("domain")),
-        F.lit(" }"),
-    )
-    textfiles.write_files(
+    before = f'{_RULE_START}"{RULE_ACTION}", "process": "{RULE_PROCESS}", "remote-domains": '
+    text_writer.write_files(
         Folder.at(domains.sparkSession, path),
         headers.select("file_name", _head().alias("head"), F.lit(_DOCUMENT_END).alias("tail")),
         domains.select("file_name", "domain"),
         ["domain"],
-        rule,
-        separator=",\n",
+        quoted_name(F.col("domain")),
+        text_writer.Layout(before, after=" }", between=",\n", distinct=True),
     )
 
 
@@ -44,7 +40,7 @@ def read_rules(spark: SparkSession, path: str, names: list[str] | None = None) -
     """
     folder = Folder.at(spark, path)
     sizes = folder.sizes(".json") if names is None else folder.sizes_of(names)
-    lines = textfiles.read_lines(spark, folder, sizes)
+    lines = text_reader.read_lines(spark, folder, sizes)
     starts = lines.where(F.col("line") == _RULES_START).select(
         "file_name", F.col("line_no").alias("start")
     )

@@ -15,6 +15,9 @@ MANIFEST = (
 )
 ALERTS = f"{schemas.ALERT_ISSUES}, opened_run_id BIGINT"
 
+# Beyond this many loads it pays to ask the manifest which of them are still in use.
+_FEW_LOADS = 2
+
 
 class ListStore:
     """A folder of Parquet tables that holds the published lists.
@@ -35,7 +38,7 @@ class ListStore:
         self._entries = AppendTable(spark, f"{path}/entries", ENTRIES)
 
     def publish(self, lists: DataFrame, entries: DataFrame, label: str) -> DataFrame:
-        """Replace each of `lists` whole by its distinct `entries`; return the new manifest rows.
+        """Replace each of `lists` whole by its `entries`; return the new manifest rows.
 
         `lists` has `list_name` and any of the manifest's provenance columns. A label stands for
         one input: publishing it again only finishes what a stop interrupted.
@@ -44,10 +47,8 @@ class ListStore:
 
     def write_load(self, lists: DataFrame, entries: DataFrame, label: str) -> DataFrame:
         """Store entries without publishing them; return the manifest rows that would."""
-        # Clustering by list lets a reader of a few lists skip most files by their statistics.
-        clustered = entries.repartitionByRange("list_name", "domain").sortWithinPartitions(
-            "list_name", "domain"
-        )
+        # Sorted files let a reader of a few lists skip most pages by their statistics.
+        clustered = entries.select("list_name", "domain").distinct().sortWithinPartitions("list_name")
         stored = self._entries.append(clustered.withColumn("load", F.lit(label)), label)
         sizes = stored.groupBy("list_name").agg(F.count("*").alias("n_entries"))
         rows = lists.join(sizes, "list_name", "left").fillna({"n_entries": 0})
@@ -57,11 +58,12 @@ class ListStore:
         """Each `domain` of the current lists, or of the given manifest rows, beside its row."""
         if manifest is None:
             manifest = self.manifest.read()
-        loads = [row.load for row in manifest.select("load").distinct().collect()]
+        loads = list(self._entries.commits())
+        if len(loads) > _FEW_LOADS:
+            loads = [row.load for row in manifest.select("load").distinct().collect()]
         return lookup_join(self._entries.read(loads), manifest, ["list_name", "load"])
 
     def compact(self, label: str) -> None:
         """Copy the current entries into one new load, so that readers skip all earlier loads."""
         manifest = self.manifest.read()
-        entries = self.entries(manifest).select("list_name", "domain")
-        self.publish(manifest.drop("n_entries", "load"), entries, label)
+        self.publish(manifest.drop("n_entries", "load"), self.entries(manifest), label)

@@ -31,7 +31,8 @@ def keep_store_current(arrivals: Arrivals, store: ListStore) -> None:
         publish_newest(store, batch.where(F.col("verdict") == "ok"), label)
         runs = batch.drop("domains").distinct()
         current = materialize(versions.later_than(runs, versions.newest(store.run_log.read())))
-        store.alerts.upsert(_changed_alerts(store.alerts.read(), current), label)
+        changed = _changed_alerts(store.alerts.read(), current, store.manifest.read())
+        store.alerts.upsert(changed, label)
         store.run_log.append(store.run_log.unseen(runs, VERSION), label)
 
     first_invalid = F.slice(body_invalid_lines(F.col("body")), 1, SAMPLE_LINES)
@@ -93,7 +94,7 @@ def track_new_domains(arrivals: Arrivals, entries: DataFrame, output: str) -> Da
     return table.read()
 
 
-def _changed_alerts(issues: DataFrame, runs: DataFrame) -> DataFrame:
+def _changed_alerts(issues: DataFrame, runs: DataFrame, manifest: DataFrame) -> DataFrame:
     """The issues that a list's next runs close, and those that they open and may close again."""
     still_open = issues.where(F.col("state") == "open").drop("closed_at")
     recoveries = (
@@ -103,13 +104,13 @@ def _changed_alerts(issues: DataFrame, runs: DataFrame) -> DataFrame:
     )
     # Failures before the first success of the batch belong to an alert that is already open.
     continuing = still_open.select("title", F.lit(0).alias("stretch"))
-    evidence = runs.select("list_name", F.col("run_id").alias("opened_run_id"), "http_status", "samples")
-    body = alerts.body(F.col("kind"), F.lit(None), F.col("http_status"), F.col("samples"))
+    evidence = runs.withColumnRenamed("run_id", "opened_run_id")
     opened = (
         alerts.lifespans(runs)
         .join(continuing, ["title", "stretch"], "left_anti")
         .join(evidence, ["list_name", "opened_run_id"])
-        .select("title", body.alias("body"), "opened_at", "opened_run_id", "closed_at")
+        .join(manifest.select("list_name", "url"), "list_name", "left")
+        .select("title", alerts.body().alias("body"), "opened_at", "opened_run_id", "closed_at")
     )
     return (
         still_open.join(recoveries, "title")
