@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from hostsieve.functions.times import hours_between
 from hostsieve.operators import versions
 from hostsieve.operators.versions import VERSION
-from hostsieve.scale import overlap
+from hostsieve.scale.copies import copied_originals, extend_to_copies, find_copies, only_originals
 from hostsieve.scale.joins import fan_out_join, lookup_join
 from hostsieve.scale.ordering import with_recent
+from hostsieve.scale.overlap import overlapping_pairs, shareable_entries
 from hostsieve.scale.scratch import materialize
 
 
@@ -68,10 +69,9 @@ def adoptions(accepted: DataFrame) -> DataFrame:
 def lead_lag(accepted: DataFrame, min_shared: int = 3) -> DataFrame:
     """For lists that adopt the same domains, which is earlier how often, and by how many hours."""
     adopted = materialize(adoptions(accepted))
-    copies = overlap.find_copies(adopted)
-    pairs = overlap.overlapping_pairs(
-        overlap.only_originals(adopted, copies), lambda _: F.lit(min_shared)
-    )
+    copies = find_copies(adopted)
+    shareable = shareable_entries(only_originals(adopted, copies))
+    pairs = overlapping_pairs(shareable, lambda _: F.lit(min_shared))
     lag = F.col("lag")
     lags = (
         fan_out_join(
@@ -92,12 +92,12 @@ def lead_lag(accepted: DataFrame, min_shared: int = 3) -> DataFrame:
         )
     )
     in_step = (
-        overlap.copied_originals(copies)
+        copied_originals(copies)
         .where(F.col("size") >= min_shared)
         .select("one", "other", "size", F.lit(0), F.lit(0), F.lit(0.0))
     )
     one_first, other_first, swapped = F.col("n_one_first"), F.col("n_other_first"), F.col("swapped")
-    return overlap.extend_to_copies(lags.union(in_step), copies).select(
+    return extend_to_copies(lags.union(in_step), copies).select(
         "list_a",
         "list_b",
         "n_shared",

@@ -3,24 +3,27 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hostsieve.scale import overlap
 from hostsieve.scale.components import connected_components
+from hostsieve.scale.copies import copied_originals, extend_to_copies, find_copies, only_originals
 from hostsieve.scale.joins import lookup_join
+from hostsieve.scale.overlap import likely_pairs, overlapping_pairs, shareable_entries
 from hostsieve.scale.scratch import materialize
 
 LEAST_TRUST, START_TRUST, MOST_TRUST = 0.1, 0.5, 0.9
+# A domain with more holders than this hints at a crowd of near-copies.
+CROWD = 128
 
 
 def overlaps(entries: DataFrame, min_containment: float = 0.5) -> DataFrame:
     """Pairs of lists that share at least the given part of the smaller one."""
-    copies, originals = _without_copies(entries)
+    copies, shareable = _without_copies(entries)
     size = F.col("size")
-    identical = overlap.copied_originals(copies).select("one", "other", size, size, size)
-    pairs = overlap.overlapping_pairs(originals, lambda n: _at_least(n * min_containment))
+    identical = copied_originals(copies).select("one", "other", size, size, size)
+    pairs = overlapping_pairs(shareable, lambda n: _at_least(n * min_containment))
     n_a, n_b, n_shared = F.col("n_a"), F.col("n_b"), F.col("n_shared")
     one_size, other_size, swapped = F.col("one_size"), F.col("other_size"), F.col("swapped")
     return (
-        overlap.extend_to_copies(pairs.union(identical), copies)
+        extend_to_copies(pairs.union(identical), copies)
         .select(
             "list_a",
             "list_b",
@@ -33,21 +36,33 @@ def overlaps(entries: DataFrame, min_containment: float = 0.5) -> DataFrame:
     )
 
 
-def families(entries: DataFrame, published: DataFrame, min_jaccard: float = 0.5) -> DataFrame:
+def families(
+    entries: DataFrame, published: DataFrame, min_jaccard: float = 0.5, crowd: int = CROWD
+) -> DataFrame:
     """Each list's `family`: all lists reached through chains of similar ones, named by the first.
 
-    Exact copies join their original without ever being paired with each other.
+    A family needs only enough links to hold it together. Exact copies join their original without
+    being paired. Crowds of near-copies are tied together by a few checked guesses per list, and the
+    exact search then looks only for links between lists that are still apart.
     """
-    copies, originals = _without_copies(entries)
+    copies, shareable = _without_copies(entries)
+    n_union = F.col("one_size") + F.col("other_size") - F.col("n_shared")
     # A partner that is no smaller must share at least this part of a list to be similar enough.
     share = 2 * min_jaccard / (1 + min_jaccard)
-    n_union = F.col("one_size") + F.col("other_size") - F.col("n_shared")
-    links = overlap.overlapping_pairs(originals, lambda n: _at_least(n * share)).where(
-        F.col("n_shared") >= _at_least(n_union * min_jaccard)
-    )
-    roots = connected_components(links.select("one", "other")).toDF("original", "root")
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        enough = F.col("n_shared") >= _at_least(n_union * min_jaccard)
+        return pairs.where(enough).select("one", "other")
+
+    crowded, groups = shareable.where(F.col("n_holders") > crowd), None
+    if not crowded.isEmpty():
+        guessed = similar(likely_pairs(crowded, shareable))
+        groups = connected_components(guessed).toDF("list_name", "group")
+    links = similar(overlapping_pairs(shareable, lambda n: _at_least(n * share), groups))
+    roots = connected_components(links if groups is None else links.union(groups))
     members = (
-        published.join(lookup_join(copies, roots, "original", "left"), "list_name", "left")
+        lookup_join(copies, roots.toDF("original", "root"), "original", "left")
+        .join(published, "list_name", "right")
         .withColumn("family", F.coalesce("root", "original", "list_name"))
         .select("list_name", "family")
     )
@@ -94,8 +109,8 @@ def trust(entries: DataFrame, iterations: int = 10) -> DataFrame:
 
 def _without_copies(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     held = materialize(entries.distinct())
-    copies = overlap.find_copies(held)
-    return copies, overlap.only_originals(held, copies)
+    copies = find_copies(held)
+    return copies, shareable_entries(only_originals(held, copies))
 
 
 def _at_least(amount: Column) -> Column:

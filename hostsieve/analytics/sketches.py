@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hostsieve.functions.times import hours_between, utc_day
 from hostsieve.operators import matching, requests
-from hostsieve.scale import overlap
+from hostsieve.scale.copies import copied_originals, extend_to_copies, name_originals
 from hostsieve.scale.joins import fan_out_join, lookup_join
 from hostsieve.scale.scratch import materialize
 
@@ -58,12 +58,14 @@ def fingerprints(entries: DataFrame) -> DataFrame:
     """One MinHash `fingerprint` per list. Two agree in about the lists' Jaccard share of places."""
     seed = F.col("seed")
     smallest = (F.min(F.xxhash64(seed, F.lit(place))) for place in range(BAND_SIZE))
+    # The low 15 bits of each minimum are enough to tell whether two of them are the same.
+    values = F.array(*(value.bitwiseAND(0x7FFF).cast("smallint") for value in smallest))
     return (
         entries.select("list_name", F.xxhash64("domain").alias("hash"))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
         .withColumn("seed", F.xxhash64("hash", "band"))
         .groupBy("list_name", "band")
-        .agg(F.array(*smallest).alias("values"))
+        .agg(values.alias("values"))
         .groupBy("list_name")
         .agg(F.sort_array(F.collect_list(F.struct("band", "values"))).alias("bands"))
         .select("list_name", F.flatten("bands.values").alias("fingerprint"))
@@ -76,7 +78,7 @@ def similar_lists(prints: DataFrame, min_similarity: float = 0.68) -> DataFrame:
     The default lies more than three standard errors from both 0.5 and 0.8. Lists with the same
     fingerprint are searched for as one.
     """
-    copies = overlap.name_originals(prints, ["fingerprint"])
+    copies = name_originals(prints, ["fingerprint"])
     originals = copies.where(F.col("list_name") == F.col("original"))
     band = F.slice("fingerprint", F.col("band") * BAND_SIZE + 1, BAND_SIZE)
     buckets = originals.withColumn(
@@ -95,8 +97,8 @@ def similar_lists(prints: DataFrame, min_similarity: float = 0.68) -> DataFrame:
         .where(F.col("est_similarity") >= min_similarity)
     )
     copies = copies.drop("fingerprint")
-    identical = overlap.copied_originals(copies).select("one", "other", F.lit(1.0))
-    return overlap.extend_to_copies(pairs.union(identical), copies).drop("swapped")
+    identical = copied_originals(copies).select("one", "other", F.lit(1.0))
+    return extend_to_copies(pairs.union(identical), copies).drop("swapped")
 
 
 def heavy_hosts(traffic: DataFrame, entries: DataFrame, min_share: float = 0.005) -> DataFrame:

@@ -100,7 +100,8 @@ def segment_subscribers(
         segmented = clients.withColumn("segment", F.lit(1))
     else:
         vectors = hashed(clients, "lists")
-        model = KMeans(k=n_segments, seed=SEED, maxIter=10).fit(vectors)
+        # The block solver fails when there are fewer distinct vectors than segments.
+        model = KMeans(k=n_segments, seed=SEED, maxIter=10, solver="row").fit(vectors)
         segment = (F.col("prediction") + 1).alias("segment")
         segmented = materialize(model.transform(vectors).select("client_id", "lists", segment))
     sizes = segmented.groupBy("segment").agg(F.count("*").alias("n_clients"))

@@ -1,4 +1,7 @@
-"""Exact overlaps between lists, without pairing up all the holders of a common domain."""
+"""Exact overlaps between lists, without pairing up all the holders of a common domain.
+
+Pairs come as `one`, `other`, `one_size`, `other_size` and `n_shared`.
+"""
 
 from collections.abc import Callable
 
@@ -9,78 +12,81 @@ from hostsieve.scale.joins import fan_out_join, lookup_join
 from hostsieve.scale.scratch import materialize
 
 FEW_HOLDERS = 32
+GUESSES_PER_LIST = 6
 
 
-def find_copies(rows: DataFrame) -> DataFrame:
-    """Per `list_name`, its `size` and its `original`: the first list with exactly the same rows.
+def shareable_entries(entries: DataFrame) -> DataFrame:
+    """The entries whose domain another list holds too, with its `n_holders`; materialized.
 
-    Rows must be distinct. They are compared by a 128-bit digest that ignores their order.
+    `entries` has distinct `list_name` and `domain`, and the `size` of the list.
     """
-    content = [name for name in rows.columns if name != "list_name"]
-    halves = (F.bit_xor(F.xxhash64(F.lit(seed), *content)) for seed in range(2))
-    digests = rows.groupBy("list_name").agg(
-        F.count("*").alias("size"), F.array(*halves).alias("digest")
-    )
-    return name_originals(digests, ["size", "digest"]).drop("digest")
-
+    holders = entries.groupBy("domain").agg(F.count("*").alias("n_holders"))
+    return materialize(lookup_join(entries, holders.where(F.col("n_holders") > 1), "domain"))
 
-def name_originals(lists: DataFrame, alike: list[str]) -> DataFrame:
-    """Add `original`: the first `list_name` among the rows that agree in the `alike` columns."""
-    originals = lists.groupBy(*alike).agg(F.min("list_name").alias("original"))
-    return materialize(lookup_join(lists, originals, alike))
 
+def overlapping_pairs(
+    shareable: DataFrame,
+    needed: Callable[[Column], Column],
+    groups: DataFrame | None = None,
+    few_holders: int = FEW_HOLDERS,
+) -> DataFrame:
+    """All pairs of lists that share at least `needed(size of the smaller one)` domains.
 
-def only_originals(rows: DataFrame, copies: DataFrame) -> DataFrame:
-    """The rows of lists that stand for their copies, with the `size` of the list."""
-    originals = copies.where(F.col("list_name") == F.col("original"))
-    return rows.join(originals.select("list_name", "size"), "list_name")
+    This is prefix filtering (Chaudhuri et al., 2006). The smaller list, `one`, sets aside its most
+    widely held domains, fewer than it needs in common, so a true partner also holds one of the
+    rest. Partners are found through the rest only, and the domains set aside are then looked up in
+    them. Domains with at most `few_holders` holders are cheap to pair and are never set aside.
 
+    If `groups` gives some lists a `group`, pairs within one group are not looked for.
+    """
+    own = _with_aside(shareable, needed, few_holders)
+    seekers, holders = own.where(~F.col("aside")), shareable
+    if groups is None:
+        seekers, holders = (side.withColumn("key", F.col("domain")) for side in (seekers, holders))
+    else:
+        seekers, holders = _across_groups(seekers, holders, groups)
+    met = fan_out_join(_side(seekers, "one", "n_aside"), _side(holders, "other"), "key", "one")
+    if groups is not None:
+        met = met.where(F.col("one_group") != F.col("other_group"))
 
-def copied_originals(copies: DataFrame) -> DataFrame:
-    """Pair each original that has a copy with itself: `one`, `other` and the remaining columns."""
+    enough = needed(F.col("one_size"))
+    candidates = materialize(
+        met.where(F.struct("one_size", "one") < F.struct("other_size", "other"))
+        .groupBy("one", "other", "one_size", "other_size", "n_aside")
+        .agg(F.count("*").alias("n_found"))
+        .where(F.col("n_found") + F.col("n_aside") >= enough)
+    )
+    confirmed = _count_shared(candidates, own.where("aside"), shareable)
+    n_shared = F.col("n_found") + F.coalesce("n_shared", F.lit(0))
     return (
-        copies.where(F.col("list_name") != F.col("original"))
-        .withColumns({"one": F.col("original"), "other": F.col("original")})
-        .drop("list_name", "original")
-        .distinct()
+        candidates.join(confirmed, ["one", "other", "one_size", "other_size"], "left")
+        .select("one", "other", "one_size", "other_size", n_shared.alias("n_shared"))
+        .where(F.col("n_shared") >= enough)
     )
 
 
-def extend_to_copies(pairs: DataFrame, copies: DataFrame) -> DataFrame:
-    """Repeat each result about the originals `one` and `other` for the lists they stand for.
+def likely_pairs(crowded: DataFrame, shareable: DataFrame) -> DataFrame:
+    """A few partners for each list, guessed from its `crowded` entries and then counted exactly.
 
-    Adds `list_a` and `list_b` in code-point order, and `swapped` where `list_a` is a copy of
-    `other`. Every row made here is a row of the result.
+    Lists with the same least and greatest hash of those domains are each paired with the first of
+    them. That ties most of a crowd of near-copies together in linear time.
     """
-    names = copies.select("original", "list_name")
-    halves = fan_out_join(names.toDF("one", "one_copy"), materialize(pairs), "one", "one_copy")
-    whole = fan_out_join(halves, names.toDF("other", "other_copy"), "other", "one_copy")
-    one, other = F.col("one_copy"), F.col("other_copy")
-    return whole.where((F.col("one") != F.col("other")) | (one < other)).select(
-        F.least(one, other).alias("list_a"),
-        F.greatest(one, other).alias("list_b"),
-        (one > other).alias("swapped"),
-        *(name for name in pairs.columns if name not in ("one", "other")),
+    hashed = F.xxhash64("guess", "domain")
+    buckets = (
+        crowded.withColumn("guess", F.explode(F.sequence(F.lit(1), F.lit(GUESSES_PER_LIST))))
+        .groupBy(F.col("list_name").alias("one"), "guess")
+        .agg(F.xxhash64(F.min(hashed), F.max(hashed)).alias("bucket"))
     )
+    firsts = buckets.groupBy("bucket").agg(F.min("one").alias("other"))
+    guesses = lookup_join(buckets, firsts, "bucket").where(F.col("one") != F.col("other"))
+    return _count_shared(materialize(guesses.select("one", "other").distinct()), shareable, shareable)
 
 
-def overlapping_pairs(
-    entries: DataFrame, needed: Callable[[Column], Column], few_holders: int = FEW_HOLDERS
+def _with_aside(
+    shareable: DataFrame, needed: Callable[[Column], Column], few_holders: int
 ) -> DataFrame:
-    """Pairs of lists that share at least one domain and at least `needed(smaller size)`.
-
-    `entries` has distinct `list_name` and `domain`, and the list's `size`. The result has `one`
-    (the smaller list), `other`, `one_size`, `other_size` and `n_shared`.
-
-    This is prefix filtering (Chaudhuri et al., 2006). A list sets aside its most widely held
-    domains, fewer than it needs in common, so any true partner also holds one of the rest. Partners
-    are found through the rest only; the domains set aside are then looked up in those partners.
-    Domains with at most `few_holders` holders are cheap to pair and are never set aside.
-    """
-    holders = entries.groupBy("domain").agg(F.count("*").alias("n_holders")).where("n_holders > 1")
-    shareable = materialize(lookup_join(entries, holders, "domain"))
-
-    # A list has few distinct holder counts: k of them take about k * k / 2 entries in all.
+    """Add whether each entry is set `aside`, and its list's `n_aside`."""
+    # The window is small: k distinct holder counts take about k * k / 2 entries in all.
     commonest_first = Window.partitionBy("list_name").orderBy(F.desc("n_holders"))
     limits = (
         shareable.where(F.col("n_holders") > few_holders)
@@ -91,35 +97,52 @@ def overlapping_pairs(
         .groupBy("list_name")
         .agg(F.min("n_holders").alias("aside_from"), F.max("n_aside").alias("n_aside"))
     )
-    own = shareable.join(materialize(limits), "list_name", "left").select(
-        F.col("list_name").alias("one"),
-        F.col("size").alias("one_size"),
-        "domain",
-        F.coalesce("n_aside", F.lit(0)).alias("n_aside"),
-        F.coalesce(F.col("n_holders") >= F.col("aside_from"), F.lit(False)).alias("aside"),
-    )
-    held = shareable.select(
-        F.col("list_name").alias("other"), F.col("size").alias("other_size"), "domain"
+    return (
+        shareable.join(materialize(limits), "list_name", "left")
+        .withColumn("aside", F.col("n_holders") >= F.col("aside_from"))
+        .fillna({"aside": False, "n_aside": 0})
     )
 
-    enough = needed(F.col("one_size"))
-    candidates = materialize(
-        fan_out_join(own.where(~F.col("aside")), held, "domain", "domain")
-        .where(F.struct("one_size", "one") < F.struct("other_size", "other"))
-        .groupBy("one", "other", "one_size", "other_size", "n_aside")
-        .agg(F.count("*").alias("n_found"))
-        .where(F.col("n_found") + F.col("n_aside") >= enough)
+
+def _across_groups(
+    seekers: DataFrame, holders: DataFrame, groups: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Give both sides a `key` on which the largest group among a domain's holders misses itself."""
+
+    def grouped(side: DataFrame) -> DataFrame:
+        named = lookup_join(side, groups, "list_name", "left")
+        return named.withColumn("group", F.coalesce("group", "list_name"))
+
+    largest = materialize(
+        grouped(holders)
+        .groupBy("domain", "group")
+        .count()
+        .groupBy("domain")
+        .agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
     )
-    set_aside = own.where("aside").select("one", "domain")
-    confirmed = (
-        fan_out_join(candidates.select("one", "other"), set_aside, "one", "one")
-        .join(held, ["other", "domain"], "left_semi")
-        .groupBy("one", "other")
-        .agg(F.count("*").alias("n_confirmed"))
+    seekers, holders = (grouped(side).join(largest, "domain") for side in (seekers, holders))
+    inside = F.col("group") == F.col("largest")
+    found_from = F.when(inside, F.lit([False])).otherwise(F.lit([False, True]))
+    key = F.struct("domain", "from_inside")
+    return (
+        seekers.withColumn("from_inside", inside).withColumn("key", key),
+        holders.withColumn("from_inside", F.explode(found_from)).withColumn("key", key),
     )
-    n_shared = F.col("n_found") + F.coalesce("n_confirmed", F.lit(0))
+
+
+def _side(entries: DataFrame, name: str, *keep: str) -> DataFrame:
+    details = (column for column in ("size", "group") if column in entries.columns)
+    renamed = (F.col(column).alias(f"{name}_{column}") for column in details)
+    return entries.select("key", F.col("list_name").alias(name), *renamed, *keep)
+
+
+def _count_shared(pairs: DataFrame, own: DataFrame, shareable: DataFrame) -> DataFrame:
+    """For given pairs, count the entries that `one` has in `own` and that `other` holds too."""
+    looked_for = own.selectExpr("list_name AS one", "size AS one_size", "domain")
+    held = shareable.selectExpr("list_name AS other", "size AS other_size", "domain")
     return (
-        candidates.join(confirmed, ["one", "other"], "left")
-        .select("one", "other", "one_size", "other_size", n_shared.alias("n_shared"))
-        .where(F.col("n_shared") >= enough)
+        fan_out_join(pairs.select("one", "other"), looked_for, "one", spread_by="one")
+        .join(held, ["other", "domain"])
+        .groupBy("one", "other", "one_size", "other_size")
+        .agg(F.count("*").alias("n_shared"))
     )

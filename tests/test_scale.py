@@ -7,12 +7,13 @@ from itertools import combinations, groupby, pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
+from hostsieve.analytics import similarity
 from hostsieve.operators import merge, published
 from hostsieve.scale import components, edits, joins, ordering, overlap, spans
 from hostsieve.sources.tables import Tables
 from tests import brute_force
 from tests.compare import assert_rows, tuples
-from tests.helpers import at, executed_plan, frame, settings
+from tests.helpers import at, entries_frame, executed_plan, frame, settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -129,7 +130,8 @@ def test_one_edit_links_connect_what_all_pairs_would(spark):
 
 def sized_entries(spark, lists: dict):
     rows = [(name, domain, len(held)) for name, held in lists.items() for domain in held]
-    return frame(spark, "list_name STRING, domain STRING, size BIGINT", rows)
+    entries = frame(spark, "list_name STRING, domain STRING, size BIGINT", rows)
+    return overlap.shareable_entries(entries)
 
 
 @pytest.mark.parametrize("few_holders", [0, 6])
@@ -143,24 +145,60 @@ def test_setting_common_domains_aside_loses_no_overlap(spark, few_holders):
     pairs = [
         (a, b, len(lists[a]), len(lists[b]), len(lists[a] & lists[b])) for a, b in combinations(by_size, 2)
     ]
-    found = overlap.overlapping_pairs(sized_entries(spark, lists), lambda n: F.ceil(n / 2), few_holders)
+    found = overlap.overlapping_pairs(sized_entries(spark, lists), lambda n: F.ceil(n / 2), None, few_holders)
     assert_rows(found, [pair for pair in pairs if 2 * pair[4] >= pair[2]])
 
 
-def test_a_domain_on_every_list_does_not_pair_them_all(spark, monkeypatch):
-    n_joined = []
+@pytest.fixture
+def n_joined(monkeypatch):
+    """The number of rows that each join of the overlap search has produced."""
+    counts = []
 
-    def counting_join(*arguments):
-        joined = joins.fan_out_join(*arguments)
-        n_joined.append(joined.count())
+    def counting_join(*arguments, **options):
+        joined = joins.fan_out_join(*arguments, **options)
+        counts.append(joined.count())
         return joined
 
     monkeypatch.setattr(overlap, "fan_out_join", counting_join)
+    return counts
+
+
+def test_a_domain_on_every_list_does_not_pair_them_all(spark, n_joined):
     lists = {f"list{n}": {"everywhere", f"pair{n // 2}", f"own{n}"} for n in range(1000)}
     assert overlap.overlapping_pairs(sized_entries(spark, lists), lambda n: n / 2).count() == 500
     assert sum(n_joined) < 5 * len(lists)
 
 
+def test_a_crowd_of_near_copies_becomes_a_family_without_all_its_pairs(spark, n_joined):
+    common = [f"common{n}" for n in range(20)]
+    lists = {f"fork{n:03}": {*common, f"own{n}"} for n in range(500)}
+    lists["cousin"] = {*common[:16], *"abcdefgh"}
+    lists["distant"] = {*common[:8], *"abcdefgh"}
+    lists["stranger"] = {*common[:8], *"stuvwxyz"}
+    names = frame(spark, "list_name STRING", zip(lists))
+    assert_rows(
+        similarity.families(entries_frame(spark, lists), names),
+        [(name, name, 1) if name == "stranger" else (name, "cousin", 502) for name in lists],
+    )
+    assert sum(n_joined) < 3 * sum(map(len, lists.values()))
+
+
+def test_guessing_first_changes_no_family(spark):
+    rng = random.Random(0)
+    lists = {f"list{n}": set(rng.sample("abcdefghijklmnop", rng.randrange(2, 7))) for n in range(60)}
+    similar = [
+        (a, b)
+        for a, b in combinations(lists, 2)
+        if 2 * len(lists[a] & lists[b]) >= len(lists[a] | lists[b])
+    ]
+    families = {name: {name} for name in lists} | brute_force.components(similar)
+    names = frame(spark, "list_name STRING", zip(lists))
+    assert_rows(
+        similarity.families(entries_frame(spark, lists), names, crowd=2),
+        [(name, min(family), len(family)) for name, family in families.items()],
+    )
+
+
 def test_a_selection_is_pushed_into_the_scan(spark, awkward_dir):
     entries = published.entry_lines(Tables(spark, awkward_dir).published_lines)
     plan = executed_plan(merge.merge_lists(entries, ["a", "b"]))
