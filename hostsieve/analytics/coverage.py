@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostsieve.operators import matching, merge
-from hostsieve.operators.registry import credited_sources
+from hostsieve.operators.registry import UNKNOWN, credited_sources
 from hostsieve.scale.joins import fan_out_join, lookup_join
 from hostsieve.scale.scratch import materialize
 from hostsieve.settings import MAX_LISTS
@@ -28,11 +28,8 @@ def list_contribution(entries: DataFrame, published: DataFrame) -> DataFrame:
 
 def license_exposure(entries: DataFrame, published: DataFrame, registry: DataFrame) -> DataFrame:
     """How many domains rest on each licence, and how many would be lost without it."""
-    licenses = materialize(
-        published.join(credited_sources(registry, "license"), "list_name", "left").fillna(
-            {"license": "Unknown"}
-        )
-    )
+    credited = published.join(credited_sources(registry, "license"), "list_name", "left")
+    licenses = materialize(credited.fillna({"license": UNKNOWN}))
     counts = _exclusive_counts(entries.join(licenses, "list_name"), "license")
     lists = licenses.groupBy("license").agg(F.count("*").alias("n_lists"))
     return lists.join(counts, "license", "left").fillna(0)

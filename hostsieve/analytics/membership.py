@@ -15,7 +15,7 @@ from hostsieve.operators import matching
 WORDS = [f"word_{place}" for place in range(8)]
 # About 19 bits per rule, which passes some 3 in 10,000 of the names that are no rule.
 RULES_PER_BLOCK = 27
-SPARE_BLOCKS = 512
+SPARE_BLOCKS = 256
 
 
 def build_filter(rules: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from hostsieve.scale.components import connected_components
 from hostsieve.scale.copies import copied_originals, extend_to_copies, find_copies, only_originals
 from hostsieve.scale.joins import lookup_join
 from hostsieve.scale.overlap import likely_pairs, overlapping_pairs, shareable_entries
-from hostsieve.scale.scratch import materialize
+from hostsieve.scale.scratch import iterate, materialize
 
 LEAST_TRUST, START_TRUST, MOST_TRUST = 0.1, 0.5, 0.9
 # A domain with more holders than this hints at a crowd of near-copies.
@@ -78,33 +78,30 @@ def trust(entries: DataFrame, iterations: int = 10) -> DataFrame:
     keeps the work linear in the entries however many lists hold a domain.
     """
     held = entries.distinct()
-    confirmed = held.groupBy("domain").count().where(F.col("count") > 1).drop("count")
-    marked = materialize(
-        lookup_join(held, confirmed.withColumn("shared", F.lit(True)), "domain", "left")
-    )
-    shared = marked.where("shared").drop("shared")
-    ratings = marked.groupBy("list_name").agg(
-        F.count("*").alias("n_entries"),
-        F.count("shared").alias("n_shared"),
-        F.lit(START_TRUST).alias("trust"),
-    )
-    own_doubt = 1 - F.col("trust")
-    support = F.col("n_shared") - F.coalesce("doubt", F.lit(0.0)) / own_doubt
-    rating = LEAST_TRUST + (MOST_TRUST - LEAST_TRUST) * support / F.col("n_entries")
-    for _ in range(iterations):
-        ratings = materialize(ratings)
+    holders = held.groupBy("domain").agg(F.count("*").alias("n_holders"))
+    shared = lookup_join(held, holders.where(F.col("n_holders") > 1), "domain", "left_semi")
+    # Each list also holds a marker of its own. The product over that is the list's own doubt, so
+    # an iteration reads the last ratings only once and several iterations fit into one plan.
+    markers = held.groupBy("list_name").agg(F.count("*").alias("n_entries"))
+    markers = markers.withColumn("domain", F.concat(F.lit("#"), "list_name"))
+    links = materialize(shared.unionByName(markers, allowMissingColumns=True))
+
+    is_marker, doubt = F.col("n_entries").isNotNull(), F.col("doubt")
+    others_doubt = F.sum(F.when(is_marker, 0.0).otherwise(doubt)) / F.max(F.when(is_marker, doubt))
+    support = (F.count_if(~is_marker) - others_doubt) / F.max("n_entries")
+    rating = (LEAST_TRUST + (MOST_TRUST - LEAST_TRUST) * support).alias("trust")
+
+    def rerate(ratings: DataFrame) -> DataFrame:
         by_domain = (
-            shared.join(ratings, "list_name")
+            lookup_join(links, ratings, "list_name")
             .groupBy("domain")
-            .agg(F.product(own_doubt).alias("doubt"))
+            .agg(F.product(1 - F.col("trust")).alias("doubt"))
         )
-        by_list = (
-            lookup_join(shared, by_domain, "domain")
-            .groupBy("list_name")
-            .agg(F.sum("doubt").alias("doubt"))
-        )
-        ratings = ratings.join(by_list, "list_name", "left").withColumn("trust", rating).drop("doubt")
-    return ratings.drop("n_shared")
+        return lookup_join(links, by_domain, "domain").groupBy("list_name").agg(rating)
+
+    sizes = links.where(is_marker).select("list_name", "n_entries")
+    start = sizes.select("list_name", F.lit(START_TRUST).alias("trust"))
+    return sizes.join(iterate(start, rerate, iterations), "list_name")
 
 
 def _without_copies(entries: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostsieve.functions.hosts import name_problem
-from hostsieve.functions.text import once, trim
+from hostsieve.functions.text import once, trim_line
 from hostsieve.operators import feeds, merge, published
 from hostsieve.operators.registry import provenance
 from hostsieve.scale.joins import fan_out_join
@@ -23,7 +23,7 @@ def audit_files(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     text, entry = F.col("text"), F.col("entry")
     marked = (
         lines.distinct()
-        .withColumn("text", once(trim(F.col("line"))))
+        .withColumn("text", once(trim_line(F.col("line"))))
         .withColumn("entry", F.when(published.is_entry(text), text))
         .withColumn("block", F.floor(F.col("line_no") / block_lines))
         .select("list_name", "block", "line_no", "entry", (text != F.col("line")).alias("padded"))

@@ -12,7 +12,7 @@ from hostsieve.operators import matching, merge, versions
 from hostsieve.operators.registry import current_sources
 from hostsieve.scale.joins import lookup_join
 from hostsieve.scale.ordering import with_preceding
-from hostsieve.scale.scratch import materialize
+from hostsieve.scale.scratch import iterate, materialize
 
 UNKNOWN_PROCESS = "(unknown)"
 
@@ -100,8 +100,9 @@ def decisions(
 ) -> DataFrame:
     """Decide each connection under the ruleset and exceptions its client had at that moment.
 
-    The `decision` is `no_ruleset`, `pass`, `excepted` or `deny`. `served` must be distinct.
+    The `decision` is `no_ruleset`, `pass`, `excepted` or `deny`.
     """
+    served = materialize(served.where(F.col("client_id").isNotNull()).distinct())
     connections = materialize(_with_ruleset(matching.connections(traffic.drop("process")), served))
     # A ruleset has few lists and a host few zones, so each pair is settled by a few lookups.
     asked = connections.select("lists", "host").distinct()
@@ -204,26 +205,26 @@ def spread_suspicion(
         lookup_join(marked.where(F.col("rule").isNull()).drop("rule"), clients, "client_id")
     )
     n_clients = F.count("*").alias("n_clients")
-    scores = links.groupBy("host").agg(n_clients, F.lit(0.0).alias("score"))
-    for iteration in range(iterations):
-        if iteration and iteration % 2 == 0:
-            scores = materialize(scores)
+
+    def spread(scores: DataFrame) -> DataFrame:
         by_client = (
             lookup_join(links, scores, "host")
             .groupBy("client_id")
             .agg(((F.max("n_known") + F.sum("score")) / F.max("n_hosts")).alias("score"))
         )
-        scores = (
+        return (
             lookup_join(links, by_client, "client_id")
             .groupBy("host")
             .agg(n_clients, (F.avg("score") * damping).alias("score"))
         )
-    return scores
+
+    start = links.groupBy("host").agg(n_clients, F.lit(0.0).alias("score"))
+    return iterate(start, spread, iterations)
 
 
 def _with_ruleset(connections: DataFrame, served: DataFrame) -> DataFrame:
     """As-of join: add the `request_id` and `lists` last served to the connection's client."""
-    requests = served.where(F.col("client_id").isNotNull()).select(
+    requests = served.select(
         "client_id",
         F.col("requested_at").alias("seen_at"),
         F.col("request_id").alias("served_id"),

@@ -1,6 +1,7 @@
 """Validate, publish, merge and analyse domain blocklists with Spark."""
 
 import argparse
+import logging
 import sys
 from datetime import UTC, datetime
 
@@ -24,6 +25,8 @@ from hostsieve.streaming.runner import Arrivals
 def main(argv: list[str] | None = None) -> int:
     """Run one command. Rejected feeds are reported but are no failure of the command."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("hostsieve").setLevel(logging.INFO)
     try:
         args.run(get_session(), args)
     except HostsieveError as failure:

@@ -7,7 +7,7 @@ pages; it does not prove that a token can be resolved, and it normalises nothing
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hostsieve.functions.text import is_legal_name, without
+from hostsieve.functions.text import is_blank, is_legal_name, without_crs
 
 # What may surround a domain, and what a domain is made of.
 PADDING = " \t\v\f"
@@ -23,7 +23,7 @@ _BODY_INVALID_LINE = f"(?md)^(?![{PADDING}]*+{DOMAIN_CHARACTER}*+[{PADDING}]*+(?
 
 def remainder(line: Column) -> Column:
     """What is left of a line without CRs, comment and padding."""
-    return F.btrim(F.substring_index(without(line, "\r"), "#", 1), F.lit(PADDING))
+    return F.btrim(F.substring_index(without_crs(line), "#", 1), F.lit(PADDING))
 
 
 def line_kind(line: Column, rest: Column) -> Column:
@@ -50,21 +50,20 @@ def verdict(
 
 
 def body_verdict(name: Column, http_status: Column, body: Column) -> Column:
-    """The verdict on a download held in one value, found without splitting it into lines."""
-    text = without(F.coalesce(body, F.lit("")), "\r")
+    """The verdict on a whole body without CRs, found without splitting it into lines."""
     return verdict(
-        name, http_status, text == "", text.rlike(_BODY_INVALID_LINE), text.rlike(_BODY_DOMAIN)
+        name, http_status, is_blank(body), body.rlike(_BODY_INVALID_LINE), body.rlike(_BODY_DOMAIN)
     )
 
 
 def body_domains(body: Column) -> Column:
-    """The distinct domains of a body that has no invalid line."""
-    return F.array_distinct(F.regexp_extract_all(without(body, "\r"), F.lit(_BODY_DOMAIN), 1))
+    """The distinct domains of a body without CRs or invalid lines."""
+    return F.array_distinct(F.regexp_extract_all(body, F.lit(_BODY_DOMAIN), 1))
 
 
 def body_invalid_lines(body: Column) -> Column:
-    """The invalid lines of a body, in order and without CRs."""
-    return F.regexp_extract_all(without(body, "\r"), F.lit(_BODY_INVALID_LINE), 0)
+    """The invalid lines of a body without CRs, in order."""
+    return F.regexp_extract_all(body, F.lit(_BODY_INVALID_LINE), 0)
 
 
 def syntax_style(rest: Column) -> Column:

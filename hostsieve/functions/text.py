@@ -27,11 +27,22 @@ def trim(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def trim_line(line: Column) -> Column:
+    """The same as `trim`, and faster for a column that mostly starts and ends in visible ASCII."""
+    last_byte = F.substring(line.cast("binary"), -1, 1)
+    return F.when(line.between("!", "~") & last_byte.between(b"!", b"~"), line).otherwise(trim(line))
+
+
 def without(text: Column, piece: str) -> Column:
     """Delete every occurrence of `piece`."""
     return F.replace(text, F.lit(piece), F.lit(""))
 
 
+def without_crs(text: Column) -> Column:
+    """Delete every carriage return. Looking for one is much cheaper than replacing none."""
+    return F.when(text.contains("\r"), without(text, "\r")).otherwise(text)
+
+
 def is_blank(text: Column) -> Column:
     """Whether the text is null or empty."""
     return text.isNull() | (text == "")

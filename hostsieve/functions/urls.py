@@ -16,9 +16,10 @@ def form_decode(text: Column) -> Column:
 def query_parameter(url: Column, key: str) -> Column:
     """The decoded value of the first parameter with this key of ASCII letters; empty if absent."""
     plain_or_escaped = "".join(f"(?:{letter}|(?i:%{ord(letter):02X}))" for letter in key)
-    query = F.regexp_extract(url, r"\A[^?#]*+\?([^#]*+)", 1)
-    value = F.regexp_extract(query, rf"(?:\A|&){plain_or_escaped}(?:=([^&]*+)|&|\z)", 1)
-    return form_decode(value)
+    query_start, earlier_parameters = r"\A[^?#]*+\?", "(?:[^#]*?&)??"
+    pattern = rf"{query_start}{earlier_parameters}{plain_or_escaped}(?:=([^&#]*+)|[&#]|\z)"
+    value = F.regexp_extract(url, pattern, 1)
+    return F.when(url.contains("%") | url.contains("+"), form_decode(value)).otherwise(value)
 
 
 def url_host(url: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostsieve.functions import feeds
-from hostsieve.functions.text import defang, once
+from hostsieve.functions.text import defang, once, without_crs
 from hostsieve.scale.ordering import first_rows
 from hostsieve.settings import SAMPLE_LINES
 
@@ -77,7 +77,7 @@ def invalid_samples(lines: DataFrame, verdicts: DataFrame, count: int = SAMPLE_L
     first = first_rows(
         invalid.select("list_name", "line_no", "line"), ["list_name"], ["line_no"], count
     )
-    sample = defang(F.replace("line", F.lit("\r")))
+    sample = defang(without_crs(F.col("line")))
     return first.select("list_name", "rank", "line_no", sample.alias("sample"))
 
 

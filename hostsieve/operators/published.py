@@ -7,8 +7,9 @@ takes nothing for granted, not even their order.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hostsieve.functions.text import captured, once, trim
+from hostsieve.functions.text import captured, once, trim, trim_line
 from hostsieve.functions.times import format_stamp, parse_stamp
+from hostsieve.operators.registry import UNKNOWN
 from hostsieve.scale.ordering import first_rows
 
 # How the four header lines start, in order.
@@ -30,7 +31,7 @@ def list_names(lines: DataFrame) -> DataFrame:
 
 def entry_lines(lines: DataFrame) -> DataFrame:
     """`list_name` and `domain` of every entry line, repeats included, without a shuffle."""
-    trimmed = lines.select("list_name", once(trim(F.col("line"))).alias("domain"))
+    trimmed = lines.select("list_name", once(trim_line(F.col("line"))).alias("domain"))
     return trimmed.where(is_entry(F.col("domain")))
 
 
@@ -45,9 +46,9 @@ def header_text() -> Column:
         f"{NAME_PREFIX}%s\n{SOURCE_PREFIX}%s\n{LICENSE_PREFIX}%s (%s)\n{PROCESSED_PREFIX}%s\n",
         "list_name",
         "url",
-        "license",
-        "license_url",
-        format_stamp(F.col("processed_at")),
+        F.coalesce("license", F.lit(UNKNOWN)),
+        F.coalesce("license_url", F.lit(UNKNOWN)),
+        F.coalesce(format_stamp(F.col("processed_at")), F.lit(UNKNOWN)),
     )
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from hostsieve.functions.text import is_legal_name
 
+UNKNOWN = "Unknown"
+
 
 def current_sources(registry: DataFrame, *columns: str) -> DataFrame:
     """Per `list_name`, the given columns of the entry that a refresh uses."""
@@ -32,8 +34,8 @@ def provenance(registry: DataFrame, run_at: datetime) -> DataFrame:
     return current_sources(registry, "url", "license", "license_url").select(
         "list_name",
         F.coalesce("url", F.lit("null")).alias("url"),
-        F.coalesce("license", F.lit("Unknown")).alias("license"),
-        F.coalesce("license_url", F.lit("Unknown")).alias("license_url"),
+        F.coalesce("license", F.lit(UNKNOWN)).alias("license"),
+        F.coalesce("license_url", F.lit(UNKNOWN)).alias("license_url"),
         F.lit(run_at).alias("processed_at"),
     )
 

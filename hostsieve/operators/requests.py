@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hostsieve.functions.text import clean_names, is_legal_name, once
+from hostsieve.functions.text import LEGAL_NAME, clean_names, is_legal_name, once
 from hostsieve.functions.urls import query_parameter
 from hostsieve.scale.joins import lookup_join
 from hostsieve.settings import MAX_LISTS
@@ -24,12 +24,13 @@ def screen(method: Column, lists: Column, max_lists: int = MAX_LISTS) -> Column:
             F.lit(detail).cast("string").alias("detail"),
         )
 
+    all_legal = F.concat_ws("", lists).rlike(LEGAL_NAME)
     first_illegal = F.get(F.filter(lists, lambda name: ~is_legal_name(name)), 0)
     return (
         F.when(~method.eqNullSafe("GET"), outcome(405, "method_not_allowed"))
         .when(F.size(lists) == 0, outcome(400, "no_lists"))
         .when(F.size(lists) > max_lists, outcome(400, "too_many_lists", F.size(lists)))
-        .when(first_illegal.isNotNull(), outcome(400, "invalid_name", first_illegal))
+        .when(~all_legal, outcome(400, "invalid_name", first_illegal))
         .otherwise(outcome(200, None))
     )
 

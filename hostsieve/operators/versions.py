@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostsieve.functions import feeds
-from hostsieve.functions.text import once, without
+from hostsieve.functions.text import once, without_crs
 from hostsieve.scale.joins import lookup_join
 from hostsieve.scale.ordering import with_preceding
 from hostsieve.scale.scratch import materialize
@@ -21,7 +21,7 @@ def split_lines(downloads: DataFrame) -> DataFrame:
     text = F.col("text")
     complete = F.when(text.endswith("\n"), F.left(text, F.length(text) - 1)).otherwise(text)
     return (
-        downloads.withColumn("text", once(without(F.col("body"), "\r")))
+        downloads.withColumn("text", once(without_crs(F.col("body"))))
         .where(text != "")
         .select("*", F.posexplode(F.split(complete, "\n")).alias("line_no", "line"))
         .withColumn("line_no", F.col("line_no").cast("bigint") + 1)
@@ -30,10 +30,14 @@ def split_lines(downloads: DataFrame) -> DataFrame:
 
 
 def assess(downloads: DataFrame) -> DataFrame:
-    """Add each download's `verdict` and, if it is accepted, its distinct `domains`."""
+    """Add each download's `verdict` and, if it is accepted, its `domains`; `body` loses its CRs."""
     verdict = feeds.body_verdict(F.col("list_name"), F.col("http_status"), F.col("body"))
     domains = F.when(F.col("verdict") == "ok", feeds.body_domains(F.col("body")))
-    return downloads.withColumn("verdict", once(verdict)).withColumn("domains", domains)
+    return (
+        downloads.withColumn("body", once(without_crs(F.col("body"))))
+        .withColumn("verdict", once(verdict))
+        .withColumn("domains", domains)
+    )
 
 
 def accepted(downloads: DataFrame) -> DataFrame:
@@ -81,18 +85,14 @@ def changes(held: DataFrame, runs: DataFrame) -> DataFrame:
     before its first run. Every row is noted at its own version and at the next one, and a domain
     noted only once at a version has changed there. No two versions are ever joined whole.
     """
-    links = runs.select(
-        "list_name",
-        F.array("previous_run_id").alias("link"),
-        F.col("run_id").alias("next_run_id"),
-    )
+    links = runs.selectExpr("list_name AS owner", "previous_run_id", "run_id AS next_run_id")
+    precedes = F.expr("list_name = owner AND run_id <=> previous_run_id")
     notes = F.array(
         F.struct(F.col("run_id"), F.lit(True).alias("present")),
         F.struct(F.col("next_run_id").alias("run_id"), F.lit(False).alias("present")),
     )
     return (
-        held.withColumn("link", F.array("run_id"))
-        .join(links, ["list_name", "link"], "left")
+        held.join(links, precedes, "left")
         .select("list_name", "domain", F.inline(notes))
         .where(F.col("run_id").isNotNull())
         .groupBy(*VERSION, "domain")

@@ -2,6 +2,6 @@
 
 Each is a function of `(spark, data_dir)` that returns a DataFrame. Where SQL can say what a query
 returns, a `NAME_SQL` constant beside it does so in DuckDB's dialect, and the tests hold the two
-against each other. Queries that run a whole job keep its output in a scratch folder; call the job
-in `hostsieve.plans` or `hostsieve.streaming` to keep it elsewhere.
+against each other. What a query stores on the way goes to a new scratch folder, or to a new folder
+under `spark.hostsieve.outputDir` if that is set.
 """

@@ -8,17 +8,21 @@ from pyspark.sql import DataFrame
 from hostsieve.operators import presets, published, requests, versions
 from hostsieve.plans.refresh import Downloads, Run, import_lines
 from hostsieve.scale.scratch import materialize, save, scratch_folder
+from hostsieve.sources.paths import unique_name
 from hostsieve.sources.store import ListStore
 from hostsieve.sources.tables import Tables
 from hostsieve.streaming.runner import Arrivals
 
+# Names a folder in which the stores, files and reports of queries outlast the application.
+OUTPUT_SETTING = "spark.hostsieve.outputDir"
+
 RUN_AT = datetime(2025, 3, 2, 3, tzinfo=UTC)
 ROLLBACK_TO = datetime(2025, 3, 11, 3, tzinfo=UTC)
 SELECTION = "veltrop-full,ombrask-ads,ombrask-malware,drevlin-tracking,ulmerin-ads,ulmerin-phishing"
 
 
 class Dataset(Tables):
-    """The inputs of one query, and a scratch folder for its output."""
+    """The inputs of one query, and a new folder for whatever it stores."""
 
     @property
     def published(self) -> DataFrame:
@@ -71,13 +75,15 @@ class Dataset(Tables):
         return Arrivals(self.path(f"{{{table}}}"), self.output("checkpoint"))
 
     def output(self, name: str) -> str:
-        """A path in this query's scratch folder."""
-        return f"{self._scratch}/{name}"
+        """A path in this query's own output folder."""
+        return f"{self._output_folder}/{name}"
 
     def keep(self, rows: DataFrame, name: str) -> DataFrame:
-        """Store rows as a table in the scratch folder and return them as read back."""
+        """Store rows as a table in the output folder and return them as read back."""
         return save(rows, self.output(name))
 
     @cached_property
-    def _scratch(self) -> str:
+    def _output_folder(self) -> str:
+        if lasting := self.spark.conf.get(OUTPUT_SETTING, None):
+            return f"{lasting}/query-{unique_name()}"
         return scratch_folder(self.spark, "query")

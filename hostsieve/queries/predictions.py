@@ -1,4 +1,6 @@
-"""Queries that train a model and return its output. Each model's report is stored beside it."""
+"""Queries that train a model and return its output. Its held-out score is stored and logged."""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,6 +9,8 @@ from hostsieve.models.common import Evaluated
 from hostsieve.queries import views
 from hostsieve.queries.dataset import Dataset
 
+log = logging.getLogger(__name__)
+
 
 def domain_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the domains of mixed lists into ads, tracking, malware and phishing."""
@@ -35,7 +39,9 @@ def list_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def subscriber_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster subscribers by the lists they take, as a basis for new presets."""
     data = Dataset(spark, data_dir)
-    return _reported(data, subscribers.segment_subscribers(data.subscriptions, data.published))
+    clients, profiles = subscribers.segment_subscribers(data.subscriptions, data.published)
+    data.keep(profiles, "segment_profiles")
+    return clients
 
 
 def feed_tampering_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,5 +68,6 @@ GROUP BY stem"""
 
 
 def _reported(data: Dataset, result: Evaluated) -> DataFrame:
-    data.keep(result.report, "report")
+    scores = data.keep(result.report, "report").first()
+    log.info("on held-out data: %s", scores.asDict())
     return result.predictions

@@ -6,7 +6,6 @@ from hostsieve.analytics import traffic
 from hostsieve.operators import requests
 from hostsieve.queries import views
 from hostsieve.queries.dataset import Dataset
-from hostsieve.scale.scratch import materialize
 
 
 def traffic_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +64,7 @@ LEFT JOIN stopped USING (preset_id, conn_id) GROUP BY 1, 2"""
 def subscriber_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide every connection under the ruleset and exceptions its subscriber had just then."""
     data = Dataset(spark, data_dir)
-    served = materialize(requests.served(data.requests.distinct(), data.published))
+    served = requests.served(data.requests, data.published)
     return traffic.decisions(data.traffic, served, data.entries, data.allowlist)
 
 

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -14,6 +14,7 @@ from hostsieve.sources.paths import hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_STEPS_PER_PLAN = 5
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -66,3 +67,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     then broadcast without the other side of the join being shuffled first.
     """
     return save(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")
+
+
+def iterate(start: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
+    """Apply a step that reads its input once, again and again, cutting the lineage now and then.
+
+    Steps within one plan share the shuffles of whatever fixed tables they join.
+    """
+    rows = start
+    for done in range(times):
+        rows = step(materialize(rows) if done and done % _STEPS_PER_PLAN == 0 else rows)
+    return rows

@@ -9,6 +9,8 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Lists compress well and cost more to parse than to read, so small files are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
+    # Unlike the default type, this one lets a scan skip data by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams drop nothing for lateness, so their state has to be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

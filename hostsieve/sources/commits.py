@@ -45,6 +45,11 @@ class AppendTable:
         commits = self.commits()
         return self.scan([commits[label] for label in (commits if labels is None else labels)])
 
+    def read_since(self, time_column: str, moments: DataFrame) -> DataFrame:
+        """The rows from the earliest of some moments on. Older files are skipped unread."""
+        earliest = moments.agg(F.min(moments.columns[0])).scalar()
+        return self.read().where(F.col(time_column) >= earliest)
+
     def scan(self, folders: Sequence[str]) -> DataFrame:
         """The rows in some of the folders that `commits` names."""
         if folders:

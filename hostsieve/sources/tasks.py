@@ -14,6 +14,13 @@ def rows_of(batches: Batches) -> Iterator[dict]:
         yield from batch.to_pylist()
 
 
+def batches_of(rows: list[tuple], schema: str) -> Batches:
+    """Rows of strings and integers, without nulls, as a task's output under a flat schema."""
+    if rows:
+        names = [column.split()[0] for column in schema.split(",")]
+        yield pa.record_batch([pa.array(values) for values in zip(*rows)], names=names)
+
+
 def for_each(rows: DataFrame, action: Callable[[dict], None]) -> None:
     """Do something for every row on the executors. A retried task does it again."""
 

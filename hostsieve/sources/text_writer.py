@@ -6,6 +6,7 @@ are put together out of sight and then moved into place. Readers never see half
 files in the folder are not touched. All drafts have unique names, so any task can be retried.
 """
 
+import os
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import groupby, pairwise
@@ -21,13 +22,15 @@ from pyspark.sql import functions as F
 from hostsieve.scale.scratch import materialize
 from hostsieve.session import parallelism
 from hostsieve.sources.paths import Folder, unique_name
-from hostsieve.sources.tasks import Batches, for_each, rows_of
+from hostsieve.sources.tasks import Batches, batches_of, for_each, rows_of
 
 LARGE_FILE_BYTES = 256 << 20
 
 _COPY_BYTES = 1 << 20
-_SEGMENTS = "file_name STRING, part BIGINT, name STRING, n_bytes BIGINT, first STRING, last STRING"
-_PIECES = "file_name STRING, draft STRING, name STRING, skip BIGINT, offset BIGINT"
+# A segment is the bytes `start` to `end` of a task's `spool`; a piece is one placed in a `draft`.
+_BYTES = "spool STRING, start BIGINT, end BIGINT"
+_SEGMENTS = f"file_name STRING, part BIGINT, {_BYTES}, first STRING, last STRING"
+_PIECES = f"file_name STRING, draft STRING, offset BIGINT, {_BYTES}"
 
 
 class Layout(NamedTuple):
@@ -78,28 +81,31 @@ def write_files(
         assemble = partial(_assemble, folder, staging, layout, large_file_bytes)
         left_over = materialize(contents.dropna(subset="head").mapInArrow(assemble, _PIECES))
         if not left_over.isEmpty():
-            for_each(left_over.repartition(n_tasks, "name"), partial(_place_piece, staging))
+            for_each(left_over.repartition(n_tasks), partial(_place_piece, staging))
             drafts = left_over.select("file_name", "draft").distinct()
             for_each(drafts, partial(_release, folder, staging))
 
 
 def _write_segments(staging: Folder, layout: Layout, batches: Batches) -> Batches:
-    """Write a task's sorted rows, one segment per file, and describe each segment."""
-    part, lead, segments = TaskContext.get().partitionId(), layout.between + layout.before, []
+    """Write a task's sorted rows to its spool, and describe the segment of each file in it."""
+    part, spool, segments = TaskContext.get().partitionId(), unique_name(), []
     runs = _runs_by_file(_without_repeats(batches) if layout.distinct else batches)
-    for file_name, runs_of_file in groupby(runs, key=itemgetter(0)):
-        segment = {"file_name": file_name, "part": part, "name": unique_name(), "n_bytes": 0}
-        with staging.create(segment["name"]) as output:
+    with staging.create(spool) as output:
+        for file_name, runs_of_file in groupby(runs, key=itemgetter(0)):
+            start, first = output.tell(), None
             for _, texts in runs_of_file:
-                as_list = pa.ListArray.from_arrays([0, len(texts)], texts)
-                joined = pc.binary_join(as_list, pa.scalar(layout.after + lead, texts.type))
-                for piece in (lead.encode(), joined[0].as_buffer(), layout.after.encode()):
-                    segment["n_bytes"] += output.write(piece)
-                segment.setdefault("first", texts[0].as_py())
-                segment["last"] = texts[-1].as_py()
-        segments.append(segment)
-    if segments:
-        yield pa.RecordBatch.from_pylist(segments)
+                output.writelines(_laid_out(layout, texts))
+                first = texts[0].as_py() if first is None else first
+            segments.append((file_name, part, spool, start, output.tell(), first, texts[-1].as_py()))
+    yield from batches_of(segments, _SEGMENTS)
+
+
+def _laid_out(layout: Layout, texts: pa.Array) -> list:
+    """The bytes of some rows, each preceded by the separator."""
+    lead = layout.between + layout.before
+    as_list = pa.ListArray.from_arrays([0, len(texts)], texts)
+    joined = pc.binary_join(as_list, pa.scalar(layout.after + lead, texts.type))
+    return [lead.encode(), joined[0].as_buffer(), layout.after.encode()]
 
 
 def _without_repeats(batches: Batches) -> Batches:
@@ -130,27 +136,22 @@ def _assemble(
     can_seek = staging.filesystem.type_name == "local"
     for file in rows_of(files):
         draft, left_over = unique_name(), []
-        shared = can_seek and sum(s["n_bytes"] for s in file["segments"]) > large_file_bytes
+        n_bytes = sum(segment["end"] - segment["start"] for segment in file["segments"])
+        shared = can_seek and n_bytes > large_file_bytes
         with open(staging.path(draft), "wb") if shared else staging.create(draft) as output:
             output.write(file["head"].encode())
             for previous, segment in pairwise([None, *file["segments"]]):
-                piece = {
-                    "file_name": file["file_name"],
-                    "draft": draft,
-                    "name": segment["name"],
-                    "skip": _bytes_to_skip(layout, previous, segment),
-                    "offset": output.tell(),
-                }
+                spool, end = segment["spool"], segment["end"]
+                start = segment["start"] + _bytes_to_skip(layout, previous, segment)
                 if shared:
-                    left_over.append(piece)
-                    output.seek(piece["offset"] + segment["n_bytes"] - piece["skip"])
+                    left_over.append((file["file_name"], draft, output.tell(), spool, start, end))
+                    output.seek(end - start, os.SEEK_CUR)
                 else:
-                    _copy_piece(staging, piece, output)
+                    _copy(staging, spool, start, end, output)
             output.write(file["tail"].encode())
-        if left_over:
-            yield pa.RecordBatch.from_pylist(left_over)
-        else:
+        if not shared:
             folder.take(staging.path(draft), file["file_name"])
+        yield from batches_of(left_over, _PIECES)
 
 
 def _bytes_to_skip(layout: Layout, previous: dict | None, segment: dict) -> int:
@@ -162,17 +163,17 @@ def _bytes_to_skip(layout: Layout, previous: dict | None, segment: dict) -> int:
     return 0
 
 
-def _copy_piece(staging: Folder, piece: dict, output: BinaryIO) -> None:
-    with staging.open(piece["name"]) as segment:
-        segment.seek(piece["skip"])
-        while chunk := segment.read_buffer(min(segment.size(), _COPY_BYTES)):
-            output.write(chunk)
+def _copy(staging: Folder, spool: str, start: int, end: int, output: BinaryIO) -> None:
+    with staging.open(spool) as source:
+        source.seek(start)
+        for position in range(start, end, _COPY_BYTES):
+            output.write(source.read_buffer(min(end - position, _COPY_BYTES)))
 
 
 def _place_piece(staging: Folder, piece: dict) -> None:
     with open(staging.path(piece["draft"]), "r+b") as output:
         output.seek(piece["offset"])
-        _copy_piece(staging, piece, output)
+        _copy(staging, piece["spool"], piece["start"], piece["end"], output)
 
 
 def _release(folder: Folder, staging: Folder, file: dict) -> None:

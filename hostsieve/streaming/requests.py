@@ -27,10 +27,11 @@ def count_requests(arrivals: Arrivals, published: DataFrame, output: str) -> Dat
     visitor = [*_WINDOW, "client_id"]
 
     def apply(batch: DataFrame, label: str) -> None:
-        seen = visits.read().where("is_new").select(*visitor, F.lit(True).alias("seen"))
+        batch = batch.withColumn("window_start", utc_hour(F.col("requested_at")))
+        earlier = visits.read_since("window_start", batch.select("window_start"))
+        seen = earlier.where("is_new").select(*visitor, F.lit(True).alias("seen"))
         arrived = (
             requests.outcomes(batch, names)
-            .withColumn("window_start", utc_hour(F.col("requested_at")))
             .withColumn("outcome", F.coalesce("error", F.lit("ok")))
             .groupBy(*visitor)
             .agg(F.count("*").alias("n_requests"))

@@ -45,7 +45,8 @@ def track_alerts(spark: SparkSession, arrivals: Arrivals, output: str) -> DataFr
             .groupBy("list_name", "first_new")
             .agg(F.min("since").alias("since"))
         )
-        replayed = alerts.lifespans(log.read().join(starts, "list_name").where(run >= F.col("since")))
+        recent = log.read_since("run_ts", starts.select(F.col("since.run_ts").alias("since")))
+        replayed = alerts.lifespans(recent.join(starts, "list_name").where(run >= F.col("since")))
         table.replace(affected, replayed.join(starts, "list_name").where(in_reach), label)
 
     arrivals.process(arrivals.read(spark, schemas.RUN_LOG), apply)

@@ -65,12 +65,13 @@ def track_bursts(
         news = hits.groupBy("client_id").agg((F.min("seen_at") - reach).alias("since"))
         known = table.read(matching=news.select("client_id"))
         affected = lookup_join(known, news, "client_id").where(F.col("ended_at") >= F.col("since"))
-        starts = (
+        starts = materialize(
             news.union(affected.select("client_id", "started_at"))
             .groupBy("client_id")
             .agg(F.min("since").alias("since"))
         )
-        recent = lookup_join(log.read(), starts, "client_id").where("seen_at >= since")
+        recent = log.read_since("seen_at", starts.select("since")).join(starts, "client_id")
+        recent = recent.where(F.col("seen_at") >= F.col("since"))
         table.replace(affected, bursts(recent, gap, min_connections), label)
 
     traffic = arrivals.read(spark, schemas.TRAFFIC).where(F.col("client_id").isNotNull())

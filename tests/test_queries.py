@@ -1,22 +1,44 @@
-"""Every query that has a SQL statement returns what the statement returns."""
+"""Every query runs, and one that has a SQL statement returns what the statement returns."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from hostsieve.queries.catalog import all_queries, sql_of
+from tests import awkward
 from tests.compare import assert_matches_sql, data_folder
 
-WITH_SQL = {name: query for name, query in all_queries().items() if sql_of(query)}
+QUERIES = all_queries()
+SLOW_STEPS = ("Cartesian", "NestedLoop", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    result = WITH_SQL[name](spark, awkward_dir)
-    assert_matches_sql(result, sql_of(WITH_SQL[name]), awkward_dir)
+def check(spark, name: str, folder: str) -> None:
+    result = QUERIES[name](spark, folder)
+    if sql := sql_of(QUERIES[name]):
+        assert_matches_sql(result, sql, folder)
+    else:
+        result.collect()
     plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not any(step in plan for step in ("Cartesian", "NestedLoop", "BatchEvalPython"))
+    assert not [step for step in SLOW_STEPS if step in plan]
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, awkward_dir, tmp_path_factory):
+    """The selected checks, run side by side because one small query cannot keep Spark busy."""
+    empty_dir = tmp_path_factory.mktemp("empty")
+    awkward.write_tables(dict.fromkeys(awkward.SCHEMAS, []), empty_dir)
+    folders = {"awkward": awkward_dir, "sample": data_folder("sf0.001"), "empty": str(empty_dir)}
+    items = (item for item in request.session.items if item.module is request.module)
+    selected = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in items]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (name, tables): pool.submit(check, spark, name, folders[tables])
+        for name, tables in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_tables(spark, name):
-    folder = data_folder("sf0.001")
-    assert_matches_sql(WITH_SQL[name](spark, folder), sql_of(WITH_SQL[name]), folder)
+@pytest.mark.parametrize("tables", ["awkward", "sample", "empty"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_query(checks, name, tables):
+    checks[name, tables].result()
