@@ -124,11 +124,14 @@ def greedy_cover(
 
     names = F.lit(picks[:max_lists]).cast("array<string>")
     step = F.array_position(names, F.col("list_name")).cast("int")
-    gains = entries.groupBy("domain").agg(F.min(F.nullifzero(step)).alias("step")).groupBy("step")
+    # One row per pick, and a last one for the domains that stay uncovered.
     steps = Window.orderBy(F.col("step").asc_nulls_last())
     all_steps = steps.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        gains.agg(F.element_at(names, F.col("step")).alias("list_name"), F.count("*").alias("n_new"))
+        entries.groupBy("domain")
+        .agg(F.min(F.nullifzero(step)).alias("step"))
+        .groupBy("step")
+        .agg(F.element_at(names, F.col("step")).alias("list_name"), F.count("*").alias("n_new"))
         .withColumn("n_covered", F.sum("n_new").over(steps))
         .withColumn("coverage", F.col("n_covered") / F.sum("n_new").over(all_steps))
         .where(F.col("step").isNotNull())

@@ -73,9 +73,8 @@ def frequent_sets(
     ones grow further. Spark's FP-growth is not used because it has no limit on the size of a set:
     one popular selection of 20 lists would give it a million sets.
     """
-    baskets = materialize(
-        subscriptions.groupBy(F.sort_array("lists").alias("lists")).agg(F.count("*").alias("weight"))
-    )
+    alike = subscriptions.groupBy(F.sort_array("lists").alias("lists"))
+    baskets = materialize(alike.agg(F.count("*").alias("weight")))
     growing = baskets.select(
         F.lit(None).cast("string").alias("list_names"), F.col("lists").alias("rest"), "weight"
     )

@@ -87,7 +87,7 @@ def lead_lag(accepted: DataFrame, min_shared: int = 3) -> DataFrame:
             F.count("*").alias("n_shared"),
             F.count_if(lag > 0).alias("n_one_first"),
             F.count_if(lag < 0).alias("n_other_first"),
-            # The exact median keeps a count per distinct lag, and lags are differences of run times.
+            # The exact median keeps one count per distinct lag, and there are few run times.
             F.median(lag).alias("lag"),
         )
     )

@@ -1,13 +1,14 @@
 """How lists relate to each other: overlap, families of mirrors, and mutual confirmation."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostsieve.scale.components import connected_components
 from hostsieve.scale.copies import copied_originals, extend_to_copies, find_copies, only_originals
-from hostsieve.scale.joins import lookup_join
+from hostsieve.scale.joins import fits_broadcast, lookup_join
 from hostsieve.scale.overlap import likely_pairs, overlapping_pairs, shareable_entries
 from hostsieve.scale.scratch import iterate, materialize
+from hostsieve.session import parallelism
 
 LEAST_TRUST, START_TRUST, MOST_TRUST = 0.1, 0.5, 0.9
 # A domain with more holders than this hints at a crowd of near-copies.
@@ -91,19 +92,34 @@ def trust(entries: DataFrame, iterations: int = 10) -> DataFrame:
     support = (F.count_if(~is_marker) - others_doubt) / F.max("n_entries")
     rating = (LEAST_TRUST + (MOST_TRUST - LEAST_TRUST) * support).alias("trust")
 
+    sizes = links.where(is_marker).select("list_name", "n_entries")
+    with_doubt = _doubt_in_place if fits_broadcast(sizes) else _doubt_by_shuffling
+
     def rerate(ratings: DataFrame) -> DataFrame:
-        by_domain = (
-            lookup_join(links, ratings, "list_name")
-            .groupBy("domain")
-            .agg(F.product(1 - F.col("trust")).alias("doubt"))
-        )
-        return lookup_join(links, by_domain, "domain").groupBy("list_name").agg(rating)
+        return with_doubt(links, ratings).groupBy("list_name").agg(rating)
 
-    sizes = links.where(is_marker).select("list_name", "n_entries")
     start = sizes.select("list_name", F.lit(START_TRUST).alias("trust"))
     return sizes.join(iterate(start, rerate, iterations), "list_name")
 
 
+def _doubt_in_place(links: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Add each domain's `doubt` where one row per list is known to be little.
+
+    That also bounds the holders of any domain. The links are partitioned once for all iterations
+    of a plan, and only the ratings move.
+    """
+    by_domain = links.repartition(parallelism(links.sparkSession), "domain")
+    doubt = F.product(1 - F.col("trust")).over(Window.partitionBy("domain"))
+    return by_domain.join(F.broadcast(ratings), "list_name").withColumn("doubt", doubt)
+
+
+def _doubt_by_shuffling(links: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Add each domain's `doubt`, for any number of lists."""
+    doubt = F.product(1 - F.col("trust")).alias("doubt")
+    doubts = lookup_join(links, ratings, "list_name").groupBy("domain").agg(doubt)
+    return lookup_join(links, doubts, "domain")
+
+
 def _without_copies(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     held = materialize(entries.distinct())
     copies = find_copies(held)

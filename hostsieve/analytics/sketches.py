@@ -81,13 +81,12 @@ def similar_lists(prints: DataFrame, min_similarity: float = 0.68) -> DataFrame:
     copies = name_originals(prints, ["fingerprint"])
     originals = copies.where(F.col("list_name") == F.col("original"))
     band = F.slice("fingerprint", F.col("band") * BAND_SIZE + 1, BAND_SIZE)
-    buckets = originals.withColumn(
-        "band", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1)))
-    ).select(F.xxhash64("band", band).alias("bucket"), "list_name")
+    bands = originals.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))))
+    buckets = bands.select(F.xxhash64("band", band), "list_name").toDF("bucket", "one")
     by_name = originals.select("list_name", "fingerprint")
     agreeing = F.array_remove(F.zip_with("one_print", "other_print", lambda a, b: a == b), False)
     pairs = (
-        fan_out_join(buckets.toDF("bucket", "one"), buckets.toDF("bucket", "other"), "bucket", "one")
+        fan_out_join(buckets, buckets.toDF("bucket", "other"), "bucket", "one")
         .where(F.col("one") < F.col("other"))
         .select("one", "other")
         .distinct()

@@ -13,6 +13,8 @@ from hostsieve.scale.joins import fan_out_join
 
 BLOCK_LINES = 8192
 
+_LINE_COUNTS = ("n_lines", "n_untrimmed", "n_entry_lines")
+
 
 def audit_files(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Count each file's untrimmed, repeated and out-of-order lines.
@@ -47,17 +49,16 @@ def audit_files(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
         blocks.withColumn("bad_seam", F.col("first_entry") < F.lag("last_entry").over(in_file))
         .groupBy("list_name")
         .agg(
-            *(F.sum(name).alias(name) for name in ("n_lines", "n_untrimmed", "n_entry_lines")),
+            *(F.sum(name).alias(name) for name in _LINE_COUNTS),
             (F.sum("n_steps_back") + F.count_if("bad_seam")).alias("n_out_of_order"),
         )
     )
     sizes = published.entries(lines).groupBy("list_name").agg(F.count("*").alias("n_entries"))
-    n_faults = F.col("n_untrimmed") + F.col("n_repeats") + F.col("n_out_of_order")
+    n_repeats = (F.col("n_entry_lines") - F.coalesce("n_entries", F.lit(0))).alias("n_repeats")
     return (
         files.join(sizes, "list_name", "left")
-        .withColumn("n_repeats", F.col("n_entry_lines") - F.coalesce("n_entries", F.lit(0)))
-        .select("list_name", "n_lines", "n_untrimmed", "n_entry_lines", "n_repeats", "n_out_of_order")
-        .withColumn("clean", n_faults == 0)
+        .select("list_name", *_LINE_COUNTS, n_repeats, "n_out_of_order")
+        .withColumn("clean", F.greatest("n_untrimmed", "n_repeats", "n_out_of_order") == 0)
     )
 
 
@@ -79,11 +80,10 @@ def drift(registry: DataFrame, manifest: DataFrame, now: datetime) -> DataFrame:
         .otherwise("current")
     )
     age = F.unix_seconds(F.lit(now)) - F.unix_seconds("processed_at")
-    return (
-        provenance(registry, now)
-        .select("list_name", origin.alias("wanted"))
-        .join(manifest.select("list_name", origin.alias("stated"), "processed_at"), "list_name", "full")
-        .select("list_name", state.alias("state"), age.alias("age_seconds"))
+    sources = provenance(registry, now).select("list_name", origin.alias("wanted"))
+    files = manifest.select("list_name", origin.alias("stated"), "processed_at")
+    return sources.join(files, "list_name", "full").select(
+        "list_name", state.alias("state"), age.alias("age_seconds")
     )
 
 

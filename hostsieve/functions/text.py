@@ -30,7 +30,8 @@ def trim(text: Column) -> Column:
 def trim_line(line: Column) -> Column:
     """The same as `trim`, and faster for a column that mostly starts and ends in visible ASCII."""
     last_byte = F.substring(line.cast("binary"), -1, 1)
-    return F.when(line.between("!", "~") & last_byte.between(b"!", b"~"), line).otherwise(trim(line))
+    is_bare = line.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(is_bare, line).otherwise(trim(line))
 
 
 def without(text: Column, piece: str) -> Column:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from hostsieve.functions.hosts import fold, label_count, site
 from hostsieve.models.common import Evaluated, hashed, is_held_out
 from hostsieve.operators import matching
-from hostsieve.scale.joins import lookup_join
 from hostsieve.scale.scratch import materialize
 from hostsieve.session import parallelism
 
@@ -56,7 +55,7 @@ def categorize_domains(entries: DataFrame) -> Evaluated:
     by_label = (
         predictions.where(F.col("label").isNotNull())
         .groupBy("label")
-        .agg(F.count("*").alias("n"), F.count_if(F.col("label") == F.col("predicted")).alias("right"))
+        .agg(F.count("*").alias("n"), F.count_if(F.expr("label = predicted")).alias("right"))
     )
     report = by_label.agg(
         F.sum("n").alias("n_held_out"),
@@ -72,7 +71,8 @@ def score_hosts(traffic: DataFrame, entries: DataFrame) -> Evaluated:
     The lists only supply the labels. An unblocked host with a high score is one they may miss.
     """
     blocked = matching.blocked_hosts(matching.contacted_hosts(traffic), matching.as_rules(entries))
-    program = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash("process"), F.lit(64)))
+    # One of 64 bits per program gives their number closely enough without a second distinct count.
+    program = F.expr("shiftleft(1L, pmod(hash(process), 64))")
     hosts = materialize(
         matching.connections(traffic.drop("seen_at"))
         .where(F.col("host") != "")

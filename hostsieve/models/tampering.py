@@ -36,27 +36,7 @@ def screen_versions(
     that reaches so far, whichever is larger. A version rarer than `one_in` is `held_back`.
     A list's first version has nothing to be compared with and gives no row.
     """
-    accepted = materialize(accepted)
-    runs = versions.succession(accepted)
-    held = versions.holdings(accepted)
-    added = versions.changes(held, runs).where("added").join(runs, VERSION)
-    pioneers = held.groupBy("domain").agg(F.min(F.struct("run_ts", "list_name")).alias("first"))
-    first = F.col("first")
-    vouched = (first["run_ts"] < F.col("run_ts")) & (first["list_name"] != F.col("list_name"))
-    zone = F.when(~vouched, fold(F.col("domain")))
-    added = lookup_join(added, pioneers, "domain").withColumn("zone", zone)
-    reached = lookup_join(added, _reach(traffic, allowlist), "zone", "left")
-    additions = reached.groupBy(*VERSION).agg(
-        F.count("*").alias("n_added"),
-        F.count("reach").alias("n_in_use"),
-        F.sum(F.log("reach")).alias("log_reach"),
-        F.max(F.when(F.col("reach") > 0, F.struct("reach", "domain"))).alias("widest"),
-    )
-    updates = materialize(
-        runs.where(F.col("previous_run_id").isNotNull())
-        .join(additions, VERSION, "left")
-        .fillna(0, _AMOUNTS)
-    )
+    updates = materialize(_additions(materialize(accepted), _reach(traffic, allowlist)))
     pooled = updates.agg(
         F.struct(
             ((F.sum("n_in_use") + 1) / (F.sum("n_added") + 2)).alias("share"),
@@ -64,11 +44,11 @@ def screen_versions(
         )
     )
     past = {f"past_{name}": F.col(name) for name in _AMOUNTS}
-    expected, n_in_use = F.col("expected_in_use"), F.col("n_in_use")
     share = _usual("past_n_in_use", "past_n_added", F.col("pooled.share"))
-    tail = F.greatest(_usual("past_log_reach", "past_n_in_use", F.col("pooled.tail")), F.lit(LEAST_TAIL))
-    too_many = F.when(n_in_use > expected, n_in_use * F.log(n_in_use / expected) - n_in_use + expected)
-    too_wide = F.log("widest.reach") / tail - F.log(expected)
+    tail = _usual("past_log_reach", "past_n_in_use", F.col("pooled.tail"))
+    found, expected = F.col("n_in_use"), F.col("expected_in_use")
+    too_many = F.when(found > expected, found * F.log(found / expected) - found + expected)
+    too_wide = F.log("widest.reach") / F.greatest(tail, F.lit(LEAST_TAIL)) - F.log(expected)
     return (
         with_preceding(updates, ["list_name"], ["run_ts", "run_id"], total=past)
         .withColumn("pooled", pooled.scalar())
@@ -77,7 +57,7 @@ def screen_versions(
             *VERSION,
             "run_ts",
             "n_added",
-            n_in_use,
+            found,
             expected,
             F.col("widest.domain").alias("widest_domain"),
             F.coalesce("widest.reach", F.lit(0)).alias("widest_reach"),
@@ -87,9 +67,34 @@ def screen_versions(
     )
 
 
+def _additions(accepted: DataFrame, reach: DataFrame) -> DataFrame:
+    """Per version after a list's first, the `_AMOUNTS` of its additions and the `widest` one."""
+    runs, held = versions.succession(accepted), versions.holdings(accepted)
+    added = versions.changes(held, runs).where("added").join(runs, VERSION)
+    pioneers = held.groupBy("domain").agg(F.min(F.struct("run_ts", "list_name")).alias("first"))
+    first = F.col("first")
+    vouched = (first["run_ts"] < F.col("run_ts")) & (first["list_name"] != F.col("list_name"))
+    zones = lookup_join(added, pioneers, "domain").withColumn(
+        "zone", F.when(~vouched, fold(F.col("domain")))
+    )
+    totals = (
+        lookup_join(zones, reach, "zone", "left")
+        .groupBy(*VERSION)
+        .agg(
+            F.count("*").alias("n_added"),
+            F.count("reach").alias("n_in_use"),
+            F.sum(F.log("reach")).alias("log_reach"),
+            F.max(F.when(F.col("reach") > 0, F.struct("reach", "domain"))).alias("widest"),
+        )
+    )
+    updates = runs.where(F.col("previous_run_id").isNotNull())
+    return updates.join(totals, VERSION, "left").fillna(0, _AMOUNTS)
+
+
 def _reach(traffic: DataFrame, allowlist: DataFrame) -> DataFrame:
     """Per `zone`, the clients that want a name in it; all unknown clients count as one."""
-    wanted = traffic.select("client_id", "remote_host").union(allowlist.select("client_id", "domain"))
+    allowed = allowlist.select("client_id", "domain")
+    wanted = traffic.select("client_id", "remote_host").union(allowed)
     names = matching.with_folded(wanted, "remote_host", "host").select("client_id", "host")
     return (
         matching.with_zones(names.distinct(), "host")

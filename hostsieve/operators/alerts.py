@@ -1,6 +1,6 @@
 """Failure alerts: one per list and kind of failure, open until the list is next accepted.
 
-Only failed downloads and invalid syntax raise an alert. Other rejections neither open nor close one.
+Only failed downloads and invalid syntax raise an alert. Other rejections open and close none.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -29,7 +29,8 @@ def per_kind(outcomes: DataFrame) -> DataFrame:
         )
         for kind, (raised_by, title) in KINDS.items()
     )
-    return outcomes.select("*", F.inline(F.array(*kinds))).where(F.col("raises") | (verdict == "ok"))
+    both_kinds = outcomes.select("*", F.inline(F.array(*kinds)))
+    return both_kinds.where(F.col("raises") | (verdict == "ok"))
 
 
 def action(raises: Column, is_open: Column) -> Column:
@@ -47,7 +48,7 @@ def body(notify: str | None = None) -> Column:
         return F.concat(F.lit(label), value.cast("string"))
 
     is_fetch = F.col("kind") == "fetch"
-    problem = F.when(is_fetch, " could not be downloaded.").otherwise(" is not a plain domain list.")
+    problem = F.when(is_fetch, " could not be downloaded.").otherwise(" is no plain domain list.")
     evidence = F.when(is_fetch, line("HTTP status: ", F.col("http_status"))).otherwise(
         line("First invalid lines:\n", F.array_join("samples", "\n"))
     )
@@ -131,7 +132,7 @@ def lifespans(run_log: DataFrame) -> DataFrame:
             F.count_if(raises).alias("n_failures"),
         )
         .where(F.col("n_failures") > 0)
-        .withColumns({"opened_run_id": F.col("opening.run_id"), "opened_at": F.col("opening.run_ts")})
+        .selectExpr("*", "opening.run_id AS opened_run_id", "opening.run_ts AS opened_at")
         .drop("opening")
     )
 

@@ -55,7 +55,7 @@ def gate(rows: DataFrame, verdicts: DataFrame, verdict: str = "ok") -> DataFrame
 
 
 def accepted_lines(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The `domain_lines` of accepted feeds. These are known to be valid and are not checked again."""
+    """The `domain_lines` of accepted feeds, which need not be checked a second time."""
     domain = once(feeds.remainder(F.col("line"))).alias("domain")
     return gate(lines, verdicts).select("list_name", "line_no", domain).where(F.col("domain") != "")
 

@@ -20,7 +20,7 @@ def with_folded(rows: DataFrame, source: str, name: str) -> DataFrame:
 
 
 def with_zones(rows: DataFrame, name: str) -> DataFrame:
-    """One row per `zone` that contains the folded name, itself included, with the zone's `depth`."""
+    """One row per `zone` that contains the folded name, itself included, with its `depth`."""
     depths = F.explode(F.sequence(F.lit(1), label_count(F.col(name))))
     return rows.withColumn("depth", depths).withColumn(
         "zone", last_labels(F.col(name), F.col("depth"))

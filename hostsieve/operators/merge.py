@@ -27,9 +27,10 @@ def sort_domains(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return rows.orderBy(*by, "domain")
 
 
-def merge_lists(entries: DataFrame, names: Sequence[str] | DataFrame) -> DataFrame:
-    """The sorted distinct domains of the named lists, which need not be sorted or distinct."""
-    return sort_domains(select_lists(entries, names).select("domain").distinct())
+def merge_lists(entries: DataFrame, names: Sequence[str] | DataFrame | None = None) -> DataFrame:
+    """The sorted distinct domains of all lists or of the named ones. Input may be unsorted."""
+    selected = entries if names is None else select_lists(entries, names)
+    return sort_domains(selected.select("domain").distinct())
 
 
 def merge_selections(entries: DataFrame, members: DataFrame, key: str) -> DataFrame:

@@ -5,23 +5,15 @@ from pyspark.sql import functions as F
 
 from hostsieve.functions.text import clean_names, once
 from hostsieve.operators import requests
-from hostsieve.scale.joins import lookup_join
 
 
 def check(presets: DataFrame, published: DataFrame) -> DataFrame:
-    """Each preset with its clean `lists`, those `missing`, and the `error` that makes it unusable."""
-    cleaned = presets.select("preset_id", "preset", once(clean_names(F.col("lists"))).alias("lists"))
+    """Each preset with its clean `lists`, those `missing`, and any `error` that rules it out."""
+    cleaned = presets.withColumn("lists", once(clean_names(F.col("lists"))))
+    screened = cleaned.withColumn("outcome", requests.screen(F.lit("GET"), F.col("lists")))
     missing = requests.with_missing(cleaned.select("lists").distinct(), published)
-    failure = requests.screen(F.lit("GET"), F.col("lists"))
-    not_found = failure["error"].isNull() & (F.size("missing") > 0)
-    return lookup_join(cleaned, missing, "lists", "left").select(
-        "preset_id",
-        "preset",
-        "lists",
-        "missing",
-        F.when(not_found, "missing_lists").otherwise(failure["error"]).alias("error"),
-        F.when(not_found, F.array_join("missing", ",")).otherwise(failure["detail"]).alias("detail"),
-    )
+    checked = requests.fail_if_missing(screened.select("*", "outcome.*"), missing)
+    return checked.select("preset_id", "preset", "lists", "missing", "error", "detail")
 
 
 def expand(presets: DataFrame, published: DataFrame) -> DataFrame:

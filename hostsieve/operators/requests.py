@@ -37,7 +37,8 @@ def screen(method: Column, lists: Column, max_lists: int = MAX_LISTS) -> Column:
 
 def normalize(requests: DataFrame) -> DataFrame:
     """Add `lists`: the names that the URL asks for, legal or not."""
-    return requests.withColumn("lists", once(split_selection(query_parameter(F.col("url"), "lists"))))
+    names = split_selection(query_parameter(F.col("url"), "lists"))
+    return requests.withColumn("lists", once(names))
 
 
 def validate(requests: DataFrame, max_lists: int = MAX_LISTS) -> DataFrame:
@@ -83,21 +84,19 @@ def served_selections(requests: DataFrame, published: DataFrame) -> DataFrame:
     return checked.where(F.size("missing") == 0).select("lists")
 
 
+def fail_if_missing(screened: DataFrame, missing: DataFrame) -> DataFrame:
+    """Join in the result of `with_missing`; a pass becomes a 404 where any name is missing."""
+    not_found = (F.col("status") == 200) & (F.size("missing") > 0)
+    failure = {"status": 404, "error": "missing_lists", "detail": F.array_join("missing", ",")}
+    return lookup_join(screened, missing, "lists", "left").withColumns(
+        {name: F.when(not_found, value).otherwise(F.col(name)) for name, value in failure.items()}
+    )
+
+
 def outcomes(requests: DataFrame, published: DataFrame) -> DataFrame:
     """Like `validate`, but a request that names any unpublished list fails whole, with 404."""
     failing = with_missing(valid_selections(requests), published).where(F.size("missing") > 0)
-    not_found = (F.col("status") == 200) & F.col("missing").isNotNull()
-    return (
-        lookup_join(validate(requests), failing, "lists", "left")
-        .withColumns(
-            {
-                "status": F.when(not_found, 404).otherwise(F.col("status")),
-                "error": F.when(not_found, "missing_lists").otherwise(F.col("error")),
-                "detail": F.when(not_found, F.array_join("missing", ",")).otherwise(F.col("detail")),
-            }
-        )
-        .drop("missing")
-    )
+    return fail_if_missing(validate(requests), failing).drop("missing")
 
 
 def served(requests: DataFrame, published: DataFrame) -> DataFrame:

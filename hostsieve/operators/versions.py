@@ -30,7 +30,7 @@ def split_lines(downloads: DataFrame) -> DataFrame:
 
 
 def assess(downloads: DataFrame) -> DataFrame:
-    """Add each download's `verdict` and, if it is accepted, its `domains`; `body` loses its CRs."""
+    """Add each download's `verdict` and, if accepted, its `domains`. `body` loses its CRs."""
     verdict = feeds.body_verdict(F.col("list_name"), F.col("http_status"), F.col("body"))
     domains = F.when(F.col("verdict") == "ok", feeds.body_domains(F.col("body")))
     return (

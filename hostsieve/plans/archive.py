@@ -24,7 +24,7 @@ def publish_newest(store: ListStore, accepted: DataFrame, label: str) -> DataFra
     Imported lists count as older than any version. Returns the manifest rows written.
     """
     manifest = store.manifest.read(before=label)
-    current = manifest.where(F.col("run_id").isNotNull()).withColumnRenamed("processed_at", "run_ts")
+    current = manifest.dropna(subset="run_id").withColumnRenamed("processed_at", "run_ts")
     chosen = materialize(versions.later_than(versions.newest(accepted), current))
     return store.publish(_listed(chosen, manifest), versions.entries_of(accepted, chosen), label)
 
@@ -40,7 +40,8 @@ def roll_back(store: ListStore, accepted: DataFrame, moment: datetime) -> None:
     early = accepted.where(F.col("run_ts") <= F.lit(moment))
     targets = materialize(versions.newest(early))
     chosen = targets.join(manifest, VERSION, "left_anti")
-    restored = store.write_load(_listed(chosen, manifest), versions.entries_of(early, chosen), label)
+    entries = versions.entries_of(early, chosen)
+    restored = store.write_load(_listed(chosen, manifest), entries, label)
     reverted = (
         manifest.where(F.col("run_id").isNotNull() & (F.col("processed_at") > F.lit(moment)))
         .select("list_name")

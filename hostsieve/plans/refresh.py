@@ -36,7 +36,8 @@ class Downloads:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Downloads":
         """Take the `NAME.txt` files of a folder as the downloads; any other feed has failed."""
-        return cls(downloads.fetches_of_folder(spark, folder), downloads.read_feed_lines(spark, folder))
+        fetches = downloads.fetches_of_folder(spark, folder)
+        return cls(fetches, downloads.read_feed_lines(spark, folder))
 
 
 @dataclass(frozen=True)

@@ -41,7 +41,11 @@ class Answers:
 
 
 def serve_log(
-    request_log: str, store: ListStore, registry: DataFrame, output: str, publisher: Publisher = Publisher()
+    request_log: str,
+    store: ListStore,
+    registry: DataFrame,
+    output: str,
+    publisher: Publisher = Publisher(),
 ) -> Answers:
     """Answer the requests of a Parquet log that have no response in `output` yet.
 
@@ -63,7 +67,8 @@ def serve_log(
     )
     members = requests.members(answers.rules.unseen(selections, ["ruleset_id"]))
     members = materialize(members.select("ruleset_id", "list_name").distinct())
-    answers.rules.append(merge.merge_selections(store.entries(manifest), members, "ruleset_id"), label)
+    rules = merge.merge_selections(store.entries(manifest), members, "ruleset_id")
+    answers.rules.append(rules, label)
 
     sizes = answers.rules.read().groupBy("ruleset_id").agg(F.count("*").alias("n_rules"))
     headers = merge.ruleset_headers(selections, registry, publisher)

@@ -31,8 +31,8 @@ LIST_CONTRIBUTION_SQL = f"""WITH {views.ENTRIES}, {views.PUBLISHED}
 SELECT list_name, count(domain) AS n_entries, count(*) FILTER (n_holders = 1) AS n_unique,
        n_unique / nullif(n_entries, 0) AS unique_share
 FROM published
-LEFT JOIN (SELECT *, count(*) OVER (PARTITION BY domain) AS n_holders FROM entries) USING (list_name)
-GROUP BY list_name"""
+LEFT JOIN (SELECT *, count(*) OVER (PARTITION BY domain) AS n_holders FROM entries)
+USING (list_name) GROUP BY list_name"""
 
 
 def license_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,6 @@ OUTPUT_SETTING = "spark.hostsieve.outputDir"
 
 RUN_AT = datetime(2025, 3, 2, 3, tzinfo=UTC)
 ROLLBACK_TO = datetime(2025, 3, 11, 3, tzinfo=UTC)
-SELECTION = "veltrop-full,ombrask-ads,ombrask-malware,drevlin-tracking,ulmerin-ads,ulmerin-phishing"
 
 
 class Dataset(Tables):

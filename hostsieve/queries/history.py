@@ -48,7 +48,7 @@ FROM versions LEFT JOIN kept USING (list_name, n) WINDOW w AS (PARTITION BY list
 
 
 def entry_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the history table from the earlier half of the archive's period, then merge the rest."""
+    """Keep a table of when domains entered and left each list, loaded in two instalments."""
     data = Dataset(spark, data_dir)
     moment = F.unix_seconds("run_ts")
     midpoint = data.feed_versions.agg(F.timestamp_seconds((F.min(moment) + F.max(moment)) / 2))

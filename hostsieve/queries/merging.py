@@ -7,26 +7,26 @@ from hostsieve.functions.text import joined_in_order
 from hostsieve.operators import feeds, merge, presets, requests
 from hostsieve.plans.rulesets import check_selection, refresh_and_publish_presets
 from hostsieve.queries import views
-from hostsieve.queries.dataset import SELECTION, Dataset
+from hostsieve.queries.dataset import Dataset
 from hostsieve.scale.scratch import materialize
 from hostsieve.settings import Publisher
 from hostsieve.sources import list_files, rulesets
 
 
-def refreshed_rules(spark: SparkSession, data_dir: str, selection: str = SELECTION) -> DataFrame:
-    """Give the sorted deny rules of a selection after the current run, in one plan and unstored.
+def refreshed_rules(spark: SparkSession, data_dir: str, selection: str | None = None) -> DataFrame:
+    """Give the sorted deny rules of all lists, or of a selection, after the current run.
 
-    A list whose download is rejected contributes its last good version.
+    Nothing is published. A list whose download is rejected contributes its last good version.
     """
     data = Dataset(spark, data_dir)
     fresh = feeds.accepted_entries(data.raw_lines, data.verdicts)
     entries = feeds.refreshed(data.entries, fresh, data.verdicts)
-    return merge.to_rules(merge.merge_lists(entries, check_selection(spark, selection)))
+    names = None if selection is None else check_selection(spark, selection)
+    return merge.to_rules(merge.merge_lists(entries, names))
 
 
 REFRESHED_RULES_SQL = f"""WITH {views.REFRESHED}
-SELECT DISTINCT 'deny' AS action, 'any' AS process, domain AS remote_domains
-FROM refreshed WHERE list_contains(string_split('{SELECTION}', ','), list_name)"""
+SELECT DISTINCT 'deny' AS action, 'any' AS process, domain AS remote_domains FROM refreshed"""
 
 
 def list_select(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,8 @@ def snapshot_refresh(spark: SparkSession, data_dir: str, run_at: datetime = RUN_
 
 SNAPSHOT_REFRESH_SQL = f"""WITH {views.REFRESHED}, {views.MANIFEST}
 SELECT list_name, domain,
-       if(list_name IN (SELECT list_name FROM fresh), {views.RUN_TIME}, processed_at) AS processed_at
+       if(list_name IN (SELECT list_name FROM fresh), {views.RUN_TIME}, processed_at)
+           AS processed_at
 FROM refreshed LEFT JOIN manifest USING (list_name)"""
 
 
@@ -99,8 +100,9 @@ def preset_rule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the patch that the current run causes in each preset's ruleset."""
     data = Dataset(spark, data_dir)
     accepted = data.verdicts.where("verdict = 'ok'").select("list_name")
-    members = presets.usable_members(data.presets, data.published.union(accepted).distinct())
-    return store_audit.preset_diff(materialize(members), data.entries, data.raw_lines, data.verdicts)
+    published_after = data.published.union(accepted).distinct()
+    members = materialize(presets.usable_members(data.presets, published_after))
+    return store_audit.preset_diff(members, data.entries, data.raw_lines, data.verdicts)
 
 
 PRESET_RULE_CHANGES_SQL = f"""WITH {views.REFRESHED}, {views.PUBLISHED_AFTER_RUN}, {views.PRESETS},

@@ -137,7 +137,8 @@ SUBSCRIPTION_CHANGES_SQL = f"""WITH {views.REQUESTS}
 SELECT request_id, client_id, requested_at,
        array_to_string(list_sort([x FOR x IN lists IF x NOT IN earlier]), ',') AS added,
        array_to_string(list_sort([x FOR x IN earlier IF x NOT IN lists]), ',') AS removed
-FROM (SELECT *, lag(lists) OVER (PARTITION BY client_id ORDER BY requested_at, request_id) AS earlier
+FROM (SELECT *, lag(lists) OVER (PARTITION BY client_id
+                                 ORDER BY requested_at, request_id) AS earlier
       FROM passed WHERE client_id IS NOT NULL)
 WHERE list_sort(lists) <> list_sort(earlier)"""
 

@@ -53,11 +53,13 @@ def preset_block_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PRESET_BLOCK_RATES_SQL = f"""WITH {views.HITS}, {views.PUBLISHED}, {views.PRESETS},
-stopped AS (SELECT DISTINCT preset_id, conn_id, true AS hit FROM hits JOIN members USING (list_name))
+stopped AS (
+    SELECT DISTINCT preset_id, conn_id, true AS hit FROM hits JOIN members USING (list_name))
 SELECT preset_id, {views.utc_day("seen_at")} AS day, count(*) AS n_connections,
        count(hit) AS n_blocked, count(DISTINCT client_id) FILTER (hit) AS n_clients,
        n_blocked / n_connections AS block_rate
-FROM (SELECT *, unnest((SELECT list(DISTINCT preset_id) FROM members)) AS preset_id FROM connections)
+FROM (SELECT *, unnest((SELECT list(DISTINCT preset_id) FROM members)) AS preset_id
+      FROM connections)
 LEFT JOIN stopped USING (preset_id, conn_id) GROUP BY 1, 2"""
 
 
@@ -72,9 +74,11 @@ SUBSCRIBER_DECISIONS_SQL = f"""WITH {views.HITS}, {views.SERVED},
 in_force AS (
     SELECT conn_id, request_id
     FROM connections c LEFT JOIN served s ON s.client_id = c.client_id AND requested_at <= seen_at
-    QUALIFY row_number() OVER (PARTITION BY conn_id ORDER BY requested_at DESC, request_id DESC) = 1),
+    QUALIFY row_number() OVER (PARTITION BY conn_id
+                               ORDER BY requested_at DESC, request_id DESC) = 1),
 listed AS (
-    SELECT conn_id FROM in_force JOIN names USING (request_id) JOIN hits USING (conn_id, list_name)),
+    SELECT conn_id
+    FROM in_force JOIN names USING (request_id) JOIN hits USING (conn_id, list_name)),
 excepted AS (
     SELECT conn_id FROM connection_zones c JOIN allowlist a ON rule = {views.folded("domain")}
     WHERE added_at <= seen_at AND (a.client_id IS NULL OR a.client_id = c.client_id))
@@ -92,7 +96,8 @@ def false_positive_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FALSE_POSITIVE_REPORT_SQL = f"""WITH {views.RULES}, {views.SOURCES}
-SELECT list_name, domain, count(DISTINCT client_id) AS n_clients, min(added_at) AS first_added_at, url
+SELECT list_name, domain, count(DISTINCT client_id) AS n_clients,
+       min(added_at) AS first_added_at, url
 FROM (SELECT client_id, added_at, {views.zones("name")} AS rule
       FROM (SELECT *, {views.folded("domain")} AS name FROM allowlist WHERE client_id IS NOT NULL))
 JOIN rules USING (rule) LEFT JOIN sources USING (list_name) GROUP BY ALL HAVING n_clients >= 2"""
@@ -108,7 +113,8 @@ LATE_LISTED_CONNECTIONS_SQL = f"""WITH {views.HITS}, {views.VERSIONS}
 SELECT conn_id, client_id, host, seen_at, run_ts AS listed_at, list_name
 FROM connection_zones JOIN held ON rule = {views.folded("domain")}
 WHERE conn_id NOT IN (SELECT conn_id FROM blocked)
-QUALIFY row_number() OVER (PARTITION BY conn_id ORDER BY run_ts, list_name) = 1 AND run_ts > seen_at"""
+QUALIFY row_number() OVER (PARTITION BY conn_id ORDER BY run_ts, list_name) = 1
+    AND run_ts > seen_at"""
 
 
 def suspicion_propagation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,11 +93,13 @@ manifest AS (
            CASE WHEN starts_with(head[1], '# Blocklist: ') THEN head[1][14:] END AS header_name,
            CASE WHEN starts_with(head[2], '# Source: ') THEN head[2][11:] END AS url,
            CASE WHEN has_terms THEN regexp_extract(head[3], '(?s): (.*) \(', 1) END AS license,
-           CASE WHEN has_terms THEN regexp_extract(head[3], '(?s).* \((.*)\)', 1) END AS license_url,
+           CASE WHEN has_terms THEN regexp_extract(head[3], '(?s).* \((.*)\)', 1)
+           END AS license_url,
            CASE WHEN regexp_full_match(head[4], '# Processed: \d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\dZ')
                 THEN to_timestamp(epoch(try_strptime(head[4][14:], '%Y-%m-%dT%H:%M:%SZ')))
            END AS processed_at
-    FROM (SELECT *, regexp_full_match(head[3], '(?s)# License: .* \(.*\)') AS has_terms FROM heads))"""
+    FROM (SELECT *, regexp_full_match(head[3], '(?s)# License: .* \(.*\)') AS has_terms
+          FROM heads))"""
 
 LINES = _classified("lines", "raw_lines")
 
@@ -183,7 +185,8 @@ screened AS (
                 WHEN n_lists = 0 THEN 'no_lists'
                 WHEN n_lists > 20 THEN 'too_many_lists'
                 WHEN illegal IS NOT NULL THEN 'invalid_name' END AS error,
-           CASE WHEN error IS NULL THEN 200 WHEN error LIKE 'method%' THEN 405 ELSE 400 END AS status,
+           CASE WHEN error IS NULL THEN 200 WHEN error LIKE 'method%' THEN 405 ELSE 400
+           END AS status,
            CASE error WHEN 'too_many_lists' THEN n_lists::VARCHAR
                       WHEN 'invalid_name' THEN illegal END AS detail
     FROM (SELECT request_id, requested_at, client_id, method, count(pos) AS n_lists,

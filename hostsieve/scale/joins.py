@@ -37,7 +37,7 @@ def fan_out_join(
     should be cheap or materialized.
     """
     n_tasks = parallelism(left.sparkSession)
-    if _fits_broadcast(right):
+    if fits_broadcast(right):
         return left.repartition(n_tasks, spread_by).join(F.broadcast(right), on)
 
     sides = left.select(on, F.lit(True).alias("is_left")).union(right.select(on, F.lit(False)))
@@ -66,7 +66,8 @@ def fan_out_join(
     return tiles.drop("_x", "_y")
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure the rows, uncompressed, against the limit in `spark.hostsieve.broadcastBytes`."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
     as_text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
     n_bytes = rows.agg(F.sum(F.octet_length(as_text) + _ROW_OVERHEAD_BYTES)).first()[0]

@@ -9,7 +9,7 @@ In all functions the `order` columns must be unique within a group.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hostsieve.scale.scratch import materialize
@@ -48,16 +48,17 @@ def with_preceding(
     last, total = last or {}, total or {}
     sliced = _slice(rows.withColumns({**last, **total}), keys, order)
 
-    def running(name: str, window: Window) -> Column:
+    def running(name: str, window: WindowSpec) -> Column:
         combine = F.last(name, ignorenulls=True) if name in last else F.sum(name)
         return combine.over(_before(window))
 
+    def whole_slice(name: str) -> Column:
+        place = F.when(F.col(name).isNotNull(), F.col("_row"))
+        return (F.max_by(name, place) if name in last else F.sum(name)).alias(name)
+
     across = Window.partitionBy(*keys).orderBy("_slice")
     within = Window.partitionBy(*keys, "_slice").orderBy("_row")
-    summaries = sliced.groupBy(*keys, "_slice").agg(
-        *(F.max_by(name, F.when(F.col(name).isNotNull(), F.col("_row"))).alias(name) for name in last),
-        *(F.sum(name).alias(name) for name in total),
-    )
+    summaries = sliced.groupBy(*keys, "_slice").agg(*map(whole_slice, (*last, *total)))
     # Only a group that continues from an earlier slice carries anything in: one per slice at most.
     carried = summaries.select(
         *keys,
@@ -127,5 +128,5 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return materialize(ordered.withColumns(marks))
 
 
-def _before(window: Window) -> Window:
+def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

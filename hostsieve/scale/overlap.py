@@ -79,7 +79,8 @@ def likely_pairs(crowded: DataFrame, shareable: DataFrame) -> DataFrame:
     )
     firsts = buckets.groupBy("bucket").agg(F.min("one").alias("other"))
     guesses = lookup_join(buckets, firsts, "bucket").where(F.col("one") != F.col("other"))
-    return _count_shared(materialize(guesses.select("one", "other").distinct()), shareable, shareable)
+    pairs = materialize(guesses.select("one", "other").distinct())
+    return _count_shared(pairs, shareable, shareable)
 
 
 def _with_aside(

@@ -7,8 +7,13 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    # Lists compress well and cost more to parse than to read, so small files are worth splitting.
+    # Lists compress very well. Allow for that before calling a file small enough to broadcast,
+    # and give even few bytes to several tasks.
+    "spark.sql.sources.fileCompressionFactor": "8",
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Join without sorting where every partition of one side is measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike the default type, this one lets a scan skip data by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams drop nothing for lateness, so their state has to be able to outgrow the heap.

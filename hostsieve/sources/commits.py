@@ -62,19 +62,25 @@ class AppendTable:
         commits = self.commits()
         folder = commits.get(label, f"{self.path}/{_PREFIX}{len(commits):08d}-{label}")
         if label not in commits:
-            staging = f"{self.path}/.staging-{unique_name()}"
-            rows.to(self.schema).write.parquet(staging)
-            filesystem, finished = hadoop_path(self.spark, staging)
-            if self.commits() != commits:
-                raise HostsieveError(f"another job is writing to {self.path}")
-            if not filesystem.rename(finished, hadoop_path(self.spark, folder)[1]):
-                raise HostsieveError(f"could not commit {folder}")
+            self._write(rows, folder, commits)
         return self.scan([folder])
 
     def unseen(self, rows: DataFrame, key: list[str]) -> DataFrame:
         """Those rows whose key the table does not hold yet."""
         return rows.join(self.read().select(*key).distinct(), key, "left_anti")
 
+    def _write(self, rows: DataFrame, folder: str, earlier_commits: dict[str, str]) -> None:
+        staging = f"{self.path}/.staging-{unique_name()}"
+        filesystem, staged = hadoop_path(self.spark, staging)
+        try:
+            rows.to(self.schema).write.parquet(staging)
+            if self.commits() != earlier_commits:
+                raise HostsieveError(f"another job is writing to {self.path}")
+            if not filesystem.rename(staged, hadoop_path(self.spark, folder)[1]):
+                raise HostsieveError(f"could not commit {folder}")
+        finally:
+            filesystem.delete(staged, True)
+
 
 class KeyedTable:
     """A table with one current row per key, stored as the changes that led to it.
@@ -103,7 +109,8 @@ class KeyedTable:
         if matching is not None:
             rows = lookup_join(rows, matching, matching.columns, "left_semi")
         if len(folders) > 1:
-            latest = (F.max_by(name, "change_no").alias(name) for name in (*self._values, "deleted"))
+            changing = (*self._values, "deleted")
+            latest = (F.max_by(name, "change_no").alias(name) for name in changing)
             rows = rows.groupBy(*self.key).agg(*latest)
         return rows.where(~F.col("deleted")).select(*self.columns)
 

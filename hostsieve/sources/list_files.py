@@ -16,7 +16,8 @@ SUFFIX = "_preprocessed_sorted.txt"
 
 def file_name(list_name: Column) -> Column:
     """A list's file name. Legal names are unchanged; escaping keeps others inside the folder."""
-    return F.concat(F.url_encode(list_name), F.lit(SUFFIX)).alias("file_name")
+    escaped = F.replace(F.url_encode(list_name), F.lit("+"), F.lit("%20"))
+    return F.concat(escaped, F.lit(SUFFIX)).alias("file_name")
 
 
 def read_list_files(spark: SparkSession, path: str) -> DataFrame:

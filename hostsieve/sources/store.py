@@ -47,8 +47,9 @@ class ListStore:
 
     def write_load(self, lists: DataFrame, entries: DataFrame, label: str) -> DataFrame:
         """Store entries without publishing them; return the manifest rows that would."""
+        distinct = entries.select("list_name", "domain").distinct()
         # Sorted files let a reader of a few lists skip most pages by their statistics.
-        clustered = entries.select("list_name", "domain").distinct().sortWithinPartitions("list_name")
+        clustered = distinct.sortWithinPartitions("list_name")
         stored = self._entries.append(clustered.withColumn("load", F.lit(label)), label)
         sizes = stored.groupBy("list_name").agg(F.count("*").alias("n_entries"))
         rows = lists.join(sizes, "list_name", "left").fillna({"n_entries": 0})

@@ -96,7 +96,8 @@ def _write_segments(staging: Folder, layout: Layout, batches: Batches) -> Batche
             for _, texts in runs_of_file:
                 output.writelines(_laid_out(layout, texts))
                 first = texts[0].as_py() if first is None else first
-            segments.append((file_name, part, spool, start, output.tell(), first, texts[-1].as_py()))
+                last = texts[-1].as_py()
+            segments.append((file_name, part, spool, start, output.tell(), first, last))
     yield from batches_of(segments, _SEGMENTS)
 
 

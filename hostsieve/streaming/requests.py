@@ -11,7 +11,9 @@ from hostsieve.sources.commits import AppendTable, KeyedTable
 from hostsieve.streaming.runner import Arrivals
 
 _WINDOW = ["window_start", "outcome"]
-VISITS = "window_start TIMESTAMP, outcome STRING, client_id BIGINT, n_requests BIGINT, is_new BOOLEAN"
+VISITS = (
+    "window_start TIMESTAMP, outcome STRING, client_id BIGINT, n_requests BIGINT, is_new BOOLEAN"
+)
 HOURLY_REQUESTS = "window_start TIMESTAMP, outcome STRING, n_requests BIGINT, n_clients BIGINT"
 
 

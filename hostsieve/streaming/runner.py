@@ -40,7 +40,8 @@ class Arrivals:
             with scratch_scope(spark):
                 path = f"{scratch_folder(spark, 'batch')}/rows"
                 batch.write.parquet(path)
-                apply(spark.read.schema(batch.schema).parquet(path), f"batch-{batch_id}-{stream_id}")
+                stored = spark.read.schema(batch.schema).parquet(path)
+                apply(stored, f"batch-{batch_id}-{stream_id}")
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)

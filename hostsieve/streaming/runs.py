@@ -83,7 +83,8 @@ def _gaps(spans: DataFrame, now: DataFrame, limit: timedelta) -> DataFrame:
     following = F.lead("started_at").over(Window.partitionBy("list_name").orderBy("started_at"))
     length = hours_between(F.col("last_ok_at"), F.coalesce("recovered_at", now.scalar()))
     return (
-        spans.select("list_name", F.col("ended_at").alias("last_ok_at"), following.alias("recovered_at"))
+        spans.select("list_name", "ended_at", following)
+        .toDF("list_name", "last_ok_at", "recovered_at")
         .withColumn("gap_hours", length)
         .where(F.col("gap_hours") > limit / timedelta(hours=1))
     )

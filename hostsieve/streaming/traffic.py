@@ -105,5 +105,6 @@ def bursts(hits: DataFrame, gap: timedelta, min_connections: int) -> DataFrame:
 
 
 def _with_rule(distinct_traffic: DataFrame, rules: DataFrame) -> DataFrame:
-    blocked = matching.blocked_hosts(matching.contacted_hosts(distinct_traffic), rules)
-    return lookup_join(matching.with_folded(distinct_traffic, "remote_host", "host"), blocked, "host")
+    connections = matching.with_folded(distinct_traffic, "remote_host", "host")
+    blocked = matching.blocked_hosts(connections.select("host").distinct(), rules)
+    return lookup_join(connections, blocked, "host")

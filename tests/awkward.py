@@ -9,7 +9,6 @@ import random
 from pathlib import Path
 
 from hostsieve import schemas
-from hostsieve.queries.dataset import SELECTION
 from tests.helpers import at, write_parquet
 
 SCHEMAS = {
@@ -27,13 +26,17 @@ SCHEMAS = {
     "allowlist": schemas.ALLOWLIST,
 }
 
-PUBLISHED = [*SELECTION.split(","), "_house", "0042", "Ads", "ads", "ads-malware", "a", "b", "c"]
+PUBLISHED = [
+    *("veltrop-full", "ombrask-ads", "ombrask-malware", "drevlin-tracking", "ulmerin-ads"),
+    *("ulmerin-phishing", "_house", "0042", "Ads", "ads", "ads-malware", "a", "b", "c"),
+]
 UNPUBLISHED = ["new-ads", "adz", "_mouse", "42"]
 ILLEGAL = ["../up", "two words", "", "a\n", "é"]
 
 ODD_NAMES = [
-    *("test", "ab.test", "cab.test", "x.ab.test", "y.x.ab.test", "AB.test", "ab.test.", "ab.test.."),
-    *(".ab.test", "a..test", "...", ".", "192.0.2.1", "localhost", "-a.example", "a-.example"),
+    *("test", "ab.test", "cab.test", "x.ab.test", "y.x.ab.test", "AB.test", "ab.test."),
+    *("ab.test..", ".ab.test", "a..test", "...", "."),
+    *("192.0.2.1", "localhost", "-a.example", "a-.example"),
     *("münchen.example", "mu\u0308nchen.example", "MÜNCHEN.example", "中国.example", "भारत.example"),
     *("\U00020000.example", "ｚ.example", "straße.example", "x" * 64 + ".example", "a." * 130 + "b"),
 ]
@@ -45,6 +48,7 @@ INVALID_LINES = [
 ]
 DRESSINGS = ["{}", "{}", "{}", "  {}\t", "{}\r", "{} # note", "{}#\u2028x y", "\v{}\f", "\r{}"]
 FILLERS = ["", "  ", "\r", "# comment", "  #", "#\ufeff *"]
+STAMPS = ["2025-03-01T03:10:00Z"] * 3 + ["2025-02-30T03:00:00Z", "x"]
 URL_FORMS = [
     *["?lists={}"] * 12,
     *("?v=1&lists={}&lists=a", "?%6Cist%73={}", "?lists=+{}%C2%A0,,", "?lists={}#lists=b"),
@@ -90,7 +94,8 @@ def write_tables(tables: dict[str, list[tuple]], folder: Path) -> None:
 
 
 def _domains(rng):
-    return rng.sample(ODD_NAMES[1:], rng.randrange(6)) + rng.sample(PLAIN_NAMES[:30], rng.randrange(14))
+    odd = rng.sample(ODD_NAMES[1:], rng.randrange(6))
+    return odd + rng.sample(PLAIN_NAMES[:30], rng.randrange(14))
 
 
 def _host(rng):
@@ -118,15 +123,22 @@ def _raw_lines(rng):
 
 def _published_lines(rng):
     contents = {name: _domains(rng) for name in PUBLISHED + ILLEGAL[:2]}
-    contents.update({"a": [], "b": contents["ads"], "c": contents["ads"], "Ads": contents["ads"][1:]})
-    contents["_house"] += ['"quoted"\\.example', "k.example # kept", "mid\rline", "\x85next.example"]
+    contents.update(
+        {"a": [], "b": contents["ads"], "c": contents["ads"], "Ads": contents["ads"][1:]}
+    )
+    contents["_house"] += [
+        '"quoted"\\.example',
+        "k.example # kept",
+        "mid\rline",
+        "\x85next.example",
+    ]
     rows = []
     for name, domains in contents.items():
         header = [
             rng.choice(["", "\ufeff"]) + f"# Blocklist: {name}",
             rng.choice(["# Source: https://one.example/a"] * 4 + ["# Source: null", "# Source: "]),
             "# License: " + rng.choice(["MIT (Unknown)"] * 4 + [" ()", "A (b) (c (d))", "MIT"]),
-            "# Processed: " + rng.choice(["2025-03-01T03:10:00Z"] * 3 + ["2025-02-30T03:00:00Z", "x"]),
+            "# Processed: " + rng.choice(STAMPS),
         ]
         padded = [rng.choice(["{}", "{}", "{}\r", "\u00a0{}\u3000"]).format(d) for d in domains]
         body = sorted(padded) + padded[: rng.randrange(2)] + rng.sample(FILLERS, rng.randrange(2))
@@ -168,7 +180,7 @@ def _selection(rng):
 def _requests(rng):
     rows = []
     for request_id in range(-3, 200):
-        url = "https://rules.example/merge" + rng.choice(URL_FORMS).format(",".join(_selection(rng)))
+        url = "https://rules.example/" + rng.choice(URL_FORMS).format(",".join(_selection(rng)))
         method = rng.choice(["GET"] * 20 + ["get", "POST", None])
         sent = (at(minutes=100 * rng.randrange(30)), rng.choice(CLIENTS), method)
         rows.append((request_id, *sent, rng.choice([url] * 30 + [None])))
@@ -182,15 +194,23 @@ def _traffic(rng):
 
     processes = [None, "(unknown)", "mail", "Mail", ""]
     return [
-        (n, moment(), rng.choice(CLIENTS), rng.choice(processes), _host(rng)) for n in range(-3, 600)
+        (n, moment(), rng.choice(CLIENTS), rng.choice(processes), _host(rng)) for n in range(
+            -3, 600
+        )
     ]
 
 
 def _source(rng):
-    urls = ["https://one.example/a"] * 6 + ["HTTP://ONE.example:80", "two.example", "x://", "", None]
+    urls = ["https://one.example/a"] * 6 + [
+        "HTTP://ONE.example:80",
+        "two.example",
+        "x://",
+        "",
+        None,
+    ]
     texts = [None, "", 'Ünï "code" \\']
     licenses = ["MIT", "MIT", "mit", "Unknown", "", None]
-    return rng.choice(texts), rng.choice(urls), rng.choice(texts), rng.choice(licenses), rng.choice(texts)
+    return [rng.choice(pool) for pool in (texts, urls, texts, licenses, texts)]
 
 
 def _registry(rng):
@@ -224,7 +244,11 @@ def _config_files(rng):
 
 
 def _alert_issues(rng):
-    titles = ["Error fetching blocklist: ", "Invalid Blocklist Format: ", "error fetching blocklist: "]
+    titles = [
+        "Error fetching blocklist: ",
+        "Invalid Blocklist Format: ",
+        "error fetching blocklist: ",
+    ]
     return [
         (n, rng.choice(titles) + rng.choice(PUBLISHED), None, rng.choice(["open", "closed"]), at())
         for n in range(50)

@@ -13,7 +13,7 @@ pytest.register_assert_rewrite("tests.compare")
 def spark():
     # Tests run thousands of tiny jobs, so thorough compilation would cost more than it saves.
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.codegen.wholeStage", "false")
         .config("spark.sql.codegen.cache.maxEntries", "5000")

@@ -106,6 +106,7 @@ def stopped_after_writing(table: str):
             raise RuntimeError("stopped by the test")
         return stored
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(AppendTable, "append", append_then_stop)
-        yield
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield

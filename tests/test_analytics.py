@@ -12,10 +12,11 @@ from hostsieve.operators import feeds
 from hostsieve.queries.coverage import list_cover, list_trust
 from hostsieve.queries.domains import idn_to_ascii, lookalike_clusters
 from hostsieve.queries.traffic import suspicion_propagation
+from hostsieve.scale.joins import BROADCAST_SETTING
 from tests import brute_force
 from tests.brute_force import fold
 from tests.compare import assert_rows, tuples
-from tests.helpers import downloads_of, entries_frame, registry_frame
+from tests.helpers import downloads_of, entries_frame, registry_frame, settings
 
 
 @pytest.fixture
@@ -39,20 +40,24 @@ def test_the_cover_stops_when_nothing_is_left(spark, awkward_dir, lists):
 
 def test_a_short_shortlist_picks_what_plain_greed_picks(spark):
     rng = random.Random(0)
-    lists = {f"list{n}": set(map(str, rng.sample(range(150), rng.randrange(6, 10)))) for n in range(40)}
+    lists = {
+        f"list{n}": set(map(str, rng.sample(range(150), rng.randrange(6, 10)))) for n in range(40)
+    }
     lists.update({f"copy{n}": lists["list0"] for n in range(6)})
     picks = coverage.greedy_cover(entries_frame(spark, lists), max_lists=10, shortlist=4)
     assert_rows(picks, greedy_cover(lists, 10))
 
 
-def test_trust(spark, awkward_dir, lists):
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_trust(spark, awkward_dir, lists, broadcast_bytes):
     def support(name: str, domain: str, trust: dict) -> float:
         return 1 - math.prod(1 - trust[o] for o in lists if o != name and domain in lists[o])
 
     trust = dict.fromkeys(lists, 0.5)
     for _ in range(10):
         trust = {n: 0.1 + 0.8 * fmean(support(n, d, trust) for d in lists[n]) for n in lists}
-    assert_rows(list_trust(spark, awkward_dir), [(n, len(lists[n]), trust[n]) for n in lists])
+    with settings(spark, {BROADCAST_SETTING: broadcast_bytes}):
+        assert_rows(list_trust(spark, awkward_dir), [(n, len(lists[n]), trust[n]) for n in lists])
 
 
 def test_suspicion(spark, awkward_dir, awkward_tables, lists):

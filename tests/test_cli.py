@@ -15,7 +15,9 @@ def run(spark, tmp_path, capsys):
     (tmp_path / "feeds").mkdir()
     for name, text in {"a": "y.test\nx.test", "_b": "z.test\r\n", "bad": "||x^\n"}.items():
         (tmp_path / "feeds" / f"{name}.txt").write_text(text)
-    sources = [{"name": name, "url": f"https://feeds.example/{name}"} for name in ("a", "_b", "bad")]
+    sources = [
+        {"name": name, "url": f"https://feeds.example/{name}"} for name in ("a", "_b", "bad")
+    ]
     (tmp_path / "registry.json").write_text(json.dumps(sources))
 
     def run(command: str) -> list[dict]:
@@ -55,7 +57,9 @@ def test_a_store_through_its_life(run, tmp_path):
 
 def test_a_query_can_be_saved(spark, run, tmp_path, awkward_dir, awkward_tables):
     run(f"query config_check {awkward_dir} --save ~/result")
-    assert spark.read.parquet(str(tmp_path / "result")).count() == len(awkward_tables["config_files"])
+    assert spark.read.parquet(str(tmp_path / "result")).count() == len(
+        awkward_tables["config_files"]
+    )
 
 
 def test_an_unusable_registry_is_a_message_and_a_failure(spark, tmp_path, capsys):

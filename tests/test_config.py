@@ -30,7 +30,12 @@ def test_only_strict_json_arrays_of_objects_are_ok(spark):
 
 @pytest.mark.parametrize(
     ("content", "error"),
-    [(None, ConfigMissing), ("", ConfigEmpty), ("{ no JSON", ConfigMalformed), ("{}", ConfigMalformed)],
+    [
+        (None, ConfigMissing),
+        ("", ConfigEmpty),
+        ("{ no JSON", ConfigMalformed),
+        ("{}", ConfigMalformed),
+    ],
 )
 def test_each_unusable_registry_has_its_own_error(spark, tmp_path, content, error):
     path = tmp_path / "registry.json"

@@ -101,7 +101,12 @@ def test_every_legal_source_is_downloaded_once(spark, tmp_path):
             ],
         )
     assert sorted(calls.read_text().split()) == ["down:120", "empty:120", "gone:120", "good:120"]
-    assert sorted(path.name for path in folder.iterdir()) == ["007.txt", "_a.txt", "c.error", "fetches"]
+    assert sorted(path.name for path in folder.iterdir()) == [
+        "007.txt",
+        "_a.txt",
+        "c.error",
+        "fetches",
+    ]
     lines = downloads.read_feed_lines(spark, str(folder))
     assert_rows(lines, [("_a", 1, "a.example\r"), ("_a", 2, "b.example")])
 
@@ -110,7 +115,9 @@ def test_taking_stock_tells_empty_files_from_absent_ones(spark, tmp_path):
     for name, text in {"_a": "\ufeffx\r\ny\n", "007": "", "extra": "x", "no good": "x"}.items():
         (tmp_path / f"{name}.txt").write_bytes(text.encode())
     assert_rows(
-        downloads.take_stock(registry_frame(spark, ["_a", "007", "7", "7", "../x", None]), str(tmp_path)),
+        downloads.take_stock(
+            registry_frame(spark, ["_a", "007", "7", "7", "../x", None]), str(tmp_path)
+        ),
         [
             ("_a", True, "present", 8, 2),
             ("007", True, "empty", 0, 0),

@@ -20,9 +20,10 @@ def close(estimate: int, exact: int) -> bool:
 
 
 def test_sizes_of_large_overlapping_lists(spark):
-    lists = {name: [f"d{n}" for n in range(first, first + 20_000)] for name, first in zip("ab", (0, 9000))}
+    lists = {"a": map(str, range(20_000)), "b": map(str, range(9000, 29_000))}
     selections = frame(spark, "lists ARRAY<STRING>", zip([["a"], ["b", "a"], ["a", "b"], ["bare"]]))
-    rows = sorted(tuples(sketches.estimate_rules(selections, sketches.size_sketches(entries_frame(spark, lists)))))
+    summaries = sketches.size_sketches(entries_frame(spark, lists))
+    rows = sorted(tuples(sketches.estimate_rules(selections, summaries)))
     assert [row[:2] for row in rows] == [("a", 1), ("a,b", 2), ("bare", 1)]
     assert close(rows[0][2], 20_000) and close(rows[1][2], 29_000) and rows[2][2] == 0
 
@@ -35,12 +36,15 @@ def test_sizes_of_served_rulesets(spark, awkward_dir):
 
 def test_reach_counts_each_client_once_over_seven_days(spark):
     rng = random.Random(0)
-    visits = [(rng.choice([0, 1, 6, 7, 20]), rng.randrange(3000), rng.choice("aab")) for _ in range(9000)]
+    visits = [
+        (rng.choice([0, 1, 6, 7, 20]), rng.randrange(3000), rng.choice("aab")) for _ in range(9000)
+    ]
     rows = [(n, at(days=d), c, "GET", f"?lists={name}") for n, (d, c, name) in enumerate(visits)]
     rows += [(-1, at(days=3), None, "GET", "?lists=a"), (-2, at(days=4), 1, "PUT", "?lists=a")]
-    found = {row[:2]: row[2] for row in tuples(sketches.subscriber_reach(frame(spark, schemas.REQUESTS, rows)))}
+    reach = sketches.subscriber_reach(frame(spark, schemas.REQUESTS, rows))
+    found = {(name, day): n for name, day, n in tuples(reach)}
     assert len(found) == 10
-    for day, _, name in set((day, None, name) for day, _, name in visits):
+    for day, name in {(day, name) for day, _, name in visits}:
         exact = len({c for d, c, other in visits if other == name and day - 6 <= d <= day})
         assert close(found[name, at(days=day).date()], exact)
 
@@ -52,7 +56,10 @@ def test_similar_lists(spark):
         domains = [f"{family}-{n}" for n in range(200)]
         for size in (200, 200, 195, 180, 70):
             lists[f"list{len(lists)}"] = set(rng.sample(domains, size))
-    exact = {(a, b): len(lists[a] & lists[b]) / len(lists[a] | lists[b]) for a, b in combinations(sorted(lists), 2)}
+    exact = {
+        (a, b): len(lists[a] & lists[b]) / len(lists[a] | lists[b])
+        for a, b in combinations(sorted(lists), 2)
+    }
     rows = tuples(sketches.similar_lists(sketches.fingerprints(entries_frame(spark, lists))))
     found = {row[:2]: row[2] for row in rows}
     similar = {pair for pair, jaccard in exact.items() if jaccard >= 0.8}
@@ -64,7 +71,8 @@ def test_similar_lists(spark):
 def test_the_filter_is_small_and_never_misses(spark, tmp_path):
     rules = spark.range(100_000).selectExpr("concat('site', id, '.example') AS rule")
     stored = save(membership.build_filter(rules), str(tmp_path / "filter"))
-    assert sum(file.stat().st_size for file in (tmp_path / "filter").iterdir()) <= 3 * 100_000 + 64_000
+    n_bytes = sum(file.stat().st_size for file in (tmp_path / "filter").iterdir())
+    assert n_bytes <= 3 * 100_000 + 64_000
     hosts = spark.range(80_000, 120_000).selectExpr("concat('a.b.site', id, '.example') AS host")
     passed = {host for host, maybe in tuples(membership.screen_hosts(hosts, stored)) if maybe}
     covered = {f"a.b.site{n}.example" for n in range(80_000, 100_000)}
@@ -99,7 +107,9 @@ def test_lifetime_percentiles(spark, awkward_dir):
         if end:
             lifetimes[name].append((end - start).total_seconds() / 3600)
     rows = tuples(estimates.approx_entry_lifetimes(spark, awkward_dir))
-    assert sorted(row[:2] for row in rows) == [(n, p) for n in sorted(lifetimes) for p in (50, 90, 99)]
+    assert sorted(row[:2] for row in rows) == [
+        (n, p) for n in sorted(lifetimes) for p in (50, 90, 99)
+    ]
     for name, percent, hours in rows:
         exact = lifetimes[name]
         assert 100 * sum(h < hours for h in exact) <= (percent + 1) * len(exact)

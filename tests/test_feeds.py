@@ -1,4 +1,4 @@
-"""The feed format. All feed bodies here are made up for the tests, some of them broken on purpose."""
+"""The feed format. All bodies here are made up for the tests, some of them broken on purpose."""
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,9 +10,21 @@ from tests.compare import assert_rows, tuples
 from tests.helpers import START, downloads_of, frame, registry_frame
 
 CASES = {
-    "plain": ("# top\nb.example\na.example\n  # aside\nc.example", "ok", "a.example b.example c.example"),
-    "scripts": ("münchen.example\n中国.example\nभारत.example\n", "ok", "münchen.example भारत.example 中国.example"),
-    "comments": ("a.example # why\nb.example#why\n\t c.example \t\n", "ok", "a.example b.example c.example"),
+    "plain": (
+        "# top\nb.example\na.example\n  # aside\nc.example",
+        "ok",
+        "a.example b.example c.example",
+    ),
+    "scripts": (
+        "münchen.example\n中国.example\nभारत.example\n",
+        "ok",
+        "münchen.example भारत.example 中国.example",
+    ),
+    "comments": (
+        "a.example # why\nb.example#why\n\t c.example \t\n",
+        "ok",
+        "a.example b.example c.example",
+    ),
     "crlf": ("a.example\r\nb.example\r\n", "ok", "a.example b.example"),
     "inner-cr": ("a.example\rb.example", "ok", "a.exampleb.example"),
     "repeats": ("b.example\na.example\nb.example # again\n", "ok", "a.example b.example"),

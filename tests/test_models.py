@@ -45,7 +45,8 @@ def test_held_out_and_disputed_labels_are_not_learned(spark):
         "ads-malware": ["Login.é.", "..."],
         "roads": sites["pixel"],
     }
-    found = {row[0]: row[1:] for row in tuples(names.categorize_domains(entries_frame(spark, lists)).predictions)}
+    result = names.categorize_domains(entries_frame(spark, lists))
+    found = {row[0]: row[1:] for row in tuples(result.predictions)}
     assert all(found.pop(site) in [("ads", "tracking"), ("ads", "phishing")] for site in unseen)
     assert found.pop("...")[1] in names.CATEGORIES
     assert found == {
@@ -71,7 +72,9 @@ def test_host_scores_rank_blocked_hosts_higher(sample):
 def test_host_scores_ignore_held_out_labels(spark, awkward_dir):
     data = Dataset(spark, awkward_dir)
     plain = names.score_hosts(data.traffic, data.entries).predictions
-    hidden = [host for (host,) in tuples(plain.where("held_out AND host LIKE 'site%'").select("host"))]
+    hidden = [
+        host for (host,) in tuples(plain.where("held_out AND host LIKE 'site%'").select("host"))
+    ]
     more_entries = data.entries.union(entries_frame(spark, {"more": hidden}))
     changed = names.score_hosts(data.traffic, more_entries).predictions
     assert changed.where("blocked").count() > plain.where("blocked").count()
@@ -104,7 +107,9 @@ def test_recommendations_beat_popularity(sample):
     result = subscribers.recommend_lists(sample.subscriptions, sample.published)
     rows, report = tuples(result.predictions), result.report.first()
     assert set(Counter(row[0] for row in rows).values()) == {5}
-    assert report.hit_rate == pytest.approx(sum(row[2] == row[3] for row in rows) / report.n_held_out)
+    assert report.hit_rate == pytest.approx(
+        sum(row[2] == row[3] for row in rows) / report.n_held_out
+    )
     assert report.hit_rate >= report.popularity_hit_rate + 0.1
 
 
@@ -128,8 +133,12 @@ def test_recommendations_are_the_best_of_all_candidates(spark, n_lists):
             sorted(order(client, name) for name in set(published) - visible[client])[:5], 1
         )
     ]
-    subscriptions = frame(spark, SUBSCRIPTIONS, [(c, [*lists, "gone"]) for c, lists in taken.items()])
-    result = subscribers.recommend_lists(subscriptions, frame(spark, "list_name STRING", zip(published)))
+    subscriptions = frame(
+        spark, SUBSCRIPTIONS, [(c, [*lists, "gone"]) for c, lists in taken.items()]
+    )
+    result = subscribers.recommend_lists(
+        subscriptions, frame(spark, "list_name STRING", zip(published))
+    )
     assert_rows(result.predictions, expected)
 
 
@@ -171,8 +180,12 @@ def test_planted_additions_are_held_back_and_ordinary_ones_are_not(spark):
             held += [f"{name}{day}x{n}.example" for n in range(10)] + extras.get((name, day), [])
             rows.append((name, day, at(days=day), 200, "\n".join(held)))
             contacts += [(client, f"{name}{day}x0.example") for client in range(1 + day % 2)]
-    contacts += [(c, host) for c in range(200) for host in ("www.popular.example", "tracker.example")]
-    traffic = [(n, at(), client, None, host) for n, (client, host) in enumerate([*contacts, (None, None)])]
+    contacts += [
+        (c, host) for c in range(200) for host in ("www.popular.example", "tracker.example")
+    ]
+    traffic = [
+        (n, at(), client, None, host) for n, (client, host) in enumerate([*contacts, (None, None)])
+    ]
     result = tampering.screen_versions(
         versions.accepted(frame(spark, schemas.FEED_VERSIONS, rows * 2)),
         frame(spark, schemas.TRAFFIC, traffic),

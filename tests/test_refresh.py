@@ -48,7 +48,12 @@ def test_good_feeds_are_published_and_failed_ones_keep_their_file(spark, tmp_pat
         "never": "a.example\n||b.example^",
         "../escape": "a.example",
     }
-    arguments = (str(tmp_path / "registry.json"), str(folder), START, downloads_of(spark, responses))
+    arguments = (
+        str(tmp_path / "registry.json"),
+        str(folder),
+        START,
+        downloads_of(spark, responses),
+    )
     for _ in range(2):
         rejected = refresh.refresh_folder(spark, *arguments, str(tmp_path / "report"))
         assert folder_contents(folder) == {
@@ -115,7 +120,10 @@ def test_a_restarted_daily_run_repeats_nothing(spark, tmp_path, table):
         refresh.daily_run(store, run)
     assert_rows(
         refresh.daily_run(store, run),
-        [("back", "ok", "created", 1, "close", None), ("down", "fetch_error", "absent", 0, "open", None)],
+        [
+            ("back", "ok", "created", 1, "close", None),
+            ("down", "fetch_error", "absent", 0, "open", None),
+        ],
     )
     states = store.alerts.read().select("issue_id", "state")
     assert_rows(states, [(1, "closed"), (2, "closed"), (None, "open")])
@@ -123,7 +131,14 @@ def test_a_restarted_daily_run_repeats_nothing(spark, tmp_path, table):
 
 
 def test_tracker_actions_and_the_text_of_new_alerts(spark):
-    responses = {"new": 418, "old": 500, "bad": "z z.test\na a.test", "back": "a", "idle": "", "fine": "a"}
+    responses = {
+        "new": 418,
+        "old": 500,
+        "bad": "z z.test\na a.test",
+        "back": "a",
+        "idle": "",
+        "fine": "a",
+    }
     issues = [
         (1, FETCH_TITLE + "new", None, "closed"),
         (2, FETCH_TITLE + "new-too", None, "open"),

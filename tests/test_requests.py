@@ -13,9 +13,10 @@ from tests.compare import assert_rows, tuples
 from tests.helpers import frame
 
 NAMES = [f"n{n}" for n in range(21)]
+NO_NAMES = [None, "", "?lists=", "?lists=,,", "#?lists=a"]
 OUTCOMES = [
     *[(method, "?lists=a", 405, "method_not_allowed", None) for method in ("POST", "get", None)],
-    *[("GET", url, 400, "no_lists", None) for url in (None, "", "?lists=", "?lists=,,", "#?lists=a")],
+    *[("GET", url, 400, "no_lists", None) for url in NO_NAMES],
     ("GET", "?lists=" + ",".join([*NAMES[1:], "../x"]), 400, "too_many_lists", "21"),
     ("GET", "?lists=a,../../secret,b c", 400, "invalid_name", "../../secret"),
     ("GET", "?lists=a%252Cb", 400, "invalid_name", "a%2Cb"),
@@ -27,7 +28,7 @@ OUTCOMES = [
 ]
 
 # Pieces of deliberately broken URLs, made up for the test.
-URL_PIECES = "? & = # lists lists= %6Cists= a B , + % %2 %2C %25 %C2%A0 %C3 %A9 %ED %A0 %F0%9F é".split()
+URL_PIECES = [*"?&=#aB,+%é", *"lists lists= %6Cists= %2 %2C %25 %C2%A0 %C3 %ED %A0 %F0%9F".split()]
 
 
 def test_the_first_failed_check_decides(spark):

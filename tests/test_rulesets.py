@@ -25,7 +25,8 @@ from tests.helpers import (
 
 # Hand-edited files, made up for the tests: unsorted, repeated, padded and with stray characters.
 LISTS = {
-    "a": "\ufeff# Blocklist: a\nz.example\r\nshared.example\n\nz.example\n \U00020000.example\nｚ.example",
+    "a": "\ufeff# Blocklist: a\nz.example\r\nshared.example\n\nz.example\n"
+    " \U00020000.example\nｚ.example",
     "_b": 'shared.example\n"quoted"\\.example\nShared.example # kept\n',
     "unregistered": "extra.example\n",
     "bare": "# Blocklist: bare\n",
@@ -47,7 +48,9 @@ def build(spark, tmp_path):
     def build(selection: str, registry: str = "registry.json") -> str:
         output = tmp_path / "out" / "rules.json"
         paths = (str(tmp_path), str(tmp_path / registry), str(output))
-        rulesets.build_ruleset(spark, selection, *paths, Publisher("Me", "Mine.", "https://me.example"))
+        rulesets.build_ruleset(
+            spark, selection, *paths, Publisher("Me", "Mine.", "https://me.example")
+        )
         return output.read_bytes().decode()
 
     return build
@@ -82,7 +85,11 @@ def test_no_rules_and_no_credits_are_still_valid_json(build):
 
 @pytest.mark.parametrize(
     ("selection", "error"),
-    [(" , ", "no_lists"), (",".join("abcdefghijklmnopqrstu"), "too_many_lists"), ("a,../b", "invalid_name")],
+    [
+        (" , ", "no_lists"),
+        (",".join("abcdefghijklmnopqrstu"), "too_many_lists"),
+        ("a,../b", "invalid_name"),
+    ],
 )
 def test_a_bad_selection_is_rejected_before_anything_is_read(build, selection, error):
     with pytest.raises(SelectionRejected) as rejection:

@@ -47,10 +47,14 @@ def test_rows_are_numbered_per_group_and_overall(spark, events):
 def test_preceding_values_carry_across_slices(spark, events):
     value = F.col("value")
     result = ordering.with_preceding(
-        frame(spark, EVENTS, events), ["owner"], ["step"], last={"last": value}, total={"sum": value}
+        frame(spark, EVENTS, events), ["owner"], ["step"], last={"last": value}, total={
+            "sum": value,
+        }
     )
     known = ((row, [v for v in earlier if v]) for row, earlier in with_earlier_values(events))
-    assert_rows(result, [(*row, values[-1] if values else None, sum(values)) for row, values in known])
+    assert_rows(
+        result, [(*row, values[-1] if values else None, sum(values)) for row, values in known]
+    )
 
 
 def test_recent_values_carry_across_blocks(spark, events):
@@ -63,14 +67,18 @@ def test_recent_values_carry_across_blocks(spark, events):
 
 def test_first_rows_ignore_copies(spark, events):
     first = [(*row, len(e) + 1) for row, e in with_earlier_values(events) if len(e) < 3]
-    assert_rows(ordering.first_rows(frame(spark, EVENTS, events * 3), ["owner"], ["step"], 3), first)
+    assert_rows(
+        ordering.first_rows(frame(spark, EVENTS, events * 3), ["owner"], ["step"], 3), first
+    )
 
 
 def test_spans_merge_up_to_exactly_the_gap(spark):
     pieces = [(0, 0), (10, 10), (21, 90), (30, 31), (100, 100), (111, 111), (111, 111)]
     rows = [("k", at(seconds=start), at(seconds=end)) for start, end in pieces]
     merged = spans.merge_spans(
-        frame(spark, "k STRING, started_at TIMESTAMP, ended_at TIMESTAMP", rows), "k", timedelta(seconds=10)
+        frame(spark, "k STRING, started_at TIMESTAMP, ended_at TIMESTAMP", rows), "k", timedelta(
+            seconds=10
+        )
     )
     expected = [(0, 10), (21, 100), (111, 111)]
     assert_rows(merged, [("k", at(seconds=start), at(seconds=end)) for start, end in expected])
@@ -95,7 +103,9 @@ def test_a_key_that_repeats_on_both_sides_is_tiled_over_all_tasks(spark):
     joined = joins.fan_out_join(
         frame(spark, "k STRING, a INT", left), frame(spark, "k STRING, b INT", right), "k", "a", 10
     )
-    assert_rows(joined, [(k, a, b) for (k, a), (other, b) in product(left, right) if k and k == other])
+    assert_rows(
+        joined, [(k, a, b) for (k, a), (other, b) in product(left, right) if k and k == other]
+    )
     per_task = [n for _, n in tuples(joined.groupBy(F.spark_partition_id()).count())]
     assert max(per_task) < sum(per_task) / 4
 
@@ -106,7 +116,9 @@ def test_components_of_long_chains_stars_and_random_links(spark):
     links += [(499, n) for n in range(400, 499)]
     links += [(rng.randrange(500, 700), rng.randrange(500, 700)) for _ in range(130)]
     expected = [(node, min(group)) for node, group in brute_force.components(links).items()]
-    assert_rows(components.connected_components(frame(spark, "a BIGINT, b BIGINT", links)), expected)
+    assert_rows(
+        components.connected_components(frame(spark, "a BIGINT, b BIGINT", links)), expected
+    )
 
 
 def random_texts(seed: int, count: int) -> list[str]:
@@ -117,7 +129,9 @@ def random_texts(seed: int, count: int) -> list[str]:
 @pytest.mark.parametrize("limit", [1, 2])
 def test_near_pairs_are_exactly_those_within_the_distance(spark, limit):
     left, right = random_texts(1, 60) + ["a" * 5000], random_texts(2, 60)
-    found = edits.near_pairs(frame(spark, "a STRING", zip(left)), frame(spark, "b STRING", zip(right)), limit)
+    found = edits.near_pairs(
+        frame(spark, "a STRING", zip(left)), frame(spark, "b STRING", zip(right)), limit
+    )
     measured = ((a, b, brute_force.edit_distance(a, b)) for a, b in product(left, right))
     assert_rows(found, [pair for pair in measured if pair[2] <= limit])
 
@@ -143,9 +157,13 @@ def test_setting_common_domains_aside_loses_no_overlap(spark, few_holders):
     }
     by_size = sorted(lists, key=lambda name: (len(lists[name]), name))
     pairs = [
-        (a, b, len(lists[a]), len(lists[b]), len(lists[a] & lists[b])) for a, b in combinations(by_size, 2)
+        (a, b, len(lists[a]), len(lists[b]), len(lists[a] & lists[b])) for a, b in combinations(
+            by_size, 2
+        )
     ]
-    found = overlap.overlapping_pairs(sized_entries(spark, lists), lambda n: F.ceil(n / 2), None, few_holders)
+    found = overlap.overlapping_pairs(
+        sized_entries(spark, lists), lambda n: F.ceil(n / 2), None, few_holders
+    )
     assert_rows(found, [pair for pair in pairs if 2 * pair[4] >= pair[2]])
 
 
@@ -185,7 +203,9 @@ def test_a_crowd_of_near_copies_becomes_a_family_without_all_its_pairs(spark, n_
 
 def test_guessing_first_changes_no_family(spark):
     rng = random.Random(0)
-    lists = {f"list{n}": set(rng.sample("abcdefghijklmnop", rng.randrange(2, 7))) for n in range(60)}
+    lists = {
+        f"list{n}": set(rng.sample("abcdefghijklmnop", rng.randrange(2, 7))) for n in range(60)
+    }
     similar = [
         (a, b)
         for a, b in combinations(lists, 2)

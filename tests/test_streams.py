@@ -1,4 +1,4 @@
-"""Streams end with the batch result, whatever the order of arrival and wherever they are stopped."""
+"""Streams end with the batch result, in any order of arrival and wherever they are stopped."""
 
 from collections import Counter
 
@@ -61,7 +61,9 @@ def replay(inbox, awkward_tables):
 
 
 def test_alerts(spark, inbox, replay, awkward_dir):
-    result = replay("run_log", lambda: runs.track_alerts(spark, inbox.arrivals, inbox.output), "outcomes")
+    result = replay(
+        "run_log", lambda: runs.track_alerts(spark, inbox.arrivals, inbox.output), "outcomes"
+    )
     assert_matches_sql(result, streams.ALERT_STREAM_SQL, awkward_dir)
 
 
@@ -76,28 +78,36 @@ def test_new_domains(data, inbox, replay):
     def job():
         return feeds.track_new_domains(inbox.arrivals, data.entries, inbox.output)
 
-    assert_matches_sql(replay("feed_versions", job, "output"), streams.NEW_DOMAIN_STREAM_SQL, data.folder)
+    assert_matches_sql(
+        replay("feed_versions", job, "output"), streams.NEW_DOMAIN_STREAM_SQL, data.folder
+    )
 
 
 def test_block_counts(data, inbox, replay):
     def job():
         return traffic.count_blocks(inbox.arrivals, data.entries, inbox.output)
 
-    assert_matches_sql(replay("traffic", job, "output"), streams.BLOCK_COUNT_STREAM_SQL, data.folder)
+    assert_matches_sql(
+        replay("traffic", job, "output"), streams.BLOCK_COUNT_STREAM_SQL, data.folder
+    )
 
 
 def test_bursts(data, inbox, replay):
     def job():
         return traffic.track_bursts(inbox.arrivals, data.entries, inbox.output)
 
-    assert_matches_sql(replay("traffic", job, "hits"), streams.BLOCKED_BURST_STREAM_SQL, data.folder)
+    assert_matches_sql(
+        replay("traffic", job, "hits"), streams.BLOCKED_BURST_STREAM_SQL, data.folder
+    )
 
 
 def test_request_windows(data, inbox, replay):
     def job():
         return requests.count_requests(inbox.arrivals, data.published, inbox.output)
 
-    assert_matches_sql(replay("requests", job, "visits"), streams.REQUEST_WINDOW_STREAM_SQL, data.folder)
+    assert_matches_sql(
+        replay("requests", job, "visits"), streams.REQUEST_WINDOW_STREAM_SQL, data.folder
+    )
 
 
 def test_merged_rules_and_their_change_log(spark, inbox, replay, awkward_dir):
@@ -112,17 +122,21 @@ def test_merged_rules_and_their_change_log(spark, inbox, replay, awkward_dir):
     assert rules == set(expected)
 
 
-def test_the_store_ends_with_the_newest_versions_and_logs_each_once(spark, inbox, replay, awkward_dir):
+def test_the_store_ends_with_the_newest_versions_and_logs_each_once(
+    spark, inbox, replay, awkward_dir
+):
     store = ListStore(spark, inbox.output)
     replay("feed_versions", lambda: feeds.keep_store_current(inbox.arrivals, store), "alerts")
     assert_matches_sql(store.entries().select("list_name", "domain"), NEWEST_SQL, awkward_dir)
-    logged = f"WITH {views.VERSIONS} SELECT list_name, run_id, run_ts, verdict FROM version_verdicts"
+    logged = f"WITH {views.VERSIONS} SELECT * EXCLUDE (n_domains) FROM version_verdicts"
     assert_matches_sql(store.run_log.read(), logged, awkward_dir)
 
 
 def test_store_alerts_carry_over_batches_and_ignore_late_versions(spark, inbox):
     store = ListStore(spark, inbox.output)
-    import_lines(store, lines_frame(spark, {"x": "# Blocklist: x\n# Source: https://x.example\nold"}))
+    import_lines(
+        store, lines_frame(spark, {"x": "# Blocklist: x\n# Source: https://x.example\nold"})
+    )
     batches = [
         [(1, 404, None), (3, 500, None)],
         [(2, 200, "late"), (4, 500, None), (5, 200, "a.b c"), (6, 200, "good"), (7, 503, None)],
@@ -132,7 +146,8 @@ def test_store_alerts_carry_over_batches_and_ignore_late_versions(spark, inbox):
         feeds.keep_store_current(inbox.arrivals, store)
     alerts = sorted(tuples(store.alerts.read().select("opened_run_id", "closed_at", "body")))
     assert [alert[:2] for alert in alerts] == [(1, at(days=6)), (5, at(days=6)), (7, None)]
-    assert "a[.]b c" in alerts[1][2] and "https://x.example" in alerts[1][2] and "503" in alerts[2][2]
+    assert "a[.]b c" in alerts[1][2] and "https://x.example" in alerts[1][2]
+    assert "503" in alerts[2][2]
 
 
 def test_a_late_outcome_changes_only_the_alerts_it_touches(spark, inbox):
@@ -162,6 +177,8 @@ def test_a_connection_completes_extends_or_joins_earlier_bursts(spark, inbox):
         hits = [(client, second) for client, seconds in batch.items() for second in seconds]
         rows = [(10 * s + client, at(seconds=s), client, None, "a.test") for client, s in hits]
         inbox.deliver(schemas.TRAFFIC, rows)
-        result = traffic.track_bursts(inbox.arrivals, entries_frame(spark, {"x": ["test"]}), inbox.output)
+        result = traffic.track_bursts(
+            inbox.arrivals, entries_frame(spark, {"x": ["test"]}), inbox.output
+        )
     bursts = [(1, 0, 600, 3), (2, 0, 3000, 11), (3, 0, 604, 7), (3, 9000, 9002, 3)]
     assert_rows(result, [(c, at(seconds=a), at(seconds=b), n, 1) for c, a, b, n in bursts])

@@ -1,8 +1,11 @@
 """Exact text files, however they are cut into splits and segments."""
 
 import random
+from collections.abc import Iterator
 
+import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from hostsieve.sources.paths import Folder
@@ -56,7 +59,9 @@ def test_files_come_out_sorted_and_whole(spark, tmp_path, distinct, large_file_b
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         write_files(
             Folder.at(spark, str(output)),
-            frame(spark, "file_name STRING, head STRING, tail STRING", [(n, "[", "]") for n in names]),
+            frame(
+                spark, "file_name STRING, head STRING, tail STRING", [(n, "[", "]") for n in names]
+            ),
             frame(spark, "file_name STRING, text STRING", rng.sample(rows, len(rows))),
             ["text"],
             F.col("text"),
@@ -77,3 +82,21 @@ def test_a_failed_write_leaves_the_folder_as_it_was(spark, tmp_path):
     with pytest.raises(Exception, match="stop"):
         write_files(Folder.at(spark, str(tmp_path)), rows.limit(1), rows, ["text"], failing)
     assert folder_contents(tmp_path) == {"list": "old\n"}
+
+
+def test_a_task_that_fails_halfway_and_is_retried_writes_nothing_twice(spark, tmp_path):
+    @F.pandas_udf("string")
+    def flaky(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for place, texts in enumerate(batches):
+            if place == 2 and TaskContext.get().attemptNumber() == 0:
+                (tmp_path / "failed").touch()
+                raise RuntimeError("lost")
+            yield texts
+
+    texts = [f"{n:03}" for n in range(400)]
+    rows = frame(spark, "file_name STRING, text STRING", [("list", text) for text in texts])
+    folder = Folder.at(spark, str(tmp_path / "out"))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        write_files(folder, rows.limit(1), rows, ["text"], flaky("text"))
+    assert (tmp_path / "failed").exists()
+    assert folder_contents(tmp_path / "out") == {"list": "\n".join(texts) + "\n"}
