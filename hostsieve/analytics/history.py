@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from hostsieve.functions.times import hours_between
 from hostsieve.operators import versions
-from hostsieve.operators.versions import VERSION
+from hostsieve.operators.versions import RUN_ORDER, VERSION
 from hostsieve.scale.copies import copied_originals, extend_to_copies, find_copies, only_originals
-from hostsieve.scale.joins import fan_out_join, lookup_join
+from hostsieve.scale.joins import fan_out_join
 from hostsieve.scale.ordering import with_recent
 from hostsieve.scale.overlap import overlapping_pairs, shareable_entries
 from hostsieve.scale.scratch import materialize
@@ -15,18 +15,8 @@ from hostsieve.scale.scratch import materialize
 
 def churn(accepted: DataFrame) -> DataFrame:
     """How many domains each version adds to and removes from the one before it."""
-    accepted = materialize(accepted)
-    runs = versions.succession(accepted)
-    counts = (
-        versions.changes(versions.holdings(accepted), runs)
-        .groupBy(*VERSION)
-        .agg(F.count_if("added").alias("n_added"), F.count_if(~F.col("added")).alias("n_removed"))
-    )
-    return (
-        runs.select(*VERSION, "run_ts", "previous_run_id", "n_domains")
-        .join(counts, VERSION, "left")
-        .fillna(0, ["n_added", "n_removed"])
-    )
+    sizes = map(_size_of, ("domains", "added", "removed"))
+    return versions.differences(accepted).select(*VERSION, "run_ts", "previous_run_id", *sizes)
 
 
 def size_anomalies(
@@ -38,12 +28,12 @@ def size_anomalies(
 ) -> DataFrame:
     """Versions far smaller or larger than the median of the list's preceding versions."""
     size, baseline = F.col("n_domains"), F.col("baseline")
-    sizes = accepted.select(*VERSION, "run_ts", F.size("domains").cast("bigint").alias("n_domains"))
+    sizes = accepted.select(*VERSION, "run_ts", _size_of("domains"))
     flag = F.when(size < baseline * shrunk_below, "shrunk").when(
         size > baseline * swollen_above, "swollen"
     )
     return (
-        with_recent(sizes.distinct(), ["list_name"], ["run_ts", "run_id"], "n_domains", lookback)
+        with_recent(sizes.distinct(), ["list_name"], RUN_ORDER, "n_domains", lookback)
         .where(F.size("recent") >= min_history)
         .withColumn("baseline", _median(F.col("recent")))
         .select(*VERSION, size, baseline, flag.alias("flag"))
@@ -53,15 +43,15 @@ def size_anomalies(
 
 def adoptions(accepted: DataFrame) -> DataFrame:
     """When each list first took up each domain that was not in its very first version."""
-    accepted = materialize(accepted)
-    run = F.struct("run_ts", "run_id")
-    debuts = accepted.groupBy("list_name").agg(F.min(run).alias("debut"))
-    marked = lookup_join(accepted, debuts, "list_name").withColumn("debut", run == F.col("debut"))
     return (
-        versions.holdings(marked)
+        versions.differences(accepted)
+        .withColumn("domain", F.explode_outer("added"))
         .groupBy("list_name", "domain")
-        .agg(F.min("run_ts").alias("adopted_at"), F.bool_or("debut").alias("from_start"))
-        .where(~F.col("from_start"))
+        .agg(
+            F.min("run_ts").alias("adopted_at"),
+            F.bool_or(F.col("previous_run_id").isNull()).alias("from_start"),
+        )
+        .where(F.col("domain").isNotNull() & ~F.col("from_start"))
         .drop("from_start")
     )
 
@@ -107,6 +97,10 @@ def lead_lag(accepted: DataFrame, min_shared: int = 3) -> DataFrame:
     )
 
 
+def _size_of(name: str) -> Column:
+    return F.size(name).cast("bigint").alias(f"n_{name}")
+
+
 def _median(values: Column) -> Column:
     ordered, size = F.sort_array(values), F.size(values)
     return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2

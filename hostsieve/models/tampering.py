@@ -36,7 +36,7 @@ def screen_versions(
     that reaches so far, whichever is larger. A version rarer than `one_in` is `held_back`.
     A list's first version has nothing to be compared with and gives no row.
     """
-    updates = materialize(_additions(materialize(accepted), _reach(traffic, allowlist)))
+    updates = materialize(_additions(accepted, _reach(traffic, allowlist)))
     pooled = updates.agg(
         F.struct(
             ((F.sum("n_in_use") + 1) / (F.sum("n_added") + 2)).alias("share"),
@@ -69,26 +69,23 @@ def screen_versions(
 
 def _additions(accepted: DataFrame, reach: DataFrame) -> DataFrame:
     """Per version after a list's first, the `_AMOUNTS` of its additions and the `widest` one."""
-    runs, held = versions.succession(accepted), versions.holdings(accepted)
-    added = versions.changes(held, runs).where("added").join(runs, VERSION)
-    pioneers = held.groupBy("domain").agg(F.min(F.struct("run_ts", "list_name")).alias("first"))
+    added = versions.differences(accepted).withColumn("domain", F.explode_outer("added"))
+    added = materialize(added.select(*VERSION, "run_ts", "previous_run_id", "domain"))
+    pioneers = added.groupBy("domain").agg(F.min(F.struct("run_ts", "list_name")).alias("first"))
     first = F.col("first")
     vouched = (first["run_ts"] < F.col("run_ts")) & (first["list_name"] != F.col("list_name"))
-    zones = lookup_join(added, pioneers, "domain").withColumn(
-        "zone", F.when(~vouched, fold(F.col("domain")))
-    )
-    totals = (
+    later = lookup_join(added.dropna(subset="previous_run_id"), pioneers, "domain", "left")
+    zones = later.withColumn("zone", F.when(~vouched, fold(F.col("domain"))))
+    return (
         lookup_join(zones, reach, "zone", "left")
-        .groupBy(*VERSION)
+        .groupBy(*VERSION, "run_ts")
         .agg(
-            F.count("*").alias("n_added"),
+            F.count("domain").alias("n_added"),
             F.count("reach").alias("n_in_use"),
-            F.sum(F.log("reach")).alias("log_reach"),
+            F.coalesce(F.sum(F.log("reach")), F.lit(0.0)).alias("log_reach"),
             F.max(F.when(F.col("reach") > 0, F.struct("reach", "domain"))).alias("widest"),
         )
     )
-    updates = runs.where(F.col("previous_run_id").isNotNull())
-    return updates.join(totals, VERSION, "left").fillna(0, _AMOUNTS)
 
 
 def _reach(traffic: DataFrame, allowlist: DataFrame) -> DataFrame:

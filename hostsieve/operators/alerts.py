@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostsieve.operators.registry import current_sources
+from hostsieve.operators.versions import RUN_ORDER
 from hostsieve.scale.ordering import with_preceding
 
 # Each kind of alert, the verdict that raises it and how its title starts.
@@ -15,8 +16,6 @@ KINDS = {
     "format": ("invalid_syntax", "Invalid Blocklist Format: "),
 }
 
-RUN_ORDER = ["run_ts", "run_id"]
-
 
 def per_kind(outcomes: DataFrame) -> DataFrame:
     """One row per outcome and `kind` that it `raises` or, being `ok`, clears; adds the `title`."""

@@ -42,7 +42,9 @@ def as_rules(entries: DataFrame, *keep: str) -> DataFrame:
     return with_folded(entries, "domain", "rule").select(*keep, "rule").distinct()
 
 
-def covering(names: DataFrame, name: str, rules: DataFrame, within: tuple = ()) -> DataFrame:
+def covering(
+    names: DataFrame, name: str, rules: DataFrame, within: tuple[str, ...] = ()
+) -> DataFrame:
     """Join folded names to every `rule` that covers them and agrees in the `within` columns."""
     zones = with_zones(names, name).withColumnRenamed("zone", "rule")
     return lookup_join(zones, rules, [*within, "rule"])

@@ -32,7 +32,8 @@ def list_names(lines: DataFrame) -> DataFrame:
 def entry_lines(lines: DataFrame) -> DataFrame:
     """`list_name` and `domain` of every entry line, repeats included, without a shuffle."""
     trimmed = lines.select("list_name", once(trim_line(F.col("line"))).alias("domain"))
-    return trimmed.where(is_entry(F.col("domain")))
+    # Saying that names are never null keeps two uses of this alike, so that they share a shuffle.
+    return trimmed.where(F.col("list_name").isNotNull() & is_entry(F.col("domain")))
 
 
 def entries(lines: DataFrame) -> DataFrame:

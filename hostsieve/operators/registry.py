@@ -4,6 +4,7 @@ Names should be unique but may repeat. A refresh then downloads the last entry o
 a ruleset credits the first.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -40,6 +41,6 @@ def provenance(registry: DataFrame, run_at: datetime) -> DataFrame:
     )
 
 
-def _entry_per_name(registry: DataFrame, pick, columns: tuple[str, ...]) -> DataFrame:
+def _entry_per_name(registry: DataFrame, pick: Callable, columns: tuple[str, ...]) -> DataFrame:
     named = registry.where(F.col("list_name").isNotNull())
     return named.groupBy("list_name").agg(*(pick(name, "pos").alias(name) for name in columns))

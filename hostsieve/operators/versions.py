@@ -11,9 +11,11 @@ from hostsieve.functions import feeds
 from hostsieve.functions.text import once, without_crs
 from hostsieve.scale.joins import lookup_join
 from hostsieve.scale.ordering import with_preceding
-from hostsieve.scale.scratch import materialize
 
 VERSION = ["list_name", "run_id"]
+RUN_ORDER = ["run_ts", "run_id"]
+
+_EVENT = ["list_name", *RUN_ORDER, "domain"]
 
 
 def split_lines(downloads: DataFrame) -> DataFrame:
@@ -52,16 +54,16 @@ def holdings(versions: DataFrame) -> DataFrame:
 
 def newest(runs: DataFrame) -> DataFrame:
     """Each list's last `run_ts` and `run_id`."""
-    last = F.max(F.struct("run_ts", "run_id")).alias("last")
+    last = F.max(F.struct(*RUN_ORDER)).alias("last")
     return runs.groupBy("list_name").agg(last).select("list_name", "last.*")
 
 
 def later_than(runs: DataFrame, marks: DataFrame) -> DataFrame:
     """The runs that come after their list's one row in `marks`, or whose list has none."""
     mark = F.col("mark")
-    by_list = marks.select("list_name", F.struct("run_ts", "run_id").alias("mark"))
+    by_list = marks.select("list_name", F.struct(*RUN_ORDER).alias("mark"))
     marked = lookup_join(runs, by_list, "list_name", "left")
-    return marked.where(mark.isNull() | (F.struct("run_ts", "run_id") > mark)).drop("mark")
+    return marked.where(mark.isNull() | (F.struct(*RUN_ORDER) > mark)).drop("mark")
 
 
 def entries_of(versions: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -70,68 +72,62 @@ def entries_of(versions: DataFrame, chosen: DataFrame) -> DataFrame:
     return holdings(picked).select("list_name", "domain")
 
 
-def succession(versions: DataFrame) -> DataFrame:
-    """Each distinct version with its `n_domains` and the list's `previous_run_id`."""
-    size = F.size("domains").cast("bigint").alias("n_domains")
-    runs = versions.select(*VERSION, "run_ts", size).distinct()
-    previous = {"previous_run_id": F.col("run_id")}
-    return materialize(with_preceding(runs, ["list_name"], ["run_ts", "run_id"], last=previous))
-
-
-def changes(held: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each `domain` that one of `runs` has `added` to its list, or else removed from it.
+def differences(versions: DataFrame) -> DataFrame:
+    """Add to each distinct version its `previous_run_id` and the domains `added` and `removed`.
 
-    `held` has `list_name`, `run_id` and `domain`; rows with a null `run_id` are what the list held
-    before its first run. Every row is noted at its own version and at the next one, and a domain
-    noted only once at a version has changed there. No two versions are ever joined whole.
+    Versions are compared as arrays, so only the few domains that change ever become rows.
     """
-    links = runs.selectExpr("list_name AS owner", "previous_run_id", "run_id AS next_run_id")
-    precedes = F.expr("list_name = owner AND run_id <=> previous_run_id")
-    notes = F.array(
-        F.struct(F.col("run_id"), F.lit(True).alias("present")),
-        F.struct(F.col("next_run_id").alias("run_id"), F.lit(False).alias("present")),
-    )
+    previous = {"previous_run_id": F.col("run_id"), "before": F.col("domains")}
+    before = F.coalesce("before", F.array())
     return (
-        held.join(links, precedes, "left")
-        .select("list_name", "domain", F.inline(notes))
-        .where(F.col("run_id").isNotNull())
-        .groupBy(*VERSION, "domain")
-        .agg(F.bool_and("present").alias("added"), F.bool_or("present").alias("held"))
-        .where(F.col("added") | ~F.col("held"))
-        .drop("held")
+        with_preceding(versions.dropDuplicates(VERSION), ["list_name"], RUN_ORDER, last=previous)
+        .withColumn("added", F.array_except("domains", before))
+        .withColumn("removed", F.array_except(before, "domains"))
+        .drop("before")
     )
 
 
-def intervals(changed: DataFrame) -> DataFrame:
-    """Pair each addition with the removal that follows it; `changed` also has `run_ts`."""
-    one_entry = Window.partitionBy("list_name", "domain").orderBy("run_ts", "run_id")
+def entry_intervals(versions: DataFrame, ongoing: DataFrame | None = None) -> DataFrame:
+    """When each domain entered and left each list.
+
+    `ongoing` are open intervals of the same lists from before these versions. They come back too,
+    closed if the domain has left.
+    """
+    steps = differences(versions)
+    changed = F.posexplode_outer(F.concat("added", "removed")).alias("place", "domain")
+    events = (
+        steps.select("list_name", *RUN_ORDER, F.size("added").alias("n_added"), changed)
+        .where(F.col("domain").isNotNull())
+        .select(*_EVENT, (F.col("place") < F.col("n_added")).alias("enters"))
+    )
+    if ongoing is not None:
+        events = _continue(ongoing, events, steps.where(F.col("previous_run_id").isNull()))
+    one_entry = Window.partitionBy("list_name", "domain").orderBy(*RUN_ORDER)
     return (
-        changed.withColumn("removal", F.lead(F.struct("run_ts", "run_id")).over(one_entry))
-        .where("added")
+        events.withColumn("leaves", F.lead(F.struct(*RUN_ORDER)).over(one_entry))
+        .where("enters")
         .select(
             "list_name",
             "domain",
             F.col("run_id").alias("from_run_id"),
             F.col("run_ts").alias("valid_from"),
-            F.col("removal.run_ts").alias("valid_to"),
-            F.col("removal.run_id").alias("to_run_id"),
+            F.col("leaves.run_ts").alias("valid_to"),
+            F.col("leaves.run_id").alias("to_run_id"),
         )
     )
 
 
-def entry_intervals(versions: DataFrame, ongoing: DataFrame | None = None) -> DataFrame:
-    """When each domain entered and left each list, over accepted versions that are cheap to read.
+def _continue(ongoing: DataFrame, events: DataFrame, first_versions: DataFrame) -> DataFrame:
+    """Correct events that assume empty lists for the domains that the lists already held.
 
-    `ongoing` are open intervals of the same lists from before these versions. They come back too,
-    closed if the domain has left.
+    All of those leave at the first version; where one also enters there, the two events cancel.
     """
-    runs = succession(versions)
-    held = holdings(versions).select(*VERSION, "domain")
-    if ongoing is not None:
-        held = held.unionByName(ongoing.select("list_name", "domain"), allowMissingColumns=True)
-    changed = changes(held, runs).join(runs.select(*VERSION, "run_ts"), VERSION)
-    if ongoing is not None:
-        starts = {"from_run_id": "run_id", "valid_from": "run_ts"}
-        earlier = ongoing.withColumnsRenamed(starts).withColumn("added", F.lit(True))
-        changed = changed.unionByName(earlier.select(*changed.columns))
-    return intervals(changed)
+    leaving = lookup_join(ongoing, first_versions, "list_name").select(*_EVENT, F.lit(False))
+    entered = ongoing.select("list_name", "valid_from", "from_run_id", "domain", F.lit(True))
+    return (
+        events.union(leaving)
+        .groupBy(*_EVENT)
+        .agg(F.when(F.count("*") == 1, F.bool_or("enters")).alias("enters"))
+        .dropna(subset="enters")
+        .union(entered)
+    )

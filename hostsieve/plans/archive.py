@@ -72,13 +72,21 @@ class EntryHistory:
         fresh = materialize(versions.later_than(accepted, versions.newest(last_changes)))
         known = self._table.read(matching=fresh.select("list_name").distinct())
         ongoing = materialize(known.where(F.col("valid_to").isNull()))
-        label = f"load-{len(self._table.labels())}"
-        self._table.replace(ongoing, versions.entry_intervals(fresh, ongoing), label)
+        self._replace(ongoing, versions.entry_intervals(fresh, ongoing))
+
+    def rebuild(self, accepted: DataFrame) -> None:
+        """Work out some lists' history anew from all their versions, as a late version requires."""
+        everything = materialize(accepted)
+        known = self._table.read(matching=everything.select("list_name").distinct())
+        self._replace(known, versions.entry_intervals(everything))
 
     def read(self) -> DataFrame:
         """One row per list, domain and unbroken stay; `valid_to` is null while it lasts."""
         return self._table.read().drop("to_run_id")
 
+    def _replace(self, old: DataFrame, new: DataFrame) -> None:
+        self._table.replace(old, new, f"load-{len(self._table.labels())}")
+
 
 def _listed(chosen: DataFrame, manifest: DataFrame) -> DataFrame:
     """Manifest details for versions: their run, and the source and licence known so far."""

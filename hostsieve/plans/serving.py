@@ -68,7 +68,7 @@ def serve_log(
     members = requests.members(answers.rules.unseen(selections, ["ruleset_id"]))
     members = materialize(members.select("ruleset_id", "list_name").distinct())
     rules = merge.merge_selections(store.entries(manifest), members, "ruleset_id")
-    answers.rules.append(rules, label)
+    answers.rules.append(rules.sortWithinPartitions("ruleset_id"), label)
 
     sizes = answers.rules.read().groupBy("ruleset_id").agg(F.count("*").alias("n_rules"))
     headers = merge.ruleset_headers(selections, registry, publisher)

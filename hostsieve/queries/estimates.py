@@ -42,5 +42,5 @@ def approx_subscriber_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_entry_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how long domains stay on each list before they are removed."""
-    accepted = materialize(Dataset(spark, data_dir).accepted_versions)
+    accepted = Dataset(spark, data_dir).accepted_versions
     return sketches.lifetime_percentiles(versions.entry_intervals(accepted))

@@ -51,12 +51,13 @@ def measure_files(
 
 
 def _splits(spark: SparkSession, sizes: dict[str, int], split_bytes: int) -> DataFrame:
-    names, lengths = pa.array(list(sizes), pa.string()), pa.array(sizes.values(), pa.int64())
+    # Made from Python rows, the listing has no size estimate. With one, the planner would take the
+    # lines read from it to be just as small, and broadcast them.
+    files = spark.createDataFrame(list(sizes.items()), "file_name STRING, n_bytes BIGINT")
     last_byte = F.greatest(F.col("n_bytes") - 1, F.lit(0))
-    splits = (
-        spark.createDataFrame(pa.table({"file_name": names, "n_bytes": lengths}))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), last_byte, F.lit(split_bytes))))
-        .select("file_name", "start", F.least(F.col("start") + split_bytes, "n_bytes").alias("end"))
+    starts = F.explode(F.sequence(F.lit(0), last_byte, F.lit(split_bytes)))
+    splits = files.withColumn("start", starts).select(
+        "file_name", "start", F.least(F.col("start") + split_bytes, "n_bytes").alias("end")
     )
     return _spread(splits, sizes)
 

@@ -194,20 +194,14 @@ def _traffic(rng):
 
     processes = [None, "(unknown)", "mail", "Mail", ""]
     return [
-        (n, moment(), rng.choice(CLIENTS), rng.choice(processes), _host(rng)) for n in range(
-            -3, 600
-        )
+        (n, moment(), rng.choice(CLIENTS), rng.choice(processes), _host(rng))
+        for n in range(-3, 600)
     ]
 
 
 def _source(rng):
-    urls = ["https://one.example/a"] * 6 + [
-        "HTTP://ONE.example:80",
-        "two.example",
-        "x://",
-        "",
-        None,
-    ]
+    odd_urls = ["HTTP://ONE.example:80", "two.example", "x://", "", None]
+    urls = ["https://one.example/a"] * 6 + odd_urls
     texts = [None, "", 'Ünï "code" \\']
     licenses = ["MIT", "MIT", "mit", "Unknown", "", None]
     return [rng.choice(pool) for pool in (texts, urls, texts, licenses, texts)]

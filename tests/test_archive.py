@@ -33,3 +33,15 @@ def test_instalments_and_repeats_give_the_history_of_one_load(
     for rows in (in_order[:27], in_order[10:80], in_order, in_order[:50]):
         history.load(versions.accepted(frame(spark, schemas.FEED_VERSIONS, rows)))
     assert_matches_sql(history.read(), ENTRY_INTERVALS_SQL, awkward_dir)
+
+
+def test_a_late_version_is_taken_in_by_rebuilding_its_list(spark, tmp_path):
+    def accepted(*bodies):
+        rows = [(name, day, at(days=day), 200, body) for name, day, body in bodies]
+        return versions.accepted(frame(spark, schemas.FEED_VERSIONS, rows))
+
+    history = archive.EntryHistory(spark, str(tmp_path))
+    history.load(accepted(("a", 1, "x"), ("a", 3, "y"), ("b", 1, "z")))
+    history.rebuild(accepted(("a", 1, "x"), ("a", 2, "y"), ("a", 3, "y")))
+    stays = history.read().select("domain", "from_run_id", "valid_to")
+    assert_rows(stays, [("x", 1, at(days=2)), ("y", 2, None), ("z", 1, None)])

@@ -57,9 +57,8 @@ def test_a_store_through_its_life(run, tmp_path):
 
 def test_a_query_can_be_saved(spark, run, tmp_path, awkward_dir, awkward_tables):
     run(f"query config_check {awkward_dir} --save ~/result")
-    assert spark.read.parquet(str(tmp_path / "result")).count() == len(
-        awkward_tables["config_files"]
-    )
+    saved = spark.read.parquet(str(tmp_path / "result"))
+    assert saved.count() == len(awkward_tables["config_files"])
 
 
 def test_an_unusable_registry_is_a_message_and_a_failure(spark, tmp_path, capsys):

@@ -157,9 +157,8 @@ def test_setting_common_domains_aside_loses_no_overlap(spark, few_holders):
     }
     by_size = sorted(lists, key=lambda name: (len(lists[name]), name))
     pairs = [
-        (a, b, len(lists[a]), len(lists[b]), len(lists[a] & lists[b])) for a, b in combinations(
-            by_size, 2
-        )
+        (a, b, len(lists[a]), len(lists[b]), len(lists[a] & lists[b]))
+        for a, b in combinations(by_size, 2)
     ]
     found = overlap.overlapping_pairs(
         sized_entries(spark, lists), lambda n: F.ceil(n / 2), None, few_holders

@@ -40,6 +40,12 @@ def test_lines_and_their_numbers_do_not_depend_on_the_splits(spark, tmp_path, sp
     )
 
 
+def test_lines_are_not_mistaken_for_a_table_small_enough_to_broadcast(spark, tmp_path):
+    lines = read_lines(spark, Folder.at(spark, str(tmp_path)), {"huge.txt": 1 << 40})
+    plan = lines.join(lines, "line")._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan
+
+
 def test_bytes_that_are_not_utf8_become_replacement_characters(spark, tmp_path):
     # Corrupted on purpose for this test.
     (tmp_path / "bad.txt").write_bytes(b"caf\xe9.example\nfine.example\n")
