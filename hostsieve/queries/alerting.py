@@ -6,6 +6,7 @@ from hostsieve.analytics import reliability
 from hostsieve.operators import alerts
 from hostsieve.queries import views
 from hostsieve.queries.dataset import Dataset
+from hostsieve.queries.validation import INVALID_SAMPLES_SQL
 
 
 def alert_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +15,30 @@ def alert_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return data.current_run().alert_actions(data.alert_issues)
 
 
+ALERT_RECONCILE_SQL = f"""WITH {views.VERDICTS}, {views.SOURCES},
+kinds(kind, raised_by, prefix, problem) AS (VALUES
+    ('fetch', 'fetch_error', 'Error fetching blocklist: ', ' could not be downloaded.'),
+    ('format', 'invalid_syntax', 'Invalid Blocklist Format: ', ' is no plain domain list.')),
+evidence AS (
+    SELECT list_name, 'fetch' AS kind, 'HTTP status: ' || http_status AS text FROM fetches
+    UNION ALL
+    SELECT list_name, 'format',
+           'First invalid lines:' || string_agg(chr(10) || sample, '' ORDER BY rank)
+    FROM ({INVALID_SAMPLES_SQL}) GROUP BY list_name),
+newest AS (
+    SELECT title, max(issue_id) AS issue_id FROM alert_issues WHERE state = 'open' GROUP BY 1)
+SELECT list_name, kind,
+       CASE WHEN verdict = 'ok' THEN 'close' WHEN issue_id IS NULL THEN 'open' ELSE 'suppress'
+       END AS action, title, issue_id,
+       CASE WHEN action = 'open' THEN concat_ws(
+           chr(10), 'The feed of ' || list_name || problem, 'URL: ' || url, text,
+           'Its last good version, if there is one, stays published.') END AS body
+FROM (SELECT *, prefix || list_name AS title
+      FROM verdicts JOIN kinds ON verdict IN ('ok', raised_by))
+LEFT JOIN newest USING (title) JOIN sources USING (list_name)
+LEFT JOIN evidence USING (list_name, kind) WHERE verdict <> 'ok' OR issue_id IS NOT NULL"""
+
+
 def alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the run log into every alert action that it implies."""
     return alerts.history(Dataset(spark, data_dir).run_log)

@@ -80,11 +80,39 @@ def list_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.greedy_cover(Dataset(spark, data_dir).entries)
 
 
+LIST_COVER_SQL = f"""WITH RECURSIVE {views.ENTRIES},
+picks AS (
+    SELECT []::VARCHAR[] AS names, 0::BIGINT AS n_new
+    UNION ALL (
+        WITH covered AS (SELECT domain FROM entries SEMI JOIN picks ON list_name IN names)
+        SELECT list_append(names, list_name), count(*)
+        FROM entries ANTI JOIN covered USING (domain) JOIN picks ON len(names) < 20
+        GROUP BY names, list_name ORDER BY count(*) DESC, list_name LIMIT 1))
+SELECT len(names)::INT AS step, names[-1] AS list_name, n_new,
+       (sum(n_new) OVER (ORDER BY len(names)))::BIGINT AS n_covered,
+       n_covered / (SELECT count(DISTINCT domain) FROM entries) AS coverage
+FROM picks WHERE step > 0"""
+
+
 def list_trust(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each list by how well other well-rated lists confirm its entries."""
     return similarity.trust(Dataset(spark, data_dir).entries)
 
 
+LIST_TRUST_SQL = f"""WITH RECURSIVE {views.ENTRIES},
+ratings AS (
+    SELECT 0 AS step, list_name, count(*) AS n_entries, 0.5::DOUBLE AS trust
+    FROM entries GROUP BY list_name
+    UNION ALL
+    SELECT step + 1, list_name, count(*), 0.1 + 0.8 * avg(1 - coalesce(doubt, 1))
+    FROM (SELECT step, list_name, product(1 - trust) OVER others AS doubt
+          FROM ratings JOIN entries USING (list_name) WHERE step < 10
+          WINDOW others AS (PARTITION BY domain ROWS BETWEEN UNBOUNDED PRECEDING
+                            AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW))
+    GROUP BY step, list_name)
+SELECT list_name, n_entries, trust FROM ratings WHERE step = 10"""
+
+
 def preset_marginal_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many new rules each member adds to its preset."""
     data = Dataset(spark, data_dir)

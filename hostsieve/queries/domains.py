@@ -6,6 +6,19 @@ from hostsieve.analytics import domains
 from hostsieve.queries import views
 from hostsieve.queries.dataset import Dataset
 
+# Two different sites are one edit apart exactly if they have a hole in common.
+_HOLES = rf"""{views.RULES},
+sites AS (
+    SELECT regexp_extract(name, '[^.]*\.[^.]*$') AS site, trusted,
+           count(DISTINCT list_name) AS n_lists
+    FROM (SELECT rule AS name, false AS trusted, list_name FROM rules
+          UNION ALL SELECT {views.folded("domain")}, true, NULL FROM allowlist)
+    WHERE contains(name, '.') GROUP BY ALL),
+holes AS (
+    SELECT *, left(site, place) AS front, substr(site, place + 1 + width) AS back
+    FROM (SELECT *, unnest([0, 1]) AS width
+          FROM (SELECT *, unnest(range(length(site) + 1)) AS place FROM sites)))"""
+
 
 def domain_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index each blocked domain to the lists that hold it, to answer why it is blocked."""
@@ -64,17 +77,7 @@ def lookalike_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     return domains.lookalikes(data.entries, data.allowlist)
 
 
-LOOKALIKE_DOMAINS_SQL = rf"""WITH {views.RULES},
-sites AS (
-    SELECT regexp_extract(name, '[^.]*\.[^.]*$') AS site, trusted,
-           count(DISTINCT list_name) AS n_lists
-    FROM (SELECT rule AS name, false AS trusted, list_name FROM rules
-          UNION ALL SELECT {views.folded("domain")}, true, NULL FROM allowlist)
-    WHERE contains(name, '.') GROUP BY ALL),
-holes AS (
-    SELECT *, left(site, place) AS front, substr(site, place + 1 + width) AS back
-    FROM (SELECT *, unnest([0, 1]) AS width
-          FROM (SELECT *, unnest(range(length(site) + 1)) AS place FROM sites)))
+LOOKALIKE_DOMAINS_SQL = f"""WITH {_HOLES}
 SELECT DISTINCT l.site AS listed_site, t.site AS trusted_site, l.n_lists
 FROM holes l JOIN holes t USING (front, back)
 WHERE NOT l.trusted AND t.trusted AND l.site <> t.site"""
@@ -83,3 +86,14 @@ WHERE NOT l.trusted AND t.trusted AND l.site <> t.site"""
 def lookalike_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uncover campaigns of serially numbered or slightly varied sites among the blocked ones."""
     return domains.lookalike_clusters(Dataset(spark, data_dir).entries)
+
+
+LOOKALIKE_CLUSTERS_SQL = f"""WITH RECURSIVE {_HOLES},
+listed AS (SELECT * FROM holes WHERE NOT trusted AND length(site) >= 10),
+links AS (
+    SELECT DISTINCT a.site AS relative, b.site AS neighbour
+    FROM listed a JOIN listed b USING (front, back) WHERE a.site <> b.site),
+kin AS (
+    SELECT relative AS site, relative FROM links
+    UNION SELECT site, neighbour FROM kin JOIN links USING (relative))
+SELECT site, min(relative) AS cluster_name, count(*) AS n_sites FROM kin GROUP BY site"""

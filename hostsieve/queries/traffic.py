@@ -121,3 +121,17 @@ def suspicion_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread suspicion from known harmful hosts to others that the same machines contact."""
     data = Dataset(spark, data_dir)
     return traffic.spread_suspicion(data.traffic, data.entries)
+
+
+SUSPICION_PROPAGATION_SQL = f"""WITH RECURSIVE {views.HITS},
+links AS (SELECT DISTINCT client_id, host FROM connections WHERE client_id NOT NULL AND host <> ''),
+known AS (SELECT host FROM hits WHERE list_name LIKE '%malware%' OR list_name LIKE '%phishing%'),
+scores AS (
+    SELECT 0 AS step, host, count(*) AS n_clients, (host IN (FROM known))::DOUBLE AS score
+    FROM links GROUP BY host
+    UNION ALL
+    SELECT step + 1, host, count(*), if(host IN (FROM known), 1, 0.85 * avg(client_score))
+    FROM (SELECT step, host, avg(score) OVER (PARTITION BY client_id) AS client_score
+          FROM scores JOIN links USING (host) WHERE step < 10)
+    GROUP BY step, host)
+SELECT host, n_clients, score FROM scores ANTI JOIN known USING (host) WHERE step = 10"""
