@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostsieve.operators import versions
-from hostsieve.operators.versions import VERSION
-from hostsieve.plans.refresh import IMPORT_LABEL
 from hostsieve.scale.scratch import materialize
 from hostsieve.sources.commits import KeyedTable
 from hostsieve.sources.store import ListStore
@@ -23,33 +21,30 @@ def publish_newest(store: ListStore, accepted: DataFrame, label: str) -> DataFra
 
     Imported lists count as older than any version. Returns the manifest rows written.
     """
-    manifest = store.manifest.read(before=label)
-    current = manifest.dropna(subset="run_id").withColumnRenamed("processed_at", "run_ts")
-    chosen = materialize(versions.later_than(versions.newest(accepted), current))
-    return store.publish(_listed(chosen, manifest), versions.entries_of(accepted, chosen), label)
+    newer = _load_newer(store, accepted, store.manifest.read(before=label), label)
+    return store.manifest.upsert(newer, label).drop("deleted")
 
 
 def roll_back(store: ListStore, accepted: DataFrame, moment: datetime) -> None:
     """Restore every list to its last accepted version at or before `moment`, all at once.
 
-    A list without such a version goes back to its imported entries, or is withdrawn if it had
-    none. Lists that are already right are not rewritten, and the archive is only read.
+    A version that the store once held, or else the imported list, is only pointed to again. The
+    archive supplies versions that the store has missed. Lists that had none yet are withdrawn.
     """
     label = f"rollback-{len(store.manifest.labels())}-to-{moment.timestamp()}"
-    manifest = store.manifest.read()
-    early = accepted.where(F.col("run_ts") <= F.lit(moment))
-    targets = materialize(versions.newest(early))
-    chosen = targets.join(manifest, VERSION, "left_anti")
-    entries = versions.entries_of(early, chosen)
-    restored = store.write_load(_listed(chosen, manifest), entries, label)
-    reverted = (
-        manifest.where(F.col("run_id").isNotNull() & (F.col("processed_at") > F.lit(moment)))
-        .select("list_name")
-        .join(targets, "list_name", "left_anti")
-        .join(store.manifest.written(IMPORT_LABEL), "list_name", "left")
+    # Imported lists have no run, and null sorts first.
+    run_ts = F.when(F.col("run_id").isNotNull(), F.col("processed_at"))
+    latest = F.max_by(F.struct(*store.manifest.columns), F.struct(run_ts, "run_id", "change_no"))
+    held_then = materialize(
+        store.manifest.history()
+        .where(run_ts.isNull() | (run_ts <= F.lit(moment)))
+        .groupBy("list_name")
+        .agg(latest.alias("row"))
+        .select("row.*")
     )
-    changes = restored.unionByName(reverted).withColumn("deleted", F.col("load").isNull())
-    store.manifest.upsert(changes, label)
+    missed = _load_newer(store, accepted.where(F.col("run_ts") <= F.lit(moment)), held_then, label)
+    restored = held_then.join(missed, "list_name", "left_anti").unionByName(missed)
+    store.manifest.replace(store.manifest.read(), restored, label)
 
 
 class EntryHistory:
@@ -88,7 +83,13 @@ class EntryHistory:
         self._table.replace(old, new, f"load-{len(self._table.labels())}")
 
 
-def _listed(chosen: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Manifest details for versions: their run, and the source and licence known so far."""
-    origins = manifest.select("list_name", "url", "license", "license_url")
-    return chosen.withColumnRenamed("run_ts", "processed_at").join(origins, "list_name", "left")
+def _load_newer(store: ListStore, accepted: DataFrame, held: DataFrame, label: str) -> DataFrame:
+    """Store each list's last version that is later than its manifest row in `held`.
+
+    Returns the manifest rows that would publish them, with the source and licence known so far.
+    """
+    marks = held.dropna(subset="run_id").withColumnRenamed("processed_at", "run_ts")
+    chosen = materialize(versions.later_than(versions.newest(accepted), marks))
+    origins = held.select("list_name", "url", "license", "license_url")
+    lists = chosen.withColumnRenamed("run_ts", "processed_at").join(origins, "list_name", "left")
+    return store.write_load(lists, versions.entries_of(accepted, chosen), label)

@@ -14,8 +14,6 @@ DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Join without sorting where every partition of one side is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Unlike the default type, this one lets a scan skip data by time.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams drop nothing for lateness, so their state has to be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

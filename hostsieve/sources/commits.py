@@ -45,11 +45,6 @@ class AppendTable:
         commits = self.commits()
         return self.scan([commits[label] for label in (commits if labels is None else labels)])
 
-    def read_since(self, time_column: str, moments: DataFrame) -> DataFrame:
-        """The rows from the earliest of some moments on. Older files are skipped unread."""
-        earliest = moments.agg(F.min(moments.columns[0])).scalar()
-        return self.read().where(F.col(time_column) >= earliest)
-
     def scan(self, folders: Sequence[str]) -> DataFrame:
         """The rows in some of the folders that `commits` names."""
         if folders:
@@ -82,6 +77,25 @@ class AppendTable:
             filesystem.delete(staged, True)
 
 
+class EventLog:
+    """An append-only table of events whose recent part can be read without the rest."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str):
+        # Parquet statistics do not cover Spark's default timestamp type, so a number stands in.
+        self._events = AppendTable(spark, path, f"{schema}, epoch_second BIGINT")
+        self._second = F.unix_seconds(time_column)
+
+    def append(self, events: DataFrame, label: str) -> DataFrame:
+        """Add events unless the label was written before; return what is stored under it."""
+        stored = self._events.append(events.withColumn("epoch_second", self._second), label)
+        return stored.drop("epoch_second")
+
+    def read_since(self, rows: DataFrame, moment: str) -> DataFrame:
+        """The events from the earliest `moment` of some rows on. Older files are skipped."""
+        earliest = rows.agg(F.min(F.unix_seconds(moment))).scalar()
+        return self._events.read().where(F.col("epoch_second") >= earliest).drop("epoch_second")
+
+
 class KeyedTable:
     """A table with one current row per key, stored as the changes that led to it.
 
@@ -114,6 +128,10 @@ class KeyedTable:
             rows = rows.groupBy(*self.key).agg(*latest)
         return rows.where(~F.col("deleted")).select(*self.columns)
 
+    def history(self) -> DataFrame:
+        """Every row that the table ever held, with the `change_no` that wrote it."""
+        return self._changes.read().where(~F.col("deleted")).drop("deleted")
+
     def written(self, label: str) -> DataFrame:
         """The rows that were written under a label, whatever has become of them since."""
         labels = [label] if label in self.labels() else []

@@ -62,6 +62,7 @@ def http_get(url: str, body: BinaryIO, seconds: float) -> int:
             return super().open(request, data, seconds_left())
 
     opener = Opener()
+    opener.addheaders = [("User-Agent", "hostsieve")]
     for handler in (
         urllib.request.ProxyHandler,
         urllib.request.HTTPHandler,

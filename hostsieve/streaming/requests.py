@@ -7,7 +7,7 @@ from hostsieve import schemas
 from hostsieve.functions.times import utc_hour
 from hostsieve.operators import requests
 from hostsieve.scale.scratch import materialize
-from hostsieve.sources.commits import AppendTable, KeyedTable
+from hostsieve.sources.commits import EventLog, KeyedTable
 from hostsieve.streaming.runner import Arrivals
 
 _WINDOW = ["window_start", "outcome"]
@@ -24,13 +24,13 @@ def count_requests(arrivals: Arrivals, published: DataFrame, output: str) -> Dat
     """
     spark = published.sparkSession
     names = materialize(published)
-    visits = AppendTable(spark, f"{output}/visits", VISITS)
+    visits = EventLog(spark, f"{output}/visits", VISITS, "window_start")
     table = KeyedTable(spark, f"{output}/hourly", HOURLY_REQUESTS, _WINDOW)
     visitor = [*_WINDOW, "client_id"]
 
     def apply(batch: DataFrame, label: str) -> None:
         batch = batch.withColumn("window_start", utc_hour(F.col("requested_at")))
-        earlier = visits.read_since("window_start", batch.select("window_start"))
+        earlier = visits.read_since(batch, "window_start")
         seen = earlier.where("is_new").select(*visitor, F.lit(True).alias("seen"))
         arrived = (
             requests.outcomes(batch, names)

@@ -11,33 +11,50 @@ from hostsieve.operators import matching
 from hostsieve.scale.joins import lookup_join
 from hostsieve.scale.scratch import materialize
 from hostsieve.scale.spans import spans_by_cell, time_cell
-from hostsieve.sources.commits import AppendTable, KeyedTable
+from hostsieve.sources.commits import EventLog, KeyedTable
 from hostsieve.streaming.runner import Arrivals
 
 HOURLY_HITS = "window_start TIMESTAMP, rule STRING, n_connections BIGINT"
-HITS = "client_id BIGINT, seen_at TIMESTAMP, rule STRING"
+HITS = "conn_id BIGINT, client_id BIGINT, seen_at TIMESTAMP, rule STRING"
 BURSTS = (
     "client_id BIGINT, started_at TIMESTAMP, ended_at TIMESTAMP, n_connections BIGINT, "
     "n_rules BIGINT"
 )
 
 
+class HitLog(EventLog):
+    """The blocked connections seen so far, each once and with its longest rule."""
+
+    def __init__(self, entries: DataFrame, path: str):
+        super().__init__(entries.sparkSession, path, HITS, "seen_at")
+        self._rules = materialize(matching.as_rules(entries))
+
+    def record(self, traffic: DataFrame, label: str) -> DataFrame:
+        """Add the blocked connections that are not redelivered ones, and return them.
+
+        Unlike deduplicating the stream, this remembers nothing about connections that pass, and it
+        collapses copies before they are shuffled.
+        """
+        blocked = matching.blocked_connections(traffic, self._rules)
+        known = self.read_since(traffic, "seen_at")
+        return self.append(blocked.join(known, "conn_id", "left_anti"), label)
+
+
 def count_blocks(arrivals: Arrivals, entries: DataFrame, output: str) -> DataFrame:
     """Keep and return the connections that each rule blocks per UTC hour."""
     spark = entries.sparkSession
-    rules = materialize(matching.as_rules(entries))
-    table = KeyedTable(spark, output, HOURLY_HITS, ["window_start", "rule"])
+    log = HitLog(entries, f"{output}/hits")
+    table = KeyedTable(spark, f"{output}/hourly", HOURLY_HITS, ["window_start", "rule"])
 
     def apply(batch: DataFrame, label: str) -> None:
-        hits = (
-            _with_rule(batch, rules)
+        counts = (
+            log.record(batch, label)
             .groupBy(utc_hour(F.col("seen_at")).alias("window_start"), "rule")
             .agg(F.count("*").alias("n_connections"))
         )
-        table.add(hits, label)
+        table.add(counts, label)
 
-    traffic = arrivals.read(spark, schemas.TRAFFIC).select("conn_id", "seen_at", "remote_host")
-    arrivals.process(traffic.dropDuplicates(["conn_id"]), apply)
+    arrivals.process(arrivals.read(spark, schemas.TRAFFIC).drop("process"), apply)
     return table.read()
 
 
@@ -54,14 +71,13 @@ def track_bursts(
     them only for its own clients, and only as far back as its connections can have an effect.
     """
     spark = entries.sparkSession
-    rules = materialize(matching.as_rules(entries))
-    log = AppendTable(spark, f"{output}/hits", HITS)
+    log = HitLog(entries, f"{output}/hits")
     table = KeyedTable(spark, f"{output}/bursts", BURSTS, ["client_id", "started_at"])
     # A run of connections that is too short to be in the table cannot reach back further.
     reach = F.lit(gap * max(min_connections - 1, 1))
 
     def apply(batch: DataFrame, label: str) -> None:
-        hits = log.append(_with_rule(batch, rules), label)
+        hits = log.record(batch, label)
         news = hits.groupBy("client_id").agg((F.min("seen_at") - reach).alias("since"))
         known = table.read(matching=news.select("client_id"))
         affected = lookup_join(known, news, "client_id").where(F.col("ended_at") >= F.col("since"))
@@ -70,12 +86,12 @@ def track_bursts(
             .groupBy("client_id")
             .agg(F.min("since").alias("since"))
         )
-        recent = log.read_since("seen_at", starts.select("since")).join(starts, "client_id")
+        recent = log.read_since(starts, "since").join(starts, "client_id")
         recent = recent.where(F.col("seen_at") >= F.col("since"))
         table.replace(affected, bursts(recent, gap, min_connections), label)
 
     traffic = arrivals.read(spark, schemas.TRAFFIC).where(F.col("client_id").isNotNull())
-    arrivals.process(traffic.drop("process").dropDuplicates(["conn_id"]), apply)
+    arrivals.process(traffic.drop("process"), apply)
     return table.read()
 
 
@@ -102,9 +118,3 @@ def bursts(hits: DataFrame, gap: timedelta, min_connections: int) -> DataFrame:
         .where(F.col("n_connections") >= min_connections)
         .drop("span")
     )
-
-
-def _with_rule(distinct_traffic: DataFrame, rules: DataFrame) -> DataFrame:
-    connections = matching.with_folded(distinct_traffic, "remote_host", "host")
-    blocked = matching.blocked_hosts(connections.select("host").distinct(), rules)
-    return lookup_join(connections, blocked, "host")

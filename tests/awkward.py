@@ -89,8 +89,11 @@ def make_tables(seed: int) -> dict[str, list[tuple]]:
 
 
 def write_tables(tables: dict[str, list[tuple]], folder: Path) -> None:
+    """Write each table as a folder of two files, so that copies meet across partitions."""
     for name, rows in tables.items():
-        write_parquet(folder / f"{name}.parquet", SCHEMAS[name], rows)
+        for part in (0, 1):
+            path = folder / f"{name}.parquet" / f"part-{part}.parquet"
+            write_parquet(path, SCHEMAS[name], rows[part::2])
 
 
 def _domains(rng):

@@ -6,7 +6,7 @@ from hostsieve.plans import archive, refresh
 from hostsieve.queries.history import ENTRY_INTERVALS_SQL
 from hostsieve.sources.store import ListStore
 from tests.compare import assert_matches_sql, assert_rows
-from tests.helpers import at, frame, lines_frame
+from tests.helpers import at, downloads_of, frame, lines_frame, registry_frame
 
 
 def test_rollback_restores_reverts_and_withdraws(spark, tmp_path):
@@ -25,6 +25,16 @@ def test_rollback_restores_reverts_and_withdraws(spark, tmp_path):
         assert_rows(last_write.select("list_name"), zip(rewritten))
 
 
+def test_rollback_returns_to_an_earlier_daily_run_without_any_archive(spark, tmp_path):
+    store, registry = ListStore(spark, str(tmp_path)), registry_frame(spark, ["a"])
+    for day in (1, 2):
+        fetched = downloads_of(spark, {"a": f"day{day}"})
+        refresh.refresh_store(store, refresh.Run(registry, fetched, at(days=day), day))
+    nothing = versions.accepted(frame(spark, schemas.FEED_VERSIONS, []))
+    archive.roll_back(store, nothing, at(days=1))
+    assert_rows(store.entries().select("domain", "run_id"), [("day1", 1)])
+
+
 def test_instalments_and_repeats_give_the_history_of_one_load(
     spark, tmp_path, awkward_tables, awkward_dir
 ):

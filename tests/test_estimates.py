@@ -9,7 +9,7 @@ from hostsieve.analytics import membership, sketches
 from hostsieve.queries import estimates
 from hostsieve.queries.history import ENTRY_INTERVALS_SQL
 from hostsieve.queries.merging import MERGE_BATCH_SQL
-from hostsieve.scale.scratch import save
+from hostsieve.scale.scratch import materialize, save
 from tests import brute_force
 from tests.compare import assert_rows, run_sql, tuples
 from tests.helpers import at, entries_frame, frame
@@ -68,6 +68,16 @@ def test_similar_lists(spark):
     assert all(exact[pair] >= 0.5 and abs(found[pair] - exact[pair]) <= 0.15 for pair in found)
 
 
+def test_a_popular_domain_crowds_no_bucket_but_forks_still_meet(spark):
+    lists = {f"tiny{n}": ["popular", f"own{n}"] for n in range(3000)}
+    lists.update({f"fork{n}": [f"own{n}", *map(str, range(30))] for n in range(150)})
+    prints = materialize(sketches.fingerprints(entries_frame(spark, lists)))
+    tiny = sketches.band_buckets(prints, 0.68).where("list_name LIKE 'tiny%'")
+    assert max(Counter(bucket for bucket, _ in tuples(tiny)).values()) <= sketches.CROWD
+    forks = sorted(name for name in lists if name.startswith("fork"))
+    assert_rows(sketches.similar_lists(prints).drop("est_similarity"), combinations(forks, 2))
+
+
 def test_the_filter_is_small_and_never_misses(spark, tmp_path):
     rules = spark.range(100_000).selectExpr("concat('site', id, '.example') AS rule")
     stored = save(membership.build_filter(rules), str(tmp_path / "filter"))

@@ -221,5 +221,5 @@ def test_guessing_first_changes_no_family(spark):
 def test_a_selection_is_pushed_into_the_scan(spark, awkward_dir):
     entries = published.entry_lines(Tables(spark, awkward_dir).published_lines)
     plan = executed_plan(merge.merge_lists(entries, ["a", "b"]))
-    assert "PushedFilters: [In(list_name, [a,b])]" in plan
+    assert "PushedFilters: [IsNotNull(list_name), In(list_name, [a,b])]" in plan
     assert "ReadSchema: struct<list_name:string,line:string>" in plan

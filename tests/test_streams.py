@@ -88,7 +88,7 @@ def test_block_counts(data, inbox, replay):
         return traffic.count_blocks(inbox.arrivals, data.entries, inbox.output)
 
     assert_matches_sql(
-        replay("traffic", job, "output"), streams.BLOCK_COUNT_STREAM_SQL, data.folder
+        replay("traffic", job, "hourly"), streams.BLOCK_COUNT_STREAM_SQL, data.folder
     )
 
 
