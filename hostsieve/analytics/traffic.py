@@ -104,18 +104,7 @@ def decisions(
     """
     served = materialize(served.where(F.col("client_id").isNotNull()).distinct())
     connections = materialize(_with_ruleset(matching.connections(traffic.drop("process")), served))
-    # A ruleset has few lists and a host few zones, so each pair is settled by a few lookups.
-    asked = connections.select("lists", "host").distinct()
-    listed = materialize(
-        matching.covering(
-            asked.withColumn("list_name", F.explode("lists")),
-            "host",
-            matching.as_rules(entries, "list_name"),
-            within=("list_name",),
-        )
-        .select("lists", "host", F.lit(True).alias("listed"))
-        .distinct()
-    )
+    listed = materialize(_listed_for(connections.select("lists", "host").distinct(), entries))
     decided = connections.join(listed, ["lists", "host"], "left")
     exceptions = matching.with_folded(allowlist, "domain", "rule")
     for_all = _excepted_since(listed, exceptions.where(F.col("client_id").isNull()), "for_all")
@@ -245,6 +234,19 @@ def _with_ruleset(connections: DataFrame, served: DataFrame) -> DataFrame:
     )
 
 
+def _listed_for(asked: DataFrame, entries: DataFrame) -> DataFrame:
+    """Those pairs of `lists` and `host` in which one of the lists covers the host.
+
+    A ruleset has few lists and a host few rules, so each pair is settled by a few lookups.
+    """
+    hosts = asked.select("host").distinct()
+    used = matching.rules_covering_any(hosts, entries)
+    rules = matching.covering(hosts, "host", used.select("rule").distinct())
+    lookups = lookup_join(asked, rules, "host").withColumn("list_name", F.explode("lists"))
+    found = lookups.join(used, ["list_name", "rule"], "left_semi")
+    return found.select("lists", "host", F.lit(True).alias("listed")).distinct()
+
+
 def _excepted_since(hosts: DataFrame, exceptions: DataFrame, name: str, *within: str) -> DataFrame:
     """Per `host` and `within`, the time of the first exception that covers it, as `name`."""
     rules = exceptions.groupBy(*within, "rule").agg(F.min("added_at").alias(name))

@@ -64,15 +64,20 @@ def blocked_connections(traffic: DataFrame, rules: DataFrame) -> DataFrame:
     return lookup_join(connections(traffic), blocked_hosts(contacted_hosts(traffic), rules), "host")
 
 
+def rules_covering_any(hosts: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each `list_name` and `rule` that covers some host; materialized. Most rules never fire."""
+    visited = with_zones(hosts, "host").select(F.col("zone").alias("rule")).distinct()
+    folded = with_folded(entries, "domain", "rule").select("list_name", "rule")
+    return materialize(lookup_join(folded, visited, "rule", "left_semi").distinct())
+
+
 def rules_in_use(hosts: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each `list_name` and `rule` that covers some host, and whether it is `outermost` in its list.
+    """The `rules_covering_any` host, each with whether it is `outermost` in its list.
 
     Of one list's rules covering a host exactly one is outermost. Counting those therefore counts
     lists, and no host has to be joined to the many lists that may hold a popular rule.
     """
-    visited = with_zones(hosts, "host").select(F.col("zone").alias("rule")).distinct()
-    folded = with_folded(entries, "domain", "rule").select("list_name", "rule")
-    used = materialize(lookup_join(folded, visited, "rule", "left_semi").distinct())
+    used = rules_covering_any(hosts, entries)
     return (
         covering(used.withColumnRenamed("rule", "own"), "own", used, within=("list_name",))
         .groupBy("list_name", F.col("own").alias("rule"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostsieve.operators import requests
@@ -14,6 +14,10 @@ from hostsieve.settings import Publisher
 RULE_ACTION = "deny"
 RULE_PROCESS = "any"
 
+# How the description and the name of a ruleset start.
+DESCRIPTION_PREFIX = "Merged blocklist containing: "
+NAME_PREFIX = "Dynamic Blocklist provided by "
+
 
 def select_lists(rows: DataFrame, names: Sequence[str] | DataFrame) -> DataFrame:
     """Only the rows of the named lists. Names given in Python are pushed down into the scan."""
@@ -76,8 +80,8 @@ def ruleset_headers(selections: DataFrame, registry: DataFrame, publisher: Publi
         .agg(F.sort_array(F.collect_list(credit)).alias("credits"))
         .select(
             *selections.columns,
-            _prefixed("Merged blocklist containing: ", F.array_join("lists", ", "), "description"),
-            _prefixed("Dynamic Blocklist provided by ", F.lit(publisher.author), "name"),
+            F.concat(F.lit(DESCRIPTION_PREFIX), F.array_join("lists", ", ")).alias("description"),
+            F.lit(NAME_PREFIX + publisher.author).alias("name"),
             F.col("credits.credit").alias("upstream_blocklists"),
             F.lit(publisher.copyright).alias("copyright"),
             F.lit(publisher.source).alias("source"),
@@ -85,10 +89,6 @@ def ruleset_headers(selections: DataFrame, registry: DataFrame, publisher: Publi
     )
 
 
-def _prefixed(prefix: str, text: Column, name: str) -> Column:
-    return F.concat(F.lit(prefix), text).alias(name)
-
-
 def _credits(registry: DataFrame) -> DataFrame:
     name = F.coalesce(F.nullif("full_name", F.lit("")), "list_name").alias("name")
     return credited_sources(registry, "full_name", "license", "license_url").select(

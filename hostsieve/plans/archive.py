@@ -59,6 +59,9 @@ class EntryHistory:
         Versions up to that change are skipped and later ones that were loaded before changed
         nothing, so loading a run again has no effect. Only opened and closed intervals are written.
         """
+        if not self._table.labels():
+            self._replace(self._table.read(), versions.entry_intervals(accepted))
+            return
         last_changes = self._table.read().select(
             "list_name",
             F.coalesce("valid_to", "valid_from").alias("run_ts"),

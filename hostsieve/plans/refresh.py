@@ -109,7 +109,10 @@ def import_lines(store: ListStore, lines: DataFrame) -> None:
 
 def import_folder(store: ListStore, list_folder: str) -> None:
     """Start a store from a folder of published files, taking list names from file names."""
-    import_lines(store, list_files.read_list_files(store.spark, list_folder))
+    lines = list_files.read_list_files(store.spark, list_folder)
+    names = list_files.list_names(store.spark, list_folder)
+    manifest = names.join(published.manifest(lines), "list_name", "left")
+    store.publish(manifest, published.entry_lines(lines), IMPORT_LABEL)
 
 
 def import_issues(store: ListStore, issues: DataFrame) -> None:

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 
 DEFAULTS = {
-    # Split a hot join partition even if the next step then has to shuffle again.
+    # Split any join partition of twice the usual size, even if the next step must shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
     # Lists compress very well. Allow for that before calling a file small enough to broadcast,
     # and give even few bytes to several tasks.
     "spark.sql.sources.fileCompressionFactor": "8",

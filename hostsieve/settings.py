@@ -2,8 +2,11 @@
 
 from dataclasses import dataclass
 
+# The most distinct lists that one selection may name.
 MAX_LISTS = 20
+# How many invalid lines an alert quotes.
 SAMPLE_LINES = 5
+# How long one download may take, redirects included.
 DOWNLOAD_SECONDS = 120
 
 

@@ -151,6 +151,8 @@ class KeyedTable:
 
     def replace(self, old: DataFrame, new: DataFrame, label: str) -> DataFrame:
         """Put `new` in place of the table's rows `old`, writing only what differs."""
+        if not self.labels():
+            return self.upsert(new, label)
 
         def side(rows: DataFrame, name: str) -> DataFrame:
             return rows.select(*self.key, F.struct(*self._values).alias(name))

@@ -136,8 +136,7 @@ def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def fetches_of_folder(spark: SparkSession, path: str) -> DataFrame:
     """Count each feed file that something else put in a folder as a download with status 200."""
-    names = pa.array(list(Folder.at(spark, path).sizes(FEED_SUFFIX)), pa.string())
-    files = spark.createDataFrame(pa.table({"file_name": names}))
+    files = text_reader.listing(spark, Folder.at(spark, path).sizes(FEED_SUFFIX))
     return files.select(_list_name(), F.lit(200).alias("http_status"))
 
 

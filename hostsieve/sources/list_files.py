@@ -11,6 +11,7 @@ from hostsieve.session import one_row
 from hostsieve.sources import text_reader, text_writer
 from hostsieve.sources.paths import Folder, split_path
 
+# What follows the list's name in the name of its file.
 SUFFIX = "_preprocessed_sorted.txt"
 
 
@@ -20,6 +21,11 @@ def file_name(list_name: Column) -> Column:
     return F.concat(escaped, F.lit(SUFFIX)).alias("file_name")
 
 
+def list_names(spark: SparkSession, path: str) -> DataFrame:
+    """The `list_name` of every list file in a folder, also of those without a single byte."""
+    return text_reader.listing(spark, Folder.at(spark, path).sizes(SUFFIX)).select(_list_name())
+
+
 def read_list_files(spark: SparkSession, path: str) -> DataFrame:
     """`list_name`, `line_no` and the exact `line` of every list file in a folder."""
     folder = Folder.at(spark, path)
@@ -36,11 +42,12 @@ def read_selected_entries(spark: SparkSession, path: str, names: list[str]) -> D
     sizes = folder.sizes_of([name + SUFFIX for name in names])
     if missing := [name for name in names if name + SUFFIX not in sizes]:
         raise ListsMissing(missing)
+    # Spark's own reader is faster, but does not see files whose name starts with an underscore.
     hidden = {name: size for name, size in sizes.items() if name.startswith("_")}
     scans = [text_reader.read_lines(spark, folder, hidden).drop("line_no")] if hidden else []
     if visible := [f"{path}/{name}" for name in sizes if name not in hidden]:
         text = spark.read.text(visible, lineSep="\n")
-        scans.append(text.select("_metadata.file_name", F.col("value").alias("line")))
+        scans.append(text.select("_metadata.file_name", F.make_valid_utf8("value").alias("line")))
     return published.entry_lines(reduce(DataFrame.union, scans).select(_list_name(), "line"))
 
 

@@ -22,6 +22,15 @@ _TASK_BYTES = 128 << 20
 _BATCH_BYTES = 1 << 20
 
 
+def listing(spark: SparkSession, sizes: dict[str, int]) -> DataFrame:
+    """`file_name` and `n_bytes` as a table.
+
+    Made from Python rows, it has no size estimate. With one, the planner would take the lines read
+    from it to be just as small, and broadcast them.
+    """
+    return spark.createDataFrame(list(sizes.items()), "file_name STRING, n_bytes BIGINT")
+
+
 def read_lines(
     spark: SparkSession, folder: Folder, sizes: dict[str, int], split_bytes: int = SPLIT_BYTES
 ) -> DataFrame:
@@ -51,14 +60,10 @@ def measure_files(
 
 
 def _splits(spark: SparkSession, sizes: dict[str, int], split_bytes: int) -> DataFrame:
-    # Made from Python rows, the listing has no size estimate. With one, the planner would take the
-    # lines read from it to be just as small, and broadcast them.
-    files = spark.createDataFrame(list(sizes.items()), "file_name STRING, n_bytes BIGINT")
     last_byte = F.greatest(F.col("n_bytes") - 1, F.lit(0))
     starts = F.explode(F.sequence(F.lit(0), last_byte, F.lit(split_bytes)))
-    splits = files.withColumn("start", starts).select(
-        "file_name", "start", F.least(F.col("start") + split_bytes, "n_bytes").alias("end")
-    )
+    end = F.least(F.col("start") + split_bytes, "n_bytes").alias("end")
+    splits = listing(spark, sizes).withColumn("start", starts).select("file_name", "start", end)
     return _spread(splits, sizes)
 
 

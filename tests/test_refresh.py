@@ -69,6 +69,15 @@ def test_good_feeds_are_published_and_failed_ones_keep_their_file(spark, tmp_pat
         assert_rows(report.select("list_name", "verdict"), reasons)
 
 
+def test_importing_a_folder_takes_every_list_file_and_no_other(spark, tmp_path):
+    for name, text in {f"_a{SUFFIX}": "y\n x \ny", f"007{SUFFIX}": "", "notes.txt": "z"}.items():
+        (tmp_path / name).write_text(text)
+    store = ListStore(spark, str(tmp_path / "store"))
+    refresh.import_folder(store, str(tmp_path))
+    assert_rows(store.manifest.read().select("list_name", "n_entries"), [("_a", 2), ("007", 0)])
+    assert_rows(store.entries().select("list_name", "domain"), [("_a", "x"), ("_a", "y")])
+
+
 def test_a_store_refresh_rewrites_nothing_and_shows_nothing_early(spark, tmp_path):
     store = ListStore(spark, str(tmp_path))
     refresh.import_lines(store, lines_frame(spark, {"a": "old.test", "b": "b.test", "bare": "# x"}))

@@ -78,6 +78,11 @@ def test_a_ruleset_is_the_sorted_union_under_a_crediting_header(spark, tmp_path,
     assert_rows(read_back, enumerate(domains, 1))
 
 
+def test_bytes_that_are_not_utf8_cannot_spoil_the_document(tmp_path, build):
+    (tmp_path / f"a{SUFFIX}").write_bytes(b"caf\xe9.example\n")
+    assert json.loads(build("a"))["rules"][0]["remote-domains"] == "caf\ufffd.example"
+
+
 def test_no_rules_and_no_credits_are_still_valid_json(build):
     document = json.loads(build("bare,empty"))
     assert (document["upstream_blocklists"], document["rules"]) == ([], [])

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 import pytest
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
@@ -81,6 +82,14 @@ def test_files_come_out_sorted_and_whole(spark, tmp_path, distinct, large_file_b
     }
 
 
+def test_a_large_file_is_streamed_together_where_tasks_cannot_share_it(spark, tmp_path):
+    not_mounted = Folder(fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()), "out")
+    texts = [f"{n:03}" for n in range(200)]
+    rows = frame(spark, "file_name STRING, text STRING", [("list", text) for text in texts[::-1]])
+    write_files(not_mounted, rows.limit(1), rows, ["text"], F.col("text"), large_file_bytes=10)
+    assert folder_contents(tmp_path / "out") == {"list": "\n".join(texts) + "\n"}
+
+
 def test_a_failed_write_leaves_the_folder_as_it_was(spark, tmp_path):
     (tmp_path / "list").write_text("old\n")
     rows = frame(spark, "file_name STRING, text STRING", [("list", f"{n:03}") for n in range(200)])
