@@ -7,7 +7,7 @@ from hostsieve.functions import hosts
 from hostsieve.functions.text import is_ascii, joined_in_order
 from hostsieve.operators import matching
 from hostsieve.scale.components import connected_components
-from hostsieve.scale.edits import near_pairs, one_edit_links
+from hostsieve.scale.edits import one_edit_links, one_edit_pairs
 from hostsieve.scale.joins import lookup_join
 from hostsieve.scale.scratch import materialize
 
@@ -102,12 +102,7 @@ def lookalikes(entries: DataFrame, allowlist: DataFrame) -> DataFrame:
         .agg(F.count_distinct("list_name").alias("n_lists"))
     )
     trusted = _with_site(allowlist).select(F.col("site").alias("trusted_site")).distinct()
-    return (
-        near_pairs(listed.select("listed_site"), trusted, 1)
-        .where(F.col("distance") == 1)
-        .join(listed, "listed_site")
-        .select("listed_site", "trusted_site", "n_lists")
-    )
+    return one_edit_pairs(listed.select("listed_site"), trusted).join(listed, "listed_site")
 
 
 def lookalike_clusters(entries: DataFrame, min_length: int = 10) -> DataFrame:

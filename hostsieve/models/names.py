@@ -121,13 +121,15 @@ def stem_surprise(entries: DataFrame) -> DataFrame:
         .select(stem)
         .where(F.col("stem") != "")
         .distinct()
+        # Pairs carry a number, since carrying a long stem would be quadratic in its length.
+        .withColumn("stem_id", F.monotonically_increasing_id())
     )
     characters = F.split("stem", "")
     pairs = stems.select(
-        "stem",
+        "stem_id",
         F.array_prepend(characters, _START_MARK).alias("first"),
         F.array_append(characters, _END_MARK).alias("second"),
-    ).select("stem", F.inline(F.arrays_zip("first", "second")))
+    ).select("stem_id", F.inline(F.arrays_zip("first", "second")))
     counts = materialize(pairs.groupBy("first", "second").count())
     totals = counts.groupBy("first").agg(F.sum("count").alias("total"))
     n_symbols = counts.agg(F.count_distinct("second")).scalar()
@@ -136,8 +138,10 @@ def stem_surprise(entries: DataFrame) -> DataFrame:
     )
     return (
         pairs.join(materialize(costs), ["first", "second"])
-        .groupBy("stem")
+        .groupBy("stem_id")
         .agg(F.avg("bits").alias("surprise"))
+        .join(stems, "stem_id")
+        .select("stem", "surprise")
     )
 
 

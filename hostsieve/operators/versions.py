@@ -96,7 +96,8 @@ def entry_intervals(versions: DataFrame, ongoing: DataFrame | None = None) -> Da
     steps = differences(versions)
     changed = F.posexplode_outer(F.concat("added", "removed")).alias("place", "domain")
     events = (
-        steps.select("list_name", *RUN_ORDER, F.size("added").alias("n_added"), changed)
+        steps.withColumn("n_added", F.size("added"))
+        .select("list_name", *RUN_ORDER, "n_added", changed)
         .where(F.col("domain").isNotNull())
         .select(*_EVENT, (F.col("place") < F.col("n_added")).alias("enters"))
     )

@@ -4,6 +4,8 @@ Two texts at Levenshtein distance k become equal once at most k characters are d
 (Bocek et al., "Fast Similarity Search in Large Dictionaries", 2007). Joining on the shortened
 forms therefore misses nothing. How many distinct texts can share a form depends on its length and
 the alphabet, not on the size of the table.
+
+Every input has one column of distinct texts and is read more than once.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -13,55 +15,51 @@ from hostsieve.scale.joins import lookup_join
 from hostsieve.scale.scratch import materialize
 from hostsieve.session import parallelism
 
+PIECE_LENGTH = 256
 
-def near_pairs(left: DataFrame, right: DataFrame, max_distance: int) -> DataFrame:
-    """All pairs at most `max_distance` edits apart, with their `distance`.
-
-    Each side has one column of distinct texts, under different names, and is read twice.
-    """
-    (left_name,), (right_name,) = left.columns, right.columns
+_FORM = ["key", "check"]
 
-    def keyed(side: DataFrame, other: DataFrame) -> DataFrame:
-        (name,) = side.columns
-        forms = _shortened(_of_similar_length(side, other, max_distance), name, max_distance)
-        return forms.select(name, F.xxhash64("form").alias("key"))
 
+def near_pairs(left: DataFrame, right: DataFrame, max_distance: int) -> DataFrame:
+    """All pairs of names at most `max_distance` edits apart, with their `distance`."""
+    (left_name,), (right_name,) = left.columns, right.columns
+    left_forms = _forms(_of_similar_length(left, right, max_distance), max_distance)
+    right_forms = _forms(_of_similar_length(right, left, max_distance), max_distance)
     # The planner does not see how far the forms multiply the rows, and would broadcast them.
-    candidates = keyed(left, right).join(keyed(right, left).hint("merge"), "key")
-    distance = F.levenshtein(left_name, right_name, max_distance)
     return (
-        candidates.select(left_name, right_name)
+        left_forms.join(right_forms.hint("merge"), "key")
+        .select(left_name, right_name)
         .distinct()
-        .withColumn("distance", distance)
+        .withColumn("distance", F.levenshtein(left_name, right_name, max_distance))
         .where(F.col("distance") >= 0)
     )
 
 
+def one_edit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+    """All pairs of texts, of any length, that are exactly one edit apart."""
+    left, right = _with_id(left), _with_id(right)
+    partners = _one_cut_forms(right).toDF("partner_id", "partner_cut", *_FORM)
+    pairs = (
+        _one_cut_forms(left)
+        .join(partners.hint("merge"), _FORM)
+        .where("cut = partner_cut OR cut = 0 OR partner_cut = 0")
+    )
+    return _texts_of(pairs, left, right)
+
+
 def one_edit_links(texts: DataFrame) -> DataFrame:
-    """Enough pairs of distinct texts to connect all that chains of single edits connect.
+    """Enough pairs of texts, of any length, to connect all that chains of single edits connect.
 
     Texts that lose the same position to give the same form are all one edit apart, so each is
     linked to one of the others and not to all. A text equal to the form is one edit from them all.
     """
-    (name,) = texts.columns
-    numbered = materialize(texts.withColumn("id", F.md5(name)))
-    forms = _shortened(numbered, name, 1).select(
-        "id", "cut", F.xxhash64("form").alias("key"), F.xxhash64(F.lit(1), "form").alias("check")
-    )
-    alike = Window.partitionBy("key", "check").orderBy("cut", "id")
+    known = materialize(_with_id(texts))
+    alike = Window.partitionBy(*_FORM).orderBy("cut", "id")
     partner = F.when(F.first("cut").over(alike) == 0, F.first("id").over(alike)).when(
         F.lag("cut").over(alike) == F.col("cut"), F.lag("id").over(alike)
     )
-    links = (
-        forms.select("id", partner.alias("partner_id"))
-        .where(F.col("id") != F.col("partner_id"))
-        .distinct()
-    )
-    return (
-        links.join(numbered, "id")
-        .join(numbered.toDF("partner", "partner_id"), "partner_id")
-        .select(name, "partner")
-    )
+    links = _one_cut_forms(known).withColumn("partner_id", partner)
+    return _texts_of(links, known, known.toDF("partner", "id"))
 
 
 def _of_similar_length(texts: DataFrame, others: DataFrame, slack: int) -> DataFrame:
@@ -72,17 +70,60 @@ def _of_similar_length(texts: DataFrame, others: DataFrame, slack: int) -> DataF
     return lookup_join(measured, in_reach.distinct(), "length", "left_semi").drop("length")
 
 
-def _shortened(texts: DataFrame, name: str, max_cuts: int) -> DataFrame:
-    """One row per way to delete up to `max_cuts` characters, with the resulting `form`.
-
-    Deletions go from right to left. `cut` is the position of the last one, 0 if it was not made.
-    """
+def _forms(texts: DataFrame, max_cuts: int) -> DataFrame:
+    """One row per text and way to delete up to `max_cuts` characters, with the form's `key`."""
+    (name,) = texts.columns
     form, cut = F.col("form"), F.col("cut")
     shorter = F.concat(F.left(form, cut - 1), F.substr(form, cut + 1))
     forms = texts.repartition(parallelism(texts.sparkSession), name).withColumns(
         {"form": F.col(name), "cut": F.length(name) + 1}
     )
+    # Deletions go from right to left, and position 0 stands for deleting no more.
     for _ in range(max_cuts):
         positions = F.sequence(F.lit(0), F.greatest(cut - 1, F.lit(0)))
         forms = forms.withColumn("cut", F.explode(positions)).withColumn("form", shorter)
-    return forms
+    return forms.select(name, F.xxhash64("form").alias("key"))
+
+
+def _one_cut_forms(texts: DataFrame) -> DataFrame:
+    """`id`, `cut` and a 128-bit digest of each form with one character deleted, or none (cut 0).
+
+    A long text is taken piece by piece, and what surrounds a piece is hashed once for all its
+    cuts. Hashing every form whole would take time quadratic in the length.
+    """
+    text, start, piece, cut = map(F.col, (texts.columns[0], "start", "piece", "cut"))
+    size, front = F.lit(PIECE_LENGTH), F.left(text, start)
+    starts = F.explode(F.sequence(F.lit(0), F.length(text), size))
+    pieces = texts.withColumn("start", starts).select(
+        "id",
+        "start",
+        F.substr(text, start + 1, size + 1).alias("piece"),
+        F.xxhash64(front, F.substr(text, start + size + 1)).alias("around_whole"),
+        F.xxhash64(front, F.substr(text, start + size + 2)).alias("around_cut"),
+    )
+    shorter = F.concat(F.left(piece, cut - 1), F.substr(piece, cut + 1))
+    inside = F.when(cut == 0, F.left(piece, size)).otherwise(shorter)
+    around = F.when(cut == 0, F.col("around_whole")).otherwise(F.col("around_cut"))
+    return (
+        pieces.repartition(parallelism(texts.sparkSession), "id", "start")
+        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.least(F.length(piece), size))))
+        .withColumns({"inside": inside, "around": around})
+        .select("id", "cut", F.xxhash64("inside", "around"), F.xxhash64("around", "inside"))
+        .toDF("id", "cut", *_FORM)
+    )
+
+
+def _with_id(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("id", F.md5(texts.columns[0]))
+
+
+def _texts_of(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """The two texts of each distinct pair of an `id` and a different `partner_id`."""
+    return (
+        pairs.where(F.col("id") != F.col("partner_id"))
+        .select("id", "partner_id")
+        .distinct()
+        .join(left, "id")
+        .join(right.withColumnRenamed("id", "partner_id"), "partner_id")
+        .select(left.columns[0], right.columns[0])
+    )

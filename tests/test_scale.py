@@ -136,7 +136,27 @@ def test_near_pairs_are_exactly_those_within_the_distance(spark, limit):
     assert_rows(found, [pair for pair in measured if pair[2] <= limit])
 
 
-def test_one_edit_links_connect_what_all_pairs_would(spark):
+@pytest.fixture(params=[1, 3, edits.PIECE_LENGTH])
+def any_piece_length(request, monkeypatch):
+    monkeypatch.setattr(edits, "PIECE_LENGTH", request.param)
+
+
+def test_one_edit_pairs_are_found_across_the_seams_of_pieces(spark, any_piece_length):
+    left, right = random_texts(1, 150), random_texts(2, 150)
+    sides = frame(spark, "a STRING", zip(left)), frame(spark, "b STRING", zip(right))
+    expected = [pair for pair in product(left, right) if brute_force.edit_distance(*pair) == 1]
+    assert_rows(edits.one_edit_pairs(*sides), expected)
+
+
+def test_very_long_texts_are_compared_whole(spark):
+    text = "".join(random.Random(0).choices("abc", k=100_000))
+    near = [text[1:], text + "x", text[:70_000] + "x" + text[70_001:]]
+    others = frame(spark, "b STRING", zip([*near, text, "x" + text[1:-1] + "x"]))
+    found = edits.one_edit_pairs(frame(spark, "a STRING", [(text,)]), others)
+    assert_rows(found, [(text, other) for other in near])
+
+
+def test_one_edit_links_connect_what_all_pairs_would(spark, any_piece_length):
     texts = [text for text in random_texts(3, 300) if len(text) > 3]
     links = tuples(edits.one_edit_links(frame(spark, "text STRING", zip(texts))))
     assert brute_force.components(links) == brute_force.one_edit_components(texts)
