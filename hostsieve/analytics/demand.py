@@ -9,6 +9,7 @@ from hostsieve.operators import requests
 from hostsieve.scale.edits import near_pairs
 from hostsieve.scale.ordering import with_preceding
 from hostsieve.scale.scratch import materialize
+from hostsieve.session import parallelism
 
 
 def list_demand(log: DataFrame, published: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def frequent_sets(
     """
     alike = subscriptions.groupBy(F.sort_array("lists").alias("lists"))
     baskets = materialize(alike.agg(F.count("*").alias("weight")))
-    growing = baskets.select(
+    growing = baskets.repartition(parallelism(baskets.sparkSession), "lists").select(
         F.lit(None).cast("string").alias("list_names"), F.col("lists").alias("rest"), "weight"
     )
     levels = []
