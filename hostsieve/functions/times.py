@@ -1,5 +1,7 @@
 """UTC arithmetic that gives the same result in every session time zone."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,16 @@ _STAMP_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss'Z'", "timeZone": "UTC
 _STAMP_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 
 
+def micros(length: timedelta) -> int:
+    """A length of time in microseconds."""
+    return length // timedelta(microseconds=1)
+
+
+def earlier_by(moment: Column, length: timedelta) -> Column:
+    """Go back by an exact length. Subtracting an interval would count local days instead."""
+    return F.timestamp_micros(F.unix_micros(moment) - micros(length))
+
+
 def utc_day(moment: Column) -> Column:
     """The UTC calendar day."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86_400).cast("int"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostsieve.analytics.reliability import finished_runs
+from hostsieve.functions.times import earlier_by
 from hostsieve.models.common import Evaluated
 from hostsieve.scale.joins import lookup_join
 from hostsieve.scale.ordering import with_recent
@@ -26,8 +27,8 @@ def forecast_failures(run_log: DataFrame, horizon: timedelta = timedelta(days=7)
     drawn towards the rate after the same last verdict, and that towards the overall rate.
     """
     runs = materialize(_with_situation(finished_runs(run_log)))
-    cutoff = runs.agg(F.max(F.unix_micros("run_ts")) - horizon // timedelta(microseconds=1))
-    runs = runs.withColumn("in_training", F.unix_micros("run_ts") <= cutoff.scalar())
+    cutoff = runs.agg(earlier_by(F.max("run_ts"), horizon)).scalar()
+    runs = runs.withColumn("in_training", F.col("run_ts") <= cutoff)
 
     situations = materialize(
         runs.where("in_training")

@@ -5,10 +5,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hostsieve.functions.times import micros
+
 
 def time_cell(moment: Column, gap: timedelta) -> Column:
     """Number the gap-long cell of time that holds a moment. Moments of one cell share a span."""
-    return F.floor(F.unix_micros(moment) / max(_micros(gap), 1))
+    return F.floor(F.unix_micros(moment) / max(micros(gap), 1))
 
 
 def spans_by_cell(pieces: DataFrame, key: str, gap: timedelta) -> DataFrame:
@@ -25,7 +27,7 @@ def spans_by_cell(pieces: DataFrame, key: str, gap: timedelta) -> DataFrame:
     reached = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     pause = F.unix_micros("started_at") - F.unix_micros(reached)
     return (
-        cells.withColumn("after_pause", pause > _micros(gap))
+        cells.withColumn("after_pause", pause > micros(gap))
         .withColumn("span", F.count_if("after_pause").over(in_time))
         .drop("after_pause")
     )
@@ -39,7 +41,3 @@ def merge_spans(pieces: DataFrame, key: str, gap: timedelta) -> DataFrame:
         .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"))
         .drop("span")
     )
-
-
-def _micros(gap: timedelta) -> int:
-    return gap // timedelta(microseconds=1)

@@ -179,9 +179,8 @@ class KeyedTable:
 
     def _write(self, changes: DataFrame, label: str) -> DataFrame:
         change_no = F.lit(len(self._changes.commits())).cast("bigint")
-        return self._changes.append(changes.withColumn("change_no", change_no), label).drop(
-            "change_no"
-        )
+        stored = self._changes.append(changes.withColumn("change_no", change_no), label)
+        return stored.drop("change_no")
 
     def _folders_to_read(self, before: str | None = None) -> list[str]:
         folders = []

@@ -6,46 +6,42 @@ from pyspark.sql import functions as F
 from hostsieve import schemas
 from hostsieve.functions.times import utc_hour
 from hostsieve.operators import requests
+from hostsieve.scale.joins import lookup_join
 from hostsieve.scale.scratch import materialize
 from hostsieve.sources.commits import EventLog, KeyedTable
 from hostsieve.streaming.runner import Arrivals
 
-_WINDOW = ["window_start", "outcome"]
-VISITS = (
-    "window_start TIMESTAMP, outcome STRING, client_id BIGINT, n_requests BIGINT, is_new BOOLEAN"
-)
+OUTCOMES = "request_id BIGINT, window_start TIMESTAMP, outcome STRING, client_id BIGINT"
 HOURLY_REQUESTS = "window_start TIMESTAMP, outcome STRING, n_requests BIGINT, n_clients BIGINT"
 
+_WINDOW = ["window_start", "outcome"]
+
 
 def count_requests(arrivals: Arrivals, published: DataFrame, output: str) -> DataFrame:
     """Keep and return the requests and distinct clients per UTC hour and `outcome`.
 
-    Clients are counted exactly by remembering, as rows of a table, who was seen in which window.
+    Counting clients exactly means remembering them. They are rows of a table, not a set in the
+    state of one window, and each batch counts its own windows again.
     """
     spark = published.sparkSession
     names = materialize(published)
-    visits = EventLog(spark, f"{output}/visits", VISITS, "window_start")
+    log = EventLog(spark, f"{output}/outcomes", OUTCOMES, "window_start")
     table = KeyedTable(spark, f"{output}/hourly", HOURLY_REQUESTS, _WINDOW)
-    visitor = [*_WINDOW, "client_id"]
 
     def apply(batch: DataFrame, label: str) -> None:
         batch = batch.withColumn("window_start", utc_hour(F.col("requested_at")))
-        earlier = visits.read_since(batch, "window_start")
-        seen = earlier.where("is_new").select(*visitor, F.lit(True).alias("seen"))
         arrived = (
-            requests.outcomes(batch, names)
+            requests.outcomes(batch.distinct(), names)
             .withColumn("outcome", F.coalesce("error", F.lit("ok")))
-            .groupBy(*visitor)
-            .agg(F.count("*").alias("n_requests"))
-            .join(seen, visitor, "left")
-            .withColumn("is_new", F.col("client_id").isNotNull() & F.col("seen").isNull())
+            .join(log.read_since(batch, "window_start"), "request_id", "left_anti")
         )
-        amounts = (
-            visits.append(arrived, label)
+        windows = log.append(arrived, label).select(*_WINDOW).distinct()
+        counts = (
+            lookup_join(log.read_since(windows, "window_start"), windows, _WINDOW, "left_semi")
             .groupBy(*_WINDOW)
-            .agg(F.sum("n_requests").alias("n_requests"), F.count_if("is_new").alias("n_clients"))
+            .agg(F.count("*").alias("n_requests"), F.count_distinct("client_id").alias("n_clients"))
         )
-        table.add(amounts, label)
+        table.upsert(counts, label)
 
-    arrivals.process(arrivals.read(spark, schemas.REQUESTS).dropDuplicates(["request_id"]), apply)
+    arrivals.process(arrivals.read(spark, schemas.REQUESTS), apply)
     return table.read()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostsieve import schemas
-from hostsieve.functions.times import utc_hour
+from hostsieve.functions.times import earlier_by, utc_hour
 from hostsieve.operators import matching
 from hostsieve.scale.joins import lookup_join
 from hostsieve.scale.scratch import materialize
@@ -74,11 +74,11 @@ def track_bursts(
     log = HitLog(entries, f"{output}/hits")
     table = KeyedTable(spark, f"{output}/bursts", BURSTS, ["client_id", "started_at"])
     # A run of connections that is too short to be in the table cannot reach back further.
-    reach = F.lit(gap * max(min_connections - 1, 1))
+    reach = gap * max(min_connections - 1, 1)
 
     def apply(batch: DataFrame, label: str) -> None:
         hits = log.record(batch, label)
-        news = hits.groupBy("client_id").agg((F.min("seen_at") - reach).alias("since"))
+        news = hits.groupBy("client_id").agg(earlier_by(F.min("seen_at"), reach).alias("since"))
         known = table.read(matching=news.select("client_id"))
         affected = lookup_join(known, news, "client_id").where(F.col("ended_at") >= F.col("since"))
         starts = materialize(

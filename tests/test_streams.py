@@ -106,7 +106,7 @@ def test_request_windows(data, inbox, replay):
         return requests.count_requests(inbox.arrivals, data.published, inbox.output)
 
     assert_matches_sql(
-        replay("requests", job, "visits"), streams.REQUEST_WINDOW_STREAM_SQL, data.folder
+        replay("requests", job, "outcomes"), streams.REQUEST_WINDOW_STREAM_SQL, data.folder
     )
 
 
