@@ -27,6 +27,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.union(edges.select("root", "root").distinct())
 
 
+def unite(root: np.ndarray, one_end: np.ndarray, other_end: np.ndarray) -> np.ndarray:
+    """Add links to a forest within one task; `root` gives each index the least one it reaches."""
+    root = root.copy()
+    while (root[one_end] != root[other_end]).any():
+        one, other = root[one_end], root[other_end]
+        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node past its root, at the least node that the root points to."""
     onward = edges.groupBy("node").agg(F.min("root")).toDF("root", "onward")
@@ -63,12 +74,6 @@ def _partition_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     if not ends:
         return
     codes, nodes = pd.factorize(np.concatenate(ends).ravel(), sort=True)
-    one_end, other_end = codes[0::2], codes[1::2]
-    root = np.arange(len(nodes))
-    while (root[one_end] != root[other_end]).any():
-        one, other = root[one_end], root[other_end]
-        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
-        while (root != root[root]).any():
-            root = root[root]
+    root = unite(np.arange(len(nodes)), codes[0::2], codes[1::2])
     moved = root != np.arange(len(nodes))
     yield pd.DataFrame({"node": nodes[moved], "root": nodes[root[moved]]})

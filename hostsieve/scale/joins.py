@@ -26,6 +26,18 @@ def lookup_join(
     return facts.join(lookup.coalesce(_MOST_PARTITIONS), on, how)
 
 
+def measured_join(
+    facts: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """A `lookup_join` that spares bulky `facts` the shuffle if `lookup` is measured to be small.
+
+    `lookup` is read twice, so it should be cheap or materialized.
+    """
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), on, how)
+    return lookup_join(facts, lookup, on, how)
+
+
 def fan_out_join(
     left: DataFrame, right: DataFrame, on: str, spread_by: str, tile_rows: int = TILE_ROWS
 ) -> DataFrame:

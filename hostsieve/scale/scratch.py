@@ -9,12 +9,13 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from hostsieve.errors import HostsieveError
-from hostsieve.session import is_local
+from hostsieve.session import is_local, with_defaults
 from hostsieve.sources.paths import hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _STEPS_PER_PLAN = 5
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -54,19 +55,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         filesystem.delete(path, True)
 
 
-def save(rows: DataFrame, path: str) -> DataFrame:
-    """Write a new Parquet table and return a scan of it."""
-    rows.write.parquet(path)
+def save(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    """Write a new Parquet table and return a scan of it. Spark frees the write's shuffle space."""
+    with with_defaults(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute rows once and continue from a scratch table.
 
     This cuts the lineage, and it gives the planner the true size of the result: a small one is
     then broadcast without the other side of the join being shuffled first.
     """
-    return save(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")
+    return save(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows", compression)
 
 
 def iterate(start: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:

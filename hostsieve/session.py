@@ -1,20 +1,16 @@
 """Spark settings that the jobs count on."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 DEFAULTS = {
     # Split any join partition of twice the usual size, even if the next step must shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
-    # Lists compress very well. Allow for that before calling a file small enough to broadcast,
-    # and give even few bytes to several tasks.
+    # Lists compress very well. Allow for that before calling a file small enough to broadcast.
     "spark.sql.sources.fileCompressionFactor": "8",
-    "spark.sql.files.openCostInBytes": "512k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Join without sorting where every partition of one side is measured to be small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Streams drop nothing for lateness, so their state has to be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,11 +18,22 @@ DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Sizes that keep the cores of one machine busy on small inputs. A cluster keeps Spark's own.
+LOCAL_DEFAULTS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.files.openCostInBytes": "512k",
+    # Join without sorting where every partition of one side is measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply `DEFAULTS` to a session, leaving alone whatever its owner has set."""
+    """Apply the defaults to a session, leaving alone whatever its owner has set."""
     defaults = dict(DEFAULTS)
     if is_local(spark):
+        defaults |= LOCAL_DEFAULTS
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
@@ -34,6 +41,19 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, unless the session's owner has set them."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def get_session() -> SparkSession:
     """The running session or a new one, configured for the jobs."""
     builder = SparkSession.builder.appName("hostsieve").config("spark.ui.enabled", "false")
@@ -41,8 +61,8 @@ def get_session() -> SparkSession:
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run in this application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def parallelism(spark: SparkSession) -> int:
