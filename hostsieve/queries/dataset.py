@@ -7,15 +7,11 @@ from pyspark.sql import DataFrame
 
 from hostsieve.operators import presets, published, requests, versions
 from hostsieve.plans.refresh import Downloads, Run, import_lines
-from hostsieve.scale.scratch import materialize, save, scratch_folder
-from hostsieve.sources.paths import unique_name
+from hostsieve.scale.scratch import materialize, output_folder, save
 from hostsieve.sources.store import ListStore
 from hostsieve.sources.tables import Tables
 from hostsieve.streaming.runner import Arrivals
 
-# Names a folder in which the stores, files and reports of queries outlast the application.
-OUTPUT_SETTING = "spark.hostsieve.outputDir"
-
 RUN_AT = datetime(2025, 3, 2, 3, tzinfo=UTC)
 ROLLBACK_TO = datetime(2025, 3, 11, 3, tzinfo=UTC)
 
@@ -83,6 +79,4 @@ class Dataset(Tables):
 
     @cached_property
     def _output_folder(self) -> str:
-        if lasting := self.spark.conf.get(OUTPUT_SETTING, None):
-            return f"{lasting}/query-{unique_name()}"
-        return scratch_folder(self.spark, "query")
+        return output_folder(self.spark, "query")

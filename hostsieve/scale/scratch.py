@@ -13,6 +13,8 @@ from hostsieve.session import is_local, with_defaults
 from hostsieve.sources.paths import hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Names a folder in which the stores, files and reports of queries outlast the application.
+OUTPUT_SETTING = "spark.hostsieve.outputDir"
 
 _STEPS_PER_PLAN = 5
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -41,6 +43,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def output_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder for what a query writes: under `spark.hostsieve.outputDir`, or else scratch."""
+    if lasting := spark.conf.get(OUTPUT_SETTING, None):
+        return f"{lasting}/{purpose}-{uuid.uuid4().hex}"
+    return scratch_folder(spark, purpose)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders made within the block at its end, as an endless job has to."""
