@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from hostsieve import schemas
 from hostsieve.plans.refresh import Downloads
@@ -80,6 +80,20 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans():
+    """Collect the plan of everything that is written in the block, scratch tables included."""
+    plans, start_writing = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        start_writing(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", record)
+        yield plans
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
     earlier = {key: spark.conf.get(key, None) for key in values}
