@@ -40,9 +40,10 @@ class QualityRules:
     # The base rules: too few words, or too many of them in repeated three-word windows.
     min_words: int = 50
     max_repeat_percent: int = 50
-    # Distances, from 0 to 1, that an endless text may have from its language.
-    max_char_distance: float = 0.2
-    max_word_distance: float = 0.2
+    # Distances, from 0 to 1, that an endless text may have from its language. They are the axes of
+    # an ellipse, so a text that comes close to both is divergent too.
+    max_char_distance: float = 0.22
+    max_word_distance: float = 0.22
     # Guards for short texts. Below these lengths a histogram is not judged. Above them its limit is
     # widened by `noise_margin` times the divergence that chance gives a sample of that length.
     min_histogram_chars: int = 200
@@ -69,7 +70,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
     The result has one row per input row: `doc_id`, `KEY`, the counts `n_words`, `word_chars`,
     `n_symbols`, `n_dup_lines` and `n_repeat_words`, `base_failed`, the `nearest_lang` with its
-    `char_distance` and `word_distance`, and whether one of them makes the text `divergent`.
+    `char_distance` and `word_distance`, and whether they make the text `divergent`.
 
     Null and empty texts have no words and fail the base rules. Rows with a null `lang` form one
     language, named "". A language without a reference is not blamed for it: its texts are never
@@ -221,7 +222,7 @@ def _compare(profiles: DataFrame, references: list[_Reference], rules: QualityRu
 
 
 def _nearest(batch: pa.RecordBatch, references: list[_Reference], rules: QualityRules) -> list:
-    """The columns of `_COMPARISON`. Nearest is where the worse distance uses least of its limit."""
+    """The columns of `_COMPARISON`. Nearest is where the distances use least of their limits."""
     n_rows = batch.num_rows
     classes, words = (
         batch[name].flatten().to_numpy().reshape(n_rows, -1)
@@ -239,7 +240,7 @@ def _nearest(batch: pa.RecordBatch, references: list[_Reference], rules: Quality
         noise = rules.noise_margin / (8 * math.log(2) * n_words)
         class_limit = np.sqrt(rules.max_char_distance**2 + noise * (classes.shape[1] - 1))
         word_limit = np.sqrt(rules.max_word_distance**2 + noise * (own.shape[1] - 1))
-        strain = np.maximum(
+        strain = np.hypot(
             by_class / class_limit * (classes.sum(axis=1) >= rules.min_histogram_chars),
             by_word / word_limit * (own.sum(axis=1) >= rules.min_histogram_words),
         )
