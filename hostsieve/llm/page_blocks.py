@@ -135,6 +135,10 @@ class _Splitter(HTMLParser):
             if self._open[-1].is_link:
                 self._link_chars += len("".join(data.split()))
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Read `<![...>` as a comment, as browsers do. The base class raises on most of them."""
+        return self.parse_bogus_comment(start, report)
+
     def end_block(self) -> None:
         if words := "".join(self._texts).split():
             text, element = " ".join(words), self._open_blocks[-1]
