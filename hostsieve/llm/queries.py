@@ -13,6 +13,7 @@ from hostsieve.llm.simhash import near_duplicates
 from hostsieve.llm.tokens import Vocabulary
 from hostsieve.llm.toxicity import score_toxicity
 from hostsieve.llm.training_order import write_shards
+from hostsieve.queries.views import lowered
 from hostsieve.scale.scratch import output_folder
 from hostsieve.session import configure
 
@@ -59,6 +60,33 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_OVERLAP_SQL = rf"""
+WITH texts AS (
+    SELECT is_item, id, regexp_extract_all(
+               {lowered("coalesce(text, '')")}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)),
+windows AS (
+    SELECT id AS item_id, least(len(words), 10) AS n,
+           unnest([words[i:i + least(len(words), 10) - 1]
+                   FOR i IN range(1, greatest(len(words) - 8, 2))]) AS passage
+    FROM texts WHERE is_item AND len(words) > 0),
+places AS (
+    SELECT id AS doc_id, place, list(word) OVER (
+               PARTITION BY id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
+    FROM (SELECT id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+          FROM texts WHERE NOT is_item)),
+hits AS (
+    SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + n)) AS hit
+    FROM (SELECT doc_id, place, ahead[:n] AS passage FROM places, (SELECT DISTINCT n FROM windows))
+    JOIN windows USING (passage))
+SELECT id AS doc_id, n_words, count(DISTINCT hit) AS n_hit, count(DISTINCT item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+       count(hit) > 0 AS contaminated
+FROM (SELECT id, len(words) AS n_words FROM texts WHERE NOT is_item)
+LEFT JOIN hits ON doc_id = id GROUP BY id, n_words"""
+
+
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's seeds, counted by kind and as a digest, and all its spans as text."""
 
