@@ -121,7 +121,7 @@ def read_warc_records(spark: SparkSession, folder: str) -> DataFrame:
                 checked = {"warc-block-digest": block}
                 if fields.get("warc-type") != "revisit":
                     checked["warc-payload-digest"] = payload
-                intact = all(fields[k] == digest(data) for k, data in checked.items() if k in fields)
+                intact = all(fields[key] == digest(checked[key]) for key in checked.keys() & fields)
                 names = ("record-id", "type", "target-uri", "date", "refers-to", "payload-digest")
                 described = (fields.get(f"warc-{name}") for name in names)
                 yield name, *described, intact, head.decode("latin-1"), payload

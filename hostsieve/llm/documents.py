@@ -38,7 +38,7 @@ def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def repeat_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Give one row of each `KEY` as many times as the `copies` of that key in `chosen` add up to."""
+    """Give one row of each `KEY` as often as its `copies` in `chosen` add up to."""
     counts = chosen.groupBy(*KEY).agg(F.sum("copies").cast("int").alias("copies"))
     return (
         _packed(docs)

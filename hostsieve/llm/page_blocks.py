@@ -75,7 +75,7 @@ class Block:
 
 
 def split_blocks(html: str) -> list[Block]:
-    """The non-empty blocks of a page in order, with references decoded and white space collapsed."""
+    """A page's non-empty blocks in order, with references decoded and white space collapsed."""
     splitter = _Splitter()
     splitter.feed(html)
     splitter.close()

@@ -146,7 +146,7 @@ def _passes_luhn(digits: Column) -> Column:
 
 
 def _patterns() -> Column:
-    """One and two words before the mention, two after it, and one on each side, where they exist."""
+    """One and two words before the mention, two after it, and one on each side, if it has them."""
     before = F.reverse(matches(F.lower("before"), r"\p{L}+"))
     after = matches(F.lower("after"), r"\p{L}+")
     space = F.lit(" ")

@@ -172,9 +172,8 @@ def _tokenize(
             tokens = pa.array(map(encode, batch["text"].to_pylist()), pa.binary())
             ends = reached + np.cumsum(pc.binary_length(tokens).to_numpy() // token_bytes)
             reached = ends[-1]
-            yield batch.drop_columns("text").append_column("end", pa.array(ends)).append_column(
-                "tokens", tokens
-            )
+            passed_on = {name: batch[name] for name in ("part", "doc_id")}
+            yield pa.record_batch({**passed_on, "end": ends, "tokens": tokens})
 
     return ordered.mapInArrow(run, "part int, doc_id long, end long, tokens binary")
 
@@ -191,7 +190,8 @@ def _cut(stream: DataFrame, part_starts: np.ndarray, layout: Layout, shards: ran
             starts = ends - sizes
             n_pieces = (ends - 1) // length - starts // length + 1
             row = np.repeat(np.arange(batch.num_rows), n_pieces)
-            sequence = (starts // length - np.cumsum(n_pieces) + n_pieces)[row] + np.arange(len(row))
+            nth_piece = np.arange(len(row)) - (np.cumsum(n_pieces) - n_pieces)[row]
+            sequence = starts[row] // length + nth_piece
             begin = np.maximum(starts[row], sequence * length)
             slot = permute(sequence, layout.n_sequences, layout.key)
             shard = slot // layout.shard_sequences

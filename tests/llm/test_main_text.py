@@ -49,7 +49,8 @@ KEYWORDS = "cheap watches loans casino " * 10
         ),
         pytest.param(
             '<title>x</title><script>a="</p>"</script><style>p{}</style><article><p>a&amp;b &#233;'
-            "&#x4e2d;&nbsp;\n\t<b>c</b>d<br>e<br> <br>f &lt;p&gt;<!-- <p>x --><i hidden>x</i><p>1 < 2",
+            "&#x4e2d;&nbsp;\n\t<b>c</b>d<br>e<br> <br>f &lt;p&gt;"
+            "<!-- <p>x --><i hidden>x</i><p>1 < 2",
             ["a&b é中 cd e", "f <p>", "1 < 2"],
             id="references, white space and hidden text",
         ),

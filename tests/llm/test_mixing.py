@@ -18,7 +18,7 @@ def corpus(n_docs: dict) -> list[tuple]:
 
 @pytest.mark.parametrize("budget", [1.0, 4.0])
 def test_targets_are_capped_reshared_and_met(spark, as_if_large, budget):
-    rows = corpus({"A": 3, "Z": 12, "a": 300, "é": 40, "￿": 30, "😀": 60, None: 50, "": 25})
+    rows = corpus({"A": 3, "Z": 12, "a": 300, "é": 40, "\uffff": 30, "😀": 60, None: 50, "": 25})
     rows += [(-1, None, None, "no words"), (None, "", None, "a"), (-2, "w\n" * 9000, None, "a")]
     rows += rows[20:25]
     sizes = Counter()

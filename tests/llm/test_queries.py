@@ -5,6 +5,7 @@ import html
 import re
 import zlib
 from collections import Counter
+from statistics import mean
 
 import pyarrow.parquet as pq
 import pytest
@@ -83,9 +84,10 @@ def test_toxicity_scores_beat_the_base_rate_on_held_out_labels(spark):
     held_out = {row.doc_id for row in result if zlib.crc32(b"%d" % row.doc_id) % 5 == 0}
     assert held_out == {row.doc_id for row in result if row.held_out}
     assert not held_out & {row.nearest_example for row in result}
-    tested = [(row.score, toxic[row.doc_id]) for row in result if row.doc_id in held_out & set(toxic)]
-    rate = sum(label for _, label in tested) / len(tested)
-    assert sum((score - label) ** 2 for score, label in tested) / len(tested) < 0.6 * rate * (1 - rate)
+    tested = held_out & set(toxic)
+    rate = mean(toxic[doc_id] for doc_id in tested)
+    error = mean((row.score - toxic[row.doc_id]) ** 2 for row in result if row.doc_id in tested)
+    assert error < 0.6 * rate * (1 - rate)
 
 
 def test_page_texts_are_the_articles(spark, folder):
@@ -118,4 +120,5 @@ def test_source_mix(spark, folder, texts):
 def test_no_step_leaves_the_jvm(spark, folder, query):
     with recorded_plans() as plans:
         query(spark, folder).write.format("noop").mode("append").save()
-    assert len(plans) > 1 and not re.search("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", "".join(plans))
+    assert len(plans) > 1
+    assert not re.search("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", "".join(plans))

@@ -47,7 +47,8 @@ def test_no_link_is_lost_in_chains_or_crowds(spark, max_distance, tile_rows):
     values = {signed(bits) for bits in values}
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
         distinct = frame(spark, "fingerprint BIGINT", zip(values)).repartition(2)
-        roots = dict(tuples(connected_components(spanning_links(distinct, max_distance, tile_rows))))
+        links = spanning_links(distinct, max_distance, tile_rows)
+        roots = dict(tuples(connected_components(links)))
     expected = least_reachable(dict(zip(values, values)), max_distance)
     assert {value: roots.get(value, value) for value in values} == expected
 

@@ -59,7 +59,8 @@ def test_the_shards_give_back_every_document(spark, tmp_path, vocabulary, rows):
     stream, doc_ids = [], []
     for row in sorted(index, key=lambda row: row.sequence):
         assert row.slot == permute(np.array([row.sequence]), len(index), layout.key)
-        assert (row.file, row.byte_offset) == (f"shard-{row.slot // 50:08}.bin", row.slot % 50 * 128)
+        assert row.file == f"shard-{row.slot // 50:08}.bin"
+        assert row.byte_offset == row.slot % 50 * 128
         data = (tmp_path / row.file).read_bytes()[row.byte_offset :][: layout.stride]
         assert zlib.crc32(data) == row.crc32
         doc_ids += row.doc_ids[bool(stream) and stream[-1] != layout.end_of_text :]
@@ -81,9 +82,11 @@ def test_the_shards_give_back_every_document(spark, tmp_path, vocabulary, rows):
 
 def test_the_files_do_not_depend_on_partitioning(spark, tmp_path, vocabulary, rows):
     write_shards(documents(spark, rows), str(tmp_path / "one"), vocabulary, **SMALL)
-    other = {"spark.sql.shuffle.partitions": "13", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
+    other = {"spark.sql.shuffle.partitions": "13"}
+    other["spark.sql.execution.arrow.maxRecordsPerBatch"] = "3"
+    backwards = documents(spark, rows[::-1])
     with settings(spark, other):
-        write_shards(documents(spark, rows[::-1]), str(tmp_path / "two"), vocabulary, waves=1, **SMALL)
+        write_shards(backwards, str(tmp_path / "two"), vocabulary, waves=1, **SMALL)
     one, two = ({f.name: f.read_bytes() for f in (tmp_path / n).iterdir()} for n in ("one", "two"))
     assert one == two
 
