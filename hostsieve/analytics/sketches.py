@@ -16,8 +16,6 @@ from hostsieve.scale.scratch import materialize
 HLL_BITS = 12
 # 21 bands of 6 MinHash values make 99.8% of the pairs with similarity 0.8 meet.
 BANDS, BAND_SIZE = 21, 6
-# A bucket or a MinHash value with more lists than this is crowded.
-CROWD = 64
 
 
 def size_sketches(entries: DataFrame) -> DataFrame:
@@ -78,12 +76,12 @@ def similar_lists(prints: DataFrame, min_similarity: float = 0.68) -> DataFrame:
     """Pairs of lists whose fingerprints agree in a whole band and in `min_similarity` overall.
 
     The default lies more than three standard errors from both 0.5 and 0.8. Lists with the same
-    fingerprint are searched for as one.
+    fingerprint are searched for as one, and a large bucket is spread over many tasks.
     """
     copies = name_originals(prints, ["fingerprint"])
     originals = copies.where(F.col("list_name") == F.col("original"))
     by_name = originals.select("list_name", "fingerprint")
-    buckets = band_buckets(by_name, min_similarity).toDF("bucket", "one")
+    buckets = band_buckets(by_name).toDF("bucket", "one")
     agreeing = F.array_remove(F.zip_with("one_print", "other_print", lambda a, b: a == b), False)
     pairs = (
         fan_out_join(buckets, buckets.toDF("bucket", "other"), "bucket", "one")
@@ -100,32 +98,11 @@ def similar_lists(prints: DataFrame, min_similarity: float = 0.68) -> DataFrame:
     return extend_to_copies(pairs.union(identical), copies).drop("swapped")
 
 
-def band_buckets(prints: DataFrame, min_similarity: float) -> DataFrame:
-    """Each `bucket` in which a `list_name` looks for partners; materialized.
-
-    Small lists that only share a popular domain crowd some buckets without being similar. A list
-    stays in crowded buckets only if crowded values alone could make it similar to another; any
-    other list has rarer values in common with its partners, and meets them through those.
-    """
-
-    def crowded(rows: DataFrame, *key: str) -> DataFrame:
-        return rows.groupBy(*key).count().where(F.col("count") > CROWD)
-
+def band_buckets(prints: DataFrame) -> DataFrame:
+    """Each `bucket` in which a `list_name` looks for partners: one per band of its fingerprint."""
     band = F.slice("fingerprint", F.col("band") * BAND_SIZE + 1, BAND_SIZE)
     bands = prints.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))))
-    buckets = bands.select(F.xxhash64("band", band).alias("bucket"), "list_name")
-    in_crowds = lookup_join(buckets, crowded(buckets, "bucket"), "bucket", "left_semi")
-    values = prints.join(in_crowds, "list_name", "left_semi").select(
-        "list_name", F.posexplode("fingerprint").alias("place", "value")
-    )
-    bystanders = (
-        lookup_join(values, crowded(values, "place", "value"), ["place", "value"], "left_semi")
-        .groupBy("list_name")
-        .count()
-        .where(F.col("count") < min_similarity * BANDS * BAND_SIZE)
-    )
-    needless = in_crowds.join(bystanders, "list_name", "left_semi")
-    return materialize(buckets.join(needless, ["bucket", "list_name"], "left_anti"))
+    return bands.select(F.xxhash64("band", band).alias("bucket"), "list_name")
 
 
 def heavy_hosts(traffic: DataFrame, entries: DataFrame, min_share: float = 0.005) -> DataFrame:

@@ -65,23 +65,28 @@ def categorize_domains(entries: DataFrame) -> Evaluated:
     return Evaluated(predictions, report)
 
 
-def score_hosts(traffic: DataFrame, entries: DataFrame) -> Evaluated:
-    """Score each contacted host by how much its name and its traffic resemble blocked hosts.
-
-    The lists only supply the labels. An unblocked host with a high score is one they may miss.
-    """
-    blocked = matching.blocked_hosts(matching.contacted_hosts(traffic), matching.as_rules(entries))
-    # One of 64 bits per program gives their number closely enough without a second distinct count.
-    program = F.expr("shiftleft(1L, pmod(hash(process), 64))")
-    hosts = materialize(
+def host_habits(traffic: DataFrame) -> DataFrame:
+    """Each contacted host's `n_connections` and `n_clients`, and an estimate of `n_programs`."""
+    return (
         matching.connections(traffic.drop("seen_at"))
         .where(F.col("host") != "")
         .groupBy("host")
         .agg(
             F.count("*").alias("n_connections"),
             F.count_distinct("client_id").alias("n_clients"),
-            F.bit_or(program).alias("programs"),
+            F.approx_count_distinct("process").alias("n_programs"),
         )
+    )
+
+
+def score_hosts(traffic: DataFrame, entries: DataFrame) -> Evaluated:
+    """Score each contacted host by how much its name and its traffic resemble blocked hosts.
+
+    The lists only supply the labels. An unblocked host with a high score is one they may miss.
+    """
+    blocked = matching.blocked_hosts(matching.contacted_hosts(traffic), matching.as_rules(entries))
+    hosts = materialize(
+        host_habits(traffic)
         .join(blocked, "host", "left")
         .withColumn("target", F.col("rule").isNotNull().cast("int"))
         .withColumn("in_training", ~is_held_out(site(F.col("host"))))
@@ -89,7 +94,7 @@ def score_hosts(traffic: DataFrame, entries: DataFrame) -> Evaluated:
     amounts = {
         "connections": F.col("n_connections"),
         "clients": F.col("n_clients"),
-        "programs": F.bit_count("programs"),
+        "programs": F.col("n_programs"),
         "retries": F.col("n_connections") / F.greatest("n_clients", F.lit(1)),
     }
     habits = F.array(*(_token(name, F.floor(2 * F.log2(1 + n))) for name, n in amounts.items()))

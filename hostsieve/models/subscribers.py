@@ -1,10 +1,11 @@
 """Learn from which lists subscribers take together."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hostsieve.models.common import Evaluated, hashed, is_held_out
+from hostsieve.models.common import Evaluated, is_held_out
 from hostsieve.operators import requests
 from hostsieve.scale.joins import lookup_join
 from hostsieve.scale.scratch import materialize
@@ -99,7 +100,11 @@ def segment_subscribers(
     if clients.isEmpty():
         segmented = clients.withColumn("segment", F.lit(1))
     else:
-        vectors = hashed(clients, "lists")
+        # Every list that anyone takes gets a dimension of its own.
+        numbering = CountVectorizer(
+            inputCol="lists", outputCol="features", binary=True, vocabSize=2**31 - 1
+        )
+        vectors = numbering.fit(clients).transform(clients)
         # The block solver fails when there are fewer distinct vectors than segments.
         model = KMeans(k=n_segments, seed=SEED, maxIter=10, solver="row").fit(vectors)
         segment = (F.col("prediction") + 1).alias("segment")

@@ -68,16 +68,25 @@ def test_similar_lists(spark):
     assert all(exact[pair] >= 0.5 and abs(found[pair] - exact[pair]) <= 0.15 for pair in found)
 
 
-def test_a_popular_domain_crowds_no_bucket_but_forks_still_meet(spark):
+def test_forks_meet_and_lists_that_share_only_a_popular_domain_do_not(spark):
     lists = {f"tiny{n}": ["popular", f"own{n}"] for n in range(3000)}
     lists.update({f"fork{n}": [f"own{n}", *map(str, range(30))] for n in range(150)})
     prints = materialize(sketches.fingerprints(entries_frame(spark, lists)))
-    tiny = sketches.band_buckets(prints, 0.68).where("list_name LIKE 'tiny%'")
-    assert max(Counter(bucket for bucket, _ in tuples(tiny)).values()) <= sketches.CROWD
     forks = sorted(name for name in lists if name.startswith("fork"))
     assert_rows(sketches.similar_lists(prints).drop("est_similarity"), combinations(forks, 2))
 
 
+def test_a_pair_that_meets_only_in_a_large_bucket_is_found(spark, as_if_large):
+    # All lists share the first band. In every other band, lists 0 and 1 differ in one value.
+    size, places = sketches.BAND_SIZE, range(sketches.BANDS * sketches.BAND_SIZE)
+    prints = [
+        (f"list{n}", [0 if at < size or (n < 2 and at % size) else n + 1 for at in places])
+        for n in range(200)
+    ]
+    table = spark.createDataFrame(prints, "list_name STRING, fingerprint ARRAY<SMALLINT>")
+    assert_rows(sketches.similar_lists(table), [("list0", "list1", 106 / 126)])
+
+
 def test_the_filter_is_small_and_never_misses(spark, tmp_path):
     rules = spark.range(100_000).selectExpr("concat('site', id, '.example') AS rule")
     stored = save(membership.build_filter(rules), str(tmp_path / "filter"))
