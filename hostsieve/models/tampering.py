@@ -1,4 +1,4 @@
-"""Spot valid feed versions whose additions look planted.
+"""Spot valid feed versions whose additions look planted, and hold back all that carry them.
 
 Someone who tampers with a feed wants to block sites that people use. An addition's reach is the
 number of clients that contact or have allowed a name under it. Ordinary additions mostly reach
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hostsieve.functions.hosts import fold
 from hostsieve.operators import matching, versions
-from hostsieve.operators.versions import VERSION
+from hostsieve.operators.versions import RUN_ORDER, VERSION
 from hostsieve.scale.joins import lookup_join
 from hostsieve.scale.ordering import with_preceding
 from hostsieve.scale.scratch import materialize
@@ -29,63 +29,93 @@ _AMOUNTS = ["n_added", "n_in_use", "log_reach"]
 def screen_versions(
     accepted: DataFrame, traffic: DataFrame, allowlist: DataFrame, one_in: float = 1000
 ) -> DataFrame:
-    """Score each accepted version against its feed's earlier versions.
+    """Score each accepted version against earlier versions, so that no later one changes a score.
 
     Each feed has a usual share of additions that are in use, and a usual Pareto tail of their
     reach. `surprise` is roughly minus the log of the chance of so many additions in use, or of one
-    that reaches so far, whichever is larger. A version rarer than `one_in` is `held_back`.
+    that reaches so far, whichever is larger. The additions that make a version rarer than `one_in`
+    become suspects of their list. A version is `held_back` as long as it has any, `n_suspects`.
     A list's first version has nothing to be compared with and gives no row.
     """
-    updates = materialize(_additions(accepted, _reach(traffic, allowlist)))
-    pooled = updates.agg(
-        F.struct(
-            ((F.sum("n_in_use") + 1) / (F.sum("n_added") + 2)).alias("share"),
-            (F.sum("log_reach") / (F.sum("n_in_use") + PRIOR_ADDITIONS)).alias("tail"),
+    limit = math.log(one_in)
+    steps = materialize(versions.differences(accepted))
+    additions = materialize(_additions(steps, _reach(traffic, allowlist)))
+    updates = materialize(
+        additions.groupBy(*VERSION, "run_ts").agg(
+            F.count("domain").alias("n_added"),
+            F.count("reach").alias("n_in_use"),
+            F.coalesce(F.sum(F.log("reach")), F.lit(0.0)).alias("log_reach"),
+            F.max(F.when(F.col("reach") > 0, F.struct("reach", "domain"))).alias("widest"),
         )
     )
-    past = {f"past_{name}": F.col(name) for name in _AMOUNTS}
-    share = _usual("past_n_in_use", "past_n_added", F.col("pooled.share"))
-    tail = _usual("past_log_reach", "past_n_in_use", F.col("pooled.tail"))
+    # A first scoring finds the versions that must not count as their feed's normal pattern.
+    screened = _score(updates.withColumn("is_normal", F.lit(True)))
+    normal = (F.col("surprise") <= limit).alias("is_normal")
+    scored = materialize(_score(materialize(screened.select(*updates.columns, normal))))
+
+    flagged = scored.where(F.col("surprise") > limit)
+    suspects = (
+        lookup_join(additions.where(F.col("reach") > 0), flagged.drop("run_ts"), VERSION)
+        .where((F.col("too_many") > limit) | (_too_wide("reach") > limit))
+        .groupBy("list_name", "domain")
+        .agg(F.min(F.struct(*RUN_ORDER)).alias("since"))
+    )
+    affected = lookup_join(steps, flagged.select("list_name").distinct(), "list_name", "left_semi")
+    held = versions.holdings(affected.select("list_name", *RUN_ORDER, "domains"))
+    carried = (
+        lookup_join(held, suspects, ["list_name", "domain"])
+        .where(F.struct(*RUN_ORDER) >= F.col("since"))
+        .groupBy(*VERSION)
+        .agg(F.count("*").alias("n_suspects"))
+    )
+    return scored.join(carried, VERSION, "left").select(
+        *(*VERSION, "run_ts", "n_added", "n_in_use", "expected_in_use"),
+        F.col("widest.domain").alias("widest_domain"),
+        F.coalesce("widest.reach", F.lit(0)).alias("widest_reach"),
+        "surprise",
+        F.coalesce("n_suspects", F.lit(0)).alias("n_suspects"),
+        F.col("n_suspects").isNotNull().alias("held_back"),
+    )
+
+
+def _score(updates: DataFrame) -> DataFrame:
+    """Add each version's `surprise`, given the earlier versions that are marked `is_normal`."""
+    normal = {name: F.when(F.col("is_normal"), F.col(name)) for name in _AMOUNTS}
+    runs = updates.groupBy("run_ts").agg(*(F.sum(normal[name]).alias(name) for name in _AMOUNTS))
+    pooled = with_preceding(runs, [], ["run_ts"], total={f"all_{n}": F.col(n) for n in _AMOUNTS})
+    past = with_preceding(
+        updates, ["list_name"], RUN_ORDER, total={f"past_{n}": normal[n] for n in _AMOUNTS}
+    )
+    pooled_share = (F.col("all_n_in_use") + 1) / (F.col("all_n_added") + 2)
+    pooled_tail = F.col("all_log_reach") / (F.col("all_n_in_use") + PRIOR_ADDITIONS)
+    share = _usual("past_n_in_use", "past_n_added", pooled_share)
+    tail = _usual("past_log_reach", "past_n_in_use", pooled_tail)
     found, expected = F.col("n_in_use"), F.col("expected_in_use")
     too_many = F.when(found > expected, found * F.log(found / expected) - found + expected)
-    too_wide = F.log("widest.reach") / F.greatest(tail, F.lit(LEAST_TAIL)) - F.log(expected)
     return (
-        with_preceding(updates, ["list_name"], ["run_ts", "run_id"], total=past)
-        .withColumn("pooled", pooled.scalar())
+        lookup_join(past, pooled.drop(*_AMOUNTS), "run_ts")
         .withColumn("expected_in_use", F.col("n_added") * share)
-        .select(
-            *VERSION,
-            "run_ts",
-            "n_added",
-            found,
-            expected,
-            F.col("widest.domain").alias("widest_domain"),
-            F.coalesce("widest.reach", F.lit(0)).alias("widest_reach"),
-            F.greatest(too_many, too_wide, F.lit(0.0)).alias("surprise"),
-        )
-        .withColumn("held_back", F.col("surprise") > math.log(one_in))
+        .withColumn("tail", F.greatest(tail, F.lit(LEAST_TAIL)))
+        .withColumn("too_many", too_many)
+        .withColumn("surprise", F.greatest("too_many", _too_wide("widest.reach"), F.lit(0.0)))
     )
 
 
-def _additions(accepted: DataFrame, reach: DataFrame) -> DataFrame:
-    """Per version after a list's first, the `_AMOUNTS` of its additions and the `widest` one."""
-    added = versions.differences(accepted).withColumn("domain", F.explode_outer("added"))
-    added = materialize(added.select(*VERSION, "run_ts", "previous_run_id", "domain"))
+def _too_wide(reach: str) -> Column:
+    return F.log(reach) / F.col("tail") - F.log("expected_in_use")
+
+
+def _additions(steps: DataFrame, reach: DataFrame) -> DataFrame:
+    """Each `domain` that a version after a list's first adds, with its `reach`; null for none."""
+    added = steps.select(
+        *VERSION, "run_ts", "previous_run_id", F.explode_outer("added").alias("domain")
+    )
     pioneers = added.groupBy("domain").agg(F.min(F.struct("run_ts", "list_name")).alias("first"))
     first = F.col("first")
     vouched = (first["run_ts"] < F.col("run_ts")) & (first["list_name"] != F.col("list_name"))
     later = lookup_join(added.dropna(subset="previous_run_id"), pioneers, "domain", "left")
     zones = later.withColumn("zone", F.when(~vouched, fold(F.col("domain"))))
-    return (
-        lookup_join(zones, reach, "zone", "left")
-        .groupBy(*VERSION, "run_ts")
-        .agg(
-            F.count("domain").alias("n_added"),
-            F.count("reach").alias("n_in_use"),
-            F.coalesce(F.sum(F.log("reach")), F.lit(0.0)).alias("log_reach"),
-            F.max(F.when(F.col("reach") > 0, F.struct("reach", "domain"))).alias("widest"),
-        )
-    )
+    return lookup_join(zones, reach, "zone", "left").select(*VERSION, "run_ts", "domain", "reach")
 
 
 def _reach(traffic: DataFrame, allowlist: DataFrame) -> DataFrame:

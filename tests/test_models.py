@@ -9,6 +9,7 @@ import pytest
 
 from hostsieve import schemas
 from hostsieve.models import failures, names, subscribers, tampering
+from hostsieve.models.common import hashed
 from hostsieve.operators import versions
 from hostsieve.queries.dataset import Dataset
 from tests.compare import assert_rows, data_folder, tuples
@@ -165,10 +166,29 @@ def test_segments_of_fewer_kinds_of_clients_than_segments(spark):
     assert_rows(result.report.drop("segment"), [(2, "a", 1.0), (2, "b", 1.0), (1, "c", 1.0)])
 
 
-def test_planted_additions_are_held_back_and_ordinary_ones_are_not(spark):
+def test_lists_whose_names_hash_alike_stay_apart_in_the_segments(spark):
+    selections = frame(spark, "lists ARRAY<STRING>", [([f"list{n}"],) for n in range(2000)])
+    by_hash = defaultdict(list)
+    for row in hashed(selections, "lists").collect():
+        by_hash[row.features.indices[0]] += row.lists
+    twins = max(by_hash.values(), key=len)[:2]
+    result = subscribers.segment_subscribers(
+        frame(spark, SUBSCRIPTIONS, [(n, [twins[n % 2]]) for n in range(6)]),
+        frame(spark, "list_name STRING", zip(twins)),
+    )
+    assert_rows(result.report.drop("segment"), [(3, name, 1.0) for name in twins])
+
+
+def test_a_host_may_have_any_number_of_programs(spark):
+    traffic = [(n, at(), 1, f"program{n % 200}", "a.example") for n in range(400)]
+    habits = names.host_habits(frame(spark, schemas.TRAFFIC, traffic)).first()
+    assert habits.n_programs == pytest.approx(200, rel=0.1)
+
+
+def test_versions_are_held_back_for_as_long_as_they_carry_a_planted_domain(spark):
     # The feeds and the planted domains are made up for this test.
     extras = {
-        ("b", 6): ["Popular.example"],
+        ("b", 4): ["Popular.example"],
         ("c", 7): [f"shop{n}.example" for n in range(30)],
         ("a", 0): ["tracker.example"],
         ("d", 5): ["tracker.example"],
@@ -178,6 +198,8 @@ def test_planted_additions_are_held_back_and_ordinary_ones_are_not(spark):
         held = []
         for day in range(10):
             held += [f"{name}{day}x{n}.example" for n in range(10)] + extras.get((name, day), [])
+            if (name, day) == ("b", 7):
+                held.remove("Popular.example")
             rows.append((name, day, at(days=day), 200, "\n".join(held)))
             contacts += [(client, f"{name}{day}x0.example") for client in range(1 + day % 2)]
     contacts += [
@@ -186,10 +208,15 @@ def test_planted_additions_are_held_back_and_ordinary_ones_are_not(spark):
     traffic = [
         (n, at(), client, None, host) for n, (client, host) in enumerate([*contacts, (None, None)])
     ]
-    result = tampering.screen_versions(
-        versions.accepted(frame(spark, schemas.FEED_VERSIONS, rows * 2)),
-        frame(spark, schemas.TRAFFIC, traffic),
-        frame(spark, schemas.ALLOWLIST, [(n, None, f"shop{n}.example") for n in range(30)]),
-    )
-    expected = [(n, day, (n, day) in [("b", 6), ("c", 7)]) for n in "abcd" for day in range(1, 10)]
+
+    def screen(archive: list[tuple]):
+        return tampering.screen_versions(
+            versions.accepted(frame(spark, schemas.FEED_VERSIONS, archive)),
+            frame(spark, schemas.TRAFFIC, traffic),
+            frame(spark, schemas.ALLOWLIST, [(n, None, f"shop{n}.example") for n in range(30)]),
+        )
+
+    result, planted = screen(rows * 2), {"b": [4, 5, 6], "c": [7, 8, 9]}
+    expected = [(n, day, day in planted.get(n, [])) for n in "abcd" for day in range(1, 10)]
     assert_rows(result.select("list_name", "run_id", "held_back"), expected)
+    assert_rows(screen([row for row in rows if row[1] < 6]), tuples(result.where("run_id < 6")))
