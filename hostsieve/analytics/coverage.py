@@ -4,7 +4,7 @@
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostsieve.operators import matching, merge
@@ -58,32 +58,39 @@ def marginal_gain(members: DataFrame, entries: DataFrame) -> DataFrame:
 def preset_gaps(members: DataFrame, entries: DataFrame) -> DataFrame:
     """The rules kept, lost and gained by switching from any preset to any other.
 
-    Domains are first counted by the set of presets that block them, so pairs are formed once per
-    such set and not once per domain. The set of all presets, with no domains, supplies the pairs
-    that have nothing in common.
+    Domains are first counted by the set of presets that block them, known by a 128-bit signature,
+    so pairs are formed once per such set and not once per domain. The set of all presets, with no
+    domains, supplies the pairs that have nothing in common. All tasks share in making the pairs.
     """
-    blocked_by = F.sort_array(F.collect_set("preset_id")).alias("presets")
+    blocked = materialize(merge.merge_selections(entries, members, "preset_id"))
+    signature = F.struct(*(F.bit_xor(F.xxhash64("preset_id", F.lit(half))) for half in (0, 1)))
     regions = (
-        merge.merge_selections(entries, members, "preset_id")
-        .groupBy("domain")
-        .agg(blocked_by)
-        .groupBy("presets")
-        .count()
-        .union(members.agg(blocked_by, F.lit(0)))
+        blocked.groupBy("domain")
+        .agg(signature.alias("signature"))
+        .groupBy("signature")
+        .agg(F.min("domain").alias("domain"), F.count("*").alias("n_domains"))
+    )
+    sides = materialize(
+        lookup_join(blocked, regions, "domain")
+        .select("domain", "preset_id", "n_domains")
+        .union(members.select(F.lit(""), "preset_id", F.lit(0)).distinct())
+    )
+    sizes = sides.groupBy("preset_id").sum("n_domains")
+    source, target = "from_preset_id", "to_preset_id"
+    pairs = fan_out_join(
+        sides.toDF("domain", source, "n_domains"),
+        sides.drop("n_domains").toDF("domain", target),
+        "domain",
+        spread_by=source,
     )
-    source, target = F.col("from_preset_id"), F.col("to_preset_id")
-
-    def n_rules(preset: Column) -> Column:
-        return F.max(F.when(source == target, F.col("n_kept"))).over(Window.partitionBy(preset))
-
     return (
-        regions.withColumn("from_preset_id", F.explode("presets"))
-        .withColumn("to_preset_id", F.explode("presets"))
+        pairs.where(F.col(source) != F.col(target))
         .groupBy(source, target)
-        .agg(F.sum("count").alias("n_kept"))
-        .withColumn("n_lost", n_rules(source) - F.col("n_kept"))
-        .withColumn("n_gained", n_rules(target) - F.col("n_kept"))
-        .where(source != target)
+        .agg(F.sum("n_domains").alias("n_kept"))
+        .join(sizes.toDF(source, "n_before"), source)
+        .join(sizes.toDF(target, "n_after"), target)
+        .selectExpr(source, target, "n_kept", "n_before - n_kept", "n_after - n_kept")
+        .toDF(source, target, "n_kept", "n_lost", "n_gained")
     )
 
 

@@ -83,11 +83,13 @@ def preset_block_rates(traffic: DataFrame, members: DataFrame, entries: DataFram
         .groupBy("preset_id", "day")
         .agg(F.sum("count").alias("n_blocked"), F.count_distinct("client_id").alias("n_clients"))
     )
+    # The calendar bounds the days, so each preset can be given all of them.
+    days = visits.groupBy("day").agg(F.sum("count").alias("n_connections"))
     return (
-        visits.groupBy("day")
-        .agg(F.sum("count").alias("n_connections"))
-        .withColumn("presets", members.agg(F.collect_set("preset_id")).scalar())
-        .withColumn("preset_id", F.explode("presets"))
+        members.select("preset_id")
+        .distinct()
+        .withColumn("days", days.agg(F.collect_list(F.struct("day", "n_connections"))).scalar())
+        .select("preset_id", F.inline("days"))
         .join(counts, ["preset_id", "day"], "left")
         .select("preset_id", "day", "n_connections", "n_blocked", "n_clients")
         .fillna(0)
