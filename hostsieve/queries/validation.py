@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hostsieve.analytics import feed_quality
+from hostsieve.analytics import admission, feed_quality
 from hostsieve.operators import feeds
 from hostsieve.queries import views
+from hostsieve.queries.configuration import REGISTRY_LINT_SQL
 from hostsieve.queries.dataset import Dataset
 
 
@@ -116,3 +117,31 @@ FROM (SELECT list_name, kind, unnest(CASE
           WHEN regexp_full_match(rest, '\*\.{views.TOKEN}') THEN [rest[3:]] END) AS found
       FROM rejected_lines)
 GROUP BY 1, 2"""
+
+
+def source_admission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vet the sources that are not published yet: licence, registry entry, download and gain."""
+    data = Dataset(spark, data_dir)
+    return admission.vet_sources(
+        data.registry, data.verdicts, data.raw_lines, data.published, data.entries
+    )
+
+
+SOURCE_ADMISSION_SQL = f"""WITH {views.VERDICTS}, {views.ENTRIES}, {views.PUBLISHED},
+problems AS (SELECT pos, count(*) AS n FROM ({REGISTRY_LINT_SQL}) GROUP BY pos),
+gains AS (
+    SELECT list_name, count(*) AS n_domains,
+           count(*) FILTER (domain NOT IN (SELECT domain FROM entries)) AS n_new
+    FROM fresh GROUP BY list_name),
+licenses AS (
+    SELECT pos, regexp_split_to_array({views.lowered("license")}, '[ -]') AS words FROM registry)
+SELECT pos, list_name, verdict,
+       CASE WHEN list_has_any(words, {list(admission.REFUSED_WORDS)}) THEN 'refused'
+            WHEN words[1] IN {admission.ALLOWED_LICENSES} THEN 'allowed'
+            ELSE 'unclear' END AS license_state,
+       coalesce(n, 0) AS n_problems,
+       CASE WHEN license_state = 'refused' OR n_problems > 0 OR verdict <> 'ok' THEN 'reject'
+            WHEN license_state = 'unclear' THEN 'review' ELSE 'admit' END AS decision,
+       n_domains, n_new
+FROM verdicts ANTI JOIN published USING (list_name) JOIN licenses USING (pos)
+LEFT JOIN problems USING (pos) LEFT JOIN gains USING (list_name)"""
