@@ -17,7 +17,7 @@ from hostsieve.session import get_session
 from hostsieve.settings import Publisher
 from hostsieve.sources.config import read_presets, read_registry
 from hostsieve.sources.list_files import write_list_files
-from hostsieve.sources.store import ListStore
+from hostsieve.sources.store import ListStore, alert_table
 from hostsieve.streaming.feeds import keep_store_current
 from hostsieve.streaming.runner import Arrivals
 
@@ -41,6 +41,15 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     _print(refresh.refresh_folder(spark, args.registry, args.lists, args.at, at_hand, args.report))
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Download all feeds, publish a file for each good one, and open and close alerts."""
+    issues, downloads = alert_table(spark, f"{args.state}/alerts"), f"{args.state}/downloads"
+    report = refresh.fetch_and_publish(
+        args.registry, args.lists, issues, args.run_id, args.at, downloads, notify=args.notify
+    )
+    _print(report.where(F.col("problem").isNotNull()))
+
+
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a selection of list files into one JSON ruleset."""
     rulesets.build_ruleset(
@@ -57,7 +66,7 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write every list of a store as a list file."""
     store = ListStore(spark, args.store)
     manifest = store.manifest.read()
-    write_list_files(manifest, store.entries(manifest), args.lists)
+    _print(write_list_files(manifest, store.entries(manifest), args.lists))
 
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -88,7 +97,7 @@ def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a store current from arriving feed versions."""
     arrivals = Arrivals(args.versions, args.checkpoint, every=args.every)
-    keep_store_current(arrivals, ListStore(spark, args.store))
+    keep_store_current(arrivals, ListStore(spark, args.store), args.registry)
 
 
 def _rollback(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -127,6 +136,7 @@ def _parser() -> argparse.ArgumentParser:
         "presets": {"help": "JSON file with the presets"},
         "lists": {"help": "folder of published list files"},
         "store": {"help": "folder of the list store"},
+        "state": {"help": "folder for the alert table and the downloads of each run"},
         "selection": {"help": "list names, separated by commas"},
         "requests": {"help": "Parquet log of merge requests"},
         "versions": {"help": "Parquet folder of feed versions"},
@@ -138,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
         "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "%(choices)s"},
         "--at": {"type": _moment, "default": now, "help": "time of the run (default: now)"},
         "--feeds": {"help": "take NAME.txt from this folder instead of downloading"},
+        "--registry": {"help": "JSON file with the sources and their licences"},
         "--report": {"help": "also keep the rejected feeds in this Parquet table"},
         "--notify": {"help": "whom new alerts mention, such as @maintainer"},
         "--every": {"help": "keep running and look for new files this often, such as '1 minute'"},
@@ -149,13 +160,14 @@ def _parser() -> argparse.ArgumentParser:
     publisher = "--author --copyright --source"
     commands = {
         "refresh": (_refresh, "registry lists --feeds --at --report"),
+        "publish": (_publish, "registry lists state run_id --at --notify"),
         "merge": (_merge, f"selection lists registry output {publisher}"),
         "import": (_import, "lists store"),
         "export": (_export, "store lists"),
         "daily": (_daily, "registry store run_id --feeds --at --notify"),
         "presets": (_presets, f"presets store registry output {publisher}"),
         "serve": (_serve, f"requests store registry output {publisher}"),
-        "follow": (_follow, "versions store checkpoint --every"),
+        "follow": (_follow, "versions store checkpoint --registry --every"),
         "rollback": (_rollback, "versions store moment"),
         "query": (_query, "name tables --save"),
     }

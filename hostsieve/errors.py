@@ -21,6 +21,10 @@ class ConfigMalformed(ConfigError):
     """The file is not a JSON array of objects."""
 
 
+class StorageFailed(HostsieveError):
+    """A download could not be stored. That is no fault of its source, so no alert may open."""
+
+
 class SelectionRejected(HostsieveError):
     """A selection cannot be served; the attributes are those of a rejected request."""
 

@@ -15,6 +15,17 @@ KINDS = {
     "fetch": ("fetch_error", "Error fetching blocklist: "),
     "format": ("invalid_syntax", "Invalid Blocklist Format: "),
 }
+# The note that is left on an alert of each kind when its list is accepted again.
+CLOSING_NOTES = {
+    "fetch": "Blocklist fetch succeeded, closing issue.",
+    "format": "Blocklist format was corrected and successfully parsed, closing issue.",
+}
+
+
+def closing_note() -> Column:
+    """The note for closing an alert of the row's `kind`."""
+    notes = (F.when(F.col("kind") == kind, note) for kind, note in CLOSING_NOTES.items())
+    return F.coalesce(*notes).alias("closing_note")
 
 
 def per_kind(outcomes: DataFrame) -> DataFrame:

@@ -30,15 +30,15 @@ def check_names(registry: DataFrame) -> DataFrame:
     return registry.withColumn("name_ok", is_legal_name(F.col("list_name")))
 
 
+def origins(registry: DataFrame) -> DataFrame:
+    """Each list's `url`, `license` and `license_url`. A missing licence is spelled out."""
+    sources = current_sources(registry, "url", "license", "license_url")
+    return sources.fillna(UNKNOWN, ["license", "license_url"])
+
+
 def provenance(registry: DataFrame, run_at: datetime) -> DataFrame:
     """What a list published at `run_at` says about its origin, with the gaps spelled out."""
-    return current_sources(registry, "url", "license", "license_url").select(
-        "list_name",
-        F.coalesce("url", F.lit("null")).alias("url"),
-        F.coalesce("license", F.lit(UNKNOWN)).alias("license"),
-        F.coalesce("license_url", F.lit(UNKNOWN)).alias("license_url"),
-        F.lit(run_at).alias("processed_at"),
-    )
+    return origins(registry).fillna("null", "url").withColumn("processed_at", F.lit(run_at))
 
 
 def _entry_per_name(registry: DataFrame, pick: Callable, columns: tuple[str, ...]) -> DataFrame:

@@ -16,12 +16,16 @@ INTERVALS = (
 )
 
 
-def publish_newest(store: ListStore, accepted: DataFrame, label: str) -> DataFrame:
+def publish_newest(
+    store: ListStore, accepted: DataFrame, label: str, origins: DataFrame | None = None
+) -> DataFrame:
     """Publish each list's last accepted version unless the store has it or a later one.
 
-    Imported lists count as older than any version. Returns the manifest rows written.
+    Imported lists count as older than any version. Source and licence come from `origins` if they
+    are given, and otherwise stay as they were. Returns the manifest rows written.
     """
-    newer = _load_newer(store, accepted, store.manifest.read(before=label), label)
+    held = store.manifest.read(before=label)
+    newer = _load_newer(store, accepted, held, held if origins is None else origins, label)
     return store.manifest.upsert(newer, label).drop("deleted")
 
 
@@ -42,7 +46,8 @@ def roll_back(store: ListStore, accepted: DataFrame, moment: datetime) -> None:
         .agg(latest.alias("row"))
         .select("row.*")
     )
-    missed = _load_newer(store, accepted.where(F.col("run_ts") <= F.lit(moment)), held_then, label)
+    known_then = accepted.where(F.col("run_ts") <= F.lit(moment))
+    missed = _load_newer(store, known_then, held_then, held_then, label)
     restored = held_then.join(missed, "list_name", "left_anti").unionByName(missed)
     store.manifest.replace(store.manifest.read(), restored, label)
 
@@ -86,13 +91,15 @@ class EntryHistory:
         self._table.replace(old, new, f"load-{len(self._table.labels())}")
 
 
-def _load_newer(store: ListStore, accepted: DataFrame, held: DataFrame, label: str) -> DataFrame:
+def _load_newer(
+    store: ListStore, accepted: DataFrame, held: DataFrame, origins: DataFrame, label: str
+) -> DataFrame:
     """Store each list's last version that is later than its manifest row in `held`.
 
-    Returns the manifest rows that would publish them, with the source and licence known so far.
+    Returns the manifest rows that would publish them, with the source and licence in `origins`.
     """
     marks = held.dropna(subset="run_id").withColumnRenamed("processed_at", "run_ts")
     chosen = materialize(versions.later_than(versions.newest(accepted), marks))
-    origins = held.select("list_name", "url", "license", "license_url")
+    origins = origins.select("list_name", "url", "license", "license_url")
     lists = chosen.withColumnRenamed("run_ts", "processed_at").join(origins, "list_name", "left")
     return store.write_load(lists, versions.entries_of(accepted, chosen), label)

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from hostsieve.operators import alerts, feeds, published
 from hostsieve.operators.registry import provenance
-from hostsieve.scale.scratch import materialize, scratch_folder
+from hostsieve.scale.scratch import materialize, result_only, scratch_folder, scratch_scope
 from hostsieve.session import configure
 from hostsieve.sources import downloads, list_files
-from hostsieve.sources.commits import AppendTable
+from hostsieve.sources.commits import AppendTable, KeyedTable
 from hostsieve.sources.config import read_registry
+from hostsieve.sources.http import http_get
 from hostsieve.sources.store import ListStore
 
 IMPORT_LABEL = "import"
@@ -28,10 +29,12 @@ class Downloads:
     lines: DataFrame
 
     @classmethod
-    def fetch(cls, registry: DataFrame, folder: str) -> "Downloads":
+    def fetch(
+        cls, registry: DataFrame, folder: str, transport: downloads.Transport = http_get
+    ) -> "Downloads":
         """Download all registered feeds into a folder, unless that was done before."""
-        fetches = downloads.download_feeds(registry, folder)
-        return cls(fetches, downloads.read_feed_lines(registry.sparkSession, folder))
+        fetches = downloads.download_feeds(registry, folder, transport)
+        return cls(fetches, downloads.read_feed_lines(registry.sparkSession, folder, fetches))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Downloads":
@@ -91,15 +94,51 @@ def refresh_folder(
     Feeds are downloaded unless they are given. An unusable registry raises a `ConfigError` before
     anything is fetched. With a `report_folder`, the rejected feeds are also kept there as a table.
     """
-    registry = read_registry(configure(spark), registry_file)
-    fetched = feeds_at_hand or Downloads.fetch(registry, scratch_folder(spark, "downloads"))
-    run = Run(registry, fetched, run_at, int(run_at.timestamp()))
-    list_files.write_list_files(run.manifest(), run.entries(), list_folder)
-    rejected = run.verdicts.where(F.col("verdict") != "ok")
-    if report_folder:
-        report = AppendTable(spark, report_folder, REJECTED_FEEDS)
-        report.append(rejected.withColumn("run_id", F.lit(run.run_id)), run.label)
-    return rejected
+
+    def job() -> DataFrame:
+        registry = read_registry(spark, registry_file)
+        fetched = feeds_at_hand or Downloads.fetch(registry, scratch_folder(spark, "downloads"))
+        run = Run(registry, fetched, run_at, int(run_at.timestamp()))
+        rejected = _publish_files(run, list_folder).where(F.col("problem").isNotNull())
+        rejected = rejected.select("pos", "list_name", F.col("problem").alias("verdict"))
+        if report_folder:
+            report = AppendTable(spark, report_folder, REJECTED_FEEDS)
+            report.append(rejected.withColumn("run_id", F.lit(run.run_id)), run.label)
+        return rejected
+
+    return result_only(configure(spark), job)
+
+
+def fetch_and_publish(
+    registry_file: str,
+    list_folder: str,
+    issues: KeyedTable,
+    run_id: int,
+    run_at: datetime,
+    download_folder: str,
+    transport: downloads.Transport = http_get,
+    notify: str | None = None,
+) -> DataFrame:
+    """The whole unattended run: download, validate, publish list files, and reconcile alerts.
+
+    Returns each source's `verdict`, and the `problem` that kept it from getting a new file. Files
+    come first, so an alert closes only once its list is back. The run's downloads are kept below
+    `download_folder`, so a restart with its `run_id` judges the same bytes and repeats nothing.
+    """
+    spark = configure(issues.spark)
+
+    def job() -> DataFrame:
+        registry = read_registry(spark, registry_file)
+        fetched = Downloads.fetch(registry, f"{download_folder}/run-{run_id}", transport)
+        run = Run(registry, fetched, run_at, run_id, notify)
+        report = _publish_files(run, list_folder)
+        before = issues.read(before=run.label)
+        may_act = (F.col("action") != "close") | list_files.has_room(F.col("list_name"))
+        actions = materialize(run.alert_actions(before).where(may_act))
+        issues.upsert(_changed_issues(before, actions, run), run.label)
+        return report
+
+    return result_only(spark, job)
 
 
 def import_lines(store: ListStore, lines: DataFrame) -> None:
@@ -109,15 +148,16 @@ def import_lines(store: ListStore, lines: DataFrame) -> None:
 
 def import_folder(store: ListStore, list_folder: str) -> None:
     """Start a store from a folder of published files, taking list names from file names."""
-    lines = list_files.read_list_files(store.spark, list_folder)
-    names = list_files.list_names(store.spark, list_folder)
-    manifest = names.join(published.manifest(lines), "list_name", "left")
-    store.publish(manifest, published.entry_lines(lines), IMPORT_LABEL)
+    with scratch_scope(store.spark):
+        lines = list_files.read_list_files(store.spark, list_folder)
+        names = list_files.list_names(store.spark, list_folder)
+        manifest = names.join(published.manifest(lines), "list_name", "left")
+        store.publish(manifest, published.entry_lines(lines), IMPORT_LABEL)
 
 
-def import_issues(store: ListStore, issues: DataFrame) -> None:
-    """Start the store's alert table from an issue tracker's export."""
-    store.alerts.upsert(issues, IMPORT_LABEL)
+def import_issues(table: KeyedTable, issues: DataFrame) -> None:
+    """Start an alert table from an issue tracker's export."""
+    table.upsert(issues, IMPORT_LABEL)
 
 
 def refresh_store(store: ListStore, run: Run) -> None:
@@ -131,14 +171,26 @@ def daily_run(store: ListStore, run: Run) -> DataFrame:
     Lists are published first, so an alert closes only once its list is back. Each step reads the
     store as it was before this run, so a restart gives the same report and repeats nothing.
     """
-    refresh_store(store, run)
-    issues = store.alerts.read(before=run.label)
-    actions = materialize(run.alert_actions(issues))
-    store.alerts.upsert(_changed_issues(issues, actions, run), run.label)
+
+    def job() -> DataFrame:
+        refresh_store(store, run)
+        issues = store.alerts.read(before=run.label)
+        actions = materialize(run.alert_actions(issues))
+        store.alerts.upsert(_changed_issues(issues, actions, run), run.label)
+        when = {"run_id": F.lit(run.run_id), "run_ts": F.lit(run.run_at)}
+        store.log_runs(sources.withColumns(when), run.label)
+        return _report(store, run, sources, actions)
+
+    # The verdicts belong to the run and outlast this job's scratch tables.
     sources = run.verdicts.where(F.col("list_name").isNotNull()).select("list_name", "verdict")
-    when = {"run_id": F.lit(run.run_id), "run_ts": F.lit(run.run_at)}
-    store.run_log.append(sources.withColumns(when), run.label)
-    return _report(store, run, sources, actions)
+    return result_only(store.spark, job)
+
+
+def _publish_files(run: Run, list_folder: str) -> DataFrame:
+    """Write the accepted lists' files; add to the verdicts the `problem` of those without one."""
+    unwritten = list_files.write_list_files(run.manifest(), run.entries(), list_folder)
+    problem = F.coalesce("problem", F.nullif("verdict", F.lit("ok"))).alias("problem")
+    return run.verdicts.join(unwritten, "list_name", "left").select(*run.verdicts.columns, problem)
 
 
 def _changed_issues(issues: DataFrame, actions: DataFrame, run: Run) -> DataFrame:
@@ -150,9 +202,14 @@ def _changed_issues(issues: DataFrame, actions: DataFrame, run: Run) -> DataFram
         now.alias("opened_at"),
         F.lit(run.run_id).alias("opened_run_id"),
     )
+    # Of several open issues with the alert's title, only the newest is the alert.
+    closing = actions.where(F.col("action") == "close").select(
+        "title", F.col("issue_id").alias("newest"), alerts.closing_note()
+    )
     closed = (
-        issues.where(F.col("state") == "open")
-        .join(actions.where(F.col("action") == "close"), "title", "left_semi")
+        issues.drop("closing_note")
+        .join(closing, "title")
+        .where((F.col("state") == "open") & F.col("issue_id").eqNullSafe(F.col("newest")))
         .withColumns({"state": F.lit("closed"), "closed_at": now})
     )
     return closed.unionByName(opened, allowMissingColumns=True)

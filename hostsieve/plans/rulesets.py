@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hostsieve.errors import SelectionRejected
 from hostsieve.operators import merge, presets, requests
 from hostsieve.plans.refresh import Run, refresh_store
-from hostsieve.scale.scratch import materialize
+from hostsieve.scale.scratch import materialize, scratch_scope
 from hostsieve.session import configure, one_row
 from hostsieve.settings import Publisher
 from hostsieve.sources.config import read_registry
@@ -39,16 +39,16 @@ def build_ruleset(
     (`ConfigError`) or a list has no file (`ListsMissing`); they are checked in that order.
     """
     names = check_selection(configure(spark), selection)
-    registry = read_registry(spark, registry_file)
-    entries = read_selected_entries(spark, list_folder, names)
     folder, name = split_path(output_file)
     document = F.lit(name).alias("file_name")
     asked = one_row(spark, document, F.lit(names).alias("lists"))
-    write_rulesets(
-        merge.ruleset_headers(asked, merge.select_lists(registry, names), publisher),
-        entries.select(document, "domain"),
-        folder,
-    )
+    with scratch_scope(spark):
+        registry = read_registry(spark, registry_file)
+        write_rulesets(
+            merge.ruleset_headers(asked, merge.select_lists(registry, names), publisher),
+            read_selected_entries(spark, list_folder, names).select(document, "domain"),
+            folder,
+        )
 
 
 def publish_presets(

@@ -7,13 +7,14 @@ from hostsieve import schemas
 from hostsieve.functions.text import joined_in_order
 from hostsieve.operators import merge, requests
 from hostsieve.scale.joins import lookup_join
-from hostsieve.scale.scratch import materialize
+from hostsieve.scale.scratch import materialize, scratch_scope
 from hostsieve.settings import Publisher
 from hostsieve.sources.commits import AppendTable
 from hostsieve.sources.paths import unique_name
 from hostsieve.sources.store import ListStore
 
 RULES = "ruleset_id STRING, domain STRING"
+SIZES = "ruleset_id STRING, n_rules BIGINT"
 HEADERS = (
     "header_id STRING, ruleset_id STRING, n_rules BIGINT, description STRING, name STRING, "
     "upstream_blocklists ARRAY<STRUCT<name: STRING, license: STRING, license_url: STRING>>, "
@@ -31,9 +32,16 @@ class Answers:
 
     def __init__(self, spark: SparkSession, path: str):
         self.rules = AppendTable(spark, f"{path}/rules", RULES)
+        self.sizes = AppendTable(spark, f"{path}/sizes", SIZES)
         self.headers = AppendTable(spark, f"{path}/headers", HEADERS)
         self.responses = AppendTable(spark, f"{path}/responses", RESPONSES)
 
+    def count_new_rules(self) -> None:
+        """Record the `sizes` of the rulesets not counted yet, so that none is ever read again."""
+        for label in sorted(self.rules.commits().keys() - self.sizes.commits().keys()):
+            counts = self.rules.read([label]).groupBy("ruleset_id").count()
+            self.sizes.append(counts.toDF("ruleset_id", "n_rules"), label)
+
     def summary(self) -> DataFrame:
         """Each request's `status`, `error`, `detail` and `n_rules`."""
         sizes = self.headers.read().select("header_id", "n_rules")
@@ -52,11 +60,23 @@ def serve_log(
     Each table only gains what it lacks and responses come last, so a rerun adds nothing twice and
     no response points at rules that are not there.
     """
-    answers, label = Answers(store.spark, output), unique_name()
-    manifest, edition = store.manifest.read(), len(store.manifest.labels())
+    answers = Answers(store.spark, output)
+    answers.count_new_rules()
     log = store.spark.read.schema(schemas.REQUESTS).parquet(request_log)
     pending = answers.responses.unseen(log.select("request_id", "method", "url"), ["request_id"])
+    with scratch_scope(store.spark):
+        _answer(pending, store, registry, publisher, answers)
+    return answers
+
 
+def _answer(
+    pending: DataFrame,
+    store: ListStore,
+    registry: DataFrame,
+    publisher: Publisher,
+    answers: Answers,
+) -> None:
+    manifest, edition, label = store.manifest.read(), len(store.manifest.labels()), unique_name()
     header_id = F.when(F.col("status") == 200, _identify(F.array_join("lists", ","), edition))
     responses = materialize(
         requests.outcomes(pending.distinct(), manifest).withColumn("header_id", header_id)
@@ -65,16 +85,17 @@ def serve_log(
     selections = answers.headers.unseen(accepted, ["header_id"]).withColumn(
         "ruleset_id", _identify(joined_in_order(F.col("lists")), edition)
     )
-    members = requests.members(answers.rules.unseen(selections, ["ruleset_id"]))
+    members = requests.members(answers.sizes.unseen(selections, ["ruleset_id"]))
     members = materialize(members.select("ruleset_id", "list_name").distinct())
-    rules = merge.merge_selections(store.entries(manifest), members, "ruleset_id")
+    entries = store.entries(merge.select_lists(manifest, members))
+    rules = merge.merge_selections(entries, members, "ruleset_id")
     answers.rules.append(rules.sortWithinPartitions("ruleset_id"), label)
+    answers.count_new_rules()
 
-    sizes = answers.rules.read().groupBy("ruleset_id").agg(F.count("*").alias("n_rules"))
     headers = merge.ruleset_headers(selections, registry, publisher)
-    answers.headers.append(lookup_join(headers, sizes, "ruleset_id", "left").fillna(0), label)
+    sized = lookup_join(headers, answers.sizes.read(), "ruleset_id", "left").fillna(0)
+    answers.headers.append(sized, label)
     answers.responses.append(responses, label)
-    return answers
 
 
 def _identify(names: Column, edition: int) -> Column:

@@ -40,10 +40,14 @@ LIST_SELECT_SQL = f"""WITH {views.REQUESTS}, {views.ENTRIES}
 SELECT * FROM entries WHERE list_name IN (SELECT unnest(lists) FROM passed)"""
 
 
-def merge_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all registered lists into their sorted distinct domains, leaving out leftover files."""
+def merge_lists(spark: SparkSession, data_dir: str, selection: str | None = None) -> DataFrame:
+    """Merge all registered lists into their sorted distinct domains, leaving out leftover files.
+
+    With a `selection` like `a,b`, only those lists are merged, and only they are read.
+    """
     data = Dataset(spark, data_dir)
-    return merge.merge_lists(data.entries, data.registry)
+    names = data.registry if selection is None else check_selection(spark, selection)
+    return merge.merge_lists(data.entries, names)
 
 
 MERGE_LISTS_SQL = f"""WITH {views.ENTRIES}
@@ -62,9 +66,9 @@ SELECT DISTINCT 'deny' AS action, 'any' AS process, domain AS remote_domains FRO
 def merge_all_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one sorted master list of every published domain, and read it back line by line."""
     data = Dataset(spark, data_dir)
-    path = data.output("master.txt")
-    list_files.write_domain_file(data.entries, path)
-    return list_files.read_domain_file(spark, path)
+    path = data.output("master")
+    list_files.write_master_list(data.entries, path)
+    return list_files.read_master_list(spark, path)
 
 
 MERGE_ALL_LISTS_SQL = f"""WITH {views.ENTRIES}

@@ -48,7 +48,7 @@ def refresh_with_alerts(spark: SparkSession, data_dir: str, run_at: datetime = R
     """Do the whole daily run, alerts and run log included, and report on each source."""
     data = Dataset(spark, data_dir)
     store = data.imported_store()
-    refresh.import_issues(store, data.alert_issues)
+    refresh.import_issues(store.alerts, data.alert_issues)
     return refresh.daily_run(store, data.current_run(run_at))
 
 

@@ -8,6 +8,8 @@ from hostsieve.session import parallelism
 BROADCAST_SETTING = "spark.hostsieve.broadcastBytes"
 BROADCAST_BYTES = 32 << 20
 TILE_ROWS = 1024
+# Up to so many keys are collected and pushed into a scan; more are left to a join.
+PUSHED_KEYS = 1000
 
 _ROW_OVERHEAD_BYTES = 32
 _MOST_PARTITIONS = 1 << 24

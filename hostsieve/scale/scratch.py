@@ -29,7 +29,10 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_local(spark):
         raise HostsieveError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="hostsieve-"))
+    own_folder = tempfile.mkdtemp(prefix="hostsieve-")
+    filesystem, path = hadoop_path(spark, own_folder)
+    filesystem.deleteOnExit(path)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
@@ -64,6 +67,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         filesystem.delete(path, True)
 
 
+def result_only(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Run a job and keep its result as a scratch table, but none of the tables that led to it."""
+    path = f"{scratch_folder(spark, 'result')}/rows"
+    with scratch_scope(spark):
+        return save(job(), path)
+
+
 def save(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write a new Parquet table and return a scan of it. Spark frees the write's shuffle space."""
     with with_defaults(rows.sparkSession, _FREE_SHUFFLES):

@@ -19,4 +19,7 @@ ALERT_ISSUES = (
 )
 REQUESTS = "request_id BIGINT, requested_at TIMESTAMP, client_id BIGINT, method STRING, url STRING"
 TRAFFIC = "conn_id BIGINT, seen_at TIMESTAMP, client_id BIGINT, process STRING, remote_host STRING"
+HTTP_RESPONSES = (
+    "url STRING, http_status INT, location STRING, body STRING, header_ms BIGINT, body_ms BIGINT"
+)
 ALLOWLIST = "allow_id BIGINT, client_id BIGINT, domain STRING, added_at TIMESTAMP"

@@ -4,6 +4,8 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 DEFAULTS = {
     # Split any join partition of twice the usual size, even if the next step must shuffle again.
@@ -72,6 +74,12 @@ def parallelism(spark: SparkSession) -> int:
     return max(n_partitions, spark.sparkContext.defaultParallelism)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the planner knows to be empty."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*nulls).limit(0)
+
+
 def one_row(spark: SparkSession, *columns: Column) -> DataFrame:
     """A single row of constant columns, which Spark evaluates without starting a job."""
     return spark.sql("VALUES (0)").select(*columns)

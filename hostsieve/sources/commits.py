@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 
 from hostsieve.errors import HostsieveError
 from hostsieve.scale.joins import lookup_join
-from hostsieve.sources.paths import hadoop_path, unique_name
+from hostsieve.session import no_rows
+from hostsieve.sources.paths import child_names, hadoop_path, unique_name
 
 _PREFIX = "commit="
 _SNAPSHOT = "snapshot-"
@@ -31,14 +32,8 @@ class AppendTable:
 
     def commits(self) -> dict[str, str]:
         """The folder of each label written so far, oldest first."""
-        filesystem, root = hadoop_path(self.spark, self.path)
-        listing = filesystem.listStatus(root) if filesystem.exists(root) else []
-        names = sorted(status.getPath().getName() for status in listing)
-        return {
-            name.split("-", 1)[1]: f"{self.path}/{name}"
-            for name in names
-            if name.startswith(_PREFIX)
-        }
+        names = child_names(self.spark, self.path, _PREFIX)
+        return {name.split("-", 1)[1]: f"{self.path}/{name}" for name in names}
 
     def read(self, labels: Collection[str] | None = None) -> DataFrame:
         """All rows, or those written under the given labels. Later writes do not show in it."""
@@ -49,8 +44,7 @@ class AppendTable:
         """The rows in some of the folders that `commits` names."""
         if folders:
             return self.spark.read.schema(self.schema).parquet(*folders)
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-        return self.spark.range(0).select(*nulls).limit(0)
+        return no_rows(self.spark, self.schema)
 
     def append(self, rows: DataFrame, label: str) -> DataFrame:
         """Add rows unless the label was written before; return what is stored under the label."""
@@ -77,25 +71,6 @@ class AppendTable:
             filesystem.delete(staged, True)
 
 
-class EventLog:
-    """An append-only table of events whose recent part can be read without the rest."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str):
-        # Parquet statistics do not cover Spark's default timestamp type, so a number stands in.
-        self._events = AppendTable(spark, path, f"{schema}, epoch_second BIGINT")
-        self._second = F.unix_seconds(time_column)
-
-    def append(self, events: DataFrame, label: str) -> DataFrame:
-        """Add events unless the label was written before; return what is stored under it."""
-        stored = self._events.append(events.withColumn("epoch_second", self._second), label)
-        return stored.drop("epoch_second")
-
-    def read_since(self, rows: DataFrame, moment: str) -> DataFrame:
-        """The events from the earliest `moment` of some rows on. Older files are skipped."""
-        earliest = rows.agg(F.min(F.unix_seconds(moment))).scalar()
-        return self._events.read().where(F.col("epoch_second") >= earliest).drop("epoch_second")
-
-
 class KeyedTable:
     """A table with one current row per key, stored as the changes that led to it.
 
@@ -104,6 +79,7 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
+        self.spark = spark
         self._changes = AppendTable(spark, path, f"{schema}, deleted BOOLEAN, change_no BIGINT")
         self.columns = self._changes.schema.names[:-2]
         self.key = list(key)

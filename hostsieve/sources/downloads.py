@@ -1,28 +1,30 @@
 """Download feeds on the executors into a folder, and read such a folder back.
 
 A successful download is stored as `NAME.txt` and the body of any other response as `NAME.error`.
-Bodies are streamed to their files, so no feed has to fit in memory or in a row.
+Bodies are streamed to their files, so no feed has to fit in memory or in a row. A name that is
+too long for a file is replaced by its hash.
 """
 
-import time
-import urllib.error
-import urllib.request
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from http.client import HTTPException, IncompleteRead
+from http.client import HTTPException
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostsieve.functions.text import is_legal_name
+from hostsieve.errors import StorageFailed
+from hostsieve.functions.text import is_legal_name, without_crs
 from hostsieve.operators.registry import current_sources
+from hostsieve.scale.joins import lookup_join
+from hostsieve.scale.scratch import materialize
 from hostsieve.session import parallelism
 from hostsieve.settings import DOWNLOAD_SECONDS
 from hostsieve.sources import text_reader
 from hostsieve.sources.commits import AppendTable
-from hostsieve.sources.paths import Folder, unique_name
+from hostsieve.sources.http import http_get
+from hostsieve.sources.paths import MAX_NAME_BYTES, Folder, unique_name
 from hostsieve.sources.tasks import Batches
 
 FEED_SUFFIX = ".txt"
@@ -44,46 +46,17 @@ _RESULT = pa.schema(
 Transport = Callable[[str, BinaryIO, float], int]
 
 
-def http_get(url: str, body: BinaryIO, seconds: float) -> int:
-    """Follow redirects and copy the response into `body`, giving up once `seconds` have passed.
+class _Body:
+    """A file whose failures cannot be mistaken for those of the network."""
 
-    Only HTTP and HTTPS are spoken, so a registry entry cannot read an executor's own files.
-    An address without a scheme is taken as HTTP.
-    """
-    deadline = time.monotonic() + seconds
-
-    def seconds_left() -> float:
-        if (left := deadline - time.monotonic()) <= 0:
-            raise TimeoutError(f"no complete response within {seconds} seconds")
-        return left
-
-    class Opener(urllib.request.OpenerDirector):
-        def open(self, request, data=None, timeout=None):
-            return super().open(request, data, seconds_left())
-
-    opener = Opener()
-    opener.addheaders = [("User-Agent", "hostsieve")]
-    for handler in (
-        urllib.request.ProxyHandler,
-        urllib.request.HTTPHandler,
-        urllib.request.HTTPSHandler,
-        urllib.request.UnknownHandler,
-        urllib.request.HTTPRedirectHandler,
-        urllib.request.HTTPDefaultErrorHandler,
-        urllib.request.HTTPErrorProcessor,
-    ):
-        opener.add_handler(handler())
-    try:
-        response = opener.open(url if "://" in url else f"http://{url}")
-    except urllib.error.HTTPError as unsuccessful:
-        response = unsuccessful
-    with response:
-        while chunk := response.read1(1 << 16):
-            body.write(chunk)
-            seconds_left()
-        if response.length:
-            raise IncompleteRead(b"", response.length)
-        return response.status
+    def __init__(self, file: BinaryIO):
+        self._file = file
+
+    def write(self, chunk: bytes) -> None:
+        try:
+            self._file.write(chunk)
+        except OSError as failure:
+            raise StorageFailed(str(failure)) from failure
 
 
 def download_feeds(
@@ -106,14 +79,14 @@ def download_feeds(
             if not source["url"]:
                 return {**source, "error": "the source has no URL"}
             draft = unique_name()
-            try:
-                with staging.create(draft) as body:
-                    status = transport(source["url"], body, seconds)
-                    n_bytes = body.tell()
-            except (OSError, HTTPException, ValueError) as failure:
-                return {**source, "error": f"{type(failure).__name__}: {failure}"}
+            with staging.create(draft) as file:
+                try:
+                    status = transport(source["url"], _Body(file), seconds)
+                except (OSError, HTTPException, ValueError) as failure:
+                    return {**source, "error": f"{type(failure).__name__}: {failure}"}
+                n_bytes = file.tell()
             suffix = FEED_SUFFIX if status == 200 else ERROR_SUFFIX
-            folder.take(staging.path(draft), source["list_name"] + suffix)
+            folder.take(staging.path(draft), source["stem"] + suffix)
             return {**source, "http_status": status, "n_bytes": n_bytes}
 
         def download_all(batches: Batches) -> Batches:
@@ -122,29 +95,42 @@ def download_feeds(
                     results = list(pool.map(download, batch.to_pylist()))
                     yield pa.RecordBatch.from_pylist(results, _RESULT)
 
-        spread = sources.repartition(parallelism(spark), "list_name")
+        spread = sources.withColumn("stem", _stem()).repartition(parallelism(spark), "list_name")
         results = AppendTable(spark, f"{path}/fetches", FETCHES)
         return results.append(spread.mapInArrow(download_all, FETCHES), "downloads")
 
 
-def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
-    """`list_name`, `line_no` and `line` of every feed in a folder, CRs and all."""
-    folder = Folder.at(spark, path)
-    lines = text_reader.read_lines(spark, folder, folder.sizes(FEED_SUFFIX))
-    return lines.select(_list_name(), "line_no", "line")
+def read_feed_lines(spark: SparkSession, path: str, fetches: DataFrame | None = None) -> DataFrame:
+    """`list_name`, `line_no` and `line` of every feed in a folder, CRs and all.
+
+    A file of nothing but CRs counts as empty and has no line. The folder's `fetches` give back
+    the names that were too long for a file.
+    """
+    lines = text_reader.number_lines(text_reader.scan_lines(spark, path, FEED_SUFFIX))
+    line = F.col("line")
+    starts_blank = (F.col("line_no") == 1) & (without_crs(line) == "")
+    with_more = lines.where(starts_blank).withColumn("n_bytes", F.length(line))
+    with_more = with_more.join(
+        text_reader.list_files(spark, path, FEED_SUFFIX), ["file_name", "n_bytes"], "left_anti"
+    )
+    lines = lines.where(~starts_blank).unionByName(materialize(with_more.drop("n_bytes")))
+    lines = lines.select(_list_name(), "line_no", "line")
+    if fetches is None:
+        return lines
+    hashed = fetches.select(_stem(), "list_name").toDF("list_name", "long_name")
+    named = lookup_join(lines, hashed.where("list_name <> long_name"), "list_name", "left")
+    return named.select(F.coalesce("long_name", "list_name").alias("list_name"), "line_no", "line")
 
 
 def fetches_of_folder(spark: SparkSession, path: str) -> DataFrame:
     """Count each feed file that something else put in a folder as a download with status 200."""
-    files = text_reader.listing(spark, Folder.at(spark, path).sizes(FEED_SUFFIX))
+    files = text_reader.list_files(spark, path, FEED_SUFFIX)
     return files.select(_list_name(), F.lit(200).alias("http_status"))
 
 
 def take_stock(registry: DataFrame, path: str) -> DataFrame:
     """Compare a folder of feeds with the registry, telling empty files from absent ones."""
-    spark = registry.sparkSession
-    folder = Folder.at(spark, path)
-    files = text_reader.measure_files(spark, folder, folder.sizes(FEED_SUFFIX))
+    files = text_reader.measure_files(registry.sparkSession, path, FEED_SUFFIX)
     registered = registry.select("list_name", F.lit(True).alias("registered")).distinct()
     size = F.col("n_bytes")
     state = F.when(size.isNull(), "absent").when(size == 0, "empty").otherwise("present")
@@ -161,5 +147,11 @@ def take_stock(registry: DataFrame, path: str) -> DataFrame:
     )
 
 
+def _stem() -> Column:
+    fits = F.length("list_name") + len(ERROR_SUFFIX) <= MAX_NAME_BYTES
+    hashed = F.concat(F.lit("long."), F.sha2("list_name", 256))
+    return F.when(fits, F.col("list_name")).otherwise(hashed)
+
+
 def _list_name() -> Column:
     return F.left(F.col("file_name"), F.length("file_name") - len(FEED_SUFFIX)).alias("list_name")

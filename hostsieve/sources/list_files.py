@@ -1,18 +1,20 @@
 """The published folder: one `NAME_preprocessed_sorted.txt` per list."""
 
-from functools import reduce
+import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostsieve.errors import ListsMissing
-from hostsieve.operators import published
-from hostsieve.session import one_row
+from hostsieve.operators import merge, published
+from hostsieve.session import parallelism
 from hostsieve.sources import text_reader, text_writer
-from hostsieve.sources.paths import Folder, split_path
+from hostsieve.sources.paths import MAX_NAME_BYTES, Folder
+from hostsieve.sources.tasks import Batches, batches_of, rows_of
 
 # What follows the list's name in the name of its file.
 SUFFIX = "_preprocessed_sorted.txt"
+NAME_TOO_LONG = "name_too_long"
 
 
 def file_name(list_name: Column) -> Column:
@@ -21,70 +23,76 @@ def file_name(list_name: Column) -> Column:
     return F.concat(escaped, F.lit(SUFFIX)).alias("file_name")
 
 
+def has_room(list_name: Column) -> Column:
+    """Whether a list's name is short enough to be part of a file name."""
+    return F.octet_length(file_name(list_name)) <= MAX_NAME_BYTES
+
+
 def list_names(spark: SparkSession, path: str) -> DataFrame:
     """The `list_name` of every list file in a folder, also of those without a single byte."""
-    return text_reader.listing(spark, Folder.at(spark, path).sizes(SUFFIX)).select(_list_name())
+    return text_reader.list_files(spark, path, SUFFIX).select(_list_name())
 
 
 def read_list_files(spark: SparkSession, path: str) -> DataFrame:
     """`list_name`, `line_no` and the exact `line` of every list file in a folder."""
-    folder = Folder.at(spark, path)
-    lines = text_reader.read_lines(spark, folder, folder.sizes(SUFFIX))
+    lines = text_reader.number_lines(text_reader.scan_lines(spark, path, SUFFIX))
     return lines.select(_list_name(), "line_no", "line")
 
 
+def checksums(spark: SparkSession, path: str) -> DataFrame:
+    """`list_name` and `file_sha256` of every list file, by which mirrors verify their copies."""
+    folder, schema = Folder.at(spark, path), "file_name STRING, file_sha256 STRING"
+
+    def checksum(name: str) -> tuple[str, str]:
+        with folder.open(name) as file:
+            return name, hashlib.file_digest(file, "sha256").hexdigest()
+
+    def run(batches: Batches) -> Batches:
+        return batches_of([checksum(row["file_name"]) for row in rows_of(batches)], schema)
+
+    files = text_reader.list_files(spark, path, SUFFIX).repartition(parallelism(spark))
+    return files.mapInArrow(run, schema).select(_list_name(), "file_sha256")
+
+
 def read_selected_entries(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
     """`list_name` and `domain` of the entry lines of the lists with the given legal names.
 
     Only their files are touched. Raises `ListsMissing`, before reading, if any of them has none.
     """
-    folder = Folder.at(spark, path)
-    sizes = folder.sizes_of([name + SUFFIX for name in names])
-    if missing := [name for name in names if name + SUFFIX not in sizes]:
+    possible = [name + SUFFIX for name in names if len(name + SUFFIX) <= MAX_NAME_BYTES]
+    present = Folder.at(spark, path).sizes_of(possible)
+    if missing := [name for name in names if name + SUFFIX not in present]:
         raise ListsMissing(missing)
-    # Spark's own reader is faster, but does not see files whose name starts with an underscore.
-    hidden = {name: size for name, size in sizes.items() if name.startswith("_")}
-    scans = [text_reader.read_lines(spark, folder, hidden).drop("line_no")] if hidden else []
-    if visible := [f"{path}/{name}" for name in sizes if name not in hidden]:
-        text = spark.read.text(visible, lineSep="\n")
-        scans.append(text.select("_metadata.file_name", F.make_valid_utf8("value").alias("line")))
-    return published.entry_lines(reduce(DataFrame.union, scans).select(_list_name(), "line"))
-
-
-def write_list_files(manifest: DataFrame, entries: DataFrame, path: str) -> None:
-    """Write one file per manifest row: its provenance header, then its sorted distinct entries."""
-    name = file_name(F.col("list_name"))
-    text_writer.write_files(
-        Folder.at(entries.sparkSession, path),
-        manifest.select(name, published.header_text().alias("head")),
-        entries.select(name, "domain"),
-        ["domain"],
-        F.col("domain"),
-        text_writer.Layout(distinct=True),
-    )
+    lines = text_reader.scan_lines(spark, path, SUFFIX, list(present))
+    return published.entry_lines(lines.select(_list_name(), "line"))
+
 
+def write_list_files(manifest: DataFrame, entries: DataFrame, path: str) -> DataFrame:
+    """Write one file per manifest row: its provenance header, then its sorted distinct entries.
 
-def write_domain_file(domains: DataFrame, path: str) -> None:
-    """Write the distinct domains to one file, sorted, one per line and without a header."""
-    spark = domains.sparkSession
-    folder, name = split_path(path)
-    named = F.lit(name).alias("file_name")
+    A name that is too long for a file stops no other. Returns those lists with their `problem`.
+    """
+    name, fits = file_name(F.col("list_name")), has_room(F.col("list_name"))
     text_writer.write_files(
-        Folder.at(spark, folder),
-        one_row(spark, named),
-        domains.select(named, "domain"),
+        path,
+        manifest.where(fits).select(name, published.header_text().alias("head")),
+        entries.select("list_name", "domain").distinct().select(name, "domain"),
         ["domain"],
         F.col("domain"),
-        text_writer.Layout(distinct=True),
     )
+    return manifest.where(~fits).select("list_name", F.lit(NAME_TOO_LONG).alias("problem"))
+
+
+def write_master_list(entries: DataFrame, path: str) -> None:
+    """Write the distinct domains, one per line, as text parts that are sorted in name order."""
+    merge.merge_lists(entries).write.text(path, lineSep="\n")
 
 
-def read_domain_file(spark: SparkSession, path: str) -> DataFrame:
-    """`pos` and `domain` of a file written by `write_domain_file`."""
-    parent, name = split_path(path)
-    folder = Folder.at(spark, parent)
-    lines = text_reader.read_lines(spark, folder, folder.sizes_of([name]))
-    return lines.select(F.col("line_no").alias("pos"), F.col("line").alias("domain"))
+def read_master_list(spark: SparkSession, path: str) -> DataFrame:
+    """`pos` and `domain` of a folder written by `write_master_list`."""
+    lines = text_reader.scan_plain_lines(spark, path, ".txt")
+    numbered = text_reader.number_lines(lines, across_files=True)
+    return numbered.select("line_no", "line").toDF("pos", "domain")
 
 
 def _list_name() -> Column:

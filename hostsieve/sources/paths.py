@@ -9,6 +9,11 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+# The longest file name that common file systems take.
+MAX_NAME_BYTES = 255
+
+_INCOMING = ".incoming"
+
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system of a path and the qualified path, resolved as Spark resolves it."""
@@ -17,6 +22,14 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple:
     return filesystem, filesystem.makeQualified(location)
 
 
+def child_names(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
+    """The sorted names in a folder that start with `prefix`; none if there is no such folder."""
+    filesystem, root = hadoop_path(spark, path)
+    children = filesystem.listStatus(root) if filesystem.exists(root) else []
+    names = (child.getPath().getName() for child in children)
+    return sorted(name for name in names if name.startswith(prefix))
+
+
 @dataclass(frozen=True)
 class Folder:
     """A shared folder whose files Python tasks open directly."""
@@ -34,9 +47,9 @@ class Folder:
         """Where a file of this folder is on its file system."""
         return f"{self.root}/{name}"
 
-    def sizes(self, suffix: str) -> dict[str, int]:
+    def sizes(self, suffix: str, may_be_absent: bool = False) -> dict[str, int]:
         """Size in bytes of each file whose name ends with `suffix`."""
-        found = self.filesystem.get_file_info(fs.FileSelector(self.root))
+        found = self.filesystem.get_file_info(fs.FileSelector(self.root, may_be_absent))
         return {f.base_name: f.size for f in found if f.is_file and f.base_name.endswith(suffix)}
 
     def sizes_of(self, names: list[str]) -> dict[str, int]:
@@ -53,16 +66,23 @@ class Folder:
         return self.filesystem.open_output_stream(self.path(name), compression=None)
 
     def take(self, finished_path: str, name: str) -> None:
-        """Move a finished file into the folder, in place of any earlier one of that name."""
+        """Move a finished file into the folder, in place of any earlier one of that name.
+
+        HDFS replaces a file in two steps. There the new file first goes to a known place, from
+        where the next `staging` completes the move if the job stopped in between.
+        """
         if self.filesystem.type_name == "hdfs" and self.sizes_of([name]):
-            # HDFS does not move a file onto another, so the earlier one is kept out of the way.
-            self.filesystem.create_dir(self.path(".replaced"))
-            self.filesystem.move(self.path(name), self.path(f".replaced/{unique_name()}-{name}"))
+            self.filesystem.create_dir(self.path(_INCOMING))
+            self.filesystem.move(finished_path, self.path(f"{_INCOMING}/{name}"))
+            finished_path = self.path(f"{_INCOMING}/{name}")
         self.filesystem.move(finished_path, self.path(name))
 
     @contextmanager
     def staging(self) -> Iterator["Folder"]:
         """A new hidden subfolder for unfinished files, removed when the block ends."""
+        incoming = Folder(self.filesystem, self.path(_INCOMING))
+        for name in incoming.sizes("", may_be_absent=True):
+            self.filesystem.move(incoming.path(name), self.path(name))
         staging = Folder(self.filesystem, self.path(f".staging-{unique_name()}"))
         self.filesystem.create_dir(staging.root)
         try:

@@ -5,13 +5,11 @@ from pyspark.sql import functions as F
 
 from hostsieve.functions.jsontext import member, parse, quoted, quoted_name
 from hostsieve.operators.merge import RULE_ACTION, RULE_PROCESS
-from hostsieve.scale.scratch import materialize
 from hostsieve.sources import text_reader, text_writer
-from hostsieve.sources.paths import Folder
 
 _RULES_START = '  "rules": ['
 _RULE_START = '    { "action": '
-_DOCUMENT_END = "\n  ]\n}"
+_DOCUMENT_END = "  ]\n}"
 _RULE = "action STRING, process STRING, `remote-domains` STRING"
 
 
@@ -23,32 +21,26 @@ def write_rulesets(headers: DataFrame, domains: DataFrame, path: str) -> None:
     """
     before = f'{_RULE_START}"{RULE_ACTION}", "process": "{RULE_PROCESS}", "remote-domains": '
     text_writer.write_files(
-        Folder.at(domains.sparkSession, path),
+        path,
         headers.select("file_name", _head().alias("head"), F.lit(_DOCUMENT_END).alias("tail")),
-        domains.select("file_name", "domain"),
+        domains.select("file_name", "domain").distinct(),
         ["domain"],
-        quoted_name(F.col("domain")),
-        text_writer.Layout(before, after=" }", between=",\n", distinct=True),
+        F.concat(F.lit(before), quoted_name(F.col("domain")), F.lit(" }")),
+        separator=",",
     )
 
 
-def read_rules(spark: SparkSession, path: str, names: list[str] | None = None) -> DataFrame:
-    """The rules of the named documents, or of all in a folder, as `write_rulesets` lays them out.
+def read_rules(spark: SparkSession, path: str) -> DataFrame:
+    """The rules of the documents in a folder, as `write_rulesets` lays them out.
 
     Gives `file_name`, `pos`, `action`, `process` and `remote_domains`. Reading goes line by line,
     so no document has to fit in memory.
     """
-    folder = Folder.at(spark, path)
-    sizes = folder.sizes(".json") if names is None else folder.sizes_of(names)
-    lines = text_reader.read_lines(spark, folder, sizes)
-    starts = lines.where(F.col("line") == _RULES_START).select(
-        "file_name", F.col("line_no").alias("start")
-    )
+    lines = text_reader.scan_plain_lines(spark, path, ".json")
     return (
-        lines.where(F.col("line").startswith(_RULE_START))
-        .join(materialize(starts), "file_name")
+        text_reader.number_lines(lines.where(F.col("line").startswith(_RULE_START)))
         .withColumn("rule", parse(F.col("line"), _RULE))
-        .select("file_name", (F.col("line_no") - F.col("start")).alias("pos"), "rule.*")
+        .select("file_name", F.col("line_no").alias("pos"), "rule.*")
         .withColumnRenamed("remote-domains", "remote_domains")
     )
 

@@ -4,21 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostsieve import schemas
-from hostsieve.scale.joins import lookup_join
+from hostsieve.operators import versions
+from hostsieve.scale.joins import PUSHED_KEYS, lookup_join
 from hostsieve.session import configure
 from hostsieve.sources.commits import AppendTable, KeyedTable
+from hostsieve.sources.event_log import EventLog
 
 ENTRIES = "list_name STRING, domain STRING, load STRING"
 MANIFEST = (
     "list_name STRING, url STRING, license STRING, license_url STRING, processed_at TIMESTAMP, "
     "run_id BIGINT, n_entries BIGINT, load STRING"
 )
-ALERTS = f"{schemas.ALERT_ISSUES}, opened_run_id BIGINT"
+ALERTS = f"{schemas.ALERT_ISSUES}, opened_run_id BIGINT, closing_note STRING"
+LAST_RUNS = "list_name STRING, run_ts TIMESTAMP, run_id BIGINT"
 
 # Beyond this many loads it pays to ask the manifest which of them are still in use.
 _FEW_LOADS = 2
 
 
+def alert_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The tracker's issues. Those that a run opened have its `opened_run_id` and no `issue_id`."""
+    return KeyedTable(spark, path, ALERTS, ["title", "issue_id", "opened_run_id"])
+
+
 class ListStore:
     """A folder of Parquet tables that holds the published lists.
 
@@ -31,10 +39,9 @@ class ListStore:
         self.spark = configure(spark)
         self.path = path
         self.manifest = KeyedTable(spark, f"{path}/manifest", MANIFEST, ["list_name"])
-        self.alerts = KeyedTable(
-            spark, f"{path}/alerts", ALERTS, ["title", "issue_id", "opened_run_id"]
-        )
-        self.run_log = AppendTable(spark, f"{path}/run_log", schemas.RUN_LOG)
+        self.alerts = alert_table(spark, f"{path}/alerts")
+        self.run_log = EventLog(spark, f"{path}/run_log", schemas.RUN_LOG, "run_ts", "list_name")
+        self.last_runs = KeyedTable(spark, f"{path}/last_runs", LAST_RUNS, ["list_name"])
         self._entries = AppendTable(spark, f"{path}/entries", ENTRIES)
 
     def publish(self, lists: DataFrame, entries: DataFrame, label: str) -> DataFrame:
@@ -47,22 +54,35 @@ class ListStore:
 
     def write_load(self, lists: DataFrame, entries: DataFrame, label: str) -> DataFrame:
         """Store entries without publishing them; return the manifest rows that would."""
-        distinct = entries.select("list_name", "domain").distinct()
-        # Sorted files let a reader of a few lists skip most pages by their statistics.
-        clustered = distinct.sortWithinPartitions("list_name")
+        # In list order, a reader of a few lists skips the other files and pages by their
+        # statistics, while a large list still spans many files.
+        clustered = entries.select("list_name", "domain").distinct().orderBy("list_name", "domain")
         stored = self._entries.append(clustered.withColumn("load", F.lit(label)), label)
         sizes = stored.groupBy("list_name").agg(F.count("*").alias("n_entries"))
         rows = lists.join(sizes, "list_name", "left").fillna({"n_entries": 0})
         return rows.withColumn("load", F.lit(label))
 
     def entries(self, manifest: DataFrame | None = None) -> DataFrame:
-        """Each `domain` of the current lists, or of the given manifest rows, beside its row."""
-        if manifest is None:
-            manifest = self.manifest.read()
-        loads = list(self._entries.commits())
-        if len(loads) > _FEW_LOADS:
-            loads = [row.load for row in manifest.select("load").distinct().collect()]
-        return lookup_join(self._entries.read(loads), manifest, ["list_name", "load"])
+        """Each `domain` of the current lists, or of the given manifest rows, beside its row.
+
+        Only their loads are opened, and the names of a small selection are pushed into the scan.
+        """
+        if manifest is None and len(self._entries.commits()) <= _FEW_LOADS:
+            return lookup_join(self._entries.read(), self.manifest.read(), ["list_name", "load"])
+        manifest = self.manifest.read() if manifest is None else manifest
+        wanted = manifest.select("list_name", "load").take(PUSHED_KEYS + 1)
+        if len(wanted) <= PUSHED_KEYS:
+            rows = self._entries.read({row.load for row in wanted})
+            rows = rows.where(F.col("list_name").isin([row.list_name for row in wanted]))
+        else:
+            rows = self._entries.read([load for (load,) in manifest[["load"]].distinct().collect()])
+        return lookup_join(rows, manifest, ["list_name", "load"])
+
+    def log_runs(self, runs: DataFrame, label: str) -> None:
+        """Add runs to the log, and move their lists' marks in `last_runs` forward."""
+        newest = versions.newest(self.run_log.append(runs, label))
+        marks = self.last_runs.read(matching=newest.select("list_name"), before=label)
+        self.last_runs.upsert(versions.later_than(newest, marks), label)
 
     def compact(self, label: str) -> None:
         """Copy the current entries into one new load, so that readers skip all earlier loads."""

@@ -36,3 +36,4 @@ class Tables:
     requests = _table("requests", schemas.REQUESTS, "Access log of the merge endpoint.")
     traffic = _table("traffic", schemas.TRAFFIC, "Connections attempted by subscribers.")
     allowlist = _table("allowlist", schemas.ALLOWLIST, "Exceptions for wrongly blocked domains.")
+    http_responses = _table("http_responses", schemas.HTTP_RESPONSES, "Recorded upstream answers.")

@@ -1,131 +1,142 @@
-"""Read text files exactly, with line numbers, sharing each large file among many tasks.
+"""Read the lines of a folder's files byte for byte, through Spark's text source.
 
-Spark's own text source skips files named like `_house.txt`, gives nothing for empty files, drops a
-leading byte-order mark and has no line numbers. Where one of those matters, Spark spreads byte
-ranges over its tasks and each task opens the files itself.
+That source skips files named like `_house.txt` and drops a leading byte-order mark. The few files
+that it would misread are therefore copied to scratch first, under a plain name and behind a mark
+for it to drop.
 """
 
-from functools import partial
+import codecs
+import hashlib
+import shutil
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hostsieve.sources.paths import Folder
-from hostsieve.sources.tasks import Batches, rows_of
+from hostsieve.scale.joins import lookup_join
+from hostsieve.scale.scratch import materialize, scratch_folder
+from hostsieve.sources.paths import Folder, hadoop_path, unique_name
+from hostsieve.sources.tasks import Batches, batches_of, rows_of
 
-SPLIT_BYTES = 8 << 20
+_FILES = "file_name STRING, n_bytes BIGINT"
+_COPIES = "copy STRING, file_name STRING"
 
-_TASK_BYTES = 128 << 20
-_BATCH_BYTES = 1 << 20
+
+def list_files(spark: SparkSession, path: str, suffix: str) -> DataFrame:
+    """`file_name` and `n_bytes` of the files whose names end in `suffix`, listed by an executor."""
+    folder = Folder.at(spark, path)
+    return spark.range(1, numPartitions=1).mapInArrow(
+        lambda _: batches_of(list(folder.sizes(suffix).items()), _FILES), _FILES
+    )
 
 
-def listing(spark: SparkSession, sizes: dict[str, int]) -> DataFrame:
-    """`file_name` and `n_bytes` as a table.
+def scan_lines(
+    spark: SparkSession, path: str, suffix: str, names: Sequence[str] | None = None
+) -> DataFrame:
+    """`file_name` and `line` of the files ending in `suffix`, or of the named ones, in one pass.
 
-    Made from Python rows, it has no size estimate. With one, the planner would take the lines read
-    from it to be just as small, and broadcast them.
+    Only LF ends a line, and bytes that are not UTF-8 become replacement characters. A file's lines
+    are in the order of `place`.
     """
-    return spark.createDataFrame(list(sizes.items()), "file_name STRING, n_bytes BIGINT")
+    return _decoded(_raw_lines(spark, path, suffix, names))
+
+
+def scan_plain_lines(spark: SparkSession, path: str, suffix: str) -> DataFrame:
+    """`scan_lines` for a folder that is known to hold no file that Spark would misread."""
+    return _decoded(_scan(spark, path, [path], suffix))
+
+
+def number_lines(lines: DataFrame, across_files: bool = False) -> DataFrame:
+    """Turn the `place` of scanned lines into `line_no`, from 1, without shuffling them.
 
+    The window holds one row per block. Numbered `across_files`, files follow in name order.
+    """
+    lines = materialize(lines.select("file_name", "place.*", "line"))
+    blocks = Window.partitionBy([] if across_files else "file_name")
+    so_far = F.sum("n_lines").over(blocks.orderBy(F.length("file_name"), "file_name", "block"))
+    shifts = materialize(
+        lines.groupBy("file_name", "block")
+        .agg(F.count("*").alias("n_lines"), F.max("row").alias("last_row"))
+        .select("file_name", "block", (so_far - F.col("last_row")).alias("shift"))
+    )
+    line_no = (F.col("row") + F.col("shift")).alias("line_no")
+    return lookup_join(lines, shifts, ["file_name", "block"]).select("file_name", line_no, "line")
+
+
+def measure_files(spark: SparkSession, path: str, suffix: str) -> DataFrame:
+    """`file_name`, `n_bytes` and `n_line_feeds` of the files ending in `suffix`, empty ones too."""
+    in_lines = (
+        _raw_lines(spark, path, suffix)
+        .groupBy("file_name")
+        .agg(F.sum(F.octet_length("line")).alias("in_lines"))
+    )
+    n_line_feeds = F.col("n_bytes") - F.coalesce("in_lines", F.lit(0))
+    files = list_files(spark, path, suffix).join(in_lines, "file_name", "left")
+    return files.select("file_name", "n_bytes", n_line_feeds.alias("n_line_feeds"))
 
-def read_lines(
-    spark: SparkSession, folder: Folder, sizes: dict[str, int], split_bytes: int = SPLIT_BYTES
+
+def _raw_lines(
+    spark: SparkSession, path: str, suffix: str, names: Sequence[str] | None = None
 ) -> DataFrame:
-    """`file_name`, `line_no` and `line` of the files in `sizes`. Only LF ends a line."""
-    splits = _splits(spark, sizes, split_bytes)
-    if max(sizes.values(), default=0) > split_bytes:
-        in_file = Window.partitionBy("file_name").orderBy("start")
-        n_before = F.sum("n_line_feeds").over(in_file) - F.col("n_line_feeds")
-        splits = _spread(_with_line_feeds(splits, folder).withColumn("n_before", n_before), sizes)
+    """`file_name`, `place` and the unchecked bytes of each `line`."""
+    folder = Folder.at(spark, path)
+    if names is None:
+        candidates = list_files(spark, path, suffix)
+        lines = _scan(spark, path, [path], suffix)
     else:
-        splits = splits.withColumn("n_before", F.lit(0))
-    lines = splits.mapInArrow(
-        partial(_read_splits, folder), "file_name STRING, line_no BIGINT, line BINARY"
+        misread = [name for name in names if _is_misread(folder, name)]
+        lines = _scan(spark, path, [f"{path}/{n}" for n in names if n not in misread], suffix)
+        if not misread:
+            return lines
+        candidates = spark.createDataFrame(zip(misread), "file_name STRING")
+    scratch = scratch_folder(spark, "copies")
+    copies = materialize(_copy_misread(candidates, folder, Folder.at(spark, scratch)))
+    copied = _scan(spark, scratch, [scratch], ".copy").withColumnRenamed("file_name", "copy")
+    return lookup_join(lines, copies, "file_name", "left_anti").unionByName(
+        lookup_join(copied, copies, "copy").drop("copy")
     )
-    return lines.withColumn("line", F.make_valid_utf8(F.col("line").cast("string")))
 
 
-def measure_files(
-    spark: SparkSession, folder: Folder, sizes: dict[str, int], split_bytes: int = SPLIT_BYTES
-) -> DataFrame:
-    """`file_name`, `n_bytes` and `n_line_feeds` of the files in `sizes`, empty ones included."""
+def _scan(spark: SparkSession, folder: str, paths: list[str], suffix: str) -> DataFrame:
+    # Looking into subfolders keeps Spark from taking them for partitions. Their files are pruned.
+    options = {"lineSep": "\n", "pathGlobFilter": f"*{suffix}", "recursiveFileLookup": True}
+    root = hadoop_path(spark, folder)[1].toUri().getRawPath().rstrip("/")
+    name, block = F.col("_metadata.file_name"), F.col("_metadata.file_block_start")
+    place = F.struct(block.alias("block"), F.monotonically_increasing_id().alias("row"))
     return (
-        _with_line_feeds(_splits(spark, sizes, split_bytes), folder)
-        .groupBy("file_name")
-        .agg(F.max("end").alias("n_bytes"), F.sum("n_line_feeds").alias("n_line_feeds"))
+        spark.read.text(paths, **options)
+        .where(F.col("_metadata.file_path").endswith(F.concat(F.lit(f"{root}/"), name)))
+        .select(_unescaped(name), place, "value")
+        .toDF("file_name", "place", "line")
     )
 
 
-def _splits(spark: SparkSession, sizes: dict[str, int], split_bytes: int) -> DataFrame:
-    last_byte = F.greatest(F.col("n_bytes") - 1, F.lit(0))
-    starts = F.explode(F.sequence(F.lit(0), last_byte, F.lit(split_bytes)))
-    end = F.least(F.col("start") + split_bytes, "n_bytes").alias("end")
-    splits = listing(spark, sizes).withColumn("start", starts).select("file_name", "start", end)
-    return _spread(splits, sizes)
-
-
-def _spread(splits: DataFrame, sizes: dict[str, int]) -> DataFrame:
-    n_cores = splits.sparkSession.sparkContext.defaultParallelism
-    return splits.repartition(max(n_cores, sum(sizes.values()) // _TASK_BYTES))
-
-
-def _with_line_feeds(splits: DataFrame, folder: Folder) -> DataFrame:
-    def count_in(split: dict) -> int:
-        with folder.open(split["file_name"]) as file:
-            return file.read_at(split["end"] - split["start"], split["start"]).count(b"\n")
-
-    def count(batches: Batches) -> Batches:
-        for batch in batches:
-            counts = pa.array(map(count_in, batch.to_pylist()), pa.int64())
-            yield batch.append_column("n_line_feeds", counts)
-
-    schema = "file_name STRING, start BIGINT, end BIGINT, n_line_feeds BIGINT"
-    return splits.mapInArrow(count, schema)
-
-
-def _read_splits(folder: Folder, splits: Batches) -> Batches:
-    pending, n_bytes = [], 0
-    for split in rows_of(splits):
-        with folder.open(split["file_name"]) as file:
-            text = _text_of_split(file, split["start"], split["end"])
-        if text is not None:
-            first_line_no = split["n_before"] + (2 if split["start"] else 1)
-            pending.append((split["file_name"], first_line_no, text))
-            n_bytes += len(text)
-        if n_bytes >= _BATCH_BYTES:
-            yield _as_lines(*zip(*pending))
-            pending, n_bytes = [], 0
-    if pending:
-        yield _as_lines(*zip(*pending))
-
-
-def _text_of_split(file: pa.NativeFile, start: int, end: int) -> bytes | None:
-    """The lines that follow an LF of the range, and the file's first line if the range has it."""
-    file.seek(start)
-    text = file.read(end - start) if start else b"\n" + file.read(end)
-    if b"\n" not in text:
-        return None
-    pieces = [text[text.index(b"\n") :]]
-    while more := file.read(1 << 16):
-        rest_of_line, line_feed, _ = more.partition(b"\n")
-        pieces.append(rest_of_line)
-        if line_feed:
-            return b"".join(pieces)[1:]
-    to_end_of_file = b"".join(pieces).removesuffix(b"\n")
-    return to_end_of_file[1:] if to_end_of_file else None
-
-
-def _as_lines(file_names: tuple, first_line_nos: tuple, texts: tuple) -> pa.RecordBatch:
-    lines = pc.split_pattern(pa.array(texts, pa.binary()), b"\n")
-    owner = pc.list_parent_indices(lines).to_numpy()
-    shift = np.array(first_line_nos) - lines.offsets.to_numpy()[:-1]
-    return pa.record_batch(
-        {
-            "file_name": pa.array(file_names).take(owner),
-            "line_no": np.arange(len(owner)) + shift[owner],
-            "line": lines.flatten(),
-        }
-    )
+def _decoded(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("line", F.make_valid_utf8("line"))
+
+
+def _unescaped(name: Column) -> Column:
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), decoded).otherwise(name)
+
+
+def _is_misread(folder: Folder, name: str) -> bool:
+    with folder.open(name) as file:
+        return name.startswith(("_", ".")) or file.read(3) == codecs.BOM_UTF8
+
+
+def _copy_misread(files: DataFrame, folder: Folder, scratch: Folder) -> DataFrame:
+    def copy(name: str) -> tuple[str, str]:
+        draft, copy_name = unique_name(), f"{hashlib.sha256(name.encode()).hexdigest()}.copy"
+        with folder.open(name) as source, scratch.create(draft) as target:
+            target.write(codecs.BOM_UTF8)
+            shutil.copyfileobj(source, target)
+        scratch.take(scratch.path(draft), copy_name)
+        return copy_name, name
+
+    def run(batches: Batches) -> Batches:
+        names = (row["file_name"] for row in rows_of(batches))
+        return batches_of([copy(name) for name in names if _is_misread(folder, name)], _COPIES)
+
+    n_cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(n_cores).mapInArrow(run, _COPIES)

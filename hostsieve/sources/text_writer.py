@@ -1,183 +1,64 @@
-"""Write sorted text files under exact names, sharing each large file among many tasks.
+"""Publish sorted text files under exact names.
 
-Spark's own writer names its files itself and could make one sorted file only in one task. Here
-Spark sorts the rows across the cluster, every task writes its range as a segment, and the segments
-are put together out of sight and then moved into place. Readers never see half a file, and other
-files in the folder are not touched. All drafts have unique names, so any task can be retried.
+Spark sorts the rows across the cluster and writes them as ordered parts, but it cannot name a file
+or make one out of several tasks' output. So a last step copies each file's parts together out of
+sight and moves the result into place. Readers never see half a file, and other files in the folder
+are not touched. Output that need not be one file should stay in parts.
 """
 
-import os
-from collections.abc import Iterator, Sequence
-from functools import partial
-from itertools import groupby, pairwise
-from operator import itemgetter
-from typing import BinaryIO, NamedTuple
+import shutil
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hostsieve.scale.scratch import materialize
 from hostsieve.session import parallelism
-from hostsieve.sources.paths import Folder, unique_name
-from hostsieve.sources.tasks import Batches, batches_of, for_each, rows_of
-
-LARGE_FILE_BYTES = 256 << 20
-
-_COPY_BYTES = 1 << 20
-# A segment is the bytes `start` to `end` of a task's `spool`; a piece is one placed in a `draft`.
-_BYTES = "spool STRING, start BIGINT, end BIGINT"
-_SEGMENTS = f"file_name STRING, part BIGINT, {_BYTES}, first STRING, last STRING"
-_PIECES = f"file_name STRING, draft STRING, offset BIGINT, {_BYTES}"
-
-
-class Layout(NamedTuple):
-    """What is written before, after and between rows, and whether equal rows are written once."""
-
-    before: str = ""
-    after: str = "\n"
-    between: str = ""
-    distinct: bool = False
+from hostsieve.sources.paths import Folder, split_path, unique_name
+from hostsieve.sources.tasks import for_each
 
 
 def write_files(
-    folder: Folder,
+    path: str,
     files: DataFrame,
     rows: DataFrame,
     order: Sequence[str],
-    text: Column,
-    layout: Layout = Layout(),
-    large_file_bytes: int = LARGE_FILE_BYTES,
+    line: Column,
+    separator: str = "",
 ) -> None:
     """Write one UTF-8 file per `file_name` in `files`, which may also have `head` and `tail`.
 
-    Between head and tail comes the non-null `text` of the `rows` with that `file_name`, in `order`.
-    The sort brings equal rows together anyway, so a distinct layout needs no shuffle of its own.
+    Between head and tail comes the non-null `line` of each of the `rows` with that `file_name`, in
+    `order`. Every line but a file's last ends in `separator`.
     """
-    n_tasks = parallelism(rows.sparkSession)
-    frames = files.select(
-        "file_name", *(n if n in files.columns else F.lit("").alias(n) for n in ("head", "tail"))
-    )
+    spark = rows.sparkSession
+    folder = Folder.at(spark, path)
+    key = F.md5("file_name").alias("file")
+    frame = (name if name in files.columns else F.lit("").alias(name) for name in ("head", "tail"))
     with folder.staging() as staging:
-        # The salt lets even a row with very many copies be cut into several ranges.
-        segments = (
-            rows.withColumn("salt", F.spark_partition_id())
-            .repartitionByRange(n_tasks, "file_name", *order, "salt")
-            .sortWithinPartitions("file_name", *order)
-            .select("file_name", text)
-            .mapInArrow(partial(_write_segments, staging, layout), _SEGMENTS)
-            .select("file_name", F.struct("*").alias("segment"))
+        (
+            rows.withColumn("file", key)
+            .orderBy("file", *order)
+            .select("file", F.concat(line, F.lit(separator)))
+            .write.partitionBy("file")
+            .text(f"{path}/{split_path(staging.root)[1]}/parts", "none", lineSep="\n")
         )
-        # A file has at most one segment per task.
-        contents = (
-            frames.unionByName(segments, allowMissingColumns=True)
-            .repartition(n_tasks, "file_name")
-            .groupBy("file_name")
-            .agg(F.max("head"), F.max("tail"), F.sort_array(F.collect_list("segment")))
-            .toDF("file_name", "head", "tail", "segments")
+        for_each(
+            files.select("file_name", key, *frame).repartition(parallelism(spark)),
+            lambda file: _join_parts(file, len(separator.encode()), staging, folder),
         )
-        assemble = partial(_assemble, folder, staging, layout, large_file_bytes)
-        left_over = materialize(contents.dropna(subset="head").mapInArrow(assemble, _PIECES))
-        if not left_over.isEmpty():
-            for_each(left_over.repartition(n_tasks), partial(_place_piece, staging))
-            drafts = left_over.select("file_name", "draft").distinct()
-            for_each(drafts, partial(_release, folder, staging))
-
-
-def _write_segments(staging: Folder, layout: Layout, batches: Batches) -> Batches:
-    """Write a task's sorted rows to its spool, and describe the segment of each file in it."""
-    part, spool, segments = TaskContext.get().partitionId(), unique_name(), []
-    runs = _runs_by_file(_without_repeats(batches) if layout.distinct else batches)
-    with staging.create(spool) as output:
-        for file_name, runs_of_file in groupby(runs, key=itemgetter(0)):
-            start, first = output.tell(), None
-            for _, texts in runs_of_file:
-                output.writelines(_laid_out(layout, texts))
-                first = texts[0].as_py() if first is None else first
-                last = texts[-1].as_py()
-            segments.append((file_name, part, spool, start, output.tell(), first, last))
-    yield from batches_of(segments, _SEGMENTS)
-
-
-def _laid_out(layout: Layout, texts: pa.Array) -> list:
-    """The bytes of some rows, each preceded by the separator."""
-    lead = layout.between + layout.before
-    as_list = pa.ListArray.from_arrays([0, len(texts)], texts)
-    joined = pc.binary_join(as_list, pa.scalar(layout.after + lead, texts.type))
-    return [lead.encode(), joined[0].as_buffer(), layout.after.encode()]
-
-
-def _without_repeats(batches: Batches) -> Batches:
-    last_row = None
-    for batch in batches:
-        differs = pc.or_(*(pc.not_equal(column[1:], column[:-1]) for column in batch.columns))
-        first_differs = pa.array([batch[:1].to_pylist() != last_row])
-        last_row = batch[-1:].to_pylist()
-        yield batch.filter(pa.concat_arrays([first_differs, differs]))
-
-
-def _runs_by_file(batches: Batches) -> Iterator[tuple[str, pa.Array]]:
-    for batch in batches:
-        file_names, texts = batch.columns
-        runs = pc.run_end_encode(file_names)
-        bounds = pairwise([0, *runs.run_ends.to_pylist()])
-        for file_name, (start, end) in zip(runs.values.to_pylist(), bounds):
-            yield file_name, texts[start:end]
-
-
-def _assemble(
-    folder: Folder, staging: Folder, layout: Layout, large_file_bytes: int, files: Batches
-) -> Batches:
-    """Finish the small files. Of a large one, write head and tail and leave its pieces to others.
-
-    That needs a mounted file system; on other stores the segments are streamed in one by one.
-    """
-    can_seek = staging.filesystem.type_name == "local"
-    for file in rows_of(files):
-        draft, left_over = unique_name(), []
-        n_bytes = sum(segment["end"] - segment["start"] for segment in file["segments"])
-        shared = can_seek and n_bytes > large_file_bytes
-        with open(staging.path(draft), "wb") if shared else staging.create(draft) as output:
-            output.write(file["head"].encode())
-            for previous, segment in pairwise([None, *file["segments"]]):
-                spool, end = segment["spool"], segment["end"]
-                start = segment["start"] + _bytes_to_skip(layout, previous, segment)
-                if shared:
-                    left_over.append((file["file_name"], draft, output.tell(), spool, start, end))
-                    output.seek(end - start, os.SEEK_CUR)
-                else:
-                    _copy(staging, spool, start, end, output)
-            output.write(file["tail"].encode())
-        if not shared:
-            folder.take(staging.path(draft), file["file_name"])
-        yield from batches_of(left_over, _PIECES)
-
-
-def _bytes_to_skip(layout: Layout, previous: dict | None, segment: dict) -> int:
-    """The file's first row needs no separator, and a row cut off from its copies is left out."""
-    if previous is None:
-        return len(layout.between.encode())
-    if layout.distinct and previous["last"] == segment["first"]:
-        return len((layout.between + layout.before + segment["first"] + layout.after).encode())
-    return 0
-
-
-def _copy(staging: Folder, spool: str, start: int, end: int, output: BinaryIO) -> None:
-    with staging.open(spool) as source:
-        source.seek(start)
-        for position in range(start, end, _COPY_BYTES):
-            output.write(source.read_buffer(min(end - position, _COPY_BYTES)))
-
-
-def _place_piece(staging: Folder, piece: dict) -> None:
-    with open(staging.path(piece["draft"]), "r+b") as output:
-        output.seek(piece["offset"])
-        _copy(staging, piece["spool"], piece["start"], piece["end"], output)
 
 
-def _release(folder: Folder, staging: Folder, file: dict) -> None:
-    # An earlier attempt of this task may already have moved the draft.
-    if staging.sizes_of([file["draft"]]):
-        folder.take(staging.path(file["draft"]), file["file_name"])
+def _join_parts(file: dict, separator_bytes: int, staging: Folder, folder: Folder) -> None:
+    parts = Folder(staging.filesystem, staging.path(f"parts/file={file['file']}"))
+    sizes = parts.sizes(".txt", may_be_absent=True)
+    in_order = sorted(sizes, key=lambda name: (int(name.split("-")[1]), name))
+    draft = unique_name()
+    with staging.create(draft) as output:
+        output.write(file["head"].encode())
+        for name in in_order:
+            left_off = separator_bytes + 1 if name == in_order[-1] else 1
+            with parts.open(name) as part:
+                shutil.copyfileobj(part.get_stream(0, sizes[name] - left_off), output)
+            output.write(b"\n")
+        output.write(file["tail"].encode())
+    folder.take(staging.path(draft), file["file_name"])

@@ -7,11 +7,13 @@ from hostsieve import schemas
 from hostsieve.functions.feeds import body_invalid_lines
 from hostsieve.functions.text import defang
 from hostsieve.operators import alerts, merge, versions
+from hostsieve.operators.registry import origins
 from hostsieve.operators.versions import VERSION
 from hostsieve.plans.archive import publish_newest
 from hostsieve.scale.scratch import materialize
 from hostsieve.settings import SAMPLE_LINES
 from hostsieve.sources.commits import AppendTable, KeyedTable
+from hostsieve.sources.config import read_registry
 from hostsieve.sources.store import ListStore
 from hostsieve.streaming.runner import Arrivals
 
@@ -20,20 +22,33 @@ RULE_CHANGES = "batch_no BIGINT, domain STRING, change STRING"
 SIGHTINGS = "domain STRING, first_listed_at TIMESTAMP, list_name STRING"
 
 
-def keep_store_current(arrivals: Arrivals, store: ListStore) -> None:
+def keep_store_current(
+    arrivals: Arrivals, store: ListStore, registry_file: str | None = None
+) -> None:
     """Publish the newest good version of each list, and keep the alerts and the run log.
 
-    Every version is logged once with its verdict. One that arrives after a later run of its list
-    was logged no longer opens or closes an alert.
+    Each batch takes sources and licences from the registry as it is then; a list that is not in it
+    keeps those it had. Every version is logged once with its verdict. One that arrives after a
+    later run of its list was logged no longer opens or closes an alert.
     """
 
     def apply(batch: DataFrame, label: str) -> None:
-        publish_newest(store, batch.where(F.col("verdict") == "ok"), label)
-        runs = batch.drop("domains").distinct()
-        current = materialize(versions.later_than(runs, versions.newest(store.run_log.read())))
-        changed = _changed_alerts(store.alerts.read(), current, store.manifest.read())
-        store.alerts.upsert(changed, label)
-        store.run_log.append(store.run_log.unseen(runs, VERSION), label)
+        runs = materialize(batch.drop("domains").distinct())
+        lists = runs.select("list_name").distinct()
+        known = store.manifest.read(matching=lists, before=label)
+        if registry_file:
+            registered = origins(read_registry(store.spark, registry_file))
+            unregistered = known.join(registered, "list_name", "left_anti")
+            known = materialize(registered.union(unregistered.select(*registered.columns)))
+        publish_newest(store, batch.where(F.col("verdict") == "ok"), label, known)
+
+        marks = store.last_runs.read(matching=lists, before=label)
+        current = materialize(versions.later_than(runs, marks))
+        titles = alerts.per_kind(current).select("title").distinct()
+        store.alerts.upsert(_changed_alerts(store.alerts.read(titles), current, known), label)
+        late = runs.join(current, VERSION, "left_anti")
+        logged = store.run_log.read_days_of(late, "run_ts", without=label)
+        store.log_runs(runs.join(logged, VERSION, "left_anti"), label)
 
     first_invalid = F.slice(body_invalid_lines(F.col("body")), 1, SAMPLE_LINES)
     samples = F.when(F.col("verdict") == "invalid_syntax", F.transform(first_invalid, defang))
@@ -59,9 +74,9 @@ class MergedRules:
         old = merge.select_lists(self.lists.manifest.read(before=label), new)
         signed = new.withColumn("step", F.lit(1)).unionByName(old.withColumn("step", F.lit(-1)))
         steps = self.lists.entries(signed).groupBy("domain").agg(F.sum("step").alias("step"))
+        steps = materialize(steps.where(F.col("step") != 0))
         updates = materialize(
-            steps.where(F.col("step") != 0)
-            .join(self.rules.read(before=label), "domain", "left")
+            steps.join(self.rules.read(steps.select("domain"), before=label), "domain", "left")
             .withColumn("is_new", F.col("n_lists").isNull())
             .withColumn("n_lists", F.coalesce("n_lists", F.lit(0)) + F.col("step"))
             .withColumn("deleted", F.col("n_lists") == 0)
@@ -82,24 +97,21 @@ def track_new_domains(arrivals: Arrivals, entries: DataFrame, output: str) -> Da
     known = materialize(entries.select("domain").distinct())
     sightings = (
         versions.holdings(versions.accepted(arrivals.read(spark, schemas.FEED_VERSIONS)))
+        .join(known, "domain", "left_anti")
         .groupBy("domain")
         .agg(F.min(F.struct(F.col("run_ts").alias("first_listed_at"), "list_name")).alias("first"))
         .select("domain", "first.*")
     )
-
-    def apply(batch: DataFrame, label: str) -> None:
-        table.upsert(batch.join(known, "domain", "left_anti"), label)
-
-    arrivals.process(sightings, apply, output_mode="update")
+    arrivals.process(sightings, table.upsert, output_mode="update")
     return table.read()
 
 
-def _changed_alerts(issues: DataFrame, runs: DataFrame, manifest: DataFrame) -> DataFrame:
+def _changed_alerts(issues: DataFrame, runs: DataFrame, sources: DataFrame) -> DataFrame:
     """The issues that a list's next runs close, and those that they open and may close again."""
-    still_open = issues.where(F.col("state") == "open").drop("closed_at")
+    still_open = issues.where(F.col("state") == "open").drop("closed_at", "closing_note")
     recoveries = (
         alerts.per_kind(runs.where(F.col("verdict") == "ok"))
-        .groupBy("title")
+        .groupBy("title", alerts.closing_note())
         .agg(F.min("run_ts").alias("closed_at"))
     )
     # Failures before the first success of the batch belong to an alert that is already open.
@@ -109,8 +121,10 @@ def _changed_alerts(issues: DataFrame, runs: DataFrame, manifest: DataFrame) ->
         alerts.lifespans(runs)
         .join(continuing, ["title", "stretch"], "left_anti")
         .join(evidence, ["list_name", "opened_run_id"])
-        .join(manifest.select("list_name", "url"), "list_name", "left")
-        .select("title", alerts.body().alias("body"), "opened_at", "opened_run_id", "closed_at")
+        .join(sources.select("list_name", "url"), "list_name", "left")
+        .withColumn("body", alerts.body())
+        .withColumn("closing_note", F.when(F.col("closed_at").isNotNull(), alerts.closing_note()))
+        .select("title", "body", "opened_at", "opened_run_id", "closed_at", "closing_note")
     )
     return (
         still_open.join(recoveries, "title")

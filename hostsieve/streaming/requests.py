@@ -8,7 +8,8 @@ from hostsieve.functions.times import utc_hour
 from hostsieve.operators import requests
 from hostsieve.scale.joins import lookup_join
 from hostsieve.scale.scratch import materialize
-from hostsieve.sources.commits import EventLog, KeyedTable
+from hostsieve.sources.commits import KeyedTable
+from hostsieve.sources.event_log import EventLog
 from hostsieve.streaming.runner import Arrivals
 
 OUTCOMES = "request_id BIGINT, window_start TIMESTAMP, outcome STRING, client_id BIGINT"
@@ -25,7 +26,7 @@ def count_requests(arrivals: Arrivals, published: DataFrame, output: str) -> Dat
     """
     spark = published.sparkSession
     names = materialize(published)
-    log = EventLog(spark, f"{output}/outcomes", OUTCOMES, "window_start")
+    log = EventLog(spark, f"{output}/outcomes", OUTCOMES, "window_start", "window_start")
     table = KeyedTable(spark, f"{output}/hourly", HOURLY_REQUESTS, _WINDOW)
 
     def apply(batch: DataFrame, label: str) -> None:
@@ -33,11 +34,11 @@ def count_requests(arrivals: Arrivals, published: DataFrame, output: str) -> Dat
         arrived = (
             requests.outcomes(batch.distinct(), names)
             .withColumn("outcome", F.coalesce("error", F.lit("ok")))
-            .join(log.read_since(batch, "window_start"), "request_id", "left_anti")
+            .join(log.read_days_of(batch, "window_start", without=label), "request_id", "left_anti")
         )
         windows = log.append(arrived, label).select(*_WINDOW).distinct()
         counts = (
-            lookup_join(log.read_since(windows, "window_start"), windows, _WINDOW, "left_semi")
+            lookup_join(log.read_days_of(windows, "window_start"), windows, _WINDOW, "left_semi")
             .groupBy(*_WINDOW)
             .agg(F.count("*").alias("n_requests"), F.count_distinct("client_id").alias("n_clients"))
         )

@@ -11,7 +11,8 @@ from hostsieve.operators import alerts
 from hostsieve.scale.joins import lookup_join
 from hostsieve.scale.scratch import materialize
 from hostsieve.scale.spans import merge_spans
-from hostsieve.sources.commits import AppendTable, EventLog, KeyedTable
+from hostsieve.sources.commits import AppendTable, KeyedTable
+from hostsieve.sources.event_log import EventLog, day_number
 from hostsieve.streaming.runner import Arrivals
 
 ALERTS = (
@@ -28,7 +29,7 @@ def track_alerts(spark: SparkSession, arrivals: Arrivals, output: str) -> DataFr
     A late outcome can split or backdate an alert, so outcomes are kept. Each batch replays them
     only for its own lists, and only from the opening of the earliest alert that it can affect.
     """
-    log = EventLog(spark, f"{output}/outcomes", schemas.RUN_LOG, "run_ts")
+    log = EventLog(spark, f"{output}/outcomes", schemas.RUN_LOG, "run_ts", "list_name")
     table = KeyedTable(spark, f"{output}/alerts", ALERTS, ["list_name", "kind", "opened_run_id"])
     run = F.struct("run_ts", "run_id")
     opening = F.struct(F.col("opened_at").alias("run_ts"), F.col("opened_run_id").alias("run_id"))
@@ -45,7 +46,9 @@ def track_alerts(spark: SparkSession, arrivals: Arrivals, output: str) -> DataFr
             .groupBy("list_name", "first_new")
             .agg(F.min("since").alias("since"))
         )
-        recent = log.read_since(starts, "since.run_ts").join(starts, "list_name")
+        days = starts.withColumn("day", F.explode(F.lit(log.days()).cast("array<bigint>")))
+        wanted = days.where(F.col("day") >= day_number("since.run_ts"))
+        recent = log.read_keys(wanted).join(starts, "list_name")
         replayed = alerts.lifespans(recent.where(run >= F.col("since")))
         table.replace(affected, replayed.join(starts, "list_name").where(in_reach), label)
 

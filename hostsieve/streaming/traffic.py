@@ -10,8 +10,9 @@ from hostsieve.functions.times import earlier_by, utc_hour
 from hostsieve.operators import matching
 from hostsieve.scale.joins import lookup_join
 from hostsieve.scale.scratch import materialize
-from hostsieve.scale.spans import spans_by_cell, time_cell
-from hostsieve.sources.commits import EventLog, KeyedTable
+from hostsieve.scale.spans import merge_spans, spans_by_cell, time_cell
+from hostsieve.sources.commits import KeyedTable
+from hostsieve.sources.event_log import EventLog, day_number
 from hostsieve.streaming.runner import Arrivals
 
 HOURLY_HITS = "window_start TIMESTAMP, rule STRING, n_connections BIGINT"
@@ -26,7 +27,7 @@ class HitLog(EventLog):
     """The blocked connections seen so far, each once and with its longest rule."""
 
     def __init__(self, entries: DataFrame, path: str):
-        super().__init__(entries.sparkSession, path, HITS, "seen_at")
+        super().__init__(entries.sparkSession, path, HITS, "seen_at", "client_id")
         self._rules = materialize(matching.as_rules(entries))
 
     def record(self, traffic: DataFrame, label: str) -> DataFrame:
@@ -36,7 +37,7 @@ class HitLog(EventLog):
         collapses copies before they are shuffled.
         """
         blocked = matching.blocked_connections(traffic, self._rules)
-        known = self.read_since(traffic, "seen_at")
+        known = self.read_days_of(traffic, "seen_at", without=label)
         return self.append(blocked.join(known, "conn_id", "left_anti"), label)
 
 
@@ -68,7 +69,7 @@ def track_bursts(
     """Keep and return each client's bursts of blocked connections.
 
     A late connection can join two bursts, so blocked connections are kept. Each batch regroups
-    them only for its own clients, and only as far back as its connections can have an effect.
+    them only for its own clients, and only in the stretches of time that it can affect.
     """
     spark = entries.sparkSession
     log = HitLog(entries, f"{output}/hits")
@@ -77,17 +78,29 @@ def track_bursts(
     reach = gap * max(min_connections - 1, 1)
 
     def apply(batch: DataFrame, label: str) -> None:
-        hits = log.record(batch, label)
-        news = hits.groupBy("client_id").agg(earlier_by(F.min("seen_at"), reach).alias("since"))
-        known = table.read(matching=news.select("client_id"))
-        affected = lookup_join(known, news, "client_id").where(F.col("ended_at") >= F.col("since"))
-        starts = materialize(
-            news.union(affected.select("client_id", "started_at"))
-            .groupBy("client_id")
-            .agg(F.min("since").alias("since"))
+        news = materialize(
+            log.record(batch, label)
+            .groupBy("client_id", day_number("seen_at"))
+            .agg(earlier_by(F.min("seen_at"), reach), earlier_by(F.max("seen_at"), -reach))
+            .toDF("client_id", "day", "since", "until")
+            .drop("day")
+        )
+        known = table.read(matching=news.select("client_id").distinct())
+        touches = (F.col("ended_at") >= F.col("since")) & (F.col("started_at") <= F.col("until"))
+        affected = materialize(
+            lookup_join(known, news, "client_id").where(touches).select(*known.columns).distinct()
+        )
+        days = F.explode(F.sequence(day_number("since"), day_number("until")))
+        stretches = news.union(affected.select("client_id", "started_at", "ended_at"))
+        stretches = materialize(
+            merge_spans(stretches.toDF("client_id", "started_at", "ended_at"), "client_id", gap)
+            .toDF(*news.columns)
+            .withColumn("day", days)
+        )
+        nearby = log.read_keys(stretches).withColumn("day", day_number("seen_at"))
+        recent = lookup_join(nearby, stretches, ["client_id", "day"]).where(
+            F.col("seen_at").between(F.col("since"), F.col("until"))
         )
-        recent = log.read_since(starts, "since").join(starts, "client_id")
-        recent = recent.where(F.col("seen_at") >= F.col("since"))
         table.replace(affected, bursts(recent, gap, min_connections), label)
 
     traffic = arrivals.read(spark, schemas.TRAFFIC).where(F.col("client_id").isNotNull())

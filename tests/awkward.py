@@ -24,6 +24,7 @@ SCHEMAS = {
     "requests": schemas.REQUESTS,
     "traffic": schemas.TRAFFIC,
     "allowlist": schemas.ALLOWLIST,
+    "http_responses": schemas.HTTP_RESPONSES,
 }
 
 PUBLISHED = [
@@ -84,6 +85,13 @@ def make_tables(seed: int) -> dict[str, list[tuple]]:
             (n, rng.choice([None, *CLIENTS]), _host(rng), at(hours=rng.randrange(40)))
             for n in range(60)
         ],
+        "http_responses": [
+            ("https://one.example/a", 301, "b?é", None, 60_000, 0),
+            ("https://one.example/b?é", 200, "/ignored", "b.test\r\na.test # why", 59_000, 1000),
+            ("HTTP://ONE.example:80", 200, None, "a.test", 1, 120_000),
+            ("two.example", 302, "//two.example/loop", None, 0, 0),
+            ("http://two.example/loop", 307, "/loop", None, 0, 0),
+        ],
     }
     return {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}
 

@@ -1,5 +1,6 @@
 """Build small inputs for tests."""
 
+from collections.abc import Callable
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from hostsieve import schemas
 from hostsieve.plans.refresh import Downloads
 from hostsieve.sources.commits import AppendTable
+from hostsieve.sources.event_log import EventLog
 
 START = datetime(2025, 3, 2, 3, tzinfo=UTC)
 
@@ -81,12 +83,13 @@ def executed_plan(rows: DataFrame) -> str:
 
 
 @contextmanager
-def recorded_plans():
-    """Collect the plan of everything that is written in the block, scratch tables included."""
+def recorded_plans(check: Callable[[str], None] = lambda plan: None):
+    """Collect and `check` the plan of everything written in the block, scratch tables included."""
     plans, start_writing = [], DataFrameWriter.__init__
 
     def record(writer, rows):
-        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        check(plans[-1])
         start_writing(writer, rows)
 
     with pytest.MonkeyPatch.context() as patch:
@@ -112,15 +115,18 @@ def settings(spark: SparkSession, values: dict[str, str]):
 @contextmanager
 def stopped_after_writing(table: str):
     """Expect the job in the block to be cut off just after it has committed to the named table."""
-    append = AppendTable.append
 
-    def append_then_stop(self, rows, label):
-        stored = append(self, rows, label)
-        if self.path.endswith(f"/{table}"):
-            raise RuntimeError("stopped by the test")
-        return stored
+    def then_stop(append):
+        def append_then_stop(self, rows, label):
+            stored = append(self, rows, label)
+            if self.path.endswith(f"/{table}"):
+                raise RuntimeError("stopped by the test")
+            return stored
+
+        return append_then_stop
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(AppendTable, "append", append_then_stop)
+        for kind in (AppendTable, EventLog):
+            patch.setattr(kind, "append", then_stop(kind.append))
         with pytest.raises(Exception, match="stopped by the test"):
             yield

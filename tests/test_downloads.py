@@ -2,12 +2,12 @@
 
 import http.client
 import io
-import time
 
 import pytest
 
 from hostsieve import schemas
 from hostsieve.sources import downloads
+from hostsieve.sources.http import Network, http_get
 from tests.compare import assert_rows
 from tests.helpers import frame, registry_frame
 
@@ -21,57 +21,98 @@ RESPONSES = {
 }
 
 
-class CannedSocket:
+class CannedNetwork(Network):
+    """Also its own socket. It sends one byte at a time, after a `delay` on a clock of its own."""
+
+    def __init__(self, delay=lambda sent: 0):
+        self.delay, self.clock = delay, 0
+
+    def now(self):
+        return self.clock
+
+    def connect(self, url, seconds):
+        return self
+
+    def settimeout(self, seconds):
+        self.timeout = seconds
+
     def sendall(self, request: bytes):
-        self.path = request.split()[1].decode()
+        self.request, self.sent = request, b""
 
-    def makefile(self, mode):
-        return io.BufferedReader(io.BytesIO(RESPONSES[self.path]))
+    def recv_into(self, buffer):
+        self.clock += min(self.delay(self.sent), self.timeout)
+        if self.delay(self.sent) > self.timeout:
+            raise TimeoutError("timed out")
+        byte = RESPONSES[self.request.split()[1].decode()][len(self.sent) :][:1]
+        self.sent += byte
+        buffer[: len(byte)] = byte
+        return len(byte)
 
     def close(self):
         pass
 
 
-@pytest.fixture
-def canned_http(monkeypatch):
-    monkeypatch.setenv("no_proxy", "*")
-    monkeypatch.setattr(
-        http.client.HTTPConnection, "connect", lambda self: setattr(self, "sock", CannedSocket())
-    )
-
-
 @pytest.mark.parametrize(
     ("url", "status", "content"),
     [
         ("http://feeds.example/list", 200, b"a.example\n"),
         ("feeds.example/moved", 200, b"a.example\n"),
-        ("http://feeds.example/chunked", 200, b"ab"),
-        ("http://feeds.example/gone", 404, b"nope"),
-        ("http://feeds.example/circle", 302, b""),
+        ("https://feeds.example/chunked", 200, b"ab"),
+        ("http://feeds.example/gone#why", 404, b"nope"),
     ],
 )
-def test_the_final_status_and_body_are_kept(canned_http, url, status, content):
-    body = io.BytesIO()
-    assert (downloads.http_get(url, body, 5), body.getvalue()) == (status, content)
-
+def test_the_final_status_and_body_are_kept(url, status, content):
+    body, network = io.BytesIO(), CannedNetwork()
+    assert (http_get(url, body, 5, network), body.getvalue()) == (status, content)
+    assert b"Host: feeds.example\r\n" in network.request
 
-def test_a_cut_off_body_is_no_response(canned_http):
-    with pytest.raises(http.client.IncompleteRead):
-        downloads.http_get("http://feeds.example/cut-off", io.BytesIO(), 5)
 
+@pytest.mark.parametrize(
+    ("url", "failure"),
+    [
+        ("http://feeds.example/cut-off", http.client.IncompleteRead),
+        ("http://feeds.example/circle", http.client.HTTPException),
+        (f"file://{__file__}", ValueError),
+    ],
+)
+def test_cut_off_bodies_endless_redirects_and_local_files_are_no_responses(url, failure):
+    with pytest.raises(failure):
+        http_get(url, io.BytesIO(), 5, CannedNetwork())
 
-def test_the_time_limit_covers_the_whole_download(canned_http):
-    class SlowFile(io.BytesIO):
-        def write(self, chunk):
-            time.sleep(0.2)
 
+@pytest.mark.parametrize(
+    ("path", "delay"),
+    [
+        pytest.param("list", lambda sent: 10, id="dripped headers"),
+        pytest.param("list", lambda sent: 119 * sent.endswith((b"OK", b"a.")), id="stalled body"),
+        pytest.param("moved", lambda sent: 70 * (not sent), id="slow only in sum"),
+    ],
+)
+def test_a_download_ends_at_its_time_limit(path, delay):
+    network = CannedNetwork(delay)
     with pytest.raises(TimeoutError):
-        downloads.http_get("http://feeds.example/list", SlowFile(), 0.1)
+        http_get(f"http://feeds.example/{path}", io.BytesIO(), 120, network)
+    assert network.clock == 120
+
 
+def test_a_name_too_long_for_a_file_is_downloaded_like_any_other(spark, tmp_path):
+    def transport(url, body, seconds):
+        body.write(b"a.example")
+        return 200
+
+    names = ["x" * 249, "x" * 250, "x" * 300]
+    fetches = downloads.download_feeds(registry_frame(spark, names), str(tmp_path), transport)
+    lines = downloads.read_feed_lines(spark, str(tmp_path), fetches)
+    assert_rows(lines, [(name, 1, "a.example") for name in names])
+
+
+def test_a_failure_of_our_own_storage_is_not_blamed_on_the_source(spark, tmp_path):
+    def transport(url, body, seconds):
+        with open("/dev/full", "wb", buffering=0) as body._file:
+            body.write(b"a.example")
 
-def test_local_files_cannot_be_fetched():
-    with pytest.raises(OSError, match="unknown url type"):
-        downloads.http_get(f"file://{__file__}", io.BytesIO(), 5)
+    with pytest.raises(Exception, match="StorageFailed"):
+        downloads.download_feeds(registry_frame(spark, ["a"]), str(tmp_path), transport)
 
 
 def test_every_legal_source_is_downloaded_once(spark, tmp_path):

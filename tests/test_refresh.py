@@ -7,7 +7,7 @@ import pytest
 from hostsieve import schemas
 from hostsieve.plans import refresh
 from hostsieve.sources.list_files import SUFFIX
-from hostsieve.sources.store import ListStore
+from hostsieve.sources.store import ListStore, alert_table
 from tests.compare import assert_rows, tuples
 from tests.helpers import (
     START,
@@ -33,7 +33,7 @@ def test_good_feeds_are_published_and_failed_ones_keep_their_file(spark, tmp_pat
         {"name": "_good", "url": "https://old.example"},
         {"name": "_good", "url": "https://feeds.example/good.txt"},
         {"name": "007", "license": "", "license_url": "https://terms.example"},
-        *({"name": name} for name in ("down", "never", "../escape")),
+        *({"name": name} for name in ("down", "never", "../escape", "x" * 232)),
     ]
     (tmp_path / "registry.json").write_text(json.dumps(sources))
     folder = tmp_path / "lists"
@@ -47,6 +47,7 @@ def test_good_feeds_are_published_and_failed_ones_keep_their_file(spark, tmp_pat
         "down": 503,
         "never": "a.example\n||b.example^",
         "../escape": "a.example",
+        "x" * 232: "a.example",
     }
     arguments = (
         str(tmp_path / "registry.json"),
@@ -65,10 +66,47 @@ def test_good_feeds_are_published_and_failed_ones_keep_their_file(spark, tmp_pat
             "# License:  (https://terms.example)\n# Processed: 2025-03-02T03:00:00Z\na.example\n",
         }
     reasons = [("down", "fetch_error"), ("never", "invalid_syntax"), ("../escape", "invalid_name")]
+    reasons.append(("x" * 232, "name_too_long"))
     for report in (rejected, spark.read.parquet(str(tmp_path / "report"))):
         assert_rows(report.select("list_name", "verdict"), reasons)
 
 
+def test_one_run_publishes_files_and_reconciles_alerts(spark, tmp_path):
+    too_long = "x" * 300
+    responses = {"back": (200, b"b\na"), "down": (503, b""), "odd": (200, b"a.b c")}
+    responses[too_long] = responses["back"]
+    sources = [{"name": name, "url": f"https://feeds.example/{name}"} for name in responses]
+    (tmp_path / "registry.json").write_text(json.dumps(sources))
+    issues = alert_table(spark, str(tmp_path / "alerts"))
+    titles = [FETCH_TITLE + "back", FETCH_TITLE + "back", FORMAT_TITLE + too_long]
+    tracked = [(n, title, None, "open", at(days=-1)) for n, title in enumerate(titles)]
+    refresh.import_issues(issues, frame(spark, schemas.ALERT_ISSUES, tracked))
+
+    def transport(url, body, seconds):
+        status, content = responses[url.rpartition("/")[2]]
+        body.write(content)
+        return status
+
+    files = str(tmp_path / "registry.json"), str(tmp_path / "lists")
+    download_folder = str(tmp_path / "downloads")
+    for _ in range(2):
+        report = refresh.fetch_and_publish(*files, issues, 9, START, download_folder, transport)
+        problems = [None, "fetch_error", "invalid_syntax", "name_too_long"]
+        assert_rows(report.select("list_name", "problem"), zip(responses, problems))
+        assert list(folder_contents(tmp_path / "lists")) == [f"back{SUFFIX}"]
+        assert_rows(
+            issues.read().select("issue_id", "title", "state", "closing_note"),
+            [
+                (0, titles[0], "open", None),
+                (1, titles[1], "closed", "Blocklist fetch succeeded, closing issue."),
+                (2, titles[2], "open", None),
+                (None, FETCH_TITLE + "down", "open", None),
+                (None, FORMAT_TITLE + "odd", "open", None),
+            ],
+        )
+        responses["down"] = responses["back"]
+
+
 def test_importing_a_folder_takes_every_list_file_and_no_other(spark, tmp_path):
     for name, text in {f"_a{SUFFIX}": "y\n x \ny", f"007{SUFFIX}": "", "notes.txt": "z"}.items():
         (tmp_path / name).write_text(text)

@@ -1,5 +1,6 @@
 """Streams end with the batch result, in any order of arrival and wherever they are stopped."""
 
+import json
 from collections import Counter
 
 import pytest
@@ -8,12 +9,20 @@ from hostsieve import schemas
 from hostsieve.plans.refresh import import_lines
 from hostsieve.queries import streams, views
 from hostsieve.queries.dataset import Dataset
+from hostsieve.sources.event_log import EventLog
 from hostsieve.sources.store import ListStore
 from hostsieve.streaming import feeds, requests, runs, traffic
 from hostsieve.streaming.runner import Arrivals
 from tests.awkward import SCHEMAS
 from tests.compare import assert_matches_sql, assert_rows, run_sql, tuples
-from tests.helpers import at, entries_frame, lines_frame, stopped_after_writing, write_parquet
+from tests.helpers import (
+    at,
+    entries_frame,
+    frame,
+    lines_frame,
+    stopped_after_writing,
+    write_parquet,
+)
 
 NEWEST_SQL = f"""WITH {views.VERSIONS}
 SELECT list_name, domain FROM held QUALIFY n = max(n) OVER (PARTITION BY list_name)"""
@@ -81,6 +90,8 @@ def test_new_domains(data, inbox, replay):
     assert_matches_sql(
         replay("feed_versions", job, "output"), streams.NEW_DOMAIN_STREAM_SQL, data.folder
     )
+    state = data.spark.read.format("statestore").load(inbox.arrivals.checkpoint)
+    assert state.count() == run_sql(streams.NEW_DOMAIN_STREAM_SQL, data.folder).num_rows
 
 
 def test_block_counts(data, inbox, replay):
@@ -122,11 +133,12 @@ def test_merged_rules_and_their_change_log(spark, inbox, replay, awkward_dir):
     assert rules == set(expected)
 
 
+@pytest.mark.parametrize("stop_after", ["alerts", "run_log"])
 def test_the_store_ends_with_the_newest_versions_and_logs_each_once(
-    spark, inbox, replay, awkward_dir
+    spark, inbox, replay, awkward_dir, stop_after
 ):
     store = ListStore(spark, inbox.output)
-    replay("feed_versions", lambda: feeds.keep_store_current(inbox.arrivals, store), "alerts")
+    replay("feed_versions", lambda: feeds.keep_store_current(inbox.arrivals, store), stop_after)
     assert_matches_sql(store.entries().select("list_name", "domain"), NEWEST_SQL, awkward_dir)
     logged = f"WITH {views.VERSIONS} SELECT * EXCLUDE (n_domains) FROM version_verdicts"
     assert_matches_sql(store.run_log.read(), logged, awkward_dir)
@@ -150,6 +162,64 @@ def test_store_alerts_carry_over_batches_and_ignore_late_versions(spark, inbox):
     assert "503" in alerts[2][2]
 
 
+def test_a_list_first_published_by_the_stream_is_attributed(spark, inbox, tmp_path):
+    registry_file, store = tmp_path / "registry.json", ListStore(spark, inbox.output)
+    source = {"name": "x", "url": "https://x.example", "license": "MIT"}
+    registry_file.write_text(json.dumps([source]))
+    arriving = [("x", 1, at(), 404), ("x", 2, at(days=1), 200, "a"), ("y", 2, at(days=1), 200, "a")]
+    inbox.deliver(schemas.FEED_VERSIONS, arriving)
+    feeds.keep_store_current(inbox.arrivals, store, str(registry_file))
+    assert_rows(
+        store.manifest.read().select("list_name", "url", "license", "license_url"),
+        [("x", "https://x.example", "MIT", "Unknown"), ("y", None, None, None)],
+    )
+    (alert,) = store.alerts.read().collect()
+    assert "https://x.example" in alert.body and "fetch succeeded" in alert.closing_note
+
+
+@pytest.mark.parametrize("job", ["blocks", "bursts", "requests", "alerts", "store"])
+def test_a_batch_with_a_late_row_does_not_reread_a_month_of_log(spark, inbox, monkeypatch, job):
+    entries, names = entries_frame(spark, {"x": ["test"]}), frame(spark, "list_name STRING", [])
+    to_output = inbox.arrivals, entries, inbox.output
+    start, schema = {
+        "blocks": (lambda: traffic.count_blocks(*to_output), schemas.TRAFFIC),
+        "bursts": (lambda: traffic.track_bursts(*to_output), schemas.TRAFFIC),
+        "requests": (
+            lambda: requests.count_requests(inbox.arrivals, names, inbox.output),
+            schemas.REQUESTS,
+        ),
+        "alerts": (lambda: runs.track_alerts(spark, inbox.arrivals, inbox.output), schemas.RUN_LOG),
+        "store": (
+            lambda: feeds.keep_store_current(inbox.arrivals, ListStore(spark, inbox.output)),
+            schemas.FEED_VERSIONS,
+        ),
+    }[job]
+
+    def event(day: float, key: int) -> tuple:
+        number, moment = int(1000 * day) + key, at(days=day)
+        return {
+            schemas.RUN_LOG: (f"list{key}", number, moment, "ok"),
+            schemas.FEED_VERSIONS: (f"list{key}", number, moment, 200, "a.test"),
+        }.get(schema, (number, moment, key, "GET", "a.test"))
+
+    inbox.deliver(schema, [event(day, key) for day in range(30) for key in range(40)])
+    start()
+    n_read = []
+
+    def counted(read):
+        def read_and_count(*args, **options):
+            n_read.append(read(*args, **options).count())
+            return read(*args, **options)
+
+        return read_and_count
+
+    for name in ("read", "read_days_of", "read_keys"):
+        monkeypatch.setattr(EventLog, name, counted(getattr(EventLog, name)))
+    inbox.deliver(schema, [event(0.5, 0)] + [event(30, key) for key in range(40)])
+    start()
+    assert 0 < sum(n_read) <= 4 * 40
+
+
 def test_a_late_outcome_changes_only_the_alerts_it_touches(spark, inbox):
     verdicts = {"F": "fetch_error", "S": "invalid_syntax", "o": "ok"}
     batches = [enumerate("FoSF.Fo.F"), [(4, "o")], [(7, "F"), (9, "S")]]

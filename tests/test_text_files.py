@@ -1,4 +1,4 @@
-"""Exact text files, however they are cut into splits and segments."""
+"""Exact text files, however they are cut into blocks and parts."""
 
 import random
 from collections.abc import Iterator
@@ -9,85 +9,85 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from hostsieve.sources.list_files import read_master_list, write_master_list
 from hostsieve.sources.paths import Folder
-from hostsieve.sources.text_reader import measure_files, read_lines
-from hostsieve.sources.text_writer import Layout, write_files
+from hostsieve.sources.text_reader import measure_files, number_lines, scan_lines
+from hostsieve.sources.text_writer import write_files
 from tests.compare import assert_rows
-from tests.helpers import folder_contents, frame, settings
+from tests.helpers import entries_frame, executed_plan, folder_contents, frame, settings
 
 TEXTS = {
     "_hidden.txt": "\ufeffone\r\ntwo\rstill two\n",
-    "no final newline.txt": "a\nbb\n中国中国中国\nlast",
+    "_plain.txt": "one\n",
+    "_empty.txt": "",
+    "marked 50%+é.txt": "\ufeff\ufeffone\n\ufefftwo\n",
+    "no final newline%41+.txt": "a\nbb\n中国中国中国\nlast",
     "blank.txt": "\n\n\nx\n\n",
+    "even.txt": "".join(f"{n:04}\n" for n in range(1000)),
+    "_uneven.txt": "\ufeff" + "".join("中" * (n % 7) ** 3 + "\r\n" for n in range(50)),
     "lone.txt": "\n",
     "empty.txt": "",
 }
 
 
-@pytest.mark.parametrize("split_bytes", [1, 3, 1000])
-def test_lines_and_their_numbers_do_not_depend_on_the_splits(spark, tmp_path, split_bytes):
-    for name, text in TEXTS.items():
+@pytest.mark.parametrize("block_bytes", [500, 1 << 20])
+def test_line_numbers_do_not_depend_on_the_blocks(spark, as_if_large, tmp_path, block_bytes):
+    for name, text in {**TEXTS, "sub=1/blank.txt": "not of this folder"}.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(text.encode())
-    folder = Folder.at(spark, str(tmp_path))
     lines = [
         (name, line_no, line)
         for name, text in TEXTS.items()
         for line_no, line in enumerate(text.removesuffix("\n").split("\n") if text else [], 1)
     ]
-    assert_rows(read_lines(spark, folder, folder.sizes(".txt"), split_bytes), lines)
-    assert_rows(
-        measure_files(spark, folder, folder.sizes(".txt"), split_bytes),
-        [(name, len(text.encode()), text.count("\n")) for name, text in TEXTS.items()],
-    )
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)}):
+        assert_rows(number_lines(scan_lines(spark, str(tmp_path), ".txt")), lines)
+        assert_rows(
+            measure_files(spark, str(tmp_path), ".txt"),
+            [(name, len(text.encode()), text.count("\n")) for name, text in TEXTS.items()],
+        )
 
 
-def test_lines_are_not_mistaken_for_a_table_small_enough_to_broadcast(spark, tmp_path):
-    lines = read_lines(spark, Folder.at(spark, str(tmp_path)), {"huge.txt": 1 << 40})
-    plan = lines.join(lines, "line")._jdf.queryExecution().executedPlan().toString()
-    assert "Broadcast" not in plan
+def test_ordinary_files_are_read_without_python(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("x\n")
+    plan = executed_plan(scan_lines(spark, str(tmp_path), ".txt"))
+    assert "FileScan text" in plan and "Arrow" not in plan
 
 
 def test_bytes_that_are_not_utf8_become_replacement_characters(spark, tmp_path):
     # Corrupted on purpose for this test.
     (tmp_path / "bad.txt").write_bytes(b"caf\xe9.example\nfine.example\n")
-    folder = Folder.at(spark, str(tmp_path))
-    lines = read_lines(spark, folder, folder.sizes(".txt")).select("line")
+    lines = scan_lines(spark, str(tmp_path), ".txt").select("line")
     assert_rows(lines, [("caf\ufffd.example",), ("fine.example",)])
 
 
-@pytest.mark.parametrize("large_file_bytes", [10, 1 << 20])
-@pytest.mark.parametrize("distinct", [True, False])
-def test_files_come_out_sorted_and_whole(spark, tmp_path, distinct, large_file_bytes):
+def test_files_come_out_sorted_and_whole(spark, as_if_large, tmp_path):
     rng = random.Random(0)
     rows = [("big", "hot")] * 300 + [("big", f"é{rng.randrange(90)}") for _ in range(300)]
-    rows += [("big", "a"), ("one", "hot"), ("_two", ""), ("_two", "b"), ("not asked for", "x")]
+    rows += [("big", "a"), ("one", ""), ("_two", ""), ("_two", "b"), ("not asked for", "x")]
     names = ["big", "one", "_two", "none"]
     output = tmp_path / "new folder"
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        write_files(
-            Folder.at(spark, str(output)),
-            frame(
-                spark, "file_name STRING, head STRING, tail STRING", [(n, "[", "]") for n in names]
-            ),
-            frame(spark, "file_name STRING, text STRING", rng.sample(rows, len(rows))),
-            ["text"],
-            F.col("text"),
-            Layout("<", ">", "—", distinct),
-            large_file_bytes,
-        )
-    kept = sorted(set(rows) if distinct else rows)
-    assert folder_contents(output) == {
-        name: "[" + "—".join(f"<{text}>" for owner, text in kept if owner == name) + "]"
-        for name in names
+    write_files(
+        str(output),
+        frame(spark, "file_name STRING, head STRING, tail STRING", [(n, "[", "]") for n in names]),
+        frame(spark, "file_name STRING, text STRING", rng.sample(rows, len(rows))),
+        ["text"],
+        F.col("text"),
+        separator="—",
+    )
+    assert folder_contents(output) == {"none": "[]"} | {
+        name: "[" + "—\n".join(text for owner, text in sorted(rows) if owner == name) + "\n]"
+        for name in names[:3]
     }
 
 
-def test_a_large_file_is_streamed_together_where_tasks_cannot_share_it(spark, tmp_path):
-    not_mounted = Folder(fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()), "out")
-    texts = [f"{n:03}" for n in range(200)]
-    rows = frame(spark, "file_name STRING, text STRING", [("list", text) for text in texts[::-1]])
-    write_files(not_mounted, rows.limit(1), rows, ["text"], F.col("text"), large_file_bytes=10)
-    assert folder_contents(tmp_path / "out") == {"list": "\n".join(texts) + "\n"}
+def test_the_master_list_stays_in_ordered_parts(spark, as_if_large, tmp_path):
+    domains = [f"{n:03}.example" for n in range(200)]
+    entries = entries_frame(spark, {"a": domains[::-1], "b": domains[::3]})
+    write_master_list(entries, str(tmp_path / "master"))
+    parts = sorted((tmp_path / "master").glob("part-*"))
+    assert len(parts) > 1 and "".join(part.read_text() for part in parts).split() == domains
+    assert_rows(read_master_list(spark, str(tmp_path / "master")), enumerate(domains, 1))
 
 
 def test_a_failed_write_leaves_the_folder_as_it_was(spark, tmp_path):
@@ -95,10 +95,28 @@ def test_a_failed_write_leaves_the_folder_as_it_was(spark, tmp_path):
     rows = frame(spark, "file_name STRING, text STRING", [("list", f"{n:03}") for n in range(200)])
     failing = F.when(F.col("text") == "199", F.raise_error("stop")).otherwise(F.col("text"))
     with pytest.raises(Exception, match="stop"):
-        write_files(Folder.at(spark, str(tmp_path)), rows.limit(1), rows, ["text"], failing)
+        write_files(str(tmp_path), rows.limit(1), rows, ["text"], failing)
     assert folder_contents(tmp_path) == {"list": "old\n"}
 
 
+def test_a_stop_inside_a_two_step_replacement_loses_no_file(tmp_path):
+    class StopsBetweenTheSteps(fs.LocalFileSystem):
+        type_name = "hdfs"
+
+        def move(self, source, target):
+            if target == str(tmp_path / "list"):
+                self.delete_file(target)
+                raise KeyboardInterrupt
+            super().move(source, target)
+
+    (tmp_path / "list").write_text("old")
+    (tmp_path / "draft").write_text("new")
+    with pytest.raises(KeyboardInterrupt):
+        Folder(StopsBetweenTheSteps(), str(tmp_path)).take(str(tmp_path / "draft"), "list")
+    with Folder(fs.LocalFileSystem(), str(tmp_path)).staging():
+        assert (tmp_path / "list").read_text() == "new"
+
+
 def test_a_task_that_fails_halfway_and_is_retried_writes_nothing_twice(spark, tmp_path):
     @F.pandas_udf("string")
     def flaky(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -110,8 +128,7 @@ def test_a_task_that_fails_halfway_and_is_retried_writes_nothing_twice(spark, tm
 
     texts = [f"{n:03}" for n in range(400)]
     rows = frame(spark, "file_name STRING, text STRING", [("list", text) for text in texts])
-    folder = Folder.at(spark, str(tmp_path / "out"))
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        write_files(folder, rows.limit(1), rows, ["text"], flaky("text"))
+        write_files(str(tmp_path / "out"), rows.limit(1), rows, ["text"], flaky("text"))
     assert (tmp_path / "failed").exists()
     assert folder_contents(tmp_path / "out") == {"list": "\n".join(texts) + "\n"}
