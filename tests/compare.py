@@ -6,11 +6,14 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 
 def data_folder(scale: str) -> str:
-    """One of the folders of sample tables."""
+    """One of the folders of sample tables. Without `TEST_DATA_DIR`, tests that need one skip."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

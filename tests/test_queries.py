@@ -1,5 +1,6 @@
 """Every query runs, and one that has a SQL statement returns what the statement returns."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -7,38 +8,53 @@ import pytest
 from hostsieve.queries.catalog import all_queries, sql_of
 from tests import awkward
 from tests.compare import assert_matches_sql, data_folder
+from tests.helpers import recorded_plans
 
 QUERIES = all_queries()
 SLOW_STEPS = ("Cartesian", "NestedLoop", "BatchEvalPython")
 
 
-def check(spark, name: str, folder: str) -> None:
+def check_plan(plan: str) -> None:
+    assert not [step for step in SLOW_STEPS if step in plan], plan
+
+
+def check(name: str, spark, folder: str) -> None:
     result = QUERIES[name](spark, folder)
     if sql := sql_of(QUERIES[name]):
         assert_matches_sql(result, sql, folder)
     else:
         result.collect()
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [step for step in SLOW_STEPS if step in plan]
+    check_plan(result._jdf.queryExecution().executedPlan().toString())
 
 
 @pytest.fixture(scope="module")
 def checks(request, spark, awkward_dir, tmp_path_factory):
-    """The selected checks, run side by side because one small query cannot keep Spark busy."""
+    """The selected checks, run side by side because one small query cannot keep Spark busy.
+
+    The sample tables are read with whole-stage code generation on, as in production.
+    """
     empty_dir = tmp_path_factory.mktemp("empty")
     awkward.write_tables(dict.fromkeys(awkward.SCHEMAS, []), empty_dir)
-    folders = {"awkward": awkward_dir, "sample": data_folder("sf0.001"), "empty": str(empty_dir)}
+    runs = {"awkward": (spark, awkward_dir), "empty": (spark, str(empty_dir))}
+    if "TEST_DATA_DIR" in os.environ:
+        compiling = spark.newSession()
+        compiling.conf.set("spark.sql.codegen.wholeStage", "true")
+        runs["sample"] = compiling, data_folder("sf0.001")
     items = (item for item in request.session.items if item.module is request.module)
     selected = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in items]
     pool = ThreadPoolExecutor(6)
-    yield {
-        (name, tables): pool.submit(check, spark, name, folders[tables])
-        for name, tables in selected
-    }
-    pool.shutdown(cancel_futures=True)
+    with recorded_plans(check_plan):
+        yield {
+            (name, tables): pool.submit(check, name, *runs[tables])
+            for name, tables in selected
+            if tables in runs
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["awkward", "sample", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(checks, name, tables):
+    if (name, tables) not in checks:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
     checks[name, tables].result()
