@@ -7,6 +7,7 @@ Duplicate Content from Web Corpora" (2011).
 """
 
 import string
+from collections import Counter
 from dataclasses import dataclass
 from enum import Enum
 
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostsieve.llm.batches import derive
-from hostsieve.llm.page_blocks import HEADINGS, Block, Claim, split_blocks
+from hostsieve.llm.page_blocks import HEADINGS, Block, Claim, Element, split_blocks
 
 # Frequent function words of English, French, German and Spanish.
 STOP_WORDS = frozenset(
@@ -31,6 +32,8 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
+_ARTICLE_TAGS = ("h1", "p", "li", "td", "pre", "blockquote")
+
 
 @dataclass(frozen=True)
 class BlockRules:
@@ -63,7 +66,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
-    blocks, in_article = _candidates(split_blocks(html))
+    blocks, in_article = _candidates(split_blocks(html), rules)
     labels = [_label_alone(block, in_article, rules) for block in blocks]
     if _Label.CONTENT not in labels:
         labels = [_Label.CONTENT if label is _Label.LIKELY else label for label in labels]
@@ -72,22 +75,56 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     return "\n".join(block.text for block, label in zip(blocks, labels) if label is _Label.CONTENT)
 
 
-def _candidates(blocks: list[Block]) -> tuple[list[Block], bool]:
+def _candidates(blocks: list[Block], rules: BlockRules) -> tuple[list[Block], bool]:
     """Set furniture aside. If the markup credibly marks an article, keep to that and say so.
 
     It is credible if it holds the title or a quarter of the text, which a teaser does not.
     """
     blocks = [block for block in blocks if not block.element.is_furniture]
-
-    def plain_chars(some: list[Block]) -> float:
-        return sum(len(block.text) * (1 - block.link_density) for block in some)
-
     for claim in (Claim.ARTICLE, Claim.NAMED_ARTICLE, Claim.MAIN):
         inside = [block for block in blocks if block.element.claim >= claim]
         has_title = any(block.element.tag == "h1" for block in inside)
-        if (has_title and len(inside) > 1) or 4 * plain_chars(inside) > plain_chars(blocks):
-            return inside, True
-    return blocks, False
+        if (has_title and len(inside) > 1) or _is_fair_share(inside, blocks):
+            narrowed = _beside_title(inside, rules) if claim is Claim.MAIN else []
+            return narrowed or inside, True
+    article = _beside_title(blocks, rules)
+    return article or blocks, bool(article)
+
+
+def _beside_title(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """The article of a page whose title shares a container with its paragraphs, or else nothing.
+
+    Later containers of several paragraphs continue it. A notice or a comment stands alone.
+    """
+    holder = next((block.element.parent for block in blocks if block.element.tag == "h1"), None)
+    if holder is None or holder.tag in ("", "html", "body"):
+        return []
+    own = [
+        at
+        for at, block in enumerate(blocks)
+        if block.element.tag in _ARTICLE_TAGS and _container(block) is holder
+    ]
+    article, later = blocks[own[0] : own[-1] + 1], blocks[own[-1] + 1 :]
+    n_paragraphs = Counter(
+        block.element.parent
+        for block in later
+        if block.element.tag == "p" and len(block.text) >= rules.short_chars
+    )
+    continued = [block for block in later if n_paragraphs[block.element.parent] > 1]
+    return article + continued if len(own) > 1 and _is_fair_share(article, blocks) else []
+
+
+def _container(block: Block) -> Element:
+    """The element around a block, or around the list, quotation or table that it is part of."""
+    container = block.element.parent
+    while container.tag in ("ul", "ol", "blockquote", "table", "tbody", "tr"):
+        container = container.parent
+    return container
+
+
+def _is_fair_share(some: list[Block], blocks: list[Block]) -> bool:
+    part, whole = (sum(len(b.text) * (1 - b.link_density) for b in run) for run in (some, blocks))
+    return 4 * part > whole
 
 
 def _label_alone(block: Block, in_article: bool, rules: BlockRules) -> _Label:

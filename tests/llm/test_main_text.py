@@ -42,6 +42,12 @@ KEYWORDS = "cheap watches loans casino " * 10
             ["Title", ONE, TWO, "End."],
             id="a wrapper is not furniture for its name",
         ),
+        pytest.param(
+            f"<div><p>{OTHER}</div><div><h1>Title</h1><p>{ONE}<p>{TWO}<ul><li>Item</ul></div>"
+            f"<div><p>{TWO}<p>{ONE}</div><div><div><b>Reader</b><p>{OTHER}</div></div>",
+            ["Title", ONE, TWO, "Item", TWO, ONE],
+            id="unnamed notices and comments stand apart from the title's paragraphs",
+        ),
         pytest.param(
             f"<div><p>{ONE}</p><p>{TWO}</p></div>{MENU}<article>A teaser</article>",
             [ONE, TWO],
