@@ -98,7 +98,7 @@ def segment_subscribers(
     """
     clients = materialize(published_only(subscriptions, published))
     if clients.isEmpty():
-        segmented = clients.withColumn("segment", F.lit(1))
+        segmented = materialize(clients.withColumn("segment", F.lit(1)))
     else:
         # Every list that anyone takes gets a dimension of its own.
         numbering = CountVectorizer(
