@@ -1,7 +1,7 @@
 """Score toxicity by the votes of the nearest labelled examples.
 
-Texts are TF-IDF vectors over the words that are significantly more frequent in toxic examples. With
-all words in, the cosine would measure topic and language, and a few insults would not move it.
+Texts are TF-IDF vectors over the words that are far more frequent in toxic examples. With all
+words in, the cosine would measure topic and language, and a few insults would not move it.
 Every document is searched exactly against a block-max index of the examples. Its neighbours vote by
 closeness, and a logistic curve, fitted to the examples' own votes without themselves, turns the
 vote into a probability.
@@ -34,6 +34,9 @@ class Neighbours:
     max_terms: int = 512
     # The likelihood-ratio statistic that a word needs. Chance reaches 15 once in 10,000 words.
     min_significance: float = 15.0
+    # How many times as often toxic examples must have a word. In a large sample even "the" is
+    # significant, if only because one language is a little more toxic than another.
+    min_lift: float = 5.0
 
 
 @dataclass(frozen=True)
@@ -137,7 +140,8 @@ def _telling_words(texts: DataFrame, sample: DataFrame, neighbours: Neighbours)
         .select("toxic", F.explode(F.array_distinct(_words())).alias("word"))
         .groupBy("word")
         .agg(F.count_if(is_toxic).alias("n_toxic"), F.count_if(~is_toxic).alias("n_clean"))
-        .where((toxic * n_clean > clean * n_toxic) & (significance >= neighbours.min_significance))
+        .where(toxic * n_clean > neighbours.min_lift * clean * n_toxic)
+        .where(significance >= neighbours.min_significance)
         .orderBy(significance.desc(), "word")
     )
     return [row.word for row in chosen.take(neighbours.max_terms)]

@@ -74,6 +74,14 @@ def test_unlabelled_texts_are_scored_by_their_words_alone(spark):
     assert len({row.score for row in result if row.doc_id in (4, None, 303)}) == 1
 
 
+def test_a_word_that_is_only_somewhat_more_frequent_in_toxic_texts_is_no_evidence(spark):
+    texts = ["und grobnik"] * 150 + ["grobnik"] * 50 + ["und"] * 100 + [""] * 300
+    rows = [(n, f"{text} own{n}") for n, text in enumerate(texts)]
+    labels = frame(spark, LABELS, [(n, int(n < 200)) for n in range(600)])
+    result = score_toxicity(documents(spark, rows), labels)
+    assert_rows(result.where("size(evidence) > 0").select("doc_id"), zip(range(200)))
+
+
 @pytest.mark.parametrize(
     ("labels", "score"), [([], 0.0), ([(1, 0), (2, 0)], 0.25), ([(1, 1), (2, 1)], 0.75)]
 )
