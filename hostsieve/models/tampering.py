@@ -2,8 +2,9 @@
 
 Someone who tampers with a feed wants to block sites that people use. An addition's reach is the
 number of clients that contact or have allowed a name under it. Ordinary additions mostly reach
-nobody, and seldom more than a few. Popular trackers reach many, but other feeds have them too, so
-a domain that another feed listed first counts as vouched for and has no reach.
+nobody, and seldom more than a few. Popular trackers reach many, but the published lists block them
+already, so such a domain counts as vouched for and has no reach. Other new versions cannot vouch,
+as the same site may be planted in several feeds.
 """
 
 import math
@@ -20,14 +21,19 @@ from hostsieve.scale.scratch import materialize
 
 # A feed with fewer additions than this in its past is mostly compared with feeds in general.
 PRIOR_ADDITIONS = 50
-# The mean logarithm of reach that any feed is allowed, even if its past is spotless.
-LEAST_TAIL = 0.25
+# The mean logarithm of reach that any feed is allowed, even if its past is spotless, and the most
+# that its past can excuse, which may itself have been tampered with unnoticed.
+LEAST_TAIL, MOST_TAIL = 0.25, 0.35
 
 _AMOUNTS = ["n_added", "n_in_use", "log_reach"]
 
 
 def screen_versions(
-    accepted: DataFrame, traffic: DataFrame, allowlist: DataFrame, one_in: float = 1000
+    accepted: DataFrame,
+    traffic: DataFrame,
+    allowlist: DataFrame,
+    entries: DataFrame,
+    one_in: float = 1000,
 ) -> DataFrame:
     """Score each accepted version against earlier versions, so that no later one changes a score.
 
@@ -39,7 +45,7 @@ def screen_versions(
     """
     limit = math.log(one_in)
     steps = materialize(versions.differences(accepted))
-    additions = materialize(_additions(steps, _reach(traffic, allowlist)))
+    additions = materialize(_additions(steps, _reach(traffic, allowlist), entries))
     updates = materialize(
         additions.groupBy(*VERSION, "run_ts").agg(
             F.count("domain").alias("n_added"),
@@ -95,7 +101,7 @@ def _score(updates: DataFrame) -> DataFrame:
     return (
         lookup_join(past, pooled.drop(*_AMOUNTS), "run_ts")
         .withColumn("expected_in_use", F.col("n_added") * share)
-        .withColumn("tail", F.greatest(tail, F.lit(LEAST_TAIL)))
+        .withColumn("tail", F.least(F.greatest(tail, F.lit(LEAST_TAIL)), F.lit(MOST_TAIL)))
         .withColumn("too_many", too_many)
         .withColumn("surprise", F.greatest("too_many", _too_wide("widest.reach"), F.lit(0.0)))
     )
@@ -105,17 +111,17 @@ def _too_wide(reach: str) -> Column:
     return F.log(reach) / F.col("tail") - F.log("expected_in_use")
 
 
-def _additions(steps: DataFrame, reach: DataFrame) -> DataFrame:
+def _additions(steps: DataFrame, reach: DataFrame, entries: DataFrame) -> DataFrame:
     """Each `domain` that a version after a list's first adds, with its `reach`; null for none."""
-    added = steps.select(
-        *VERSION, "run_ts", "previous_run_id", F.explode_outer("added").alias("domain")
+    added = (
+        steps.dropna(subset="previous_run_id")
+        .select(*VERSION, "run_ts", F.explode_outer("added").alias("domain"))
+        .withColumn("host", fold(F.col("domain")))
     )
-    pioneers = added.groupBy("domain").agg(F.min(F.struct("run_ts", "list_name")).alias("first"))
-    first = F.col("first")
-    vouched = (first["run_ts"] < F.col("run_ts")) & (first["list_name"] != F.col("list_name"))
-    later = lookup_join(added.dropna(subset="previous_run_id"), pioneers, "domain", "left")
-    zones = later.withColumn("zone", F.when(~vouched, fold(F.col("domain"))))
-    return lookup_join(zones, reach, "zone", "left").select(*VERSION, "run_ts", "domain", "reach")
+    in_use = materialize(reach.toDF("host", "reach").join(added[["host"]].distinct(), "host"))
+    vouched = matching.blocked_hosts(in_use.select("host"), matching.as_rules(entries))
+    unvouched = in_use.join(vouched, "host", "left_anti")
+    return lookup_join(added, unvouched, "host", "left").drop("host")
 
 
 def _reach(traffic: DataFrame, allowlist: DataFrame) -> DataFrame:

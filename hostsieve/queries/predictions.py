@@ -47,7 +47,9 @@ def subscriber_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_tampering_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold back valid feed versions whose additions look planted, such as popular sites."""
     data = Dataset(spark, data_dir)
-    return tampering.screen_versions(data.accepted_versions, data.traffic, data.allowlist)
+    return tampering.screen_versions(
+        data.accepted_versions, data.traffic, data.allowlist, data.entries
+    )
 
 
 def generated_name_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -214,9 +214,23 @@ def test_versions_are_held_back_for_as_long_as_they_carry_a_planted_domain(spark
             versions.accepted(frame(spark, schemas.FEED_VERSIONS, archive)),
             frame(spark, schemas.TRAFFIC, traffic),
             frame(spark, schemas.ALLOWLIST, [(n, None, f"shop{n}.example") for n in range(30)]),
+            frame(spark, "list_name STRING, domain STRING", [("a", "Tracker.example")]),
         )
 
     result, planted = screen(rows * 2), {"b": [4, 5, 6], "c": [7, 8, 9]}
     expected = [(n, day, day in planted.get(n, [])) for n in "abcd" for day in range(1, 10)]
     assert_rows(result.select("list_name", "run_id", "held_back"), expected)
     assert_rows(screen([row for row in rows if row[1] < 6]), tuples(result.where("run_id < 6")))
+
+
+def test_held_back_versions_are_mostly_those_that_reviewers_found_tampered(sample):
+    archive, reports = (
+        sample.spark.read.parquet(sample.path(name))
+        for name in ("reviewed_versions", "tamper_reports")
+    )
+    accepted = versions.accepted(archive)
+    planted = versions.holdings(accepted).join(reports, ["list_name", "domain"])
+    screened = tampering.screen_versions(accepted, sample.traffic, sample.allowlist, sample.entries)
+    tampered = set(tuples(planted.select(*versions.VERSION)))
+    held = set(tuples(screened.where("held_back").select(*versions.VERSION)))
+    assert len(held & tampered) > 0.6 * max(len(held), len(tampered))
