@@ -135,7 +135,7 @@ def fetch_and_publish(
         before = issues.read(before=run.label)
         may_act = (F.col("action") != "close") | list_files.has_room(F.col("list_name"))
         actions = materialize(run.alert_actions(before).where(may_act))
-        issues.upsert(_changed_issues(before, actions, run), run.label)
+        issues.upsert(_changed_issues(_acted_on(before, actions), actions, run), run.label)
         return report
 
     return result_only(spark, job)
@@ -193,6 +193,12 @@ def _publish_files(run: Run, list_folder: str) -> DataFrame:
     return run.verdicts.join(unwritten, "list_name", "left").select(*run.verdicts.columns, problem)
 
 
+def _acted_on(issues: DataFrame, actions: DataFrame) -> DataFrame:
+    """The issues that the actions name. In a shared tracker, older namesakes are other people's."""
+    named = issues.join(actions.select("title", F.col("issue_id").alias("newest")), "title")
+    return named.where(F.col("issue_id").eqNullSafe(F.col("newest"))).drop("newest")
+
+
 def _changed_issues(issues: DataFrame, actions: DataFrame, run: Run) -> DataFrame:
     now = F.lit(run.run_at)
     opened = actions.where(F.col("action") == "open").select(
@@ -202,14 +208,11 @@ def _changed_issues(issues: DataFrame, actions: DataFrame, run: Run) -> DataFram
         now.alias("opened_at"),
         F.lit(run.run_id).alias("opened_run_id"),
     )
-    # Of several open issues with the alert's title, only the newest is the alert.
-    closing = actions.where(F.col("action") == "close").select(
-        "title", F.col("issue_id").alias("newest"), alerts.closing_note()
-    )
+    closing = actions.where(F.col("action") == "close").select("title", alerts.closing_note())
     closed = (
-        issues.drop("closing_note")
+        issues.where(F.col("state") == "open")
+        .drop("closing_note")
         .join(closing, "title")
-        .where((F.col("state") == "open") & F.col("issue_id").eqNullSafe(F.col("newest")))
         .withColumns({"state": F.lit("closed"), "closed_at": now})
     )
     return closed.unionByName(opened, allowMissingColumns=True)

@@ -161,7 +161,7 @@ def test_alerts_open_once_and_close_on_recovery(spark, tmp_path):
 def test_a_restarted_daily_run_repeats_nothing(spark, tmp_path, table):
     store = ListStore(spark, str(tmp_path))
     issues = [(n, FETCH_TITLE + "back", None, "open", START) for n in (1, 2)]
-    refresh.import_issues(store, frame(spark, schemas.ALERT_ISSUES, issues))
+    refresh.import_issues(store.alerts, frame(spark, schemas.ALERT_ISSUES, issues))
     run = run_of(spark, 1, {"back": "a.test", "down": 404})
     with stopped_after_writing(table):
         refresh.daily_run(store, run)
