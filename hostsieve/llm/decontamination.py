@@ -6,6 +6,8 @@ joining the fingerprints misses none. Each hit is then extended word by word, wh
 hash collisions.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +17,10 @@ from hostsieve.scale.scratch import materialize
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 6
-# After lowering A to Z: runs of digits, small letters and anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Runs of digits, letters and anything beyond ASCII.
+WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
+
+_PLACE_BITS = 2**31 - 1
 
 
 def find_contamination(
@@ -27,10 +31,10 @@ def find_contamination(
 ) -> DataFrame:
     """Mark the words of each document that lie in `window_words` consecutive words of an item.
 
-    An item of fewer words must occur whole. `benchmark` has `item_id` and `text`. The result has
-    one row per row of `docs`: `doc_id`, `KEY`, `n_words`, the maximal `spans` of marked words
-    (from 0, end exclusive), their total `n_hit`, and the sorted `item_ids` that were found.
-    `gram_words` changes the cost only.
+    An item of fewer words must occur whole, and the case of A to Z is ignored. `benchmark` has
+    `item_id` and `text`. The result has one row per row of `docs`: `doc_id`, `KEY`, `n_words`, the
+    maximal `spans` of marked words (from 0, end exclusive), their total `n_hit`, and the sorted
+    `item_ids` that were found. `gram_words` changes the cost only.
 
     Null and empty texts have no words, on either side. An item with a null id marks words but is
     not listed, and items that share an id are listed once. Repeated rows and rows without an id
@@ -39,28 +43,26 @@ def find_contamination(
     """
     texts = keyed(docs, "text")
     items = materialize(
-        benchmark.select("item_id", _words().alias("words"))
-        .withColumn("needed", F.least(F.size("words"), F.lit(window_words)))
+        benchmark.select("item_id", "text")
+        .withColumn("needed", F.least(_n_words(), F.lit(window_words)))
         .where(F.col("needed") > 0)
         .withColumn("guarantee", _guarantee(F.col("needed"), window_words))
     )
     guarantees = sorted(row.guarantee for row in items.select("guarantee").distinct().collect())
-    item_marks = _winnow(F.col("words"), F.col("guarantee"), gram_words)
+    guarantees = guarantees or [window_words]
+    own_marks = (F.when(F.col("guarantee") == n, _marks([n], gram_words)) for n in guarantees)
     tested = materialize(
-        items.select(
-            "item_id", "needed", F.inline(_in_context(item_marks, F.col("words"), window_words))
-        )
+        items.select("item_id", "needed", _in_context(F.coalesce(*own_marks), window_words))
         .drop("at")
         .withColumnsRenamed({"before": "item_before", "after": "item_after"})
         .distinct()
     )
 
-    suspects = materialize(_suspects(texts, tested, guarantees or [window_words], gram_words))
-    contexts = bound(_words(), lambda words: _in_context(F.col("marks"), words, window_words))
-    hits = measured_join(texts, suspects, KEY).select(*KEY, F.inline(contexts))
+    suspects = materialize(_suspects(texts, tested, _marks(guarantees, gram_words)))
+    hits = measured_join(texts, suspects, KEY).select(*KEY, _in_context("marks", window_words))
     findings = _gather(_extend(measured_join(hits, tested, "fingerprint")))
 
-    sizes = texts.select("doc_id", *KEY, F.size(_words()).cast("long").alias("n_words"))
+    sizes = texts.select("doc_id", *KEY, _n_words().cast("long").alias("n_words"))
     return lookup_join(sizes, findings, KEY, "left").select(
         *sizes.columns,
         F.coalesce("spans", F.array()).alias("spans"),
@@ -73,6 +75,10 @@ def _words() -> Column:
     return matches(ascii_lower(whole_text()), WORD)
 
 
+def _n_words() -> Column:
+    return F.regexp_count(whole_text(), F.lit(WORD))
+
+
 def _guarantee(needed: Column, window_words: int) -> Column:
     """The span length that an item is winnowed for.
 
@@ -82,35 +88,45 @@ def _guarantee(needed: Column, window_words: int) -> Column:
     return F.when(needed == window_words, needed).otherwise(power_of_two)
 
 
-def _winnow(words: Column, guarantee: Column, gram_words: int) -> Column:
-    """The `fingerprint` and place `at` (from 1) of the least k-gram in every `guarantee` words."""
-    k = F.least(guarantee, F.lit(gram_words))
-    width = guarantee - k + 1
+def _marks(guarantees: list[int], gram_words: int) -> Column:
+    """The text's fingerprints for all the guarantees."""
+    return bound(
+        _words(),
+        lambda words: F.concat(*(_winnow(words, n, min(n, gram_words)) for n in guarantees)),
+    )
+
+
+def _winnow(words: Column, guarantee: int, k: int) -> Column:
+    """The `fingerprint` and place `at` of the leftmost least k-gram in every `guarantee` words."""
 
     def marks(hashes: Column) -> Column:
-        def leftmost_least(first: Column) -> Column:
-            window = F.slice(hashes, first, width)
-            return first - 1 + F.array_position(window, F.array_min(window)).cast("int")
+        def mark(least: Column) -> Column:
+            at = least.bitwiseAND(_PLACE_BITS).cast("int")
+            return F.struct(hashes[at].alias("fingerprint"), at.alias("at"))
 
-        places = F.transform(F.sequence(F.lit(1), F.size(hashes) - width + 1), leftmost_least)
-        return F.transform(
-            F.array_distinct(places),
-            lambda at: F.struct(F.element_at(hashes, at).alias("fingerprint"), at.alias("at")),
-        )
+        # With its place in the low bits, a minimum tells where it came from and ties go left.
+        placed = F.transform(hashes, lambda hash_, at: hash_.bitwiseAND(~_PLACE_BITS).bitwiseOR(at))
+        return F.transform(F.array_distinct(_sliding(placed, guarantee - k + 1, F.least)), mark)
 
-    gram_starts = F.sequence(F.lit(1), F.size(words) - k + 1)
-    gram_hashes = F.transform(gram_starts, lambda at: F.xxhash64(F.slice(words, at, k)))
+    gram_hashes = _sliding(F.transform(words, lambda word: F.xxhash64(word)), k, F.xxhash64)
     return F.when(F.size(words) >= guarantee, bound(gram_hashes, marks)).otherwise(F.array())
 
 
-def _suspects(
-    texts: DataFrame, tested: DataFrame, guarantees: list[int], gram_words: int
-) -> DataFrame:
+def _sliding(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine every `width` neighbours, from two halves that may overlap. The work is linear."""
+    if width == 1:
+        return values
+    shift = width // 2
+
+    def pairs(halves: Column) -> Column:
+        left, right = (F.slice(halves, first, F.size(halves) - shift) for first in (1, 1 + shift))
+        return F.zip_with(left, right, lambda one, other: combine(one, other))
+
+    return bound(_sliding(values, width - shift, combine), pairs)
+
+
+def _suspects(texts: DataFrame, tested: DataFrame, marks: Column) -> DataFrame:
     """The documents that share fingerprints with the benchmark, and these as their `marks`."""
-    marks = bound(
-        _words(),
-        lambda words: F.concat(*(_winnow(words, F.lit(n), gram_words) for n in guarantees)),
-    )
     known = tested.select("fingerprint").distinct()
     return (
         measured_join(texts.select(*KEY, F.inline(marks)), known, "fingerprint", "left_semi")
@@ -119,19 +135,21 @@ def _suspects(
     )
 
 
-def _in_context(marks: Column, words: Column, reach: int) -> Column:
-    """Add to each mark the words `before` it, nearest first, and those from it on, `after`."""
+def _in_context(marks: Column | str, reach: int) -> Column:
+    """A row per mark, with the words `before` it, nearest first, and those from it on, `after`."""
 
-    def with_words(mark: Column) -> Column:
-        first = F.greatest(mark.at - reach + 1, F.lit(1))
-        return F.struct(
-            mark.fingerprint.alias("fingerprint"),
-            mark.at.alias("at"),
-            F.reverse(F.slice(words, first, mark.at - first)).alias("before"),
-            F.slice(words, mark.at, reach).alias("after"),
+    def with_words(words: Column) -> Column:
+        return F.transform(
+            marks,
+            lambda mark: F.struct(
+                mark.fingerprint.alias("fingerprint"),
+                mark.at.alias("at"),
+                F.array(*(F.get(words, mark.at - n) for n in range(1, reach))).alias("before"),
+                F.array(*(F.get(words, mark.at + n) for n in range(reach))).alias("after"),
+            ),
         )
 
-    return F.transform(marks, with_words)
+    return F.inline(bound(_words(), with_words))
 
 
 def _extend(pairs: DataFrame) -> DataFrame:
@@ -145,8 +163,8 @@ def _extend(pairs: DataFrame) -> DataFrame:
         *KEY,
         "item_id",
         "needed",
-        (F.col("at") - 1 - n_agreeing("before", "item_before")).alias("start"),
-        (F.col("at") - 1 + n_agreeing("after", "item_after")).alias("end"),
+        (F.col("at") - n_agreeing("before", "item_before")).alias("start"),
+        (F.col("at") + n_agreeing("after", "item_after")).alias("end"),
     ).where(F.col("end") - F.col("start") >= F.col("needed"))
 
 
