@@ -12,7 +12,7 @@ from hostsieve.settings import Publisher
 from hostsieve.sources.config import read_registry
 from hostsieve.sources.list_files import read_selected_entries
 from hostsieve.sources.paths import split_path
-from hostsieve.sources.rulesets import write_rulesets
+from hostsieve.sources.rulesets import write_ruleset, write_rulesets
 from hostsieve.sources.store import ListStore
 
 
@@ -40,13 +40,12 @@ def build_ruleset(
     """
     names = check_selection(configure(spark), selection)
     folder, name = split_path(output_file)
-    document = F.lit(name).alias("file_name")
-    asked = one_row(spark, document, F.lit(names).alias("lists"))
+    asked = one_row(spark, F.lit(name).alias("file_name"), F.lit(names).alias("lists"))
     with scratch_scope(spark):
         registry = read_registry(spark, registry_file)
-        write_rulesets(
+        write_ruleset(
             merge.ruleset_headers(asked, merge.select_lists(registry, names), publisher),
-            read_selected_entries(spark, list_folder, names).select(document, "domain"),
+            read_selected_entries(spark, list_folder, names),
             folder,
         )
 

@@ -19,15 +19,14 @@ def write_rulesets(headers: DataFrame, domains: DataFrame, path: str) -> None:
     Both tables have `file_name`; `headers` also has the columns of `merge.ruleset_headers`.
     A header without domains gives a valid document with no rules.
     """
-    before = f'{_RULE_START}"{RULE_ACTION}", "process": "{RULE_PROCESS}", "remote-domains": '
-    text_writer.write_files(
-        path,
-        headers.select("file_name", _head().alias("head"), F.lit(_DOCUMENT_END).alias("tail")),
-        domains.select("file_name", "domain").distinct(),
-        ["domain"],
-        F.concat(F.lit(before), quoted_name(F.col("domain")), F.lit(" }")),
-        separator=",",
-    )
+    rules = domains.select("file_name", "domain").distinct()
+    text_writer.write_files(path, _documents(headers), rules, ["domain"], _rule(), separator=",")
+
+
+def write_ruleset(header: DataFrame, domains: DataFrame, path: str) -> None:
+    """`write_rulesets` for a single header, which gets all the domains."""
+    rules = domains.select("domain").distinct()
+    text_writer.write_file(path, _documents(header), rules, ["domain"], _rule(), separator=",")
 
 
 def read_rules(spark: SparkSession, path: str) -> DataFrame:
@@ -45,6 +44,15 @@ def read_rules(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _documents(headers: DataFrame) -> DataFrame:
+    return headers.select("file_name", _head().alias("head"), F.lit(_DOCUMENT_END).alias("tail"))
+
+
+def _rule() -> Column:
+    before = f'{_RULE_START}"{RULE_ACTION}", "process": "{RULE_PROCESS}", "remote-domains": '
+    return F.concat(F.lit(before), quoted_name(F.col("domain")), F.lit(" }"))
+
+
 def _head() -> Column:
     def credit(source: Column) -> Column:
         fields = (member(key, quoted(source[key])) for key in ("name", "license", "license_url"))

@@ -1,17 +1,22 @@
 """Publish sorted text files under exact names.
 
-Spark sorts the rows across the cluster and writes them as ordered parts, but it cannot name a file
-or make one out of several tasks' output. So a last step copies each file's parts together out of
-sight and moves the result into place. Readers never see half a file, and other files in the folder
-are not touched. Output that need not be one file should stay in parts.
+Spark sorts the lines of all files across the cluster and writes them as one run of ordered parts,
+but it cannot name a file or make one out of several tasks' output. So a last step copies each
+file's bytes out of that run, out of sight, and moves the result into place. Readers never see half
+a file, and other files in the folder are not touched. Output that need not be one file should stay
+in parts.
 """
 
 import shutil
+from bisect import bisect_right
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hostsieve.scale.scratch import materialize, scratch_scope
 from hostsieve.session import parallelism
 from hostsieve.sources.paths import Folder, split_path, unique_name
 from hostsieve.sources.tasks import for_each
@@ -28,37 +33,76 @@ def write_files(
     """Write one UTF-8 file per `file_name` in `files`, which may also have `head` and `tail`.
 
     Between head and tail comes the non-null `line` of each of the `rows` with that `file_name`, in
-    `order`. Every line but a file's last ends in `separator`.
+    `order`. Every line but a file's last ends in `separator`. The window that places the files in
+    the run holds one row per file.
     """
     spark = rows.sparkSession
-    folder = Folder.at(spark, path)
-    key = F.md5("file_name").alias("file")
-    frame = (name if name in files.columns else F.lit("").alias(name) for name in ("head", "tail"))
-    with folder.staging() as staging:
-        (
-            rows.withColumn("file", key)
-            .orderBy("file", *order)
-            .select("file", F.concat(line, F.lit(separator)))
-            .write.partitionBy("file")
-            .text(f"{path}/{split_path(staging.root)[1]}/parts", "none", lineSep="\n")
-        )
-        for_each(
-            files.select("file_name", key, *frame).repartition(parallelism(spark)),
-            lambda file: _join_parts(file, len(separator.encode()), staging, folder),
+    text = F.concat(line, F.lit(separator))
+    with scratch_scope(spark):
+        # Sizes and parts must come from the very same rows, even if the input changes meanwhile.
+        rows = materialize(rows)
+        extents = (
+            rows.groupBy("file_name")
+            .agg(F.sum(F.octet_length(text) + 1).alias("n_bytes"))
+            .withColumn("end", F.sum("n_bytes").over(Window.orderBy("file_name")))
+            .select("file_name", (F.col("end") - F.col("n_bytes")).alias("start"), "end")
         )
+        placed = _framed(files).join(extents, "file_name", "left").fillna(0)
+        lines = rows.orderBy("file_name", *order).select(text)
+        _publish(path, placed.repartition(parallelism(spark)), lines, separator)
+
+
+def write_file(
+    path: str,
+    file: DataFrame,
+    rows: DataFrame,
+    order: Sequence[str],
+    line: Column,
+    separator: str = "",
+) -> None:
+    """`write_files` for the one row of `file`, which gets all `rows`. Nothing needs measuring."""
+    lines = rows.orderBy(*order).select(F.concat(line, F.lit(separator)))
+    _publish(path, _framed(file), lines, separator)
 
 
-def _join_parts(file: dict, separator_bytes: int, staging: Folder, folder: Folder) -> None:
-    parts = Folder(staging.filesystem, staging.path(f"parts/file={file['file']}"))
-    sizes = parts.sizes(".txt", may_be_absent=True)
-    in_order = sorted(sizes, key=lambda name: (int(name.split("-")[1]), name))
-    draft = unique_name()
-    with staging.create(draft) as output:
-        output.write(file["head"].encode())
-        for name in in_order:
-            left_off = separator_bytes + 1 if name == in_order[-1] else 1
-            with parts.open(name) as part:
-                shutil.copyfileobj(part.get_stream(0, sizes[name] - left_off), output)
-            output.write(b"\n")
-        output.write(file["tail"].encode())
-    folder.take(staging.path(draft), file["file_name"])
+class _Parts:
+    """The text parts in a folder, read as one run of bytes."""
+
+    def __init__(self, folder: Folder):
+        sizes = folder.sizes(".txt")
+        self.folder = folder
+        self.names = sorted(sizes, key=lambda name: (int(name.split("-")[1]), len(name), name))
+        self.edges = list(accumulate((sizes[name] for name in self.names), initial=0))
+
+    def copy(self, start: int, end: int, output: pa.NativeFile) -> None:
+        while start < end:
+            at = bisect_right(self.edges, start) - 1
+            stop = min(end, self.edges[at + 1])
+            with self.folder.open(self.names[at]) as part:
+                shutil.copyfileobj(part.get_stream(start - self.edges[at], stop - start), output)
+            start = stop
+
+
+def _framed(files: DataFrame) -> DataFrame:
+    frame = (name if name in files.columns else F.lit("").alias(name) for name in ("head", "tail"))
+    return files.select("file_name", *frame)
+
+
+def _publish(path: str, files: DataFrame, lines: DataFrame, separator: str) -> None:
+    """Give each file the bytes of `lines` from its `start` to its `end`, by default all of them."""
+    folder, ending_bytes = Folder.at(lines.sparkSession, path), len(separator.encode()) + 1
+
+    def assemble(file: dict) -> None:
+        start, end, draft = file.get("start", 0), file.get("end", parts.edges[-1]), unique_name()
+        with staging.create(draft) as output:
+            output.write(file["head"].encode())
+            if start < end:
+                parts.copy(start, end - ending_bytes, output)
+                output.write(b"\n")
+            output.write(file["tail"].encode())
+        folder.take(staging.path(draft), file["file_name"])
+
+    with folder.staging() as staging:
+        lines.write.text(f"{path}/{split_path(staging.root)[1]}/parts", "none", lineSep="\n")
+        parts = _Parts(Folder(staging.filesystem, staging.path("parts")))
+        for_each(files, assemble)

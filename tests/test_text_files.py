@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hostsieve.sources.list_files import read_master_list, write_master_list
 from hostsieve.sources.paths import Folder
 from hostsieve.sources.text_reader import measure_files, number_lines, scan_lines
-from hostsieve.sources.text_writer import write_files
+from hostsieve.sources.text_writer import write_file, write_files
 from tests.compare import assert_rows
 from tests.helpers import entries_frame, executed_plan, folder_contents, frame, settings
 
@@ -81,6 +81,33 @@ def test_files_come_out_sorted_and_whole(spark, as_if_large, tmp_path):
     }
 
 
+def test_files_that_share_and_straddle_parts_get_their_own_bytes(spark, as_if_large, tmp_path):
+    lines = {
+        f"{start}{n}": [f"{'中' * (at % 3)}{at}\r" for at in range(n**2)]
+        for start in ("a", "Z", "\uff5e", "😀")
+        for n in range(12)
+    }
+    rows = [(name, text) for name, texts in lines.items() for text in texts] + [(None, "lost")]
+    write_files(
+        str(tmp_path),
+        frame(spark, "file_name STRING", list(zip(lines))),
+        frame(spark, "file_name STRING, text STRING", rows),
+        ["text"],
+        F.col("text"),
+    )
+    assert folder_contents(tmp_path) == {
+        name: "".join(f"{text}\n" for text in sorted(texts)) for name, texts in lines.items()
+    }
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 300])
+def test_a_single_file_gets_all_rows(spark, as_if_large, tmp_path, n_rows):
+    file = frame(spark, "file_name STRING, head STRING, tail STRING", [("all", "[", "]")])
+    write_file(str(tmp_path), file, spark.range(n_rows), ["id"], F.col("id").cast("string"), ",")
+    lines = ",\n".join(map(str, range(n_rows))) + "\n" * bool(n_rows)
+    assert folder_contents(tmp_path) == {"all": f"[{lines}]"}
+
+
 def test_the_master_list_stays_in_ordered_parts(spark, as_if_large, tmp_path):
     domains = [f"{n:03}.example" for n in range(200)]
     entries = entries_frame(spark, {"a": domains[::-1], "b": domains[::3]})
