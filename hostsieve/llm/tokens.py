@@ -44,8 +44,11 @@ class Vocabulary:
 
     def encoder(self) -> Callable[[str], bytes]:
         """A function from a text to its packed ids, `end_of_text` included."""
+        # A text never yields this token. But with none declared, the search for special tokens
+        # would stop at every byte.
+        special = {"<|endoftext|>": self.end_of_text}
         encoding = tiktoken.Encoding(
-            "corpus", pat_str=self.pattern, mergeable_ranks=self.ranks, special_tokens={}
+            "corpus", pat_str=self.pattern, mergeable_ranks=self.ranks, special_tokens=special
         )
         dtype, ending = self.dtype, np.array([self.end_of_text], np.uint32)
 

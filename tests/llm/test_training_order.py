@@ -91,6 +91,13 @@ def test_the_files_do_not_depend_on_partitioning(spark, tmp_path, vocabulary, ro
     assert one == two
 
 
+def test_a_text_cannot_spell_the_end_of_text_token(vocabulary):
+    ids = np.frombuffer(vocabulary.encoder()("é<|endoftext|>中"), vocabulary.dtype).tolist()
+    spelling = {rank: token for token, rank in vocabulary.ranks.items()}
+    assert ids.pop() == vocabulary.end_of_text
+    assert b"".join(spelling[rank] for rank in ids).decode() == "é<|endoftext|>中"
+
+
 def test_no_documents(spark, tmp_path, vocabulary):
     assert_rows(write_shards(documents(spark, []), str(tmp_path), vocabulary), [])
     assert_rows(read_sequences(spark, str(tmp_path)), [])
