@@ -6,13 +6,17 @@ hash of the text. Rows that repeat an id, or have none, therefore never get each
 """
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hostsieve.scale.scratch import materialize
+from hostsieve.session import parallelism
+
 KEY = ["doc_key", "text_key"]
 WORD = r"[^\x20\x09-\x0D]+"
+LOT_ROWS = 1024
 
 _AFTER_ALL_IDS = 2**63 - 1
 
@@ -37,16 +41,25 @@ def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return _packed(docs).join(chosen.select(*KEY), KEY, "left_semi").select("row.*")
 
 
-def repeat_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Give one row of each `KEY` as often as its `copies` in `chosen` add up to."""
-    counts = chosen.groupBy(*KEY).agg(F.sum("copies").cast("int").alias("copies"))
-    return (
-        _packed(docs)
-        .dropDuplicates(KEY)
-        .join(counts, KEY)
-        .select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
-        .select("row.*")
+def repeat_documents(docs: DataFrame, chosen: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
+    """Give one row of each `KEY` as often as its `copies` in `chosen` add up to.
+
+    Rows that differ in the columns `also_by` are counted apart, with null as a value of its own.
+    Very many copies of one row are made in lots, which are spread over all tasks.
+    """
+    key, copies = F.struct(*KEY, *also_by).alias("key"), F.col("copies")
+    counts = materialize(chosen.where(copies > 0).groupBy(key).agg(F.sum(copies).alias("copies")))
+    lots = (
+        _packed(docs, *also_by)
+        .select(key, "row")
+        .dropDuplicates(["key"])
+        .join(counts, "key")
+        .withColumn("made", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(LOT_ROWS))))
     )
+    if not counts.where(copies > LOT_ROWS).isEmpty():
+        lots = lots.repartition(parallelism(docs.sparkSession), "key", "made")
+    in_lot = F.least(copies - F.col("made"), F.lit(LOT_ROWS)).cast("int")
+    return lots.select("row", F.explode(F.array_repeat(F.lit(0), in_lot))).select("row.*")
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -64,5 +77,5 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda element: use(element))[0]
 
 
-def _packed(docs: DataFrame) -> DataFrame:
-    return keyed(docs, F.struct("*").alias("row")).drop("doc_id")
+def _packed(docs: DataFrame, *columns: str) -> DataFrame:
+    return keyed(docs, *columns, F.struct("*").alias("row")).drop("doc_id")

@@ -2,8 +2,10 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from hostsieve.llm.documents import LOT_ROWS
 from hostsieve.llm.tokens import Vocabulary
 from hostsieve.scale.scratch import OUTPUT_SETTING
 from tests.compare import assert_rows, tuples
@@ -47,6 +49,20 @@ def test_a_stage_passes_odd_rows_on_unchanged(spark, tables, stage, kept):
     assert_rows(result, tuples(expected))
 
 
+def test_a_row_repeated_under_other_sources_counts_for_each(spark, tables):
+    rows = [(None, "one", "en", source) for source in ("a", "b", None) for _ in range(8)]
+    mixed = STAGES["mixing"](spark, documents(spark, rows), str(tables))
+    assert_rows(mixed.groupBy("source").count(), [("a", 15), ("b", 6), (None, 3)])
+
+
+def test_the_copies_of_a_very_frequent_row_are_made_by_many_tasks(spark, tables):
+    n_rows = 20 * LOT_ROWS + 1
+    docs = documents(spark, [(1, "one", "en", "a")] * n_rows)
+    mixed = STAGES["mixing"](spark, docs, str(tables))
+    sizes = [row["count"] for row in mixed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == n_rows and max(sizes) < n_rows / 2
+
+
 def test_the_last_stage_writes_every_odd_row(spark, tables):
     index = STAGES["training_order"](spark, documents(spark, ODD), str(tables)).collect()
     encode = Vocabulary.load().encoder()
