@@ -44,7 +44,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document as often as the mix takes it, under its own id. Null is a source too."""
-    return repeat_documents(docs, mix_sources(docs))
+    return repeat_documents(docs, mix_sources(docs), also_by=["source"])
 
 
 def write_training_order(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
