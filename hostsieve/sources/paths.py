@@ -25,8 +25,12 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple:
 def child_names(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
     """The sorted names in a folder that start with `prefix`; none if there is no such folder."""
     filesystem, root = hadoop_path(spark, path)
-    children = filesystem.listStatus(root) if filesystem.exists(root) else []
-    names = (child.getPath().getName() for child in children)
+    if not filesystem.exists(root):
+        return []
+    # The paths leave the JVM as one string, so the number of calls does not grow with the folder.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(root))
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    names = (split_path(child)[1] for child in joined.split("\0") if child)
     return sorted(name for name in names if name.startswith(prefix))
 
 

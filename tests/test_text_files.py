@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from hostsieve.sources.list_files import read_master_list, write_master_list
-from hostsieve.sources.paths import Folder
+from hostsieve.sources.paths import Folder, child_names
 from hostsieve.sources.text_reader import measure_files, number_lines, scan_lines
 from hostsieve.sources.text_writer import write_file, write_files
 from tests.compare import assert_rows
@@ -48,6 +48,14 @@ def test_line_numbers_do_not_depend_on_the_blocks(spark, as_if_large, tmp_path,
         )
 
 
+def test_a_folder_is_listed_under_its_exact_names(spark, tmp_path):
+    assert child_names(spark, str(tmp_path)) == child_names(spark, str(tmp_path / "absent")) == []
+    names = ["a b", "a%20b", "a,b\nc", "a=1"]
+    for name in [*names, "other"]:
+        (tmp_path / name).mkdir()
+    assert child_names(spark, str(tmp_path), "a") == names
+
+
 def test_ordinary_files_are_read_without_python(spark, tmp_path):
     (tmp_path / "a.txt").write_text("x\n")
     plan = executed_plan(scan_lines(spark, str(tmp_path), ".txt"))
