@@ -14,17 +14,29 @@ BLOCK_SIZE = 64
 Vector = tuple[np.ndarray, np.ndarray]
 
 # Similarities are compared at this many digits, so that equal ones tie whatever the order of sums.
-_DIGITS = 12
+DIGITS = 12
+
+
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The indexes of several ranges, one range after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
 @dataclass(frozen=True)
 class BlockMaxIndex:
-    """Postings by term and example, with the start and the highest weight of each term's blocks."""
+    """Postings by term and example, with the start and the highest weight of each term's blocks.
+
+    A cell is a pair of term and block. Only cells with postings are stored, so the index is as
+    large as the examples, however many terms there are.
+    """
 
     examples: np.ndarray
     weights: np.ndarray
-    block_starts: np.ndarray
-    block_maxima: np.ndarray
+    cells: np.ndarray
+    cell_starts: np.ndarray
+    cell_maxima: np.ndarray
+    first_cells: np.ndarray
+    n_blocks: int
 
     @classmethod
     def build(
@@ -36,13 +48,13 @@ class BlockMaxIndex:
         sizes = np.array([len(terms) for terms, _ in vectors], np.int64)
         examples = np.repeat(np.arange(len(vectors), dtype=np.int32), sizes)
         n_blocks = -(-len(vectors) // block_size)
-        cells = terms * n_blocks + examples // block_size
-        maxima = np.zeros(n_terms * n_blocks)
-        np.maximum.at(maxima, cells, weights)
-        order = np.argsort(cells, kind="stable")
-        starts = np.searchsorted(cells[order], np.arange(len(maxima) + 1)).astype(np.int32)
-        maxima = maxima.reshape(n_terms, n_blocks)
-        return cls(examples[order], weights[order], starts, maxima)
+        order = np.argsort(terms, kind="stable")
+        terms, examples, weights = terms[order], examples[order], weights[order]
+        cells, starts = np.unique(terms * n_blocks + examples // block_size, return_index=True)
+        maxima = np.maximum.reduceat(weights, starts)
+        first_cells = np.searchsorted(cells, np.arange(n_terms + 1) * n_blocks)
+        starts = np.append(starts, len(weights))
+        return cls(examples, weights, cells, starts, maxima, first_cells, n_blocks)
 
     def nearest(self, query: Vector, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The `k` most similar examples that share a term, and their cosines; ties go to the first.
@@ -51,7 +63,10 @@ class BlockMaxIndex:
         bound reaches the k-th best cosine.
         """
         terms, weights = query
-        bounds = weights @ self.block_maxima[terms]
+        sizes = self.first_cells[terms + 1] - self.first_cells[terms]
+        own = ranges(self.first_cells[terms], sizes)
+        highest = self.cell_maxima[own] * np.repeat(weights, sizes)
+        bounds = np.bincount(self.cells[own] % self.n_blocks, highest)
         waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
         best, cosines = np.empty(0, np.int64), np.empty(0)
         n_opened = 2
@@ -62,17 +77,17 @@ class BlockMaxIndex:
             best, cosines = best[top], cosines[top]
             waiting = waiting[n_opened:]
             if len(best) == k:
-                waiting = waiting[bounds[waiting] >= cosines[-1] - 10.0**-_DIGITS]
+                waiting = waiting[bounds[waiting] >= cosines[-1] - 10.0**-DIGITS]
             n_opened *= 2
         return best, cosines
 
     def _score(self, query: Vector, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The examples of some blocks that share a term with the query, and their cosines."""
         terms, weights = query
-        cells = (terms[:, None] * self.block_maxima.shape[1] + blocks).ravel()
-        starts = self.block_starts[cells]
-        sizes = self.block_starts[cells + 1] - starts
-        postings = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        cells = (terms[:, None].astype(np.int64) * self.n_blocks + blocks).ravel()
+        starts = self.cell_starts[np.searchsorted(self.cells, cells)]
+        sizes = self.cell_starts[np.searchsorted(self.cells, cells, "right")] - starts
+        postings = ranges(starts, sizes)
         products = self.weights[postings] * np.repeat(np.repeat(weights, len(blocks)), sizes)
         found, which = np.unique(self.examples[postings], return_inverse=True)
-        return found, np.bincount(which, products).round(_DIGITS)
+        return found, np.bincount(which, products).round(DIGITS)

@@ -1,0 +1,98 @@
+"""Exact nearest neighbours by cosine, for vectors that share terms with nearly every example.
+
+Bounds prune nothing there, so every example is scored: common terms by a matrix product, the others
+by their postings. That is done in single precision. Whatever comes within the rounding error of the
+k-th best is then scored again in double precision.
+"""
+
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import batched
+
+import numpy as np
+
+from hostsieve.llm.block_max import DIGITS, Vector, ranges
+
+# A term is common if more than this share of the examples have it. That affects only the speed.
+_COMMON_SHARE = 1 / 16
+_QUERIES_AT_ONCE = 64
+_ENTRIES_AT_ONCE = 2**18
+
+
+@dataclass(frozen=True)
+class CosineScan:
+    """The terms and weights of all examples in a row, with the start and number of each example."""
+
+    terms: np.ndarray
+    weights: np.ndarray
+    starts: np.ndarray
+    numbers: np.ndarray
+    n_terms: int
+
+    @classmethod
+    def build(cls, vectors: Iterable[Vector], n_terms: int) -> "CosineScan":
+        """Number vectors by their positions. They are taken one by one, and never held twice."""
+        terms, weights, starts = bytearray(), bytearray(), [0]
+        for own_terms, own_weights in vectors:
+            terms += own_terms.astype(np.int32).tobytes()
+            weights += own_weights.astype(float).tobytes()
+            starts.append(starts[-1] + len(own_terms))
+        entries = np.frombuffer(terms, np.int32), np.frombuffer(weights)
+        return cls(*entries, np.array(starts), np.arange(len(starts) - 1), n_terms)
+
+    def nearest(self, queries: Sequence[Vector], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, what `BlockMaxIndex.nearest` gives."""
+        for some in batched(queries, _QUERIES_AT_ONCE):
+            for query, rough in zip(some, self._rough_scores(some)):
+                kth_best = np.partition(rough, -k)[-k] if len(rough) > k else 0
+                error = 2 * (len(query[0]) + 3) * np.finfo(np.float32).eps
+                found = np.flatnonzero(rough > max(kth_best - error, 0))
+                found, cosines = self.numbers[found], self._cosines(query, found)
+                top = np.lexsort((found, -cosines))[:k]
+                yield found[top], cosines[top]
+
+    @cached_property
+    def _by_term(self) -> tuple[np.ndarray, ...]:
+        """Each term's row, or -1, in the matrix of common terms, and the postings of the others."""
+        frequencies = np.zeros(self.n_terms, np.int64)
+        np.add.at(frequencies, self.terms, 1)
+        is_common = frequencies > _COMMON_SHARE * len(self.numbers)
+        rows = np.where(is_common, np.cumsum(is_common, dtype=np.int32) - 1, -1)
+        matrix = np.zeros((is_common.sum(), len(self.numbers)), np.float32)
+        frequencies[is_common] = 0
+        starts = np.append(0, np.cumsum(frequencies))
+        examples, posted = np.empty(starts[-1], np.int32), np.empty(starts[-1], np.float32)
+        free = starts.copy()
+        for first in range(0, len(self.terms), _ENTRIES_AT_ONCE):
+            entries = first + np.argsort(self.terms[first : first + _ENTRIES_AT_ONCE])
+            terms, weights = self.terms[entries], self.weights[entries]
+            owners, common = np.searchsorted(self.starts, entries, "right") - 1, is_common[terms]
+            matrix[rows[terms[common]], owners[common]] = weights[common]
+            rare, sizes = np.unique(terms[~common], return_counts=True)
+            places = ranges(free[rare], sizes)
+            examples[places], posted[places] = owners[~common], weights[~common]
+            free[rare] += sizes
+        return rows, matrix, starts, examples, posted
+
+    def _rough_scores(self, queries: Sequence[Vector]) -> Iterator[np.ndarray]:
+        rows, matrix, starts, examples, posted = self._by_term
+        common = np.zeros((len(queries), len(matrix)), np.float32)
+        for own, (terms, weights) in zip(common, queries):
+            places = rows[terms]
+            own[places[places >= 0]] = weights[places >= 0]
+        for scores, (terms, weights) in zip(common @ matrix, queries):
+            sizes = starts[terms + 1] - starts[terms]
+            postings = ranges(starts[terms], sizes)
+            products = posted[postings] * np.repeat(weights.astype(np.float32), sizes)
+            np.add.at(scores, examples[postings], products)
+            yield scores
+
+    def _cosines(self, query: Vector, examples: np.ndarray) -> np.ndarray:
+        terms, weights = query
+        sizes = self.starts[examples + 1] - self.starts[examples]
+        entries = ranges(self.starts[examples], sizes)
+        theirs = self.terms[entries]
+        places = np.minimum(np.searchsorted(terms, theirs), len(terms) - 1)
+        products = self.weights[entries] * weights[places] * (terms[places] == theirs)
+        return np.bincount(np.repeat(np.arange(len(examples)), sizes), products).round(DIGITS)

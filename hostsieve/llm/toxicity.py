@@ -1,26 +1,35 @@
 """Score toxicity by the votes of the nearest labelled examples.
 
-Texts are TF-IDF vectors over the words that are far more frequent in toxic examples. With all
-words in, the cosine would measure topic and language, and a few insults would not move it.
-Every document is searched exactly against a block-max index of the examples. Its neighbours vote by
-closeness, and a logistic curve, fitted to the examples' own votes without themselves, turns the
-vote into a probability.
+Texts are TF-IDF vectors, and every document is searched exactly against all examples. A text with
+telling words, those far more frequent in toxic examples, is compared by these alone, on a block-max
+index: with all words in, a few insults would hardly move the cosine. Any other text is compared by
+all its words. The neighbours vote by closeness. For each of the two comparisons a logistic curve,
+fitted to the examples' own votes without themselves, turns the vote into a probability.
 """
 
-from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from hostsieve.llm.batches import derive
-from hostsieve.llm.block_max import BlockMaxIndex, Vector
-from hostsieve.llm.documents import KEY, bound, keyed, matches, whole_text
+from hostsieve.llm.batches import small_batches
+from hostsieve.llm.block_max import DIGITS, BlockMaxIndex, Vector
+from hostsieve.llm.cosine_scan import CosineScan
+from hostsieve.llm.documents import KEY, keyed, matches, whole_text
 from hostsieve.scale.scratch import materialize
 from hostsieve.session import parallelism
+from hostsieve.sources.tasks import Batches
 
-_VOTES = "vote double, evidence array<struct<doc_id: long, toxic: double, cosine: double>>"
+_FOUND = (
+    "by_all_words boolean, evidence array<struct<doc_id: long, toxic: double, cosine: double>>,"
+    " norm double, unseen array<struct<word: long, n: int>>"
+)
 _CALIBRATION_STEPS = 50
 
 
@@ -31,8 +40,7 @@ class Neighbours:
     k: int = 15
     # At most so many distinct labelled texts are examples, chosen by their hash.
     max_examples: int = 50_000
-    max_terms: int = 512
-    # The likelihood-ratio statistic that a word needs. Chance reaches 15 once in 10,000 words.
+    # The likelihood-ratio statistic of a telling word. Chance reaches 15 once in 10,000 words.
     min_significance: float = 15.0
     # How many times as often toxic examples must have a word. In a large sample even "the" is
     # significant, if only because one language is a little more toxic than another.
@@ -40,32 +48,60 @@ class Neighbours:
 
 
 @dataclass(frozen=True)
-class _Model:
-    """The index of the examples, with their ids and labels by position."""
+class _Vocabulary:
+    """Every word of the examples, by ascending hash. The telling ones have the first numbers."""
 
-    term_numbers: dict[str, int]
+    words: np.ndarray
+    numbers: np.ndarray
     idf: np.ndarray
-    index: BlockMaxIndex
+    n_telling: int
+
+    def weigh(self, words: np.ndarray) -> tuple[Vector, float, list[tuple[int, int]]]:
+        """A text's vector, its length before scaling, and the counts of the words left out."""
+        words, counts = np.unique(words, return_counts=True)
+        places = np.searchsorted(self.words, words)
+        seen = places < len(self.words)
+        seen[seen] = self.words[places[seen]] == words[seen]
+        unseen = list(zip(words[~seen].tolist(), counts[~seen].tolist()))
+        places = places[seen]
+        terms, weights = self.numbers[places], (1 + np.log(counts[seen])) * self.idf[places]
+        order, norm = np.argsort(terms), float(np.linalg.norm(weights))
+        return (terms[order], weights[order] / norm), norm, unseen
+
+    def telling(self, vector: Vector) -> Vector:
+        """The vector of the same text over the telling words alone."""
+        terms, weights = vector
+        end = np.searchsorted(terms, self.n_telling)
+        return terms[:end].copy(), weights[:end] / np.linalg.norm(weights[:end])
+
+
+@dataclass(frozen=True)
+class _Model:
+    """Both indexes of the examples, with their ids and labels by position."""
+
+    vocabulary: _Vocabulary
+    by_telling_words: BlockMaxIndex
+    by_all_words: CosineScan
     text_keys: np.ndarray
     doc_ids: np.ndarray
     toxic: np.ndarray
     k: int
 
-    def vote(self, counts: list[tuple[str, int]], left_out: int | None = None) -> tuple:
-        """The toxic share of the neighbours' weight, and the neighbours.
-
-        Weight falls with cosine distance. One more clean vote, of the least weight that a neighbour
-        can have, makes the share 0 where there is no neighbour.
-        """
-        if not counts:
-            return 0.0, []
-        query = _vector(counts, self.term_numbers, self.idf)
-        found, cosines = self.index.nearest(query, self.k + (left_out is not None))
-        others = np.flatnonzero(self.text_keys[found] != left_out)[: self.k]
-        found, cosines = found[others], cosines[others]
-        weights = 1.1 / (1.1 - cosines)
-        evidence = zip(self.doc_ids[found].tolist(), self.toxic[found].tolist(), cosines.tolist())
-        return float(weights @ self.toxic[found] / (weights.sum() + 1)), list(evidence)
+    def search(self, texts: list[np.ndarray], left_out: list[int] | None = None) -> Iterator[tuple]:
+        """The columns of `_FOUND`. Cosines do not yet allow for the `unseen` words."""
+        weighed = [self.vocabulary.weigh(words) for words in texts]
+        telling = [self.vocabulary.telling(vector) for vector, _, _ in weighed]
+        plain = [vector for (vector, _, _), (terms, _) in zip(weighed, telling) if not len(terms)]
+        k = self.k + (left_out is not None)
+        scanned = self.by_all_words.nearest(plain, k)
+        for at, (query, (_, norm, unseen)) in enumerate(zip(telling, weighed)):
+            is_plain = not len(query[0])
+            found, cosines = next(scanned) if is_plain else self.by_telling_words.nearest(query, k)
+            if left_out is not None:
+                others = np.flatnonzero(self.text_keys[found] != left_out[at])[: self.k]
+                found, cosines = found[others], cosines[others]
+            near = zip(self.doc_ids[found].tolist(), self.toxic[found].tolist(), cosines.tolist())
+            yield is_plain, list(near), norm, unseen if is_plain else []
 
 
 def score_toxicity(
@@ -78,24 +114,28 @@ def score_toxicity(
     examples and the corpus's word counts, a score depends on the text alone.
 
     Labels with a null in either column are ignored, and equal texts are one example with the mean
-    of their labels. A text without any telling word, null and empty ones too, has no evidence and
-    the lowest vote. Without examples every score is 0. Ties between neighbours go by the hash of
-    their text. Repeated rows and rows without an id are scored one by one, and long texts whole.
-    Other columns are ignored, and no rows give no rows.
+    of their labels. Only a text that shares no word with any example, as null and empty ones, has
+    no evidence. Without examples every score is 0. Ties between neighbours go by their heaviest
+    telling word, then by the hash of their text. Repeated rows and rows without an id are scored
+    one by one, and long texts whole. Other columns are ignored, and no rows give no rows.
     """
     texts = keyed(docs, whole_text().alias("text"))
     sample = materialize(_sample(texts, labels, neighbours.max_examples))
-    vocabulary = _telling_words(texts, sample, neighbours)
-    counted = materialize(texts.select("doc_id", *KEY, _counts(vocabulary).alias("counts")))
     examples = materialize(
-        counted.select("text_key", "counts")
+        texts.select("text_key", "text")
         .join(F.broadcast(sample), "text_key")
         .dropDuplicates(["text_key"])
+        .repartition(parallelism(docs.sparkSession), "example_id")
+        .select(*sample.columns, _words().alias("words"))
+    ).withColumn("words", _hashed(F.col("words")))
+    idf = materialize(_idf(texts))
+    model = docs.sparkSession.sparkContext.broadcast(
+        _build_model(examples, _vocabulary(examples, idf, neighbours), neighbours.k)
     )
-    model = _build_model(examples, vocabulary, _idf(counted, vocabulary), neighbours.k)
-    held_out = derive(examples, ["counts", "text_key"], model.vote, _VOTES)
-    return derive(counted, ["counts"], model.vote, _VOTES).select(
-        "doc_id", *KEY, _calibrated(F.col("vote"), held_out).alias("score"), "evidence"
+    held_out = _search(examples, model, leave_out_self=True)
+    found = materialize(_search(texts.select("doc_id", *KEY, _hashed(_words())), model))
+    return _with_unseen_words(found, idf).select(
+        "doc_id", *KEY, _calibrated(held_out).alias("score"), "evidence"
     )
 
 
@@ -103,6 +143,11 @@ def _words() -> Column:
     return matches(F.lower("text"), r"[\p{L}\p{M}\p{N}]+")
 
 
+def _hashed(words: Column) -> Column:
+    """Words are told apart by a hash, as texts are. That keeps a large vocabulary compact."""
+    return F.transform(words, lambda word: F.xxhash64(word)).alias("words")
+
+
 def _sample(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     known = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
     return (
@@ -115,10 +160,10 @@ def _sample(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame
     )
 
 
-def _telling_words(texts: DataFrame, sample: DataFrame, neighbours: Neighbours) -> list[str]:
-    """The words most clearly tied to toxic examples, by the G-test on their document counts."""
+def _vocabulary(examples: DataFrame, idf: DataFrame, neighbours: Neighbours) -> _Vocabulary:
+    """Telling are the words clearly tied to toxic examples, by the G-test on document counts."""
     is_toxic = F.col("toxic") >= 0.5
-    n_toxic, n_clean = sample.agg(F.count_if(is_toxic), F.count_if(~is_toxic)).first()
+    n_toxic, n_clean = examples.agg(F.count_if(is_toxic), F.count_if(~is_toxic)).first()
 
     def log_likelihood(toxic: Column, clean: Column) -> Column:
         def term(n: Column) -> Column:
@@ -132,66 +177,125 @@ def _telling_words(texts: DataFrame, sample: DataFrame, neighbours: Neighbours)
         + log_likelihood(n_toxic - toxic, n_clean - clean)
         - log_likelihood(F.lit(n_toxic), F.lit(n_clean))
     )
-    chosen = (
-        texts.select("text_key", "text")
-        .join(F.broadcast(sample), "text_key")
-        .dropDuplicates(["text_key"])
-        .repartition(parallelism(texts.sparkSession), "text_key")
-        .select("toxic", F.explode(F.array_distinct(_words())).alias("word"))
+    is_lifted = toxic * n_clean > neighbours.min_lift * clean * n_toxic
+    is_telling = is_lifted & (significance >= neighbours.min_significance)
+    words = (
+        examples.select("toxic", F.explode(F.array_distinct("words")).alias("word"))
         .groupBy("word")
         .agg(F.count_if(is_toxic).alias("n_toxic"), F.count_if(~is_toxic).alias("n_clean"))
-        .where(toxic * n_clean > neighbours.min_lift * clean * n_toxic)
-        .where(significance >= neighbours.min_significance)
-        .orderBy(significance.desc(), "word")
+        .join(idf, "word")
+        .select("word", "idf", is_telling.alias("telling"))
+        .toArrow()
+        .sort_by("word")
     )
-    return [row.word for row in chosen.take(neighbours.max_terms)]
-
+    telling = words["telling"].to_numpy()
+    n_telling = int(telling.sum())
+    numbers = np.empty(len(words), np.int32)
+    numbers[telling], numbers[~telling] = np.arange(n_telling), np.arange(n_telling, len(words))
+    return _Vocabulary(words["word"].to_numpy(), numbers, words["idf"].to_numpy(), n_telling)
+
+
+def _idf(texts: DataFrame) -> DataFrame:
+    """Each `word` with its smoothed inverse document frequency over the whole corpus."""
+    words = texts.select(F.explode(F.array_distinct(_hashed(_words()))).alias("word"))
+    idf = 1 + F.log((1 + texts.count()) / (1 + F.count("*")))
+    return words.groupBy("word").agg(idf.alias("idf"))
+
+
+def _build_model(examples: DataFrame, vocabulary: _Vocabulary, k: int) -> _Model:
+    """Group the examples by their heaviest telling word, which keeps the blocks' bounds tight."""
+    telling, text_keys, doc_ids, toxic = [], [], [], []
+
+    def vectors() -> Iterator[Vector]:
+        for row in examples.toLocalIterator(prefetchPartitions=True):
+            vector = vocabulary.weigh(np.array(row.words, np.int64))[0]
+            telling.append(vocabulary.telling(vector))
+            text_keys.append(row.text_key)
+            doc_ids.append(row.example_id)
+            toxic.append(row.toxic)
+            yield vector
+
+    scan = CosineScan.build(vectors(), len(vocabulary.words))
+    heaviest = [terms[weights.argmax()] if len(terms) else -1 for terms, weights in telling]
+    order = np.lexsort((text_keys, heaviest))
+    index = BlockMaxIndex.build([telling[at] for at in order], vocabulary.n_telling)
+    columns = (np.array(column)[order] for column in (text_keys, doc_ids, toxic))
+    return _Model(vocabulary, index, replace(scan, numbers=np.argsort(order)), *columns, k)
+
+
+def _search(texts: DataFrame, model: Broadcast, leave_out_self: bool = False) -> DataFrame:
+    """Replace `words` by the columns of `_FOUND`."""
+    added = StructType.fromDDL(_FOUND)
+    fields = to_arrow_schema(added)
+
+    def run(batches: Batches) -> Batches:
+        for batch in small_batches(batches):
+            left_out = batch["text_key"].to_pylist() if leave_out_self else None
+            words = [own.values.to_numpy() for own in batch["words"]]
+            results = model.value.search(words, left_out)
+            found = batch.drop_columns(["words"])
+            for field, values in zip(fields, zip(*results)):
+                found = found.append_column(field, pa.array(values, field.type))
+            yield found
+
+    return texts.mapInArrow(run, StructType([*texts.drop("words").schema, *added]))
+
+
+def _with_unseen_words(found: DataFrame, idf: DataFrame) -> DataFrame:
+    """Allow for the words that no example has. They lower all cosines of their text alike.
+
+    There is no bound on their number, so their weights come from a join and not from the model.
+    """
+    unseen = materialize(
+        found.where(F.size("unseen") > 0)
+        .select("text_key", F.inline("unseen"))
+        .distinct()
+        .join(idf, "word")
+        .groupBy("text_key")
+        .agg(F.sum(((1 + F.log("n")) * F.col("idf")) ** 2).alias("squares"))
+    )
+    scale = F.coalesce(F.col("norm") / F.hypot("norm", F.sqrt("squares")), F.lit(1.0))
+    evidence = F.transform(
+        "evidence",
+        lambda near: near.withField(
+            "cosine", F.rint(near["cosine"] * scale * 10.0**DIGITS) / 10.0**DIGITS
+        ),
+    )
+    return found.join(unseen, "text_key", "left").withColumn("evidence", evidence)
 
-def _counts(vocabulary: list[str]) -> Column:
-    """A map from each word of the vocabulary that the text has to how often it has it."""
 
-    def counted(found: Column) -> Column:
-        return F.map_from_entries(
-            F.transform(
-                F.array_distinct(found),
-                lambda word: F.struct(word, F.size(found) - F.size(F.array_remove(found, word))),
-            )
-        )
+def _vote() -> Column:
+    """The toxic share of the neighbours' weight.
 
-    return bound(F.filter(_words(), lambda word: word.isin(vocabulary)), counted)
+    Weight falls with cosine distance. One more clean vote, of the least weight that a neighbour
+    can have, makes the share 0 where there is no neighbour.
+    """
 
+    def weight(near: Column) -> Column:
+        return 1.1 / (1.1 - near["cosine"])
 
-def _idf(counted: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """Smoothed inverse document frequencies over the whole corpus."""
-    words = counted.select(F.explode(F.map_keys("counts")).alias("word"))
-    frequency = Counter(dict(words.groupBy("word").count().collect()))
-    return 1 + np.log((1 + counted.count()) / (1 + np.array([frequency[w] for w in vocabulary])))
+    toxic = F.aggregate("evidence", F.lit(0.0), lambda n, near: n + weight(near) * near["toxic"])
+    return toxic / F.aggregate("evidence", F.lit(1.0), lambda n, near: n + weight(near))
 
 
-def _vector(counts: list[tuple[str, int]], term_numbers: dict[str, int], idf: np.ndarray) -> Vector:
-    terms, frequencies = np.array(sorted((term_numbers[word], n) for word, n in counts)).T
-    weights = (1 + np.log(frequencies)) * idf[terms]
-    return terms, weights / np.linalg.norm(weights)
+def _calibrated(held_out: DataFrame) -> Column:
+    """The probability for a row's vote. A comparison without examples takes the curve of all."""
+    bins = held_out.groupBy("by_all_words", F.round(_vote(), 3)).agg(
+        F.count("*"), F.round(F.sum("toxic"), 6)
+    )
+    histogram = np.array(sorted(bins.collect()), float)
+    if not len(histogram):
+        return F.lit(0.0)
 
+    def curve(by_all_words: bool) -> Column:
+        own = histogram[histogram[:, 0] == by_all_words]
+        return _platt(_vote(), (own if len(own) else histogram)[:, 1:])
 
-def _build_model(examples: DataFrame, vocabulary: list[str], idf: np.ndarray, k: int) -> _Model:
-    """Index the examples grouped by their heaviest word, which keeps the blocks' bounds tight."""
-    term_numbers = {word: number for number, word in enumerate(vocabulary)}
-    rows = examples.where(F.size("counts") > 0).toArrow()
-    vectors = [_vector(counts.as_py(), term_numbers, idf) for counts in rows["counts"]]
-    heaviest = np.array([terms[weights.argmax()] for terms, weights in vectors])
-    order = np.lexsort((rows["text_key"].to_numpy(), heaviest))
-    index = BlockMaxIndex.build([vectors[at] for at in order], len(vocabulary))
-    columns = (rows[name].to_numpy()[order] for name in ("text_key", "example_id", "toxic"))
-    return _Model(term_numbers, idf, index, *columns, k)
+    return F.when(F.col("by_all_words"), curve(True)).otherwise(curve(False))
 
 
-def _calibrated(vote: Column, held_out: DataFrame) -> Column:
+def _platt(vote: Column, histogram: np.ndarray) -> Column:
     """Fit Platt's logistic curve, with its smoothed targets, to a histogram of the votes."""
-    bins = held_out.groupBy(F.round("vote", 3)).agg(F.count("*"), F.round(F.sum("toxic"), 6))
-    histogram = np.array(sorted(bins.collect()), float)
-    if not len(histogram):
-        return F.lit(0.0)
     votes, n_all, n_toxic = histogram.T
     n_clean = n_all - n_toxic
     targets = n_toxic * (n_toxic.sum() + 1) / (n_toxic.sum() + 2) + n_clean / (n_clean.sum() + 2)

@@ -1,11 +1,13 @@
 """The insults in these tests are invented words."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from hostsieve.llm.block_max import BlockMaxIndex
+from hostsieve.llm.cosine_scan import CosineScan
 from hostsieve.llm.toxicity import Neighbours, score_toxicity
 from tests.compare import assert_rows
 from tests.helpers import frame
@@ -37,6 +39,17 @@ def test_the_index_finds_what_comparing_with_all_finds_ties_included(k, block_si
         assert found.tolist() == expected and scores == pytest.approx(cosines[expected])
 
 
+@pytest.mark.parametrize("k", [1, 7, 900])
+def test_the_scan_finds_the_same_as_the_index_by_common_and_rare_terms(k):
+    rng = np.random.default_rng(k)
+    dense = rng.integers(1, 3, (900, 60)) * (rng.random((900, 60)) < 0.6 / np.arange(1, 61))
+    vectors = [sparse(row / (np.linalg.norm(row) or 1)) for row in dense]
+    index, scan = BlockMaxIndex.build(vectors[:600], 60), CosineScan.build(vectors[:600], 60)
+    for query, (found, cosines) in zip(vectors[600:], scan.nearest(vectors[600:], k), strict=True):
+        expected, scores = index.nearest(query, k)
+        assert found.tolist() == expected.tolist() and cosines == pytest.approx(scores)
+
+
 def test_blocks_that_cannot_compete_stay_closed(monkeypatch):
     examples = [np.array([0.6, 0.8])] * 999 + [np.array([1.0, 0.0])]
     index = BlockMaxIndex.build(list(map(sparse, examples)), 2, 10)
@@ -69,8 +82,9 @@ def test_unlabelled_texts_are_scored_by_their_words_alone(spark):
     for row in result:
         toxic = row.doc_id in (None, 302, 303) or (row.doc_id % 4 == 0 and row.doc_id < 300)
         assert abs(row.score - toxic) < 0.1
-        assert len(row.evidence) == 5 * toxic
-        assert all(near.doc_id < 200 and near.toxic == 1 for near in row.evidence)
+        assert len(row.evidence) == (0 if row.doc_id in (300, 301) else 5)
+        for near in row.evidence:
+            assert near.doc_id < 200 and near.toxic == (near.doc_id % 4 == 0) >= toxic
     assert len({row.score for row in result if row.doc_id in (4, None, 303)}) == 1
 
 
@@ -79,7 +93,43 @@ def test_a_word_that_is_only_somewhat_more_frequent_in_toxic_texts_is_no_evidenc
     rows = [(n, f"{text} own{n}") for n, text in enumerate(texts)]
     labels = frame(spark, LABELS, [(n, int(n < 200)) for n in range(600)])
     result = score_toxicity(documents(spark, rows), labels)
-    assert_rows(result.where("size(evidence) > 0").select("doc_id"), zip(range(200)))
+    accused = result.where("exists(evidence, near -> near.toxic = 1)")
+    assert_rows(accused.select("doc_id"), zip(range(200)))
+    assert_rows(result.where("score > 0.1").select("doc_id"), zip(range(200)))
+    # Were "und" a telling word, the texts with no other would be at a cosine of 1 from each other.
+    alike = result.where("exists(evidence, near -> near.doc_id != doc_id AND near.cosine > 0.5)")
+    assert_rows(alike.select("doc_id"), zip(range(200)))
+
+
+def test_every_telling_word_counts_however_many_there_are(spark):
+    lexicons = [[f"grob{group}x{n}" for n in range(100)] for group in range(7)]
+    rows = [(n, " ".join([*lexicons[n % 7], f"own{n}"])) for n in range(70)]
+    rows += [(n, f"good day own{n}") for n in range(70, 300)]
+    rows += [(1000 + n, f"good day {word}") for n, word in enumerate(sum(lexicons, []))]
+    labels = frame(spark, LABELS, [(n, int(n < 70)) for n in range(300)])
+    result = score_toxicity(documents(spark, rows), labels)
+    assert_rows(result.where("score > 0.5").select("doc_id"), zip([*range(70), *range(1000, 1700)]))
+
+
+def test_texts_without_a_telling_word_are_searched_by_the_cosine_of_all_words(spark):
+    rng = random.Random(2)
+    # Each topic has too few texts for its words to be significant.
+    texts = [prose(rng, 12) + "".join(f" t{n % 60}w{at}" for at in range(20)) for n in range(240)]
+    texts.append(texts[0])
+    labels = frame(spark, LABELS, [(n, int(n % 3 == 0)) for n in range(180)])
+    result = score_toxicity(documents(spark, list(enumerate(texts))), labels, Neighbours(k=3))
+
+    counts = [Counter(text.lower().replace(".", "").split()) for text in texts]
+    words = sorted(set().union(*counts))
+    table = np.array([[own[word] for word in words] for own in counts])
+    idf = 1 + np.log((1 + len(texts)) / (1 + (table > 0).sum(axis=0)))
+    vectors = (table > 0) * (1 + np.log(np.maximum(table, 1))) * idf
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    for row, vector in zip(sorted(result.collect()), vectors, strict=True):
+        cosines = vectors[:180] @ vector
+        expected = {at: cosines[at] for at in np.argsort(-cosines)[:3].tolist()}
+        assert {near.doc_id: near.cosine for near in row.evidence} == pytest.approx(expected)
+        assert (row.score > 0.5) == (row.doc_id % 3 == 0)
 
 
 @pytest.mark.parametrize(
