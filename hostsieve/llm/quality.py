@@ -2,13 +2,15 @@
 
 Each language of the corpus gets two reference histograms, one over character classes and one over
 its commonest words. They are medians over its documents, so junk does not bend them. A document is
-compared with every reference by Jensen-Shannon distance and judged by the nearest.
+compared with every reference by Jensen-Shannon distance and judged by the nearest. Where a language
+has too few documents to learn its words from, its texts are judged by their characters alone.
 """
 
 import math
 import re
 import unicodedata
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from hostsieve.llm.batches import derive
 from hostsieve.llm.documents import bound, keyed, matches, whole_text
+from hostsieve.scale.joins import measured_join
 from hostsieve.scale.scratch import materialize
 from hostsieve.sources.tasks import Batches
 
@@ -28,7 +31,7 @@ COUNTED_SYMBOLS = b"#*$%&|<>"
 _LETTERS = re.compile(r"[^\W\d_]+")
 _PROFILE = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
-    " class_counts array<int>, word_counts array<int>, n_terms int"
+    " class_counts array<int>, word_places array<int>, word_counts array<int>, n_terms int"
 )
 _COMPARISON = "nearest_lang string, char_distance double, word_distance double, divergent boolean"
 
@@ -49,17 +52,16 @@ class QualityRules:
     min_histogram_chars: int = 200
     min_histogram_words: int = 50
     noise_margin: float = 2.5
-    # The largest `max_languages` get a reference, if enough distinct documents pass the base rules.
-    max_languages: int = 64
+    # Every language gets a reference if so many of its distinct documents pass the base rules.
     min_reference_documents: int = 10
     common_words: int = 20
 
 
 @dataclass(frozen=True)
 class _Reference:
-    """A language's histograms. `words` are places in `word_counts`; a last bin holds all others."""
+    """A language's histograms. `words` are vocabulary places; a last bin holds all others."""
 
-    lang: str
+    lang: str | None
     words: list[int]
     class_shares: np.ndarray
     word_shares: np.ndarray
@@ -73,13 +75,16 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     `char_distance` and `word_distance`, and whether they make the text `divergent`.
 
     Null and empty texts have no words and fail the base rules. Rows with a null `lang` form one
-    language, named "". A language without a reference is not blamed for it: its texts are never
-    divergent. Of equally near languages the larger wins. Repeated rows and rows without an id are
-    judged one by one, and long texts whole. Other columns are ignored, and no rows give no rows.
+    language, named "". A text whose language has no reference is divergent if its characters are
+    far from those of every reference, in whichever alphabet it is written. If no language has a
+    reference, all documents are pooled for one; only if they too are too few is nothing divergent.
+    Of equally near languages the larger wins. Repeated rows and rows without an id are judged one
+    by one, and long texts whole. Other columns are ignored, and no rows give no rows.
     """
     texts = keyed(docs, F.coalesce("lang", F.lit("")).alias("lang"), whole_text().alias("text"))
-    common = _common_words(texts, rules)
-    vocabulary = sorted({word for words in common.values() for word in words})
+    common = materialize(_common_words(texts, rules))
+    words = sorted(common.select(F.explode("words")).distinct().collect())
+    vocabulary = {word: place for place, (word,) in enumerate(words)}
     too_short = F.col("n_words") < rules.min_words
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     profiles = materialize(
@@ -87,7 +92,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
             "base_failed", too_short | repetitive
         )
     )
-    references = _fit_references(profiles.where(~F.col("base_failed")), common, vocabulary, rules)
+    passed = profiles.where(~F.col("base_failed"))
+    references = _fit_references(passed, common, vocabulary, rules) or _pooled(passed, rules)
     judged = _compare(profiles, references, rules)
     return judged.withColumn("kept", ~F.col("base_failed") & ~F.col("divergent"))
 
@@ -103,26 +109,24 @@ def jensen_shannon_distance(counts: np.ndarray, reference: np.ndarray) -> np.nda
     return np.sqrt(divergence.clip(0, 1))
 
 
-def _common_words(texts: DataFrame, rules: QualityRules) -> dict[str, list[str]]:
-    """The words that most documents have, for each of the largest languages, largest first."""
-    largest = texts.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    common: dict[str, list[str]] = {row.lang: [] for row in largest.take(rules.max_languages)}
+def _common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
+    """Each `lang` with enough rows for a reference, its `n_rows`, and the `words` most have."""
+    sizes = texts.groupBy("lang").agg(F.count("*").alias("n_rows"))
     words = F.array_distinct(matches(F.lower("text"), r"\p{L}+"))
     commonest_first = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
-    chosen = (
-        texts.where(F.col("lang").isin(list(common)))
-        .select("lang", F.explode(words).alias("word"))
+    return (
+        texts.select("lang", F.explode(words).alias("word"))
         .groupBy("lang", "word")
         .count()
         .withColumn("rank", F.row_number().over(commonest_first))
         .where(F.col("rank") <= rules.common_words)
+        .groupBy("lang")
+        .agg(F.sort_array(F.collect_list("word")).alias("words"))
+        .join(sizes.where(F.col("n_rows") >= rules.min_reference_documents), "lang", "right")
     )
-    for row in sorted(chosen.collect()):
-        common[row.lang].append(row.word)
-    return common
 
 
-def _profile(text: str, vocabulary: list[str]) -> tuple:
+def _profile(text: str, vocabulary: dict[str, int]) -> tuple:
     data = text.encode()
     words = data.split()
     lines = [line for line in data.split(b"\n") if line.strip()]
@@ -131,6 +135,7 @@ def _profile(text: str, vocabulary: list[str]) -> tuple:
     for code, count in zip(codes.tolist(), counts.tolist()):
         class_counts[CHARACTER_CLASSES.index(_character_class(code))] += count
     terms = Counter(_LETTERS.findall(text.lower()))
+    known = sorted(terms.keys() & vocabulary.keys())
     return (
         len(words),
         len(text) - (len(data) - sum(map(len, words))),
@@ -138,7 +143,8 @@ def _profile(text: str, vocabulary: list[str]) -> tuple:
         len(lines) - len(set(lines)),
         _n_repeat_words(words),
         class_counts,
-        [terms.get(word, 0) for word in vocabulary],
+        [vocabulary[word] for word in known],
+        [terms[word] for word in known],
         terms.total(),
     )
 
@@ -166,41 +172,65 @@ def _n_repeat_words(words: list[bytes]) -> int:
 
 
 def _fit_references(
-    profiles: DataFrame, common: dict[str, list[str]], vocabulary: list[str], rules: QualityRules
+    profiles: DataFrame, common: DataFrame, vocabulary: dict[str, int], rules: QualityRules
 ) -> list[_Reference]:
-    profiles = profiles.where(F.col("lang").isin(list(common)))
-    n_chars = F.aggregate("class_counts", F.lit(0), lambda total, count: total + count)
-    classes = _median_shares(profiles, "class_counts", n_chars, rules)
-    words = _median_shares(profiles, "word_counts", F.col("n_terms"), rules)
+    """The references of all languages that have enough documents, largest first."""
+    largest_first = common.orderBy(F.desc("n_rows"), "lang").collect()
+    places = {row.lang: [vocabulary[word] for word in row.words or []] for row in largest_first}
+    if not places:
+        return []
+    table = pa.table(
+        {"lang": list(places), "places": pa.array(places.values(), pa.list_(pa.int32()))}
+    )
+    histograms = _histograms(profiles, "word_places", "word_counts", "n_terms")
+
+    def count(place: Column) -> Column:
+        at = F.array_position("word_places", place).cast("int") - 1
+        return F.coalesce(F.get("word_counts", at), F.lit(0))
+
+    own_words = measured_join(
+        histograms, materialize(profiles.sparkSession.createDataFrame(table)), "lang"
+    ).withColumns({"counts": F.transform("places", count), "total": F.col("n_terms")})
+    classes, words = _class_shares(profiles, rules), _median_shares(own_words, rules)
     references = []
-    for lang, own_words in common.items():
+    for lang, own in places.items():
         if lang in classes and lang in words:
-            places = [vocabulary.index(word) for word in own_words]
-            word_shares = np.append(words[lang][places], max(1 - words[lang][places].sum(), 0))
-            class_shares = classes[lang] / (classes[lang].sum() or 1)
-            references.append(
-                _Reference(lang, places, class_shares, word_shares / word_shares.sum())
-            )
+            shares = np.append(words[lang], max(1 - words[lang].sum(), 0))
+            references.append(_Reference(lang, own, classes[lang], shares / shares.sum()))
     return references
 
 
-def _median_shares(
-    profiles: DataFrame, counts: str, total: Column, rules: QualityRules
-) -> dict[str, np.ndarray]:
+def _pooled(profiles: DataFrame, rules: QualityRules) -> list[_Reference]:
+    """A reference without a name or words from all documents, if there are enough of them."""
+    classes = _class_shares(profiles.withColumn("lang", F.lit("")), rules)
+    return [_Reference(None, [], shares, np.ones(1)) for shares in classes.values()]
+
+
+def _histograms(profiles: DataFrame, *columns: str) -> DataFrame:
+    """Each language's distinct histograms, and in `n_texts` how many distinct texts have each."""
+    return profiles.groupBy("lang", *columns).agg(F.count_distinct("text_key").alias("n_texts"))
+
+
+def _class_shares(profiles: DataFrame, rules: QualityRules) -> dict[str, np.ndarray]:
+    histograms = _histograms(profiles, "class_counts").withColumnRenamed("class_counts", "counts")
+    n_chars = F.aggregate("counts", F.lit(0), lambda total, count: total + count)
+    medians = _median_shares(histograms.withColumn("total", n_chars), rules)
+    return {lang: shares / (shares.sum() or 1) for lang, shares in medians.items()}
+
+
+def _median_shares(histograms: DataFrame, rules: QualityRules) -> dict[str, np.ndarray]:
     """Each bin's median share over a language's distinct histograms, so that copies count once.
 
     Shares are taken to four digits, which bounds the values that the exact median has to count.
     """
     shares = bound(
-        F.col("total"), lambda n: F.transform(counts, lambda count: F.rint(1e4 * count / n) / 1e4)
+        F.col("total"), lambda n: F.transform("counts", lambda count: F.rint(1e4 * count / n) / 1e4)
     )
     medians = (
-        profiles.select("lang", counts, total.alias("total"))
-        .where(F.col("total") > 0)
-        .distinct()
-        .select("lang", F.posexplode(shares).alias("bin", "share"))
+        histograms.where(F.col("total") > 0)
+        .select("lang", "n_texts", F.posexplode(shares).alias("bin", "share"))
         .groupBy("lang", "bin")
-        .agg(F.median("share").alias("share"), F.count("*").alias("n_documents"))
+        .agg(F.median("share").alias("share"), F.sum("n_texts").alias("n_documents"))
         .where(F.col("n_documents") >= rules.min_reference_documents)
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list(F.struct("bin", "share")))["share"])
@@ -209,7 +239,7 @@ def _median_shares(
 
 
 def _compare(profiles: DataFrame, references: list[_Reference], rules: QualityRules) -> DataFrame:
-    histograms = ["lang", "class_counts", "word_counts", "n_terms"]
+    histograms = ["lang", "class_counts", "word_places", "word_counts", "n_terms"]
     added = StructType.fromDDL(_COMPARISON)
 
     def run(batches: Batches) -> Batches:
@@ -224,33 +254,60 @@ def _compare(profiles: DataFrame, references: list[_Reference], rules: QualityRu
 def _nearest(batch: pa.RecordBatch, references: list[_Reference], rules: QualityRules) -> list:
     """The columns of `_COMPARISON`. Nearest is where the distances use least of their limits."""
     n_rows = batch.num_rows
-    classes, words = (
-        batch[name].flatten().to_numpy().reshape(n_rows, -1)
-        for name in ("class_counts", "word_counts")
-    )
+    classes = batch["class_counts"].flatten().to_numpy().reshape(n_rows, -1)
+    any_alphabet, counts_of = _in_any_alphabet(classes), _word_counter(batch)
+    has_characters = classes.sum(axis=1) >= rules.min_histogram_chars
+    # Characters come in words, so it is the number of words that limits chance in both.
+    n_words = np.maximum(batch["n_words"].to_numpy(), 1)
+    noise = rules.noise_margin / (8 * math.log(2) * n_words)
+    class_limit = np.sqrt(rules.max_char_distance**2 + noise * (classes.shape[1] - 1))
     least_strain, lang = np.full(n_rows, np.inf), np.full(n_rows, None)
-    distances = np.full((2, n_rows), np.nan)
+    distances, by_characters = np.full((2, n_rows), np.nan), np.full(n_rows, np.inf)
     for reference in references:
-        own = words[:, reference.words]
+        own = counts_of(reference.words)
         own = np.column_stack([own, batch["n_terms"].to_numpy() - own.sum(axis=1)])
         by_class = jensen_shannon_distance(classes, reference.class_shares)
         by_word = jensen_shannon_distance(own, reference.word_shares)
-        # Characters come in words, so it is the number of words that limits chance in both.
-        n_words = np.maximum(batch["n_words"].to_numpy(), 1)
-        noise = rules.noise_margin / (8 * math.log(2) * n_words)
-        class_limit = np.sqrt(rules.max_char_distance**2 + noise * (classes.shape[1] - 1))
         word_limit = np.sqrt(rules.max_word_distance**2 + noise * (own.shape[1] - 1))
         strain = np.hypot(
-            by_class / class_limit * (classes.sum(axis=1) >= rules.min_histogram_chars),
+            by_class / class_limit * has_characters,
             by_word / word_limit * (own.sum(axis=1) >= rules.min_histogram_words),
         )
         nearer = (strain < least_strain) & classes.any(axis=1)
         least_strain[nearer], lang[nearer] = strain[nearer], reference.lang
         distances[:, nearer] = by_class[nearer], by_word[nearer]
+        shares = _in_any_alphabet(reference.class_shares)
+        by_characters = np.minimum(by_characters, jensen_shannon_distance(any_alphabet, shares))
     known = {reference.lang for reference in references}
-    judged = np.isfinite(least_strain) & [own in known for own in batch["lang"].to_pylist()]
+    has_reference = [own in known for own in batch["lang"].to_pylist()]
+    far = np.where(has_reference, least_strain > 1, has_characters & (by_characters > class_limit))
     return [
         pa.array(lang, pa.string()),
         *(pa.array(distance, from_pandas=True) for distance in distances),
-        pa.array(judged & (least_strain > 1)),
+        pa.array(np.isfinite(least_strain) & far),
     ]
+
+
+def _in_any_alphabet(classes: np.ndarray) -> np.ndarray:
+    """Count other letters as small ones, so that a rare language is not blamed for its script."""
+    small, other = map(CHARACTER_CLASSES.index, ("small", "other letter"))
+    merged = classes.copy()
+    merged[..., small] += merged[..., other]
+    return np.delete(merged, other, axis=-1)
+
+
+def _word_counter(batch: pa.RecordBatch) -> Callable[[list[int]], np.ndarray]:
+    """A function from places in the vocabulary to how often each row has each of these words."""
+    places, counts = (batch[name].flatten().to_numpy() for name in ("word_places", "word_counts"))
+    rows = np.repeat(np.arange(batch.num_rows), batch["word_places"].value_lengths().to_numpy())
+    order = np.argsort(places)
+    places, counts, rows = places[order].astype(np.int64), counts[order], rows[order]
+
+    def counts_of(words: list[int]) -> np.ndarray:
+        table = np.zeros((batch.num_rows, len(words)), np.int32)
+        for column, word in enumerate(words):
+            own = slice(*np.searchsorted(places, [word, word + 1]))
+            table[rows[own], column] = counts[own]
+        return table
+
+    return counts_of
