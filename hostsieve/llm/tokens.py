@@ -1,21 +1,32 @@
 """A published byte-pair vocabulary that travels with the tasks that use it."""
 
 import base64
+import json
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import tiktoken
 
+from hostsieve.errors import HostsieveError
+
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How that vocabulary splits text before it merges bytes: contractions, words, numbers, the rest.
 SPLIT_PATTERN = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 
-_STRETCH_CHARS = 1 << 14
-_UP_TO_LAST_WORD = re.compile(r".*\S(?= )", re.DOTALL)
+_LONG_BLANK_CHARS = 1 << 16
+# Unicode's white space. Python's own `\s` has four control characters more.
+_BLANK = r"[^\S\x1c-\x1f]"
+# A match of `SPLIT_PATTERN` that is nothing but very much white space.
+_LONG_BLANK = re.compile(rf"(?<!{_BLANK}){_BLANK}{{{_LONG_BLANK_CHARS},}}(?={_BLANK}|\Z)")
+
+
+def tokenizer_file(path: str | None, default_name: str) -> Path:
+    """The given file, or else the one of that name in the folder `TOKENIZER_DIR`."""
+    return Path(path) if path else Path(os.environ["TOKENIZER_DIR"], default_name)
 
 
 @dataclass(frozen=True)
@@ -23,12 +34,13 @@ class Vocabulary:
     """The id of every token. The first free id ends a document."""
 
     ranks: dict[bytes, int]
-    pattern: str = SPLIT_PATTERN
 
     @classmethod
-    def load(cls, path: str | None = None) -> "Vocabulary":
-        """Read a rank file, by default `DEFAULT_VOCABULARY` in the folder `TOKENIZER_DIR`."""
-        file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
+    def load(cls, path: str | None = None, default_name: str = DEFAULT_VOCABULARY) -> "Vocabulary":
+        """Read a rank file, or the JSON file of a byte-level tokenizer that splits text alike."""
+        file = tokenizer_file(path, default_name)
+        if file.suffix == ".json":
+            return cls(_byte_level_ranks(json.loads(file.read_bytes())))
         lines = map(bytes.split, file.read_bytes().splitlines())
         return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
@@ -42,32 +54,62 @@ class Vocabulary:
         """The narrowest little-endian type that holds every id."""
         return "<u2" if self.end_of_text < 1 << 16 else "<u4"
 
+    def spellings(self) -> list[bytes]:
+        """The bytes of each token, by id."""
+        by_id = {rank: token for token, rank in self.ranks.items()}
+        return [by_id.get(rank, b"") for rank in range(self.end_of_text)]
+
+    def splitter(self) -> Callable[[str], np.ndarray]:
+        """A function from a text of any length to its ids, without special tokens.
+
+        The pattern backtracks over white space and overflows its stack on a million blanks. So
+        such a match is found beforehand and merged as the one piece that it is.
+        """
+
+        def encoder(pattern: str) -> Callable[[str], np.ndarray]:
+            # A text never yields this token. But with none declared, the search for special
+            # tokens would stop at every byte.
+            special = {"<|endoftext|>": self.end_of_text}
+            encoding = tiktoken.Encoding(
+                "corpus", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens=special
+            )
+            return lambda text: encoding.encode_to_numpy(text, disallowed_special=())
+
+        in_pieces, as_one_piece = encoder(SPLIT_PATTERN), encoder("(?s).+")
+
+        def split(text: str) -> np.ndarray:
+            if len(text) < _LONG_BLANK_CHARS:
+                return in_pieces(text)
+            ids, done = [], 0
+            for blank in _LONG_BLANK.finditer(text):
+                ids += [in_pieces(text[done : blank.start()]), as_one_piece(blank[0])]
+                done = blank.end()
+            return np.concatenate([*ids, in_pieces(text[done:])])
+
+        return split
+
     def encoder(self) -> Callable[[str], bytes]:
         """A function from a text to its packed ids, `end_of_text` included."""
-        # A text never yields this token. But with none declared, the search for special tokens
-        # would stop at every byte.
-        special = {"<|endoftext|>": self.end_of_text}
-        encoding = tiktoken.Encoding(
-            "corpus", pat_str=self.pattern, mergeable_ranks=self.ranks, special_tokens=special
-        )
-        dtype, ending = self.dtype, np.array([self.end_of_text], np.uint32)
-
-        def encode(text: str) -> bytes:
-            ids = [encoding.encode_to_numpy(part, disallowed_special=()) for part in _parts(text)]
-            return np.concatenate([*ids, ending]).astype(dtype).tobytes()
-
-        return encode
-
-
-def _parts(text: str) -> Iterator[str]:
-    """Cut a long text where a word ends, which changes no token.
-
-    A stretch without such a place is cut anywhere, as it would overflow the tokenizer's stack.
-    """
-    start = 0
-    while len(text) - start > _STRETCH_CHARS:
-        words = _UP_TO_LAST_WORD.match(text, start, start + _STRETCH_CHARS)
-        end = words.end() if words else start + _STRETCH_CHARS
-        yield text[start:end]
-        start = end
-    yield text[start:]
+        split, dtype, ending = self.splitter(), self.dtype, np.array([self.end_of_text], np.uint32)
+        return lambda text: np.concatenate([split(text), ending]).astype(dtype).tobytes()
+
+
+def _byte_level_ranks(tokenizer: dict) -> dict[bytes, int]:
+    """Entries spell a printable Latin-1 byte as itself and the others, in order, from U+0100 on."""
+    model, splitting = tokenizer["model"], tokenizer["pre_tokenizer"] or {}
+    splits_alike = splitting.get("type") == "ByteLevel" and splitting.get("use_regex", True)
+    if model["type"] != "BPE" or tokenizer["normalizer"] or not splits_alike:
+        raise HostsieveError("not a byte-level BPE tokenizer without a normalizer")
+    pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+    merged_ids = [model["vocab"][left + right] for left, right in pairs]
+    if merged_ids != sorted(merged_ids):
+        raise HostsieveError("the tokenizer's ids are not in the order of its merges")
+    printable = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
+    others = (byte for byte in range(256) if byte not in printable)
+    as_latin_1 = {0x100 + nth: byte for nth, byte in enumerate(others)}
+    special = {token["id"] for token in tokenizer["added_tokens"]}
+    return {
+        entry.translate(as_latin_1).encode("latin-1"): rank
+        for entry, rank in model["vocab"].items()
+        if rank not in special
+    }

@@ -88,7 +88,8 @@ def write_shards(
 
     Every row is written whole, however long, and ends with `end_of_text`. A null or empty text is
     that token alone, and a null id is listed as null. Repeated rows are all written, next to each
-    other unless `copy_number` tells them apart. Other columns are ignored. No rows give no shards.
+    other unless `copy_number` tells them apart. Documents that tie for a place in the stream follow
+    in the order of `KEY`. Other columns are ignored. No rows give no shards.
     """
     spark = docs.sparkSession
     target = Folder.at(spark, folder)

@@ -1,12 +1,15 @@
 """What the corpus operators should give, worked out in the plainest way."""
 
+import hashlib
 import re
 import string
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations, groupby
 
 import xxhash
 
+from tests.llm.published_tokenizers import byte_level, byte_level_ids, sentence_pieces
+
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -118,3 +121,88 @@ def mix_targets(sizes: dict, weights=(5, 2, 1), budget=1.0) -> dict:
             targets[name] = 3.0 * sizes[name]
             del free[name]
     return targets
+
+
+def feistel_slot(index: int, n: int, key: str) -> int:
+    half = 2
+    while half * half < n:
+        half *= 2
+    subkeys = hashlib.blake2b(key.encode(), digest_size=48).digest()
+    while True:
+        left, right = divmod(index, half)
+        for start in range(0, 48, 8):
+            mixed = right ^ int.from_bytes(subkeys[start : start + 8], "little")
+            mixed = (mixed ^ mixed >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+            mixed = (mixed ^ mixed >> 27) * 0x94D049BB133111EB % 2**64
+            left, right = right, left ^ (mixed ^ mixed >> 31) % half
+        index = left * half + right
+        if index < n:
+            return index
+
+
+def merged_pairs(text: str, scores: dict[str, float]) -> list[str]:
+    symbols = list(text)
+    while places := [at for at in range(len(symbols) - 1) if "".join(symbols[at:][:2]) in scores]:
+        at = max(places, key=lambda at: scores[symbols[at] + symbols[at + 1]])
+        symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+    return symbols
+
+
+def alignment(text: str | None) -> tuple[int, int, list[str], list[tuple[int, int]]]:
+    """The numbers of tokens, the groups and the links, found by asking who owns each byte."""
+    if not text or "\u2581" in text:
+        return 0, 0, [], []
+    pieces = sentence_pieces()
+    a, b = byte_level_ids(f" {text}"), pieces.encode(text)
+    b_bytes = ["x" if pieces.is_byte(i) else pieces.id_to_piece(i).replace("▁", " ") for i in b]
+    a_owners = [at for at, id_ in enumerate(a) for _ in byte_level().id_to_token(id_)]
+    b_owners = [at for at, spelling in enumerate(b_bytes) for _ in spelling.encode()]
+    links, groups = sorted(set(zip(a_owners, b_owners, strict=True))), []
+    for i, j in links:
+        if not groups or (i not in groups[-1][0] and j not in groups[-1][1]):
+            groups.append(({}, {}))
+        groups[-1][0][i], groups[-1][1][j] = str(a[i]), str(b[j])
+    written = ["|".join(",".join(side.values()) for side in group) for group in groups]
+    return len(a), len(b), written, [(a[i], b[j]) for i, j in links]
+
+
+def rated_alignments(texts: list[str | None]) -> list[tuple]:
+    aligned = [alignment(text) for text in texts]
+    counts, highest = Counter(link for *_, links in aligned for link in links), Counter()
+    for (_, b_id), count in counts.items():
+        highest[b_id] = max(highest[b_id], count)
+    return [
+        (n_a, n_b, len(groups), ";".join(groups), len(links))
+        + (sum(counts[link] == highest[link[1]] for link in links), sum(map(counts.get, links)))
+        for n_a, n_b, groups, links in aligned
+    ]
+
+
+def collocations(rows: list[tuple], min_count: int, percent: int = 100) -> list[tuple]:
+    """`rows` are pairs of text and language."""
+    by_lang, ranked = defaultdict(Counter), []
+    for text, lang in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").translate(_LOWER)):
+            words = tuple(re.findall(r"[^\x20\x09]+", piece))
+            by_lang["und" if lang is None else lang].update(_stretches(words))
+    for lang, f in by_lang.items():
+        n = sum(count for words, count in f.items() if len(words) == 1)
+        frequent = {words for words, count in f.items() if len(words) > 1 and count >= min_count}
+        absorbed = {
+            inner
+            for longer in frequent
+            for inner in _stretches(longer)
+            if inner != longer and 100 * f[longer] >= percent * f[inner]
+        }
+        found = []
+        for words in frequent - absorbed:
+            cuts = [(k, f[words[:k]], f[words[k:]]) for k in range(1, len(words))]
+            score, _, *parts = min((1000 * f[words] * n // (x * y), k, x, y) for k, x, y in cuts)
+            found.append((" ".join(words), f[words], *parts, n, score))
+        found.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
+        ranked += [(lang, rank, *row) for rank, row in enumerate(found, 1)]
+    return ranked
+
+
+def _stretches(words: tuple) -> list[tuple]:
+    return [words[at : at + n] for n in range(1, 6) for at in range(len(words) - n + 1)]

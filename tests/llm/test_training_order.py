@@ -3,7 +3,6 @@ import zlib
 
 import numpy as np
 import pytest
-import tiktoken
 
 from hostsieve.errors import HostsieveError
 from hostsieve.llm.feistel import permute
@@ -11,7 +10,9 @@ from hostsieve.llm.tokens import Vocabulary
 from hostsieve.llm.training_order import read_layout, read_sequences, write_shards
 from tests.compare import assert_rows, tuples
 from tests.helpers import settings
+from tests.llm import brute_force
 from tests.llm.corpus import documents, prose
+from tests.llm.published_tokenizers import byte_level_ids
 
 SMALL = {"sequence_length": 64, "shard_sequences": 50}
 
@@ -42,15 +43,35 @@ def test_slots_depend_on_the_key_and_need_no_table():
     assert 0 <= permute(np.array([10**15]), 10**15 + 1, "one") <= 10**15
 
 
-def test_long_texts_get_the_tokens_they_would_get_in_one_piece(vocabulary):
-    whole = tiktoken.Encoding(
-        "test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={}
-    )
-    encode = vocabulary.encoder()
-    text = "".join(random.Random(0).choices(["a", "'s", " ", "  ", "\n", "1", "é!"], k=90_000))
-    assert np.frombuffer(encode(text), "<u2")[:-1].tolist() == whole.encode_ordinary(text)
-    unbroken = " " * 40_000 + "x" * 40_000
-    assert whole.decode(np.frombuffer(encode(unbroken), "<u2")[:-1].tolist()) == unbroken
+@pytest.mark.parametrize("n", [1, 2, 5, 64, 65, 1000, 10**12])
+def test_slots_are_those_of_a_plain_feistel_network(n):
+    indexes = sorted({*range(min(n, 300)), n - 1})
+    expected = [brute_force.feistel_slot(index, n, "key") for index in indexes]
+    assert permute(np.array(indexes), n, "key").tolist() == expected
+
+
+@pytest.mark.parametrize(
+    "gaps", [["a", "'s", " ", "  ", "\n", "1", "é!"], ["\n"], ["\t", "\t\t"], ["。", "、"], [""]]
+)
+def test_long_texts_get_the_tokenizers_own_ids(vocabulary, gaps):
+    rng = random.Random(0)
+    text = "".join(word + rng.choice(gaps) for word in prose(rng, 15_000).split())
+    assert np.frombuffer(vocabulary.encoder()(text), "<u2")[:-1].tolist() == byte_level_ids(text)
+
+
+@pytest.mark.parametrize(
+    ("blank", "times", "ending"),
+    [("\n", 1_100_001, "a"), ("\n", 70_001, ""), ("\n\xa0 ", 30_000, "a"), ("\n", 70_000, "\x1c")],
+)
+def test_very_much_white_space_is_one_piece(vocabulary, blank, times, ending):
+    text = f"word{blank * times}{ending}"
+    assert vocabulary.splitter()(text).tolist() == byte_level_ids(text)
+
+
+def test_both_file_formats_give_the_same_vocabulary(vocabulary):
+    assert Vocabulary.load(default_name="byte_bpe_50k.json") == vocabulary
+    with pytest.raises(HostsieveError, match="not a byte-level"):
+        Vocabulary.load(default_name="word_bpe_49k.json")
 
 
 def test_the_shards_give_back_every_document(spark, tmp_path, vocabulary, rows):
@@ -58,7 +79,7 @@ def test_the_shards_give_back_every_document(spark, tmp_path, vocabulary, rows):
     layout = read_layout(spark, str(tmp_path))
     stream, doc_ids = [], []
     for row in sorted(index, key=lambda row: row.sequence):
-        assert row.slot == permute(np.array([row.sequence]), len(index), layout.key)
+        assert row.slot == brute_force.feistel_slot(row.sequence, len(index), layout.key)
         assert row.file == f"shard-{row.slot // 50:08}.bin"
         assert row.byte_offset == row.slot % 50 * 128
         data = (tmp_path / row.file).read_bytes()[row.byte_offset :][: layout.stride]
