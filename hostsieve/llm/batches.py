@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 from hostsieve.sources.tasks import Batches
 
 _ROWS_AT_ONCE = 1024
+# What a row counts for besides its text, so that empty texts fill a batch too.
+_ROW_BYTES = 32
 
 
 def small_batches(batches: Batches) -> Batches:
@@ -20,6 +23,41 @@ def small_batches(batches: Batches) -> Batches:
             yield batch.slice(first, _ROWS_AT_ONCE)
 
 
+def sized_batches(batches: Batches, column: str, n_bytes: int) -> Batches:
+    """The same rows in batches whose `column`, which is never null, comes to about `n_bytes`."""
+    waiting, room = [], n_bytes
+    for batch in batches:
+        while batch.num_rows:
+            filled = np.cumsum(pc.binary_length(batch[column]).to_numpy() + _ROW_BYTES)
+            n_rows = min(int(np.searchsorted(filled, room)) + 1, batch.num_rows)
+            waiting.append(batch.slice(0, n_rows))
+            batch, room = batch.slice(n_rows), room - filled[n_rows - 1]
+            if room <= 0:
+                yield pa.concat_batches(waiting)
+                waiting, room = [], n_bytes
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def joined_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of strings end to end, and the offsets from the first start to the last end."""
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    edges = np.frombuffer(offsets, np.int64)[values.offset :][: len(values) + 1]
+    return np.frombuffer(data, np.uint8)[edges[0] : edges[-1]], edges - edges[0]
+
+
+def cut_bytes(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The bytes of the stretches of `values` between successive `edges`, without a copy."""
+    buffers = [None, pa.py_buffer(edges.astype(np.int64) * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).cast(pa.binary())
+
+
+def edges_of(sizes: np.ndarray) -> np.ndarray:
+    """Where stretches of the given sizes start if they lie end to end, and where the last ends."""
+    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
 def derive(
     rows: DataFrame, inputs: Sequence[str], compute: Callable[..., tuple], outputs: str
 ) -> DataFrame:

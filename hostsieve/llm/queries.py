@@ -3,10 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hostsieve.llm.alignment import align_tokens, rate_links
 from hostsieve.llm.decontamination import find_contamination
 from hostsieve.llm.main_text import extract_main_text
 from hostsieve.llm.mixing import mix_sources
 from hostsieve.llm.personal_data import DISCOVERED, SEED_SHAPES, find_personal_data
+from hostsieve.llm.phrases import mine_phrases
+from hostsieve.llm.piece_model import PieceModel
+from hostsieve.llm.pieces import decode_pieces, encode_pieces
 from hostsieve.llm.quality import judge_quality
 from hostsieve.llm.repeats import remove_repeats
 from hostsieve.llm.simhash import near_duplicates
@@ -18,6 +22,7 @@ from hostsieve.scale.scratch import output_folder
 from hostsieve.session import configure
 
 N_FOLDS = 5
+TOP_PHRASES = 2000
 
 
 def corpus_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -143,3 +148,31 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mix_sources(corpus_table(spark, sf_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", taken, "source", "copies"
     )
+
+
+def token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How two tokenizers line up on each document, and how usual its links are in the corpus."""
+    a, b = Vocabulary.load(default_name="byte_bpe_50k.json"), PieceModel.load()
+    aligned = align_tokens(corpus_table(spark, sf_dir, "documents"), a, b)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return rate_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of each document's SentencePiece ids and of the text that they decode to."""
+    model = PieceModel.load()
+    encoded = encode_pieces(corpus_table(spark, sf_dir, "documents"), model)
+    return decode_pieces(encoded, model).select(
+        "doc_id",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def top_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most strongly."""
+    phrases = mine_phrases(corpus_table(spark, sf_dir, "documents"))
+    return phrases.where(F.col("rank") <= TOP_PHRASES)

@@ -3,6 +3,7 @@
 import hashlib
 import html
 import re
+import struct
 import zlib
 from collections import Counter
 from statistics import mean
@@ -14,6 +15,7 @@ from hostsieve.llm import queries
 from tests.compare import assert_matches_sql, assert_rows, data_folder
 from tests.helpers import recorded_plans
 from tests.llm import brute_force
+from tests.llm.published_tokenizers import sentence_pieces
 
 
 def column(table: str, key: str, value: str, scale: str = "sf0.001") -> dict:
@@ -114,6 +116,28 @@ def test_source_mix(spark, folder, texts):
         assert abs(taken[source] - target) <= max(r.size for r in result if r.source == source) / 2
 
 
+def test_token_alignment(spark, folder, texts):
+    rated = zip(texts, brute_force.rated_alignments(list(texts.values())))
+    expected = [(doc_id, *r[:3], *r[4:], r[3] and sha256(r[3].encode())) for doc_id, r in rated]
+    assert_rows(queries.token_alignment(spark, folder), expected)
+
+
+def test_piece_round_trip(spark):
+    expected = []
+    for doc_id, text in column("documents", "doc_id", "text", "sf0.01").items():
+        ids = sentence_pieces().encode(text or "", add_bos=True, add_eos=True)
+        packed, decoded = struct.pack(f"<{len(ids)}I", *ids), sentence_pieces().decode(ids)
+        expected.append((doc_id, len(ids), sha256(packed), sha256(decoded.encode())))
+    assert_rows(queries.piece_round_trip(spark, data_folder("sf0.01")), expected)
+
+
+def test_top_collocations(spark):
+    texts, langs = (column("documents", "doc_id", name, "sf0.01") for name in ("text", "lang"))
+    expected = brute_force.collocations(list(zip(texts.values(), langs.values())), 100)
+    assert expected
+    assert_rows(queries.top_collocations(spark, data_folder("sf0.01")), expected)
+
+
 @pytest.mark.parametrize(
     "query", [queries.benchmark_overlap, queries.personal_data_spans, queries.source_mix]
 )
