@@ -44,16 +44,16 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Download all feeds, publish a file for each good one, and open and close alerts."""
     issues, downloads = alert_table(spark, f"{args.state}/alerts"), f"{args.state}/downloads"
-    report = refresh.fetch_and_publish(
-        args.registry, args.lists, issues, args.run_id, args.at, downloads, notify=args.notify
-    )
+    recorded = args.recorded and spark.read.schema(schemas.HTTP_RESPONSES).parquet(args.recorded)
+    run = args.registry, args.lists, issues, args.run_id, args.at, downloads
+    report = refresh.fetch_and_publish(*run, notify=args.notify, recorded=recorded)
     _print(report.where(F.col("problem").isNotNull()))
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a selection of list files into one JSON ruleset."""
     rulesets.build_ruleset(
-        spark, args.selection, args.lists, args.registry, args.output, _publisher(args)
+        spark, args.selection, args.lists, args.registry, args.output, _publisher(args), args.parts
     )
 
 
@@ -83,8 +83,8 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
 def _presets(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a ruleset for every usable preset from a store."""
     presets, registry = read_presets(spark, args.presets), read_registry(spark, args.registry)
-    store = ListStore(spark, args.store)
-    _print(rulesets.publish_presets(store, presets, registry, args.output, _publisher(args)))
+    store, publisher = ListStore(spark, args.store), _publisher(args)
+    _print(rulesets.publish_presets(store, presets, registry, args.output, publisher, args.parts))
 
 
 def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -97,7 +97,7 @@ def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a store current from arriving feed versions."""
     arrivals = Arrivals(args.versions, args.checkpoint, every=args.every)
-    keep_store_current(arrivals, ListStore(spark, args.store), args.registry)
+    keep_store_current(arrivals, ListStore(spark, args.store), args.registry, args.notify)
 
 
 def _rollback(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -152,6 +152,8 @@ def _parser() -> argparse.ArgumentParser:
         "--report": {"help": "also keep the rejected feeds in this Parquet table"},
         "--notify": {"help": "whom new alerts mention, such as @maintainer"},
         "--every": {"help": "keep running and look for new files this often, such as '1 minute'"},
+        "--parts": {"action": "store_true", "help": "write ordered parts into a new folder"},
+        "--recorded": {"help": "Parquet table of responses that stands in for the network"},
         "--save": {"help": "write the whole result to this new Parquet folder"},
         "--author": {"default": Publisher.author, "help": "who provides the ruleset"},
         "--copyright": {"default": Publisher.copyright, "help": "the ruleset's copyright note"},
@@ -160,14 +162,14 @@ def _parser() -> argparse.ArgumentParser:
     publisher = "--author --copyright --source"
     commands = {
         "refresh": (_refresh, "registry lists --feeds --at --report"),
-        "publish": (_publish, "registry lists state run_id --at --notify"),
-        "merge": (_merge, f"selection lists registry output {publisher}"),
+        "publish": (_publish, "registry lists state run_id --at --notify --recorded"),
+        "merge": (_merge, f"selection lists registry output --parts {publisher}"),
         "import": (_import, "lists store"),
         "export": (_export, "store lists"),
         "daily": (_daily, "registry store run_id --feeds --at --notify"),
-        "presets": (_presets, f"presets store registry output {publisher}"),
+        "presets": (_presets, f"presets store registry output --parts {publisher}"),
         "serve": (_serve, f"requests store registry output {publisher}"),
-        "follow": (_follow, "versions store checkpoint --registry --every"),
+        "follow": (_follow, "versions store checkpoint --registry --notify --every"),
         "rollback": (_rollback, "versions store moment"),
         "query": (_query, "name tables --save"),
     }

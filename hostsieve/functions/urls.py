@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from hostsieve.functions.hosts import lower_ascii
 
+# The five parts of an address in RFC 3986, each with its delimiter.
+_PARTS = r"(?s)\A([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?"
+
 
 def form_decode(text: Column) -> Column:
     """Decode as browsers do: `+` is a space, a stray `%` stays, bad bytes become U+FFFD."""
@@ -25,3 +28,38 @@ def query_parameter(url: Column, key: str) -> Column:
 def url_host(url: Column) -> Column:
     """The lower-cased host after the first `://`; empty if there is none."""
     return lower_ascii(F.regexp_extract(url, "://([^/:?#]*)", 1))
+
+
+def resolve(base: Column, reference: Column) -> Column:
+    """The address that a reference means at `base`, by RFC 3986. Nothing else is normalized.
+
+    A base without a scheme is taken as HTTP.
+    """
+    base = F.when(base.contains("://"), base).otherwise(F.concat(F.lit("http://"), base))
+    scheme, authority, path, query, fragment = _parts(reference)
+    base_scheme, base_authority, base_path, base_query, _ = _parts(base)
+    leaves_host = (scheme != "") | (authority != "")
+    keeps_path = ~leaves_host & (path == "")
+    folder = F.when(base_path == "", "/").otherwise(F.regexp_extract(base_path, r"(?s)\A.*/", 0))
+    whole_path = F.when(leaves_host | path.startswith("/"), path).otherwise(F.concat(folder, path))
+    return F.concat(
+        F.when(scheme == "", base_scheme).otherwise(scheme),
+        F.when(leaves_host, authority).otherwise(base_authority),
+        F.when(keeps_path, base_path).otherwise(_without_dot_segments(whole_path)),
+        F.when(keeps_path & (query == ""), base_query).otherwise(query),
+        fragment,
+    )
+
+
+def _parts(url: Column) -> list[Column]:
+    return [F.regexp_extract(url, _PARTS, group) for group in range(1, 6)]
+
+
+def _without_dot_segments(path: Column) -> Column:
+    def step(kept: Column, segment: Column) -> Column:
+        up = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
+        down = F.array_append(kept, segment)
+        return F.when(segment == ".", kept).when(segment == "..", up).otherwise(down)
+
+    segments = F.split(F.regexp_replace(path, r"/\.\.?\z", "$0/"), "/")
+    return F.array_join(F.aggregate(segments, F.array().cast("array<string>"), step), "/")

@@ -48,27 +48,26 @@ def action(raises: Column, is_open: Column) -> Column:
     return F.when(raises & is_open, "suppress").when(raises, "open").when(is_open, "close")
 
 
+def evidence() -> Column:
+    """What went wrong, by the row's `kind`: its `http_status`, or its `samples` line by line."""
+    status = F.col("http_status").cast("string")
+    return F.when(F.col("kind") == "fetch", status).otherwise(F.array_join("samples", "\n"))
+
+
 def body(notify: str | None = None) -> Column:
     """The text of a new alert, which may mention someone to `notify`.
 
     It is made from `list_name`, `kind`, `url`, `http_status` and `samples`; nulls are left out.
     """
-
-    def line(label: str, value: Column) -> Column:
-        return F.concat(F.lit(label), value.cast("string"))
-
     is_fetch = F.col("kind") == "fetch"
     problem = F.when(is_fetch, " could not be downloaded.").otherwise(" is no plain domain list.")
-    evidence = F.when(is_fetch, line("HTTP status: ", F.col("http_status"))).otherwise(
-        line("First invalid lines:\n", F.array_join("samples", "\n"))
-    )
     return F.concat_ws(
         "\n",
         F.concat(F.lit("The feed of "), "list_name", problem),
-        line("URL: ", F.col("url")),
-        evidence,
+        F.concat(F.lit("URL: "), "url"),
+        F.concat(F.when(is_fetch, "HTTP status: ").otherwise("First invalid lines:\n"), evidence()),
         F.lit("Its last good version, if there is one, stays published."),
-        line("For the attention of ", F.lit(notify)),
+        F.concat(F.lit("For the attention of "), F.lit(notify).cast("string")),
     )
 
 
@@ -109,21 +108,61 @@ def describe(
 
 def history(run_log: DataFrame) -> DataFrame:
     """Every action that deciding run after run would have taken, starting with no alert open."""
-    verdict = F.col("verdict")
-    leaves_open = {
-        kind: F.when(verdict == raised_by, True).when(verdict == "ok", False)
-        for kind, (raised_by, _) in KINDS.items()
-    }
-    runs = with_preceding(_relevant(run_log), ["list_name"], RUN_ORDER, last=leaves_open)
-    was_open = F.coalesce(*(F.when(F.col("kind") == k, F.col(k)) for k in KINDS), F.lit(False))
     return (
-        per_kind(runs)
-        .withColumn("action", action(F.col("raises"), was_open))
+        _steps(_relevant(run_log))
+        .withColumn("action", action(F.col("raises"), F.col("was_open").eqNullSafe(True)))
         .where(F.col("action").isNotNull())
         .select("list_name", "kind", "run_id", "run_ts", "action")
     )
 
 
+def notices(
+    runs: DataFrame, issues: DataFrame, sources: DataFrame, notify: str | None = None
+) -> DataFrame:
+    """One row for each alert that distinct runs open or close, given the tracker's `issues`.
+
+    Runs have a `verdict`, an `http_status` and `samples`, and `sources` each list's `url`. An
+    opening has whom to `notify`, `url`, `evidence` and the whole message as `body`; a closing has
+    its `note`. The two notices of one alert have the same `stretch`, which is 0 for the closing of
+    an alert that was open before.
+    """
+    open_titles = issues.where(F.col("state") == "open").select("title", "state").distinct()
+    was_open = F.coalesce("was_open", F.col("state").isNotNull())
+    changes = (
+        lookup_join(_steps(runs), open_titles, "title", "left")
+        .withColumn("action", action(F.col("raises"), was_open))
+        .where(F.col("action").isin("open", "close"))
+    )
+    on_opening = {
+        "notify": F.lit(notify).cast("string"),
+        "url": F.col("url"),
+        "evidence": evidence(),
+        "body": body(notify),
+    }
+    return lookup_join(changes, sources.select("list_name", "url"), "list_name", "left").select(
+        *("list_name", "kind", "run_id", "run_ts", "action", "title", "stretch"),
+        *(F.when(F.col("raises"), value).alias(name) for name, value in on_opening.items()),
+        F.when(~F.col("raises"), closing_note()).alias("note"),
+    )
+
+
+def changed_issues(issues: DataFrame, notices: DataFrame) -> DataFrame:
+    """The `issues` that notices close, and those that they open and may close again."""
+    closings = notices.where(F.col("action") == "close").select(
+        "title", "stretch", F.col("run_ts").alias("closed_at"), F.col("note").alias("closing_note")
+    )
+    openings = notices.where(F.col("action") == "open").selectExpr(
+        "title", "stretch", "body", "run_ts AS opened_at", "run_id AS opened_run_id"
+    )
+    still_open = issues.where(F.col("state") == "open").drop("closed_at", "closing_note")
+    closed = lookup_join(still_open, closings.where(F.col("stretch") == 0), "title")
+    return (
+        openings.join(closings, ["title", "stretch"], "left")
+        .unionByName(closed, allowMissingColumns=True)
+        .withColumn("state", F.when(F.col("closed_at").isNull(), "open").otherwise("closed"))
+    )
+
+
 def with_stretch(runs: DataFrame) -> DataFrame:
     """Add to distinct runs their `stretch`: a list's failures up to and including its next `ok`."""
     succeeded = (F.col("verdict") == "ok").cast("bigint")
@@ -147,6 +186,19 @@ def lifespans(run_log: DataFrame) -> DataFrame:
     )
 
 
+def _steps(runs: DataFrame) -> DataFrame:
+    """`per_kind`, with the `stretch` and, if an earlier run tells, whether the alert `was_open`."""
+    verdict = F.col("verdict")
+    leaves_open = {
+        kind: F.when(verdict == raised_by, True).when(verdict == "ok", False)
+        for kind, (raised_by, _) in KINDS.items()
+    }
+    successes = {"stretch": (verdict == "ok").cast("bigint")}
+    in_order = with_preceding(runs, ["list_name"], RUN_ORDER, last=leaves_open, total=successes)
+    was_open = F.coalesce(*(F.when(F.col("kind") == kind, F.col(kind)) for kind in KINDS))
+    return per_kind(in_order).withColumn("was_open", was_open)
+
+
 def _relevant(run_log: DataFrame) -> DataFrame:
     verdicts = ["ok", *(raised_by for raised_by, _ in KINDS.values())]
     runs = run_log.select("list_name", *RUN_ORDER, "verdict")

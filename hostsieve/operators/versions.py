@@ -66,6 +66,13 @@ def later_than(runs: DataFrame, marks: DataFrame) -> DataFrame:
     return marked.where(mark.isNull() | (F.struct(*RUN_ORDER) > mark)).drop("mark")
 
 
+def not_overtaken(runs: DataFrame) -> DataFrame:
+    """The distinct runs that were received before any later run of their list."""
+    run, latest = F.struct(*RUN_ORDER), F.col("latest")
+    seen = with_preceding(runs, ["list_name"], ["received_at", *RUN_ORDER], highest={"latest": run})
+    return seen.where(latest.isNull() | (run > latest)).drop("latest")
+
+
 def entries_of(versions: DataFrame, chosen: DataFrame) -> DataFrame:
     """`list_name` and `domain` of the chosen versions, once per copy of a version."""
     picked = versions.join(chosen.select(*VERSION), VERSION, "left_semi")

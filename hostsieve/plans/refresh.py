@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostsieve.operators import alerts, feeds, published
+from hostsieve.operators import alerts, feeds, published, versions
 from hostsieve.operators.registry import provenance
 from hostsieve.scale.scratch import materialize, result_only, scratch_folder, scratch_scope
 from hostsieve.session import configure
@@ -36,6 +36,13 @@ class Downloads:
         fetches = downloads.download_feeds(registry, folder, transport)
         return cls(fetches, downloads.read_feed_lines(registry.sparkSession, folder, fetches))
 
+    @classmethod
+    def replay(cls, registry: DataFrame, folder: str, responses: DataFrame) -> "Downloads":
+        """`fetch` with a table of recorded responses in place of the network."""
+        stored = downloads.replay_feeds(registry, responses, folder)
+        bodies = stored.where(F.col("http_status") == 200).select("list_name", "body")
+        return cls(stored.drop("body"), versions.split_lines(bodies))
+
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Downloads":
         """Take the `NAME.txt` files of a folder as the downloads; any other feed has failed."""
@@ -118,18 +125,23 @@ def fetch_and_publish(
     download_folder: str,
     transport: downloads.Transport = http_get,
     notify: str | None = None,
+    recorded: DataFrame | None = None,
 ) -> DataFrame:
     """The whole unattended run: download, validate, publish list files, and reconcile alerts.
 
     Returns each source's `verdict`, and the `problem` that kept it from getting a new file. Files
     come first, so an alert closes only once its list is back. The run's downloads are kept below
     `download_folder`, so a restart with its `run_id` judges the same bytes and repeats nothing.
+    If `recorded` responses are given, they stand in for the network.
     """
-    spark = configure(issues.spark)
+    spark, own_folder = configure(issues.spark), f"{download_folder}/run-{run_id}"
 
     def job() -> DataFrame:
         registry = read_registry(spark, registry_file)
-        fetched = Downloads.fetch(registry, f"{download_folder}/run-{run_id}", transport)
+        if recorded is None:
+            fetched = Downloads.fetch(registry, own_folder, transport)
+        else:
+            fetched = Downloads.replay(registry, own_folder, recorded)
         run = Run(registry, fetched, run_at, run_id, notify)
         report = _publish_files(run, list_folder)
         before = issues.read(before=run.label)

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from hostsieve.errors import SelectionRejected
 from hostsieve.operators import merge, presets, requests
 from hostsieve.plans.refresh import Run, refresh_store
-from hostsieve.scale.scratch import materialize, scratch_scope
+from hostsieve.scale.scratch import materialize, scratch_folder, scratch_scope
 from hostsieve.session import configure, one_row
 from hostsieve.settings import Publisher
 from hostsieve.sources.config import read_registry
 from hostsieve.sources.list_files import read_selected_entries
-from hostsieve.sources.paths import split_path
 from hostsieve.sources.rulesets import write_ruleset, write_rulesets
 from hostsieve.sources.store import ListStore
+from hostsieve.sources.text_parts import join_document, join_documents
 
 
 def check_selection(spark: SparkSession, selection: str) -> list[str]:
@@ -30,24 +30,28 @@ def build_ruleset(
     selection: str,
     list_folder: str,
     registry_file: str,
-    output_file: str,
+    output: str,
     publisher: Publisher = Publisher(),
+    in_parts: bool = False,
 ) -> None:
     """Merge the selected list files into one JSON ruleset that credits their licences.
 
-    Nothing is written if the selection is rejected (`SelectionRejected`), the registry is unusable
-    (`ConfigError`) or a list has no file (`ListsMissing`); they are checked in that order.
+    `output` is a file or, for a ruleset that stays `in_parts`, a new folder. Nothing is written if
+    the selection is rejected (`SelectionRejected`), the registry is unusable (`ConfigError`) or a
+    list has no file (`ListsMissing`); they are checked in that order.
     """
     names = check_selection(configure(spark), selection)
-    folder, name = split_path(output_file)
-    asked = one_row(spark, F.lit(name).alias("file_name"), F.lit(names).alias("lists"))
+    asked = one_row(spark, F.lit(names).alias("lists"))
     with scratch_scope(spark):
         registry = read_registry(spark, registry_file)
+        parts = output if in_parts else f"{scratch_folder(spark, 'ruleset')}/parts"
         write_ruleset(
             merge.ruleset_headers(asked, merge.select_lists(registry, names), publisher),
             read_selected_entries(spark, list_folder, names),
-            folder,
+            parts,
         )
+        if not in_parts:
+            join_document(spark, parts, output)
 
 
 def publish_presets(
@@ -56,8 +60,9 @@ def publish_presets(
     registry: DataFrame,
     output_folder: str,
     publisher: Publisher = Publisher(),
+    in_parts: bool = False,
 ) -> DataFrame:
-    """Write `preset-ID.json` for each usable preset.
+    """Write `preset-ID.json` for each usable preset, or else its parts into a new folder.
 
     Returns every preset with its `file_name`, or with the `error` and `detail` that rule it out.
     """
@@ -67,11 +72,15 @@ def publish_presets(
     usable = report.where(F.col("error").isNull()).select("file_name", "lists")
     members = requests.members(usable)
     entries = store.entries(merge.select_lists(manifest, members))
-    write_rulesets(
-        merge.ruleset_headers(usable, registry, publisher),
-        merge.merge_selections(entries, members, "file_name"),
-        output_folder,
-    )
+    with scratch_scope(store.spark):
+        parts = output_folder if in_parts else f"{scratch_folder(store.spark, 'rulesets')}/parts"
+        write_rulesets(
+            merge.ruleset_headers(usable, registry, publisher),
+            merge.merge_selections(entries, members, "file_name"),
+            parts,
+        )
+        if not in_parts:
+            join_documents(store.spark, parts, output_folder)
     return report.select("preset_id", "preset", "file_name", "error", "detail")
 
 

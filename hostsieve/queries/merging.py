@@ -94,7 +94,7 @@ JOIN entries USING (list_name) GROUP BY ALL"""
 
 
 def ruleset_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each usable preset's ruleset from the published lists, and read the rules back."""
+    """Write each usable preset's ruleset as ordered parts, and read the rules back."""
     data = Dataset(spark, data_dir)
     usable = presets.check(data.presets, data.published).where(F.col("error").isNull())
     documents = materialize(
@@ -105,7 +105,7 @@ def ruleset_export(spark: SparkSession, data_dir: str) -> DataFrame:
         merge.merge_selections(data.entries, requests.members(documents), "file_name"),
         data.output("rulesets"),
     )
-    return rulesets.read_rules(spark, data.output("rulesets"))
+    return rulesets.read_rules(spark, data.output("rulesets"), in_parts=True)
 
 
 RULESET_EXPORT_SQL = f"""WITH {views.ENTRIES}, {views.PUBLISHED}, {views.PRESETS}

@@ -7,6 +7,18 @@ from hostsieve.operators import feeds
 from hostsieve.queries import views
 from hostsieve.queries.configuration import REGISTRY_LINT_SQL
 from hostsieve.queries.dataset import Dataset
+from hostsieve.sources import downloads
+
+
+def feed_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow every source through the recorded responses, and store its status and body."""
+    data = Dataset(spark, data_dir)
+    stored = downloads.replay_feeds(data.registry, data.http_responses, data.output("feeds"))
+    return stored.select("list_name", "url", "http_status", "n_bytes", "error")
+
+
+FEED_FETCH_SQL = f"""WITH RECURSIVE {views.DOWNLOADS}
+SELECT list_name, url, http_status, strlen(body) AS n_bytes, error FROM downloads"""
 
 
 def line_classify(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import string
 
+from hostsieve.operators import redirects
 from hostsieve.queries.dataset import RUN_AT
 
 RUN_TIME = f"TIMESTAMPTZ '{RUN_AT.isoformat()}'"
@@ -79,6 +80,34 @@ sources AS (
     SELECT * FROM registry WHERE list_name IS NOT NULL
     QUALIFY pos = max(pos) OVER (PARTITION BY list_name))"""
 
+# Needs RECURSIVE. Locations with dot segments are beyond it.
+DOWNLOADS = f"""{SOURCES},
+answers AS (
+    SELECT *, coalesce(http_status IN (301, 302, 303, 307, 308) AND location <> '', false) AS moves,
+           if(contains(url, '://'), url, 'http://' || url) AS base
+    FROM http_responses),
+hops AS (
+    SELECT list_name, url AS start, url, 0 AS n, 0::BIGINT AS spent FROM sources
+    UNION ALL
+    SELECT list_name, start,
+           CASE WHEN regexp_matches(location, '^[A-Za-z][A-Za-z0-9+.-]*:') THEN ''
+                WHEN location LIKE '//%' THEN regexp_extract(base, '^[^/]*')
+                WHEN location LIKE '/%' THEN regexp_extract(base, '^[^/]*//[^/?]*')
+                ELSE regexp_extract(base, '^[^?]*/') END || location,
+           n + 1, spent + header_ms + body_ms
+    FROM hops JOIN answers USING (url) WHERE moves AND n < 50),
+downloads AS (
+    SELECT list_name, start AS url,
+           CASE WHEN start IS NULL THEN '{redirects.NO_URL}'
+                WHEN moves THEN '{redirects.TOO_MANY_REDIRECTS}'
+                WHEN base IS NULL THEN '{redirects.UNREACHABLE}'
+                WHEN a.http_status IS NULL THEN '{redirects.BROKEN_OFF}'
+                WHEN spent + header_ms + body_ms > 120000 THEN '{redirects.TIMED_OUT}' END AS error,
+           if(error IS NULL, a.http_status, NULL) AS http_status,
+           if(error IS NULL, coalesce(a.body, ''), NULL) AS body
+    FROM hops LEFT JOIN answers a USING (url) WHERE {legal("list_name")}
+    QUALIFY n = max(n) OVER (PARTITION BY list_name))"""
+
 CREDITS = """
 credits AS (
     SELECT list_name, coalesce(nullif(full_name, ''), list_name) AS name, license, license_url

@@ -28,6 +28,17 @@ def lookup_join(
     return facts.join(lookup.coalesce(_MOST_PARTITIONS), on, how)
 
 
+def among(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows whose value in a column is one of those in `wanted`.
+
+    A few values become a filter, by which Spark skips partitions, files and pages.
+    """
+    values = wanted.select(column).distinct()
+    if len(few := values.take(PUSHED_KEYS + 1)) <= PUSHED_KEYS:
+        return rows.where(F.col(column).isin([value for (value,) in few]))
+    return lookup_join(rows, values, column, "left_semi").select(*rows.columns)
+
+
 def measured_join(
     facts: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:

@@ -39,31 +39,37 @@ def with_preceding(
     order: Sequence[str],
     last: Mapping[str, Column] | None = None,
     total: Mapping[str, Column] | None = None,
+    highest: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add values taken from the strictly earlier rows of each row's group.
 
     Each entry of `last` adds the latest non-null value of its expression, or null.
     Each entry of `total` adds the sum of its expression, or 0.
+    Each entry of `highest` adds the greatest value of its expression, or null.
     """
-    last, total = last or {}, total or {}
-    sliced = _slice(rows.withColumns({**last, **total}), keys, order)
+    last, total, highest = last or {}, total or {}, highest or {}
+    added = {**last, **total, **highest}
+    sliced = _slice(rows.withColumns(added), keys, order)
+
+    def in_any_order(name: str) -> Column:
+        return F.sum(name) if name in total else F.max(name)
 
     def running(name: str, window: WindowSpec) -> Column:
-        combine = F.last(name, ignorenulls=True) if name in last else F.sum(name)
+        combine = F.last(name, ignorenulls=True) if name in last else in_any_order(name)
         return combine.over(_before(window))
 
     def whole_slice(name: str) -> Column:
         place = F.when(F.col(name).isNotNull(), F.col("_row"))
-        return (F.max_by(name, place) if name in last else F.sum(name)).alias(name)
+        return (F.max_by(name, place) if name in last else in_any_order(name)).alias(name)
 
     across = Window.partitionBy(*keys).orderBy("_slice")
     within = Window.partitionBy(*keys, "_slice").orderBy("_row")
-    summaries = sliced.groupBy(*keys, "_slice").agg(*map(whole_slice, (*last, *total)))
+    summaries = sliced.groupBy(*keys, "_slice").agg(*map(whole_slice, added))
     # Only a group that continues from an earlier slice carries anything in: one per slice at most.
     carried = summaries.select(
         *keys,
         "_slice",
-        F.struct(*(running(name, across).alias(name) for name in (*last, *total))).alias("_carry"),
+        F.struct(*(running(name, across).alias(name) for name in added)).alias("_carry"),
         F.lag("_slice").over(across).alias("_continues"),
     ).where(F.col("_continues").isNotNull())
 
@@ -75,6 +81,7 @@ def with_preceding(
             (F.coalesce(running(name, within), zero) + F.coalesce(carry[name], zero)).alias(name)
             for name in total
         ),
+        *(F.greatest(running(name, within), carry[name]).alias(name) for name in highest),
     )
 
 

@@ -8,6 +8,9 @@ MAX_LISTS = 20
 SAMPLE_LINES = 5
 # How long one download may take, redirects included.
 DOWNLOAD_SECONDS = 120
+# The statuses that send a download on to another address, and how often they may.
+REDIRECT_STATUSES = (301, 302, 303, 307, 308)
+MAX_REDIRECTS = 50
 
 
 @dataclass(frozen=True)

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from hostsieve.errors import StorageFailed
 from hostsieve.functions.text import is_legal_name, without_crs
+from hostsieve.operators.redirects import NO_URL, final_responses
 from hostsieve.operators.registry import current_sources
 from hostsieve.scale.joins import lookup_join
-from hostsieve.scale.scratch import materialize
+from hostsieve.scale.scratch import materialize, scratch_scope
 from hostsieve.session import parallelism
 from hostsieve.settings import DOWNLOAD_SECONDS
 from hostsieve.sources import text_reader
@@ -30,6 +31,7 @@ from hostsieve.sources.tasks import Batches
 FEED_SUFFIX = ".txt"
 ERROR_SUFFIX = ".error"
 FETCHES = "list_name STRING, url STRING, http_status INT, n_bytes BIGINT, error STRING"
+REPLAYED = f"{FETCHES}, final_url STRING, n_redirects INT, body STRING"
 
 _DOWNLOADS_PER_TASK = 4
 _RESULT = pa.schema(
@@ -72,12 +74,12 @@ def download_feeds(
     """
     spark = registry.sparkSession
     folder = Folder.at(spark, path)
-    sources = current_sources(registry, "url").where(is_legal_name(F.col("list_name")))
+    sources = _legal_sources(registry)
     with folder.staging() as staging:
 
         def download(source: dict) -> dict:
             if not source["url"]:
-                return {**source, "error": "the source has no URL"}
+                return {**source, "error": NO_URL}
             draft = unique_name()
             with staging.create(draft) as file:
                 try:
@@ -100,6 +102,21 @@ def download_feeds(
         return results.append(spread.mapInArrow(download_all, FETCHES), "downloads")
 
 
+def replay_feeds(
+    registry: DataFrame, responses: DataFrame, path: str, seconds: float = DOWNLOAD_SECONDS
+) -> DataFrame:
+    """`download_feeds` with a table of recorded `responses` in place of the network.
+
+    Bodies are rows already, so the stored results have each unchanged `body` beside its status.
+    """
+    results = AppendTable(registry.sparkSession, f"{path}/replayed", REPLAYED)
+    if not results.commits():
+        with scratch_scope(results.spark):
+            answered = final_responses(_legal_sources(registry), responses, seconds)
+            results.append(answered.withColumn("n_bytes", F.octet_length("body")), "downloads")
+    return results.read()
+
+
 def read_feed_lines(spark: SparkSession, path: str, fetches: DataFrame | None = None) -> DataFrame:
     """`list_name`, `line_no` and `line` of every feed in a folder, CRs and all.
 
@@ -147,6 +164,10 @@ def take_stock(registry: DataFrame, path: str) -> DataFrame:
     )
 
 
+def _legal_sources(registry: DataFrame) -> DataFrame:
+    return current_sources(registry, "url").where(is_legal_name(F.col("list_name")))
+
+
 def _stem() -> Column:
     fits = F.length("list_name") + len(ERROR_SUFFIX) <= MAX_NAME_BYTES
     hashed = F.concat(F.lit("long."), F.sha2("list_name", 256))

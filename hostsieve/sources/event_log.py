@@ -1,93 +1,75 @@
-"""A Parquet table of events, partitioned by day, of which a batch reads only what it touches."""
+"""A Parquet table of events, partitioned by time, of which a batch reads only what it touches."""
 
-from collections import defaultdict
+from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hostsieve.errors import HostsieveError
-from hostsieve.scale.joins import PUSHED_KEYS
+from hostsieve.scale.joins import among
+from hostsieve.scale.scratch import materialize
 from hostsieve.session import no_rows
-from hostsieve.sources.paths import child_names, hadoop_path, unique_name
+from hostsieve.sources.paths import exists
 
-
-def day_number(moment: Column | str) -> Column:
-    """The UTC day of a moment, counted from 1970."""
-    return F.floor(F.unix_seconds(moment) / 86_400)
+HOURLY, DAILY = timedelta(hours=1), timedelta(days=1)
 
 
+@dataclass(frozen=True)
 class EventLog:
-    """Events in folders `day=NUMBER/LABEL`. Writing a label again only adds the days it lacks."""
+    """Events in partitions `period=NUMBER/label=LABEL`, in files that are sorted by `key`.
+
+    Periods are counted from 1970 in UTC. The label names the run or micro-batch that wrote a
+    partition, so that a replay overwrites its own partitions and no others.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str, key: str):
-        self.spark = spark
-        self.path = path
-        self.schema = StructType.fromDDL(schema)
-        self._time_column = time_column
-        self._key = key
+    spark: SparkSession
+    path: str
+    schema: str
+    time_column: str
+    key: str
+    period: timedelta = DAILY
+
+    def period_of(self, moment: Column | str) -> Column:
+        """The number of the `period` that holds a moment."""
+        return F.floor(F.unix_seconds(moment) / self.period.total_seconds()).alias("period")
 
     def append(self, events: DataFrame, label: str) -> DataFrame:
-        """Add events and return them as stored. Files are sorted by the key."""
-        staging = f"{self.path}/.staging-{unique_name()}"
-        filesystem, staged = hadoop_path(self.spark, staging)
-        try:
-            dated = events.to(self.schema).withColumn("day", day_number(self._time_column))
-            dated.sortWithinPartitions("day", self._key).write.partitionBy("day").parquet(staging)
-            days = child_names(self.spark, staging, "day=")
-            for day in days:
-                target = hadoop_path(self.spark, f"{self.path}/{day}/{label}")[1]
-                filesystem.mkdirs(target.getParent())
-                written = hadoop_path(self.spark, f"{staging}/{day}")[1]
-                if not (filesystem.exists(target) or filesystem.rename(written, target)):
-                    raise HostsieveError(f"could not commit {target}")
-        finally:
-            filesystem.delete(staged, True)
-        return self._scan([f"{self.path}/{day}/{label}" for day in days])
+        """Store events under a label and return them."""
+        events = events.to(StructType.fromDDL(self.schema))
+        placed = events.select("*", self.period_of(self.time_column), F.lit(label).alias("label"))
+        placed = materialize(placed)
+        (
+            placed.hint("rebalance", "period")
+            .sortWithinPartitions("period", "label", self.key)
+            .write.option("partitionOverwriteMode", "dynamic")
+            .parquet(self.path, mode="overwrite", partitionBy=["period", "label"])
+        )
+        return placed.drop("period", "label")
 
     def read(self) -> DataFrame:
         """All events."""
-        return self._read_days(self.days())
+        return self._scan().drop("period", "label")
 
-    def read_days_of(self, rows: DataFrame, moment: str, without: str | None = None) -> DataFrame:
-        """The events of the days of some rows' `moment`, `without` those of one label."""
-        days = rows.select(day_number(moment)).distinct().collect()
-        return self._read_days([day for (day,) in days], without)
+    def read_periods(self, wanted: DataFrame, without: str) -> DataFrame:
+        """The events of each wanted `period`, `without` those of one label."""
+        earlier = self._scan().where(F.col("label") != without)
+        return among(earlier, wanted, "period").drop("period", "label")
 
-    def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """At least the events of the wanted pairs of key and `day`, which should be materialized.
+    def read_keys(self, wanted: DataFrame, without: str) -> DataFrame:
+        """At least the events of the wanted pairs of key and `period`, `without` those of a label.
 
-        Days that want about as many keys share a scan. Where those are few they are pushed into
-        it, so a late row costs only its own key's events, however far back it reaches.
+        Most keys want only the latest period, so the earlier ones are filtered by key as well.
+        `wanted` should be materialized.
         """
-        by_magnitude = defaultdict(list)
-        for day, n_keys in wanted.groupBy("day").agg(F.count_distinct(self._key)).collect():
-            by_magnitude[min(n_keys, PUSHED_KEYS).bit_length() // 4].append(day)
-        scans = no_rows(self.spark, self.schema)
-        for days in by_magnitude.values():
-            keys = wanted.where(F.col("day").isin(days)).select(self._key).distinct()
-            events, few = self._read_days(days), [key for (key,) in keys.take(PUSHED_KEYS + 1)]
-            if len(few) <= PUSHED_KEYS:
-                events = events.where(F.col(self._key).isin(few))
-            scans = scans.union(events)
-        return scans
-
-    def days(self) -> list[int]:
-        """The days that have events."""
-        names = child_names(self.spark, self.path, "day=")
-        return [int(name.removeprefix("day=")) for name in names]
-
-    def _read_days(self, days: list[int], without: str | None = None) -> DataFrame:
-        return self._scan(
-            [
-                f"{self.path}/day={day}/{label}"
-                for day in days
-                for label in child_names(self.spark, f"{self.path}/day={day}")
-                if label != without
-            ]
-        )
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        events = self._scan().where(F.col("label") != without)
+        is_latest = F.col("period") == F.lit(wanted.agg(F.max("period")).first()[0])
+        reaching_back = wanted.where(~is_latest)
+        earlier = among(among(events, reaching_back, "period"), reaching_back, self.key)
+        return events.where(is_latest).unionByName(earlier).drop("period", "label")
+
+    def _scan(self) -> DataFrame:
+        schema = StructType.fromDDL(f"{self.schema}, period BIGINT, label STRING")
+        if not exists(self.spark, self.path):
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(self.path)

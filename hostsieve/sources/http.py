@@ -1,19 +1,21 @@
-"""One HTTP download under a single deadline that covers redirects, headers and body."""
+"""One HTTP download under a single deadline, from the name lookup to the last byte."""
 
+import base64
 import http.client
 import io
 import socket
 import string
+import threading
 import time
 import urllib.request
 from collections.abc import Callable
+from concurrent.futures import Future
 from contextlib import closing
 from typing import BinaryIO
-from urllib.parse import SplitResult, quote, urljoin, urlsplit
+from urllib.parse import SplitResult, quote, unquote_to_bytes, urljoin, urlsplit
 
-MAX_REDIRECTS = 50
+from hostsieve.settings import MAX_REDIRECTS, REDIRECT_STATUSES
 
-_REDIRECTS = (301, 302, 303, 307, 308)
 _CONNECTIONS = {"http": http.client.HTTPConnection, "https": http.client.HTTPSConnection}
 
 
@@ -25,10 +27,30 @@ class Network:
         return time.monotonic()
 
     def connect(self, url: str, seconds: float) -> socket.socket:
-        """A socket to the server of `url`, tunnelled through the environment's proxy if any."""
+        """A socket to the server of `url`, within `seconds` for all that this takes.
+
+        A name lookup has no timeout, and each of a host's addresses and each step of a handshake
+        gets a new one. So they run in a thread that nobody has to wait for.
+        """
+        attempt: Future[socket.socket] = Future()
+
+        def run() -> None:
+            try:
+                attempt.set_result(self.open(url, seconds))
+            except Exception as failure:
+                attempt.set_exception(failure)
+
+        threading.Thread(target=run, daemon=True).start()
+        try:
+            return attempt.result(seconds)
+        except TimeoutError:
+            attempt.add_done_callback(lambda late: late.exception() or late.result().close())
+            raise TimeoutError("timed out while connecting") from None
+
+    def open(self, url: str, seconds: float) -> socket.socket:
+        """Look the host up, connect and shake hands, through the environment's proxy if any."""
         address = _split(url)
-        kind = _CONNECTIONS[address.scheme]
-        server = address.hostname, address.port or kind.default_port
+        kind, server = _CONNECTIONS[address.scheme], _origin(address)[1:]
         proxy = urllib.request.getproxies().get(address.scheme)
         if proxy and not urllib.request.proxy_bypass(address.hostname):
             connection = kind(_split(proxy).hostname, _split(proxy).port, timeout=seconds)
@@ -42,11 +64,12 @@ class Network:
 def http_get(url: str, body: BinaryIO, seconds: float, network: Network = Network()) -> int:
     """Follow redirects, copy the last response into `body` and return its status.
 
-    Every read waits only for the time that is left, so neither dripped headers nor a stalled body
+    Every step waits only for the time that is left, so neither dripped headers nor a stalled body
     outlast `seconds`. Only HTTP and HTTPS are spoken, so a registry entry cannot read an executor's
-    own files. An address without a scheme is taken as HTTP.
+    own files. An address without a scheme is taken as HTTP. Its `user:password@` is sent as basic
+    authentication, but never with another scheme, host or port.
     """
-    deadline = network.now() + seconds
+    deadline, credentials = network.now() + seconds, {}
 
     def seconds_left() -> float:
         if (left := deadline - network.now()) < 0:
@@ -57,10 +80,13 @@ def http_get(url: str, body: BinaryIO, seconds: float, network: Network = Networ
         address = _split(url)
         if address.scheme not in _CONNECTIONS or not address.hostname:
             raise ValueError("not an HTTP address")
+        if address.username is not None:
+            credentials[_origin(address)] = f"{address.username}:{address.password or ''}"
         with closing(network.connect(url, seconds_left())) as connected:
-            response = _request(address, _TimedSocket(connected, seconds_left))
+            timed = _TimedSocket(connected, seconds_left)
+            response = _request(address, timed, credentials.get(_origin(address)))
             location = response.getheader("Location")
-            if response.status in _REDIRECTS and location:
+            if response.status in REDIRECT_STATUSES and location:
                 url = urljoin(address.geturl(), location.encode("latin-1").decode(errors="replace"))
                 continue
             while chunk := response.read1(1 << 16):
@@ -92,14 +118,23 @@ class _TimedSocket(io.RawIOBase):
         return io.BufferedReader(_TimedSocket(self._connected, self._seconds_left))
 
 
-def _request(address: SplitResult, timed: _TimedSocket) -> http.client.HTTPResponse:
+def _request(
+    address: SplitResult, timed: _TimedSocket, credentials: str | None
+) -> http.client.HTTPResponse:
     connection = http.client.HTTPConnection(address.hostname, address.port or 80)
     connection.sock = timed
     target = (address.path or "/") + (f"?{address.query}" if address.query else "")
     headers = {"User-Agent": "hostsieve", "Connection": "close"}
+    if credentials:
+        headers["Authorization"] = b"Basic " + base64.b64encode(unquote_to_bytes(credentials))
     connection.request("GET", quote(target, safe=string.punctuation), headers=headers)
     return connection.getresponse()
 
 
+def _origin(address: SplitResult) -> tuple[str, str, int]:
+    port = address.port or _CONNECTIONS[address.scheme].default_port
+    return address.scheme, address.hostname, port
+
+
 def _split(url: str) -> SplitResult:
     return urlsplit(url if "://" in url else f"http://{url}")

@@ -1,7 +1,8 @@
 """Access to whatever file system a path is on, from the job and from its tasks."""
 
+import shutil
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -22,6 +23,12 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple:
     return filesystem, filesystem.makeQualified(location)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at a path."""
+    filesystem, qualified = hadoop_path(spark, path)
+    return filesystem.exists(qualified)
+
+
 def child_names(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
     """The sorted names in a folder that start with `prefix`; none if there is no such folder."""
     filesystem, root = hadoop_path(spark, path)
@@ -69,6 +76,16 @@ class Folder:
         """Open a new file for writing."""
         return self.filesystem.open_output_stream(self.path(name), compression=None)
 
+    def concatenate(self, source: "Folder", names: Sequence[str], without_last: int = 0) -> str:
+        """Copy files, `without_last` bytes of the last, into one new file here; return its path."""
+        draft = unique_name()
+        with self.create(draft) as output:
+            for name in names:
+                with source.open(name) as file:
+                    n_bytes = file.size() - without_last * (name == names[-1])
+                    shutil.copyfileobj(file.get_stream(0, n_bytes), output)
+        return self.path(draft)
+
     def take(self, finished_path: str, name: str) -> None:
         """Move a finished file into the folder, in place of any earlier one of that name.
 

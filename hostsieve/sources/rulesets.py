@@ -1,11 +1,17 @@
-"""Firewall rulesets as JSON documents: an indented header, then one rule per line."""
+"""Firewall rulesets as JSON documents: an indented header, then one rule per line.
+
+Documents are written as ordered parts; `text_parts` can join those into single files. Every rule
+ends in a comma except the last, which is therefore found first and made part of the tail.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostsieve.functions.jsontext import member, parse, quoted, quoted_name
 from hostsieve.operators.merge import RULE_ACTION, RULE_PROCESS
-from hostsieve.sources import text_reader, text_writer
+from hostsieve.scale.joins import lookup_join
+from hostsieve.scale.scratch import materialize, scratch_scope
+from hostsieve.sources import text_parts, text_reader
 
 _RULES_START = '  "rules": ['
 _RULE_START = '    { "action": '
@@ -14,28 +20,35 @@ _RULE = "action STRING, process STRING, `remote-domains` STRING"
 
 
 def write_rulesets(headers: DataFrame, domains: DataFrame, path: str) -> None:
-    """Write one document per header into a folder, with a rule for each of its distinct domains.
+    """Write the parts of one document per header, with a rule for each of its distinct domains.
 
     Both tables have `file_name`; `headers` also has the columns of `merge.ruleset_headers`.
     A header without domains gives a valid document with no rules.
     """
-    rules = domains.select("file_name", "domain").distinct()
-    text_writer.write_files(path, _documents(headers), rules, ["domain"], _rule(), separator=",")
+    with scratch_scope(headers.sparkSession):
+        rules = materialize(domains.select("file_name", "domain").distinct())
+        lasts = rules.groupBy("file_name").agg(F.max("domain").alias("last"))
+        headers = materialize(headers.join(lasts, "file_name", "left"))
+        rules = lookup_join(rules, headers.select("file_name", "last"), "file_name")
+        _write(path, headers, rules, F.col("last"), "file_name")
 
 
 def write_ruleset(header: DataFrame, domains: DataFrame, path: str) -> None:
-    """`write_rulesets` for a single header, which gets all the domains."""
-    rules = domains.select("domain").distinct()
-    text_writer.write_file(path, _documents(header), rules, ["domain"], _rule(), separator=",")
+    """`write_rulesets` for a single header, which gets all the domains and the whole folder."""
+    (last,) = domains.agg(F.max("domain")).first()
+    _write(path, header, domains.select("domain").distinct(), F.lit(last).cast("string"))
 
 
-def read_rules(spark: SparkSession, path: str) -> DataFrame:
-    """The rules of the documents in a folder, as `write_rulesets` lays them out.
+def read_rules(spark: SparkSession, path: str, in_parts: bool = False) -> DataFrame:
+    """The rules of the documents in a folder, which are JSON files or else still `in_parts`.
 
     Gives `file_name`, `pos`, `action`, `process` and `remote_domains`. Reading goes line by line,
     so no document has to fit in memory.
     """
-    lines = text_reader.scan_plain_lines(spark, path, ".json")
+    if in_parts:
+        lines = text_parts.scan_parts(spark, path)
+    else:
+        lines = text_reader.scan_plain_lines(spark, path, ".json")
     return (
         text_reader.number_lines(lines.where(F.col("line").startswith(_RULE_START)))
         .withColumn("rule", parse(F.col("line"), _RULE))
@@ -44,13 +57,20 @@ def read_rules(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _documents(headers: DataFrame) -> DataFrame:
-    return headers.select("file_name", _head().alias("head"), F.lit(_DOCUMENT_END).alias("tail"))
+def _write(path: str, headers: DataFrame, rules: DataFrame, last: Column, *by: str) -> None:
+    tail = F.concat_ws("\n", F.when(last.isNotNull(), _rule(last)), F.lit(_DOCUMENT_END))
+    text_parts.write_parts(
+        path,
+        headers.select(*by, _head().alias("head"), tail.alias("tail")),
+        rules.where(F.col("domain") != last).select(*by, "domain"),
+        "domain",
+        F.concat(_rule(F.col("domain")), F.lit(",")),
+    )
 
 
-def _rule() -> Column:
+def _rule(domain: Column) -> Column:
     before = f'{_RULE_START}"{RULE_ACTION}", "process": "{RULE_PROCESS}", "remote-domains": '
-    return F.concat(F.lit(before), quoted_name(F.col("domain")), F.lit(" }"))
+    return F.concat(F.lit(before), quoted_name(domain), F.lit(" }"))
 
 
 def _head() -> Column:
@@ -70,4 +90,4 @@ def _head() -> Column:
         member("copyright", quoted(F.col("copyright"))),
         member("source", quoted(F.col("source"))),
     )
-    return F.concat(F.lit("{\n  "), members, F.lit(f",\n{_RULES_START}\n"))
+    return F.concat(F.lit("{\n  "), members, F.lit(f",\n{_RULES_START}"))

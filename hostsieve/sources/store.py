@@ -1,4 +1,4 @@
-"""The table-based list store: entries, their manifest, failure alerts and the run log."""
+"""The table-based list store: entries, their manifest, alerts, their notices and the run log."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,10 @@ MANIFEST = (
     "run_id BIGINT, n_entries BIGINT, load STRING"
 )
 ALERTS = f"{schemas.ALERT_ISSUES}, opened_run_id BIGINT, closing_note STRING"
+NOTICES = (
+    "list_name STRING, kind STRING, run_id BIGINT, run_ts TIMESTAMP, action STRING, title STRING, "
+    "notify STRING, url STRING, evidence STRING, note STRING, body STRING"
+)
 LAST_RUNS = "list_name STRING, run_ts TIMESTAMP, run_id BIGINT"
 
 # Beyond this many loads it pays to ask the manifest which of them are still in use.
@@ -40,6 +44,7 @@ class ListStore:
         self.path = path
         self.manifest = KeyedTable(spark, f"{path}/manifest", MANIFEST, ["list_name"])
         self.alerts = alert_table(spark, f"{path}/alerts")
+        self.notices = AppendTable(spark, f"{path}/notices", NOTICES)
         self.run_log = EventLog(spark, f"{path}/run_log", schemas.RUN_LOG, "run_ts", "list_name")
         self.last_runs = KeyedTable(spark, f"{path}/last_runs", LAST_RUNS, ["list_name"])
         self._entries = AppendTable(spark, f"{path}/entries", ENTRIES)

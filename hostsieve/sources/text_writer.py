@@ -1,108 +1,79 @@
-"""Publish sorted text files under exact names.
+"""Publish many sorted text files under exact names.
 
-Spark sorts the lines of all files across the cluster and writes them as one run of ordered parts,
-but it cannot name a file or make one out of several tasks' output. So a last step copies each
-file's bytes out of that run, out of sight, and moves the result into place. Readers never see half
-a file, and other files in the folder are not touched. Output that need not be one file should stay
-in parts.
+Spark's own writer cannot name a file, and makes a folder for each. So the heads, lines and tails of
+all files go through one range sort, and every task of that sort writes the files that it holds. A
+file that starts or ends in another task is left as a piece, of which a task has two at most, and
+only those are joined afterwards. Files are written out of sight and moved into place: readers never
+see half of one, other files in the folder are not touched, and a retried task does no harm.
 """
 
-import shutil
-from bisect import bisect_right
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hostsieve.scale.scratch import materialize, scratch_scope
-from hostsieve.session import parallelism
-from hostsieve.sources.paths import Folder, split_path, unique_name
-from hostsieve.sources.tasks import for_each
+from hostsieve.sources.paths import Folder, unique_name
+from hostsieve.sources.tasks import Batches, batches_of, for_each
+from hostsieve.sources.text_parts import BODY, HEAD, TAIL, framed
+
+_PIECES = "file_name STRING, task BIGINT, draft STRING, first_section BIGINT"
 
 
 def write_files(
-    path: str,
-    files: DataFrame,
-    rows: DataFrame,
-    order: Sequence[str],
-    line: Column,
-    separator: str = "",
+    path: str, files: DataFrame, rows: DataFrame, order: Sequence[str], line: Column
 ) -> None:
     """Write one UTF-8 file per `file_name` in `files`, which may also have `head` and `tail`.
 
     Between head and tail comes the non-null `line` of each of the `rows` with that `file_name`, in
-    `order`. Every line but a file's last ends in `separator`. The window that places the files in
-    the run holds one row per file.
+    `order` and ended by LF. Rows of other files are ignored.
     """
-    spark = rows.sparkSession
-    text = F.concat(line, F.lit(separator))
-    with scratch_scope(spark):
-        # Sizes and parts must come from the very same rows, even if the input changes meanwhile.
-        rows = materialize(rows)
-        extents = (
-            rows.groupBy("file_name")
-            .agg(F.sum(F.octet_length(text) + 1).alias("n_bytes"))
-            .withColumn("end", F.sum("n_bytes").over(Window.orderBy("file_name")))
-            .select("file_name", (F.col("end") - F.col("n_bytes")).alias("start"), "end")
-        )
-        placed = _framed(files).join(extents, "file_name", "left").fillna(0)
-        lines = rows.orderBy("file_name", *order).select(text)
-        _publish(path, placed.repartition(parallelism(spark)), lines, separator)
-
-
-def write_file(
-    path: str,
-    file: DataFrame,
-    rows: DataFrame,
-    order: Sequence[str],
-    line: Column,
-    separator: str = "",
-) -> None:
-    """`write_files` for the one row of `file`, which gets all `rows`. Nothing needs measuring."""
-    lines = rows.orderBy(*order).select(F.concat(line, F.lit(separator)))
-    _publish(path, _framed(file), lines, separator)
-
-
-class _Parts:
-    """The text parts in a folder, read as one run of bytes."""
-
-    def __init__(self, folder: Folder):
-        sizes = folder.sizes(".txt")
-        self.folder = folder
-        self.names = sorted(sizes, key=lambda name: (int(name.split("-")[1]), len(name), name))
-        self.edges = list(accumulate((sizes[name] for name in self.names), initial=0))
-
-    def copy(self, start: int, end: int, output: pa.NativeFile) -> None:
-        while start < end:
-            at = bisect_right(self.edges, start) - 1
-            stop = min(end, self.edges[at + 1])
-            with self.folder.open(self.names[at]) as part:
-                shutil.copyfileobj(part.get_stream(start - self.edges[at], stop - start), output)
-            start = stop
-
-
-def _framed(files: DataFrame) -> DataFrame:
+    folder = Folder.at(rows.sparkSession, path)
     frame = (name if name in files.columns else F.lit("").alias(name) for name in ("head", "tail"))
-    return files.select("file_name", *frame)
-
-
-def _publish(path: str, files: DataFrame, lines: DataFrame, separator: str) -> None:
-    """Give each file the bytes of `lines` from its `start` to its `end`, by default all of them."""
-    folder, ending_bytes = Folder.at(lines.sparkSession, path), len(separator.encode()) + 1
-
-    def assemble(file: dict) -> None:
-        start, end, draft = file.get("start", 0), file.get("end", parts.edges[-1]), unique_name()
-        with staging.create(draft) as output:
-            output.write(file["head"].encode())
-            if start < end:
-                parts.copy(start, end - ending_bytes, output)
-                output.write(b"\n")
-            output.write(file["tail"].encode())
-        folder.take(staging.path(draft), file["file_name"])
+    text = F.when(F.col("section") == BODY, F.concat(line, F.lit("\n"))).otherwise(F.col("frame"))
+    in_order = (
+        framed(files.select("file_name", *frame), rows)
+        .orderBy("file_name", "section", *order)
+        .select("file_name", "section", text.alias("text"))
+    )
+
+    def write(batches: Batches) -> Batches:
+        pieces = []
+        for name, runs in groupby(_runs(batches), itemgetter(0)):
+            draft, sections = unique_name(), set()
+            with staging.create(draft) as output:
+                for _, first_section, last_section, content in runs:
+                    output.write(content)
+                    sections |= {first_section, last_section}
+            if sections >= {HEAD, TAIL}:
+                folder.take(staging.path(draft), name)
+            elif name is not None:
+                pieces.append((name, TaskContext.get().partitionId(), draft, min(sections)))
+        return batches_of(pieces, _PIECES)
+
+    def join(file: dict) -> None:
+        folder.take(staging.concatenate(staging, file["drafts"]), file["file_name"])
 
     with folder.staging() as staging:
-        lines.write.text(f"{path}/{split_path(staging.root)[1]}/parts", "none", lineSep="\n")
-        parts = _Parts(Folder(staging.filesystem, staging.path("parts")))
-        for_each(files, assemble)
+        drafts = F.sort_array(F.collect_list(F.struct("task", "draft")))["draft"]
+        spanning = (
+            in_order.mapInArrow(write, _PIECES)
+            .groupBy("file_name")
+            .agg(drafts.alias("drafts"), F.min("first_section").alias("first_section"))
+        )
+        for_each(spanning.where(F.col("first_section") == HEAD), join)
+
+
+def _runs(batches: Batches) -> Iterator[tuple[str, int, int, pa.Buffer]]:
+    """For each file in each batch: its name, its first and last section there, and its bytes."""
+    for batch in batches:
+        files, sections = pc.run_end_encode(batch["file_name"]), batch["section"].to_numpy()
+        edges = [0, *files.run_ends.to_pylist()]
+        texts = pa.ListArray.from_arrays(edges, batch["text"].cast(pa.string()))
+        each = zip(files.values.to_pylist(), edges, edges[1:], pc.binary_join(texts, ""))
+        for name, start, end, text in each:
+            yield name, int(sections[start]), int(sections[end - 1]), text.as_buffer()

@@ -23,13 +23,19 @@ SIGHTINGS = "domain STRING, first_listed_at TIMESTAMP, list_name STRING"
 
 
 def keep_store_current(
-    arrivals: Arrivals, store: ListStore, registry_file: str | None = None
+    arrivals: Arrivals,
+    store: ListStore,
+    registry_file: str | None = None,
+    notify: str | None = None,
 ) -> None:
     """Publish the newest good version of each list, and keep the alerts and the run log.
 
     Each batch takes sources and licences from the registry as it is then; a list that is not in it
     keeps those it had. Every version is logged once with its verdict. One that arrives after a
-    later run of its list was logged no longer opens or closes an alert.
+    later run of its list, in the same batch or another, no longer opens or closes an alert.
+
+    Each opening, which mentions whom to `notify`, and each closing is added once to the store's
+    `notices`. They are never changed, so whatever delivers them can follow that table.
     """
 
     def apply(batch: DataFrame, label: str) -> None:
@@ -44,16 +50,19 @@ def keep_store_current(
 
         marks = store.last_runs.read(matching=lists, before=label)
         current = materialize(versions.later_than(runs, marks))
-        titles = alerts.per_kind(current).select("title").distinct()
-        store.alerts.upsert(_changed_alerts(store.alerts.read(titles), current, known), label)
-        late = runs.join(current, VERSION, "left_anti")
-        logged = store.run_log.read_days_of(late, "run_ts", without=label)
+        issues = store.alerts.read(alerts.per_kind(current)[["title"]].distinct(), before=label)
+        news = materialize(alerts.notices(versions.not_overtaken(current), issues, known, notify))
+        store.alerts.upsert(alerts.changed_issues(issues, news), label)
+        store.notices.append(news, label)
+
+        late = runs.join(current, VERSION, "left_anti").select(store.run_log.period_of("run_ts"))
+        logged = store.run_log.read_periods(late, without=label)
         store.log_runs(runs.join(logged, VERSION, "left_anti"), label)
 
     first_invalid = F.slice(body_invalid_lines(F.col("body")), 1, SAMPLE_LINES)
     samples = F.when(F.col("verdict") == "invalid_syntax", F.transform(first_invalid, defang))
     assessed = versions.assess(arrivals.read(store.spark, schemas.FEED_VERSIONS))
-    arrivals.process(assessed.withColumn("samples", samples).drop("body", "received_at"), apply)
+    arrivals.process(assessed.withColumn("samples", samples).drop("body"), apply)
 
 
 class MergedRules:
@@ -104,30 +113,3 @@ def track_new_domains(arrivals: Arrivals, entries: DataFrame, output: str) -> Da
     )
     arrivals.process(sightings, table.upsert, output_mode="update")
     return table.read()
-
-
-def _changed_alerts(issues: DataFrame, runs: DataFrame, sources: DataFrame) -> DataFrame:
-    """The issues that a list's next runs close, and those that they open and may close again."""
-    still_open = issues.where(F.col("state") == "open").drop("closed_at", "closing_note")
-    recoveries = (
-        alerts.per_kind(runs.where(F.col("verdict") == "ok"))
-        .groupBy("title", alerts.closing_note())
-        .agg(F.min("run_ts").alias("closed_at"))
-    )
-    # Failures before the first success of the batch belong to an alert that is already open.
-    continuing = still_open.select("title", F.lit(0).alias("stretch"))
-    evidence = runs.withColumnRenamed("run_id", "opened_run_id")
-    opened = (
-        alerts.lifespans(runs)
-        .join(continuing, ["title", "stretch"], "left_anti")
-        .join(evidence, ["list_name", "opened_run_id"])
-        .join(sources.select("list_name", "url"), "list_name", "left")
-        .withColumn("body", alerts.body())
-        .withColumn("closing_note", F.when(F.col("closed_at").isNotNull(), alerts.closing_note()))
-        .select("title", "body", "opened_at", "opened_run_id", "closed_at", "closing_note")
-    )
-    return (
-        still_open.join(recoveries, "title")
-        .unionByName(opened, allowMissingColumns=True)
-        .withColumn("state", F.when(F.col("closed_at").isNull(), "open").otherwise("closed"))
-    )

@@ -9,7 +9,7 @@ from hostsieve.operators import requests
 from hostsieve.scale.joins import lookup_join
 from hostsieve.scale.scratch import materialize
 from hostsieve.sources.commits import KeyedTable
-from hostsieve.sources.event_log import EventLog
+from hostsieve.sources.event_log import HOURLY, EventLog
 from hostsieve.streaming.runner import Arrivals
 
 OUTCOMES = "request_id BIGINT, window_start TIMESTAMP, outcome STRING, client_id BIGINT"
@@ -26,19 +26,21 @@ def count_requests(arrivals: Arrivals, published: DataFrame, output: str) -> Dat
     """
     spark = published.sparkSession
     names = materialize(published)
-    log = EventLog(spark, f"{output}/outcomes", OUTCOMES, "window_start", "window_start")
+    log = EventLog(spark, f"{output}/outcomes", OUTCOMES, "window_start", "request_id", HOURLY)
     table = KeyedTable(spark, f"{output}/hourly", HOURLY_REQUESTS, _WINDOW)
 
     def apply(batch: DataFrame, label: str) -> None:
         batch = batch.withColumn("window_start", utc_hour(F.col("requested_at")))
-        arrived = (
+        known = log.read_periods(batch.select(log.period_of("window_start")), without=label)
+        arrived = log.append(
             requests.outcomes(batch.distinct(), names)
             .withColumn("outcome", F.coalesce("error", F.lit("ok")))
-            .join(log.read_days_of(batch, "window_start", without=label), "request_id", "left_anti")
+            .join(known, "request_id", "left_anti"),
+            label,
         )
-        windows = log.append(arrived, label).select(*_WINDOW).distinct()
+        windows = arrived.select(*_WINDOW).distinct()
         counts = (
-            lookup_join(log.read_days_of(windows, "window_start"), windows, _WINDOW, "left_semi")
+            lookup_join(known.unionByName(arrived), windows, _WINDOW, "left_semi")
             .groupBy(*_WINDOW)
             .agg(F.count("*").alias("n_requests"), F.count_distinct("client_id").alias("n_clients"))
         )

@@ -12,13 +12,14 @@ from hostsieve.scale.joins import lookup_join
 from hostsieve.scale.scratch import materialize
 from hostsieve.scale.spans import merge_spans
 from hostsieve.sources.commits import AppendTable, KeyedTable
-from hostsieve.sources.event_log import EventLog, day_number
+from hostsieve.sources.event_log import EventLog
 from hostsieve.streaming.runner import Arrivals
 
 ALERTS = (
     "list_name STRING, kind STRING, opened_run_id BIGINT, opened_at TIMESTAMP, "
     "closed_at TIMESTAMP, n_failures BIGINT"
 )
+LATEST_RUNS = "list_name STRING, latest_run TIMESTAMP"
 FRESH_SPANS = "list_name STRING, started_at TIMESTAMP, ended_at TIMESTAMP"
 GAPS = "list_name STRING, last_ok_at TIMESTAMP, recovered_at TIMESTAMP, gap_hours DOUBLE"
 
@@ -27,30 +28,38 @@ def track_alerts(spark: SparkSession, arrivals: Arrivals, output: str) -> DataFr
     """Keep and return the table of all alerts ever opened.
 
     A late outcome can split or backdate an alert, so outcomes are kept. Each batch replays them
-    only for its own lists, and only from the opening of the earliest alert that it can affect.
+    only for its own lists, and only from the time of their earliest new outcome. An alert that was
+    open at that time is carried on, so its age adds nothing to what is read.
     """
     log = EventLog(spark, f"{output}/outcomes", schemas.RUN_LOG, "run_ts", "list_name")
+    clock = KeyedTable(spark, f"{output}/latest", LATEST_RUNS, ["list_name"])
     table = KeyedTable(spark, f"{output}/alerts", ALERTS, ["list_name", "kind", "opened_run_id"])
-    run = F.struct("run_ts", "run_id")
-    opening = F.struct(F.col("opened_at").alias("run_ts"), F.col("opened_run_id").alias("run_id"))
+    since = F.col("since")
 
     def apply(batch: DataFrame, label: str) -> None:
         log.append(batch, label)
-        news = batch.groupBy("list_name").agg(F.min(run).alias("first_new"))
-        in_reach = F.col("closed_at").isNull() | (F.col("closed_at") >= F.col("first_new.run_ts"))
-        known = table.read(matching=news.select("list_name"))
-        affected = lookup_join(known, news, "list_name").where(in_reach)
-        starts = materialize(
-            affected.select("list_name", "first_new", opening.alias("since"))
-            .union(news.select("list_name", "first_new", "first_new"))
-            .groupBy("list_name", "first_new")
-            .agg(F.min("since").alias("since"))
+        news = batch.groupBy("list_name").agg(
+            F.min("run_ts").alias("since"), F.max("run_ts").alias("until")
         )
-        days = starts.withColumn("day", F.explode(F.lit(log.days()).cast("array<bigint>")))
-        wanted = days.where(F.col("day") >= day_number("since.run_ts"))
-        recent = log.read_keys(wanted).join(starts, "list_name")
-        replayed = alerts.lifespans(recent.where(run >= F.col("since")))
-        table.replace(affected, replayed.join(starts, "list_name").where(in_reach), label)
+        lists = news.select("list_name")
+        spans = materialize(
+            news.join(clock.read(lists, before=label), "list_name", "left").select(
+                "list_name", "since", F.greatest("until", "latest_run").alias("latest_run")
+            )
+        )
+        clock.upsert(spans, label)
+        periods = F.explode(F.sequence(log.period_of("since"), log.period_of("latest_run")))
+        logged = log.read_keys(spans.withColumn("period", periods), without=label)
+        logged = lookup_join(logged, spans, "list_name").where(F.col("run_ts") >= since)
+        before = materialize(logged.select(*batch.columns).distinct())
+        now = materialize(before.union(batch).distinct())
+        in_reach = F.col("closed_at").isNull() | (F.col("closed_at") >= since)
+        affected = lookup_join(table.read(lists, before=label), spans, "list_name").where(in_reach)
+        carried = affected.where(F.col("opened_at") < since)
+        continuing = carried.select("list_name", "kind", F.lit(0).alias("stretch"))
+        opened = alerts.lifespans(now).join(continuing, continuing.columns, "left_anti")
+        current = _carry_on(carried, before, now).unionByName(opened, allowMissingColumns=True)
+        table.replace(affected, current, label)
 
     arrivals.process(arrivals.read(spark, schemas.RUN_LOG), apply)
     return table.read()
@@ -81,6 +90,26 @@ def track_stale_feeds(
     return gaps.read()
 
 
+def _carry_on(open_alerts: DataFrame, before: DataFrame, now: DataFrame) -> DataFrame:
+    """Correct alerts that were open at some time for the runs from then on, as now known."""
+
+    def until_success(runs: DataFrame, name: str) -> DataFrame:
+        run, success = F.struct("run_ts", "run_id"), F.col("success")
+        successes = runs.where(F.col("verdict") == "ok").groupBy("list_name")
+        runs = lookup_join(runs, successes.agg(F.min(run).alias("success")), "list_name", "left")
+        ending = F.struct(F.count_if("raises").alias("n"), F.max("success.run_ts").alias("at"))
+        first_stretch = alerts.per_kind(runs.where(success.isNull() | (run <= success)))
+        return first_stretch.groupBy("list_name", "kind").agg(ending.alias(name))
+
+    more_failures = F.coalesce("now.n", F.lit(0)) - F.coalesce("before.n", F.lit(0))
+    return (
+        open_alerts.join(until_success(before, "before"), ["list_name", "kind"], "left")
+        .join(until_success(now, "now"), ["list_name", "kind"], "left")
+        .withColumn("closed_at", F.col("now.at"))
+        .withColumn("n_failures", F.col("n_failures") + more_failures)
+    )
+
+
 def _gaps(spans: DataFrame, now: DataFrame, limit: timedelta) -> DataFrame:
     # Spans lie more than `limit` apart, so no list has many of them.
     following = F.lead("started_at").over(Window.partitionBy("list_name").orderBy("started_at"))

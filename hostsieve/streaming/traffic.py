@@ -12,7 +12,7 @@ from hostsieve.scale.joins import lookup_join
 from hostsieve.scale.scratch import materialize
 from hostsieve.scale.spans import merge_spans, spans_by_cell, time_cell
 from hostsieve.sources.commits import KeyedTable
-from hostsieve.sources.event_log import EventLog, day_number
+from hostsieve.sources.event_log import HOURLY, EventLog
 from hostsieve.streaming.runner import Arrivals
 
 HOURLY_HITS = "window_start TIMESTAMP, rule STRING, n_connections BIGINT"
@@ -23,11 +23,11 @@ BURSTS = (
 )
 
 
-class HitLog(EventLog):
-    """The blocked connections seen so far, each once and with its longest rule."""
+class Hits:
+    """The `log` of the blocked connections seen so far, each once and with its longest rule."""
 
     def __init__(self, entries: DataFrame, path: str):
-        super().__init__(entries.sparkSession, path, HITS, "seen_at", "client_id")
+        self.log = EventLog(entries.sparkSession, path, HITS, "seen_at", "client_id", HOURLY)
         self._rules = materialize(matching.as_rules(entries))
 
     def record(self, traffic: DataFrame, label: str) -> DataFrame:
@@ -37,19 +37,19 @@ class HitLog(EventLog):
         collapses copies before they are shuffled.
         """
         blocked = matching.blocked_connections(traffic, self._rules)
-        known = self.read_days_of(traffic, "seen_at", without=label)
-        return self.append(blocked.join(known, "conn_id", "left_anti"), label)
+        known = self.log.read_periods(traffic.select(self.log.period_of("seen_at")), without=label)
+        return self.log.append(blocked.join(known, "conn_id", "left_anti"), label)
 
 
 def count_blocks(arrivals: Arrivals, entries: DataFrame, output: str) -> DataFrame:
     """Keep and return the connections that each rule blocks per UTC hour."""
     spark = entries.sparkSession
-    log = HitLog(entries, f"{output}/hits")
+    hits = Hits(entries, f"{output}/hits")
     table = KeyedTable(spark, f"{output}/hourly", HOURLY_HITS, ["window_start", "rule"])
 
     def apply(batch: DataFrame, label: str) -> None:
         counts = (
-            log.record(batch, label)
+            hits.record(batch, label)
             .groupBy(utc_hour(F.col("seen_at")).alias("window_start"), "rule")
             .agg(F.count("*").alias("n_connections"))
         )
@@ -72,33 +72,35 @@ def track_bursts(
     them only for its own clients, and only in the stretches of time that it can affect.
     """
     spark = entries.sparkSession
-    log = HitLog(entries, f"{output}/hits")
+    hits = Hits(entries, f"{output}/hits")
+    period_of = hits.log.period_of
     table = KeyedTable(spark, f"{output}/bursts", BURSTS, ["client_id", "started_at"])
     # A run of connections that is too short to be in the table cannot reach back further.
     reach = gap * max(min_connections - 1, 1)
 
     def apply(batch: DataFrame, label: str) -> None:
+        arrived = hits.record(batch, label)
         news = materialize(
-            log.record(batch, label)
-            .groupBy("client_id", day_number("seen_at"))
+            arrived.groupBy("client_id", period_of("seen_at"))
             .agg(earlier_by(F.min("seen_at"), reach), earlier_by(F.max("seen_at"), -reach))
-            .toDF("client_id", "day", "since", "until")
-            .drop("day")
+            .toDF("client_id", "period", "since", "until")
+            .drop("period")
         )
         known = table.read(matching=news.select("client_id").distinct())
         touches = (F.col("ended_at") >= F.col("since")) & (F.col("started_at") <= F.col("until"))
         affected = materialize(
             lookup_join(known, news, "client_id").where(touches).select(*known.columns).distinct()
         )
-        days = F.explode(F.sequence(day_number("since"), day_number("until")))
+        periods = F.explode(F.sequence(period_of("since"), period_of("until")))
         stretches = news.union(affected.select("client_id", "started_at", "ended_at"))
         stretches = materialize(
             merge_spans(stretches.toDF("client_id", "started_at", "ended_at"), "client_id", gap)
             .toDF(*news.columns)
-            .withColumn("day", days)
+            .withColumn("period", periods)
         )
-        nearby = log.read_keys(stretches).withColumn("day", day_number("seen_at"))
-        recent = lookup_join(nearby, stretches, ["client_id", "day"]).where(
+        nearby = hits.log.read_keys(stretches, without=label).unionByName(arrived)
+        nearby = nearby.withColumn("period", period_of("seen_at"))
+        recent = lookup_join(nearby, stretches, ["client_id", "period"]).where(
             F.col("seen_at").between(F.col("since"), F.col("until"))
         )
         table.replace(affected, bursts(recent, gap, min_connections), label)

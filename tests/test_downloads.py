@@ -1,7 +1,9 @@
 """Downloading, against HTTP responses that are made up for the tests. No socket is opened."""
 
+import base64
 import http.client
 import io
+import threading
 
 import pytest
 
@@ -17,6 +19,10 @@ RESPONSES = {
     "/moved": b"HTTP/1.1 302 Found\r\nLocation: /list\r\nContent-Length: 0\r\n\r\n",
     "/gone": b"HTTP/1.1 404 Not Found\r\nContent-Length: 4\r\n\r\nnope",
     "/cut-off": b"HTTP/1.1 200 OK\r\nContent-Length: 99\r\n\r\na.example\n",
+    "/same": b"HTTP/1.1 302 Found\r\nLocation: https://FEEDS.example:443/list\r\n\r\n",
+    "/other-host": b"HTTP/1.1 302 Found\r\nLocation: //other.example/list\r\n\r\n",
+    "/other-port": b"HTTP/1.1 302 Found\r\nLocation: //feeds.example:8443/list\r\n\r\n",
+    "/in-the-clear": b"HTTP/1.1 302 Found\r\nLocation: http://feeds.example/list\r\n\r\n",
     "/circle": b"HTTP/1.1 302 Found\r\nLocation: /circle\r\nContent-Length: 0\r\n\r\n",
 }
 
@@ -95,6 +101,43 @@ def test_a_download_ends_at_its_time_limit(path, delay):
     assert network.clock == 120
 
 
+@pytest.mark.parametrize(
+    ("path", "is_sent"),
+    [("list", True), ("moved", True), ("same", True)]
+    + [("other-host", False), ("other-port", False), ("in-the-clear", False)],
+)
+def test_credentials_go_to_their_own_server_and_no_other(path, is_sent):
+    # The user and the password are made up for the test.
+    network, header = CannedNetwork(), b"Basic " + base64.b64encode("user:p@ss:é".encode())
+    assert http_get(f"https://user:p%40ss:é@feeds.example/{path}", io.BytesIO(), 5, network) == 200
+    assert (header in network.request, b"Authorization" in network.request) == (is_sent, is_sent)
+
+
+def test_a_stalled_name_lookup_or_handshake_ends_at_the_time_limit():
+    answered, closed = threading.Event(), threading.Event()
+
+    class Stalled(Network):
+        close = staticmethod(closed.set)
+
+        def open(self, url, seconds):
+            answered.wait(60)
+            return self
+
+    with pytest.raises(TimeoutError, match="connecting"):
+        http_get("https://feeds.example/list", io.BytesIO(), 0.2, Stalled())
+    answered.set()
+    assert closed.wait(60)
+
+
+def test_a_failure_to_connect_is_passed_on():
+    class Refusing(Network):
+        def open(self, url, seconds):
+            raise ConnectionRefusedError
+
+    with pytest.raises(ConnectionRefusedError):
+        http_get("https://feeds.example/list", io.BytesIO(), 60, Refusing())
+
+
 def test_a_name_too_long_for_a_file_is_downloaded_like_any_other(spark, tmp_path):
     def transport(url, body, seconds):
         body.write(b"a.example")

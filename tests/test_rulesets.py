@@ -6,11 +6,13 @@ import pytest
 
 from hostsieve import schemas
 from hostsieve.errors import ConfigMissing, ListsMissing, SelectionRejected
+from hostsieve.operators import merge
 from hostsieve.plans import refresh, rulesets, serving
 from hostsieve.settings import Publisher
 from hostsieve.sources.list_files import SUFFIX
-from hostsieve.sources.rulesets import read_rules
+from hostsieve.sources.rulesets import read_rules, write_rulesets
 from hostsieve.sources.store import ListStore
+from hostsieve.sources.text_parts import join_documents
 from tests.compare import assert_rows
 from tests.helpers import (
     START,
@@ -18,6 +20,7 @@ from tests.helpers import (
     folder_contents,
     frame,
     lines_frame,
+    recorded_plans,
     registry_frame,
     stopped_after_writing,
     write_parquet,
@@ -111,6 +114,40 @@ def test_all_missing_lists_are_named_unless_the_registry_fails_first(tmp_path, b
     assert not (tmp_path / "out").exists()
 
 
+def test_the_parts_of_each_ruleset_are_valid_json_in_name_order(spark, as_if_large, tmp_path):
+    sizes = {"_none.json": 0, "007": 1, "a=b 50%:é.json": 2, "hot.json": 3000, "z.json": 40}
+    domains = {name: [f'{n:04}"\\.test' for n in range(size)] for name, size in sizes.items()}
+    rows = [(name, domain) for name, own in domains.items() for domain in own[::-1] * 2]
+    asked = frame(spark, "file_name STRING, lists ARRAY<STRING>", [(n, ["a"]) for n in sizes])
+    headers = merge.ruleset_headers(asked, registry_frame(spark, ["a"]), Publisher())
+    rules = frame(spark, "file_name STRING, domain STRING", [*rows, ("no header", "x")])
+    with recorded_plans() as plans:
+        write_rulesets(headers, rules, str(tmp_path / "parts"))
+    assert "Arrow" not in "".join(plans) and "SinglePartition" not in "".join(plans)
+
+    folders = (tmp_path / "parts").glob("file_name=*")
+    parts = [[part.read_text() for part in sorted(folder.glob("part-*"))] for folder in folders]
+    assert max(map(len, parts)) >= 5
+    join_documents(spark, str(tmp_path / "parts"), str(tmp_path / "files"))
+    files = folder_contents(tmp_path / "files")
+    assert sorted(map("".join, parts)) == sorted(f"{text}\n" for text in files.values())
+    assert domains == {
+        name: [rule["remote-domains"] for rule in json.loads(text)["rules"]]
+        for name, text in files.items()
+    }
+    read_back = read_rules(spark, str(tmp_path / "parts"), in_parts=True)
+    expected = [(name, *rule) for name, own in domains.items() for rule in enumerate(own, 1)]
+    assert_rows(read_back.select("file_name", "pos", "remote_domains"), expected)
+
+
+@pytest.mark.parametrize("selection", ["empty", "unregistered", "a,_b"])
+def test_a_ruleset_in_parts_is_the_same_document(spark, as_if_large, tmp_path, build, selection):
+    paths = str(tmp_path), str(tmp_path / "registry.json"), str(tmp_path / "parts")
+    rulesets.build_ruleset(spark, selection, *paths, in_parts=True)
+    parts = sorted((tmp_path / "parts").glob("part-*"))
+    assert json.loads(b"".join(part.read_bytes() for part in parts)) == json.loads(build(selection))
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     store = ListStore(spark, str(tmp_path / "store"))

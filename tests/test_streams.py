@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from hostsieve import schemas
-from hostsieve.plans.refresh import import_lines
+from hostsieve.plans.refresh import import_issues, import_lines
 from hostsieve.queries import streams, views
 from hostsieve.queries.dataset import Dataset
 from hostsieve.sources.event_log import EventLog
@@ -162,6 +162,35 @@ def test_store_alerts_carry_over_batches_and_ignore_late_versions(spark, inbox):
     assert "503" in alerts[2][2]
 
 
+@pytest.mark.parametrize("batch_size", [3, 9])
+def test_notices_follow_the_order_of_arrival_however_it_is_batched(spark, inbox, batch_size):
+    store = ListStore(spark, inbox.output)
+    known = [(n, "Invalid Blocklist Format: x", None, "open", at()) for n in (1, 2)]
+    import_issues(store.alerts, frame(spark, schemas.ALERT_ISSUES, known))
+    # Run 2 would close both alerts, but run 4 overtakes it, though that one is only empty.
+    downloads = [(0, 200, "a b"), (1, 404, None), (4, 200, ""), (5, None, None), (2, 200, "late")]
+    downloads += [(7, 200, "good"), (6, 500, None), (8, 200, "ok\n" + "a.b c\r\n" * 7)]
+    rows = [("x", n, at(days=n), *rest, at(days=9 + k)) for k, (n, *rest) in enumerate(downloads)]
+    rows.append(rows[1])
+    for first in range(0, len(rows), batch_size):
+        inbox.deliver(schemas.FEED_VERSIONS, rows[first : first + batch_size])
+        if first == 3:
+            with stopped_after_writing("alerts"):
+                feeds.keep_store_current(inbox.arrivals, store, notify="@keeper")
+        feeds.keep_store_current(inbox.arrivals, store, notify="@keeper")
+    assert_rows(
+        store.notices.read().select("kind", "run_id", "action", "notify", "evidence"),
+        [
+            ("fetch", 1, "open", "@keeper", "404"),
+            ("fetch", 7, "close", None, None),
+            ("format", 7, "close", None, None),
+            ("format", 8, "open", "@keeper", "\n".join(["a[.]b c"] * 5)),
+        ],
+    )
+    issues = store.alerts.read().selectExpr("opened_run_id", "state", "body LIKE '%@keeper'")
+    assert_rows(issues, [(None, "closed", None)] * 2 + [(1, "closed", True), (8, "open", True)])
+
+
 def test_a_list_first_published_by_the_stream_is_attributed(spark, inbox, tmp_path):
     registry_file, store = tmp_path / "registry.json", ListStore(spark, inbox.output)
     source = {"name": "x", "url": "https://x.example", "license": "MIT"}
@@ -213,7 +242,7 @@ def test_a_batch_with_a_late_row_does_not_reread_a_month_of_log(spark, inbox, mo
 
         return read_and_count
 
-    for name in ("read", "read_days_of", "read_keys"):
+    for name in ("read", "read_periods", "read_keys"):
         monkeypatch.setattr(EventLog, name, counted(getattr(EventLog, name)))
     inbox.deliver(schema, [event(0.5, 0)] + [event(30, key) for key in range(40)])
     start()

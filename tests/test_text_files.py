@@ -9,10 +9,12 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from hostsieve.sources import text_writer
 from hostsieve.sources.list_files import read_master_list, write_master_list
 from hostsieve.sources.paths import Folder, child_names
+from hostsieve.sources.text_parts import join_document, write_parts
 from hostsieve.sources.text_reader import measure_files, number_lines, scan_lines
-from hostsieve.sources.text_writer import write_file, write_files
+from hostsieve.sources.text_writer import write_files
 from tests.compare import assert_rows
 from tests.helpers import entries_frame, executed_plan, folder_contents, frame, settings
 
@@ -81,10 +83,9 @@ def test_files_come_out_sorted_and_whole(spark, as_if_large, tmp_path):
         frame(spark, "file_name STRING, text STRING", rng.sample(rows, len(rows))),
         ["text"],
         F.col("text"),
-        separator="—",
     )
     assert folder_contents(output) == {"none": "[]"} | {
-        name: "[" + "—\n".join(text for owner, text in sorted(rows) if owner == name) + "\n]"
+        name: "[" + "\n".join(text for owner, text in sorted(rows) if owner == name) + "\n]"
         for name in names[:3]
     }
 
@@ -108,12 +109,30 @@ def test_files_that_share_and_straddle_parts_get_their_own_bytes(spark, as_if_la
     }
 
 
+def test_only_files_that_span_tasks_are_joined(spark, as_if_large, tmp_path, monkeypatch):
+    rows = spark.range(9000).selectExpr("if(id % 3 = 0, 'hot', string(id % 500)) file_name", "id")
+    joined, for_each = {}, text_writer.for_each
+
+    def noted(files, action):
+        joined.update((file.file_name, len(file.drafts)) for file in files.collect())
+        for_each(files, action)
+
+    monkeypatch.setattr(text_writer, "for_each", noted)
+    files = rows.select("file_name").distinct()
+    write_files(str(tmp_path), files, rows, ["id"], F.col("id").cast("string"))
+    contents = folder_contents(tmp_path)
+    assert len(contents) == 501 and contents["hot"].split() == list(map(str, range(0, 9000, 3)))
+    assert len(joined) < 8 and joined["hot"] >= 3
+
+
 @pytest.mark.parametrize("n_rows", [0, 1, 300])
 def test_a_single_file_gets_all_rows(spark, as_if_large, tmp_path, n_rows):
-    file = frame(spark, "file_name STRING, head STRING, tail STRING", [("all", "[", "]")])
-    write_file(str(tmp_path), file, spark.range(n_rows), ["id"], F.col("id").cast("string"), ",")
-    lines = ",\n".join(map(str, range(n_rows))) + "\n" * bool(n_rows)
-    assert folder_contents(tmp_path) == {"all": f"[{lines}]"}
+    document = frame(spark, "head STRING, tail STRING", [("[", "]")])
+    parts, line = str(tmp_path / "parts"), F.concat(F.col("id").cast("string"), F.lit("—"))
+    write_parts(parts, document, spark.range(n_rows), "id", line)
+    join_document(spark, parts, str(tmp_path / "out" / "all"))
+    lines = "".join(f"{n}—\n" for n in range(n_rows))
+    assert folder_contents(tmp_path / "out") == {"all": f"[\n{lines}]"}
 
 
 def test_the_master_list_stays_in_ordered_parts(spark, as_if_large, tmp_path):
