@@ -1,22 +1,35 @@
 """What the corpus operators should give, worked out in the plainest way."""
 
 import hashlib
+import math
 import re
 import string
 from collections import Counter, defaultdict
 from itertools import combinations, groupby
 
+import numpy as np
+import regex
 import xxhash
 
 from tests.llm.published_tokenizers import byte_level, byte_level_ids, sentence_pieces
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+_UNSPACED = r"[\p{Thai}\p{Lao}\p{Myanmar}\p{Khmer}\p{Hiragana}\p{Katakana}\p{Han}ー]"
+_TERM = regex.compile(rf"(?V1){_UNSPACED}|[[\p{{L}}\p{{M}}\p{{N}}]--{_UNSPACED}]+")
 
 
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def terms_of(text: str | None) -> list[str]:
+    return _TERM.findall((text or "").lower())
+
+
+def signed_hash(data: bytes, seed: int = 42) -> int:
+    return int.from_bytes(xxhash.xxh64_digest(data, seed % 2**64), signed=True)
+
+
 def spans_of(marked: set[int]) -> list[dict]:
     runs = groupby(enumerate(sorted(marked)), key=lambda pair: pair[1] - pair[0])
     places = [[place for _, place in run] for _, run in runs]
@@ -206,3 +219,54 @@ def collocations(rows: list[tuple], min_count: int, percent: int = 100) -> list[
 
 def _stretches(words: tuple) -> list[tuple]:
     return [words[at : at + n] for n in range(1, 6) for at in range(len(words) - n + 1)]
+
+
+def toxicity(texts: dict, labels: dict, settings) -> dict:
+    """Each document's evidence, vote and score, from the cosines of all pairs."""
+    texts = {doc_id: text or "" for doc_id, text in texts.items()}
+    ids_of = defaultdict(list)
+    for doc_id in sorted(labels):
+        ids_of[texts[doc_id]].append(doc_id)
+    chosen = sorted(ids_of, key=lambda text: signed_hash(text.encode()))[: settings.max_labelled]
+    label = {ids_of[text][0]: np.mean([labels[n] for n in ids_of[text]]) for text in chosen}
+    sides = [[n for n in label if (label[n] >= 0.5) == is_toxic] for is_toxic in (True, False)]
+    bags = {doc_id: Counter(terms_of(text)) for doc_id, text in texts.items()}
+
+    weights, sizes = {}, np.array([len(side) for side in sides])
+    for word, n_texts in Counter(word for bag in bags.values() for word in bag).items():
+        having = np.array([sum(word in bags[n] for n in side) for side in sides])
+        seen = np.array([having, sizes - having])
+        by_chance = np.outer(seen.sum(axis=1), sizes) / sizes.sum()
+        g = 2 * (seen[seen > 0] * np.log(seen[seen > 0] / by_chance[seen > 0])).sum()
+        lift = np.divide(*(having / sizes + 1 / sizes.sum()))
+        shrunk = math.log(max(lift, 1)) * max(1 - settings.min_significance / max(g, 1), 0)
+        idf = 1 + math.log((1 + len(texts)) / (1 + n_texts))
+        weights[word] = idf * (1 + settings.emphasis * shrunk**2)
+    vectors = {}
+    for doc_id, bag in bags.items():
+        vector = np.array([word in bag and 1 + math.log(bag[word]) for word in weights])
+        vector = vector * list(weights.values())
+        vectors[doc_id] = vector / (np.linalg.norm(vector) or 1)
+    examples = [n for side in sides for n in side[: settings.max_examples // 2]]
+
+    def nearest(doc_id: int, left_out: int | None = None) -> list[tuple]:
+        found = [(n, label[n], vectors[n] @ vectors[doc_id]) for n in examples if n != left_out]
+        found.sort(key=lambda near: (-round(near[2], 12), near[0]))
+        return [near for near in found[: settings.k] if near[2] > 0]
+
+    def vote(evidence: list[tuple]) -> float:
+        closeness = [1.1 / (1.1 - cosine) for _, _, cosine in evidence]
+        return np.dot(closeness, [toxic for _, toxic, _ in evidence]) / (1 + sum(closeness))
+
+    votes = np.array([round(vote(nearest(n, left_out=n)), 3) for n in label])
+    toxic = np.array(list(label.values()))
+    targets = toxic * (toxic.sum() + 1) / (toxic.sum() + 2) + (1 - toxic) / ((1 - toxic).sum() + 2)
+    slope = intercept = 0.0
+    for _ in range(20_000):
+        errors = targets - 1 / (1 + np.exp(-(slope * votes + intercept)))
+        slope, intercept = slope + 4 * (errors * votes).mean(), intercept + 4 * errors.mean()
+    found = {doc_id: nearest(doc_id) for doc_id in texts}
+    return {
+        doc_id: (evidence, vote(evidence), 1 / (1 + math.exp(-slope * vote(evidence) - intercept)))
+        for doc_id, evidence in found.items()
+    }
