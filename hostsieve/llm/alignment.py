@@ -15,13 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hostsieve.llm.batches import cut_bytes, edges_of, joined_bytes, sized_batches
+from hostsieve.llm.batches import LONG_ROWS, cut_bytes, edges_of, joined_bytes, sized_batches
 from hostsieve.llm.documents import whole_text
 from hostsieve.llm.lockstep import Links, merge_boundaries
 from hostsieve.llm.piece_model import PieceModel
 from hostsieve.llm.tokens import Vocabulary
 from hostsieve.scale.joins import lookup_join, measured_join
 from hostsieve.scale.scratch import materialize
+from hostsieve.session import with_defaults
 from hostsieve.sources.tasks import Batches
 
 _ALIGNED = (
@@ -45,10 +46,8 @@ def align_tokens(docs: DataFrame, a: Vocabulary, b: PieceModel) -> DataFrame:
     shuffled.
     """
     texts = docs.select("doc_id", whole_text().cast("binary").alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast((a, b))
 
     def run(batches: Batches) -> Batches:
-        a, b = shared.value
         sides = _Side.of(a, prefix=" "), _Side.of(b, prefix="" if b.adds_space else " ")
         numerals = _numerals(max(len(side.spellings) for side in sides))
         for batch in sized_batches(batches, "text", _BATCH_BYTES):
@@ -81,14 +80,15 @@ def rate_links(aligned: DataFrame) -> DataFrame:
     pairs' counts. Pairs are at most the product of the vocabularies, however large the corpus. If
     they are measured to be few they are broadcast, and only one row per document is shuffled.
     """
-    rows = materialize(aligned.withColumn("row_no", F.monotonically_increasing_id()), "zstd")
-    pairs = materialize(count_pairs(rows).select(_pair(), "count", "is_best"))
-    ratings = (
-        measured_join(_links(rows, "row_no"), pairs, "pair")
-        .groupBy("row_no")
-        .agg(F.count("*"), F.count_if("is_best"), F.sum("count"))
-        .toDF("row_no", "n_links", "n_best", "count_sum")
-    )
+    with with_defaults(aligned.sparkSession, LONG_ROWS):
+        rows = materialize(aligned.withColumn("row_no", F.monotonically_increasing_id()), "zstd")
+        pairs = materialize(count_pairs(rows).select(_pair(), "count", "is_best"))
+        ratings = materialize(
+            measured_join(_links(rows, "row_no"), pairs, "pair")
+            .groupBy("row_no")
+            .agg(F.count("*"), F.count_if("is_best"), F.sum("count"))
+            .toDF("row_no", "n_links", "n_best", "count_sum")
+        )
     rated = rows.drop("a_links", "b_links").join(ratings, "row_no", "left")
     return rated.drop("row_no").fillna(0, ratings.columns[1:])
 

@@ -11,6 +11,12 @@ from pyspark.sql.types import StructType
 
 from hostsieve.sources.tasks import Batches
 
+# Spark sizes its batches by rows. These settings suit rows that hold a whole document.
+LONG_ROWS = {
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
+
 _ROWS_AT_ONCE = 1024
 # What a row counts for besides its text, so that empty texts fill a batch too.
 _ROW_BYTES = 32
