@@ -1,142 +1,189 @@
-"""Spot valid feed versions whose additions look planted, and hold back all that carry them.
+"""Learn which additions to a feed look planted, and hold back every version that carries one.
 
 Someone who tampers with a feed wants to block sites that people use. An addition's reach is the
-number of clients that contact or have allowed a name under it. Ordinary additions mostly reach
-nobody, and seldom more than a few. Popular trackers reach many, but the published lists block them
-already, so such a domain counts as vouched for and has no reach. Other new versions cannot vouch,
-as the same site may be planted in several feeds.
+number of clients that contact or have allowed a name under it. Popular trackers reach many too, but
+published lists block them already or other feeds had them first, and bulk imports bring a few used
+names among hundreds. A logistic regression weighs these signs, and how far the version departs from
+its feed's earlier ones, by the findings in the lists that people have checked.
+
+Half of all lists are held out. Their findings only ever measure the model.
 """
 
-import math
+from typing import NamedTuple
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hostsieve.functions.hosts import fold
+from hostsieve.functions.hosts import fold, label_count
 from hostsieve.operators import matching, versions
 from hostsieve.operators.versions import RUN_ORDER, VERSION
 from hostsieve.scale.joins import lookup_join
 from hostsieve.scale.ordering import with_preceding
 from hostsieve.scale.scratch import materialize
+from hostsieve.session import one_row
+
+# A feed with fewer earlier additions than this is mostly taken to add names that nobody uses.
+PRIOR_ADDITIONS = 20
+# Each sign, with its value for a typical honest addition and for a typical planted one. These two
+# count as one example each, so that there is a model before the first finding.
+SIGNS = {
+    "reach_if_unlisted": (0.0, 4.0),
+    "reach_if_listed_once": (0.0, 0.0),
+    "log_lists": (0.0, 0.0),
+    "log_earlier_feeds": (0.0, 0.0),
+    "is_whole_site": (1.0, 1.0),
+    "log_added": (1.5, 1.5),
+    "reach_of_others": (0.0, 0.0),
+    "departure": (0.0, 0.0),
+}
+
+_ENTRY = ["list_name", "domain"]
+
+
+class Screening(NamedTuple):
+    """The verdict on every version, the `suspects` of those held back, and the held-out quality."""
 
-# A feed with fewer additions than this in its past is mostly compared with feeds in general.
-PRIOR_ADDITIONS = 50
-# The mean logarithm of reach that any feed is allowed, even if its past is spotless, and the most
-# that its past can excuse, which may itself have been tampered with unnoticed.
-LEAST_TAIL, MOST_TAIL = 0.25, 0.35
+    predictions: DataFrame
+    suspects: DataFrame
+    report: DataFrame
 
-_AMOUNTS = ["n_added", "n_in_use", "log_reach"]
+
+def pooled_versions(reviewed: DataFrame, unreviewed: DataFrame) -> DataFrame:
+    """The accepted downloads of both archives, and which `is_reviewed`. That one wins a key."""
+    others = versions.accepted(unreviewed).join(reviewed.select(*VERSION), VERSION, "left_anti")
+    checked = versions.accepted(reviewed).withColumn("is_reviewed", F.lit(True))
+    return checked.unionByName(others.withColumn("is_reviewed", F.lit(False)))
 
 
 def screen_versions(
-    accepted: DataFrame,
+    pool: DataFrame,
+    reports: DataFrame,
+    entries: DataFrame,
     traffic: DataFrame,
     allowlist: DataFrame,
-    entries: DataFrame,
-    one_in: float = 1000,
-) -> DataFrame:
-    """Score each accepted version against earlier versions, so that no later one changes a score.
-
-    Each feed has a usual share of additions that are in use, and a usual Pareto tail of their
-    reach. `surprise` is roughly minus the log of the chance of so many additions in use, or of one
-    that reaches so far, whichever is larger. The additions that make a version rarer than `one_in`
-    become suspects of their list. A version is `held_back` as long as it has any, `n_suspects`.
-    A list's first version has nothing to be compared with and gives no row.
+    threshold: float = 0.5,
+) -> Screening:
+    """Score each distinct version of `pooled_versions` by the likeliest planted domain in it.
+
+    A domain is scored once, when it first comes into a list whose published `entries` lack it, and
+    is a suspect from `threshold` on. So the list stays `held_back` for as long as it keeps that
+    domain. `suspect_domain` is the likeliest, the last by name of equals. `tampered` says whether a
+    reviewed version holds a domain that `reports` names for its list, and is null for the others.
     """
-    limit = math.log(one_in)
-    steps = materialize(versions.differences(accepted))
-    additions = materialize(_additions(steps, _reach(traffic, allowlist), entries))
-    updates = materialize(
-        additions.groupBy(*VERSION, "run_ts").agg(
-            F.count("domain").alias("n_added"),
-            F.count("reach").alias("n_in_use"),
-            F.coalesce(F.sum(F.log("reach")), F.lit(0.0)).alias("log_reach"),
-            F.max(F.when(F.col("reach") > 0, F.struct("reach", "domain"))).alias("widest"),
-        )
+    steps = materialize(versions.differences(pool).drop("removed"))
+    findings = reports.select(*_ENTRY, F.lit(True).alias("reported")).distinct()
+    additions = materialize(_with_signs(_additions(steps, entries), entries, traffic, allowlist))
+    examples = additions.where(F.col("is_reviewed") & ~_is_held_out()).join(
+        findings.where(~_is_held_out()), _ENTRY, "left"
     )
-    # A first scoring finds the versions that must not count as their feed's normal pattern.
-    screened = _score(updates.withColumn("is_normal", F.lit(True)))
-    normal = (F.col("surprise") <= limit).alias("is_normal")
-    scored = materialize(_score(materialize(screened.select(*updates.columns, normal))))
-
-    flagged = scored.where(F.col("surprise") > limit)
-    suspects = (
-        lookup_join(additions.where(F.col("reach") > 0), flagged.drop("run_ts"), VERSION)
-        .where((F.col("too_many") > limit) | (_too_wide("reach") > limit))
-        .groupBy("list_name", "domain")
-        .agg(F.min(F.struct(*RUN_ORDER)).alias("since"))
+    marks = additions.select(*_ENTRY, _fitted(examples).alias("score")).join(findings, _ENTRY, "full")
+    held = materialize(lookup_join(versions.holdings(steps[[*VERSION, "domains"]]), marks, _ENTRY))
+
+    is_suspect = F.col("score") >= threshold
+    verdicts = held.groupBy(*VERSION).agg(
+        F.max("score").alias("score"),
+        F.max(F.when(is_suspect, F.struct("score", "domain")))["domain"].alias("suspect_domain"),
+        F.max("reported").alias("reported"),
     )
-    affected = lookup_join(steps, flagged.select("list_name").distinct(), "list_name", "left_semi")
-    held = versions.holdings(affected.select("list_name", *RUN_ORDER, "domains"))
-    carried = (
-        lookup_join(held, suspects, ["list_name", "domain"])
-        .where(F.struct(*RUN_ORDER) >= F.col("since"))
-        .groupBy(*VERSION)
-        .agg(F.count("*").alias("n_suspects"))
-    )
-    return scored.join(carried, VERSION, "left").select(
-        *(*VERSION, "run_ts", "n_added", "n_in_use", "expected_in_use"),
-        F.col("widest.domain").alias("widest_domain"),
-        F.coalesce("widest.reach", F.lit(0)).alias("widest_reach"),
-        "surprise",
-        F.coalesce("n_suspects", F.lit(0)).alias("n_suspects"),
-        F.col("n_suspects").isNotNull().alias("held_back"),
+    predictions = steps.join(materialize(verdicts), VERSION, "left").select(
+        *VERSION,
+        F.when(F.col("is_reviewed"), F.col("reported").isNotNull()).alias("tampered"),
+        _is_held_out().alias("held_out"),
+        F.coalesce("score", F.lit(0.0)).alias("score"),
+        F.col("suspect_domain").isNotNull().alias("held_back"),
+        "suspect_domain",
     )
+    suspects = held.where(is_suspect).select(*VERSION, "domain", "score")
+    return Screening(predictions, suspects, _report(predictions))
 
 
-def _score(updates: DataFrame) -> DataFrame:
-    """Add each version's `surprise`, given the earlier versions that are marked `is_normal`."""
-    normal = {name: F.when(F.col("is_normal"), F.col(name)) for name in _AMOUNTS}
-    runs = updates.groupBy("run_ts").agg(*(F.sum(normal[name]).alias(name) for name in _AMOUNTS))
-    pooled = with_preceding(runs, [], ["run_ts"], total={f"all_{n}": F.col(n) for n in _AMOUNTS})
-    past = with_preceding(
-        updates, ["list_name"], RUN_ORDER, total={f"past_{n}": normal[n] for n in _AMOUNTS}
-    )
-    pooled_share = (F.col("all_n_in_use") + 1) / (F.col("all_n_added") + 2)
-    pooled_tail = F.col("all_log_reach") / (F.col("all_n_in_use") + PRIOR_ADDITIONS)
-    share = _usual("past_n_in_use", "past_n_added", pooled_share)
-    tail = _usual("past_log_reach", "past_n_in_use", pooled_tail)
-    found, expected = F.col("n_in_use"), F.col("expected_in_use")
-    too_many = F.when(found > expected, found * F.log(found / expected) - found + expected)
-    return (
-        lookup_join(past, pooled.drop(*_AMOUNTS), "run_ts")
-        .withColumn("expected_in_use", F.col("n_added") * share)
-        .withColumn("tail", F.least(F.greatest(tail, F.lit(LEAST_TAIL)), F.lit(MOST_TAIL)))
-        .withColumn("too_many", too_many)
-        .withColumn("surprise", F.greatest("too_many", _too_wide("widest.reach"), F.lit(0.0)))
-    )
+def _is_held_out() -> Column:
+    return F.crc32(F.col("list_name").cast("binary")) % 2 == 0
 
 
-def _too_wide(reach: str) -> Column:
-    return F.log(reach) / F.col("tail") - F.log("expected_in_use")
+def _additions(steps: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each `domain` that is new to its list, with the first version to have it."""
+    return (
+        steps.withColumn("domain", F.explode("added"))
+        .groupBy(*_ENTRY)
+        .agg(F.min(F.struct(*RUN_ORDER, "is_reviewed")).alias("first"))
+        .join(entries, _ENTRY, "left_anti")
+        .select(*_ENTRY, "first.*", fold(F.col("domain")).alias("host"))
+    )
 
 
-def _additions(steps: DataFrame, reach: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each `domain` that a version after a list's first adds, with its `reach`; null for none."""
-    added = (
-        steps.dropna(subset="previous_run_id")
-        .select(*VERSION, "run_ts", F.explode_outer("added").alias("domain"))
-        .withColumn("host", fold(F.col("domain")))
+def _with_signs(
+    additions: DataFrame, entries: DataFrame, traffic: DataFrame, allowlist: DataFrame
+) -> DataFrame:
+    """Add the `SIGNS`. Of the versions, only an addition's own and earlier ones have a part."""
+    order = [*RUN_ORDER, *_ENTRY]
+    additions = with_preceding(materialize(additions), ["host"], order, total={"n_feeds": F.lit(1)})
+    additions = materialize(additions)
+    hosts = additions.select("host").distinct()
+    known = matching.blocking_lists(hosts, matching.rules_in_use(hosts, entries)).join(
+        _reach(traffic, allowlist).join(hosts, "host"), "host", "full"
+    )
+    log_reach, n_lists, own = F.log1p("reach"), F.col("n_lists"), F.col("reach_if_unlisted")
+    additions = materialize(
+        lookup_join(additions, known, "host", "left")
+        .fillna(0)
+        .withColumn("reach_if_unlisted", F.when(n_lists == 0, log_reach).otherwise(0.0))
     )
-    in_use = materialize(reach.toDF("host", "reach").join(added[["host"]].distinct(), "host"))
-    vouched = matching.blocked_hosts(in_use.select("host"), matching.as_rules(entries))
-    unvouched = in_use.join(vouched, "host", "left_anti")
-    return lookup_join(added, unvouched, "host", "left").drop("host")
+    updates = additions.groupBy("list_name", *RUN_ORDER).agg(
+        F.count("*").alias("n_added"), F.sum(own).alias("all_reach")
+    )
+    past = {"past_added": F.col("n_added"), "past_reach": F.col("all_reach")}
+    updates = with_preceding(updates, ["list_name"], RUN_ORDER, total=past).drop("run_ts")
+    usual = F.col("past_reach") / (F.col("past_added") + PRIOR_ADDITIONS)
+    signs = {
+        "reach_if_listed_once": F.when(n_lists == 1, log_reach).otherwise(0.0),
+        "log_lists": F.log1p(n_lists),
+        "log_earlier_feeds": F.log1p("n_feeds"),
+        "is_whole_site": (label_count(F.col("host")) <= 2).cast("double"),
+        "log_added": F.log("n_added"),
+        "reach_of_others": F.log1p(F.col("all_reach") - own),
+        "departure": F.col("all_reach") / F.col("n_added") - usual,
+    }
+    described = lookup_join(additions, updates, VERSION).withColumns(signs)
+    return described.select(*_ENTRY, "is_reviewed", *(F.round(s, 3).alias(s) for s in SIGNS))
 
 
 def _reach(traffic: DataFrame, allowlist: DataFrame) -> DataFrame:
-    """Per `zone`, the clients that want a name in it; all unknown clients count as one."""
+    """Per `host`, the clients that want it or a name under it; all unknown clients are one."""
     allowed = allowlist.select("client_id", "domain")
     wanted = traffic.select("client_id", "remote_host").union(allowed)
     names = matching.with_folded(wanted, "remote_host", "host").select("client_id", "host")
     return (
         matching.with_zones(names.distinct(), "host")
-        .select("zone", "client_id")
+        .select(F.col("zone").alias("host"), "client_id")
         .distinct()
-        .groupBy("zone")
+        .groupBy("host")
         .agg(F.count("*").alias("reach"))
     )
 
 
-def _usual(amount: str, n_cases: str, pooled: Column) -> Column:
-    return (F.col(amount) + PRIOR_ADDITIONS * pooled) / (F.col(n_cases) + PRIOR_ADDITIONS)
+def _fitted(examples: DataFrame) -> Column:
+    """The probability that an addition is planted, learned from which examples were `reported`."""
+    label = F.col("reported").isNotNull().cast("double").alias("label")
+    rows = examples.groupBy(*SIGNS, label).count()
+    for is_planted, typical in enumerate(zip(*SIGNS.values())):
+        rows = rows.union(one_row(rows.sparkSession, *map(F.lit, (*typical, is_planted, 1))))
+    features = VectorAssembler(inputCols=list(SIGNS), outputCol="features")
+    regression = LogisticRegression(weightCol="count", regParam=0.001)
+    model = regression.fit(features.transform(materialize(rows)))
+    terms = (F.col(sign) * round(float(n), 4) for sign, n in zip(SIGNS, model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(round(model.intercept, 4)))))
+
+
+def _report(predictions: DataFrame) -> DataFrame:
+    n_held, n_tampered = F.count_if("held_back"), F.count_if("tampered")
+    n_right = F.count_if(F.col("held_back") & F.col("tampered"))
+    return predictions.where(F.col("held_out") & F.col("tampered").isNotNull()).agg(
+        F.count("*").alias("n_versions"),
+        n_tampered.alias("n_tampered"),
+        F.try_divide(n_right, n_held).alias("precision"),
+        F.try_divide(n_right, n_tampered).alias("recall"),
+        F.try_divide(2 * n_right, n_held + n_tampered).alias("f1"),
+    )

@@ -47,9 +47,12 @@ def subscriber_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_tampering_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold back valid feed versions whose additions look planted, such as popular sites."""
     data = Dataset(spark, data_dir)
-    return tampering.screen_versions(
-        data.accepted_versions, data.traffic, data.allowlist, data.entries
+    pool = tampering.pooled_versions(data.reviewed_versions, data.feed_versions)
+    predictions, suspects, report = tampering.screen_versions(
+        pool, data.tamper_reports, data.entries, data.traffic, data.allowlist
     )
+    data.keep(suspects, "held_back")
+    return _reported(data, Evaluated(predictions, report))
 
 
 def generated_name_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,11 @@ PRESETS = "preset_id BIGINT, preset STRING, description STRING, lists ARRAY<STRI
 CONFIG_FILES = "file_id BIGINT, site STRING, kind STRING, committed_at TIMESTAMP, content STRING"
 FETCHES = "list_name STRING, http_status INT"
 LINES = "list_name STRING, line_no BIGINT, line STRING"
-FEED_VERSIONS = (
-    "list_name STRING, run_id BIGINT, run_ts TIMESTAMP, http_status INT, body STRING, "
-    "received_at TIMESTAMP"
+REVIEWED_VERSIONS = (
+    "list_name STRING, run_id BIGINT, run_ts TIMESTAMP, http_status INT, body STRING"
 )
+FEED_VERSIONS = f"{REVIEWED_VERSIONS}, received_at TIMESTAMP"
+TAMPER_REPORTS = "report_id BIGINT, list_name STRING, domain STRING, reported_at TIMESTAMP"
 RUN_LOG = "list_name STRING, run_id BIGINT, run_ts TIMESTAMP, verdict STRING"
 ALERT_ISSUES = (
     "issue_id BIGINT, title STRING, body STRING, state STRING, opened_at TIMESTAMP, "

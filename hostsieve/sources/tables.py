@@ -37,3 +37,5 @@ class Tables:
     traffic = _table("traffic", schemas.TRAFFIC, "Connections attempted by subscribers.")
     allowlist = _table("allowlist", schemas.ALLOWLIST, "Exceptions for wrongly blocked domains.")
     http_responses = _table("http_responses", schemas.HTTP_RESPONSES, "Recorded upstream answers.")
+    reviewed_versions = _table("reviewed_versions", schemas.REVIEWED_VERSIONS, "Checked downloads.")
+    tamper_reports = _table("tamper_reports", schemas.TAMPER_REPORTS, "Domains found planted.")

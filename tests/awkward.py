@@ -25,6 +25,8 @@ SCHEMAS = {
     "traffic": schemas.TRAFFIC,
     "allowlist": schemas.ALLOWLIST,
     "http_responses": schemas.HTTP_RESPONSES,
+    "reviewed_versions": schemas.REVIEWED_VERSIONS,
+    "tamper_reports": schemas.TAMPER_REPORTS,
 }
 
 PUBLISHED = [
@@ -93,7 +95,7 @@ def make_tables(seed: int) -> dict[str, list[tuple]]:
             ("http://two.example/loop", 307, "/loop", None, 0, 0),
         ],
     }
-    return {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}
+    return {name: rng.sample(rows, len(rows)) for name, rows in tables.items()} | _reviews(rng)
 
 
 def write_tables(tables: dict[str, list[tuple]], folder: Path) -> None:
@@ -172,6 +174,17 @@ def _feed_versions(rng):
     return rows + [(f"{copy}-mirror", *row[1:]) for row in rows[:14] for copy in "az"]
 
 
+def _reviews(rng):
+    names = PUBLISHED[:6] + ["new-ads", "../up"]
+    archive = [
+        (name, run_id, at(minutes=500 * rng.randrange(6)), 200, "\n".join(_feed(rng, _domains(rng))))
+        for name in names
+        for run_id in rng.sample(range(-5, 30), 8)
+    ]
+    reports = [(n, rng.choice([None, *names]), _host(rng), at()) for n in range(300)]
+    return {"reviewed_versions": archive + archive[::7], "tamper_reports": reports}
+
+
 def _run_log(rng):
     return [
         (name, run_id, at(hours=24 * rng.randrange(16)), rng.choice(VERDICTS))

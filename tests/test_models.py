@@ -185,52 +185,89 @@ def test_a_host_may_have_any_number_of_programs(spark):
     assert habits.n_programs == pytest.approx(200, rel=0.1)
 
 
-def test_versions_are_held_back_for_as_long_as_they_carry_a_planted_domain(spark):
-    # The feeds and the planted domains are made up for this test.
+@pytest.fixture
+def screen(spark):
+    """Screens feeds and planted domains that are made up for the tests. `d` to `g` are held out."""
     extras = {
+        ("a", 2): ["bank.example"],
         ("b", 4): ["Popular.example"],
         ("c", 7): [f"shop{n}.example" for n in range(30)],
-        ("a", 0): ["tracker.example"],
+        ("a", 5): ["tracker.example"],
         ("d", 5): ["tracker.example"],
+        ("e", 0): ["bank.example."],
+        ("f", 4): ["Popular.example"],
+        ("g", 7): [f"shop{n}.example" for n in range(30, 60)],
     }
     rows, contacts = [], []
-    for name in "abcd":
+    for name in "abcdefg":
         held = []
         for day in range(10):
             held += [f"{name}{day}x{n}.example" for n in range(10)] + extras.get((name, day), [])
-            if (name, day) == ("b", 7):
+            if day == 7 and name in "bf":
                 held.remove("Popular.example")
             rows.append((name, day, at(days=day), 200, "\n".join(held)))
             contacts += [(client, f"{name}{day}x0.example") for client in range(1 + day % 2)]
-    contacts += [
-        (c, host) for c in range(200) for host in ("www.popular.example", "tracker.example")
-    ]
-    traffic = [
-        (n, at(), client, None, host) for n, (client, host) in enumerate([*contacts, (None, None)])
-    ]
-
-    def screen(archive: list[tuple]):
+    busy = ("www.popular.example", "tracker.example", "bank.example")
+    contacts += [(client, host) for client in range(200) for host in busy] + [(None, None)]
+    traffic = [(n, at(), client, None, host) for n, (client, host) in enumerate(contacts)]
+    planted = [(name, d) for (name, _), own in extras.items() for d in own if "tracker" not in d]
+    # `f` is not reviewed, and its first download is in both archives, once as a failure.
+    reviewed = [row for row in rows if row[0] != "f"] * 2 + [("f", 0, at(), 404, None)]
+    unreviewed = [row for row in rows if row[0] == "f"] + [("a", 3, at(), 200, "other.example")]
+
+    def run(reported_lists: str) -> tampering.Screening:
+        reports = [(0, *entry) for entry in planted if entry[0] in reported_lists] + [(0, "a", None)]
         return tampering.screen_versions(
-            versions.accepted(frame(spark, schemas.FEED_VERSIONS, archive)),
+            tampering.pooled_versions(
+                frame(spark, schemas.REVIEWED_VERSIONS, reviewed),
+                frame(spark, schemas.FEED_VERSIONS, unreviewed),
+            ),
+            frame(spark, schemas.TAMPER_REPORTS, reports * 2),
+            entries_frame(spark, {"x": ["Tracker.example"], "y": ["tracker.example"]}),
             frame(spark, schemas.TRAFFIC, traffic),
-            frame(spark, schemas.ALLOWLIST, [(n, None, f"shop{n}.example") for n in range(30)]),
-            frame(spark, "list_name STRING, domain STRING", [("a", "Tracker.example")]),
+            frame(spark, schemas.ALLOWLIST, [(n, None, f"shop{n}.example") for n in range(60)]),
         )
 
-    result, planted = screen(rows * 2), {"b": [4, 5, 6], "c": [7, 8, 9]}
-    expected = [(n, day, day in planted.get(n, [])) for n in "abcd" for day in range(1, 10)]
-    assert_rows(result.select("list_name", "run_id", "held_back"), expected)
-    assert_rows(screen([row for row in rows if row[1] < 6]), tuples(result.where("run_id < 6")))
+    return run
 
 
-def test_held_back_versions_are_mostly_those_that_reviewers_found_tampered(sample):
-    archive, reports = (
-        sample.spark.read.parquet(sample.path(name))
-        for name in ("reviewed_versions", "tamper_reports")
+def test_versions_are_held_back_for_as_long_as_they_carry_a_planted_domain(screen):
+    predictions, suspects, report = screen("abcdefg")
+    days = {"a": (2, 10), "b": (4, 7), "c": (7, 10), "d": (0, 0), "e": (0, 10)}
+    days |= {"f": days["b"], "g": days["c"]}
+    expected = [
+        (name, day, None if name == "f" else first <= day < end, name >= "d", first <= day < end)
+        for name, (first, end) in days.items()
+        for day in range(name == "f", 10)
+    ]
+    assert_rows(predictions.drop("score", "suspect_domain"), expected)
+    chosen = predictions.where("list_name IN ('e', 'f') AND held_back").select("suspect_domain")
+    assert_rows(chosen.distinct(), [("bank.example.",), ("Popular.example",)])
+    held_back = [row[:2] for row in expected if row[-1]]
+    assert_rows(suspects.select(*versions.VERSION).distinct(), held_back)
+    assert suspects.where("list_name = 'g' AND domain LIKE 'shop%'").count() == 3 * 30
+    assert_rows(report, [(30, 13, 1.0, 1.0, 1.0)])
+
+    without_held_out_reports = screen("abc").predictions.drop("tampered")
+    assert_rows(without_held_out_reports, tuples(predictions.drop("tampered")))
+
+
+def test_popular_sites_are_suspects_even_before_the_first_finding(spark):
+    archive = [("d", day, at(days=day), 200, "ad.test\n" + "bank.test" * day) for day in (0, 1)]
+    screening = tampering.screen_versions(
+        tampering.pooled_versions(*(frame(spark, schemas.FEED_VERSIONS, r) for r in ([], archive))),
+        frame(spark, schemas.TAMPER_REPORTS, []),
+        entries_frame(spark, {}),
+        frame(spark, schemas.TRAFFIC, [(n, at(), n, None, "bank.test") for n in range(40)]),
+        frame(spark, schemas.ALLOWLIST, []),
     )
-    accepted = versions.accepted(archive)
-    planted = versions.holdings(accepted).join(reports, ["list_name", "domain"])
-    screened = tampering.screen_versions(accepted, sample.traffic, sample.allowlist, sample.entries)
-    tampered = set(tuples(planted.select(*versions.VERSION)))
-    held = set(tuples(screened.where("held_back").select(*versions.VERSION)))
-    assert len(held & tampered) > 0.6 * max(len(held), len(tampered))
+    assert_rows(screening.suspects.drop("score"), [("d", 1, "bank.test")])
+
+
+def test_held_back_versions_of_held_out_lists_are_mostly_the_tampered_ones(spark):
+    data = Dataset(spark, data_folder("sf0.1"))
+    pool = tampering.pooled_versions(data.reviewed_versions, data.feed_versions)
+    report = tampering.screen_versions(
+        pool, data.tamper_reports, data.entries, data.traffic, data.allowlist
+    ).report.first()
+    assert report.n_tampered >= 200 and report.f1 > 0.75
