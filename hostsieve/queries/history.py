@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostsieve.analytics import history
-from hostsieve.operators import versions
+from hostsieve.analytics import exposure, history
+from hostsieve.operators import requests, versions
 from hostsieve.plans.archive import EntryHistory
 from hostsieve.queries import views
 from hostsieve.queries.dataset import Dataset
@@ -95,3 +95,30 @@ SELECT a.list_name AS list_a, b.list_name AS list_b, count(*) AS n_shared,
        median({views.hours("a.ts", "b.ts")}) AS median_lag_hours
 FROM adopted a JOIN adopted b ON a.domain = b.domain AND a.list_name < b.list_name
 GROUP BY 1, 2 HAVING n_shared >= 3"""
+
+
+def tamper_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find every subscriber who was served a planted domain, since when, and who still has it."""
+    data = Dataset(spark, data_dir)
+    served = requests.served(data.requests, data.published)
+    accepted = versions.accepted(data.reviewed_versions)
+    return exposure.exposed_clients(data.tamper_reports, accepted, data.entries, served)
+
+
+TAMPER_EXPOSURE_SQL = f"""
+WITH feed_versions AS (FROM reviewed_versions), {views.VERSIONS}, {views.SERVED}, {views.ENTRIES},
+visits AS (
+    SELECT *, lead(requested_at) OVER in_time AS next_at, row_number() OVER in_time AS nth
+    FROM served WHERE client_id IS NOT NULL
+    WINDOW in_time AS (PARTITION BY client_id ORDER BY requested_at, request_id)),
+delivered AS (
+    SELECT client_id, requested_at, next_at, nth, list_name,
+           (SELECT coalesce(max(n), 0) FROM versions v
+            WHERE v.list_name = names.list_name AND run_ts <= requested_at) AS n
+    FROM visits JOIN names USING (request_id))
+SELECT client_id, list_name, domain, count(*) AS n_requests, min(requested_at) AS first_served_at,
+       max(requested_at) AS last_served_at, arg_max_null(next_at, nth) AS cleared_at
+FROM delivered
+JOIN (SELECT list_name, domain, n FROM held UNION ALL SELECT *, 0 FROM entries) USING (list_name, n)
+SEMI JOIN tamper_reports USING (list_name, domain)
+GROUP BY ALL"""
