@@ -1,5 +1,7 @@
 """Merge requests: rows with a `method` and a `url` that ends in `?lists=a,b`."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,16 +66,22 @@ def members(selections: DataFrame) -> DataFrame:
     return exploded.withColumn("pos", F.col("pos").cast("bigint") + 1)
 
 
-def with_missing(selections: DataFrame, published: DataFrame) -> DataFrame:
-    """Per distinct selection `lists`, its unpublished names in the order asked for: `missing`."""
-    known = published.select("list_name", F.lit(True).alias("published"))
-    absent = F.when(F.col("published").isNull(), F.col("pos").cast("int"))
+def with_missing(
+    selections: DataFrame, published: DataFrame, carried: Sequence[str] = ()
+) -> DataFrame:
+    """Per distinct selection `lists`, its unpublished names in the order asked for: `missing`.
+
+    Each `carried` column of `published` comes along as an array in the order of `lists`.
+    """
+    known = published.select("list_name", F.lit(True).alias("published"), *carried)
+    absent = F.when(F.col("published").isNull(), F.col("list_name")).alias("absent")
+    each = F.sort_array(F.collect_list(F.struct("pos", absent, *carried)))
     return (
         lookup_join(members(selections), known, "list_name", "left")
         .groupBy("lists")
-        .agg(F.sort_array(F.collect_list(absent)).alias("places"))
-        .select(
-            "lists", F.transform("places", lambda pos: F.element_at("lists", pos)).alias("missing")
+        .agg(
+            F.array_compact(each["absent"]).alias("missing"),
+            *(each[name].alias(name) for name in carried),
         )
     )
 

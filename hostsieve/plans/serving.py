@@ -1,6 +1,6 @@
 """Answer a log of merge requests in one job, merging each distinct set of lists only once."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostsieve import schemas
@@ -76,15 +76,11 @@ def _answer(
     publisher: Publisher,
     answers: Answers,
 ) -> None:
-    manifest, edition, label = store.manifest.read(), len(store.manifest.labels()), unique_name()
-    header_id = F.when(F.col("status") == 200, _identify(F.array_join("lists", ","), edition))
-    responses = materialize(
-        requests.outcomes(pending.distinct(), manifest).withColumn("header_id", header_id)
-    )
-    accepted = responses.where(F.col("status") == 200).select("header_id", "lists").distinct()
-    selections = answers.headers.unseen(accepted, ["header_id"]).withColumn(
-        "ruleset_id", _identify(joined_in_order(F.col("lists")), edition)
-    )
+    manifest, label = store.manifest.read(), unique_name()
+    screened = materialize(requests.validate(pending.distinct()).drop("method", "url"))
+    asked = screened.where(F.col("status") == 200).select("lists").distinct()
+    checked = materialize(_identified(asked, manifest))
+    selections = answers.headers.unseen(checked.where(F.size("missing") == 0), ["header_id"])
     members = requests.members(answers.sizes.unseen(selections, ["ruleset_id"]))
     members = materialize(members.select("ruleset_id", "list_name").distinct())
     entries = store.entries(merge.select_lists(manifest, members))
@@ -95,9 +91,18 @@ def _answer(
     headers = merge.ruleset_headers(selections, registry, publisher)
     sized = lookup_join(headers, answers.sizes.read(), "ruleset_id", "left").fillna(0)
     answers.headers.append(sized, label)
+    header_id = F.when(F.col("status") == 200, F.col("header_id"))
+    responses = requests.fail_if_missing(screened, checked).withColumn("header_id", header_id)
     answers.responses.append(responses, label)
 
 
-def _identify(names: Column, edition: int) -> Column:
-    """An id for names as the store holds them now; after a refresh they are merged anew."""
-    return F.md5(F.concat(F.lit(f"{edition}:"), names))
+def _identified(selections: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Add the `missing` names, and ids that change only when one of the `lists` is replaced."""
+    checked = requests.with_missing(selections, manifest, carried=["load"])
+    versions = F.zip_with("lists", "load", lambda name, load: F.concat_ws("@", name, load))
+    return checked.select(
+        "lists",
+        "missing",
+        F.md5(F.array_join(versions, ",")).alias("header_id"),
+        F.md5(joined_in_order(versions)).alias("ruleset_id"),
+    )

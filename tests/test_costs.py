@@ -51,6 +51,19 @@ def test_a_second_log_reads_no_stored_rule(spark, tmp_path):
     assert_rows(answers.summary().select("request_id", "n_rules"), [(0, 3), (1, 3)])
 
 
+def test_a_refresh_makes_only_the_rulesets_of_replaced_lists_be_merged_again(spark, tmp_path):
+    store, registry = ListStore(spark, str(tmp_path / "store")), registry_frame(spark, "abc")
+    refresh.import_lines(store, lines_frame(spark, {"a": "x", "b": "y", "c": "z"}))
+    for n in (0, 2):
+        log = [(n + at_, at(), 1, "GET", f"/?lists=a,{other}") for at_, other in enumerate("bc")]
+        write_parquet(tmp_path / "log" / f"{n}.parquet", schemas.REQUESTS, log)
+        answers = serve_log(str(tmp_path / "log"), store, registry, str(tmp_path / "out"))
+        entries = entries_frame(spark, {"c": ["v", "w"]})
+        store.publish(entries.select("list_name").distinct(), entries, "refresh")
+    assert_rows(answers.summary().select("request_id", "n_rules"), enumerate([2, 2, 2, 3]))
+    assert_rows(answers.sizes.read().select("n_rules"), zip([2, 2, 3]))
+
+
 def test_all_tasks_share_in_making_the_pairs_of_many_presets(spark, monkeypatch):
     members = spark.range(2000).selectExpr("id AS preset_id", "1 AS pos", "'a' AS list_name")
     fan_out_join, made = coverage.fan_out_join, []
