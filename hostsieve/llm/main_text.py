@@ -1,21 +1,26 @@
 """Extract the main text of web pages by two passes over their blocks.
 
-The first pass decides what it can from each block alone: its length, its link density, its
-stop-word density and the markup around it. In the second, the ambiguous blocks inherit a label from
-the nearest decided blocks on both sides. The scheme follows Pomikálek, "Removing Boilerplate and
-Duplicate Content from Web Corpora" (2011).
+The first pass gives every visible block points for its length, its link density and its stop-word
+density, and adds those of the markup around it. Many points make content and few boilerplate. In
+the second pass, the blocks in between inherit a label from the nearest decided blocks on both
+sides. The scheme follows Pomikálek, "Removing Boilerplate and Duplicate Content from Web Corpora"
+(2011).
 """
 
+import re
 import string
 from collections import Counter
 from dataclasses import dataclass
-from enum import Enum
+from enum import IntEnum
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostsieve.llm.batches import derive
-from hostsieve.llm.page_blocks import HEADINGS, Block, Claim, Element, split_blocks
+from hostsieve.llm.page_blocks import Block, split_blocks
+from hostsieve.llm.page_names import HEADINGS, Claim, Furniture
+from hostsieve.llm.word_bags import UNSPACED_SCRIPTS
 
 # Frequent function words of English, French, German and Spanish.
 STOP_WORDS = frozenset(
@@ -32,25 +37,51 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
-_ARTICLE_TAGS = ("h1", "p", "li", "td", "pre", "blockquote")
+# Points from which a block is content, and up to which it is boilerplate.
+CONTENT, BOILERPLATE = 4, -2
+
+_FURNITURE_POINTS = {Furniture.PERHAPS: -1, Furniture.YES: -9, Furniture.COMMENTS: -9}
+_TEXT_TAGS = HEADINGS | {"blockquote", "dd", "dt", "figcaption", "li", "p", "pre", "td", "th"}
+_UNSPACED = re.compile("[%s]" % "".join(f"{chr(a)}-{chr(z)}" for a, z in UNSPACED_SCRIPTS))
+_FAIR_SHARE = 0.25
+_LAST_LATIN = "\u024f"
+_SENTENCE_ENDS = tuple(".!?。！？")
 
 
 @dataclass(frozen=True)
 class BlockRules:
-    """The limits of the first pass. Lengths are in characters."""
+    """The limits of the first pass. Lengths are in characters, and an ideograph counts as three.
+
+    Where `stop_words` make up less than `min_listed_share` of a page, they are not those of its
+    language. There, and in other alphabets, words of up to `short_word_chars` stand in for them.
+    """
 
     short_chars: int = 70
     long_chars: int = 200
     max_link_density: float = 0.5
     min_stop_word_density: float = 0.12
     stop_words: frozenset[str] = STOP_WORDS
+    min_listed_share: float = 0.25
+    short_word_chars: int = 3
+
+
+class _Text(IntEnum):
+    """Points for what a block holds."""
+
+    LINKS = -7
+    LONG_WITHOUT_STOP_WORDS = -2
+    UNCLEAR = 0
+    PROSE = 2
+    LONG_PROSE = 4
 
 
-class _Label(Enum):
-    CONTENT = "content"
-    BOILERPLATE = "boilerplate"
-    LIKELY = "prose, but too short to stand alone"
-    UNCLEAR = "too short, or too poor in stop words, to tell"
+class _Place(IntEnum):
+    """Points for where a block lies."""
+
+    OUTSIDE = -5
+    AFTER_ARTICLE = -1
+    UNKNOWN = 0
+    ARTICLE = 3
 
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
@@ -65,118 +96,185 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
-    """The main text of one page."""
-    blocks, in_article = _candidates(split_blocks(html), rules)
-    labels = [_label_alone(block, in_article, rules) for block in blocks]
-    if _Label.CONTENT not in labels:
-        labels = [_Label.CONTENT if label is _Label.LIKELY else label for label in labels]
-    for ambiguous in (_Label.LIKELY, _Label.UNCLEAR):
-        labels = _inherit(blocks, labels, ambiguous, in_article)
-    return "\n".join(block.text for block, label in zip(blocks, labels) if label is _Label.CONTENT)
-
-
-def _candidates(blocks: list[Block], rules: BlockRules) -> tuple[list[Block], bool]:
-    """Set furniture aside. If the markup credibly marks an article, keep to that and say so.
-
-    It is credible if it holds the title or a quarter of the text, which a teaser does not.
+    """The main text of one page. If no block has the points of content, the best ones stand in."""
+    blocks = split_blocks(html)
+    places = _places(blocks, rules)
+    points = [
+        own + place + _FURNITURE_POINTS.get(block.element.furniture, 0)
+        for block, own, place in zip(blocks, _text_points(blocks, rules), places)
+    ]
+    enough = min(CONTENT, max([1, *points]))
+    labels = [True if n >= enough else False if n <= BOILERPLATE else None for n in points]
+    in_article = [
+        place is _Place.ARTICLE and not _is_furniture(block) for block, place in zip(blocks, places)
+    ]
+    for likely in (True, False):
+        waiting = [at for at, n in enumerate(points) if labels[at] is None and (n > 0) == likely]
+        labels = _inherit(blocks, in_article, labels, waiting, likely)
+    return "\n".join(block.text for block, is_content in zip(blocks, labels) if is_content)
+
+
+def _text_points(blocks: list[Block], rules: BlockRules) -> list[_Text]:
+    """Judge each block by itself. If none has enough stop words, they say nothing on this page."""
+    points, sizes = [], {}
+    for at, block in enumerate(blocks):
+        is_links = block.link_density > rules.max_link_density and not _is_title(block)
+        points.append(_Text.LINKS if is_links else _Text.UNCLEAR)
+        size = len(block.text) + 2 * len(_UNSPACED.findall(block.text))
+        if size >= rules.short_chars and not is_links:
+            sizes[at] = size
+    words = {at: _words(blocks[at].text) for at in sizes}
+    n_listed = sum(word in rules.stop_words for own in words.values() for word in own)
+    is_listed = n_listed >= rules.min_listed_share * sum(map(len, words.values()))
+
+    def is_stop_word(word: str) -> bool:
+        if word in rules.stop_words:
+            return True
+        is_short = len(word) <= rules.short_word_chars and word[:1].isalpha()
+        return is_short and (not is_listed or word[0] > _LAST_LATIN)
+
+    least = rules.min_stop_word_density
+    prose = {at for at, own in words.items() if sum(map(is_stop_word, own)) >= least * len(own)}
+    say_nothing = all(_is_furniture(blocks[at]) for at in prose)
+    for at, size in sizes.items():
+        if at in prose or say_nothing:
+            points[at] = _Text.LONG_PROSE if size >= rules.long_chars else _Text.PROSE
+        elif size >= rules.long_chars and blocks[at].element.tag != "pre":
+            points[at] = _Text.LONG_WITHOUT_STOP_WORDS
+    return points
+
+
+def _words(text: str) -> list[str]:
+    spaced = text if text.isascii() else _UNSPACED.sub(r" \g<0> ", text)
+    return [word.strip(string.punctuation) for word in spaced.lower().split()]
+
+
+def _places(blocks: list[Block], rules: BlockRules) -> list[_Place]:
+    """Find the article by the firmest claim that holds a fair share of the text, or the title.
+
+    A teaser holds neither. A name on a single block must cover most of the text, as `post-lead`
+    names only a part. Where no element calls itself an article, the title shows the way.
     """
-    blocks = [block for block in blocks if not block.element.is_furniture]
-    for claim in (Claim.ARTICLE, Claim.NAMED_ARTICLE, Claim.MAIN):
-        inside = [block for block in blocks if block.element.claim >= claim]
-        has_title = any(block.element.tag == "h1" for block in inside)
-        if (has_title and len(inside) > 1) or _is_fair_share(inside, blocks):
-            narrowed = _beside_title(inside, rules) if claim is Claim.MAIN else []
-            return narrowed or inside, True
-    article = _beside_title(blocks, rules)
-    return article or blocks, bool(article)
+    plain = [block for block in blocks if not _is_furniture(block)]
+    title = next((at for at, b in enumerate(blocks) if _is_title(b) and not _is_furniture(b)), None)
+
+    def is_credible(claim: Claim) -> bool:
+        inside = [block for block in plain if block.element.claim >= claim]
+        body = [block for block in inside if block.element.tag not in HEADINGS]
+        if claim is Claim.NAMED_ARTICLE:
+            return _share(inside, plain) > (_FAIR_SHARE if len(body) > 1 else 2 * _FAIR_SHARE)
+        return (bool(body) and any(map(_is_title, inside))) or _share(inside, plain) > _FAIR_SHARE
+
+    claims = sorted({block.element.claim for block in plain}, reverse=True)
+    claim = next(filter(is_credible, claims), Claim.NONE)
+    inside = _Place.ARTICLE if claim else _Place.UNKNOWN
+    places = [inside if block.element.claim >= claim else _Place.OUTSIDE for block in blocks]
+    if title is not None and places[title] is _Place.OUTSIDE:
+        places[title] = _Place.ARTICLE
+    elif title is not None and claim <= Claim.MAIN:
+        for at, place in enumerate(_places_by_title(blocks, title, rules)):
+            places[at] = place if places[at] is inside else _Place.OUTSIDE
+    return [
+        _Place.OUTSIDE if place is not _Place.ARTICLE and "©" in block.text else place
+        for block, place in zip(blocks, places)
+    ]
 
 
-def _beside_title(blocks: list[Block], rules: BlockRules) -> list[Block]:
-    """The article of a page whose title shares a container with its paragraphs, or else nothing.
+def _places_by_title(blocks: list[Block], title: int, rules: BlockRules) -> list[_Place]:
+    """Take the title's container for the article, if it has paragraphs and enough of the text.
 
-    Later containers of several paragraphs continue it. A notice or a comment stands alone.
+    Other containers of several paragraphs may be parts of it. A notice stands alone.
     """
-    holder = next((block.element.parent for block in blocks if block.element.tag == "h1"), None)
-    if holder is None or holder.tag in ("", "html", "body"):
+    holder = blocks[title].element.parent
+    while holder.tag in ("header", "hgroup"):
+        holder = holder.parent
+    own = range(title, holder.blocks.stop)
+    paragraphs = [at for at in own if blocks[at].element.tag == "p"]
+    is_enough = paragraphs and _share(blocks[title : own.stop], blocks) > _FAIR_SHARE
+    if holder.tag in ("", "html", "body") or not is_enough:
         return []
-    own = [
-        at
-        for at, block in enumerate(blocks)
-        if block.element.tag in _ARTICLE_TAGS and _container(block) is holder
-    ]
-    article, later = blocks[own[0] : own[-1] + 1], blocks[own[-1] + 1 :]
-    n_paragraphs = Counter(
-        block.element.parent
-        for block in later
-        if block.element.tag == "p" and len(block.text) >= rules.short_chars
-    )
-    continued = [block for block in later if n_paragraphs[block.element.parent] > 1]
-    return article + continued if len(own) > 1 and _is_fair_share(article, blocks) else []
-
-
-def _container(block: Block) -> Element:
-    """The element around a block, or around the list, quotation or table that it is part of."""
-    container = block.element.parent
-    while container.tag in ("ul", "ol", "blockquote", "table", "tbody", "tr"):
-        container = container.parent
-    return container
-
-
-def _is_fair_share(some: list[Block], blocks: list[Block]) -> bool:
-    part, whole = (sum(len(b.text) * (1 - b.link_density) for b in run) for run in (some, blocks))
-    return 4 * part > whole
-
-
-def _label_alone(block: Block, in_article: bool, rules: BlockRules) -> _Label:
-    if block.link_density > rules.max_link_density and block.element.tag != "h1":
-        return _Label.BOILERPLATE
-    if len(block.text) < rules.short_chars:
-        return _Label.UNCLEAR
-    words = block.text.lower().split()
-    n_stop_words = sum(word.strip(string.punctuation) in rules.stop_words for word in words)
-    is_long = len(block.text) >= rules.long_chars
-    if n_stop_words >= rules.min_stop_word_density * len(words):
-        return _Label.CONTENT if is_long or in_article else _Label.LIKELY
-    return _Label.BOILERPLATE if is_long and not in_article else _Label.UNCLEAR
+    n_paragraphs = Counter(block.element.parent for block in blocks if block.element.tag == "p")
+    body = blocks[paragraphs[0]].element.parent
+    body_end = max(at for at in paragraphs if blocks[at].element.parent is body) + 1
+    comments = _signed_texts(blocks, title, body_end, rules)
+
+    def place(at: int, block: Block) -> _Place:
+        if at in comments:
+            return _Place.OUTSIDE
+        if at in own and block.element.tag in _TEXT_TAGS:
+            return _Place.ARTICLE
+        if at in holder.blocks or n_paragraphs[block.element.parent] > 1:
+            return _Place.UNKNOWN
+        return _Place.OUTSIDE if at < title else _Place.AFTER_ARTICLE
+
+    return [place(at, block) for at, block in enumerate(blocks)]
+
+
+def _signed_texts(blocks: list[Block], title: int, start: int, rules: BlockRules) -> set[int]:
+    """The blocks of containers that open with a mere name and are shorter than the text so far."""
+    chars_before, signed = [0, *accumulate(block.plain_chars for block in blocks)], set()
+    for at in range(start, len(blocks)):
+        text, element = blocks[at].text, blocks[at].element
+        container = element if element.n_blocks > 1 else element.parent
+        is_name = len(text) < rules.short_chars and not text.endswith(_SENTENCE_ENDS)
+        opens = container.first_block == at and element.tag not in _TEXT_TAGS
+        is_lesser = container.plain_chars <= chars_before[at] - chars_before[title]
+        if is_name and opens and is_lesser and at not in signed:
+            signed.update(container.blocks)
+    return signed
 
 
 def _inherit(
-    blocks: list[Block], labels: list[_Label], ambiguous: _Label, in_article: bool
-) -> list[_Label]:
-    """Decide the blocks of one ambiguous label by the nearest decided block on each side.
+    blocks: list[Block], in_article: list[bool], labels: list, waiting: list[int], likely: bool
+) -> list:
+    """Decide the waiting blocks by the nearest decided block on each side.
 
-    Beyond the ends of a marked article lies content, and beyond those of a page boilerplate.
+    Beyond the ends of the article lies content, and beyond those of the page boilerplate. Where
+    the two sides differ, a heading goes with what it introduces. Any other block is content if it
+    is `likely` by its own points, or a sibling of its content neighbour.
     """
-    beyond = _Label.CONTENT if in_article else _Label.BOILERPLATE
-    places = range(len(blocks))
-    earlier, later = _nearest_decided(labels, places), _nearest_decided(labels, places[::-1])
+    every = range(len(blocks))
+    earlier, later = _nearest_decided(labels, every), _nearest_decided(labels, every[::-1])
     inherited = list(labels)
-    for at in places:
-        if labels[at] is not ambiguous:
-            continue
-        before, after = (beyond if n is None else labels[n] for n in (earlier[at], later[at]))
-        if before is after:
+    for at in waiting:
+        block, sides = blocks[at], (earlier[at], later[at])
+        if in_article[at]:
+            before, after = (n is None or labels[n] or not in_article[n] for n in sides)
+        else:
+            before, after = (n is not None and labels[n] for n in sides)
+        if in_article[at] and _is_title(block):
+            inherited[at] = True
+        elif before == after:
             inherited[at] = before
-        elif blocks[at].element.tag in HEADINGS or blocks[at].text.endswith(":"):
-            is_title = in_article and blocks[at].element.tag == "h1"
-            introduces_more = in_article and later[at] != at + 1
-            inherited[at] = _Label.CONTENT if is_title or introduces_more else after
+        elif block.element.tag in HEADINGS:
+            inherited[at] = after or (in_article[at] and later[at] != at + 1)
         else:
-            content = earlier[at] if before is _Label.CONTENT else later[at]
-            belongs = in_article or _are_siblings(blocks[at], blocks[content])
-            inherited[at] = _Label.CONTENT if belongs else _Label.BOILERPLATE
+            inherited[at] = likely or _are_siblings(block, blocks[sides[after]])
     return inherited
 
 
-def _nearest_decided(labels: list[_Label], places: range) -> dict[int, int | None]:
+def _nearest_decided(labels: list, places: range) -> dict[int, int | None]:
     """For each place, the last one before it in `places` whose label is decided."""
     nearest, last = {}, None
     for at in places:
         nearest[at] = last
-        if labels[at] in (_Label.CONTENT, _Label.BOILERPLATE):
+        if labels[at] is not None:
             last = at
     return nearest
 
 
+def _is_furniture(block: Block) -> bool:
+    return block.element.furniture >= Furniture.YES
+
+
+def _is_title(block: Block) -> bool:
+    return block.element.tag == "h1"
+
+
+def _share(some: list[Block], all_: list[Block]) -> float:
+    part, whole = (sum(b.plain_chars for b in run if not _is_furniture(b)) for run in (some, all_))
+    return part / max(whole, 1)
+
+
 def _are_siblings(one: Block, other: Block) -> bool:
     return one.element.parent is other.element.parent and one.element.tag == other.element.tag

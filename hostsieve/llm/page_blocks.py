@@ -3,10 +3,10 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from enum import IntEnum
 from html.parser import HTMLParser
 
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+from hostsieve.llm.page_names import HEADINGS, Claim, Furniture, read_names
+
 # Elements that begin and end a block of text.
 _BLOCK_TAGS = HEADINGS | frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset"
@@ -28,48 +28,36 @@ _CLOSES = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Elements, and words in a class, id or role, that name the furniture of a page.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies copyright dialog foot footer header masthead"
-    " menu modal nav navbar navigation newsletter notice pager pagination popup promo related"
-    " replies reply search share sharing side sidebar social sponsor sponsored subscribe toolbar"
-    " topbar widget".split()
-)
-_ARTICLE_WORDS = frozenset("article entry post story".split())
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-class Claim(IntEnum):
-    """How firmly the markup says that something is the page's content."""
-
-    NONE = 0
-    MAIN = 1
-    NAMED_ARTICLE = 2
-    ARTICLE = 3
-
-
 @dataclass(eq=False)
 class Element:
-    """An element, with what it inherits from those around it."""
+    """An element, with what it inherits from those around it and what lies within it."""
 
     tag: str
     parent: "Element | None" = None
     claim: Claim = Claim.NONE
+    furniture: Furniture = Furniture.NO
     is_unseen: bool = False
     is_link: bool = False
-    is_furniture: bool = False
-    has_title: bool = False
+    first_block: int = 0
+    n_blocks: int = 0
     plain_chars: int = 0
+    has_title: bool = False
+
+    @property
+    def blocks(self) -> range:
+        """The places of the blocks within it."""
+        return range(self.first_block, self.first_block + self.n_blocks)
 
 
 @dataclass(frozen=True)
 class Block:
-    """A run of text between block tags, with the share of it that is in links."""
+    """A run of text between block tags, with its characters outside links and the share in them."""
 
     text: str
+    plain_chars: int
     link_density: float
     element: Element
 
@@ -80,7 +68,7 @@ def split_blocks(html: str) -> list[Block]:
     splitter.feed(html)
     splitter.close()
     splitter.end_block()
-    _settle_furniture(splitter.elements)
+    _settle(splitter.elements)
     return splitter.blocks
 
 
@@ -107,7 +95,7 @@ class _Splitter(HTMLParser):
             while self._open_blocks[-1].tag in closed and self._open[-1].tag not in _UNSEEN_TAGS:
                 self.handle_endtag(self._open_blocks[-1].tag)
         if tag not in _VOID_TAGS:
-            element = _element(tag, dict(attrs), self._open[-1])
+            element = _element(tag, dict(attrs), self._open[-1], len(self.blocks))
             self.elements.append(element)
             self._open.append(element)
             self._n_open[tag] += 1
@@ -143,44 +131,42 @@ class _Splitter(HTMLParser):
         if words := "".join(self._texts).split():
             text, element = " ".join(words), self._open_blocks[-1]
             n_chars = len(text) - len(words) + 1
-            element.plain_chars += n_chars - self._link_chars
-            self.blocks.append(Block(text, self._link_chars / n_chars, element))
+            plain_chars = n_chars - self._link_chars
+            element.plain_chars += plain_chars
+            element.n_blocks += 1
+            self.blocks.append(Block(text, plain_chars, self._link_chars / n_chars, element))
         self._texts, self._link_chars, self._after_break = [], 0, False
 
 
-def _element(tag: str, attributes: dict[str, str | None], parent: Element) -> Element:
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-    words = set() if tag in ("html", "body") else {w.lower() for w in _NAME_WORD.findall(names)}
-    furniture = words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
-    if parent.claim > Claim.MAIN:
-        furniture -= {"header"}
-    if tag == "article":
-        claim = Claim.ARTICLE
-    elif words & _ARTICLE_WORDS:
-        claim = Claim.NAMED_ARTICLE
-    else:
-        claim = Claim.MAIN if tag == "main" or attributes.get("role") == "main" else Claim.NONE
+def _element(
+    tag: str, attributes: dict[str, str | None], parent: Element, first_block: int
+) -> Element:
+    names = (attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
+    claim, furniture = read_names(tag, *names, within_content=parent.claim > Claim.NONE)
     is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
     return Element(
         tag,
         parent,
-        claim=max(claim, parent.claim),
+        max(claim, parent.claim),
+        furniture,
         is_unseen=parent.is_unseen or is_hidden or tag in _UNSEEN_TAGS,
         is_link=parent.is_link or (tag == "a" and "href" in attributes),
-        is_furniture=bool(furniture),
+        first_block=first_block,
         has_title=tag in ("h1", "main"),
     )
 
 
-def _settle_furniture(elements: list[Element]) -> None:
-    """Pass furniture down, except from wrappers that hold the title and most of the page's text."""
+def _settle(elements: list[Element]) -> None:
+    """Pass sizes up and furniture down, except from wrappers of the title and most of the text."""
     page, *inner = elements
+    headings = (element for element in inner if element.tag in HEADINGS)
+    min(headings, key=lambda heading: heading.tag, default=page).has_title = True
     for element in reversed(inner):
+        element.parent.n_blocks += element.n_blocks
         element.parent.plain_chars += element.plain_chars
         element.parent.has_title |= element.has_title
     for element in inner:
         holds_most = 2 * element.plain_chars > page.plain_chars
-        is_wrapper = element.has_title and holds_most and element.tag != "header"
-        element.is_furniture = element.parent.is_furniture or (
-            element.is_furniture and not is_wrapper
-        )
+        may_wrap = element.tag != "header" and element.furniture is not Furniture.COMMENTS
+        own = Furniture.NO if element.has_title and holds_most and may_wrap else element.furniture
+        element.furniture = max(own, element.parent.furniture)

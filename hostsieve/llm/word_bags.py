@@ -4,11 +4,10 @@ A word is a run of letters, marks and digits, taken in lower case. In scripts th
 without spaces, every character is a word.
 """
 
-import sys
 import unicodedata
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache, cached_property
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -86,11 +85,13 @@ class Bags:
 
 def by_character(data: np.ndarray, classify: Callable[[str], int]) -> np.ndarray:
     """For each byte of UTF-8 text, the class of the character that it is part of."""
-    table = _table(classify)
-    classes, beyond_ascii = table[:256].take(data), np.flatnonzero(data >= 0x80)
+    classes = np.array([classify(chr(byte % 128)) for byte in range(256)], np.uint8).take(data)
+    beyond_ascii = np.flatnonzero(data >= 0x80)
     wide = data[beyond_ascii]
     code_points = np.frombuffer(str(wide, "utf-8").encode("utf-32-le"), "<u4")
-    classes[beyond_ascii] = table[code_points][np.cumsum(is_lead(wide)) - 1]
+    coded = pa.array(code_points).dictionary_encode()
+    distinct = np.array([classify(chr(code)) for code in coded.dictionary.to_pylist()], np.uint8)
+    classes[beyond_ascii] = distinct[coded.indices.to_numpy()][np.cumsum(is_lead(wide)) - 1]
     return classes
 
 
@@ -99,11 +100,6 @@ def is_lead(data: np.ndarray) -> np.ndarray:
     return data & 0xC0 != 0x80
 
 
-@cache
-def _table(classify: Callable[[str], int]) -> np.ndarray:
-    return np.fromiter(map(classify, map(chr, range(sys.maxunicode + 1))), np.uint8)
-
-
 def _kind(character: str) -> int:
     if unicodedata.category(character)[0] not in "LMN":
         return _BETWEEN

@@ -1,9 +1,12 @@
 """What the corpus operators should give, worked out in the plainest way."""
 
 import hashlib
+import html
 import math
 import re
 import string
+import struct
+import unicodedata
 from collections import Counter, defaultdict
 from itertools import combinations, groupby
 
@@ -270,3 +273,158 @@ def toxicity(texts: dict, labels: dict, settings) -> dict:
         doc_id: (evidence, vote(evidence), 1 / (1 + math.exp(-slope * vote(evidence) - intercept)))
         for doc_id, evidence in found.items()
     }
+
+
+def two_passes(page: str, stop_words: frozenset) -> str:
+    """The main text of a page in Latin letters whose body is a row of unnamed `div` elements."""
+
+    def visible(markup: str) -> str:
+        return " ".join(html.unescape(re.sub("<[^>]*>", "", markup.replace("<br>", " "))).split())
+
+    blocks, depth, section = [], 0, 0
+    for tag, markup in re.findall(r"(?s)<(/?(?:div|p|li))>(.*?)(?=</?(?:div|p|li)>|\Z)", page):
+        section += tag == "div" and depth == 0
+        depth += {"div": 1, "/div": -1}.get(tag, 0)
+        if text := visible(markup):
+            linked = visible("".join(re.findall("(?s)<a .*?</a>", markup)))
+            is_links = 2 * len(linked.replace(" ", "")) > len(text.replace(" ", ""))
+            family = "top" if (tag, depth) == ("div", 1) else (tag, section)
+            blocks.append((text, is_links, family))
+
+    judged = [text for text, is_links, _ in blocks if len(text) >= 70 and not is_links]
+    words = {text: [w.strip(string.punctuation) for w in text.lower().split()] for text in judged}
+    on_page = [word for text in judged for word in words[text]]
+    if 4 * sum(word in stop_words for word in on_page) < len(on_page):
+        stop_words |= {word for word in on_page if len(word) <= 3 and word[:1].isalpha()}
+    prose = {t for t in judged if sum(w in stop_words for w in words[t]) >= 0.12 * len(words[t])}
+    prose = prose or set(judged)
+
+    labels = []
+    for text, is_links, _ in blocks:
+        if is_links or "©" in text or (len(text) >= 200 and text not in prose):
+            labels.append("bad")
+        else:
+            labels.append("short" if text not in prose else "good" if len(text) >= 200 else "near")
+    if "good" not in labels:
+        labels = ["good" if label == "near" else label for label in labels]
+    for ambiguous in ("near", "short"):
+        decided = [at for at, label in enumerate(labels) if label in ("good", "bad")]
+        for at in [at for at, label in enumerate(labels) if label == ambiguous]:
+            sides = [n for n in decided if n < at][-1:] + [n for n in decided if n > at][:1]
+            good = [n for n in sides if labels[n] == "good"]
+            joins = any(ambiguous == "near" or blocks[n][2] == blocks[at][2] for n in good)
+            labels[at] = "good" if len(good) == 2 or joins else "bad"
+    return "\n".join(block[0] for block, label in zip(blocks, labels) if label == "good")
+
+
+def quality(rows: list[tuple], general_references: list[tuple], tolerance) -> list[tuple]:
+    """For each text and tag: `kept`, `nearest_lang`, `char_distance` and `word_distance`."""
+
+    def character_class(char: str) -> int:
+        kind = unicodedata.category(char)[0]
+        tests = [kind in "LM" and not char.isupper(), kind in "LM", kind == "N", char.isspace()]
+        return [*tests, kind == "P" and char not in "#*%&", True].index(True)
+
+    def measure(text: str) -> tuple:
+        classes, terms = Counter(map(character_class, text)), Counter(terms_of(text))
+        short = [word for word in terms if regex.fullmatch(r"(\p{L}\p{M}*){1,4}", word)]
+        common = sorted(short, key=lambda word: (-terms[word], word))[:20]
+        return [classes[n] for n in range(6)], terms, common + [None] * (20 - len(common))
+
+    def bins(terms: Counter, common: list) -> list:
+        return [*(terms[word] for word in common), terms.total() - sum(terms[w] for w in common)]
+
+    def distance(one: list, other: list) -> float:
+        pairs = [(a / (sum(one) or 1), b / sum(other)) for a, b in zip(one, other)]
+        halves = (p / 2 * math.log2(2 * p / sum(pair)) for pair in pairs for p in pair if p)
+        return math.sqrt(max(sum(halves), 0))
+
+    def compare(text: str, classes: list, common: list | None, words: list, strict: bool) -> tuple:
+        own_classes, terms, own_common = measured[text]
+        own = bins(terms, common or own_common)
+        own = own if common else [own[0], sum(own[1:-1]), own[-1]]
+        distances = distance(own_classes, classes), distance(own, words)
+        sample = max(terms.total(), len(words_of(text)), 1)
+        noise = 0 if strict else tolerance.noise_margin / (8 * math.log(2) * sample)
+        judged = strict or len(text) >= 200, strict or terms.total() >= 50
+        parts = zip(distances, judged, (5, 20))
+        return sum(d**2 * counts / (0.22**2 + noise * n) for d, counts, n in parts), *distances
+
+    def from_general(text: str, strict: bool = False) -> tuple:
+        return min(compare(text, chars, None, words, strict) for chars, words in general_references)
+
+    measured, prose = {text or "": measure(text or "") for text, _ in rows}, defaultdict(set)
+    for text, tag in rows:
+        if not base_counts(text)[-1] and from_general(text, strict=True)[0] <= 1:
+            first = re.split("[-_]", (tag or "").lower())[0]
+            prose[first if re.fullmatch("[a-z]{2,3}", first) else "und"].add(text)
+    references = {}
+    for lang in sorted(prose, key=lambda lang: (-len(prose[lang]), lang)):
+        pooled = " ".join(prose[lang])
+        measured[pooled] = classes, terms, common = measure(pooled)
+        classes[3] -= len(prose[lang]) - 1
+        if from_general(pooled, strict=True)[0] <= 1:
+            references[lang] = classes, common, bins(terms, common)
+
+    results = []
+    for text, _ in rows:
+        terms = measured[text or ""][1]
+        shared = {
+            lang: sum(terms[word] * n / sum(counts) for word, n in zip(common, counts))
+            for lang, (_, common, counts) in references.items()
+        }
+        nearest, lang = from_general(text or ""), max(shared, key=shared.get, default=None)
+        own = compare(text, *references[lang], False) if shared.get(lang) else (math.inf,)
+        nearest, lang = (own, lang) if own[0] <= max(nearest[0], 1) else (nearest, None)
+        kept = not base_counts(text)[-1] and nearest[0] <= 1
+        results.append((kept, lang, *(nearest[1:] if text else (None, None))))
+    return results
+
+
+def pareto_mix(rows: list[tuple], seed: int) -> list[tuple]:
+    """The probability and the copies of each document, given with its text and source."""
+    by_source, results = defaultdict(list), []
+    for doc_id, text, source in rows:
+        drawn = signed_hash(struct.pack("<i", seed))
+        for key in (doc_id, signed_hash(text.encode())):
+            drawn = signed_hash(struct.pack("<q", key), drawn)
+        by_source[source].append((doc_id, len(words_of(text)), drawn % 2**64 / 2**64))
+    totals = {source: sum(size for _, size, _ in own) for source, own in by_source.items()}
+    for source, target in mix_targets(totals).items():
+        whole, wanted = divmod(target, totals[source])
+        low, high = 0.0, 1.0
+        for _ in range(100):
+            middle = (low + high) / 2
+            expected = sum(size * min(1, size * middle) for _, size, _ in by_source[source])
+            low, high = (middle, high) if expected < wanted else (low, middle)
+        ranked = []
+        for doc_id, size, uniform in by_source[source]:
+            p = min(1.0, size * low)
+            ranked.append((uniform / (1 - uniform) * (1 - p) / (p or 1), doc_id, size, p))
+        ranked.sort()
+        taken = np.cumsum([0, *(size for _, _, size, _ in ranked)])
+        n_taken = np.abs(taken - wanted).argmin()
+        results += [(r[1], r[3], int(whole) + int(at < n_taken)) for at, r in enumerate(ranked)]
+    return results
+
+
+def bootstrapped(mentions: list[tuple], settings) -> dict[str, float]:
+    """The confidence of each discovered value. A mention has two words on each side."""
+    values_of = defaultdict(set)
+    for before, value, _, after in mentions:
+        for pattern in ((before[1], "_"), (*before, "_"), ("_", *after), (before[1], "_", after[0])):
+            values_of[pattern].add(value)
+    seeds, found = {value: (1.0, kind) for _, value, kind, _ in mentions if kind}, {}
+    for _ in range(settings.iterations):
+        known, found = seeds | found, {}
+        for values in values_of.values():
+            support = Counter()
+            for confidence, kind in (known[value] for value in values & known.keys()):
+                support[kind] += confidence
+            best, kind = max(((n, kind) for kind, n in support.items()), default=(0, None))
+            unknown = len(values) - support.total()
+            confidence = best / (support.total() + settings.doubt + settings.unknown_weight * unknown)
+            if confidence >= settings.min_confidence:
+                for value in values - seeds.keys():
+                    found[value] = max(found.get(value, (0,)), (confidence, kind))
+    return {value: confidence for value, (confidence, _) in found.items()}

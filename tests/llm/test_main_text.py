@@ -1,16 +1,27 @@
 import random
+import re
 
+import pyarrow.parquet as pq
 import pytest
 
-from hostsieve.llm.main_text import extract_main_text, main_text
-from tests.compare import assert_rows
+from hostsieve.llm.main_text import STOP_WORDS, extract_main_text, main_text
+from tests.compare import assert_rows, data_folder
 from tests.helpers import frame
+from tests.llm.brute_force import two_passes
 from tests.llm.corpus import prose, with_clashes
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
 ONE, TWO, OTHER = (prose(random.Random(seed), 60) for seed in range(3))
 MENU = "<ul>" + '<li><a href="/">Home page</a>' * 4 + "</ul>"
 KEYWORDS = "cheap watches loans casino " * 10
+COMMENTS = f'<section id="comments"><h2>Comments</h2><p>{OTHER}</p></section>'
+# Made-up sentences in languages that have no list of stop words.
+UNLISTED = {
+    "ru": "Утром мы вышли из дома и пошли к реке, где на берегу уже стояли лодки рыбаков. " * 3,
+    "zh": "早上我们离开家走到河边，渔民的船已经停在岸上，大家都在等太阳升起来。" * 7,
+    "pl": "Rano wyszliśmy z domu i poszliśmy nad rzekę, gdzie na brzegu stały już łodzie. " * 3,
+    "ta": "காலையில் நாங்கள் வீட்டிலிருந்து புறப்பட்டு ஆற்றங்கரைக்குச் சென்றோம். " * 4,
+}
 
 
 @pytest.mark.parametrize(
@@ -60,12 +71,94 @@ KEYWORDS = "cheap watches loans casino " * 10
             ["a&b é中 cd e", "f <p>", "1 < 2"],
             id="references, white space and hidden text",
         ),
+        pytest.param(
+            f"{MENU}<main><h1>Title</h1><p>{ONE}</p><section><h2>First</h2><p>{TWO}</p></section>"
+            f"<section><p>Thank you.</p></section>{COMMENTS}</main><div>{OTHER}</div>",
+            ["Title", ONE, "First", TWO, "Thank you."],
+            id="sections of one paragraph",
+        ),
+        pytest.param(
+            f"{MENU}<div><h1>Title</h1><p>{ONE}</p><div><p>{TWO}</p></div></div>"
+            f"<div><p>{ONE[:120]}.</p></div>{MENU}<div><p>{OTHER}</p></div>",
+            ["Title", ONE, TWO, ONE[:120] + "."],
+            id="last paragraphs in containers of their own",
+        ),
+        pytest.param(
+            f'<article><h1>Title</h1><section id="side-effects"><h2>Side effects</h2><p>{ONE}'
+            f'</section><div class="related-work"><p>{TWO}</div><section id="navigation"><p>Stars.'
+            f'</section><div class="related-posts"><p>{OTHER}</div>{COMMENTS}</article>',
+            ["Title", "Side effects", ONE, TWO, "Stars."],
+            id="sections named after their subjects",
+        ),
+        pytest.param(
+            f'{MENU}<article class="post tag-social-media has-comments"><h2>Title</h2><p>{ONE}</p>'
+            f"</article>{COMMENTS * 3}",
+            ["Title", ONE],
+            id="an article filed under a furniture word",
+        ),
+        pytest.param(
+            f'{MENU}<div class="widget"><h3>Title</h3><p>{ONE}<p>{TWO}</div>'
+            f'<div class="widget"><h3>About</h3><p>{OTHER}</div>',
+            ["Title", ONE, TWO],
+            id="a wrapper around a lesser title",
+        ),
+        pytest.param(
+            f'{MENU}<h1>Title</h1><div class="entry"><p>{ONE}</div><p>{TWO}</p>'
+            f'<div class="entry"><p>{ONE}</div><p>{OTHER}</p>',
+            ["Title", ONE, TWO, ONE],
+            id="the second pass restores what lies between two marked parts",
+        ),
+        pytest.param(
+            f'<div><h1 class="post-title">Title</h1><p class="post-lead">{ONE}</div>{MENU}'
+            f"<div><p>{TWO}<p>{ONE}</div>",
+            ["Title", ONE, TWO, ONE],
+            id="an article that goes on after its table of contents",
+        ),
+        pytest.param(
+            f"<div><p>{ONE}</p><section><h2>Part</h2><p>{TWO}</section></div>",
+            [ONE, "Part", TWO],
+            id="text before the first heading",
+        ),
+        pytest.param(f"<p>{ONE}</p>{COMMENTS * 3}", [ONE], id="comments longer than the text"),
     ],
 )
 def test_blocks_that_stay(html, blocks):
     assert main_text(html).split("\n") == blocks
 
 
+@pytest.mark.parametrize("paragraph", UNLISTED.values(), ids=UNLISTED)
+def test_languages_without_a_list_of_stop_words(paragraph):
+    html = f"{MENU}<p>{paragraph}<p>{paragraph[:9]}.<p>{paragraph}{MENU}<footer>{OTHER}</footer>"
+    assert main_text(html).split("\n") == [paragraph.strip(), f"{paragraph[:9]}.", paragraph.strip()]
+
+
+def test_short_words_tell_prose_from_keywords_in_such_a_language():
+    keywords = "дешёвые часы кредиты казино " * 10
+    assert main_text(f"<p>{UNLISTED['ru']}<p>{keywords}") == UNLISTED["ru"].strip()
+
+
+def sample_pages(tags_to_hide: str) -> list[tuple[str, str]]:
+    """Each sample page, and the same without class names and with `div` for the given tags."""
+    pages = pq.read_table(f"{data_folder('sf0.01')}/pages.parquet")["html"].to_pylist()
+    unnamed = (re.sub(r' class="[^"]*"', "", page) for page in pages)
+    return list(zip(pages, (re.sub(f"<(/?)(?:{tags_to_hide})>", r"<\1div>", p) for p in unnamed)))
+
+
+def test_without_any_telling_markup_the_two_passes_decide_alone():
+    n_found = n_wanted = 0
+    for page, bare in sample_pages("nav|article|footer|h1"):
+        assert main_text(bare) == two_passes(bare, STOP_WORDS)
+        found, wanted = (set(main_text(html).split("\n")) for html in (bare, page))
+        n_found += sum(map(len, found & wanted))
+        n_wanted += sum(map(len, wanted))
+    assert n_found > 0.95 * n_wanted
+
+
+def test_the_title_alone_is_enough_to_find_nearly_every_article_exactly():
+    pages = sample_pages("nav|article|footer")
+    assert sum(main_text(page) == main_text(bare) for page, bare in pages) > 0.95 * len(pages)
+
+
 def test_odd_rows(spark):
     deep = "<div><b>" * 20_000 + ONE + "</i></span>" * 20_000
     rows = [(1, None, None), (2, "u", ""), (3, "u", MENU), (4, "u", "<![x <p <a href='")]
