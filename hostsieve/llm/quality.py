@@ -1,70 +1,56 @@
 """Reject documents whose characters or words are not distributed like those of any language.
 
-Each language of the corpus gets two reference histograms, one over character classes and one over
-its commonest words. They are medians over its documents, so junk does not bend them. A document is
-compared with every reference by Jensen-Shannon distance and judged by the nearest. Where a language
-has too few documents to learn its words from, its texts are judged by their characters alone.
+Every text is judged by the same rule, whatever its tag says: it must lie, by Jensen-Shannon
+distance, near the fitted reference that shares most of its words, or near a general one. Tags only
+group the texts from which references are fitted. Junk cannot become a language, because a text
+takes part in the fit only if it is clearly near a general reference, and so must the result be.
 """
 
-import math
-import re
 import unicodedata
 from collections import Counter
-from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hostsieve.llm.batches import derive
-from hostsieve.llm.documents import bound, keyed, matches, whole_text
-from hostsieve.scale.joins import measured_join
-from hostsieve.scale.scratch import materialize
+from hostsieve.llm.batches import joined_bytes, sized_batches
+from hostsieve.llm.documents import keyed, whole_text
+from hostsieve.llm.languages import (
+    CHARACTER_CLASSES,
+    Histograms,
+    Tolerance,
+    from_any_language,
+    from_own_language,
+)
+from hostsieve.llm.word_bags import Bags, by_character, is_lead
+from hostsieve.scale.ordering import first_rows
+from hostsieve.scale.scratch import materialize, scratch_scope
 from hostsieve.sources.tasks import Batches
 
-CHARACTER_CLASSES = ("small", "capital", "other letter", "digit", "space", "punctuation", "symbol")
 COUNTED_SYMBOLS = b"#*$%&|<>"
+UNDETERMINED = "und"
+# Function words are short in every language: up to four letters, with any marks on them.
+SHORT_WORD = r"^(\pL\pM*){1,4}$"
 
-_LETTERS = re.compile(r"[^\W\d_]+")
-_PROFILE = (
-    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
-    " class_counts array<int>, word_places array<int>, word_counts array<int>, n_terms int"
+_BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_HISTOGRAMS = (
+    "classes array<long>, n_terms long, words array<string>, counts array<int>, is_prose boolean"
 )
 _COMPARISON = "nearest_lang string, char_distance double, word_distance double, divergent boolean"
+_BATCH_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """Limits for documents, and the bounds on the references that they are compared with."""
+    """The base rules, too few words or too many in repeated three-word windows, and the limits."""
 
-    # The base rules: too few words, or too many of them in repeated three-word windows.
     min_words: int = 50
     max_repeat_percent: int = 50
-    # Distances, from 0 to 1, that an endless text may have from its language. They are the axes of
-    # an ellipse, so a text that comes close to both is divergent too.
-    max_char_distance: float = 0.22
-    max_word_distance: float = 0.22
-    # Guards for short texts. Below these lengths a histogram is not judged. Above them its limit is
-    # widened by `noise_margin` times the divergence that chance gives a sample of that length.
-    min_histogram_chars: int = 200
-    min_histogram_words: int = 50
-    noise_margin: float = 2.5
-    # Every language gets a reference if so many of its distinct documents pass the base rules.
-    min_reference_documents: int = 10
-    common_words: int = 20
-
-
-@dataclass(frozen=True)
-class _Reference:
-    """A language's histograms. `words` are vocabulary places; a last bin holds all others."""
-
-    lang: str | None
-    words: list[int]
-    class_shares: np.ndarray
-    word_shares: np.ndarray
+    tolerance: Tolerance = Tolerance()
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -72,96 +58,61 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
     The result has one row per input row: `doc_id`, `KEY`, the counts `n_words`, `word_chars`,
     `n_symbols`, `n_dup_lines` and `n_repeat_words`, `base_failed`, the `nearest_lang` with its
-    `char_distance` and `word_distance`, and whether they make the text `divergent`.
-
-    Null and empty texts have no words and fail the base rules. Rows with a null `lang` form one
-    language, named "". A text whose language has no reference is divergent if its characters are
-    far from those of every reference, in whichever alphabet it is written. If no language has a
-    reference, all documents are pooled for one; only if they too are too few is nothing divergent.
-    Of equally near languages the larger wins. Repeated rows and rows without an id are judged one
-    by one, and long texts whole. Other columns are ignored, and no rows give no rows.
+    `char_distance` and `word_distance`, and whether they make the text `divergent`. Where a text
+    is too far from its language and nearer to a general reference, the distances are from that
+    one and `nearest_lang` is null.
+
+    A language is the first part of a tag, so `en-GB` is `en`; a null or malformed `lang` is `und`.
+    Of languages that share equally much with a text, the one fitted from more texts wins, then the
+    first by name. Null and empty texts have no words and no distances, and fail the base rules.
+    Repeated rows and rows without an id are judged one by one, but copies count once in a fit.
+    Long texts count whole, other columns are ignored, and no rows give no rows.
     """
-    texts = keyed(docs, F.coalesce("lang", F.lit("")).alias("lang"), whole_text().alias("text"))
-    common = materialize(_common_words(texts, rules))
-    words = sorted(common.select(F.explode("words")).distinct().collect())
-    vocabulary = {word: place for place, (word,) in enumerate(words)}
+    texts = keyed(docs, _language().alias("lang"), F.make_valid_utf8(whole_text()).alias("text"))
     too_short = F.col("n_words") < rules.min_words
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     profiles = materialize(
-        derive(texts, ["text"], lambda text: _profile(text, vocabulary), _PROFILE).withColumn(
-            "base_failed", too_short | repetitive
-        )
+        _profiles(texts, rules.tolerance).withColumn("base_failed", too_short | repetitive)
     )
-    passed = profiles.where(~F.col("base_failed"))
-    references = _fit_references(passed, common, vocabulary, rules) or _pooled(passed, rules)
-    judged = _compare(profiles, references, rules)
+    prose = profiles.where(F.col("is_prose") & ~F.col("base_failed"))
+    judged = _compare(profiles, _fit_references(prose, rules.tolerance), rules.tolerance)
     return judged.withColumn("kept", ~F.col("base_failed") & ~F.col("divergent"))
 
 
-def jensen_shannon_distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
-    """The distance, with logarithms to base 2, of each row of counts from a distribution."""
+def _language() -> Column:
+    """A tag's primary subtag of two or three letters. No more than 18,252 of them can exist."""
+    subtag = F.regexp_extract(F.lower("lang"), r"\A([a-z]{2,3})(?:[-_]|\z)", 1)
+    return F.coalesce(F.nullif(subtag, F.lit("")), F.lit(UNDETERMINED))
 
-    def entropy(shares: np.ndarray) -> np.ndarray:
-        return -(shares * np.log2(np.where(shares > 0, shares, 1))).sum(axis=-1)
 
-    shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    divergence = entropy((shares + reference) / 2) - (entropy(shares) + entropy(reference)) / 2
-    return np.sqrt(divergence.clip(0, 1))
+def _profiles(texts: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Replace `text` by the `_BASE_COUNTS` and the columns of `_HISTOGRAMS`."""
 
+    def run(batches: Batches) -> Batches:
+        for batch in sized_batches(batches, "text", _BATCH_BYTES):
+            rest, text = batch.drop_columns("text"), batch["text"]
+            columns = dict(zip(rest.schema.names, rest.columns))
+            columns |= zip(_BASE_COUNTS, map(list, zip(*map(_base_counts, text.to_pylist()))))
+            measured = pa.record_batch(columns | _class_counts(text) | _short_words(text))
+            yield measured.append_column("is_prose", _is_clearly_prose(measured, tolerance))
 
-def _common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each `lang` with enough rows for a reference, its `n_rows`, and the `words` most have."""
-    sizes = texts.groupBy("lang").agg(F.count("*").alias("n_rows"))
-    words = F.array_distinct(matches(F.lower("text"), r"\p{L}+"))
-    commonest_first = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
-    return (
-        texts.select("lang", F.explode(words).alias("word"))
-        .groupBy("lang", "word")
-        .count()
-        .withColumn("rank", F.row_number().over(commonest_first))
-        .where(F.col("rank") <= rules.common_words)
-        .groupBy("lang")
-        .agg(F.sort_array(F.collect_list("word")).alias("words"))
-        .join(sizes.where(F.col("n_rows") >= rules.min_reference_documents), "lang", "right")
-    )
+    added = StructType.fromDDL("".join(f"{name} long, " for name in _BASE_COUNTS) + _HISTOGRAMS)
+    return texts.mapInArrow(run, StructType([*texts.drop("text").schema, *added]))
 
 
-def _profile(text: str, vocabulary: dict[str, int]) -> tuple:
+def _base_counts(text: str) -> tuple:
     data = text.encode()
     words = data.split()
     lines = [line for line in data.split(b"\n") if line.strip()]
-    class_counts = [0] * len(CHARACTER_CLASSES)
-    codes, counts = np.unique(np.frombuffer(text.encode("utf-32-le"), "<u4"), return_counts=True)
-    for code, count in zip(codes.tolist(), counts.tolist()):
-        class_counts[CHARACTER_CLASSES.index(_character_class(code))] += count
-    terms = Counter(_LETTERS.findall(text.lower()))
-    known = sorted(terms.keys() & vocabulary.keys())
     return (
         len(words),
         len(text) - (len(data) - sum(map(len, words))),
         len(data) - len(data.translate(None, COUNTED_SYMBOLS)),
         len(lines) - len(set(lines)),
         _n_repeat_words(words),
-        class_counts,
-        [vocabulary[word] for word in known],
-        [terms[word] for word in known],
-        terms.total(),
     )
 
 
-def _character_class(code: int) -> str:
-    character = chr(code)
-    category = unicodedata.category(character)[0]
-    if category in "LM":
-        return "capital" if character.isupper() else "small" if code < 128 else "other letter"
-    if category == "N":
-        return "digit"
-    if character.isspace():
-        return "space"
-    is_counted = code < 128 and code in COUNTED_SYMBOLS
-    return "punctuation" if category == "P" and not is_counted else "symbol"
-
-
 def _n_repeat_words(words: list[bytes]) -> int:
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
@@ -171,143 +122,93 @@ def _n_repeat_words(words: list[bytes]) -> int:
     return len({start + step for start in starts for step in range(3)})
 
 
-def _fit_references(
-    profiles: DataFrame, common: DataFrame, vocabulary: dict[str, int], rules: QualityRules
-) -> list[_Reference]:
-    """The references of all languages that have enough documents, largest first."""
-    largest_first = common.orderBy(F.desc("n_rows"), "lang").collect()
-    places = {row.lang: [vocabulary[word] for word in row.words or []] for row in largest_first}
-    if not places:
-        return []
-    table = pa.table(
-        {"lang": list(places), "places": pa.array(places.values(), pa.list_(pa.int32()))}
-    )
-    histograms = _histograms(profiles, "word_places", "word_counts", "n_terms")
-
-    def count(place: Column) -> Column:
-        at = F.array_position("word_places", place).cast("int") - 1
-        return F.coalesce(F.get("word_counts", at), F.lit(0))
-
-    own_words = measured_join(
-        histograms, materialize(profiles.sparkSession.createDataFrame(table)), "lang"
-    ).withColumns({"counts": F.transform("places", count), "total": F.col("n_terms")})
-    classes, words = _class_shares(profiles, rules), _median_shares(own_words, rules)
-    references = []
-    for lang, own in places.items():
-        if lang in classes and lang in words:
-            shares = np.append(words[lang], max(1 - words[lang].sum(), 0))
-            references.append(_Reference(lang, own, classes[lang], shares / shares.sum()))
-    return references
+def _class_counts(texts: pa.Array) -> dict:
+    data, edges = joined_bytes(texts)
+    n_classes = len(CHARACTER_CLASSES)
+    classes = np.where(is_lead(data), by_character(data, _character_class), n_classes)
+    each = np.split(classes, edges[1:-1])
+    return {"classes": [np.bincount(own, minlength=n_classes)[:n_classes] for own in each]}
 
 
-def _pooled(profiles: DataFrame, rules: QualityRules) -> list[_Reference]:
-    """A reference without a name or words from all documents, if there are enough of them."""
-    classes = _class_shares(profiles.withColumn("lang", F.lit("")), rules)
-    return [_Reference(None, [], shares, np.ones(1)) for shares in classes.values()]
-
-
-def _histograms(profiles: DataFrame, *columns: str) -> DataFrame:
-    """Each language's distinct histograms, and in `n_texts` how many distinct texts have each."""
-    return profiles.groupBy("lang", *columns).agg(F.count_distinct("text_key").alias("n_texts"))
-
-
-def _class_shares(profiles: DataFrame, rules: QualityRules) -> dict[str, np.ndarray]:
-    histograms = _histograms(profiles, "class_counts").withColumnRenamed("class_counts", "counts")
-    n_chars = F.aggregate("counts", F.lit(0), lambda total, count: total + count)
-    medians = _median_shares(histograms.withColumn("total", n_chars), rules)
-    return {lang: shares / (shares.sum() or 1) for lang, shares in medians.items()}
-
-
-def _median_shares(histograms: DataFrame, rules: QualityRules) -> dict[str, np.ndarray]:
-    """Each bin's median share over a language's distinct histograms, so that copies count once.
-
-    Shares are taken to four digits, which bounds the values that the exact median has to count.
-    """
-    shares = bound(
-        F.col("total"), lambda n: F.transform("counts", lambda count: F.rint(1e4 * count / n) / 1e4)
-    )
-    medians = (
-        histograms.where(F.col("total") > 0)
-        .select("lang", "n_texts", F.posexplode(shares).alias("bin", "share"))
-        .groupBy("lang", "bin")
-        .agg(F.median("share").alias("share"), F.sum("n_texts").alias("n_documents"))
-        .where(F.col("n_documents") >= rules.min_reference_documents)
-        .groupBy("lang")
-        .agg(F.sort_array(F.collect_list(F.struct("bin", "share")))["share"])
-    )
-    return {lang: np.array(shares) for lang, shares in medians.collect()}
+def _character_class(character: str) -> int:
+    category = unicodedata.category(character)[0]
+    if category in "LM":
+        name = "capital" if character.isupper() else "letter"
+    elif category == "P" and character.encode() not in COUNTED_SYMBOLS:
+        name = "punctuation"
+    else:
+        name = "digit" if category == "N" else "space" if character.isspace() else "symbol"
+    return CHARACTER_CLASSES.index(name)
+
+
+def _short_words(texts: pa.Array) -> dict:
+    bags = Bags.of(texts)
+    short = bags.only(np.asarray(pc.match_substring_regex(bags.words, SHORT_WORD)))
+    order = np.lexsort((-short.counts, short.texts))
+    return {
+        "n_terms": bags.totals(bags.counts),
+        "words": pa.ListArray.from_arrays(short.edges, bags.words.take(short.places[order])),
+        "counts": pa.ListArray.from_arrays(short.edges, short.counts[order].astype(np.int32)),
+    }
+
+
+def _is_clearly_prose(batch: pa.RecordBatch, tolerance: Tolerance) -> pa.Array:
+    """Which histograms are near a general reference with no allowance for being short."""
+    strict = replace(tolerance, min_histogram_chars=0, min_histogram_words=0, noise_margin=0)
+    return pa.array(from_any_language(Histograms.of(batch), strict).strain <= 1)
+
+
+def _fit_references(prose: DataFrame, tolerance: Tolerance) -> pa.RecordBatch:
+    """Pool each language's distinct texts. Those that pass for a language come, largest first."""
+    with scratch_scope(prose.sparkSession):
+        distinct = materialize(prose.dropDuplicates(["lang", "text_key"]))
+        classes = (F.sum(F.col("classes")[at]) for at in range(len(CHARACTER_CLASSES)))
+        totals = distinct.groupBy("lang").agg(
+            F.count("*").alias("n_texts"),
+            F.array(*classes).alias("classes"),
+            *(F.sum(name).alias(name) for name in ("n_terms", "n_words")),
+        )
+        counts = (
+            distinct.select("lang", F.inline(F.arrays_zip("words", "counts")))
+            .groupBy("lang", F.col("words").alias("word"))
+            .agg(F.sum("counts").alias("n"), (-F.sum("counts")).alias("rarity"))
+        )
+        by_rank = F.sort_array(F.collect_list(F.struct("rank", "word", "n")))
+        common = (
+            first_rows(counts, ["lang"], ["rarity", "word"], tolerance.common_words)
+            .groupBy("lang")
+            .agg(by_rank["word"].alias("words"), by_rank["n"].alias("counts"))
+        )
+        pooled = totals.join(common, "lang").toArrow()
+    pooled = pooled.sort_by([("n_texts", "descending"), ("lang", "ascending")])
+    batch = pa.record_batch([column.combine_chunks() for column in pooled.columns], pooled.schema)
+    return batch.filter(_is_clearly_prose(batch, tolerance))
 
 
-def _compare(profiles: DataFrame, references: list[_Reference], rules: QualityRules) -> DataFrame:
-    histograms = ["lang", "class_counts", "word_places", "word_counts", "n_terms"]
-    added = StructType.fromDDL(_COMPARISON)
+def _compare(profiles: DataFrame, references: pa.RecordBatch, tolerance: Tolerance) -> DataFrame:
+    """Replace the histograms by the columns of `_COMPARISON`."""
+    used_up = ["lang", *StructType.fromDDL(_HISTOGRAMS).names]
+    shared = profiles.sparkSession.sparkContext.broadcast(references)
 
     def run(batches: Batches) -> Batches:
+        languages, names = Histograms.of(shared.value), shared.value["lang"]
         for batch in batches:
-            rest = batch.drop_columns(histograms)
-            columns = [*rest.columns, *_nearest(batch, references, rules)]
-            yield pa.record_batch(columns, names=[*rest.schema.names, *added.names])
-
-    return profiles.mapInArrow(run, StructType([*profiles.drop(*histograms).schema, *added]))
-
-
-def _nearest(batch: pa.RecordBatch, references: list[_Reference], rules: QualityRules) -> list:
-    """The columns of `_COMPARISON`. Nearest is where the distances use least of their limits."""
-    n_rows = batch.num_rows
-    classes = batch["class_counts"].flatten().to_numpy().reshape(n_rows, -1)
-    any_alphabet, counts_of = _in_any_alphabet(classes), _word_counter(batch)
-    has_characters = classes.sum(axis=1) >= rules.min_histogram_chars
-    # Characters come in words, so it is the number of words that limits chance in both.
-    n_words = np.maximum(batch["n_words"].to_numpy(), 1)
-    noise = rules.noise_margin / (8 * math.log(2) * n_words)
-    class_limit = np.sqrt(rules.max_char_distance**2 + noise * (classes.shape[1] - 1))
-    least_strain, lang = np.full(n_rows, np.inf), np.full(n_rows, None)
-    distances, by_characters = np.full((2, n_rows), np.nan), np.full(n_rows, np.inf)
-    for reference in references:
-        own = counts_of(reference.words)
-        own = np.column_stack([own, batch["n_terms"].to_numpy() - own.sum(axis=1)])
-        by_class = jensen_shannon_distance(classes, reference.class_shares)
-        by_word = jensen_shannon_distance(own, reference.word_shares)
-        word_limit = np.sqrt(rules.max_word_distance**2 + noise * (own.shape[1] - 1))
-        strain = np.hypot(
-            by_class / class_limit * has_characters,
-            by_word / word_limit * (own.sum(axis=1) >= rules.min_histogram_words),
-        )
-        nearer = (strain < least_strain) & classes.any(axis=1)
-        least_strain[nearer], lang[nearer] = strain[nearer], reference.lang
-        distances[:, nearer] = by_class[nearer], by_word[nearer]
-        shares = _in_any_alphabet(reference.class_shares)
-        by_characters = np.minimum(by_characters, jensen_shannon_distance(any_alphabet, shares))
-    known = {reference.lang for reference in references}
-    has_reference = [own in known for own in batch["lang"].to_pylist()]
-    far = np.where(has_reference, least_strain > 1, has_characters & (by_characters > class_limit))
-    return [
-        pa.array(lang, pa.string()),
-        *(pa.array(distance, from_pandas=True) for distance in distances),
-        pa.array(np.isfinite(least_strain) & far),
-    ]
-
-
-def _in_any_alphabet(classes: np.ndarray) -> np.ndarray:
-    """Count other letters as small ones, so that a rare language is not blamed for its script."""
-    small, other = map(CHARACTER_CLASSES.index, ("small", "other letter"))
-    merged = classes.copy()
-    merged[..., small] += merged[..., other]
-    return np.delete(merged, other, axis=-1)
-
-
-def _word_counter(batch: pa.RecordBatch) -> Callable[[list[int]], np.ndarray]:
-    """A function from places in the vocabulary to how often each row has each of these words."""
-    places, counts = (batch[name].flatten().to_numpy() for name in ("word_places", "word_counts"))
-    rows = np.repeat(np.arange(batch.num_rows), batch["word_places"].value_lengths().to_numpy())
-    order = np.argsort(places)
-    places, counts, rows = places[order].astype(np.int64), counts[order], rows[order]
-
-    def counts_of(words: list[int]) -> np.ndarray:
-        table = np.zeros((batch.num_rows, len(words)), np.int32)
-        for column, word in enumerate(words):
-            own = slice(*np.searchsorted(places, [word, word + 1]))
-            table[rows[own], column] = counts[own]
-        return table
-
-    return counts_of
+            texts, lang = Histograms.of(batch), pa.nulls(batch.num_rows, pa.string())
+            nearest = from_any_language(texts, tolerance)
+            if len(names):
+                chosen, own = from_own_language(texts, languages, tolerance)
+                fits = own.strain <= np.maximum(nearest.strain, 1)
+                nearest, lang = nearest.unless(fits, own), names.take(pa.array(chosen, mask=~fits))
+            is_empty, rest = ~texts.classes.any(axis=1), batch.drop_columns(used_up)
+            yield pa.record_batch(
+                dict(
+                    zip(rest.schema.names, rest.columns),
+                    nearest_lang=lang,
+                    char_distance=pa.array(nearest.by_chars, mask=is_empty),
+                    word_distance=pa.array(nearest.by_words, mask=is_empty),
+                    divergent=~is_empty & (nearest.strain > 1),
+                )
+            )
+
+    schema = StructType([*profiles.drop(*used_up).schema, *StructType.fromDDL(_COMPARISON)])
+    return profiles.mapInArrow(run, schema)
