@@ -2,8 +2,9 @@
 
 Both sides keep the least k-gram hash of every sliding window (Schleimer, Wilkerson and Aiken,
 "Winnowing", 2003). A shared span that fills a window has the same least k-gram on both sides, so
-joining the fingerprints misses none. Each hit is then extended word by word, which also weeds out
-hash collisions.
+joining the fingerprints misses none. Each hit is then extended to the few windows around it, and
+these are joined by their exact words with the distinct windows of the items. So hash collisions are
+weeded out, and a stem that many items share costs a document no more than if one item had it.
 """
 
 from collections.abc import Callable
@@ -50,17 +51,10 @@ def find_contamination(
     )
     guarantees = sorted(row.guarantee for row in items.select("guarantee").distinct().collect())
     guarantees = guarantees or [window_words]
-    own_marks = (F.when(F.col("guarantee") == n, _marks([n], gram_words)) for n in guarantees)
-    tested = materialize(
-        items.select("item_id", "needed", _in_context(F.coalesce(*own_marks), window_words))
-        .drop("at")
-        .withColumnsRenamed({"before": "item_before", "after": "item_after"})
-        .distinct()
-    )
-
-    suspects = materialize(_suspects(texts, tested, _marks(guarantees, gram_words)))
-    hits = measured_join(texts, suspects, KEY).select(*KEY, _in_context("marks", window_words))
-    findings = _gather(_extend(measured_join(hits, tested, "fingerprint")))
+    shapes = materialize(_shapes(items, guarantees, gram_words))
+    suspects = materialize(_suspects(texts, shapes, _marks(guarantees, gram_words)))
+    extended = measured_join(texts, suspects, KEY).select(*KEY, _passages(F.col("windows")))
+    findings = _gather(measured_join(extended, materialize(_item_windows(items)), "passage"))
 
     sizes = texts.select("doc_id", *KEY, _n_words().cast("long").alias("n_words"))
     return lookup_join(sizes, findings, KEY, "left").select(
@@ -125,51 +119,60 @@ def _sliding(values: Column, width: int, combine: Callable[[Column, Column], Col
     return bound(_sliding(values, width - shift, combine), pairs)
 
 
-def _suspects(texts: DataFrame, tested: DataFrame, marks: Column) -> DataFrame:
-    """The documents that share fingerprints with the benchmark, and these as their `marks`."""
-    known = tested.select("fingerprint").distinct()
+def _shapes(items: DataFrame, guarantees: list[int], gram_words: int) -> DataFrame:
+    """Each `fingerprint` of the items, and the `lengths` of the windows that may lie around it."""
+    own_marks = (F.when(F.col("guarantee") == n, _marks([n], gram_words)) for n in guarantees)
+    slack = F.col("needed") - F.least("guarantee", F.lit(gram_words))
+    return (
+        items.select("needed", slack.alias("slack"), F.inline(F.coalesce(*own_marks)))
+        .groupBy("fingerprint")
+        .agg(F.collect_set(F.struct("needed", "slack")).alias("lengths"))
+    )
+
+
+def _suspects(texts: DataFrame, shapes: DataFrame, marks: Column) -> DataFrame:
+    """The documents that share fingerprints with the benchmark, and the `windows` around these."""
+    at, start = F.col("at"), F.col("start")
     return (
-        measured_join(texts.select(*KEY, F.inline(marks)), known, "fingerprint", "left_semi")
+        measured_join(texts.select(*KEY, F.inline(marks)), shapes, "fingerprint")
+        .select(*KEY, at, F.inline("lengths"))
+        .withColumn("start", F.explode(F.sequence(F.greatest(at - F.col("slack"), F.lit(0)), at)))
         .groupBy(*KEY)
-        .agg(F.collect_set(F.struct("fingerprint", "at")).alias("marks"))
+        .agg(F.collect_set(_window(start)).alias("windows"))
     )
 
 
-def _in_context(marks: Column | str, reach: int) -> Column:
-    """A row per mark, with the words `before` it, nearest first, and those from it on, `after`."""
+def _item_windows(items: DataFrame) -> DataFrame:
+    """Each distinct `passage` that is a window of an item, with the `item_ids` that have it."""
+    starts = F.sequence(F.lit(0), _n_words() - F.col("needed"))
+    return (
+        items.select("item_id", _passages(F.transform(starts, _window)))
+        .groupBy("passage")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    )
 
-    def with_words(words: Column) -> Column:
-        return F.transform(
-            marks,
-            lambda mark: F.struct(
-                mark.fingerprint.alias("fingerprint"),
-                mark.at.alias("at"),
-                F.array(*(F.get(words, mark.at - n) for n in range(1, reach))).alias("before"),
-                F.array(*(F.get(words, mark.at + n) for n in range(reach))).alias("after"),
-            ),
-        )
 
-    return F.inline(bound(_words(), with_words))
+def _window(start: Column) -> Column:
+    return F.struct(start.alias("start"), (start + F.col("needed")).alias("end"))
 
 
-def _extend(pairs: DataFrame) -> DataFrame:
-    """Grow each hit both ways while the words agree, and keep it if it fills a window."""
+def _passages(windows: Column) -> Column:
+    """A row with `start`, `end` and `passage` for each of the windows that the text fills."""
 
-    def n_agreeing(one: str, other: str) -> Column:
-        agree = F.zip_with(one, other, lambda a, b: F.coalesce(a == b, F.lit(False)))
-        return F.array_position(F.array_append(agree, False), False) - 1
+    def spelled(words: Column) -> Column:
+        return F.transform(
+            F.filter(windows, lambda window: window.end <= F.size(words)),
+            lambda window: window.withField(
+                "passage",
+                F.array_join(F.slice(words, window.start + 1, window.end - window.start), " "),
+            ),
+        )
 
-    return pairs.select(
-        *KEY,
-        "item_id",
-        "needed",
-        (F.col("at") - n_agreeing("before", "item_before")).alias("start"),
-        (F.col("at") + n_agreeing("after", "item_after")).alias("end"),
-    ).where(F.col("end") - F.col("start") >= F.col("needed"))
+    return F.inline(bound(_words(), spelled))
 
 
-def _gather(runs: DataFrame) -> DataFrame:
-    """Merge the overlapping runs of each document."""
+def _gather(windows: DataFrame) -> DataFrame:
+    """Merge the overlapping windows of each document."""
     places = F.transform(
         F.collect_set(F.struct("start", "end")), lambda run: F.sequence(run.start, run.end - 1)
     )
@@ -180,10 +183,10 @@ def _gather(runs: DataFrame) -> DataFrame:
         lambda start, end: F.struct(start.alias("start"), end.alias("end")),
     )
     return (
-        runs.groupBy(*KEY)
+        windows.groupBy(*KEY)
         .agg(
             F.sort_array(F.array_distinct(F.flatten(places))).alias("hit"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
         )
         .select(*KEY, spans.alias("spans"), F.size(hit).cast("long").alias("n_hit"), "item_ids")
     )

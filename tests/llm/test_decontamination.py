@@ -2,7 +2,9 @@ import random
 
 import pytest
 
+from hostsieve.llm import decontamination
 from hostsieve.llm.decontamination import find_contamination
+from hostsieve.scale.joins import measured_join
 from tests.compare import assert_rows
 from tests.helpers import frame
 from tests.llm.brute_force import contamination
@@ -49,6 +51,25 @@ def test_every_shared_window_is_found_among_many_equal_hashes(spark, as_if_large
     check(spark, [(n, text(rng.randrange(120))) for n in range(60)], items, gram_words=gram_words)
 
 
+@pytest.mark.parametrize(("stem_words", "n_hit", "n_items"), [(9, 0, 0), (10, 10, 1000)])
+def test_a_stem_that_all_share_joins_rows_by_the_sum_of_both_sides(
+    spark, monkeypatch, stem_words, n_hit, n_items
+):
+    stem = " ".join("which of the following is the best answer to this".split()[:stem_words])
+    items = frame(spark, BENCHMARK, [(n, f"{stem} item{n} a{n} b{n}") for n in range(1000)])
+    docs = documents(spark, [(n, f"x{n} y{n} {stem} text{n} z{n}") for n in range(1000)])
+    joins = []
+
+    def recorded_join(*arguments):
+        joins.append(measured_join(*arguments))
+        return joins[-1]
+
+    monkeypatch.setattr(decontamination, "measured_join", recorded_join)
+    result = find_contamination(docs, items).selectExpr("n_hit", "size(item_ids)")
+    assert_rows(result, [(n_hit, n_items)] * 1000)
+    assert 0 < max(joined.count() for joined in joins) <= 4000
+
+
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, "a b")]), ([(1, "a b")], [])])
 def test_an_empty_side(spark, rows, items):
     check(spark, rows, items)
