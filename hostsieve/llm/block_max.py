@@ -1,93 +1,93 @@
-"""Exact nearest neighbours by cosine, from an inverted index with a maximum for every block.
+"""Exact top-k inner products from an inverted index with a maximum for every block.
 
 The idea is from Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (2011).
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
-BLOCK_SIZE = 64
+from hostsieve.llm.batches import run_starts
 
-# Ascending term numbers and their positive weights, of length one together.
-Vector = tuple[np.ndarray, np.ndarray]
+BLOCK_SIZE = 64
+# Scores are compared at this many digits, so that equal ones tie whatever the order of their sums.
+DIGITS = 9
 
-# Similarities are compared at this many digits, so that equal ones tie whatever the order of sums.
-DIGITS = 12
+_FIRST_OPENED = 4
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The indexes of several ranges, one range after the other."""
-    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+    indexes = (starts - sizes.cumsum() + sizes).repeat(sizes)
+    indexes += np.arange(len(indexes))
+    return indexes
 
 
-@dataclass(frozen=True)
-class BlockMaxIndex:
-    """Postings by term and example, with the start and the highest weight of each term's blocks.
+class BlockMaxIndex(NamedTuple):
+    """Postings by term and vector, with the start and the highest weight of each term's blocks.
 
     A cell is a pair of term and block. Only cells with postings are stored, so the index is as
-    large as the examples, however many terms there are.
+    large as the vectors, however many terms there are.
     """
 
-    examples: np.ndarray
-    weights: np.ndarray
-    cells: np.ndarray
-    cell_starts: np.ndarray
-    cell_maxima: np.ndarray
+    terms: np.ndarray
     first_cells: np.ndarray
-    n_blocks: int
+    cell_blocks: np.ndarray
+    cell_maxima: np.ndarray
+    cell_starts: np.ndarray
+    vectors: np.ndarray
+    weights: np.ndarray
 
     @classmethod
     def build(
-        cls, vectors: Sequence[Vector], n_terms: int, block_size: int = BLOCK_SIZE
+        cls, vectors: np.ndarray, terms: np.ndarray, weights: np.ndarray, block_size: int
     ) -> "BlockMaxIndex":
-        """Index vectors under their positions. Blocks prune best if neighbours are alike."""
-        terms = np.concatenate([np.empty(0, np.int64), *(terms for terms, _ in vectors)])
-        weights = np.concatenate([np.empty(0), *(weights for _, weights in vectors)])
-        sizes = np.array([len(terms) for terms, _ in vectors], np.int64)
-        examples = np.repeat(np.arange(len(vectors), dtype=np.int32), sizes)
-        n_blocks = -(-len(vectors) // block_size)
-        order = np.argsort(terms, kind="stable")
-        terms, examples, weights = terms[order], examples[order], weights[order]
-        cells, starts = np.unique(terms * n_blocks + examples // block_size, return_index=True)
-        maxima = np.maximum.reduceat(weights, starts)
-        first_cells = np.searchsorted(cells, np.arange(n_terms + 1) * n_blocks)
-        starts = np.append(starts, len(weights))
-        return cls(examples, weights, cells, starts, maxima, first_cells, n_blocks)
-
-    def nearest(self, query: Vector, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The `k` most similar examples that share a term, and their cosines; ties go to the first.
-
-        Blocks are opened in the order of their upper bounds, twice as many each time, until no
-        bound reaches the k-th best cosine.
+        """Index positive weights by vector number and term. Blocks of like vectors prune best."""
+        order = np.lexsort((vectors, terms))
+        vectors, terms, weights = vectors[order].astype(np.int64), terms[order], weights[order]
+        cell_starts = run_starts(terms, vectors // block_size)
+        first_cells = run_starts(terms[cell_starts])
+        return cls(
+            terms[cell_starts[first_cells]],
+            np.append(first_cells, len(cell_starts)),
+            vectors[cell_starts] // block_size,
+            np.maximum.reduceat(weights, cell_starts),
+            np.append(cell_starts, len(weights)),
+            vectors,
+            weights,
+        )
+
+    def search(
+        self, places: np.ndarray, weights: np.ndarray, k: int, floor: float = 0.0
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The `k` best vectors that score `floor` or more, all that tie with them, and the scores.
+
+        The query is given by the `places` of its terms in `terms`. Blocks are opened in the order
+        of their upper bounds, more each time, until no bound reaches the k-th best score.
         """
-        terms, weights = query
-        sizes = self.first_cells[terms + 1] - self.first_cells[terms]
-        own = ranges(self.first_cells[terms], sizes)
-        highest = self.cell_maxima[own] * np.repeat(weights, sizes)
-        bounds = np.bincount(self.cells[own] % self.n_blocks, highest)
-        waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
-        best, cosines = np.empty(0, np.int64), np.empty(0)
-        n_opened = 2
-        while len(waiting):
-            found, scores = self._score(query, waiting[:n_opened])
-            best, cosines = np.concatenate([best, found]), np.concatenate([cosines, scores])
-            top = np.lexsort((best, -cosines))[:k]
-            best, cosines = best[top], cosines[top]
-            waiting = waiting[n_opened:]
-            if len(best) == k:
-                waiting = waiting[bounds[waiting] >= cosines[-1] - 10.0**-DIGITS]
-            n_opened *= 2
-        return best, cosines
-
-    def _score(self, query: Vector, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The examples of some blocks that share a term with the query, and their cosines."""
-        terms, weights = query
-        cells = (terms[:, None].astype(np.int64) * self.n_blocks + blocks).ravel()
-        starts = self.cell_starts[np.searchsorted(self.cells, cells)]
-        sizes = self.cell_starts[np.searchsorted(self.cells, cells, "right")] - starts
-        postings = ranges(starts, sizes)
-        products = self.weights[postings] * np.repeat(np.repeat(weights, len(blocks)), sizes)
-        found, which = np.unique(self.examples[postings], return_inverse=True)
-        return found, np.bincount(which, products).round(DIGITS)
+        n_cells = self.first_cells[places + 1] - self.first_cells[places]
+        cells, weights = ranges(self.first_cells[places], n_cells), weights.repeat(n_cells)
+        blocks = self.cell_blocks.take(cells)
+        bounds = np.bincount(blocks, self.cell_maxima.take(cells) * weights)
+        waiting, n_opened = np.argsort(-bounds)[: np.count_nonzero(bounds)], _FIRST_OPENED
+        found, scores = np.empty(0, np.int64), np.empty(0)
+        while len(waiting := waiting[bounds[waiting] >= floor - 10.0**-DIGITS]):
+            is_open = np.zeros(len(bounds), bool)
+            is_open[waiting[:n_opened]] = True
+            opened = is_open.take(blocks).nonzero()[0]
+            sums = self._scores(cells.take(opened), weights.take(opened))
+            reached = sums.nonzero()[0]
+            found = np.concatenate([found, reached])
+            scores = np.concatenate([scores, sums[reached].round(DIGITS)])
+            if len(scores) >= k:
+                floor = max(floor, np.partition(scores, -k)[-k])
+            waiting, n_opened = waiting[n_opened:], 4 * n_opened
+        return found[scores >= floor], scores[scores >= floor]
+
+    def _scores(self, cells: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Add up the postings of some cells, each times its weight, by vector."""
+        starts = self.cell_starts.take(cells)
+        sizes = self.cell_starts[1:].take(cells) - starts
+        postings, products = ranges(starts, sizes), weights.repeat(sizes)
+        products *= self.weights.take(postings)
+        return np.bincount(self.vectors.take(postings), products)

@@ -1,169 +1,131 @@
 """Score toxicity by the votes of the nearest labelled examples.
 
-Texts are TF-IDF vectors, and every document is searched exactly against all examples. A text with
-telling words, those far more frequent in toxic examples, is compared by these alone, on a block-max
-index: with all words in, a few insults would hardly move the cosine. Any other text is compared by
-all its words. The neighbours vote by closeness. For each of the two comparisons a logistic curve,
-fitted to the examples' own votes without themselves, turns the vote into a probability.
+Every text is a TF-IDF vector of all its words, and is searched exactly on block-max indexes of the
+examples. A few insults would hardly move a plain cosine, so the labels also teach an emphasis: a
+factor of one or more on each word's IDF, which grows with how much more often toxic texts have the
+word. The neighbours vote by closeness, and a logistic curve turns the vote into a probability. It
+is fitted to the votes that the labelled texts get from examples other than themselves.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from hostsieve.llm.batches import small_batches
-from hostsieve.llm.block_max import DIGITS, BlockMaxIndex, Vector
-from hostsieve.llm.cosine_scan import CosineScan
-from hostsieve.llm.documents import KEY, keyed, matches, whole_text
-from hostsieve.scale.scratch import materialize
-from hostsieve.session import parallelism
+
+from hostsieve.llm.batches import LONG_ROWS, sized_batches
+from hostsieve.llm.documents import KEY, keyed, whole_text
+from hostsieve.llm.neighbours import BATCH_BYTES, IndexSizes, nearest_examples
+from hostsieve.llm.word_bags import Bags
+from hostsieve.scale.scratch import materialize, result_only
+from hostsieve.session import parallelism, with_defaults
 from hostsieve.sources.tasks import Batches
 
-_FOUND = (
-    "by_all_words boolean, evidence array<struct<doc_id: long, toxic: double, cosine: double>>,"
-    " norm double, unseen array<struct<word: long, n: int>>"
-)
+VOTE_DIGITS = 3
+
 _CALIBRATION_STEPS = 50
 
 
 @dataclass(frozen=True)
 class Neighbours:
-    """The vote, and the bounds on the index that every task holds."""
+    """The vote, and the bounds on the labelled rows that it is learned from."""
 
     k: int = 15
-    # At most so many distinct labelled texts are examples, chosen by their hash.
-    max_examples: int = 50_000
-    # The likelihood-ratio statistic of a telling word. Chance reaches 15 once in 10,000 words.
-    min_significance: float = 15.0
-    # How many times as often toxic examples must have a word. In a large sample even "the" is
-    # significant, if only because one language is a little more toxic than another.
-    min_lift: float = 5.0
-
-
-@dataclass(frozen=True)
-class _Vocabulary:
-    """Every word of the examples, by ascending hash. The telling ones have the first numbers."""
-
-    words: np.ndarray
-    numbers: np.ndarray
-    idf: np.ndarray
-    n_telling: int
-
-    def weigh(self, words: np.ndarray) -> tuple[Vector, float, list[tuple[int, int]]]:
-        """A text's vector, its length before scaling, and the counts of the words left out."""
-        words, counts = np.unique(words, return_counts=True)
-        places = np.searchsorted(self.words, words)
-        seen = places < len(self.words)
-        seen[seen] = self.words[places[seen]] == words[seen]
-        unseen = list(zip(words[~seen].tolist(), counts[~seen].tolist()))
-        places = places[seen]
-        terms, weights = self.numbers[places], (1 + np.log(counts[seen])) * self.idf[places]
-        order, norm = np.argsort(terms), float(np.linalg.norm(weights))
-        return (terms[order], weights[order] / norm), norm, unseen
-
-    def telling(self, vector: Vector) -> Vector:
-        """The vector of the same text over the telling words alone."""
-        terms, weights = vector
-        end = np.searchsorted(terms, self.n_telling)
-        return terms[:end].copy(), weights[:end] / np.linalg.norm(weights[:end])
-
-
-@dataclass(frozen=True)
-class _Model:
-    """Both indexes of the examples, with their ids and labels by position."""
-
-    vocabulary: _Vocabulary
-    by_telling_words: BlockMaxIndex
-    by_all_words: CosineScan
-    text_keys: np.ndarray
-    doc_ids: np.ndarray
-    toxic: np.ndarray
-    k: int
-
-    def search(self, texts: list[np.ndarray], left_out: list[int] | None = None) -> Iterator[tuple]:
-        """The columns of `_FOUND`. Cosines do not yet allow for the `unseen` words."""
-        weighed = [self.vocabulary.weigh(words) for words in texts]
-        telling = [self.vocabulary.telling(vector) for vector, _, _ in weighed]
-        plain = [vector for (vector, _, _), (terms, _) in zip(weighed, telling) if not len(terms)]
-        k = self.k + (left_out is not None)
-        scanned = self.by_all_words.nearest(plain, k)
-        for at, (query, (_, norm, unseen)) in enumerate(zip(telling, weighed)):
-            is_plain = not len(query[0])
-            found, cosines = next(scanned) if is_plain else self.by_telling_words.nearest(query, k)
-            if left_out is not None:
-                others = np.flatnonzero(self.text_keys[found] != left_out[at])[: self.k]
-                found, cosines = found[others], cosines[others]
-            near = zip(self.doc_ids[found].tolist(), self.toxic[found].tolist(), cosines.tolist())
-            yield is_plain, list(near), norm, unseen if is_plain else []
+    # At most so many distinct labelled texts, chosen by their hash, teach emphasis and curve.
+    max_labelled: int = 50_000
+    # At most so many of those are examples, half toxic and half clean. Search time follows it.
+    max_examples: int = 2_000
+    # A word has no emphasis up to this likelihood-ratio statistic, which chance gives one in 600.
+    min_significance: float = 10.0
+    # The factor on a word's IDF is 1 + emphasis * (its log lift) ** 2. At 0, IDF stands alone.
+    emphasis: float = 1.0
+    sizes: IndexSizes = IndexSizes()
 
 
 def score_toxicity(
     docs: DataFrame, labels: DataFrame, neighbours: Neighbours = Neighbours()
 ) -> DataFrame:
-    """Give each row's `doc_id`, `KEY`, a `score` from 0 to 1, and the `evidence` for it.
+    """Give each row's `doc_id`, `KEY`, a `score` from 0 to 1, its `vote` and the `evidence`.
 
     `labels` has `doc_id` and `toxic`, 0 or 1, for the documents to learn from. The evidence lists
     the nearest examples with their `doc_id`, `toxic` and `cosine`, nearest first. Given the
-    examples and the corpus's word counts, a score depends on the text alone.
+    labelled texts and the corpus's word counts, a score depends on the text alone.
 
     Labels with a null in either column are ignored, and equal texts are one example with the mean
-    of their labels. Only a text that shares no word with any example, as null and empty ones, has
-    no evidence. Without examples every score is 0. Ties between neighbours go by their heaviest
-    telling word, then by the hash of their text. Repeated rows and rows without an id are scored
-    one by one, and long texts whole. Other columns are ignored, and no rows give no rows.
+    of their labels and the least of their ids. Only a text that shares no word with any example,
+    as null and empty ones, has no evidence. Without labels every score is 0. Of equally near
+    examples the smaller `doc_id` comes first. Repeated rows and rows without an id are scored one
+    by one, and long texts whole. Other columns are ignored, and no rows give no rows.
     """
-    texts = keyed(docs, whole_text().alias("text"))
-    sample = materialize(_sample(texts, labels, neighbours.max_examples))
-    examples = materialize(
-        texts.select("text_key", "text")
-        .join(F.broadcast(sample), "text_key")
-        .dropDuplicates(["text_key"])
-        .repartition(parallelism(docs.sparkSession), "example_id")
-        .select(*sample.columns, _words().alias("words"))
-    ).withColumn("words", _hashed(F.col("words")))
-    idf = materialize(_idf(texts))
-    model = docs.sparkSession.sparkContext.broadcast(
-        _build_model(examples, _vocabulary(examples, idf, neighbours), neighbours.k)
+    spark, k = docs.sparkSession, neighbours.k
+    texts = keyed(docs, F.make_valid_utf8(whole_text()).alias("text"))
+    labelled = materialize(_labelled(texts, labels, neighbours.max_labelled))
+    toxic, clean = (
+        labelled.where(side).orderBy("text_key").limit(neighbours.max_examples // 2)
+        for side in (_is_toxic(), ~_is_toxic())
     )
-    held_out = _search(examples, model, leave_out_self=True)
-    found = materialize(_search(texts.select("doc_id", *KEY, _hashed(_words())), model))
-    return _with_unseen_words(found, idf).select(
-        "doc_id", *KEY, _calibrated(held_out).alias("score"), "evidence"
+    examples = _with_text(toxic.union(clean), texts)
+    with with_defaults(spark, LONG_ROWS):
+        weights = result_only(spark, lambda: _word_weights(texts, labelled, neighbours))
+        found = nearest_examples(texts, examples, weights, k + 1, neighbours.sizes)
+
+    def as_evidence(near: Column) -> Column:
+        fields = {"doc_id": near.doc_id, "toxic": near.label, "cosine": near.cosine}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    nearest = F.slice("neighbours", 1, k)
+    others = F.slice(F.filter("neighbours", lambda near: near.text_key != F.col("text_key")), 1, k)
+    votes = materialize(
+        found.select(
+            "doc_id",
+            *KEY,
+            _vote(nearest).alias("vote"),
+            _vote(others).alias("vote_of_others"),
+            F.transform(nearest, as_evidence).alias("evidence"),
+        )
     )
+    score = _calibrated(votes.join(F.broadcast(labelled), ["doc_id", "text_key"]))
+    return votes.select("doc_id", *KEY, score.alias("score"), "vote", "evidence")
 
 
-def _words() -> Column:
-    return matches(F.lower("text"), r"[\p{L}\p{M}\p{N}]+")
+def _is_toxic() -> Column:
+    return F.col("label") >= 0.5
 
 
-def _hashed(words: Column) -> Column:
-    """Words are told apart by a hash, as texts are. That keeps a large vocabulary compact."""
-    return F.transform(words, lambda word: F.xxhash64(word)).alias("words")
-
-
-def _sample(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+def _labelled(texts: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     known = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
     return (
         texts.select("doc_id", "text_key")
         .join(known, "doc_id")
         .groupBy("text_key")
-        .agg(F.min("doc_id").cast("long").alias("example_id"), F.avg("toxic").alias("toxic"))
+        .agg(F.min("doc_id").cast("long").alias("doc_id"), F.avg("toxic").alias("label"))
         .orderBy("text_key")
-        .limit(max_examples)
+        .limit(most)
+    )
+
+
+def _with_text(labelled: DataFrame, texts: DataFrame) -> DataFrame:
+    return (
+        texts.join(F.broadcast(labelled), ["doc_id", "text_key"])
+        .select(*labelled.columns, "text")
+        .repartition(parallelism(texts.sparkSession), "text_key")
+        .distinct()
     )
 
 
-def _vocabulary(examples: DataFrame, idf: DataFrame, neighbours: Neighbours) -> _Vocabulary:
-    """Telling are the words clearly tied to toxic examples, by the G-test on document counts."""
-    is_toxic = F.col("toxic") >= 0.5
-    n_toxic, n_clean = examples.agg(F.count_if(is_toxic), F.count_if(~is_toxic)).first()
+def _word_weights(texts: DataFrame, labelled: DataFrame, neighbours: Neighbours) -> DataFrame:
+    """Each `word` of the corpus with `n_texts` and its `weight`: smoothed IDF times emphasis.
+
+    The lift of a word is shrunk by the share of its G statistic that chance could account for.
+    """
+    n_toxic, n_clean = labelled.agg(F.count_if(_is_toxic()), F.count_if(~_is_toxic())).first()
+    sides = {"n_toxic": _is_toxic(), "n_clean": ~_is_toxic()}
+    counts = (
+        _texts_per_word(texts, {"n_texts": F.lit(True)})
+        .join(materialize(_texts_per_word(_with_text(labelled, texts), sides)), "word", "left")
+        .fillna(0)
+    )
 
     def log_likelihood(toxic: Column, clean: Column) -> Column:
         def term(n: Column) -> Column:
@@ -171,100 +133,41 @@ def _vocabulary(examples: DataFrame, idf: DataFrame, neighbours: Neighbours) ->
 
         return term(toxic) + term(clean) - term(toxic + clean)
 
+    def rate(count: Column, among: int) -> Column:
+        return count / max(among, 1) + 1 / max(n_toxic + n_clean, 1)
+
     toxic, clean = F.col("n_toxic"), F.col("n_clean")
     significance = 2 * (
         log_likelihood(toxic, clean)
         + log_likelihood(n_toxic - toxic, n_clean - clean)
         - log_likelihood(F.lit(n_toxic), F.lit(n_clean))
     )
-    is_lifted = toxic * n_clean > neighbours.min_lift * clean * n_toxic
-    is_telling = is_lifted & (significance >= neighbours.min_significance)
-    words = (
-        examples.select("toxic", F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy("word")
-        .agg(F.count_if(is_toxic).alias("n_toxic"), F.count_if(~is_toxic).alias("n_clean"))
-        .join(idf, "word")
-        .select("word", "idf", is_telling.alias("telling"))
-        .toArrow()
-        .sort_by("word")
-    )
-    telling = words["telling"].to_numpy()
-    n_telling = int(telling.sum())
-    numbers = np.empty(len(words), np.int32)
-    numbers[telling], numbers[~telling] = np.arange(n_telling), np.arange(n_telling, len(words))
-    return _Vocabulary(words["word"].to_numpy(), numbers, words["idf"].to_numpy(), n_telling)
-
-
-def _idf(texts: DataFrame) -> DataFrame:
-    """Each `word` with its smoothed inverse document frequency over the whole corpus."""
-    words = texts.select(F.explode(F.array_distinct(_hashed(_words()))).alias("word"))
-    idf = 1 + F.log((1 + texts.count()) / (1 + F.count("*")))
-    return words.groupBy("word").agg(idf.alias("idf"))
-
-
-def _build_model(examples: DataFrame, vocabulary: _Vocabulary, k: int) -> _Model:
-    """Group the examples by their heaviest telling word, which keeps the blocks' bounds tight."""
-    telling, text_keys, doc_ids, toxic = [], [], [], []
-
-    def vectors() -> Iterator[Vector]:
-        for row in examples.toLocalIterator(prefetchPartitions=True):
-            vector = vocabulary.weigh(np.array(row.words, np.int64))[0]
-            telling.append(vocabulary.telling(vector))
-            text_keys.append(row.text_key)
-            doc_ids.append(row.example_id)
-            toxic.append(row.toxic)
-            yield vector
-
-    scan = CosineScan.build(vectors(), len(vocabulary.words))
-    heaviest = [terms[weights.argmax()] if len(terms) else -1 for terms, weights in telling]
-    order = np.lexsort((text_keys, heaviest))
-    index = BlockMaxIndex.build([telling[at] for at in order], vocabulary.n_telling)
-    columns = (np.array(column)[order] for column in (text_keys, doc_ids, toxic))
-    return _Model(vocabulary, index, replace(scan, numbers=np.argsort(order)), *columns, k)
-
-
-def _search(texts: DataFrame, model: Broadcast, leave_out_self: bool = False) -> DataFrame:
-    """Replace `words` by the columns of `_FOUND`."""
-    added = StructType.fromDDL(_FOUND)
-    fields = to_arrow_schema(added)
+    log_lift = F.log(rate(toxic, n_toxic) / rate(clean, n_clean))
+    is_telling = (log_lift > 0) & (significance > neighbours.min_significance)
+    shrunk = F.when(is_telling, log_lift * (1 - neighbours.min_significance / significance))
+    idf = 1 + F.log((1 + texts.count()) / (1 + F.col("n_texts")))
+    weight = idf * (1 + neighbours.emphasis * shrunk.otherwise(0.0) ** 2)
+    return counts.select("word", "n_texts", weight.alias("weight"))
 
-    def run(batches: Batches) -> Batches:
-        for batch in small_batches(batches):
-            left_out = batch["text_key"].to_pylist() if leave_out_self else None
-            words = [own.values.to_numpy() for own in batch["words"]]
-            results = model.value.search(words, left_out)
-            found = batch.drop_columns(["words"])
-            for field, values in zip(fields, zip(*results)):
-                found = found.append_column(field, pa.array(values, field.type))
-            yield found
 
-    return texts.mapInArrow(run, StructType([*texts.drop("words").schema, *added]))
+def _texts_per_word(texts: DataFrame, groups: dict[str, Column]) -> DataFrame:
+    """For each `word`, in how many texts of each of the groups it occurs."""
+    names = list(groups)
 
+    def run(batches: Batches) -> Batches:
+        for batch in sized_batches(batches, "text", BATCH_BYTES):
+            bags, counts = Bags.of(batch["text"]), {}
+            for name in names:
+                in_group = batch[name].to_numpy(zero_copy_only=False)[bags.texts]
+                counts[name] = np.bincount(bags.places[in_group], minlength=len(bags.words))
+            yield pa.record_batch({"word": bags.hashes, **counts})
 
-def _with_unseen_words(found: DataFrame, idf: DataFrame) -> DataFrame:
-    """Allow for the words that no example has. They lower all cosines of their text alike.
+    flagged = texts.select("text", *(flag.alias(name) for name, flag in groups.items()))
+    by_batch = flagged.mapInArrow(run, ", ".join(f"{name} long" for name in ("word", *names)))
+    return by_batch.groupBy("word").agg(*(F.sum(name).alias(name) for name in names))
 
-    There is no bound on their number, so their weights come from a join and not from the model.
-    """
-    unseen = materialize(
-        found.where(F.size("unseen") > 0)
-        .select("text_key", F.inline("unseen"))
-        .distinct()
-        .join(idf, "word")
-        .groupBy("text_key")
-        .agg(F.sum(((1 + F.log("n")) * F.col("idf")) ** 2).alias("squares"))
-    )
-    scale = F.coalesce(F.col("norm") / F.hypot("norm", F.sqrt("squares")), F.lit(1.0))
-    evidence = F.transform(
-        "evidence",
-        lambda near: near.withField(
-            "cosine", F.rint(near["cosine"] * scale * 10.0**DIGITS) / 10.0**DIGITS
-        ),
-    )
-    return found.join(unseen, "text_key", "left").withColumn("evidence", evidence)
 
-
-def _vote() -> Column:
+def _vote(neighbours: Column) -> Column:
     """The toxic share of the neighbours' weight.
 
     Weight falls with cosine distance. One more clean vote, of the least weight that a neighbour
@@ -272,30 +175,24 @@ def _vote() -> Column:
     """
 
     def weight(near: Column) -> Column:
-        return 1.1 / (1.1 - near["cosine"])
+        return 1.1 / (1.1 - near.cosine)
 
-    toxic = F.aggregate("evidence", F.lit(0.0), lambda n, near: n + weight(near) * near["toxic"])
-    return toxic / F.aggregate("evidence", F.lit(1.0), lambda n, near: n + weight(near))
+    toxic = F.aggregate(neighbours, F.lit(0.0), lambda n, near: n + weight(near) * near.label)
+    return toxic / F.aggregate(neighbours, F.lit(1.0), lambda n, near: n + weight(near))
 
 
-def _calibrated(held_out: DataFrame) -> Column:
-    """The probability for a row's vote. A comparison without examples takes the curve of all."""
-    bins = held_out.groupBy("by_all_words", F.round(_vote(), 3)).agg(
-        F.count("*"), F.round(F.sum("toxic"), 6)
+def _calibrated(labelled_votes: DataFrame) -> Column:
+    """Platt's logistic curve of a row's vote, fitted with smoothed targets to a histogram."""
+    bins = (
+        labelled_votes.select("text_key", "label", F.round("vote_of_others", VOTE_DIGITS))
+        .toDF("text_key", "label", "bin")
+        .dropDuplicates(["text_key"])
+        .groupBy("bin")
+        .agg(F.count("*"), F.round(F.sum("label"), 6))
     )
     histogram = np.array(sorted(bins.collect()), float)
     if not len(histogram):
         return F.lit(0.0)
-
-    def curve(by_all_words: bool) -> Column:
-        own = histogram[histogram[:, 0] == by_all_words]
-        return _platt(_vote(), (own if len(own) else histogram)[:, 1:])
-
-    return F.when(F.col("by_all_words"), curve(True)).otherwise(curve(False))
-
-
-def _platt(vote: Column, histogram: np.ndarray) -> Column:
-    """Fit Platt's logistic curve, with its smoothed targets, to a histogram of the votes."""
     votes, n_all, n_toxic = histogram.T
     n_clean = n_all - n_toxic
     targets = n_toxic * (n_toxic.sum() + 1) / (n_toxic.sum() + 2) + n_clean / (n_clean.sum() + 2)
@@ -307,4 +204,4 @@ def _platt(vote: Column, histogram: np.ndarray) -> Column:
         step = np.linalg.solve(hessian, features.T @ (targets - n_all * fitted))
         curve += step / max(np.abs(step).max(), 1)
     slope, intercept = curve.tolist()
-    return 1 / (1 + F.exp(-(slope * vote + intercept)))
+    return 1 / (1 + F.exp(-(slope * F.col("vote") + intercept)))

@@ -1,16 +1,16 @@
 """The insults in these tests are invented words."""
 
 import random
-from collections import Counter
 
 import numpy as np
 import pytest
 
 from hostsieve.llm.block_max import BlockMaxIndex
-from hostsieve.llm.cosine_scan import CosineScan
+from hostsieve.llm.neighbours import IndexSizes
 from hostsieve.llm.toxicity import Neighbours, score_toxicity
 from tests.compare import assert_rows
 from tests.helpers import frame
+from tests.llm import brute_force
 from tests.llm.corpus import documents, prose
 
 LABELS = "doc_id BIGINT, toxic INT"
@@ -23,45 +23,76 @@ def unit_vectors(rng, n_vectors: int, n_terms: int) -> np.ndarray:
     return dense / np.linalg.norm(dense, axis=1, keepdims=True)
 
 
-def sparse(vector: np.ndarray) -> tuple:
-    return np.flatnonzero(vector), vector[vector > 0]
+def index_of(vectors: np.ndarray, block_size: int) -> BlockMaxIndex:
+    return BlockMaxIndex.build(*vectors.nonzero(), vectors[vectors > 0], block_size)
 
 
-@pytest.mark.parametrize(("k", "block_size"), [(1, 4), (7, 16), (900, 64)])
-def test_the_index_finds_what_comparing_with_all_finds_ties_included(k, block_size):
+@pytest.mark.parametrize(("k", "block_size", "floor"), [(1, 4, 0), (7, 16, 0.6), (900, 64, 0)])
+def test_the_index_finds_what_comparing_with_all_finds_ties_included(k, block_size, floor):
     rng = np.random.default_rng(k)
     examples = unit_vectors(rng, 600, 25)
-    index = BlockMaxIndex.build(list(map(sparse, examples)), 25, block_size)
+    index = index_of(examples, block_size)
     for query in unit_vectors(rng, 80, 25):
-        cosines = (examples @ query).round(12)
-        expected = sorted(np.flatnonzero(cosines), key=lambda at: (-cosines[at], at))[:k]
-        found, scores = index.nearest(sparse(query), k)
-        assert found.tolist() == expected and scores == pytest.approx(cosines[expected])
+        cosines = (examples @ query).round(9)
+        least = max(np.sort(cosines)[-k:][0], floor, 1e-9)
+        found, scores = index.search(np.flatnonzero(query), query[query > 0], k, floor)
+        assert sorted(found) == np.flatnonzero(cosines >= least).tolist()
+        assert scores == pytest.approx(cosines[found])
 
 
-@pytest.mark.parametrize("k", [1, 7, 900])
-def test_the_scan_finds_the_same_as_the_index_by_common_and_rare_terms(k):
-    rng = np.random.default_rng(k)
-    dense = rng.integers(1, 3, (900, 60)) * (rng.random((900, 60)) < 0.6 / np.arange(1, 61))
-    vectors = [sparse(row / (np.linalg.norm(row) or 1)) for row in dense]
-    index, scan = BlockMaxIndex.build(vectors[:600], 60), CosineScan.build(vectors[:600], 60)
-    for query, (found, cosines) in zip(vectors[600:], scan.nearest(vectors[600:], k), strict=True):
-        expected, scores = index.nearest(query, k)
-        assert found.tolist() == expected.tolist() and cosines == pytest.approx(scores)
+@pytest.mark.parametrize(("floor", "best", "n_cells"), [(0.0, [999], 4), (0.7, [999], 1), (2, [], 0)])
+def test_blocks_that_cannot_compete_stay_closed(monkeypatch, floor, best, n_cells):
+    index = index_of(np.array([[0.6, 0.8]] * 999 + [[1.0, 0.0]]), 10)
+    opened, scores = [], BlockMaxIndex._scores
 
+    def counting(self, cells, weights):
+        opened.extend(cells)
+        return scores(self, cells, weights)
 
-def test_blocks_that_cannot_compete_stay_closed(monkeypatch):
-    examples = [np.array([0.6, 0.8])] * 999 + [np.array([1.0, 0.0])]
-    index = BlockMaxIndex.build(list(map(sparse, examples)), 2, 10)
-    opened, score = [], BlockMaxIndex._score
+    monkeypatch.setattr(BlockMaxIndex, "_scores", counting)
+    assert index.search(np.array([0]), np.array([1.0]), 1, floor)[0].tolist() == best
+    assert len(opened) == n_cells
 
-    def counting(self, query, blocks):
-        opened.extend(blocks)
-        return score(self, query, blocks)
 
-    monkeypatch.setattr(BlockMaxIndex, "_score", counting)
-    assert index.nearest(sparse(examples[-1]), 1)[0].tolist() == [999]
-    assert len(opened) == 2
+@pytest.mark.parametrize(
+    "neighbours",
+    [
+        Neighbours(k=5),
+        Neighbours(k=3, emphasis=0.0),
+        Neighbours(k=7, max_labelled=150, max_examples=60, sizes=IndexSizes(300, 2, 200)),
+    ],
+    ids=["one shard", "plain weights", "samples, many shards and rare words"],
+)
+def test_neighbours_votes_and_scores_equal_brute_force(spark, neighbours):
+    rng = random.Random(2)
+    toxic = {n: int(rng.random() < 0.3) for n in range(260)}
+    texts = {
+        n: " ".join([prose(rng, rng.randrange(60)), f"topic{n % 40}"])
+        + "".join(f" {word}!" for word in rng.choices(INSULTS, k=rng.randrange(4) * toxic[n]))
+        for n in toxic
+    }
+    texts |= {0: texts[1], 2: None, 3: "", 259: texts[5], 258: "nothing-like-any-example"}
+    labels = {n: toxic[n] for n in range(200)} | {0: 0, 1: 1}
+    expected = brute_force.toxicity(texts, labels, neighbours)
+    result = score_toxicity(
+        documents(spark, texts.items()), frame(spark, LABELS, labels.items()), neighbours
+    ).collect()
+
+    assert sorted(row.doc_id for row in result) == sorted(texts)
+    for row in result:
+        evidence, vote, score = expected[row.doc_id]
+        assert [near[:2] for near in row.evidence] == [near[:2] for near in evidence]
+        cosines = [near[2] for near in evidence]
+        assert [near.cosine for near in row.evidence] == pytest.approx(cosines, abs=1e-8)
+        assert (row.vote, row.score) == pytest.approx((vote, score), abs=1e-4)
+
+
+def test_equally_near_examples_go_by_id_across_shards(spark):
+    rows = [(n, f"shared own{n}") for n in range(40)] + [(99, "Shared")]
+    labels = frame(spark, LABELS, [(n, n % 2) for n in range(40)])
+    result = score_toxicity(documents(spark, rows), labels, Neighbours(4, sizes=IndexSizes(14, 2)))
+    found = dict(result.select("doc_id", "evidence.doc_id").collect())
+    assert (found[99], found[2], found[30]) == ([0, 1, 2, 3], [2, 0, 1, 3], [30, 0, 1, 2])
 
 
 def test_unlabelled_texts_are_scored_by_their_words_alone(spark):
@@ -88,7 +119,7 @@ def test_unlabelled_texts_are_scored_by_their_words_alone(spark):
     assert len({row.score for row in result if row.doc_id in (4, None, 303)}) == 1
 
 
-def test_a_word_that_is_only_somewhat_more_frequent_in_toxic_texts_is_no_evidence(spark):
+def test_a_word_that_is_only_somewhat_more_frequent_in_toxic_texts_accuses_nobody(spark):
     texts = ["und grobnik"] * 150 + ["grobnik"] * 50 + ["und"] * 100 + [""] * 300
     rows = [(n, f"{text} own{n}") for n, text in enumerate(texts)]
     labels = frame(spark, LABELS, [(n, int(n < 200)) for n in range(600)])
@@ -96,12 +127,11 @@ def test_a_word_that_is_only_somewhat_more_frequent_in_toxic_texts_is_no_evidenc
     accused = result.where("exists(evidence, near -> near.toxic = 1)")
     assert_rows(accused.select("doc_id"), zip(range(200)))
     assert_rows(result.where("score > 0.1").select("doc_id"), zip(range(200)))
-    # Were "und" a telling word, the texts with no other would be at a cosine of 1 from each other.
     alike = result.where("exists(evidence, near -> near.doc_id != doc_id AND near.cosine > 0.5)")
     assert_rows(alike.select("doc_id"), zip(range(200)))
 
 
-def test_every_telling_word_counts_however_many_there_are(spark):
+def test_every_insult_counts_however_many_there_are(spark):
     lexicons = [[f"grob{group}x{n}" for n in range(100)] for group in range(7)]
     rows = [(n, " ".join([*lexicons[n % 7], f"own{n}"])) for n in range(70)]
     rows += [(n, f"good day own{n}") for n in range(70, 300)]
@@ -111,27 +141,6 @@ def test_every_telling_word_counts_however_many_there_are(spark):
     assert_rows(result.where("score > 0.5").select("doc_id"), zip([*range(70), *range(1000, 1700)]))
 
 
-def test_texts_without_a_telling_word_are_searched_by_the_cosine_of_all_words(spark):
-    rng = random.Random(2)
-    # Each topic has too few texts for its words to be significant.
-    texts = [prose(rng, 12) + "".join(f" t{n % 60}w{at}" for at in range(20)) for n in range(240)]
-    texts.append(texts[0])
-    labels = frame(spark, LABELS, [(n, int(n % 3 == 0)) for n in range(180)])
-    result = score_toxicity(documents(spark, list(enumerate(texts))), labels, Neighbours(k=3))
-
-    counts = [Counter(text.lower().replace(".", "").split()) for text in texts]
-    words = sorted(set().union(*counts))
-    table = np.array([[own[word] for word in words] for own in counts])
-    idf = 1 + np.log((1 + len(texts)) / (1 + (table > 0).sum(axis=0)))
-    vectors = (table > 0) * (1 + np.log(np.maximum(table, 1))) * idf
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    for row, vector in zip(sorted(result.collect()), vectors, strict=True):
-        cosines = vectors[:180] @ vector
-        expected = {at: cosines[at] for at in np.argsort(-cosines)[:3].tolist()}
-        assert {near.doc_id: near.cosine for near in row.evidence} == pytest.approx(expected)
-        assert (row.score > 0.5) == (row.doc_id % 3 == 0)
-
-
 @pytest.mark.parametrize(
     ("labels", "score"), [([], 0.0), ([(1, 0), (2, 0)], 0.25), ([(1, 1), (2, 1)], 0.75)]
 )
