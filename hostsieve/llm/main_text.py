@@ -9,17 +9,16 @@ sides. The scheme follows Pomikálek, "Removing Boilerplate and Duplicate Conten
 
 import re
 import string
-from collections import Counter
 from dataclasses import dataclass
 from enum import IntEnum
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostsieve.llm.batches import derive
 from hostsieve.llm.page_blocks import Block, split_blocks
-from hostsieve.llm.page_names import HEADINGS, Claim, Furniture
+from hostsieve.llm.page_names import HEADINGS, Furniture
+from hostsieve.llm.page_places import Place, find_places
 from hostsieve.llm.word_bags import UNSPACED_SCRIPTS
 
 # Frequent function words of English, French, German and Spanish.
@@ -41,11 +40,8 @@ STOP_WORDS = frozenset(
 CONTENT, BOILERPLATE = 4, -2
 
 _FURNITURE_POINTS = {Furniture.PERHAPS: -1, Furniture.YES: -9, Furniture.COMMENTS: -9}
-_TEXT_TAGS = HEADINGS | {"blockquote", "dd", "dt", "figcaption", "li", "p", "pre", "td", "th"}
 _UNSPACED = re.compile("[%s]" % "".join(f"{chr(a)}-{chr(z)}" for a, z in UNSPACED_SCRIPTS))
-_FAIR_SHARE = 0.25
 _LAST_LATIN = "\u024f"
-_SENTENCE_ENDS = tuple(".!?。！？")
 
 
 @dataclass(frozen=True)
@@ -75,15 +71,6 @@ class _Text(IntEnum):
     LONG_PROSE = 4
 
 
-class _Place(IntEnum):
-    """Points for where a block lies."""
-
-    OUTSIDE = -5
-    AFTER_ARTICLE = -1
-    UNKNOWN = 0
-    ARTICLE = 3
-
-
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
     """Give each page's `page_id`, `url` and `text`: its content blocks, one per line.
 
@@ -96,17 +83,22 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
-    """The main text of one page. If no block has the points of content, the best ones stand in."""
+    """The main text of one page.
+
+    If no block has the points of content, the best ones stand in; failing those, the paragraphs.
+    """
     blocks = split_blocks(html)
-    places = _places(blocks, rules)
+    places = find_places(blocks)
     points = [
         own + place + _FURNITURE_POINTS.get(block.element.furniture, 0)
         for block, own, place in zip(blocks, _text_points(blocks, rules), places)
     ]
+    if max(points, default=0) == 0:
+        points = [n or int(block.element.tag == "p") for block, n in zip(blocks, points)]
     enough = min(CONTENT, max([1, *points]))
     labels = [True if n >= enough else False if n <= BOILERPLATE else None for n in points]
     in_article = [
-        place is _Place.ARTICLE and not _is_furniture(block) for block, place in zip(blocks, places)
+        place is Place.ARTICLE and not block.is_furniture for block, place in zip(blocks, places)
     ]
     for likely in (True, False):
         waiting = [at for at, n in enumerate(points) if labels[at] is None and (n > 0) == likely]
@@ -118,10 +110,11 @@ def _text_points(blocks: list[Block], rules: BlockRules) -> list[_Text]:
     """Judge each block by itself. If none has enough stop words, they say nothing on this page."""
     points, sizes = [], {}
     for at, block in enumerate(blocks):
-        is_links = block.link_density > rules.max_link_density and not _is_title(block)
+        may_link = block.is_title or (block.element.tag == "p" and block.is_sentence)
+        is_links = block.link_density > rules.max_link_density and not may_link
         points.append(_Text.LINKS if is_links else _Text.UNCLEAR)
         size = len(block.text) + 2 * len(_UNSPACED.findall(block.text))
-        if size >= rules.short_chars and not is_links:
+        if size >= rules.short_chars and block.link_density <= rules.max_link_density:
             sizes[at] = size
     words = {at: _words(blocks[at].text) for at in sizes}
     n_listed = sum(word in rules.stop_words for own in words.values() for word in own)
@@ -135,7 +128,7 @@ def _text_points(blocks: list[Block], rules: BlockRules) -> list[_Text]:
 
     least = rules.min_stop_word_density
     prose = {at for at, own in words.items() if sum(map(is_stop_word, own)) >= least * len(own)}
-    say_nothing = all(_is_furniture(blocks[at]) for at in prose)
+    say_nothing = all(blocks[at].is_furniture for at in prose)
     for at, size in sizes.items():
         if at in prose or say_nothing:
             points[at] = _Text.LONG_PROSE if size >= rules.long_chars else _Text.PROSE
@@ -149,81 +142,6 @@ def _words(text: str) -> list[str]:
     return [word.strip(string.punctuation) for word in spaced.lower().split()]
 
 
-def _places(blocks: list[Block], rules: BlockRules) -> list[_Place]:
-    """Find the article by the firmest claim that holds a fair share of the text, or the title.
-
-    A teaser holds neither. A name on a single block must cover most of the text, as `post-lead`
-    names only a part. Where no element calls itself an article, the title shows the way.
-    """
-    plain = [block for block in blocks if not _is_furniture(block)]
-    title = next((at for at, b in enumerate(blocks) if _is_title(b) and not _is_furniture(b)), None)
-
-    def is_credible(claim: Claim) -> bool:
-        inside = [block for block in plain if block.element.claim >= claim]
-        body = [block for block in inside if block.element.tag not in HEADINGS]
-        if claim is Claim.NAMED_ARTICLE:
-            return _share(inside, plain) > (_FAIR_SHARE if len(body) > 1 else 2 * _FAIR_SHARE)
-        return (bool(body) and any(map(_is_title, inside))) or _share(inside, plain) > _FAIR_SHARE
-
-    claims = sorted({block.element.claim for block in plain}, reverse=True)
-    claim = next(filter(is_credible, claims), Claim.NONE)
-    inside = _Place.ARTICLE if claim else _Place.UNKNOWN
-    places = [inside if block.element.claim >= claim else _Place.OUTSIDE for block in blocks]
-    if title is not None and places[title] is _Place.OUTSIDE:
-        places[title] = _Place.ARTICLE
-    elif title is not None and claim <= Claim.MAIN:
-        for at, place in enumerate(_places_by_title(blocks, title, rules)):
-            places[at] = place if places[at] is inside else _Place.OUTSIDE
-    return [
-        _Place.OUTSIDE if place is not _Place.ARTICLE and "©" in block.text else place
-        for block, place in zip(blocks, places)
-    ]
-
-
-def _places_by_title(blocks: list[Block], title: int, rules: BlockRules) -> list[_Place]:
-    """Take the title's container for the article, if it has paragraphs and enough of the text.
-
-    Other containers of several paragraphs may be parts of it. A notice stands alone.
-    """
-    holder = blocks[title].element.parent
-    while holder.tag in ("header", "hgroup"):
-        holder = holder.parent
-    own = range(title, holder.blocks.stop)
-    paragraphs = [at for at in own if blocks[at].element.tag == "p"]
-    is_enough = paragraphs and _share(blocks[title : own.stop], blocks) > _FAIR_SHARE
-    if holder.tag in ("", "html", "body") or not is_enough:
-        return []
-    n_paragraphs = Counter(block.element.parent for block in blocks if block.element.tag == "p")
-    body = blocks[paragraphs[0]].element.parent
-    body_end = max(at for at in paragraphs if blocks[at].element.parent is body) + 1
-    comments = _signed_texts(blocks, title, body_end, rules)
-
-    def place(at: int, block: Block) -> _Place:
-        if at in comments:
-            return _Place.OUTSIDE
-        if at in own and block.element.tag in _TEXT_TAGS:
-            return _Place.ARTICLE
-        if at in holder.blocks or n_paragraphs[block.element.parent] > 1:
-            return _Place.UNKNOWN
-        return _Place.OUTSIDE if at < title else _Place.AFTER_ARTICLE
-
-    return [place(at, block) for at, block in enumerate(blocks)]
-
-
-def _signed_texts(blocks: list[Block], title: int, start: int, rules: BlockRules) -> set[int]:
-    """The blocks of containers that open with a mere name and are shorter than the text so far."""
-    chars_before, signed = [0, *accumulate(block.plain_chars for block in blocks)], set()
-    for at in range(start, len(blocks)):
-        text, element = blocks[at].text, blocks[at].element
-        container = element if element.n_blocks > 1 else element.parent
-        is_name = len(text) < rules.short_chars and not text.endswith(_SENTENCE_ENDS)
-        opens = container.first_block == at and element.tag not in _TEXT_TAGS
-        is_lesser = container.plain_chars <= chars_before[at] - chars_before[title]
-        if is_name and opens and is_lesser and at not in signed:
-            signed.update(container.blocks)
-    return signed
-
-
 def _inherit(
     blocks: list[Block], in_article: list[bool], labels: list, waiting: list[int], likely: bool
 ) -> list:
@@ -242,7 +160,7 @@ def _inherit(
             before, after = (n is None or labels[n] or not in_article[n] for n in sides)
         else:
             before, after = (n is not None and labels[n] for n in sides)
-        if in_article[at] and _is_title(block):
+        if in_article[at] and block.is_title:
             inherited[at] = True
         elif before == after:
             inherited[at] = before
@@ -263,18 +181,5 @@ def _nearest_decided(labels: list, places: range) -> dict[int, int | None]:
     return nearest
 
 
-def _is_furniture(block: Block) -> bool:
-    return block.element.furniture >= Furniture.YES
-
-
-def _is_title(block: Block) -> bool:
-    return block.element.tag == "h1"
-
-
-def _share(some: list[Block], all_: list[Block]) -> float:
-    part, whole = (sum(b.plain_chars for b in run if not _is_furniture(b)) for run in (some, all_))
-    return part / max(whole, 1)
-
-
 def _are_siblings(one: Block, other: Block) -> bool:
     return one.element.parent is other.element.parent and one.element.tag == other.element.tag

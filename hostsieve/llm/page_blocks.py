@@ -45,6 +45,7 @@ class Element:
     n_blocks: int = 0
     plain_chars: int = 0
     has_title: bool = False
+    article: "Element | None" = None
 
     @property
     def blocks(self) -> range:
@@ -61,6 +62,21 @@ class Block:
     link_density: float
     element: Element
 
+    @property
+    def is_furniture(self) -> bool:
+        """Whether the markup is firm that this is not content."""
+        return self.element.furniture >= Furniture.YES
+
+    @property
+    def is_title(self) -> bool:
+        """Whether it is a heading of the highest rank."""
+        return self.element.tag == "h1"
+
+    @property
+    def is_sentence(self) -> bool:
+        """Whether it ends as a sentence does."""
+        return self.text[-1] in ".!?。！？"
+
 
 def split_blocks(html: str) -> list[Block]:
     """A page's non-empty blocks in order, with references decoded and white space collapsed."""
@@ -157,9 +173,12 @@ def _element(
 
 
 def _settle(elements: list[Element]) -> None:
-    """Pass sizes up and furniture down, except from wrappers of the title and most of the text."""
+    """Pass sizes up and furniture down, except from the wrappers of most of the text.
+
+    A wrapper must also hold the highest heading, or several blocks if the page has no heading.
+    """
     page, *inner = elements
-    headings = (element for element in inner if element.tag in HEADINGS)
+    headings = [element for element in inner if element.tag in HEADINGS]
     min(headings, key=lambda heading: heading.tag, default=page).has_title = True
     for element in reversed(inner):
         element.parent.n_blocks += element.n_blocks
@@ -167,6 +186,9 @@ def _settle(elements: list[Element]) -> None:
         element.parent.has_title |= element.has_title
     for element in inner:
         holds_most = 2 * element.plain_chars > page.plain_chars
+        is_layout = not headings and element.n_blocks > 2 and element.tag in ("div", "form")
         may_wrap = element.tag != "header" and element.furniture is not Furniture.COMMENTS
-        own = Furniture.NO if element.has_title and holds_most and may_wrap else element.furniture
-        element.furniture = max(own, element.parent.furniture)
+        if holds_most and may_wrap and (element.has_title or is_layout):
+            element.furniture = Furniture.NO
+        element.furniture = max(element.furniture, element.parent.furniture)
+        element.article = element if element.tag == "article" else element.parent.article

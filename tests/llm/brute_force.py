@@ -300,13 +300,18 @@ def two_passes(page: str, stop_words: frozenset) -> str:
     prose = prose or set(judged)
 
     labels = []
-    for text, is_links, _ in blocks:
-        if is_links or "©" in text or (len(text) >= 200 and text not in prose):
+    for text, is_links, family in blocks:
+        if is_links and family[0] == "p" and text[-1] in ".!?":
+            labels.append("short")
+        elif is_links or "©" in text or (len(text) >= 200 and text not in prose):
             labels.append("bad")
         else:
             labels.append("short" if text not in prose else "good" if len(text) >= 200 else "near")
     if "good" not in labels:
         labels = ["good" if label == "near" else label for label in labels]
+    if "good" not in labels:
+        kinds = zip(labels, (family[0] for _, _, family in blocks))
+        labels = ["good" if kind == ("short", "p") else kind[0] for kind in kinds]
     for ambiguous in ("near", "short"):
         decided = [at for at, label in enumerate(labels) if label in ("good", "bad")]
         for at in [at for at, label in enumerate(labels) if label == ambiguous]:

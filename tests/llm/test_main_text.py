@@ -3,8 +3,11 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from hostsieve.llm.main_text import STOP_WORDS, extract_main_text, main_text
+from hostsieve.llm.page_blocks import split_blocks
 from tests.compare import assert_rows, data_folder
 from tests.helpers import frame
 from tests.llm.brute_force import two_passes
@@ -15,6 +18,9 @@ ONE, TWO, OTHER = (prose(random.Random(seed), 60) for seed in range(3))
 MENU = "<ul>" + '<li><a href="/">Home page</a>' * 4 + "</ul>"
 KEYWORDS = "cheap watches loans casino " * 10
 COMMENTS = f'<section id="comments"><h2>Comments</h2><p>{OTHER}</p></section>'
+TAGS = "div p h1 h2 article main header nav li b span body".split()
+TAG_SOUP = [*(f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")), ONE, "Name", "Comments"]
+TAG_SOUP += ["<a href=x>", "</a>", "<br>", "<div class=post>", "<div class=ad>"]
 # Made-up sentences in languages that have no list of stop words.
 UNLISTED = {
     "ru": "Утром мы вышли из дома и пошли к реке, где на берегу уже стояли лодки рыбаков. " * 3,
@@ -119,6 +125,33 @@ UNLISTED = {
             [ONE, "Part", TWO],
             id="text before the first heading",
         ),
+        pytest.param(
+            f"{MENU}<div>Sign in</div><div><h2>Title</h2><p>One line<p>And another</div>{MENU}",
+            ["Title", "One line", "And another"],
+            id="nothing but short paragraphs",
+        ),
+        pytest.param(
+            f"<article><h1>Title</h1><p>{ONE}<p>See <a href=/x>the whole report</a>.<p>{TWO}"
+            f"<article><p>{OTHER}</article></article><article><p>{OTHER[:99]}</article>",
+            ["Title", ONE, "See the whole report.", TWO],
+            id="a linked sentence stays, but other articles are teasers and comments",
+        ),
+        pytest.param(
+            f"<div><h1>Title</h1><section><h2>Comments</h2><p>{ONE}</section><h2>Names</h2>"
+            f"<p>{TWO}</div><div><h3>2 comments</h3><p>{OTHER}<p>{OTHER}</div>",
+            ["Title", "Comments", ONE, "Names", TWO],
+            id="only a closing heading announces comments",
+        ),
+        pytest.param(
+            f"<div><h1>Site</h1></div>{MENU}<article><p>{ONE}</article>",
+            [ONE],
+            id="the name of the site is no title",
+        ),
+        pytest.param(
+            f'<div class="sidebar-right"><p>{ONE}<p>{TWO}<div class="sidebar">{OTHER}</div></div>',
+            [ONE, TWO],
+            id="a wrapper on a page without headings",
+        ),
         pytest.param(f"<p>{ONE}</p>{COMMENTS * 3}", [ONE], id="comments longer than the text"),
     ],
 )
@@ -159,6 +192,13 @@ def test_the_title_alone_is_enough_to_find_nearly_every_article_exactly():
     assert sum(main_text(page) == main_text(bare) for page, bare in pages) > 0.95 * len(pages)
 
 
+@settings(deadline=None, max_examples=1000)
+@given(st.lists(st.sampled_from(TAG_SOUP), max_size=40))
+def test_any_tag_soup_gives_some_of_its_blocks_in_order(parts):
+    blocks = iter(block.text for block in split_blocks("".join(parts)))
+    assert all(line in blocks for line in main_text("".join(parts)).splitlines())
+
+
 def test_odd_rows(spark):
     deep = "<div><b>" * 20_000 + ONE + "</i></span>" * 20_000
     rows = [(1, None, None), (2, "u", ""), (3, "u", MENU), (4, "u", "<![x <p <a href='")]
