@@ -5,6 +5,9 @@ buckets that are sorted independently. Spark drops the buckets with a single run
 collapses equal runs, and deals the others into shards. Each shard is sorted by the difference-cover
 algorithm, and adjacent suffixes are compared byte by byte. Hashes only route suffixes: a collision
 makes a bucket larger and changes no result.
+
+The same algorithm can also sort all suffixes of the corpus as one array, with Spark making every
+step. That gives the same result but shuffles rows for every byte at every level of the recursion.
 """
 
 from functools import reduce
@@ -19,7 +22,9 @@ from hostsieve.llm.anchors import PIECE, anchor_runs
 from hostsieve.llm.batches import derive, run_starts, whole_groups
 from hostsieve.llm.difference_cover import repeated_starts
 from hostsieve.llm.documents import KEY, bound, keyed, whole_text
+from hostsieve.llm.suffix_ranks import repeated_positions, suffix_ranks
 from hostsieve.scale.joins import lookup_join
+from hostsieve.scale.ordering import with_preceding
 from hostsieve.scale.scratch import materialize
 from hostsieve.session import parallelism
 from hostsieve.sources.tasks import Batches
@@ -33,7 +38,10 @@ _RUN = [*KEY, "start", "n_suffixes"]
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_bytes: int = BUCKET_BYTES
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    bucket_bytes: int = BUCKET_BYTES,
+    as_one_array: bool = False,
 ) -> DataFrame:
     """Cut from each text the bytes covered by a `min_bytes` string that also starts earlier.
 
@@ -46,9 +54,13 @@ def remove_repeats(
     of any length are searched whole, other columns are ignored, and no rows give no rows.
     """
     texts = keyed(docs, whole_text().cast("binary").alias("data"))
+    pieces = _pieces(texts, min_bytes)
+    if as_one_array:
+        found = _repeated_suffixes(pieces, min_bytes)
+    else:
+        found = _repeated_runs(pieces, min_bytes, bucket_bytes)
     runs = (
-        _repeated_runs(_pieces(texts, min_bytes), min_bytes, bucket_bytes)
-        .select(*KEY, F.array("start", F.col("start") + F.col("n_suffixes") + min_bytes - 1))
+        found.select(*KEY, F.array("start", F.col("start") + F.col("n_suffixes") + min_bytes - 1))
         .toDF(*KEY, "span")
         .groupBy(*KEY)
         .agg(F.collect_list("span").alias("spans"))
@@ -73,6 +85,26 @@ def _pieces(texts: DataFrame, length: int) -> DataFrame:
     )
 
 
+def _repeated_suffixes(pieces: DataFrame, length: int) -> DataFrame:
+    """What `_repeated_runs` gives, in runs of one, from one suffix array of all the pieces."""
+    size, offset = F.length("data"), F.col("offset")
+    laid_out = with_preceding(materialize(pieces.distinct()), [], PIECE, total={"base": size})
+    laid_out = materialize(laid_out.repartition(parallelism(pieces.sparkSession), *PIECE))
+    n_bytes = laid_out.agg(F.sum(size)).first()[0] or 0
+    each = laid_out.withColumn("offset", F.explode(F.sequence(F.lit(0), size - 1)))
+    pos = (F.col("base") + offset).alias("pos")
+    byte = F.conv(F.hex(F.substring("data", offset + 1, 1)), 16, 10).cast("long")
+    ranks = suffix_ranks(each.select(pos, (byte + 1).alias("symbol")), n_bytes).toDF("pos", "rank")
+    suffixes = each.where(offset + length <= size).select(
+        *KEY,
+        (F.col("origin") + offset).alias("start"),
+        pos,
+        F.substring("data", offset + 1, length).alias("prefix"),
+    )
+    repeats = repeated_positions(materialize(suffixes.join(ranks, "pos")))
+    return repeats.withColumn("n_suffixes", F.lit(1)).select(*_RUN)
+
+
 def _repeated_runs(pieces: DataFrame, length: int, bucket_bytes: int) -> DataFrame:
     """The runs of suffixes whose first `length` bytes also start earlier.
 

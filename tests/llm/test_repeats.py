@@ -7,7 +7,9 @@ from hypothesis import strategies as st
 
 from hostsieve.llm.difference_cover import suffix_array
 from hostsieve.llm.repeats import remove_repeats
+from hostsieve.llm.suffix_ranks import suffix_ranks
 from tests.compare import assert_rows
+from tests.helpers import frame
 from tests.llm.brute_force import without_repeats
 from tests.llm.corpus import documents, prose
 
@@ -19,6 +21,13 @@ def test_suffixes_are_sorted(symbols):
     assert suffix_array(np.array(symbols, np.int64)).tolist() == expected
 
 
+@pytest.mark.parametrize("text", [b"", b"a", b"mississippi", b"aaaaaaa"])
+def test_spark_ranks_all_suffixes(spark, text):
+    in_order = sorted(range(len(text)), key=lambda start: text[start:])
+    symbols = frame(spark, "pos BIGINT, symbol BIGINT", enumerate(text))
+    assert_rows(suffix_ranks(symbols, len(text)), zip(in_order, range(1, len(text) + 1)))
+
+
 def check(spark, rows, min_bytes, **options):
     result = remove_repeats(documents(spark, rows), min_bytes, **options)
     expected = without_repeats(dict(rows), min_bytes)
@@ -52,6 +61,12 @@ def test_dense_overlaps_also_where_buckets_are_split(spark, min_bytes, bucket_by
     check(spark, rows, min_bytes, bucket_bytes=bucket_bytes)
 
 
+def test_one_array_across_all_tasks_gives_the_same(spark, as_if_large):
+    rng = random.Random(2)
+    rows = [(n, "".join(rng.choices("ab\0é", [9, 4, 1, 1], k=rng.randrange(40)))) for n in range(50)]
+    check(spark, [*rows, rows[3], (None, rows[5][1]), (50, None)], 9, as_one_array=True)
+
+
 def test_of_two_texts_under_one_id_one_keeps_what_they_share(spark):
     result = remove_repeats(documents(spark, [(1, "abcdefX"), (1, "Yabcdef")]), 6)
     assert sorted(len(row.kept) for row in result.collect()) == [1, 7]
