@@ -40,6 +40,7 @@ from hostsieve.sources.paths import Folder, unique_name
 from hostsieve.sources.tasks import Batches, rows_of
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+PAGE_ID_HEADER = "X-Page-Id"
 
 _CAPTURES = (
     "file string, ordinal long, record_id string, url string, date string, http_head string,"
@@ -129,6 +130,52 @@ def read_warc_records(spark: SparkSession, folder: str) -> DataFrame:
     return _for_each_file(_files(spark, folder, "*.{warc,warc.gz}"), records, _RECORDS)
 
 
+def resolve_revisits(records: DataFrame, capture_id: Column) -> DataFrame:
+    """Describe each capture among WARC records, a revisit as if it held its payload.
+
+    Gives the `capture_id`, `payload_bytes`, the bare `payload_digest`, the `record_type`, and for a
+    revisit the id of the capture that it `refers_to`. That id and the size are null if the original
+    is not among the records. A record that is not intact is an error.
+    """
+    digest_ = F.when(F.col("intact"), F.substring_index("payload_digest", ":", -1))
+    captures = materialize(
+        records.where(F.col("record_type").isin("response", "resource", "revisit")).select(
+            capture_id.alias("capture_id"),
+            F.length("payload").cast("long").alias("payload_bytes"),
+            digest_.otherwise(F.raise_error("a record is not intact")).alias("payload_digest"),
+            "record_type",
+            F.coalesce("refers_to", "record_id").alias("holder"),
+        )
+    )
+    is_revisit = F.col("record_type") == "revisit"
+    originals = captures.where(~is_revisit).select(
+        "holder", "payload_bytes", F.col("capture_id").alias("original")
+    )
+    return lookup_join(captures.drop("payload_bytes"), originals, "holder", "left").select(
+        "capture_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.when(is_revisit, F.col("original")).alias("refers_to"),
+    )
+
+
+def archive_pages(spark: SparkSession, arc_folder: str, warc_folder: str) -> DataFrame:
+    """Convert ARC files of numbered pages, and describe each page by the record that is read back.
+
+    A page's `page_id` is in its HTTP header `PAGE_ID_HEADER`, and is null without one. Of pages
+    with equal payloads, empty ones too, that with the least id is the response and the others
+    revisit it. Null ids come last; among equal ids, as of a repeated page, file and place decide.
+    Payloads of any length are kept whole, a damaged file is an error, and no pages give no rows.
+    """
+    page_id = F.regexp_extract("http_head", rf"\n{PAGE_ID_HEADER}: (-?[0-9]+)", 1).try_cast("long")
+    report = convert_arc_to_warc(spark, arc_folder, warc_folder, precedence=page_id)
+    if damaged := report.where(F.col("damage").isNotNull()).first():
+        raise ArchiveDamaged(f"{damaged.file}: {damaged.damage}")
+    pages = resolve_revisits(read_warc_records(spark, warc_folder), page_id)
+    return pages.withColumnRenamed("capture_id", "page_id")
+
+
 def _files(spark: SparkSession, folder: str, glob: str) -> DataFrame:
     listing = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
     return listing.select(F.substring_index("path", "/", -1).alias("file"))

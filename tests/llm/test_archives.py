@@ -1,13 +1,15 @@
 """The archives here, and the damage done to them, are made up for the tests."""
 
+import base64
 import gzip
+import hashlib
 import io
 
 import pytest
 from pyspark.sql import functions as F
 
 from hostsieve.llm.archive_records import ArchiveDamaged, read_arc, read_warc
-from hostsieve.llm.archives import convert_arc_to_warc, read_warc_records
+from hostsieve.llm.archives import archive_pages, convert_arc_to_warc, read_warc_records
 from tests.compare import assert_rows
 
 HEAD = b"HTTP/1.0 200 OK\r\nServer: x\r\n\r\n"
@@ -112,3 +114,28 @@ def test_an_empty_folder(spark, folders):
     source, target = map(str, folders)
     assert_rows(convert_arc_to_warc(spark, source, target), [])
     assert_rows(read_warc_records(spark, target), [])
+
+
+def test_of_pages_with_one_payload_the_least_id_is_the_response(spark, folders):
+    long = b"long " * 1_000_000
+    pages = [(10, TRICKY), (9, TRICKY), (9, TRICKY), (None, b""), (2, b""), (-1, b""), (3, long)]
+    for version in (1, 2):
+        captures = [
+            ("http://a.example/", "20010101", b"HTTP/1.1 200 OK\r\nX-Page-Id: %r\r\n\r\n%s" % page)
+            for page in pages[version - 1 :: 2]
+        ]
+        (folders[0] / f"{version}.arc").write_bytes(b"".join(arc(version, *captures)))
+    expected, first = [], {}
+    for page_id, payload in sorted(pages, key=lambda page: (page[0] is None, page[0])):
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        kind = "revisit" if payload in first else "response"
+        expected.append((page_id, len(payload), digest, kind, first.get(payload)))
+        first.setdefault(payload, page_id)
+    assert_rows(archive_pages(spark, *map(str, folders)), expected)
+
+
+def test_no_pages_give_no_rows_and_a_damaged_file_is_an_error(spark, folders):
+    assert_rows(archive_pages(spark, *map(str, folders)), [])
+    (folders[0] / "cut.arc").write_bytes(b"".join(arc(1, ("u", "20010101", HEAD + TRICKY)))[:-9])
+    with pytest.raises(ArchiveDamaged, match="cut.arc"):
+        archive_pages(spark, *map(str, folders))
