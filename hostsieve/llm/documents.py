@@ -45,14 +45,16 @@ def repeat_documents(docs: DataFrame, chosen: DataFrame, also_by: Sequence[str]
     """Give one row of each `KEY` as often as its `copies` in `chosen` add up to.
 
     Rows that differ in the columns `also_by` are counted apart, with null as a value of its own.
+    Of rows that differ only in other columns, the one is given whose columns sort first as JSON.
     Very many copies of one row are made in lots, which are spread over all tasks.
     """
     key, copies = F.struct(*KEY, *also_by).alias("key"), F.col("copies")
     counts = materialize(chosen.where(copies > 0).groupBy(key).agg(F.sum(copies).alias("copies")))
     lots = (
         _packed(docs, *also_by)
-        .select(key, "row")
-        .dropDuplicates(["key"])
+        .select(key, "row", F.to_json(F.col("row").dropFields("text")).alias("others"))
+        .groupBy("key")
+        .agg(F.min_by("row", "others").alias("row"))
         .join(counts, "key")
         .withColumn("made", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(LOT_ROWS))))
     )
