@@ -6,7 +6,7 @@ import pytest
 
 from hostsieve.llm.mixing import mix_sources
 from tests.compare import assert_rows, tuples
-from tests.llm.brute_force import mix_targets, words_of
+from tests.llm.brute_force import mix_targets, pareto_mix, words_of
 from tests.llm.corpus import documents
 
 
@@ -38,6 +38,14 @@ def test_targets_are_capped_reshared_and_met(spark, as_if_large, budget):
         assert expected_words == pytest.approx(target)
 
 
+def test_the_sample_is_the_start_of_the_pareto_order(spark, as_if_large):
+    rows = corpus({"a": 60, "b": 400, "c": 90, None: 30}) + [(-1, "w " * 3000, None, "b")]
+    expected = pareto_mix([(doc_id, text, source) for doc_id, text, _, source in rows], seed=5)
+    assert {row[2] for row in expected} >= {0, 1, 2} and any(row[1] == 1 for row in expected)
+    mix = mix_sources(documents(spark, rows), seed=5)
+    assert_rows(mix.select("doc_id", "probability", "copies"), expected)
+
+
 def test_documents_are_sampled_as_often_as_their_probabilities_say(spark):
     rows = [(n, "w " * (1, 3, 40)[n % 3], None, "only") for n in range(3000)]
     mix = mix_sources(documents(spark, rows), budget=42 / 44)

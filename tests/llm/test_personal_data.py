@@ -2,9 +2,11 @@
 
 import random
 
+import pytest
+
 from hostsieve.llm.personal_data import DISCOVERED, Bootstrap, find_personal_data
 from tests.compare import assert_rows
-from tests.llm.brute_force import seed_spans
+from tests.llm.brute_force import bootstrapped, seed_spans
 from tests.llm.corpus import documents
 
 SEEDS_ONLY = Bootstrap(iterations=0)
@@ -57,5 +59,31 @@ def test_patterns_discover_identifiers_that_teach_further_patterns(spark, as_if_
     assert discovered(Bootstrap()) == first | {68: "(020) 7946-0999"}
 
 
+def test_the_scored_graph_equals_brute_force(spark):
+    rng, mentions = random.Random(3), []
+    cues = [f"cue{letter}" for letter in "abcdefghijklmnop"]
+    for _ in range(400):
+        # Early cues go mostly with phone numbers, later ones with ever more unknown identifiers.
+        at = rng.randrange(len(cues))
+        kind = rng.choices(["phone", "email", None], [max(12 - at, 0), at % 3 // 2, 1 + at])[0]
+        value = {
+            "phone": f"+1 202 555 0{rng.randrange(200):03}",
+            "email": f"a{rng.randrange(50)}@mail.example",
+            None: f"member{at * 2 + rng.randrange(8):03}",
+        }[kind]
+        before = rng.choice(["please", "now"]), cues[at]
+        mentions.append((before, value, kind, tuple(rng.sample(["or", "so", "we", "go"], 2))))
+    bootstrap = Bootstrap(unknown_weight=0.6)
+    expected = bootstrapped(mentions, bootstrap)
+    at_first = bootstrapped(mentions, Bootstrap(unknown_weight=0.6, iterations=1))
+    assert 0 < len(at_first) < len(expected) < len({m[1] for m in mentions if not m[2]})
+
+    texts = [" ".join([*before, value, *after]) for before, value, _, after in mentions]
+    for row in find_personal_data(documents(spark, enumerate(texts)), bootstrap).collect():
+        value = mentions[row.doc_id][1]
+        confidences = [span.confidence for span in row.spans if span.kind == DISCOVERED]
+        assert confidences == pytest.approx([expected[value]] if value in expected else [], abs=1e-5)
+
+
 def test_no_documents(spark):
     assert_rows(find_personal_data(documents(spark, [])), [])
