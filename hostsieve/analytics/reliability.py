@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from hostsieve.functions.text import clean_names
 from hostsieve.functions.urls import url_host
-from hostsieve.operators import alerts
+from hostsieve.operators import alerts, redirects, versions
 from hostsieve.operators.registry import current_sources
 from hostsieve.scale.joins import lookup_join
+from hostsieve.scale.scratch import materialize
 
 
 def finished_runs(run_log: DataFrame) -> DataFrame:
@@ -77,3 +78,25 @@ def failure_impact(
         .join(mentions(presets, "n_presets"), "list_name", "left")
         .fillna({"effect": "unavailable", "n_subscribers": 0, "n_presets": 0})
     )
+
+
+def moved_sources(downloads: DataFrame) -> DataFrame:
+    """Give `advice` on the registered address of each source whose download was redirected.
+
+    The first that applies: `dead` if the way ends in no acceptable feed, `shared` if other
+    addresses lead there too, `insecure` if it has left HTTPS, `keep` if a redirect is only
+    temporary, and otherwise `update` to the `final_url`, before the old address disappears.
+    """
+    redirected = downloads.where(~F.col("n_redirects").eqNullSafe(0))
+    moved = materialize(versions.assess(redirected)[["list_name", "url", *redirects.MOVE, "verdict"]])
+    arrivals = moved.groupBy("final_url").agg(F.count_distinct("url").alias("n_addresses"))
+    was_secure, is_secure = (F.lower(url).startswith("https://") for url in ("url", "final_url"))
+    advice = (
+        F.when(F.col("verdict") != "ok", "dead")
+        .when(F.col("n_addresses") > 1, "shared")
+        .when(was_secure & ~is_secure, "insecure")
+        .when(F.col("is_permanent"), "update")
+        .otherwise("keep")
+    )
+    advised = lookup_join(moved, arrivals, "final_url", "left").withColumn("advice", advice)
+    return advised.select(*moved.columns, "n_addresses", "advice")

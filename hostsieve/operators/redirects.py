@@ -12,13 +12,19 @@ from pyspark.sql import functions as F
 from hostsieve.functions.urls import resolve
 from hostsieve.scale.joins import lookup_join
 from hostsieve.scale.scratch import materialize
-from hostsieve.settings import DOWNLOAD_SECONDS, MAX_REDIRECTS, REDIRECT_STATUSES
+from hostsieve.settings import (
+    DOWNLOAD_SECONDS,
+    MAX_REDIRECTS,
+    PERMANENT_STATUSES,
+    REDIRECT_STATUSES,
+)
 
 NO_URL = "the source has no URL"
 TOO_MANY_REDIRECTS = f"more than {MAX_REDIRECTS} redirects"
 UNREACHABLE = "unreachable"
 BROKEN_OFF = "broken off"
 TIMED_OUT = "timed out"
+MOVE = ["final_url", "n_redirects", "is_permanent"]
 
 
 def final_responses(
@@ -27,9 +33,10 @@ def final_responses(
     """Add to rows with a `url` the `http_status` and `body` that downloading it ends with.
 
     `responses` has one row per `url`, and addresses match exactly. `final_url` and `n_redirects`
-    tell where a source has moved to. A download fails, with an `error` in place of status and body,
-    if an address is null or was not recorded, a response has no status, there are too many
-    redirects, or all the responses on its way take more than `seconds` together.
+    tell where a source has moved to, and `is_permanent` whether every redirect said so for good. A
+    download fails, with an `error` in place of status and body, if an address is null or was not
+    recorded, a response has no status, there are too many redirects, or all the responses on its
+    way take more than `seconds` together.
     """
     landed = lookup_join(sources, _jumps(responses), "url", "left").withColumns(
         {"final_url": F.coalesce("target", "url"), "n_redirects": F.coalesce("n_hops", F.lit(0))}
@@ -50,7 +57,7 @@ def final_responses(
         F.when(succeeds, F.col("http_status")).alias("http_status"),
         F.when(succeeds, F.coalesce("body", F.lit(""))).alias("body"),
         error.alias("error"),
-        *(F.when(arrives, F.col(name)).alias(name) for name in ("final_url", "n_redirects")),
+        *(F.when(arrives, F.col(name)).alias(name) for name in MOVE),
     )
 
 
@@ -66,19 +73,21 @@ def _jumps(responses: DataFrame) -> DataFrame:
             resolve(F.col("url"), F.col("location")).alias("target"),
             F.lit(1).alias("n_hops"),
             _milliseconds().alias("ms"),
+            F.col("http_status").isin(*PERMANENT_STATUSES).alias("is_permanent"),
         )
     )
     settled = moving.limit(0)
     for _ in range(MAX_REDIRECTS.bit_length()):
         if moving.isEmpty():
             break
-        onward = settled.union(moving).toDF("target", "further", "more_hops", "more_ms")
+        onward = settled.union(moving).toDF("target", "further", "more_hops", "more_ms", "lasts")
         longer = materialize(
             lookup_join(moving, onward, "target", "left").select(
                 "url",
                 F.coalesce("further", "target").alias("target"),
                 (F.col("n_hops") + F.coalesce("more_hops", F.lit(0))).alias("n_hops"),
                 (F.col("ms") + F.coalesce("more_ms", F.lit(0))).alias("ms"),
+                (F.col("is_permanent") & F.coalesce("lasts", F.lit(True))).alias("is_permanent"),
                 F.col("further").isNotNull().alias("moved"),
             )
         )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hostsieve.analytics import admission, feed_quality
+from hostsieve.analytics import admission, feed_quality, reliability
 from hostsieve.operators import feeds
 from hostsieve.queries import views
 from hostsieve.queries.configuration import REGISTRY_LINT_SQL
@@ -21,6 +21,28 @@ FEED_FETCH_SQL = f"""WITH RECURSIVE {views.DOWNLOADS}
 SELECT list_name, url, http_status, strlen(body) AS n_bytes, error FROM downloads"""
 
 
+def moved_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which redirected sources should get their new address, and which are dead or unsafe."""
+    data = Dataset(spark, data_dir)
+    stored = downloads.replay_feeds(data.registry, data.http_responses, data.output("feeds"))
+    return reliability.moved_sources(stored)
+
+
+MOVED_SOURCES_SQL = f"""WITH RECURSIVE {views.DOWNLOADS},
+feed_versions AS (
+    SELECT *, 0 AS run_id, {views.RUN_TIME} AS run_ts
+    FROM downloads WHERE n_redirects IS DISTINCT FROM 0),
+{views.VERSIONS}
+SELECT list_name, url, final_url, n_redirects, is_permanent, verdict, n_addresses,
+       CASE WHEN verdict <> 'ok' THEN 'dead'
+            WHEN n_addresses > 1 THEN 'shared'
+            WHEN url ILIKE 'https://%' AND final_url NOT ILIKE 'https://%' THEN 'insecure'
+            WHEN is_permanent THEN 'update' ELSE 'keep' END AS advice
+FROM feed_versions JOIN version_verdicts USING (list_name)
+LEFT JOIN (SELECT final_url, count(DISTINCT url) AS n_addresses FROM feed_versions GROUP BY 1)
+USING (final_url)"""
+
+
 def line_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every downloaded line as blank, comment, domain or invalid."""
     classified = feeds.classify_lines(Dataset(spark, data_dir).raw_lines.distinct())

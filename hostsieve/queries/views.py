@@ -87,17 +87,18 @@ answers AS (
            if(contains(url, '://'), url, 'http://' || url) AS base
     FROM http_responses),
 hops AS (
-    SELECT list_name, url AS start, url, 0 AS n, 0::BIGINT AS spent FROM sources
+    SELECT list_name, url AS start, url, 0 AS n, 0::BIGINT AS spent, true AS lasts FROM sources
     UNION ALL
     SELECT list_name, start,
            CASE WHEN regexp_matches(location, '^[A-Za-z][A-Za-z0-9+.-]*:') THEN ''
                 WHEN location LIKE '//%' THEN regexp_extract(base, '^[^/]*')
                 WHEN location LIKE '/%' THEN regexp_extract(base, '^[^/]*//[^/?]*')
                 ELSE regexp_extract(base, '^[^?]*/') END || location,
-           n + 1, spent + header_ms + body_ms
+           n + 1, spent + header_ms + body_ms, lasts AND http_status IN (301, 308)
     FROM hops JOIN answers USING (url) WHERE moves AND n < 50),
 downloads AS (
-    SELECT list_name, start AS url,
+    SELECT list_name, start AS url, if(moves, NULL, hops.url) AS final_url,
+           if(moves, NULL, n) AS n_redirects, if(moves OR n = 0, NULL, lasts) AS is_permanent,
            CASE WHEN start IS NULL THEN '{redirects.NO_URL}'
                 WHEN moves THEN '{redirects.TOO_MANY_REDIRECTS}'
                 WHEN base IS NULL THEN '{redirects.UNREACHABLE}'

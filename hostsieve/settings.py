@@ -11,6 +11,8 @@ DOWNLOAD_SECONDS = 120
 # The statuses that send a download on to another address, and how often they may.
 REDIRECT_STATUSES = (301, 302, 303, 307, 308)
 MAX_REDIRECTS = 50
+# Those of them which say that the old address is given up.
+PERMANENT_STATUSES = (301, 308)
 
 
 @dataclass(frozen=True)

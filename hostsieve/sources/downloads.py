@@ -31,7 +31,7 @@ from hostsieve.sources.tasks import Batches
 FEED_SUFFIX = ".txt"
 ERROR_SUFFIX = ".error"
 FETCHES = "list_name STRING, url STRING, http_status INT, n_bytes BIGINT, error STRING"
-REPLAYED = f"{FETCHES}, final_url STRING, n_redirects INT, body STRING"
+REPLAYED = f"{FETCHES}, final_url STRING, n_redirects INT, is_permanent BOOLEAN, body STRING"
 
 _DOWNLOADS_PER_TASK = 4
 _RESULT = pa.schema(

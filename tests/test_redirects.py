@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hostsieve import schemas
+from hostsieve.analytics.reliability import moved_sources
 from hostsieve.functions.urls import resolve
 from hostsieve.operators import redirects
 from hostsieve.sources.downloads import replay_feeds
@@ -95,7 +96,39 @@ def test_chains_worked_out_by_hand(spark, request, tmp_path, large):
 
     with recorded_plans() as plans:
         stored = replay_feeds(registry, responses, str(tmp_path))
-    assert_rows(stored.drop("list_name", "final_url"), expected)
+    assert_rows(stored.drop("list_name", "final_url", "is_permanent"), expected)
     assert len(plans) <= 8 and "Arrow" not in "".join(plans)
     again = replay_feeds(registry, responses.limit(0), str(tmp_path))
-    assert_rows(again.drop("list_name", "final_url"), expected)
+    assert_rows(again.drop("list_name", "final_url", "is_permanent"), expected)
+
+
+def test_advice_on_moved_sources(spark, as_if_large, tmp_path):
+    hops = {
+        "https://old/": (301, "//mid/"),
+        "https://mid/": (308, "//new/"),
+        "https://away/": (301, "//mirror/"),
+        "https://mirror/": (302, "/today"),
+        "HTTPS://safe/": (301, "http://plain/"),
+        "https://one/": (301, "//both/"),
+        "https://two/": (301, "//both/"),
+        "https://sold/": (301, "//parking/"),
+        "https://loop/": (301, "/"),
+    }
+    feeds = ["https://new/", "https://mirror/today", "http://plain/", "https://both/"]
+    responses = [(url, *hop, None, 0, 0) for url, hop in hops.items()]
+    responses += [(url, 200, None, "a.test", 0, 0) for url in feeds]
+    responses.append(("https://parking/", 200, None, "<html>", 0, 0))
+    expected = [
+        ("https://old/", "https://new/", 2, True, "ok", 1, "update"),
+        ("https://old/", "https://new/", 2, True, "ok", 1, "update"),
+        ("https://away/", "https://mirror/today", 2, False, "ok", 1, "keep"),
+        ("HTTPS://safe/", "http://plain/", 1, True, "ok", 1, "insecure"),
+        ("https://one/", "https://both/", 1, True, "ok", 2, "shared"),
+        ("https://two/", "https://both/", 1, True, "ok", 2, "shared"),
+        ("https://sold/", "https://parking/", 1, True, "invalid_syntax", 1, "dead"),
+        ("https://loop/", None, None, None, "fetch_error", None, "dead"),
+    ]
+    urls = [row[0] for row in expected] + ["https://new/", "https://absent/", None]
+    registry = frame(spark, schemas.REGISTRY, [(n, f"l{n}", None, u) for n, u in enumerate(urls)])
+    stored = replay_feeds(registry, frame(spark, schemas.HTTP_RESPONSES, responses), str(tmp_path))
+    assert_rows(moved_sources(stored).drop("list_name"), expected)
