@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from hostsieve.llm.batches import joined_bytes, sized_batches
 from hostsieve.llm.documents import whole_text
 from hostsieve.llm.quotient_filter import Counts, KeySpace
-from hostsieve.llm.word_ids import BLOCK_BYTES, GAP, NumberedTexts, number_words
+from hostsieve.llm.word_ids import BLOCK_BYTES, GAP, HEAD_BYTES, NumberedTexts, number_words
 from hostsieve.scale.joins import lookup_join
 from hostsieve.scale.ordering import number_rows
 from hostsieve.scale.scratch import materialize, result_only
@@ -39,6 +39,8 @@ class Limits:
     """Bounds on what a task holds. They change no result."""
 
     block_bytes: int = BLOCK_BYTES
+    # The commonest words, up to this size, are looked up by every task. The others are joined.
+    head_bytes: int = HEAD_BYTES
     # There are enough shards for each to have about this many keys, should no phrase recur.
     shard_keys: int = 1 << 20
     # A task splits its counts into at most 2 ** split_bits filters. More shards take more merges.
@@ -73,7 +75,7 @@ def mine_phrases(
             F.coalesce(F.col("lang"), F.lit(UNDETERMINED)).alias("lang"),
             F.make_valid_utf8(whole_text()).alias("text"),
         )
-        numbered = number_words(texts, min_count, limits.block_bytes)
+        numbered = number_words(texts, min_count, limits.block_bytes, limits.head_bytes)
         phrases = count_phrases(numbered, min_count, max_words, limits)
         scored = materialize(
             _scored(_spelled(_unabsorbed(phrases, absorbed_percent), numbered), phrases, numbered)

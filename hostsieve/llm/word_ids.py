@@ -1,11 +1,14 @@
-"""Turn texts into corpus-wide word ids, without any task holding the vocabulary.
+"""Turn texts into corpus-wide word ids, without any task holding the whole vocabulary.
 
 Each block of a few megabytes of text is coded by a dictionary of its own. Spark adds up the
-dictionaries, numbers the frequent words, and sends each block the ids of its own words.
+dictionaries and numbers the frequent words, the commonest first. Those at the head of that order
+are in nearly every block, so tasks look them up in a table of bounded size. Only the words of the
+tail, which few blocks have, are sent to their blocks by a join.
 """
 
 import string
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hostsieve.llm.batches import cut_bytes, edges_of, joined_bytes, sized_batches
-from hostsieve.scale.joins import measured_join
-from hostsieve.scale.ordering import number_rows
+from hostsieve.llm.batches import LONG_ROWS, cut_bytes, edges_of, joined_bytes, sized_batches
+from hostsieve.llm.side_tables import SideTable, side_table
+from hostsieve.scale.joins import lookup_join
+from hostsieve.scale.ordering import with_preceding
 from hostsieve.scale.scratch import materialize, save, scratch_folder, scratch_scope
-from hostsieve.session import parallelism
+from hostsieve.session import parallelism, with_defaults
 from hostsieve.sources.tasks import Batches
 
 BLOCK_BYTES = 8 << 20
+HEAD_BYTES = 32 << 20
 # No phrase reaches across one of these characters.
 PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
 # Stands wherever a phrase cannot go on: at the end of a piece, and in place of rare words.
@@ -33,9 +38,10 @@ _PLAIN = bytes.maketrans(
     f"{string.ascii_uppercase}\t{PIECE_ENDS}".encode(),
     f"{string.ascii_lowercase} {'.' * len(PIECE_ENDS)}".encode(),
 )
+_ENTRY_BYTES = 16
 _CODE_TYPE = "<i4"
 # A row is either an entry of a block's dictionary or one of its texts.
-_CODED = "block long, code int, lang string, word string, n long, codes binary"
+_CODED = "block long, code int, lang string, word string, codes binary"
 
 
 @dataclass(frozen=True)
@@ -57,7 +63,25 @@ class NumberedTexts:
         return _id_type(self.n_ids)
 
 
-def number_words(texts: DataFrame, min_count: int, block_bytes: int = BLOCK_BYTES) -> NumberedTexts:
+class _Block(NamedTuple):
+    """A `dictionary` of `lang` and `word`, and the texts between `edges` as places in it from 1."""
+
+    dictionary: pa.RecordBatch
+    codes: np.ndarray
+    edges: np.ndarray
+
+    def head_ids(self, head: pa.Table) -> np.ndarray:
+        """The id for each code whose word is in the head, and `GAP` for the others."""
+        keys = pc.binary_join_element_wise(self.dictionary["word"], self.dictionary["lang"], " ")
+        places = pc.index_in(head["key"], keys).fill_null(-1).to_numpy()
+        ids = np.full(len(keys) + 1, GAP, _CODE_TYPE)
+        ids[places[places >= 0] + 1] = head["word_id"].to_numpy()[places >= 0]
+        return ids
+
+
+def number_words(
+    texts: DataFrame, min_count: int, block_bytes: int = BLOCK_BYTES, head_bytes: int = HEAD_BYTES
+) -> NumberedTexts:
     """Give an id to every word that its language has `min_count` times or more.
 
     `texts` has `lang` and `text`, never null. Words lie between spaces, tabs and `PIECE_ENDS`, and
@@ -65,40 +89,101 @@ def number_words(texts: DataFrame, min_count: int, block_bytes: int = BLOCK_BYTE
     """
     spark = texts.sparkSession
     folder = scratch_folder(spark, "word-ids")
-    with scratch_scope(spark):
-        coded = materialize(_code_blocks(texts, block_bytes), "zstd")
-        entries = coded.where(F.col("code").isNotNull())
-        totals = save(entries.groupBy("lang").agg(F.sum("n").alias("n")), f"{folder}/totals")
-        counts = entries.groupBy("lang", "word").agg(F.sum("n").alias("n"))
-        frequent = materialize(counts.where(F.col("n") >= min_count))
-        words = save(number_rows(frequent, [], ["lang", "word"], "word_id"), f"{folder}/words")
-        n_ids = words.count()
-        ids = measured_join(entries, words.drop("n"), ["lang", "word"])
-        renumbered = _renumber(coded.where(F.col("codes").isNotNull()), ids, _id_type(n_ids))
-        return NumberedTexts(save(renumbered, f"{folder}/texts", "zstd"), words, totals, n_ids)
+    with scratch_scope(spark), with_defaults(spark, LONG_ROWS):
+        counts = materialize(_count_words(texts, block_bytes))
+        totals = save(counts.groupBy("lang").agg(F.sum("n").alias("n")), f"{folder}/totals")
+        words = save(_numbered(counts.where(F.col("n") >= min_count)), f"{folder}/words")
+        in_head = F.col("n_bytes") <= head_bytes
+        n_ids, n_head = words.agg(F.count("*"), F.count_if(in_head)).first()
+        key = F.concat_ws(" ", "word", "lang").alias("key")
+        head = side_table(words.where(in_head).select(key, "word_id").hint("rebalance"))
+        if n_head == n_ids:
+            numbered = _in_head_ids(texts, head, _id_type(n_ids), block_bytes)
+        else:
+            coded = materialize(_in_mixed_codes(texts, head, n_head, block_bytes), "zstd")
+            numbered = _with_tail_ids(coded, words.where(~in_head), n_head, _id_type(n_ids))
+        numbered = save(numbered, f"{folder}/texts", "zstd")
+    return NumberedTexts(numbered, words.drop("n_bytes"), totals, n_ids)
 
 
 def _id_type(n_ids: int) -> str:
     return np.min_scalar_type(n_ids).newbyteorder("<").str
 
 
-def _code_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
+def _count_words(texts: DataFrame, block_bytes: int) -> DataFrame:
+    def run(batches: Batches) -> Batches:
+        for block in map(_code, sized_batches(batches, "text", block_bytes)):
+            yield block.dictionary.append_column("n", pa.array(np.bincount(block.codes)[1:]))
+
+    by_block = texts.mapInArrow(run, "lang string, word string, n long")
+    return by_block.groupBy("lang", "word").agg(F.sum("n").alias("n"))
+
+
+def _numbered(words: DataFrame) -> DataFrame:
+    """Add `word_id`, and the `n_bytes` that a table of all words up to that one takes."""
+    size = F.octet_length("word") + F.octet_length("lang") + _ENTRY_BYTES
+    own = {"word_id": F.lit(1), "n_bytes": size}
+    by_rarity = words.withColumn("rarity", -F.col("n"))
+    before = with_preceding(by_rarity, [], ["rarity", "lang", "word"], total=own)
+    return before.withColumns({name: F.col(name) + own[name] for name in own}).drop("rarity")
+
+
+def _in_head_ids(texts: DataFrame, head: SideTable, id_type: str, block_bytes: int) -> DataFrame:
+    """The `ids` of the texts, where the head has all frequent words."""
+
+    def run(batches: Batches) -> Batches:
+        known = head.read()
+        for block in map(_code, sized_batches(batches, "text", block_bytes)):
+            ids = block.head_ids(known).astype(id_type)[block.codes]
+            yield pa.record_batch({"ids": cut_bytes(ids, block.edges)})
+
+    return texts.mapInArrow(run, "ids binary")
+
+
+def _in_mixed_codes(texts: DataFrame, head: SideTable, n_head: int, block_bytes: int) -> DataFrame:
+    """The rows of `_CODED`. Codes up to `n_head` are ids, and the others their block's own."""
     fields = to_arrow_schema(StructType.fromDDL(_CODED))
 
     def run(batches: Batches) -> Batches:
-        first = TaskContext.get().partitionId() << 32
-        for block, batch in enumerate(sized_batches(batches, "text", block_bytes), first):
-            for rows in map(pa.record_batch, _code(batch)):
-                known = dict(zip(rows.schema.names, rows.columns), block=np.full(len(rows), block))
-                columns = [known.get(f.name, pa.nulls(len(rows), f.type)) for f in fields]
+        known, first = head.read(), TaskContext.get().partitionId() << 32
+        for number, batch in enumerate(sized_batches(batches, "text", block_bytes), first):
+            block = _code(batch)
+            mixed = block.head_ids(known)
+            rest = np.flatnonzero(mixed[1:] == GAP)
+            mixed[rest + 1] = n_head + 1 + np.arange(len(rest))
+            entries = block.dictionary.take(rest).append_column("code", pa.array(mixed[rest + 1]))
+            coded = pa.record_batch({"codes": cut_bytes(mixed[block.codes], block.edges)})
+            for rows in (entries, coded):
+                own = dict(zip(rows.schema.names, rows.columns), block=np.full(len(rows), number))
+                columns = [own.get(field.name, pa.nulls(len(rows), field.type)) for field in fields]
                 yield pa.record_batch(columns, schema=fields)
 
     return texts.mapInArrow(run, _CODED)
 
 
-def _code(batch: pa.RecordBatch) -> tuple[dict, dict]:
-    """A block's dictionary, with codes from 1, and its texts in those codes."""
-    spaced = (text.translate(_PLAIN).replace(b".", b" . ") for text in _raw(batch["text"]))
+def _with_tail_ids(coded: DataFrame, tail: DataFrame, n_head: int, id_type: str) -> DataFrame:
+    """Put ids in place of own codes. A group is one block, however the words are distributed."""
+
+    def run(texts: pa.Table, ids: pa.Table) -> pa.Table:
+        packed, edges = joined_bytes(texts["codes"].combine_chunks())
+        codes = packed.view(_CODE_TYPE)
+        id_of = np.arange(codes.max() + 1)
+        id_of[n_head + 1 :] = GAP
+        id_of[ids["code"].to_numpy()] = ids["word_id"].to_numpy()
+        return pa.table({"ids": cut_bytes(id_of.astype(id_type)[codes], edges // codes.itemsize)})
+
+    def by_block(rows: DataFrame, *columns: str) -> GroupedData:
+        own = rows.select(F.col("block").alias("own_block"), *columns)
+        return own.repartition(parallelism(rows.sparkSession), "own_block").groupBy("own_block")
+
+    ids = lookup_join(coded.dropna(subset="code"), tail, ["lang", "word"])
+    texts = by_block(coded.dropna(subset="codes"), "codes")
+    return texts.cogroup(by_block(ids, "code", "word_id")).applyInArrow(run, "ids binary")
+
+
+def _code(batch: pa.RecordBatch) -> _Block:
+    raw = batch["text"].cast(pa.large_binary()).to_pylist()
+    spaced = (text.translate(_PLAIN).replace(b".", b" . ") for text in raw)
     split = pc.split_pattern(pa.array([text + b" ." for text in spaced], pa.large_binary()), " ")
     tokens, langs = split.flatten().dictionary_encode(), batch["lang"].dictionary_encode()
     spellings, n_langs = tokens.dictionary, len(langs.dictionary)
@@ -112,32 +197,6 @@ def _code(batch: pa.RecordBatch) -> tuple[dict, dict]:
     codes = np.full(len(tokens), GAP, _CODE_TYPE)
     codes[is_word] = words.indices.to_numpy() + 1
     spelling, lang = np.divmod(words.dictionary.to_numpy(), n_langs)
-    dictionary = {
-        "code": np.arange(1, len(lang) + 1, dtype=_CODE_TYPE),
-        "lang": langs.dictionary.take(lang),
-        "word": spellings.take(spelling).cast(pa.string()),
-        "n": np.bincount(codes)[1:],
-    }
-    return dictionary, {"codes": cut_bytes(codes, edges_of(np.bincount(text_of)))}
-
-
-def _raw(texts: pa.Array) -> list[bytes]:
-    return texts.cast(pa.large_binary()).to_pylist()
-
-
-def _renumber(texts: DataFrame, ids: DataFrame, id_type: str) -> DataFrame:
-    """Put ids in place of codes. A group is one block, however the words are distributed."""
-
-    def run(texts: pa.Table, ids: pa.Table) -> pa.Table:
-        packed, edges = joined_bytes(texts["codes"].combine_chunks())
-        codes = packed.view(_CODE_TYPE)
-        id_of = np.full(codes.max() + 1, GAP, id_type)
-        id_of[ids["code"].to_numpy()] = ids["word_id"].to_numpy()
-        return pa.table({"ids": cut_bytes(id_of[codes], edges // codes.itemsize)})
-
-    def by_block(rows: DataFrame, *columns: str) -> GroupedData:
-        own = rows.select(F.col("block").alias("own_block"), *columns)
-        return own.repartition(parallelism(rows.sparkSession), "own_block").groupBy("own_block")
-
-    blocks = by_block(texts, "codes").cogroup(by_block(ids, "code", "word_id"))
-    return blocks.applyInArrow(run, "ids binary")
+    dictionary = {"lang": langs.dictionary.take(lang), "word": spellings.take(spelling)}
+    dictionary = {name: values.cast(pa.string()) for name, values in dictionary.items()}
+    return _Block(pa.record_batch(dictionary), codes, edges_of(np.bincount(text_of)))

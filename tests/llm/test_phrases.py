@@ -12,7 +12,7 @@ from tests.llm import brute_force
 from tests.llm.corpus import documents
 
 # Blocks of a few texts, shards that take three merges, and a sieve that is soon full.
-TINY = Limits(block_bytes=3000, shard_keys=500, split_bits=2, sieve_bits=7)
+TINY = Limits(block_bytes=3000, head_bytes=100, shard_keys=500, split_bits=2, sieve_bits=7)
 
 
 @pytest.fixture(scope="module")
