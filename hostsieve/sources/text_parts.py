@@ -5,12 +5,10 @@ name order, are the document. No task sees more than its own part. Joining the p
 is a separate step, for readers that cannot take them one by one.
 """
 
-from urllib.parse import unquote
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostsieve.session import one_row
+from hostsieve.session import one_row, parallelism
 from hostsieve.sources.paths import Folder, split_path
 from hostsieve.sources.tasks import for_each
 
@@ -52,9 +50,11 @@ def scan_parts(spark: SparkSession, path: str) -> DataFrame:
 
 def join_documents(spark: SparkSession, parts_path: str, path: str) -> None:
     """Make one file in the folder `path` of each named document, without the last LF."""
-    parts = spark.read.schema("path STRING, file_name STRING").format("binaryFile").load(parts_path)
-    subfolder = F.element_at(F.split("_metadata.file_path", "/"), -2).alias("subfolder")
-    _join(parts.select("file_name", subfolder).distinct(), parts_path, path)
+    parts = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(parts_path)
+    subfolders = parts.select(F.element_at(F.split("path", "/"), -2).alias("subfolder")).distinct()
+    escaped = F.replace(F.split_part("subfolder", F.lit("="), F.lit(2)), F.lit("+"), F.lit("%2B"))
+    documents = subfolders.withColumn("file_name", F.url_decode(escaped))
+    _join(documents.repartition(parallelism(spark)), parts_path, path)
 
 
 def join_document(spark: SparkSession, parts_path: str, file: str) -> None:
@@ -72,7 +72,7 @@ def _join(documents: DataFrame, parts_path: str, path: str) -> None:
     source, folder = (Folder.at(documents.sparkSession, own) for own in (parts_path, path))
 
     def join(document: dict) -> None:
-        parts = Folder(source.filesystem, source.path(unquote(document["subfolder"])))
+        parts = Folder(source.filesystem, source.path(document["subfolder"]))
         names = sorted(parts.sizes(_SUFFIX), key=lambda name: (int(name.split("-")[1]), name))
         folder.take(staging.concatenate(parts, names, without_last=1), document["file_name"])
 

@@ -82,6 +82,15 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the scans under a plan read when it is run."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        planned = rows.select("*")
+        planned.collect()
+    scans = planned._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
 @contextmanager
 def recorded_plans(check: Callable[[str], None] = lambda plan: None):
     """Collect and `check` the plan of everything written in the block, scratch tables included."""

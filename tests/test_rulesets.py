@@ -40,6 +40,7 @@ REGISTRY = [
     {"name": "a", "fullName": "Not credited"},
     {"name": "_b", "fullName": "", "license": None, "license_url": ""},
 ]
+PUBLISHER = Publisher("Me", "Mine.", "https://me.example")
 
 
 @pytest.fixture
@@ -51,9 +52,7 @@ def build(spark, tmp_path):
     def build(selection: str, registry: str = "registry.json") -> str:
         output = tmp_path / "out" / "rules.json"
         paths = (str(tmp_path), str(tmp_path / registry), str(output))
-        rulesets.build_ruleset(
-            spark, selection, *paths, Publisher("Me", "Mine.", "https://me.example")
-        )
+        rulesets.build_ruleset(spark, selection, *paths, PUBLISHER)
         return output.read_bytes().decode()
 
     return build
@@ -115,7 +114,7 @@ def test_all_missing_lists_are_named_unless_the_registry_fails_first(tmp_path, b
 
 
 def test_the_parts_of_each_ruleset_are_valid_json_in_name_order(spark, as_if_large, tmp_path):
-    sizes = {"_none.json": 0, "007": 1, "a=b 50%:é.json": 2, "hot.json": 3000, "z.json": 40}
+    sizes = {"_none.json": 0, "007": 1, "a=b 50%:é+.json": 2, "hot.json": 3000, "z.json": 40}
     domains = {name: [f'{n:04}"\\.test' for n in range(size)] for name, size in sizes.items()}
     rows = [(name, domain) for name, own in domains.items() for domain in own[::-1] * 2]
     asked = frame(spark, "file_name STRING, lists ARRAY<STRING>", [(n, ["a"]) for n in sizes])
@@ -143,7 +142,7 @@ def test_the_parts_of_each_ruleset_are_valid_json_in_name_order(spark, as_if_lar
 @pytest.mark.parametrize("selection", ["empty", "unregistered", "a,_b"])
 def test_a_ruleset_in_parts_is_the_same_document(spark, as_if_large, tmp_path, build, selection):
     paths = str(tmp_path), str(tmp_path / "registry.json"), str(tmp_path / "parts")
-    rulesets.build_ruleset(spark, selection, *paths, in_parts=True)
+    rulesets.build_ruleset(spark, selection, *paths, PUBLISHER, in_parts=True)
     parts = sorted((tmp_path / "parts").glob("part-*"))
     assert json.loads(b"".join(part.read_bytes() for part in parts)) == json.loads(build(selection))
 

@@ -244,7 +244,7 @@ def test_a_batch_with_a_late_row_does_not_reread_a_month_of_log(spark, inbox, mo
 
     for name in ("read", "read_periods", "read_keys"):
         monkeypatch.setattr(EventLog, name, counted(getattr(EventLog, name)))
-    inbox.deliver(schema, [event(0.5, 0)] + [event(30, key) for key in range(40)])
+    inbox.deliver(schema, [event(0.04, 0)] + [event(30, key) for key in range(40)])
     start()
     assert 0 < sum(n_read) <= 4 * 40
 
