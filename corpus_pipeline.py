@@ -5,8 +5,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
 All but the last return rows of their input unchanged, with whatever other columns those have. A
-null text counts as empty, a long one counts whole, and no rows give no rows. Documents that tie, for
-a place in a group, a sample or the token stream, go by `doc_id` and then by the hash of their text.
+null text counts as empty, a long one counts whole, and no rows give no rows. Documents that tie for
+a place in a group, a sample or the token stream go by `doc_id` and then by the hash of their text.
 Where one row stands for several that are equal in both, it is the one whose other columns sort
 first as JSON.
 """

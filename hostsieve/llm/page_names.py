@@ -22,8 +22,8 @@ _ARTICLE_WORDS = frozenset("article entry post story".split())
 # Words that only say where something is or what shape it has.
 _LAYOUT_WORDS = _ARTICLE_WORDS | frozenset(
     "area articles bar block body bottom box buttons col column container content form icons inner"
-    " item items js left links list main page panel posts right section site slot stories text tools"
-    " top wrap wrapper".split()
+    " item items js left links list main page panel posts right section site slot stories text"
+    " tools top wrap wrapper".split()
 )
 # A name that begins with one of these tells a property of the element, not what it is.
 _PROPERTY_WORDS = frozenset("category format has is no status tag topic type with without".split())

@@ -27,7 +27,7 @@ class Place(IntEnum):
 
 
 def find_places(blocks: list[Block]) -> list[Place]:
-    """Find the article by the firmest credible claim, or where none calls itself so, by the title."""
+    """Find the article by the firmest credible claim, or else by the container of the title."""
     claim = _firmest_claim(blocks)
     inside = Place.ARTICLE if claim else Place.UNKNOWN
     places = [inside if block.element.claim >= claim else Place.OUTSIDE for block in blocks]

@@ -43,8 +43,8 @@ def _ranks(text: DataFrame, n: int) -> DataFrame:
     ones = cells.select(cell.alias("pos"), "s1", "s2", "s3").toDF("pos", "a", "b", "c")
     sample = ones.union(cells.where(cell < n_twos).select(n_ones + cell, "s2", "s3", "s4"))
     triples = materialize(sample.drop("pos").distinct())
-    names = lookup_join(sample, number_rows(triples, [], triples.columns, "symbol"), triples.columns)
-    names = names.select("pos", "symbol")
+    named = number_rows(triples, [], triples.columns, "symbol")
+    names = lookup_join(sample, named, triples.columns).select("pos", "symbol")
     if triples.count() < n_ones + n_twos:
         names = suffix_ranks(names, n_ones + n_twos)
     pos = F.col("pos")
@@ -75,7 +75,7 @@ def _merge(cells: DataFrame, n: int) -> DataFrame:
     def entry(half: int, residue: int, keys: str, known: Column) -> Column:
         a, b, c = (F.col(key) if key != "-" else F.lit(0).cast("long") for key in keys.split())
         fields = {"half": F.lit(half), "pos": 3 * F.col("cell") + residue, "a": a, "b": b, "c": c}
-        return F.struct(*(value.alias(name) for name, value in fields.items()), known.alias("known"))
+        return F.struct(*(value.alias(name) for name, value in dict(fields, known=known).items()))
 
     entries = F.array(
         entry(1, 0, "s0 r1 -", F.lit(1)),

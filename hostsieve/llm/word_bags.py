@@ -76,7 +76,8 @@ class Bags:
     def only(self, wanted: np.ndarray) -> "Bags":
         """Keep the entries of the words that are marked as wanted."""
         kept = np.flatnonzero(wanted[self.places])
-        return Bags(self.words, self.texts[kept], self.places[kept], self.counts[kept], self.n_texts)
+        entries = self.texts[kept], self.places[kept], self.counts[kept]
+        return Bags(self.words, *entries, self.n_texts)
 
     def totals(self, values: np.ndarray) -> np.ndarray:
         """Add up one value per entry for each text."""

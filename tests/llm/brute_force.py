@@ -417,7 +417,8 @@ def bootstrapped(mentions: list[tuple], settings) -> dict[str, float]:
     """The confidence of each discovered value. A mention has two words on each side."""
     values_of = defaultdict(set)
     for before, value, _, after in mentions:
-        for pattern in ((before[1], "_"), (*before, "_"), ("_", *after), (before[1], "_", after[0])):
+        last = before[1]
+        for pattern in ((last, "_"), (*before, "_"), ("_", *after), (last, "_", after[0])):
             values_of[pattern].add(value)
     seeds, found = {value: (1.0, kind) for _, value, kind, _ in mentions if kind}, {}
     for _ in range(settings.iterations):
@@ -427,8 +428,8 @@ def bootstrapped(mentions: list[tuple], settings) -> dict[str, float]:
             for confidence, kind in (known[value] for value in values & known.keys()):
                 support[kind] += confidence
             best, kind = max(((n, kind) for kind, n in support.items()), default=(0, None))
-            unknown = len(values) - support.total()
-            confidence = best / (support.total() + settings.doubt + settings.unknown_weight * unknown)
+            unknown = settings.unknown_weight * (len(values) - support.total())
+            confidence = best / (support.total() + settings.doubt + unknown)
             if confidence >= settings.min_confidence:
                 for value in values - seeds.keys():
                     found[value] = max(found.get(value, (0,)), (confidence, kind))

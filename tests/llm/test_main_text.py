@@ -161,8 +161,9 @@ def test_blocks_that_stay(html, blocks):
 
 @pytest.mark.parametrize("paragraph", UNLISTED.values(), ids=UNLISTED)
 def test_languages_without_a_list_of_stop_words(paragraph):
-    html = f"{MENU}<p>{paragraph}<p>{paragraph[:9]}.<p>{paragraph}{MENU}<footer>{OTHER}</footer>"
-    assert main_text(html).split("\n") == [paragraph.strip(), f"{paragraph[:9]}.", paragraph.strip()]
+    blocks = [paragraph.strip(), f"{paragraph[:9]}.", paragraph.strip()]
+    html = f"{MENU}<p>{'<p>'.join(blocks)}{MENU}<footer>{OTHER}</footer>"
+    assert main_text(html).split("\n") == blocks
 
 
 def test_short_words_tell_prose_from_keywords_in_such_a_language():

@@ -82,7 +82,8 @@ def test_the_scored_graph_equals_brute_force(spark):
     for row in find_personal_data(documents(spark, enumerate(texts)), bootstrap).collect():
         value = mentions[row.doc_id][1]
         confidences = [span.confidence for span in row.spans if span.kind == DISCOVERED]
-        assert confidences == pytest.approx([expected[value]] if value in expected else [], abs=1e-5)
+        wanted = [expected[value]] if value in expected else []
+        assert confidences == pytest.approx(wanted, abs=1e-5)
 
 
 def test_no_documents(spark):

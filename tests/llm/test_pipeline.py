@@ -50,7 +50,7 @@ def test_a_stage_passes_odd_rows_on_unchanged(spark, tables, stage, kept):
 
 
 @pytest.mark.parametrize(("stage", "copies"), [("near_duplicates", 1), ("mixing", 26)])
-def test_of_rows_equal_in_id_and_text_the_first_by_other_columns_stays(spark, tables, stage, copies):
+def test_of_rows_equal_in_id_and_text_the_first_as_json_stays(spark, tables, stage, copies):
     rows = [(7, TEXTS[0], lang, "a") for lang in "qwertyuiopasdfghjklzxcvbnm"]
     result = STAGES[stage](spark, documents(spark, rows), str(tables))
     assert_rows(result.select("doc_id", "lang"), [(7, "a")] * copies)

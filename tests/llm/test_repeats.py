@@ -63,8 +63,8 @@ def test_dense_overlaps_also_where_buckets_are_split(spark, min_bytes, bucket_by
 
 def test_one_array_across_all_tasks_gives_the_same(spark, as_if_large):
     rng = random.Random(2)
-    rows = [(n, "".join(rng.choices("ab\0é", [9, 4, 1, 1], k=rng.randrange(40)))) for n in range(50)]
-    check(spark, [*rows, rows[3], (None, rows[5][1]), (50, None)], 9, as_one_array=True)
+    rows = [(n, "".join(rng.choices("ab\0é", [9, 4, 1, 1], k=n % 40))) for n in range(50)]
+    check(spark, [*rows, rows[23], (None, rows[35][1]), (50, None)], 9, as_one_array=True)
 
 
 def test_of_two_texts_under_one_id_one_keeps_what_they_share(spark):

@@ -40,7 +40,7 @@ def test_the_index_finds_what_comparing_with_all_finds_ties_included(k, block_si
         assert scores == pytest.approx(cosines[found])
 
 
-@pytest.mark.parametrize(("floor", "best", "n_cells"), [(0.0, [999], 4), (0.7, [999], 1), (2, [], 0)])
+@pytest.mark.parametrize(("floor", "best", "n_cells"), [(0, [999], 4), (0.7, [999], 1), (2, [], 0)])
 def test_blocks_that_cannot_compete_stay_closed(monkeypatch, floor, best, n_cells):
     index = index_of(np.array([[0.6, 0.8]] * 999 + [[1.0, 0.0]]), 10)
     opened, scores = [], BlockMaxIndex._scores
