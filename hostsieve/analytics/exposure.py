@@ -29,6 +29,7 @@ def exposed_clients(
     history = materialize(merge.select_lists(accepted, planted))
     held = versions.holdings(history).unionByName(entries[_ENTRY], allowMissingColumns=True)
     tainted = lookup_join(held, planted, _ENTRY, "left_semi").select(_version(), "domain")
+    tainted = materialize(tainted.distinct())
 
     asked = merge.select_lists(requests.members(_with_next(served)), planted)
     deliveries = (
@@ -42,7 +43,7 @@ def exposed_clients(
     )
     last = F.max("last")
     return (
-        fan_out_join(materialize(deliveries), materialize(tainted.distinct()), "version", "client_id")
+        fan_out_join(materialize(deliveries), tainted, "version", "client_id")
         .groupBy("client_id", "version.list_name", "domain")
         .agg(
             F.sum("n_requests").alias("n_requests"),
@@ -59,7 +60,7 @@ def _version() -> Column:
 
 
 def _with_next(served: DataFrame) -> DataFrame:
-    """The distinct requests of known clients, each with the time of its client's next, `next_at`."""
+    """The distinct requests of known clients, each with the time of its client's next."""
     backwards = {
         "time_left": F.bitwise_not(F.unix_micros("requested_at")),
         "ids_left": F.bitwise_not("request_id"),
@@ -71,8 +72,8 @@ def _with_next(served: DataFrame) -> DataFrame:
 
 def _with_run_id(asked: DataFrame, history: DataFrame) -> DataFrame:
     """Add the `run_id` that a list had when it was asked for, by one sort of both in time."""
-    runs = history.select("list_name", *RUN_ORDER).distinct().toDF("list_name", "requested_at", "run")
-    events = materialize(asked.unionByName(runs, allowMissingColumns=True))
+    runs = history.select("list_name", *RUN_ORDER).toDF("list_name", "requested_at", "run")
+    events = materialize(asked.unionByName(runs.distinct(), allowMissingColumns=True))
     # A run has no `request_id`, and so comes before the requests of the same moment.
     order = ["requested_at", "request_id", "run"]
     placed = with_preceding(events, ["list_name"], order, last={"run_id": F.col("run")})

@@ -87,8 +87,8 @@ def moved_sources(downloads: DataFrame) -> DataFrame:
     addresses lead there too, `insecure` if it has left HTTPS, `keep` if a redirect is only
     temporary, and otherwise `update` to the `final_url`, before the old address disappears.
     """
-    redirected = downloads.where(~F.col("n_redirects").eqNullSafe(0))
-    moved = materialize(versions.assess(redirected)[["list_name", "url", *redirects.MOVE, "verdict"]])
+    redirected = versions.assess(downloads.where(~F.col("n_redirects").eqNullSafe(0)))
+    moved = materialize(redirected.select("list_name", "url", *redirects.MOVE, "verdict"))
     arrivals = moved.groupBy("final_url").agg(F.count_distinct("url").alias("n_addresses"))
     was_secure, is_secure = (F.lower(url).startswith("https://") for url in ("url", "final_url"))
     advice = (

@@ -78,7 +78,8 @@ def screen_versions(
     examples = additions.where(F.col("is_reviewed") & ~_is_held_out()).join(
         findings.where(~_is_held_out()), _ENTRY, "left"
     )
-    marks = additions.select(*_ENTRY, _fitted(examples).alias("score")).join(findings, _ENTRY, "full")
+    scores = additions.select(*_ENTRY, _fitted(examples).alias("score"))
+    marks = scores.join(findings, _ENTRY, "full")
     held = materialize(lookup_join(versions.holdings(steps[[*VERSION, "domains"]]), marks, _ENTRY))
 
     is_suspect = F.col("score") >= threshold

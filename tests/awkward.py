@@ -177,9 +177,9 @@ def _feed_versions(rng):
 def _reviews(rng):
     names = PUBLISHED[:6] + ["new-ads", "../up"]
     archive = [
-        (name, run_id, at(minutes=500 * rng.randrange(6)), 200, "\n".join(_feed(rng, _domains(rng))))
+        (name, run, at(minutes=500 * rng.randrange(6)), 200, "\n".join(_feed(rng, _domains(rng))))
         for name in names
-        for run_id in rng.sample(range(-5, 30), 8)
+        for run in rng.sample(range(-5, 30), 8)
     ]
     reports = [(n, rng.choice([None, *names]), _host(rng), at()) for n in range(300)]
     return {"reviewed_versions": archive + archive[::7], "tamper_reports": reports}

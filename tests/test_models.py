@@ -216,7 +216,7 @@ def screen(spark):
     unreviewed = [row for row in rows if row[0] == "f"] + [("a", 3, at(), 200, "other.example")]
 
     def run(reported_lists: str) -> tampering.Screening:
-        reports = [(0, *entry) for entry in planted if entry[0] in reported_lists] + [(0, "a", None)]
+        reports = [(0, *entry) for entry in [*planted, ("a", None)] if entry[0] in reported_lists]
         return tampering.screen_versions(
             tampering.pooled_versions(
                 frame(spark, schemas.REVIEWED_VERSIONS, reviewed),
