@@ -36,6 +36,12 @@ def entry_lines(lines: DataFrame) -> DataFrame:
     return trimmed.where(F.col("list_name").isNotNull() & is_entry(F.col("domain")))
 
 
+def domains(lines: DataFrame) -> DataFrame:
+    """The `domain` of every entry line, where it does not matter which list has it."""
+    trimmed = lines.select(once(trim_line(F.col("line"))).alias("domain"))
+    return trimmed.where(is_entry(F.col("domain")))
+
+
 def entries(lines: DataFrame) -> DataFrame:
     """Each list's distinct entries, taken as they are: not validated, inline comments kept."""
     return entry_lines(lines).distinct()

@@ -10,7 +10,7 @@ from hostsieve.scale.scratch import materialize, scratch_folder, scratch_scope
 from hostsieve.session import configure, one_row
 from hostsieve.settings import Publisher
 from hostsieve.sources.config import read_registry
-from hostsieve.sources.list_files import read_selected_entries
+from hostsieve.sources.list_files import read_selected_domains
 from hostsieve.sources.rulesets import write_ruleset, write_rulesets
 from hostsieve.sources.store import ListStore
 from hostsieve.sources.text_parts import join_document, join_documents
@@ -47,7 +47,7 @@ def build_ruleset(
         parts = output if in_parts else f"{scratch_folder(spark, 'ruleset')}/parts"
         write_ruleset(
             merge.ruleset_headers(asked, merge.select_lists(registry, names), publisher),
-            read_selected_entries(spark, list_folder, names),
+            read_selected_domains(spark, list_folder, names),
             parts,
         )
         if not in_parts:

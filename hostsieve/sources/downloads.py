@@ -121,9 +121,10 @@ def read_feed_lines(spark: SparkSession, path: str, fetches: DataFrame | None =
     """`list_name`, `line_no` and `line` of every feed in a folder, CRs and all.
 
     A file of nothing but CRs counts as empty and has no line. The folder's `fetches` give back
-    the names that were too long for a file.
+    the names that were too long for a file. The lines are written down, so that a feed is judged
+    and published from the same bytes even if its file changes.
     """
-    lines = text_reader.number_lines(text_reader.scan_lines(spark, path, FEED_SUFFIX))
+    lines = materialize(text_reader.read_lines(spark, path, FEED_SUFFIX))
     line = F.col("line")
     starts_blank = (F.col("line_no") == 1) & (without_crs(line) == "")
     with_more = lines.where(starts_blank).withColumn("n_bytes", F.length(line))

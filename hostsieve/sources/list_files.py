@@ -35,8 +35,7 @@ def list_names(spark: SparkSession, path: str) -> DataFrame:
 
 def read_list_files(spark: SparkSession, path: str) -> DataFrame:
     """`list_name`, `line_no` and the exact `line` of every list file in a folder."""
-    lines = text_reader.number_lines(text_reader.scan_lines(spark, path, SUFFIX))
-    return lines.select(_list_name(), "line_no", "line")
+    return text_reader.read_lines(spark, path, SUFFIX).select(_list_name(), "line_no", "line")
 
 
 def checksums(spark: SparkSession, path: str) -> DataFrame:
@@ -54,8 +53,8 @@ def checksums(spark: SparkSession, path: str) -> DataFrame:
     return files.mapInArrow(run, schema).select(_list_name(), "file_sha256")
 
 
-def read_selected_entries(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
-    """`list_name` and `domain` of the entry lines of the lists with the given legal names.
+def read_selected_domains(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+    """The `domain` of every entry line of the lists with the given legal names.
 
     Only their files are touched. Raises `ListsMissing`, before reading, if any of them has none.
     """
@@ -63,8 +62,7 @@ def read_selected_entries(spark: SparkSession, path: str, names: list[str]) -> D
     present = Folder.at(spark, path).sizes_of(possible)
     if missing := [name for name in names if name + SUFFIX not in present]:
         raise ListsMissing(missing)
-    lines = text_reader.scan_lines(spark, path, SUFFIX, list(present))
-    return published.entry_lines(lines.select(_list_name(), "line"))
+    return published.domains(text_reader.scan_lines(spark, path, SUFFIX, list(present)))
 
 
 def write_list_files(manifest: DataFrame, entries: DataFrame, path: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 # The longest file name that common file systems take.
 MAX_NAME_BYTES = 255
 
+_COPY_BYTES = 1 << 20
 _INCOMING = ".incoming"
 
 
@@ -83,7 +84,7 @@ class Folder:
             for name in names:
                 with source.open(name) as file:
                     n_bytes = file.size() - without_last * (name == names[-1])
-                    shutil.copyfileobj(file.get_stream(0, n_bytes), output)
+                    shutil.copyfileobj(file.get_stream(0, n_bytes), output, _COPY_BYTES)
         return self.path(draft)
 
     def take(self, finished_path: str, name: str) -> None:

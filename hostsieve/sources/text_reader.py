@@ -3,12 +3,15 @@
 That source skips files named like `_house.txt` and drops a leading byte-order mark. The few files
 that it would misread are therefore copied to scratch first, under a plain name and behind a mark
 for it to drop.
+
+A large file is read in blocks by many tasks, so numbering its lines takes a scratch table. Where
+numbers are wanted, a small file is read as one value instead and numbered as it is split.
 """
 
 import codecs
 import hashlib
 import shutil
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +21,10 @@ from hostsieve.scale.scratch import materialize, scratch_folder
 from hostsieve.sources.paths import Folder, hadoop_path, unique_name
 from hostsieve.sources.tasks import Batches, batches_of, rows_of
 
+WHOLE_BYTES = 8 << 20
+
 _FILES = "file_name STRING, n_bytes BIGINT"
+_NUMBERED = ("file_name", "line_no", "line")
 _COPIES = "copy STRING, file_name STRING"
 
 
@@ -41,6 +47,32 @@ def scan_lines(
     return _decoded(_raw_lines(spark, path, suffix, names))
 
 
+def read_lines(
+    spark: SparkSession, path: str, suffix: str, whole_bytes: int = WHOLE_BYTES
+) -> DataFrame:
+    """`scan_lines` with each line's `line_no`. Files of up to `whole_bytes` are read whole."""
+
+    def whole(folder: str, own_suffix: str, mark: int) -> DataFrame:
+        files = _scan_files(spark, "binaryFile", folder, [folder], own_suffix)
+        files = files.where(F.col("length").between(mark + 1, mark + whole_bytes))
+        last_lf = (F.substring("content", -1, 1) == F.lit(b"\n")).cast("int")
+        text = F.col("content").substr(F.lit(mark + 1), F.length("content") - mark - last_lf)
+        pieces = F.split(F.make_valid_utf8(text.cast("string")), "\n")
+        lines = files.select(_file_name(), "content").select("file_name", F.posexplode(pieces))
+        return lines.select("file_name", F.col("pos").cast("bigint") + 1, "col").toDF(*_NUMBERED)
+
+    def in_blocks(folder: str, own_suffix: str, mark: int) -> DataFrame:
+        return _scan(spark, folder, [folder], own_suffix, over_bytes=mark + whole_bytes)
+
+    files, is_large = list_files(spark, path, suffix), F.col("n_bytes") > whole_bytes
+    hidden = files.where(~is_large & F.col("file_name").rlike("^[_.]"))
+    small = _with_copies(whole(path, suffix, 0), hidden, path, whole)
+    if files.where(is_large).isEmpty():
+        return small
+    large = _with_copies(in_blocks(path, suffix, 0), files.where(is_large), path, in_blocks)
+    return small.unionByName(number_lines(_decoded(large)))
+
+
 def scan_plain_lines(spark: SparkSession, path: str, suffix: str) -> DataFrame:
     """`scan_lines` for a folder that is known to hold no file that Spark would misread."""
     return _decoded(_scan(spark, path, [path], suffix))
@@ -89,35 +121,54 @@ def _raw_lines(
         if not misread:
             return lines
         candidates = spark.createDataFrame(zip(misread), "file_name STRING")
+    return _with_copies(lines, candidates, path, lambda own, end, _: _scan(spark, own, [own], end))
+
+
+def _with_copies(
+    lines: DataFrame, candidates: DataFrame, path: str, scan: Callable[[str, str, int], DataFrame]
+) -> DataFrame:
+    """Read misread files from copies. `scan` gets their folder, suffix and size of mark."""
+    spark = lines.sparkSession
     scratch = scratch_folder(spark, "copies")
-    copies = materialize(_copy_misread(candidates, folder, Folder.at(spark, scratch)))
-    copied = _scan(spark, scratch, [scratch], ".copy").withColumnRenamed("file_name", "copy")
+    folders = Folder.at(spark, path), Folder.at(spark, scratch)
+    copies = materialize(_copy_misread(candidates, *folders))
+    copied = scan(scratch, ".copy", len(codecs.BOM_UTF8)).withColumnRenamed("file_name", "copy")
     return lookup_join(lines, copies, "file_name", "left_anti").unionByName(
         lookup_join(copied, copies, "copy").drop("copy")
     )
 
 
-def _scan(spark: SparkSession, folder: str, paths: list[str], suffix: str) -> DataFrame:
+def _scan(
+    spark: SparkSession, folder: str, paths: list[str], suffix: str, over_bytes: int = 0
+) -> DataFrame:
+    block = F.col("_metadata.file_block_start").alias("block")
+    place = F.struct(block, F.monotonically_increasing_id().alias("row")).alias("place")
+    return (
+        _scan_files(spark, "text", folder, paths, suffix)
+        .where(F.col("_metadata.file_size") > over_bytes)
+        .select(_file_name(), place, F.col("value").alias("line"))
+    )
+
+
+def _scan_files(
+    spark: SparkSession, source: str, folder: str, paths: list[str], suffix: str
+) -> DataFrame:
     # Looking into subfolders keeps Spark from taking them for partitions. Their files are pruned.
     options = {"lineSep": "\n", "pathGlobFilter": f"*{suffix}", "recursiveFileLookup": True}
     root = hadoop_path(spark, folder)[1].toUri().getRawPath().rstrip("/")
-    name, block = F.col("_metadata.file_name"), F.col("_metadata.file_block_start")
-    place = F.struct(block.alias("block"), F.monotonically_increasing_id().alias("row"))
-    return (
-        spark.read.text(paths, **options)
-        .where(F.col("_metadata.file_path").endswith(F.concat(F.lit(f"{root}/"), name)))
-        .select(_unescaped(name), place, "value")
-        .toDF("file_name", "place", "line")
-    )
+    in_root = F.concat(F.lit(f"{root}/"), "_metadata.file_name")
+    files = spark.read.load(paths, source, **options)
+    return files.where(F.col("_metadata.file_path").endswith(in_root))
 
 
 def _decoded(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line", F.make_valid_utf8("line"))
 
 
-def _unescaped(name: Column) -> Column:
+def _file_name() -> Column:
+    name = F.col("_metadata.file_name")
     decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return F.when(name.contains("%"), decoded).otherwise(name)
+    return F.when(name.contains("%"), decoded).otherwise(name).alias("file_name")
 
 
 def _is_misread(folder: Folder, name: str) -> bool:

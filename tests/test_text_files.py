@@ -13,7 +13,7 @@ from hostsieve.sources import text_writer
 from hostsieve.sources.list_files import read_master_list, write_master_list
 from hostsieve.sources.paths import Folder, child_names
 from hostsieve.sources.text_parts import join_document, write_parts
-from hostsieve.sources.text_reader import measure_files, number_lines, scan_lines
+from hostsieve.sources.text_reader import measure_files, number_lines, read_lines, scan_lines
 from hostsieve.sources.text_writer import write_files
 from tests.compare import assert_rows
 from tests.helpers import entries_frame, executed_plan, folder_contents, frame, settings
@@ -44,6 +44,8 @@ def test_line_numbers_do_not_depend_on_the_blocks(spark, as_if_large, tmp_path,
     ]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)}):
         assert_rows(number_lines(scan_lines(spark, str(tmp_path), ".txt")), lines)
+        for whole_bytes in (0, 4, 1 << 20):
+            assert_rows(read_lines(spark, str(tmp_path), ".txt", whole_bytes), lines)
         assert_rows(
             measure_files(spark, str(tmp_path), ".txt"),
             [(name, len(text.encode()), text.count("\n")) for name, text in TEXTS.items()],
@@ -67,8 +69,9 @@ def test_ordinary_files_are_read_without_python(spark, tmp_path):
 def test_bytes_that_are_not_utf8_become_replacement_characters(spark, tmp_path):
     # Corrupted on purpose for this test.
     (tmp_path / "bad.txt").write_bytes(b"caf\xe9.example\nfine.example\n")
-    lines = scan_lines(spark, str(tmp_path), ".txt").select("line")
-    assert_rows(lines, [("caf\ufffd.example",), ("fine.example",)])
+    for read in (scan_lines, read_lines):
+        lines = read(spark, str(tmp_path), ".txt").select("line")
+        assert_rows(lines, [("caf\ufffd.example",), ("fine.example",)])
 
 
 def test_files_come_out_sorted_and_whole(spark, as_if_large, tmp_path):
