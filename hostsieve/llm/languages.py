@@ -34,7 +34,7 @@ class Tolerance:
 
     # Distances, from 0 to 1, that an endless text may have. They are the axes of an ellipse, so a
     # text that comes close to both is divergent too.
-    max_char_distance: float = 0.22
+    max_char_distance: float = 0.20
     max_word_distance: float = 0.22
     # Guards for short texts. Below these lengths a histogram is not judged. Above them its limit is
     # widened by `noise_margin` times the divergence that chance gives a sample of that length.
@@ -160,13 +160,17 @@ def _distances(
 ) -> Distances:
     by_chars = jensen_shannon_distance(texts.classes, classes)
     by_words = jensen_shannon_distance(own_words, words)
-    # Characters come in words, so it is the number of words that limits chance in both.
-    sample = np.maximum(texts.n_words, texts.n_terms).clip(1)
-    noise = tolerance.noise_margin / (8 * math.log(2) * sample)
-    char_limit = np.sqrt(tolerance.max_char_distance**2 + noise * (len(CHARACTER_CLASSES) - 1))
-    word_limit = np.sqrt(tolerance.max_word_distance**2 + noise * tolerance.common_words)
+    n_chars, n_words = texts.classes.sum(axis=1), np.maximum(texts.n_words, texts.n_terms)
+
+    def limit(endless: float, n_bins: int, n_draws: np.ndarray) -> np.ndarray:
+        by_chance = (n_bins - 1) / (8 * math.log(2) * n_draws.clip(1))
+        return np.sqrt(endless**2 + tolerance.noise_margin * by_chance)
+
+    # Neighbouring characters are not independent, so two of them count as one draw.
+    char_limit = limit(tolerance.max_char_distance, len(CHARACTER_CLASSES), n_chars / 2)
+    word_limit = limit(tolerance.max_word_distance, tolerance.common_words + 1, n_words)
     strain = np.hypot(
-        by_chars / char_limit * (texts.classes.sum(axis=1) >= tolerance.min_histogram_chars),
-        by_words / word_limit * (texts.n_terms >= tolerance.min_histogram_words),
+        by_chars / char_limit * (n_chars >= tolerance.min_histogram_chars),
+        by_words / word_limit * (n_words >= tolerance.min_histogram_words),
     )
     return Distances(by_chars, by_words, strain)

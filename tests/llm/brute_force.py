@@ -350,10 +350,11 @@ def quality(rows: list[tuple], general_references: list[tuple], tolerance) -> li
         own = own if common else [own[0], sum(own[1:-1]), own[-1]]
         distances = distance(own_classes, classes), distance(own, words)
         sample = max(terms.total(), len(words_of(text)), 1)
-        noise = 0 if strict else tolerance.noise_margin / (8 * math.log(2) * sample)
-        judged = strict or len(text) >= 200, strict or terms.total() >= 50
-        parts = zip(distances, judged, (5, 20))
-        return sum(d**2 * counts / (0.22**2 + noise * n) for d, counts, n in parts), *distances
+        noise = 0 if strict else tolerance.noise_margin / (8 * math.log(2))
+        limits = 0.2**2 + noise * 5 / max(len(text) / 2, 1), 0.22**2 + noise * 20 / sample
+        judged = strict or len(text) >= 200, strict or sample >= 50
+        parts = zip(distances, judged, limits)
+        return sum(d**2 * counts / limit for d, counts, limit in parts), *distances
 
     def from_general(text: str, strict: bool = False) -> tuple:
         return min(compare(text, chars, None, words, strict) for chars, words in general_references)
