@@ -8,8 +8,8 @@ is a separate step, for readers that cannot take them one by one.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostsieve.session import one_row, parallelism
-from hostsieve.sources.paths import Folder, split_path
+from hostsieve.session import no_rows, one_row, parallelism
+from hostsieve.sources.paths import Folder, child_names, split_path
 from hostsieve.sources.tasks import for_each
 
 HEAD, BODY, TAIL = range(3)
@@ -45,7 +45,9 @@ def scan_parts(spark: SparkSession, path: str) -> DataFrame:
     block = F.struct(_part_number().alias("part"), "_metadata.file_block_start").alias("block")
     place = F.struct(block, F.monotonically_increasing_id().alias("row")).alias("place")
     lines = spark.read.schema("line STRING, file_name STRING").text(path, lineSep="\n")
-    return lines.select("file_name", place, "line")
+    lines = lines.select("file_name", place, "line")
+    # Without any subfolder, Spark would look for the name in the text.
+    return lines if child_names(spark, path, "file_name=") else no_rows(spark, lines.schema)
 
 
 def join_documents(spark: SparkSession, parts_path: str, path: str) -> None:
