@@ -29,6 +29,7 @@ from hostsieve.sources.tasks import Batches
 BATCH_BYTES = 4 << 20
 
 _NEIGHBOUR = np.dtype([("doc_id", "i8"), ("text_key", "i8"), ("label", "f8"), ("cosine", "f8")])
+_BANDS_PER_DOUBLING = 4
 _EXAMPLE = ["doc_id", "text_key", "label"]
 _SHARD = (
     "doc_id array<long>, text_key array<long>, label array<double>, terms array<long>,"
@@ -131,9 +132,11 @@ def _word_counts(examples: DataFrame) -> DataFrame:
 
 
 def _write_frequent(weights: DataFrame, most: int) -> SideTable:
-    """No more than `most` words can each have that share of all postings."""
-    n_postings = weights.agg(F.sum("n_texts")).first()[0] or 0
-    frequent = weights.where(F.col("n_texts") >= n_postings / most).select("word", "weight")
+    """The most frequent words, in whole bands of frequency and no more than `most`."""
+    band = F.floor(_BANDS_PER_DOUBLING * F.log2("n_texts"))
+    bands = np.array(sorted(weights.groupBy(band).count().collect(), reverse=True)).reshape(-1, 2)
+    too_rare = bands[np.cumsum(bands[:, 1]) > most, 0].max(initial=-1)
+    frequent = weights.where(band > int(too_rare)).select("word", "weight")
     return side_table(frequent.orderBy("word"))
 
 
