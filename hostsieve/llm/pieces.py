@@ -32,10 +32,9 @@ def encode_pieces(docs: DataFrame, model: PieceModel, with_ends: bool = True) ->
     """
     texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
     begin, end = (np.array([id_] * with_ends, ID_TYPE) for id_ in (model.begin_id, model.end_id))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Batches) -> Batches:
-        split = shared.value.splitter()
+        split = model.splitter()
         for batch in sized_batches(batches, "text", _BATCH_BYTES):
             ids = [b"".join([begin, split(text), end]) for text in batch["text"].to_pylist()]
             yield batch.drop_columns("text").append_column("ids", pa.array(ids, pa.binary()))
