@@ -56,9 +56,15 @@ def test_near_duplicate_groups(spark, folder, texts):
     assert_rows(queries.near_duplicate_groups(spark, folder), expected)
 
 
-def test_benchmark_overlap(spark, folder):
+def test_benchmark_overlap(spark, folder, texts):
     result = queries.benchmark_overlap(spark, folder)
     assert_matches_sql(result, queries.BENCHMARK_OVERLAP_SQL, folder)
+    items, found = column("benchmark", "item_id", "text"), result.where("contaminated").collect()
+    assert found
+    for row in found:
+        *_, n_hit, item_ids = brute_force.contamination(texts[row.doc_id], items.items())
+        listed = ",".join(sorted(map(str, item_ids)))
+        assert (row.n_hit, row.items_sha256) == (n_hit, sha256(listed.encode()))
 
 
 def test_personal_data_spans(spark, folder, texts):
