@@ -11,6 +11,7 @@ import re
 import string
 from dataclasses import dataclass
 from enum import IntEnum
+from itertools import repeat
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -108,26 +109,27 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
 
 def _text_points(blocks: list[Block], rules: BlockRules) -> list[_Text]:
     """Judge each block by itself. If none has enough stop words, they say nothing on this page."""
-    points, sizes = [], {}
+    points, sizes, words = [], {}, {}
     for at, block in enumerate(blocks):
         may_link = block.is_title or (block.element.tag == "p" and block.is_sentence)
-        is_links = block.link_density > rules.max_link_density and not may_link
-        points.append(_Text.LINKS if is_links else _Text.UNCLEAR)
-        size = len(block.text) + 2 * len(_UNSPACED.findall(block.text))
-        if size >= rules.short_chars and block.link_density <= rules.max_link_density:
-            sizes[at] = size
-    words = {at: _words(blocks[at].text) for at in sizes}
-    n_listed = sum(word in rules.stop_words for own in words.values() for word in own)
-    is_listed = n_listed >= rules.min_listed_share * sum(map(len, words.values()))
-
-    def is_stop_word(word: str) -> bool:
-        if word in rules.stop_words:
-            return True
+        is_linked = block.link_density > rules.max_link_density
+        points.append(_Text.LINKS if is_linked and not may_link else _Text.UNCLEAR)
+        spaced = block.text if block.text.isascii() else _UNSPACED.sub(r" \g<0> ", block.text)
+        if len(spaced) >= rules.short_chars and not is_linked:
+            sizes[at] = len(spaced)
+            words[at] = list(map(str.strip, spaced.lower().split(), repeat(string.punctuation)))
+    n_listed = {at: sum(map(rules.stop_words.__contains__, own)) for at, own in words.items()}
+    is_listed = sum(n_listed.values()) >= rules.min_listed_share * sum(map(len, words.values()))
+
+    def stands_in(word: str) -> bool:
         is_short = len(word) <= rules.short_word_chars and word[:1].isalpha()
-        return is_short and (not is_listed or word[0] > _LAST_LATIN)
+        return is_short and word not in rules.stop_words and (not is_listed or word > _LAST_LATIN)
 
-    least = rules.min_stop_word_density
-    prose = {at for at, own in words.items() if sum(map(is_stop_word, own)) >= least * len(own)}
+    def is_prose(at: int) -> bool:
+        n_lacking = rules.min_stop_word_density * len(words[at]) - n_listed[at]
+        return n_lacking <= 0 or sum(map(stands_in, words[at])) >= n_lacking
+
+    prose = set(filter(is_prose, words))
     say_nothing = all(blocks[at].is_furniture for at in prose)
     for at, size in sizes.items():
         if at in prose or say_nothing:
@@ -137,11 +139,6 @@ def _text_points(blocks: list[Block], rules: BlockRules) -> list[_Text]:
     return points
 
 
-def _words(text: str) -> list[str]:
-    spaced = text if text.isascii() else _UNSPACED.sub(r" \g<0> ", text)
-    return [word.strip(string.punctuation) for word in spaced.lower().split()]
-
-
 def _inherit(
     blocks: list[Block], in_article: list[bool], labels: list, waiting: list[int], likely: bool
 ) -> list:
