@@ -153,20 +153,21 @@ def _item_windows(items: DataFrame) -> DataFrame:
 
 
 def _window(start: Column) -> Column:
-    return F.struct(start.alias("start"), (start + F.col("needed")).alias("end"))
+    """A window's end and start as one number, which takes a quarter of the room of a struct."""
+    return F.shiftleft((start + F.col("needed")).cast("long"), 32) + start
 
 
 def _passages(windows: Column) -> Column:
     """A row with `start`, `end` and `passage` for each of the windows that the text fills."""
 
     def spelled(words: Column) -> Column:
-        return F.transform(
-            F.filter(windows, lambda window: window.end <= F.size(words)),
-            lambda window: window.withField(
-                "passage",
-                F.array_join(F.slice(words, window.start + 1, window.end - window.start), " "),
-            ),
-        )
+        def passage(window: Column) -> Column:
+            start = window.bitwiseAND(_PLACE_BITS).cast("int")
+            end = F.shiftright(window, 32).cast("int")
+            text = F.array_join(F.slice(words, start + 1, end - start), " ")
+            return F.struct(start.alias("start"), end.alias("end"), text.alias("passage"))
+
+        return F.filter(F.transform(windows, passage), lambda found: found.end <= F.size(words))
 
     return F.inline(bound(_words(), spelled))
 
