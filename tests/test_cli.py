@@ -6,6 +6,7 @@ import pytest
 
 from hostsieve import schemas
 from hostsieve.cli import main
+from hostsieve.sources.store import alert_table
 from tests.helpers import at, folder_contents, write_parquet
 
 
@@ -55,6 +56,20 @@ def test_a_store_through_its_life(run, tmp_path):
     assert run("serve ~/log.parquet ~/store ~/registry.json ~/answers") == [{"status": 200, "n": 1}]
 
 
+def test_from_recorded_responses_to_alerts_and_a_ruleset_in_parts(spark, run, tmp_path):
+    site = "https://feeds.example"
+    responses = [(f"{site}/a", 301, "/new", None, 0, 0), (f"{site}/new", 200, None, "n.test", 0, 0)]
+    write_parquet(tmp_path / "responses.parquet", schemas.HTTP_RESPONSES, responses)
+    options = "--recorded ~/responses.parquet --notify @keeper"
+    rejected = run(f"publish ~/registry.json ~/lists ~/state 1 {options}")
+    assert sorted(row["list_name"] for row in rejected) == ["_b", "bad"]
+    alerts = alert_table(spark, str(tmp_path / "state" / "alerts")).read().collect()
+    assert [alert.body.split()[-1] for alert in alerts] == ["@keeper"] * 2
+    run("merge a ~/lists ~/registry.json ~/parts --parts")
+    document = "".join(part.read_text() for part in sorted((tmp_path / "parts").glob("part-*")))
+    assert [rule["remote-domains"] for rule in json.loads(document)["rules"]] == ["n.test"]
+
+
 def test_a_query_can_be_saved(spark, run, tmp_path, awkward_dir, awkward_tables):
     run(f"query config_check {awkward_dir} --save ~/result")
     saved = spark.read.parquet(str(tmp_path / "result"))
