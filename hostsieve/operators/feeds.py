@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hostsieve.functions import feeds
 from hostsieve.functions.text import defang, once, without_crs
+from hostsieve.scale.joins import sliced_join
 from hostsieve.scale.ordering import first_rows
 from hostsieve.settings import SAMPLE_LINES
 
@@ -51,7 +52,7 @@ def verdicts_with_counts(registry: DataFrame, fetches: DataFrame, lines: DataFra
 def gate(rows: DataFrame, verdicts: DataFrame, verdict: str = "ok") -> DataFrame:
     """Only the rows of lists with the given verdict. Pass the verdicts materialized."""
     chosen = verdicts.where(F.col("verdict") == verdict).select("list_name")
-    return rows.join(chosen, "list_name", "left_semi")
+    return sliced_join(rows, chosen, "list_name", "left_semi")
 
 
 def accepted_lines(lines: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Equi-joins for keys that may be very frequent."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostsieve.session import parallelism
@@ -8,6 +8,9 @@ from hostsieve.session import parallelism
 BROADCAST_SETTING = "spark.hostsieve.broadcastBytes"
 BROADCAST_BYTES = 32 << 20
 TILE_ROWS = 1024
+# About so many rows go to one task where rows were counted, and so many of them may share a key.
+TASK_ROWS = 500_000
+SLICE_ROWS = 50_000
 # Up to so many keys are collected and pushed into a scan; more are left to a join.
 PUSHED_KEYS = 1000
 
@@ -51,6 +54,43 @@ def measured_join(
     return lookup_join(facts, lookup, on, how)
 
 
+def sliced_join(
+    facts: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left or left semi `measured_join` that never gathers a key's rows in one task.
+
+    Spark splits a hot key only once it takes hundreds of compressed megabytes. Until then one task
+    holds all of it, also for a following aggregation by that key and more. Here, unless `lookup` is
+    broadcast, frequent keys are cut into slices that each meet a copy of their `lookup` rows, and
+    the number of tasks follows the number of `facts`. Both sides should be cheap or materialized.
+    """
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), on, how)
+
+    keys = [on] if isinstance(on, str) else on
+    if how == "left_semi":
+        # Spark would move a semi join below the repartitioning and shuffle the facts twice.
+        lookup, how = lookup.select(*keys).distinct(), "inner"
+    n_tasks = tasks_for(facts.sparkSession, facts.count())
+    frequent = (
+        facts.groupBy(*keys)
+        .agg(F.ceil(F.count("*") / SLICE_ROWS).alias("_n_slices"))
+        .where(F.col("_n_slices") > 1)
+    )
+
+    def sliced(side: DataFrame, slices: Column) -> DataFrame:
+        return (
+            side.join(F.broadcast(frequent), keys, "left")
+            .select(*side.columns, slices.alias("_slice"))
+            .repartition(n_tasks, *keys, "_slice")
+        )
+
+    n_slices = F.coalesce("_n_slices", F.lit(1))
+    dealt = sliced(facts, F.pmod(F.xxhash64(*facts.columns), n_slices))
+    copied = sliced(lookup, F.explode(F.sequence(F.lit(0), n_slices - 1)))
+    return dealt.join(copied.hint("shuffle_hash"), [*keys, "_slice"], how).drop("_slice")
+
+
 def fan_out_join(
     left: DataFrame, right: DataFrame, on: str, spread_by: str, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
@@ -91,6 +131,11 @@ def fan_out_join(
     return tiles.drop("_x", "_y")
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks for each to get about `TASK_ROWS` rows at most, and for all cores to be busy."""
+    return max(parallelism(spark), -(-n_rows // TASK_ROWS))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure the rows, uncompressed, against the limit in `spark.hostsieve.broadcastBytes`."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
