@@ -9,7 +9,8 @@ from hostsieve.functions.hosts import name_problem
 from hostsieve.functions.text import once, trim_line
 from hostsieve.operators import feeds, merge, published
 from hostsieve.operators.registry import provenance
-from hostsieve.scale.joins import fan_out_join
+from hostsieve.scale.joins import fan_out_join, sliced_join
+from hostsieve.scale.scratch import materialize
 
 BLOCK_LINES = 8192
 
@@ -89,27 +90,32 @@ def drift(registry: DataFrame, manifest: DataFrame, now: datetime) -> DataFrame:
 
 def refresh_diff(entries: DataFrame, lines: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Each domain that a run would have `added` to or `removed` from a list."""
-    sides = _before_and_after(feeds.gate(entries, verdicts), lines, verdicts)
-    return _one_sided(sides, "list_name")
+    replaced = feeds.gate(entries, verdicts).withColumn("after", F.lit(False))
+    return _one_sided(_before_and_after(replaced, lines, verdicts), "list_name")
 
 
 def preset_diff(
     members: DataFrame, entries: DataFrame, lines: DataFrame, verdicts: DataFrame
 ) -> DataFrame:
     """Each rule that a run would have `added` to or `removed` from a preset's ruleset."""
-    sides = _before_and_after(
-        merge.select_lists(entries, members), merge.select_lists(lines, members), verdicts
+    accepted = materialize(merge.select_lists(verdicts.where(F.col("verdict") == "ok"), members))
+    fates = (
+        members.select("list_name")
+        .distinct()
+        .join(accepted, "list_name", "left")
+        .select("list_name", F.col("verdict").isNull().alias("after"))
     )
+    sides = _before_and_after(sliced_join(entries, fates, "list_name"), lines, accepted)
     pairs = members.select("preset_id", "list_name")
     return _one_sided(fan_out_join(sides.distinct(), pairs, "list_name", "domain"), "preset_id")
 
 
 def _before_and_after(entries: DataFrame, lines: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Old and downloaded entries, marked with whether they hold `before` and `after` the run."""
-    accepted = verdicts.where(F.col("verdict") == "ok").select("list_name", "verdict")
-    old = entries.join(accepted, "list_name", "left").select(
-        "list_name", "domain", F.lit(True).alias("before"), F.col("verdict").isNull().alias("after")
-    )
+    """Old and downloaded entries, marked with whether they hold `before` and `after` the run.
+
+    The old `entries` bring their own `after`.
+    """
+    old = entries.select("list_name", "domain", F.lit(True).alias("before"), "after")
     new = feeds.accepted_lines(lines, verdicts)
     return old.union(new.select("list_name", "domain", F.lit(False), F.lit(True)))
 

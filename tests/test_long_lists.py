@@ -4,11 +4,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostsieve.analytics import feed_quality
+from hostsieve.analytics import feed_quality, store_audit
 from hostsieve.plans import refresh
 from hostsieve.scale import joins
 from tests.compare import assert_rows, tuples
-from tests.helpers import START, downloads_of, frame, registry_frame
+from tests.helpers import START, downloads_of, entries_frame, frame, registry_frame
 
 DOMAINS = [f"{n:04}.example" for n in range(2000)]
 
@@ -46,3 +46,26 @@ def test_the_repeats_of_a_long_feed_are_counted_by_many_tasks(run):
     repeated = feed_quality.repeated_domains(run.downloads.lines, run.verdicts)
     assert_rows(repeated, [("long", name, 2, n, n + 2000) for n, name in enumerate(DOMAINS, 1)])
     assert_even(task_sizes(repeated))
+
+
+def watch(monkeypatch, owner, name: str, place: int) -> list[list[int]]:
+    """The task sizes of the table that each call of a function gets as its argument at `place`."""
+    seen, function = [], getattr(owner, name)
+
+    def watched(*arguments):
+        seen.append(task_sizes(arguments[place]))
+        return function(*arguments)
+
+    monkeypatch.setattr(owner, name, watched)
+    return seen
+
+
+def test_both_versions_of_a_long_list_are_compared_by_many_tasks(spark, run, monkeypatch):
+    gone = [f"old.{name}" for name in DOMAINS]
+    entries = entries_frame(spark, {"long": DOMAINS + gone, "bad": ["kept.example"]})
+    seen = watch(monkeypatch, store_audit, "_one_sided", 0)
+    assert_rows(
+        store_audit.refresh_diff(entries, run.downloads.lines, run.verdicts),
+        [("short", "x.example", "added"), *(("long", name, "removed") for name in gone)],
+    )
+    assert_even(*seen)
