@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hostsieve.scale.components import connected_components
 from hostsieve.scale.copies import copied_originals, extend_to_copies, find_copies, only_originals
-from hostsieve.scale.joins import fits_broadcast, lookup_join
+from hostsieve.scale.joins import fits_broadcast, lookup_join, sliced_join
 from hostsieve.scale.overlap import likely_pairs, overlapping_pairs, shareable_entries
 from hostsieve.scale.scratch import iterate, materialize
 from hostsieve.session import parallelism
@@ -55,11 +55,17 @@ def families(
         enough = F.col("n_shared") >= _at_least(n_union * min_jaccard)
         return pairs.where(enough).select("one", "other")
 
-    crowded, groups = shareable.where(F.col("n_holders") > crowd), None
+    crowded, groups = _crowded_entries(shareable, crowd, min_jaccard), None
     if not crowded.isEmpty():
         guessed = similar(likely_pairs(crowded, shareable))
         groups = connected_components(guessed).toDF("list_name", "group")
-    links = similar(overlapping_pairs(shareable, lambda n: _at_least(n * share), groups))
+    pairs = overlapping_pairs(
+        shareable,
+        lambda n: _at_least(n * share),
+        groups,
+        least_size=lambda n: _at_least(n * min_jaccard),
+    )
+    links = similar(pairs)
     roots = connected_components(links if groups is None else links.union(groups))
     members = (
         lookup_join(copies, roots.toDF("original", "root"), "original", "left")
@@ -120,8 +126,19 @@ def _doubt_by_shuffling(links: DataFrame, ratings: DataFrame) -> DataFrame:
     return lookup_join(links, doubts, "domain")
 
 
+def _crowded_entries(shareable: DataFrame, crowd: int, share: float) -> DataFrame:
+    """Entries with more than `crowd` holders, of the lists in which they make up that `share`.
+
+    Any other list is no near-copy through them, and the exact search sets them all aside.
+    """
+    crowded = shareable.where(F.col("n_holders") > crowd)
+    counts = crowded.groupBy("list_name", "size").count()
+    lists = materialize(counts.where(F.col("count") >= F.col("size") * share).select("list_name"))
+    return sliced_join(crowded, lists, "list_name", "left_semi")
+
+
 def _without_copies(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    held = materialize(entries.distinct())
+    held = materialize(entries.distinct(), "zstd")
     copies = find_copies(held)
     return copies, shareable_entries(only_originals(held, copies))
 

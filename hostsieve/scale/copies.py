@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostsieve.scale.joins import fan_out_join, lookup_join
+from hostsieve.scale.joins import fan_out_join, lookup_join, sliced_join
 from hostsieve.scale.scratch import materialize
 
 
@@ -29,7 +29,7 @@ def name_originals(lists: DataFrame, alike: list[str]) -> DataFrame:
 def only_originals(rows: DataFrame, copies: DataFrame) -> DataFrame:
     """The rows of lists that stand for their copies, with the `size` of the list."""
     originals = copies.where(F.col("list_name") == F.col("original"))
-    return rows.join(originals.select("list_name", "size"), "list_name")
+    return sliced_join(rows, originals.select("list_name", "size"), "list_name")
 
 
 def copied_originals(copies: DataFrame) -> DataFrame:

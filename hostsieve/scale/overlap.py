@@ -8,12 +8,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hostsieve.scale.joins import fan_out_join, lookup_join
+from hostsieve.scale.joins import fan_out_join, lookup_join, measured_join, sliced_join
 from hostsieve.scale.scratch import materialize
 
 FEW_HOLDERS = 32
 GUESSES_PER_LIST = 6
 
+_PAIR = ["one", "other", "one_size", "other_size"]
+
 
 def shareable_entries(entries: DataFrame) -> DataFrame:
     """The entries whose domain another list holds too, with its `n_holders`; materialized.
@@ -21,7 +23,8 @@ def shareable_entries(entries: DataFrame) -> DataFrame:
     `entries` has distinct `list_name` and `domain`, and the `size` of the list.
     """
     holders = entries.groupBy("domain").agg(F.count("*").alias("n_holders"))
-    return materialize(lookup_join(entries, holders.where(F.col("n_holders") > 1), "domain"))
+    shared = holders.where(F.col("n_holders") > 1)
+    return materialize(lookup_join(entries, shared, "domain"), "zstd")
 
 
 def overlapping_pairs(
@@ -29,38 +32,40 @@ def overlapping_pairs(
     needed: Callable[[Column], Column],
     groups: DataFrame | None = None,
     few_holders: int = FEW_HOLDERS,
+    least_size: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """All pairs of lists that share at least `needed(size of the smaller one)` domains.
 
     This is prefix filtering (Chaudhuri et al., 2006). The smaller list, `one`, sets aside its most
     widely held domains, fewer than it needs in common, so a true partner also holds one of the
     rest. Partners are found through the rest only, and the domains set aside are then looked up in
-    them. Domains with at most `few_holders` holders are cheap to pair and are never set aside.
+    them. Domains with at most `few_holders` holders are never set aside: their holders are gathered
+    in one row and paired there, so only the entries of commoner domains go through any join.
 
-    If `groups` gives some lists a `group`, pairs within one group are not looked for.
+    If `groups` gives some lists a `group`, pairs within one group are not looked for. Nor are those
+    whose smaller list is below `least_size(size of the larger one)`.
     """
-    own = _with_aside(shareable, needed, few_holders)
-    seekers, holders = own.where(~F.col("aside")), shareable
-    if groups is None:
-        seekers, holders = (side.withColumn("key", F.col("domain")) for side in (seekers, holders))
-    else:
-        seekers, holders = _across_groups(seekers, holders, groups)
-    met = fan_out_join(_side(seekers, "one", "n_aside"), _side(holders, "other"), "key", "one")
-    if groups is not None:
-        met = met.where(F.col("one_group") != F.col("other_group"))
+    is_common = F.col("n_holders") > few_holders
+    common = materialize(shareable.where(is_common))
+    limits = _aside_limits(common, needed)
+    own = sliced_join(common, limits, "list_name", "left")
+    aside = F.coalesce(F.col("n_holders") >= F.col("aside_from"), F.lit(False))
+    met = _paired_in_place(shareable.where(~is_common)).union(
+        _paired_by_join(own.where(~aside), common, groups)
+    )
+    if least_size is not None:
+        met = met.where(F.col("one_size") >= least_size(F.col("other_size")))
 
     enough = needed(F.col("one_size"))
-    candidates = materialize(
-        met.where(F.struct("one_size", "one") < F.struct("other_size", "other"))
-        .groupBy("one", "other", "one_size", "other_size", "n_aside")
-        .agg(F.count("*").alias("n_found"))
-        .where(F.col("n_found") + F.col("n_aside") >= enough)
-    )
-    confirmed = _count_shared(candidates, own.where("aside"), shareable)
+    found = met.groupBy(*_PAIR).agg(F.count("*").alias("n_found"))
+    found = measured_join(found, limits.selectExpr("list_name AS one", "n_aside"), "one", "left")
+    hopeful = found.where(F.col("n_found") + F.coalesce("n_aside", F.lit(0)) >= enough)
+    candidates = materialize(hopeful if groups is None else _still_apart(hopeful, groups))
+    confirmed = _count_shared(candidates, own.where(aside), common)
     n_shared = F.col("n_found") + F.coalesce("n_shared", F.lit(0))
     return (
-        candidates.join(confirmed, ["one", "other", "one_size", "other_size"], "left")
-        .select("one", "other", "one_size", "other_size", n_shared.alias("n_shared"))
+        candidates.join(confirmed, _PAIR, "left")
+        .select(*_PAIR, n_shared.alias("n_shared"))
         .where(F.col("n_shared") >= enough)
     )
 
@@ -80,31 +85,61 @@ def likely_pairs(crowded: DataFrame, shareable: DataFrame) -> DataFrame:
     firsts = buckets.groupBy("bucket").agg(F.min("one").alias("other"))
     guesses = lookup_join(buckets, firsts, "bucket").where(F.col("one") != F.col("other"))
     pairs = materialize(guesses.select("one", "other").distinct())
-    return _count_shared(pairs, shareable, shareable)
+    paired = pairs.select(F.explode(F.array("one", "other")).alias("list_name")).distinct()
+    entries = materialize(sliced_join(shareable, paired, "list_name", "left_semi"))
+    return _count_shared(pairs, entries, entries)
 
 
-def _with_aside(
-    shareable: DataFrame, needed: Callable[[Column], Column], few_holders: int
-) -> DataFrame:
-    """Add whether each entry is set `aside`, and its list's `n_aside`."""
+def _aside_limits(common: DataFrame, needed: Callable[[Column], Column]) -> DataFrame:
+    """The lists that set domains aside: `n_aside` of them, with `aside_from` holders or more."""
     # The window is small: k distinct holder counts take about k * k / 2 entries in all.
     commonest_first = Window.partitionBy("list_name").orderBy(F.desc("n_holders"))
-    limits = (
-        shareable.where(F.col("n_holders") > few_holders)
-        .groupBy("list_name", "size", "n_holders")
+    return materialize(
+        common.groupBy("list_name", "size", "n_holders")
         .count()
         .withColumn("n_aside", F.sum("count").over(commonest_first))
         .where(F.col("n_aside") < needed(F.col("size")))
         .groupBy("list_name")
         .agg(F.min("n_holders").alias("aside_from"), F.max("n_aside").alias("n_aside"))
     )
+
+
+def _paired_in_place(rare: DataFrame) -> DataFrame:
+    """One row per domain and pair of its holders, for domains whose holders fit into one row."""
+    holders = F.col("holders")
+    later = F.slice(holders, F.col("place") + 2, F.size(holders))
     return (
-        shareable.join(materialize(limits), "list_name", "left")
-        .withColumn("aside", F.col("n_holders") >= F.col("aside_from"))
-        .fillna({"aside": False, "n_aside": 0})
+        rare.groupBy("domain")
+        .agg(F.sort_array(F.collect_list(F.struct("size", "list_name"))).alias("holders"))
+        .select(holders, F.posexplode(holders).alias("place", "one"))
+        .select("one", F.explode(later).alias("other"))
+        .select("one.list_name", "other.list_name", "one.size", "other.size")
+        .toDF(*_PAIR)
     )
 
 
+def _paired_by_join(seekers: DataFrame, holders: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """One row per entry of `seekers` and larger list, of another group, that holds its domain."""
+    if groups is None:
+        seekers, holders = (side.withColumn("key", F.col("domain")) for side in (seekers, holders))
+    else:
+        seekers, holders = _across_groups(seekers, holders, groups)
+    met = fan_out_join(_side(seekers, "one"), _side(holders, "other"), "key", "one")
+    if groups is not None:
+        met = met.where(F.col("one_group") != F.col("other_group"))
+    return met.where(F.struct("one_size", "one") < F.struct("other_size", "other")).select(*_PAIR)
+
+
+def _still_apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose two lists are not in one group."""
+    named = pairs
+    for end in ("one", "other"):
+        own = groups.select(F.col("list_name").alias(end), F.col("group").alias(f"{end}_group"))
+        named = lookup_join(named, own, end, "left")
+    apart = F.coalesce("one_group", "one") != F.coalesce("other_group", "other")
+    return named.where(apart).select(*pairs.columns)
+
+
 def _across_groups(
     seekers: DataFrame, holders: DataFrame, groups: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
@@ -131,10 +166,10 @@ def _across_groups(
     )
 
 
-def _side(entries: DataFrame, name: str, *keep: str) -> DataFrame:
+def _side(entries: DataFrame, name: str) -> DataFrame:
     details = (column for column in ("size", "group") if column in entries.columns)
     renamed = (F.col(column).alias(f"{name}_{column}") for column in details)
-    return entries.select("key", F.col("list_name").alias(name), *renamed, *keep)
+    return entries.select("key", F.col("list_name").alias(name), *renamed)
 
 
 def _count_shared(pairs: DataFrame, own: DataFrame, shareable: DataFrame) -> DataFrame:
@@ -144,6 +179,6 @@ def _count_shared(pairs: DataFrame, own: DataFrame, shareable: DataFrame) -> Dat
     return (
         fan_out_join(pairs.select("one", "other"), looked_for, "one", spread_by="one")
         .join(held, ["other", "domain"])
-        .groupBy("one", "other", "one_size", "other_size")
+        .groupBy(*_PAIR)
         .agg(F.count("*").alias("n_shared"))
     )

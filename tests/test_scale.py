@@ -220,6 +220,19 @@ def test_a_crowd_of_near_copies_becomes_a_family_without_all_its_pairs(spark, n_
     assert sum(n_joined) < 3 * sum(map(len, lists.values()))
 
 
+def test_only_the_entries_of_common_domains_are_joined_to_find_families(spark, n_joined):
+    lists = {
+        f"list{n:03}": {"everywhere", f"own{n}", *(f"pair{n // 2}-{k}" for k in range(20))}
+        for n in range(200)
+    }
+    names = frame(spark, "list_name STRING", zip(lists))
+    assert_rows(
+        similarity.families(entries_frame(spark, lists), names),
+        [(name, f"list{n - n % 2:03}", 2) for n, name in enumerate(lists)],
+    )
+    assert sum(n_joined) <= len(lists)
+
+
 def test_guessing_first_changes_no_family(spark):
     rng = random.Random(0)
     lists = {
