@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostsieve.analytics import feed_quality, store_audit
+from hostsieve.operators import feeds
 from hostsieve.plans import refresh
 from hostsieve.scale import joins
 from tests.compare import assert_rows, tuples
@@ -69,3 +70,8 @@ def test_both_versions_of_a_long_list_are_compared_by_many_tasks(spark, run, mon
         [("short", "x.example", "added"), *(("long", name, "removed") for name in gone)],
     )
     assert_even(*seen)
+
+
+def test_the_gate_takes_more_tasks_for_more_lines(run):
+    sizes = task_sizes(feeds.accepted_lines(run.downloads.lines, run.verdicts))
+    assert sum(sizes) == 4001 and max(sizes) < 3 * joins.TASK_ROWS
