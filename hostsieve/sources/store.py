@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hostsieve import schemas
 from hostsieve.operators import versions
-from hostsieve.scale.joins import PUSHED_KEYS, lookup_join
+from hostsieve.scale.joins import PUSHED_KEYS, sliced_join
 from hostsieve.session import configure
 from hostsieve.sources.commits import AppendTable, KeyedTable
 from hostsieve.sources.event_log import EventLog
@@ -73,7 +73,7 @@ class ListStore:
         Only their loads are opened, and the names of a small selection are pushed into the scan.
         """
         if manifest is None and len(self._entries.commits()) <= _FEW_LOADS:
-            return lookup_join(self._entries.read(), self.manifest.read(), ["list_name", "load"])
+            return sliced_join(self._entries.read(), self.manifest.read(), ["list_name", "load"])
         manifest = self.manifest.read() if manifest is None else manifest
         wanted = manifest.select("list_name", "load").take(PUSHED_KEYS + 1)
         if len(wanted) <= PUSHED_KEYS:
@@ -81,7 +81,7 @@ class ListStore:
             rows = rows.where(F.col("list_name").isin([row.list_name for row in wanted]))
         else:
             rows = self._entries.read([load for (load,) in manifest[["load"]].distinct().collect()])
-        return lookup_join(rows, manifest, ["list_name", "load"])
+        return sliced_join(rows, manifest, ["list_name", "load"])
 
     def log_runs(self, runs: DataFrame, label: str) -> None:
         """Add runs to the log, and move their lists' marks in `last_runs` forward."""

@@ -8,6 +8,7 @@ from hostsieve.analytics import feed_quality, store_audit
 from hostsieve.operators import feeds
 from hostsieve.plans import refresh
 from hostsieve.scale import joins
+from hostsieve.sources.store import ListStore
 from tests.compare import assert_rows, tuples
 from tests.helpers import START, downloads_of, entries_frame, frame, registry_frame
 
@@ -75,3 +76,14 @@ def test_both_versions_of_a_long_list_are_compared_by_many_tasks(spark, run, mon
 def test_the_gate_takes_more_tasks_for_more_lines(run):
     sizes = task_sizes(feeds.accepted_lines(run.downloads.lines, run.verdicts))
     assert sum(sizes) == 4001 and max(sizes) < 3 * joins.TASK_ROWS
+
+
+def test_a_long_list_enters_and_leaves_a_store_through_many_tasks(
+    spark, run, tmp_path, monkeypatch
+):
+    store, seen = ListStore(spark, str(tmp_path)), watch(monkeypatch, ListStore, "write_load", 2)
+    refresh.refresh_store(store, run)
+    read_back = task_sizes(store.entries())
+    assert sum(read_back) == 2001
+    assert_even(read_back)
+    assert_even(*seen)
