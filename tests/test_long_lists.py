@@ -8,9 +8,10 @@ from hostsieve.analytics import feed_quality, store_audit
 from hostsieve.operators import feeds
 from hostsieve.plans import refresh
 from hostsieve.scale import joins
+from hostsieve.sources import list_files, text_writer
 from hostsieve.sources.store import ListStore
 from tests.compare import assert_rows, tuples
-from tests.helpers import START, downloads_of, entries_frame, frame, registry_frame
+from tests.helpers import START, downloads_of, entries_frame, folder_contents, frame, registry_frame
 
 DOMAINS = [f"{n:04}.example" for n in range(2000)]
 
@@ -87,3 +88,10 @@ def test_a_long_list_enters_and_leaves_a_store_through_many_tasks(
     assert sum(read_back) == 2001
     assert_even(read_back)
     assert_even(*seen)
+
+
+def test_a_long_list_is_cleared_of_repeats_by_many_tasks(run, tmp_path, monkeypatch):
+    seen = watch(monkeypatch, text_writer, "write_files", 2)
+    list_files.write_list_files(run.manifest(), run.entries(), str(tmp_path))
+    assert folder_contents(tmp_path)[f"long{list_files.SUFFIX}"].splitlines()[4:] == DOMAINS
+    assert_even(*seen)
