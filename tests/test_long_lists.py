@@ -1,5 +1,7 @@
 """A long list is shared among tasks, and more rows make more tasks."""
 
+import json
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -95,3 +97,13 @@ def test_a_long_list_is_cleared_of_repeats_by_many_tasks(run, tmp_path, monkeypa
     list_files.write_list_files(run.manifest(), run.entries(), str(tmp_path))
     assert folder_contents(tmp_path)[f"long{list_files.SUFFIX}"].splitlines()[4:] == DOMAINS
     assert_even(*seen)
+
+
+def test_refreshing_a_folder_shares_a_long_feed_among_tasks(spark, run, tmp_path, monkeypatch):
+    registry, folder = tmp_path / "registry.json", tmp_path / "lists"
+    registry.write_text('[{"name": "long"}, {"name": "bad"}]')
+    seen = watch(monkeypatch, text_writer, "write_files", 2)
+    rejected = refresh.refresh_folder(spark, str(registry), str(folder), START, run.downloads)
+    assert_rows(rejected.select("list_name", "verdict"), [("bad", "invalid_syntax")])
+    assert [text.splitlines()[4:] for text in folder_contents(folder).values()] == [DOMAINS]
+    assert_even(*seen)
