@@ -15,7 +15,7 @@ def rows_of(batches: Batches) -> Iterator[dict]:
 
 
 def batches_of(rows: list[tuple], schema: str) -> Batches:
-    """Rows of strings and integers, without nulls, as a task's output under a flat schema."""
+    """Rows of strings, bytes and integers, without nulls, as a task's output in a flat schema."""
     if rows:
         names = [column.split()[0] for column in schema.split(",")]
         yield pa.record_batch([pa.array(values) for values in zip(*rows)], names=names)

@@ -5,13 +5,16 @@ that it would misread are therefore copied to scratch first, under a plain name
 for it to drop.
 
 A large file is read in blocks by many tasks, so numbering its lines takes a scratch table. Where
-numbers are wanted, a small file is read as one value instead and numbered as it is split.
+numbers are wanted, a small file is read as one value instead and numbered as it is split. Tasks
+open those files by name, since Spark's sources would index every one on the driver and then start a
+task for each few dozen.
 """
 
 import codecs
 import hashlib
+import re
 import shutil
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +29,11 @@ WHOLE_BYTES = 8 << 20
 _FILES = "file_name STRING, n_bytes BIGINT"
 _NUMBERED = ("file_name", "line_no", "line")
 _COPIES = "copy STRING, file_name STRING"
+_CONTENTS = "file_name STRING, content BINARY"
+_TASK_BYTES = 16 << 20
+_BATCH_BYTES = 1 << 20
+# Names that Spark takes for a hidden file, a pattern or an address.
+_MISREAD_NAME = re.compile(r"^[_.]|[\\*?\[\]{}:]")
 
 
 def list_files(spark: SparkSession, path: str, suffix: str) -> DataFrame:
@@ -51,26 +59,19 @@ def read_lines(
     spark: SparkSession, path: str, suffix: str, whole_bytes: int = WHOLE_BYTES
 ) -> DataFrame:
     """`scan_lines` with each line's `line_no`. Files of up to `whole_bytes` are read whole."""
-
-    def whole(folder: str, own_suffix: str, mark: int) -> DataFrame:
-        files = _scan_files(spark, "binaryFile", folder, [folder], own_suffix)
-        files = files.where(F.col("length").between(mark + 1, mark + whole_bytes))
-        last_lf = (F.substring("content", -1, 1) == F.lit(b"\n")).cast("int")
-        text = F.col("content").substr(F.lit(mark + 1), F.length("content") - mark - last_lf)
-        pieces = F.split(F.make_valid_utf8(text.cast("string")), "\n")
-        lines = files.select(_file_name(), "content").select("file_name", F.posexplode(pieces))
-        return lines.select("file_name", F.col("pos").cast("bigint") + 1, "col").toDF(*_NUMBERED)
-
-    def in_blocks(folder: str, own_suffix: str, mark: int) -> DataFrame:
-        return _scan(spark, folder, [folder], own_suffix, over_bytes=mark + whole_bytes)
-
-    files, is_large = list_files(spark, path, suffix), F.col("n_bytes") > whole_bytes
-    hidden = files.where(~is_large & F.col("file_name").rlike("^[_.]"))
-    small = _with_copies(whole(path, suffix, 0), hidden, path, whole)
-    if files.where(is_large).isEmpty():
+    files, n_bytes = materialize(list_files(spark, path, suffix)), F.col("n_bytes")
+    last_lf = (F.substring("content", -1, 1) == F.lit(b"\n")).cast("int")
+    text = F.col("content").substr(F.lit(1), F.length("content") - last_lf)
+    small = (
+        _contents(files.where(n_bytes.between(1, whole_bytes)), Folder.at(spark, path))
+        .select("file_name", F.posexplode(F.split(F.make_valid_utf8(text.cast("string")), "\n")))
+        .select("file_name", F.col("pos").cast("bigint") + 1, "col")
+        .toDF(*_NUMBERED)
+    )
+    large = [file.file_name for file in files.where(n_bytes > whole_bytes).collect()]
+    if not large:
         return small
-    large = _with_copies(in_blocks(path, suffix, 0), files.where(is_large), path, in_blocks)
-    return small.unionByName(number_lines(_decoded(large)))
+    return small.unionByName(number_lines(scan_lines(spark, path, suffix, large)))
 
 
 def scan_plain_lines(spark: SparkSession, path: str, suffix: str) -> DataFrame:
@@ -107,6 +108,25 @@ def measure_files(spark: SparkSession, path: str, suffix: str) -> DataFrame:
     return files.select("file_name", "n_bytes", n_line_feeds.alias("n_line_feeds"))
 
 
+def _contents(files: DataFrame, folder: Folder) -> DataFrame:
+    """`file_name` and `content` of listed files, dealt to tasks by their total size."""
+
+    def run(batches: Batches) -> Batches:
+        read, n_read = [], 0
+        for row in rows_of(batches):
+            with folder.open(row["file_name"]) as file:
+                read.append((row["file_name"], file.read()))
+            n_read += row["n_bytes"]
+            if n_read >= _BATCH_BYTES:
+                yield from batches_of(read, _CONTENTS)
+                read, n_read = [], 0
+        yield from batches_of(read, _CONTENTS)
+
+    n_bytes = files.agg(F.sum("n_bytes")).first()[0] or 0
+    n_tasks = max(files.sparkSession.sparkContext.defaultParallelism, -(-n_bytes // _TASK_BYTES))
+    return files.repartition(n_tasks, "file_name").mapInArrow(run, _CONTENTS)
+
+
 def _raw_lines(
     spark: SparkSession, path: str, suffix: str, names: Sequence[str] | None = None
 ) -> DataFrame:
@@ -121,43 +141,34 @@ def _raw_lines(
         if not misread:
             return lines
         candidates = spark.createDataFrame(zip(misread), "file_name STRING")
-    return _with_copies(lines, candidates, path, lambda own, end, _: _scan(spark, own, [own], end))
+    return _with_copies(lines, candidates, path)
 
 
-def _with_copies(
-    lines: DataFrame, candidates: DataFrame, path: str, scan: Callable[[str, str, int], DataFrame]
-) -> DataFrame:
-    """Read misread files from copies. `scan` gets their folder, suffix and size of mark."""
+def _with_copies(lines: DataFrame, candidates: DataFrame, path: str) -> DataFrame:
+    """Read those of the candidates that Spark would misread from copies instead."""
     spark = lines.sparkSession
     scratch = scratch_folder(spark, "copies")
     folders = Folder.at(spark, path), Folder.at(spark, scratch)
     copies = materialize(_copy_misread(candidates, *folders))
-    copied = scan(scratch, ".copy", len(codecs.BOM_UTF8)).withColumnRenamed("file_name", "copy")
+    copied = _scan(spark, scratch, [scratch], ".copy").withColumnRenamed("file_name", "copy")
     return lookup_join(lines, copies, "file_name", "left_anti").unionByName(
         lookup_join(copied, copies, "copy").drop("copy")
     )
 
 
-def _scan(
-    spark: SparkSession, folder: str, paths: list[str], suffix: str, over_bytes: int = 0
-) -> DataFrame:
+def _scan(spark: SparkSession, folder: str, paths: list[str], suffix: str) -> DataFrame:
     block = F.col("_metadata.file_block_start").alias("block")
     place = F.struct(block, F.monotonically_increasing_id().alias("row")).alias("place")
-    return (
-        _scan_files(spark, "text", folder, paths, suffix)
-        .where(F.col("_metadata.file_size") > over_bytes)
-        .select(_file_name(), place, F.col("value").alias("line"))
-    )
+    lines = _scan_files(spark, folder, paths, suffix)
+    return lines.select(_file_name(), place, F.col("value").alias("line"))
 
 
-def _scan_files(
-    spark: SparkSession, source: str, folder: str, paths: list[str], suffix: str
-) -> DataFrame:
+def _scan_files(spark: SparkSession, folder: str, paths: list[str], suffix: str) -> DataFrame:
     # Looking into subfolders keeps Spark from taking them for partitions. Their files are pruned.
     options = {"lineSep": "\n", "pathGlobFilter": f"*{suffix}", "recursiveFileLookup": True}
     root = hadoop_path(spark, folder)[1].toUri().getRawPath().rstrip("/")
     in_root = F.concat(F.lit(f"{root}/"), "_metadata.file_name")
-    files = spark.read.load(paths, source, **options)
+    files = spark.read.load(paths, "text", **options)
     return files.where(F.col("_metadata.file_path").endswith(in_root))
 
 
@@ -173,7 +184,7 @@ def _file_name() -> Column:
 
 def _is_misread(folder: Folder, name: str) -> bool:
     with folder.open(name) as file:
-        return name.startswith(("_", ".")) or file.read(3) == codecs.BOM_UTF8
+        return bool(_MISREAD_NAME.search(name)) or file.read(3) == codecs.BOM_UTF8
 
 
 def _copy_misread(files: DataFrame, folder: Folder, scratch: Folder) -> DataFrame:

@@ -52,6 +52,24 @@ def test_line_numbers_do_not_depend_on_the_blocks(spark, as_if_large, tmp_path,
         )
 
 
+def test_many_small_files_are_read_by_few_tasks(spark, tmp_path):
+    n_cores = spark.sparkContext.defaultParallelism
+    rows = [(f"{n}.txt", 1, f"{n}.example") for n in range(100 * n_cores)]
+    for name, _, line in rows:
+        (tmp_path / name).write_text(f"{line}\n")
+    with settings(spark, {"spark.sql.files.openCostInBytes": "4m"}):
+        lines = read_lines(spark, str(tmp_path), ".txt")
+        assert_rows(lines, rows)
+        assert lines.rdd.getNumPartitions() <= n_cores
+
+
+def test_the_name_of_a_large_file_is_not_taken_for_a_pattern(spark, tmp_path):
+    names = ["a.txt", "*.txt", "[a].txt", "{a,b}?.txt", "a\\b.txt"]
+    for name in names:
+        (tmp_path / name).write_text(f"{name}\n")
+    assert_rows(read_lines(spark, str(tmp_path), ".txt", 0), [(name, 1, name) for name in names])
+
+
 def test_a_folder_is_listed_under_its_exact_names(spark, tmp_path):
     assert child_names(spark, str(tmp_path)) == child_names(spark, str(tmp_path / "absent")) == []
     names = ["a b", "a%20b", "a,b\nc", "a=1"]
