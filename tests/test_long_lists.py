@@ -107,3 +107,13 @@ def test_refreshing_a_folder_shares_a_long_feed_among_tasks(spark, run, tmp_path
     assert_rows(rejected.select("list_name", "verdict"), [("bad", "invalid_syntax")])
     assert [text.splitlines()[4:] for text in folder_contents(folder).values()] == [DOMAINS]
     assert_even(*seen)
+
+
+def test_the_daily_run_shares_a_long_feed_among_tasks(spark, run, tmp_path, monkeypatch):
+    seen = watch(monkeypatch, ListStore, "write_load", 2)
+    report = refresh.daily_run(ListStore(spark, str(tmp_path)), run)
+    assert_rows(
+        report.select("list_name", "n_entries", "format_alert"),
+        [("long", 2000, None), ("short", 1, None), ("bad", 0, "open")],
+    )
+    assert_even(*seen)
