@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from hostsieve.operators import requests
 from hostsieve.operators.registry import credited_sources
-from hostsieve.scale.joins import fan_out_join, lookup_join
+from hostsieve.scale.joins import fan_out_join, fits_broadcast, lookup_join, sliced_join, tasks_for
+from hostsieve.scale.scratch import materialize
 from hostsieve.settings import Publisher
 
 # Every rule denies connections from any program.
@@ -22,7 +23,7 @@ NAME_PREFIX = "Dynamic Blocklist provided by "
 def select_lists(rows: DataFrame, names: Sequence[str] | DataFrame) -> DataFrame:
     """Only the rows of the named lists. Names given in Python are pushed down into the scan."""
     if isinstance(names, DataFrame):
-        return lookup_join(rows, names.select("list_name").distinct(), "list_name", "left_semi")
+        return sliced_join(rows, names.select("list_name").distinct(), "list_name", "left_semi")
     return rows.where(F.col("list_name").isin(list(names)))
 
 
@@ -42,14 +43,17 @@ def merge_selections(entries: DataFrame, members: DataFrame, key: str) -> DataFr
 
     `members` has one row per selection `key` and `list_name`, and should be materialized.
     Entries are spread by domain, so where the members can be broadcast, the far larger merged rows
-    are aggregated where they arise and never shuffled.
+    are aggregated where they arise and never shuffled. They are counted first, so that more of them
+    make more tasks and not larger ones.
     """
-    wanted = select_lists(entries.select("list_name", "domain"), members).distinct()
-    return (
-        fan_out_join(wanted, members.select(key, "list_name"), "list_name", spread_by="domain")
-        .groupBy(key, "domain")
-        .agg(F.count("*").alias("n_lists"))
-    )
+    wanted = materialize(select_lists(entries.select("list_name", "domain"), members).distinct())
+    pairs = members.select(key, "list_name")
+    sizes = lookup_join(pairs, wanted.groupBy("list_name").count(), "list_name")
+    n_joined = sizes.agg(F.sum("count")).first()[0] or 0
+    joined = fan_out_join(wanted, pairs, "list_name", spread_by="domain", n_joined=n_joined)
+    if not fits_broadcast(pairs):
+        joined = joined.repartition(tasks_for(entries.sparkSession, n_joined), key, "domain")
+    return joined.groupBy(key, "domain").agg(F.count("*").alias("n_lists"))
 
 
 def to_rules(domains: DataFrame) -> DataFrame:

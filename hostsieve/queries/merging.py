@@ -8,6 +8,7 @@ from hostsieve.operators import feeds, merge, presets, requests
 from hostsieve.plans.rulesets import check_selection, refresh_and_publish_presets
 from hostsieve.queries import views
 from hostsieve.queries.dataset import Dataset
+from hostsieve.scale.joins import measured_join
 from hostsieve.scale.scratch import materialize
 from hostsieve.settings import Publisher
 from hostsieve.sources import list_files, rulesets
@@ -33,7 +34,8 @@ def list_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the entries of the lists in demand: those that any valid request names."""
     data = Dataset(spark, data_dir)
     wanted = requests.members(requests.valid_selections(data.requests))
-    return merge.select_lists(data.entries, wanted).distinct()
+    names = materialize(wanted.select("list_name").distinct())
+    return merge.select_lists(data.entries, names).distinct()
 
 
 LIST_SELECT_SQL = f"""WITH {views.REQUESTS}, {views.ENTRIES}
@@ -83,7 +85,7 @@ def merge_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     numbered = materialize(sets.withColumn("set_id", F.monotonically_increasing_id()))
     names = numbered.select("set_id", joined_in_order(F.col("lists")).alias("selection"))
     merged = merge.merge_selections(data.entries, requests.members(numbered), "set_id")
-    return merged.join(names, "set_id").select("selection", "domain", "n_lists")
+    return measured_join(merged, names, "set_id").select("selection", "domain", "n_lists")
 
 
 MERGE_BATCH_SQL = f"""WITH {views.SERVED}, {views.ENTRIES}

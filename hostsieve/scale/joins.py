@@ -92,16 +92,22 @@ def sliced_join(
 
 
 def fan_out_join(
-    left: DataFrame, right: DataFrame, on: str, spread_by: str, tile_rows: int = TILE_ROWS
+    left: DataFrame,
+    right: DataFrame,
+    on: str,
+    spread_by: str,
+    tile_rows: int = TILE_ROWS,
+    n_joined: int = 0,
 ) -> DataFrame:
     """Inner join for keys that repeat on both sides, so that output far exceeds input.
 
     Spark balances tasks by input size, which says little here. If `right` is measured to be small,
     it is broadcast and `left` is spread by its column `spread_by`. Otherwise each key is salted
     into a grid of tiles with about `tile_rows` rows per side. Both sides are read twice, so they
-    should be cheap or materialized.
+    should be cheap or materialized. If the caller knows `n_joined`, the size of the output, the
+    number of tasks follows it.
     """
-    n_tasks = parallelism(left.sparkSession)
+    n_tasks = tasks_for(left.sparkSession, n_joined)
     if fits_broadcast(right):
         return left.repartition(n_tasks, spread_by).join(F.broadcast(right), on)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostsieve.analytics import feed_quality, store_audit
-from hostsieve.operators import feeds
+from hostsieve.operators import feeds, merge
 from hostsieve.plans import refresh
 from hostsieve.scale import joins
 from hostsieve.sources import list_files, text_writer
@@ -117,3 +117,14 @@ def test_the_daily_run_shares_a_long_feed_among_tasks(spark, run, tmp_path, monk
         [("long", 2000, None), ("short", 1, None), ("bad", 0, "open")],
     )
     assert_even(*seen)
+
+
+def test_a_long_list_in_many_selections_is_merged_by_more_tasks(spark):
+    entries = entries_frame(spark, {"long": DOMAINS, "short": DOMAINS[:1] * 2, "other": ["x"]})
+    pairs = [(0, "short"), *((n, "long") for n in range(4))]
+    members = frame(spark, "set_id INT, list_name STRING", pairs)
+    merged = merge.merge_selections(entries, members, "set_id")
+    twice = (0, DOMAINS[0])
+    assert_rows(merged, [(n, name, 1 + ((n, name) == twice)) for n in range(4) for name in DOMAINS])
+    assert max(task_sizes(merged)) < 2 * joins.TASK_ROWS
+    assert_even(task_sizes(merge.select_lists(entries, members)))
