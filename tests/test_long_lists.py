@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from hostsieve.analytics import feed_quality, store_audit
 from hostsieve.operators import feeds, merge
-from hostsieve.plans import refresh
+from hostsieve.plans import refresh, rulesets
 from hostsieve.scale import joins
+from hostsieve.schemas import PRESETS
 from hostsieve.sources import list_files, text_writer
 from hostsieve.sources.store import ListStore
 from tests.compare import assert_rows, tuples
@@ -128,3 +129,16 @@ def test_a_long_list_in_many_selections_is_merged_by_more_tasks(spark):
     assert_rows(merged, [(n, name, 1 + ((n, name) == twice)) for n in range(4) for name in DOMAINS])
     assert max(task_sizes(merged)) < 2 * joins.TASK_ROWS
     assert_even(task_sizes(merge.select_lists(entries, members)))
+
+
+def test_presets_of_a_refreshed_long_list_are_merged_by_more_tasks(
+    spark, run, tmp_path, monkeypatch
+):
+    presets = frame(spark, PRESETS, [(n, "all", None, ["long", "short"]) for n in range(3)])
+    store, folder = ListStore(spark, str(tmp_path / "store")), tmp_path / "rulesets"
+    seen = watch(monkeypatch, rulesets, "write_rulesets", 1)
+    rulesets.refresh_and_publish_presets(store, run, presets, str(folder))
+    documents = map(json.loads, folder_contents(folder).values())
+    denied = [[rule["remote-domains"] for rule in document["rules"]] for document in documents]
+    assert denied == [[*DOMAINS, "x.example"]] * 3
+    assert max(*seen) < 2 * joins.TASK_ROWS
