@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from hostsieve.functions.feeds import converted_domains, syntax_style
 from hostsieve.functions.text import once
 from hostsieve.operators import feeds
+from hostsieve.scale.sizing import spread
 
 
 def repeated_domains(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Domains that stand on several lines of an accepted feed, with the first and last of them."""
     return (
-        feeds.accepted_lines(lines, verdicts)
+        spread(feeds.accepted_lines(lines, verdicts), ["list_name", "domain"], lines.count())
         .groupBy("list_name", "domain")
         .agg(
             F.count_distinct("line_no").alias("n_lines"),

@@ -10,6 +10,7 @@ from hostsieve.functions import feeds
 from hostsieve.functions.text import defang, once, without_crs
 from hostsieve.scale.joins import sliced_join
 from hostsieve.scale.ordering import first_rows
+from hostsieve.scale.sizing import distinct_rows
 from hostsieve.settings import SAMPLE_LINES
 
 
@@ -31,7 +32,7 @@ def domain_lines(lines: DataFrame) -> DataFrame:
 
 def distinct_domains(lines: DataFrame) -> DataFrame:
     """Each list's domains, once each. Case, trailing dots and subdomains stay apart."""
-    return domain_lines(lines).drop("line_no").distinct()
+    return distinct_rows(domain_lines(lines).drop("line_no"), lines.count())
 
 
 def verdicts(registry: DataFrame, fetches: DataFrame, lines: DataFrame) -> DataFrame:
@@ -45,8 +46,8 @@ def verdicts(registry: DataFrame, fetches: DataFrame, lines: DataFrame) -> DataF
 
 def verdicts_with_counts(registry: DataFrame, fetches: DataFrame, lines: DataFrame) -> DataFrame:
     """Like `verdicts`, with `n_lines`, `n_invalid` and `n_domain_lines`; copies count once."""
-    kinds = classify_lines(lines).select("list_name", "line_no", "kind").distinct()
-    return _assess(registry, fetches, kinds)
+    kinds = classify_lines(lines).select("list_name", "line_no", "kind")
+    return _assess(registry, fetches, distinct_rows(kinds, lines.count()))
 
 
 def gate(rows: DataFrame, verdicts: DataFrame, verdict: str = "ok") -> DataFrame:
