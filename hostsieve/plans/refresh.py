@@ -72,6 +72,11 @@ class Run:
             feeds.verdicts(self.registry, self.downloads.fetches, self.downloads.lines)
         )
 
+    @cached_property
+    def n_lines(self) -> int:
+        """How many lines were downloaded, which sets the number of tasks that publish them."""
+        return self.downloads.lines.count()
+
     def manifest(self) -> DataFrame:
         """The provenance of each accepted list."""
         accepted = feeds.gate(provenance(self.registry, self.run_at), self.verdicts)

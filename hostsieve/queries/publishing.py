@@ -19,7 +19,7 @@ def list_export(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -
     """Write the file of every list that the current run accepts, and read the files back."""
     data = Dataset(spark, data_dir)
     run, folder = data.current_run(run_at), data.output("lists")
-    list_files.write_list_files(run.manifest(), run.entries(), folder)
+    list_files.write_list_files(run.manifest(), run.entries(), folder, run.n_lines)
     return list_files.read_list_files(spark, folder)
 
 

@@ -29,6 +29,17 @@ def distinct_rows(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
     return spread(rows, rows.columns, n_rows).distinct()
 
 
+def sort_rows(rows: DataFrame, order: Sequence[str], n_rows: int | None = None) -> DataFrame:
+    """All rows in `order`, as consecutive partitions."""
+    return _in_ranges(rows, order, n_rows).orderBy(*order)
+
+
+def _in_ranges(rows: DataFrame, order: Sequence[str], n_rows: int | None) -> DataFrame:
+    # A later `orderBy` by the same columns keeps these ranges and does not shuffle again.
+    n_tasks = _n_tasks(rows, n_rows)
+    return rows.repartitionByRange(n_tasks, *order) if n_tasks else rows
+
+
 def _n_tasks(rows: DataFrame, n_rows: int | None) -> int | None:
     n_rows = rows.count() if n_rows is None else n_rows
     return joins.tasks_for(rows.sparkSession, n_rows) if n_rows > joins.TASK_ROWS else None

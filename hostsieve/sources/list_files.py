@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hostsieve.errors import ListsMissing
 from hostsieve.operators import merge, published
+from hostsieve.scale.sizing import distinct_rows
 from hostsieve.session import parallelism
 from hostsieve.sources import text_reader, text_writer
 from hostsieve.sources.paths import MAX_NAME_BYTES, Folder
@@ -65,18 +66,23 @@ def read_selected_domains(spark: SparkSession, path: str, names: list[str]) -> D
     return published.domains(text_reader.scan_lines(spark, path, SUFFIX, list(present)))
 
 
-def write_list_files(manifest: DataFrame, entries: DataFrame, path: str) -> DataFrame:
+def write_list_files(
+    manifest: DataFrame, entries: DataFrame, path: str, n_lines: int | None = None
+) -> DataFrame:
     """Write one file per manifest row: its provenance header, then its sorted distinct entries.
 
     A name that is too long for a file stops no other. Returns those lists with their `problem`.
+    `n_lines`, the number of lines that the entries come from, saves the pass that counts them.
     """
     name, fits = file_name(F.col("list_name")), has_room(F.col("list_name"))
+    n_rows = entries.count() if n_lines is None else n_lines
     text_writer.write_files(
         path,
         manifest.where(fits).select(name, published.header_text().alias("head")),
-        entries.select("list_name", "domain").distinct().select(name, "domain"),
+        distinct_rows(entries.select("list_name", "domain"), n_rows).select(name, "domain"),
         ["domain"],
         F.col("domain"),
+        n_rows,
     )
     return manifest.where(~fits).select("list_name", F.lit(NAME_TOO_LONG).alias("problem"))
 

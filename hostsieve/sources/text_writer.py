@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hostsieve.scale.sizing import sort_rows
 from hostsieve.sources.paths import Folder, unique_name
 from hostsieve.sources.tasks import Batches, batches_of, for_each
 from hostsieve.sources.text_parts import BODY, HEAD, TAIL, framed
@@ -25,21 +26,25 @@ _PIECES = "file_name STRING, task BIGINT, draft STRING, first_section BIGINT"
 
 
 def write_files(
-    path: str, files: DataFrame, rows: DataFrame, order: Sequence[str], line: Column
+    path: str,
+    files: DataFrame,
+    rows: DataFrame,
+    order: Sequence[str],
+    line: Column,
+    n_rows: int | None = None,
 ) -> None:
     """Write one UTF-8 file per `file_name` in `files`, which may also have `head` and `tail`.
 
     Between head and tail comes the non-null `line` of each of the `rows` with that `file_name`, in
-    `order` and ended by LF. Rows of other files are ignored.
+    `order` and ended by LF. Rows of other files are ignored. The number of tasks follows that of
+    the rows, which are counted unless `n_rows` says about how many there are.
     """
     folder = Folder.at(rows.sparkSession, path)
     frame = (name if name in files.columns else F.lit("").alias(name) for name in ("head", "tail"))
     text = F.when(F.col("section") == BODY, F.concat(line, F.lit("\n"))).otherwise(F.col("frame"))
-    in_order = (
-        framed(files.select("file_name", *frame), rows)
-        .orderBy("file_name", "section", *order)
-        .select("file_name", "section", text.alias("text"))
-    )
+    in_order = sort_rows(
+        framed(files.select("file_name", *frame), rows), ["file_name", "section", *order], n_rows
+    ).select("file_name", "section", text.alias("text"))
 
     def write(batches: Batches) -> Batches:
         pieces = []

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from hostsieve import schemas
-from hostsieve.queries import validation
+from hostsieve.queries import publishing, validation
 from hostsieve.queries.catalog import Query, sql_of
 from hostsieve.scale import joins
 from tests.compare import assert_matches_sql
@@ -96,3 +96,7 @@ def assert_level_memory(spark: SparkSession, query: Query, folder: Path) -> None
 )
 def test_more_lines_are_cleared_of_repeats_in_the_same_memory(spark, query, tmp_path):
     assert_level_memory(spark, query, tmp_path)
+
+
+def test_a_longer_list_is_exported_in_the_same_memory(spark, tmp_path):
+    assert_level_memory(spark, publishing.list_export, tmp_path)
