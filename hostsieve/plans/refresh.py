@@ -205,7 +205,7 @@ def daily_run(store: ListStore, run: Run) -> DataFrame:
 
 def _publish_files(run: Run, list_folder: str) -> DataFrame:
     """Write the accepted lists' files; add to the verdicts the `problem` of those without one."""
-    unwritten = list_files.write_list_files(run.manifest(), run.entries(), list_folder)
+    unwritten = list_files.write_list_files(run.manifest(), run.entries(), list_folder, run.n_lines)
     problem = F.coalesce("problem", F.nullif("verdict", F.lit("ok"))).alias("problem")
     return run.verdicts.join(unwritten, "list_name", "left").select(*run.verdicts.columns, problem)
 
