@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hostsieve.functions import feeds
 from hostsieve.functions.text import defang, once, without_crs
 from hostsieve.scale.joins import sliced_join
-from hostsieve.scale.ordering import first_rows
+from hostsieve.scale.ordering import first_lines
 from hostsieve.scale.sizing import distinct_rows
 from hostsieve.settings import SAMPLE_LINES
 
@@ -76,9 +76,7 @@ def refreshed(previous: DataFrame, fresh: DataFrame, verdicts: DataFrame) -> Dat
 def invalid_samples(lines: DataFrame, verdicts: DataFrame, count: int = SAMPLE_LINES) -> DataFrame:
     """The first invalid lines of each feed rejected for its syntax, defanged."""
     invalid = classify_lines(gate(lines, verdicts, "invalid_syntax")).where("kind = 'invalid'")
-    first = first_rows(
-        invalid.select("list_name", "line_no", "line"), ["list_name"], ["line_no"], count
-    )
+    first = first_lines(invalid.select("list_name", "line_no", "line"), count, lines.count())
     sample = defang(without_crs(F.col("line")))
     return first.select("list_name", "rank", "line_no", sample.alias("sample"))
 

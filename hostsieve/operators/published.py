@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hostsieve.functions.text import captured, once, trim, trim_line
 from hostsieve.functions.times import format_stamp, parse_stamp
 from hostsieve.operators.registry import UNKNOWN
-from hostsieve.scale.ordering import first_rows
+from hostsieve.scale.ordering import first_lines
 
 # How the four header lines start, in order.
 NAME_PREFIX = "# Blocklist: "
@@ -62,7 +62,7 @@ def header_text() -> Column:
 def manifest(lines: DataFrame) -> DataFrame:
     """What each file's header says. A line that does not fit gives null for its own columns."""
     heads = (
-        first_rows(lines, ["list_name"], ["line_no"], 4)
+        first_lines(lines, 4)
         .groupBy("list_name")
         .agg(
             *(

@@ -160,7 +160,8 @@ def fetch_and_publish(
 
 def import_lines(store: ListStore, lines: DataFrame) -> None:
     """Start a store from the lines of published files. Only the first import has an effect."""
-    store.publish(published.manifest(lines), published.entry_lines(lines), IMPORT_LABEL)
+    entries = published.entry_lines(lines)
+    store.publish(published.manifest(lines), entries, IMPORT_LABEL, lines.count())
 
 
 def import_folder(store: ListStore, list_folder: str) -> None:
@@ -179,7 +180,7 @@ def import_issues(table: KeyedTable, issues: DataFrame) -> None:
 
 def refresh_store(store: ListStore, run: Run) -> None:
     """Replace the accepted lists in a store and leave all others as they are."""
-    store.publish(run.manifest(), run.entries(), run.label)
+    store.publish(run.manifest(), run.entries(), run.label, run.n_lines)
 
 
 def daily_run(store: ListStore, run: Run) -> DataFrame:

@@ -12,7 +12,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hostsieve.scale import joins
 from hostsieve.scale.scratch import materialize
+from hostsieve.scale.sizing import spread
 
 BLOCK_ROWS = 4096
 
@@ -128,6 +130,16 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count
     )
 
 
+def first_lines(lines: DataFrame, count: int, n_rows: int | None = None) -> DataFrame:
+    """The `first_rows` of each `list_name` by `line_no`, without sorting a whole file split.
+
+    Stretches of a list are `spread` over the tasks, so that few of them have first lines to offer.
+    """
+    stretch = F.floor(F.col("line_no") / joins.SLICE_ROWS)
+    shared_out = spread(lines, ["list_name", stretch], n_rows)
+    return first_rows(shared_out, ["list_name"], ["line_no"], count)
+
+
 def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     # Range bounds come from a sample, so the slices are written down before they are read twice.
     ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)

@@ -34,6 +34,11 @@ def sort_rows(rows: DataFrame, order: Sequence[str], n_rows: int | None = None)
     return _in_ranges(rows, order, n_rows).orderBy(*order)
 
 
+def sorted_distinct(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """`distinct_rows` in the order of all columns, with one shuffle for both steps."""
+    return _in_ranges(rows, rows.columns, n_rows).distinct().orderBy(*rows.columns)
+
+
 def _in_ranges(rows: DataFrame, order: Sequence[str], n_rows: int | None) -> DataFrame:
     # A later `orderBy` by the same columns keeps these ranges and does not shuffle again.
     n_tasks = _n_tasks(rows, n_rows)

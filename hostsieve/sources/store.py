@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hostsieve import schemas
 from hostsieve.operators import versions
 from hostsieve.scale.joins import PUSHED_KEYS, sliced_join
+from hostsieve.scale.sizing import sorted_distinct
 from hostsieve.session import configure
 from hostsieve.sources.commits import AppendTable, KeyedTable
 from hostsieve.sources.event_log import EventLog
@@ -49,19 +50,25 @@ class ListStore:
         self.last_runs = KeyedTable(spark, f"{path}/last_runs", LAST_RUNS, ["list_name"])
         self._entries = AppendTable(spark, f"{path}/entries", ENTRIES)
 
-    def publish(self, lists: DataFrame, entries: DataFrame, label: str) -> DataFrame:
+    def publish(
+        self, lists: DataFrame, entries: DataFrame, label: str, n_lines: int | None = None
+    ) -> DataFrame:
         """Replace each of `lists` whole by its `entries`; return the new manifest rows.
 
         `lists` has `list_name` and any of the manifest's provenance columns. A label stands for
-        one input: publishing it again only finishes what a stop interrupted.
+        one input: publishing it again only finishes what a stop interrupted. `n_lines`, the number
+        of lines that the entries come from, saves the pass that counts them.
         """
-        return self.manifest.upsert(self.write_load(lists, entries, label), label).drop("deleted")
+        rows = self.write_load(lists, entries, label, n_lines)
+        return self.manifest.upsert(rows, label).drop("deleted")
 
-    def write_load(self, lists: DataFrame, entries: DataFrame, label: str) -> DataFrame:
+    def write_load(
+        self, lists: DataFrame, entries: DataFrame, label: str, n_lines: int | None = None
+    ) -> DataFrame:
         """Store entries without publishing them; return the manifest rows that would."""
         # In list order, a reader of a few lists skips the other files and pages by their
         # statistics, while a large list still spans many files.
-        clustered = entries.select("list_name", "domain").distinct().orderBy("list_name", "domain")
+        clustered = sorted_distinct(entries.select("list_name", "domain"), n_lines)
         stored = self._entries.append(clustered.withColumn("load", F.lit(label)), label)
         sizes = stored.groupBy("list_name").agg(F.count("*").alias("n_entries"))
         rows = lists.join(sizes, "list_name", "left").fillna({"n_entries": 0})

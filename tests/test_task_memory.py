@@ -100,3 +100,7 @@ def test_more_lines_are_cleared_of_repeats_in_the_same_memory(spark, query, tmp_
 
 def test_a_longer_list_is_exported_in_the_same_memory(spark, tmp_path):
     assert_level_memory(spark, publishing.list_export, tmp_path)
+
+
+def test_the_daily_run_takes_longer_lists_in_the_same_memory(spark, tmp_path):
+    assert_level_memory(spark, publishing.refresh_with_alerts, tmp_path)
