@@ -9,6 +9,7 @@ from hostsieve.operators import requests
 from hostsieve.operators.registry import credited_sources
 from hostsieve.scale.joins import fan_out_join, fits_broadcast, lookup_join, sliced_join, tasks_for
 from hostsieve.scale.scratch import materialize
+from hostsieve.scale.sizing import distinct_rows
 from hostsieve.settings import Publisher
 
 # Every rule denies connections from any program.
@@ -46,7 +47,8 @@ def merge_selections(entries: DataFrame, members: DataFrame, key: str) -> DataFr
     are aggregated where they arise and never shuffled. They are counted first, so that more of them
     make more tasks and not larger ones.
     """
-    wanted = materialize(select_lists(entries.select("list_name", "domain"), members).distinct())
+    selected = select_lists(entries.select("list_name", "domain"), members)
+    wanted = materialize(distinct_rows(selected))
     pairs = members.select(key, "list_name")
     sizes = lookup_join(pairs, wanted.groupBy("list_name").count(), "list_name")
     n_joined = sizes.agg(F.sum("count")).first()[0] or 0

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from hostsieve.functions.jsontext import member, parse, quoted, quoted_name
 from hostsieve.operators.merge import RULE_ACTION, RULE_PROCESS
-from hostsieve.scale.joins import lookup_join
+from hostsieve.scale.joins import sliced_join
 from hostsieve.scale.scratch import materialize, scratch_scope
+from hostsieve.scale.sizing import distinct_rows, spread
 from hostsieve.sources import text_parts, text_reader
 
 _RULES_START = '  "rules": ['
@@ -27,16 +28,20 @@ def write_rulesets(headers: DataFrame, domains: DataFrame, path: str) -> None:
     """
     with scratch_scope(headers.sparkSession):
         rules = materialize(domains.select("file_name", "domain").distinct())
-        lasts = rules.groupBy("file_name").agg(F.max("domain").alias("last"))
+        n_rules = rules.count()
+        # Spark finds the greatest string of each group by sorting all rows of a task.
+        shared_out = spread(rules, rules.columns, n_rules)
+        lasts = shared_out.groupBy("file_name").agg(F.max("domain").alias("last"))
         headers = materialize(headers.join(lasts, "file_name", "left"))
-        rules = lookup_join(rules, headers.select("file_name", "last"), "file_name")
-        _write(path, headers, rules, F.col("last"), "file_name")
+        rules = sliced_join(rules, headers.select("file_name", "last"), "file_name")
+        _write(path, headers, rules, n_rules, F.col("last"), "file_name")
 
 
 def write_ruleset(header: DataFrame, domains: DataFrame, path: str) -> None:
     """`write_rulesets` for a single header, which gets all the domains and the whole folder."""
-    (last,) = domains.agg(F.max("domain")).first()
-    _write(path, header, domains.select("domain").distinct(), F.lit(last).cast("string"))
+    last, n_rows = domains.agg(F.max("domain"), F.count("*")).first()
+    rules = distinct_rows(domains.select("domain"), n_rows)
+    _write(path, header, rules, n_rows, F.lit(last).cast("string"))
 
 
 def read_rules(spark: SparkSession, path: str, in_parts: bool = False) -> DataFrame:
@@ -57,7 +62,9 @@ def read_rules(spark: SparkSession, path: str, in_parts: bool = False) -> DataFr
     )
 
 
-def _write(path: str, headers: DataFrame, rules: DataFrame, last: Column, *by: str) -> None:
+def _write(
+    path: str, headers: DataFrame, rules: DataFrame, n_rows: int, last: Column, *by: str
+) -> None:
     tail = F.concat_ws("\n", F.when(last.isNotNull(), _rule(last)), F.lit(_DOCUMENT_END))
     text_parts.write_parts(
         path,
@@ -65,6 +72,7 @@ def _write(path: str, headers: DataFrame, rules: DataFrame, last: Column, *by: s
         rules.where(F.col("domain") != last).select(*by, "domain"),
         "domain",
         F.concat(_rule(F.col("domain")), F.lit(",")),
+        n_rows,
     )
 
 

@@ -8,6 +8,7 @@ is a separate step, for readers that cannot take them one by one.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hostsieve.scale.sizing import sort_rows
 from hostsieve.session import no_rows, one_row, parallelism
 from hostsieve.sources.paths import Folder, child_names, split_path
 from hostsieve.sources.tasks import for_each
@@ -27,16 +28,24 @@ def framed(documents: DataFrame, rows: DataFrame) -> DataFrame:
     return frames.unionByName(rows.withColumn("section", F.lit(BODY)), allowMissingColumns=True)
 
 
-def write_parts(path: str, documents: DataFrame, rows: DataFrame, order: str, line: Column) -> None:
+def write_parts(
+    path: str,
+    documents: DataFrame,
+    rows: DataFrame,
+    order: str,
+    line: Column,
+    n_rows: int | None = None,
+) -> None:
     """Write each document's `head`, the `line` of its rows in `order`, and its `tail`.
 
     Each of them is ended by LF. If the tables have a `file_name`, every document gets a subfolder
     `file_name=NAME`; otherwise there is just one. `path` must be new, and is complete once Spark
-    has put `_SUCCESS` into it.
+    has put `_SUCCESS` into it. The number of parts follows that of the rows, which are counted
+    unless `n_rows` says about how many there are.
     """
     by = [name for name in documents.columns if name == "file_name"]
     text = F.when(F.col("section") == BODY, line).otherwise(F.col("frame")).alias("text")
-    in_order = framed(documents, rows).orderBy(*by, "section", order).select(*by, text)
+    in_order = sort_rows(framed(documents, rows), [*by, "section", order], n_rows).select(*by, text)
     in_order.write.partitionBy(*by).text(path, "none", lineSep="\n")
 
 

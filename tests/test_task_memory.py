@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from hostsieve import schemas
-from hostsieve.queries import publishing, validation
+from hostsieve.queries import merging, publishing, validation
 from hostsieve.queries.catalog import Query, sql_of
 from hostsieve.scale import joins
 from tests.compare import assert_matches_sql
@@ -104,3 +104,7 @@ def test_a_longer_list_is_exported_in_the_same_memory(spark, tmp_path):
 
 def test_the_daily_run_takes_longer_lists_in_the_same_memory(spark, tmp_path):
     assert_level_memory(spark, publishing.refresh_with_alerts, tmp_path)
+
+
+def test_a_longer_list_becomes_a_ruleset_in_the_same_memory(spark, tmp_path):
+    assert_level_memory(spark, merging.refresh_then_merge, tmp_path)
